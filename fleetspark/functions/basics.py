@@ -2,6 +2,7 @@
 
 import json
 import operator
+import string
 import sys
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -45,13 +46,15 @@ def record(**fields: Column | str) -> Column:
     )
 
 
-def rows_for(label: str, names: Iterable[str], **fields: Callable[[str], Column]) -> Column:
-    """Generator: one row per name, which stands in ``label`` beside the fields made from it.
+def once(value: Column) -> Column:
+    """Generator of one row that holds ``value``.
 
-    It does what ``unpivot`` does, for several value columns at once.
+    Catalyst pushes a filter through a projection by copying the projected expression into it.
+    It cannot do so through a generator, so a costly value is computed just once.
     """
-    rows = (
-        record(**{label: F.lit(name)}, **{field: make(name) for field, make in fields.items()})
-        for name in names
-    )
-    return F.inline(F.array(*rows))
+    return F.explode(F.array(value))
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case only A to Z. ``lower`` costs each JVM seconds to set up its Unicode tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

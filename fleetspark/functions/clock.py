@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetspark.functions.basics import ascii_lower
+
 # Machines report, and the loader writes, once per tick.
 TICK = timedelta(seconds=10)
 ONE_MINUTE = timedelta(minutes=1)
 ONE_DAY = timedelta(days=1)
 
-_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _DAY_MONTH_YEAR = r"^\d\d-[A-Za-z]{3}-(?!0000)\d{4}\z"
 
 _ISO_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
@@ -59,7 +61,7 @@ def span_number(time: Column | str, span: timedelta) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date of a text such as ``07-MAR-2019``, in any case; null for anything else."""
-    month = F.find_in_set(F.upper(text.substr(4, 3)), F.lit(_MONTHS))
+    month = F.find_in_set(ascii_lower(text.substr(4, 3)), F.lit(_MONTHS))
     numeric = F.concat_ws("-", text.substr(8, 4), month, text.substr(1, 2))
     return F.when(text.rlike(_DAY_MONTH_YEAR), numeric.try_cast("date"))
 

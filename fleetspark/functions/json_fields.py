@@ -22,10 +22,13 @@ STRING_TOKEN = rf'"{_CHARACTERS}"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_GEOMETRY = "type string, coordinates array<double>"
+_CORRUPT = "_corrupt_record"
+_END_MARK = "_fleetspark_end_of_body"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 # Skips to the next member whose value is a string (group 2), or a number or boolean (group 3).
@@ -35,27 +38,44 @@ _NEXT_SCALAR = (
 )
 
 
-def parse_object(body: Column, data_type: str) -> Column:
-    """The body as a struct or map; null unless it is one whole object that fits the type.
+def is_flat(body: Column) -> Column:
+    """Whether the first closing brace is the last character, which rules out nested objects."""
+    return F.get(F.split(body, r"\}", 2), 1) == ""
 
-    The body is parsed inside a frame. Anything before or after the object breaks the frame.
+
+def _parse_framed(body: Column, data_type: str, finish: Callable[[Column], Column]) -> Column:
+    """Parse the body as the first element of an array whose second is an end mark.
+
+    Anything after the object displaces the mark. ``data_type`` must have room for the mark.
     """
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"frame_is_intact":true}'))
-    frame = f"values array<{data_type}>, frame_is_intact boolean, corrupt string"
-    return let(
-        F.from_json(framed, frame, _STRICT),
-        lambda parsed: F.when(
-            parsed["frame_is_intact"]
-            & parsed["corrupt"].isNull()
-            & (F.size(parsed["values"]) == 1),
-            parsed["values"][0],
-        ),
+    framed = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+
+    def whole(parsed: Column) -> Column:
+        values = parsed["values"]
+        is_whole = parsed[_CORRUPT].isNull() & F.get(values, 1)[_END_MARK].isNotNull()
+        return F.when(is_whole, finish(values[0]))
+
+    return let(F.from_json(framed, f"values array<{data_type}>, {_CORRUPT} string", _STRICT), whole)
+
+
+def parse_object(body: Column, schema: str) -> Column:
+    """The body as a struct; null unless it is one whole object that fits the schema.
+
+    Nothing can follow the object in a flat body, which therefore needs no end mark.
+    """
+    flat = let(
+        F.from_json(body, f"{schema}, {_CORRUPT} string", _STRICT),
+        lambda parsed: F.when(parsed[_CORRUPT].isNull(), parsed.dropFields(_CORRUPT)),
+    )
+    nested = _parse_framed(
+        body, f"struct<{schema}, {_END_MARK} string>", lambda found: found.dropFields(_END_MARK)
     )
+    return F.when(is_flat(body), flat).otherwise(nested)
 
 
 def is_object(body: Column) -> Column:
     """Whether the body is one whole JSON object."""
-    return parse_object(body, "struct<_id: string>").isNotNull()
+    return parse_object(body, "_id string").isNotNull()
 
 
 def members(body: Column) -> Column:
@@ -65,7 +85,8 @@ def members(body: Column) -> Column:
     written. Objects and arrays start with their bracket, and a JSON null is null. Use
     :func:`json_type` and the ``as_*`` functions to read a marked value.
     """
-    return parse_object(F.regexp_replace(body, _NEXT_SCALAR, r'$1"$3\\"$2"'), "map<string, string>")
+    marked = F.regexp_replace(body, _NEXT_SCALAR, r'$1"$3\\"$2"')
+    return _parse_framed(marked, "map<string, string>", lambda found: found)
 
 
 def json_type(marked: Column) -> Column:
@@ -99,7 +120,7 @@ def as_number(marked: Column) -> Column:
 
 def _as_geometry(marked: Column) -> Column:
     return let(
-        parse_object(marked, POINT.parsed_as),
+        parse_object(marked, _GEOMETRY),
         lambda shape: record(type=as_string(shape["type"]), coordinates=shape["coordinates"]),
     )
 
@@ -134,7 +155,7 @@ class FieldType:
 TEXT = FieldType("string", as_text, doubtful=r'^(?:[\[{"]|0\z|-?\d++\.[\dE-]++\z)')
 NUMBER = FieldType("double", as_number, finite)
 TIME = FieldType("string", as_string, parse_instant)
-POINT = FieldType("struct<type: string, coordinates: array<double>>", _as_geometry, _point)
+POINT = FieldType(f"struct<{_GEOMETRY}>", _as_geometry, _point)
 
 
 @cache
@@ -146,7 +167,7 @@ def _reader(
     One typed parse serves well-formed documents; only the others are marked and parsed again.
     """
     body = F.col(body_name)
-    schema = ", ".join(f"`{name}`: {kind.parsed_as}" for name, kind in fields)
+    schema = ", ".join(f"`{name}` {kind.parsed_as}" for name, kind in fields)
 
     def if_beyond_doubt(parsed: Column) -> Column:
         doubts = (
@@ -160,7 +181,7 @@ def _reader(
         return record(**{name: kind.from_marked(marked[name]) for name, kind in fields})
 
     parsed = F.coalesce(
-        let(parse_object(body, f"struct<{schema}>"), if_beyond_doubt),
+        let(parse_object(body, schema), if_beyond_doubt),
         let(members(body), one_by_one),
     )
     finished = {name: kind.finish(F.col(f"`{name}`")) for name, kind in fields}

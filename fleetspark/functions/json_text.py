@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import let, record
-from fleetspark.functions.json_fields import NUMBER_TOKEN, STRING_TOKEN, is_object, parse_object
+from fleetspark.functions.json_fields import NUMBER_TOKEN, STRING_TOKEN, is_flat, is_object
 
 # Export files write an id as {"$oid": "..."} and a date as {"$date": "..."}.
 ID_WRAPPER = "$oid"
@@ -54,6 +54,17 @@ def single_line(body: Column) -> Column:
     return F.replace(F.replace(body, F.lit("\n")), F.lit("\r"))
 
 
+def outline(text: Column) -> Column:
+    """The text with its members' numbers and plain strings blanked out.
+
+    Names and types stay, and so does the damage of a broken text. Documents of one shape mostly
+    share one outline.
+    """
+    after_name = r'"(?<=\w"):'
+    blanked = F.regexp_replace(text, rf"{after_name}{NUMBER_TOKEN}(?=[,}}])", '":0')
+    return F.regexp_replace(blanked, rf'{after_name}"[^"\\\x00-\x1f]++"', '":""')
+
+
 def _tokens(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
@@ -123,11 +134,17 @@ def _name_pattern(*names: str) -> str:
         "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
         for name in names
     )
-    return rf'"(?:{"|".join(spellings)})"\s*+:\s*+'
+    return rf'"(?<!\\")(?:{"|".join(spellings)})"\s*+:\s*+'
+
+
+def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.regexp_replace(text, old, new)
+    return text
 
 
 def _replace_top_level(body: Column, replacements: Mapping[str, str]) -> Column:
-    """Replace the matches of each pattern that lie directly inside the outermost object."""
+    """Replace only the matches that lie directly inside the outermost object."""
     targets = "|".join(replacements)
     other_text = rf'(?:(?!{targets})(?:{STRING_TOKEN}|[^"{{}}\[\]]++))++'
 
@@ -136,12 +153,9 @@ def _replace_top_level(body: Column, replacements: Mapping[str, str]) -> Column:
 
     def rewrite(tokens: Column) -> Column:
         def replaced(token: Column, position: Column) -> Column:
-            at_top = F.aggregate(F.slice(tokens, 1, position), F.lit(0), deeper) == 1
-            edits = (
-                F.when(token.rlike(f"^{old}") & at_top, F.regexp_replace(token, f"^{old}", new))
-                for old, new in replacements.items()
-            )
-            return F.coalesce(*edits, token)
+            depth = F.aggregate(F.slice(tokens, 1, position), F.lit(0), deeper)
+            is_due = token.rlike(f"^(?:{targets})") & (depth == 1)
+            return F.when(is_due, _replace_all(token, replacements)).otherwise(token)
 
         return F.array_join(F.transform(tokens, replaced), "")
 
@@ -150,24 +164,30 @@ def _replace_top_level(body: Column, replacements: Mapping[str, str]) -> Column:
 
 def wrap_fields(body: Column, wrappers: Mapping[str, str]) -> Column:
     """Put each named top-level field that is a string into its wrapper."""
-    return _replace_top_level(
-        body,
-        {
-            f"({_name_pattern(name)})({STRING_TOKEN})": f'$1{{"{re.escape(wrapper)}":$2}}'
-            for name, wrapper in wrappers.items()
-        },
+    replacements = {
+        f"({_name_pattern(name)})({STRING_TOKEN})": f'$1{{"{re.escape(wrapper)}":$2}}'
+        for name, wrapper in wrappers.items()
+    }
+    return F.when(is_flat(body), _replace_all(body, replacements)).otherwise(
+        _replace_top_level(body, replacements)
     )
 
 
 def unwrap_fields(body: Column) -> Column:
     """Replace every top-level wrapper by its string."""
-    wrapper = rf"\{{\s*+{_name_pattern(ID_WRAPPER, DATE_WRAPPER)}({STRING_TOKEN})\s*+\}}"
-    return _replace_top_level(body, {wrapper: "$1"})
+    name = _name_pattern(ID_WRAPPER, DATE_WRAPPER)
+    replacements = {rf"\{{\s*+{name}({STRING_TOKEN})\s*+\}}": "$1"}
+    # If no nested value is left once all wrappers are gone, they were all at the top level.
+    simple = let(
+        _replace_all(body, replacements),
+        lambda plain: F.when(is_flat(plain) & ~plain.contains("["), plain),
+    )
+    return F.coalesce(simple, _replace_top_level(body, replacements))
 
 
 def wrapped_string(value: Column, wrapper: str) -> Column:
     """The string inside a VARIANT value, if that value is exactly the given wrapper."""
-    is_wrapper = F.to_json(value).rlike(rf'^\{{"{re.escape(wrapper)}":{STRING_TOKEN}\}}\z')
+    is_wrapper = F.schema_of_variant(value) == f"OBJECT<`{wrapper}`: STRING>"
     return F.when(is_wrapper, F.variant_get(value, f"$['{wrapper}']", "string"))
 
 
@@ -176,5 +196,5 @@ def unwrapped_string(value: Column) -> Column:
     return F.coalesce(
         wrapped_string(value, ID_WRAPPER),
         wrapped_string(value, DATE_WRAPPER),
-        F.when(F.to_json(value).startswith('"'), value.cast("string")),
+        F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.basics import constant, finite, record
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert, marker_style, predicted_class
 from fleetspark.models.forest import Forest
-from fleetspark.operators.ordering import Blocks, running_totals
+from fleetspark.operators.ordering import Blocks
 from fleetspark.schemas import FEATURES
 from fleetspark.sources.scratch import materialize
 from fleetspark.sources.tables import small_table
@@ -30,10 +30,8 @@ def _outcomes(cases: DataFrame, forests: Sequence[Forest]) -> DataFrame:
 
     A forest gives few distinct probabilities, so this table does not grow with the cases.
     """
-    scores = [f"score_{number}" for number in range(len(forests))]
-    for forest, name in zip(forests, scores, strict=True):
-        cases = forest.score(cases, name)
-    each = F.posexplode(F.array(*scores).cast("array<double>")).alias("model", "probability")
+    scores = F.array(*(forest.probability() for forest in forests)).cast("array<double>")
+    each = F.posexplode(scores).alias("model", "probability")
     return (
         cases.select("failure", each)
         .groupBy("model", "probability")
@@ -93,7 +91,8 @@ def compare(
     readings: DataFrame, old: Forest, new: Forest, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """How many markers get each pair of colours under two models, and how far scores move."""
-    scored = new.score(old.score(readings.where(F.col("id_machine").isNotNull()), "old"), "new")
+    both = record(old=old.probability(), new=new.probability())
+    scored = readings.dropna(subset="id_machine").select("id_machine", F.inline(F.array(both)))
     shift = F.abs(F.col("new") - F.col("old"))
     styles = (marker_style(F.col(name), threshold).alias(f"{name}_style") for name in ("old", "new"))
     return scored.groupBy(*styles).agg(
@@ -150,7 +149,7 @@ def feature_shift(cases: DataFrame, readings: DataFrame) -> DataFrame:
     up_to = {f"{side}_up_to": F.col(side) for side in sides}
     case_share, live_share = (F.try_divide(f"{side}_up_to", f"{side}_values") for side in sides)
     gaps = (
-        running_totals(histogram, up_to, blocks.order, blocks.number, blocks.keys)
+        blocks.running_totals(histogram, up_to)
         # The summary has one row per sensor.
         .join(F.broadcast(summary), "slot")
         .groupBy(*summary.columns)

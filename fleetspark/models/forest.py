@@ -1,119 +1,138 @@
-"""Stored forests, scored as Spark SQL expressions beside the data."""
+"""Stored forests: loaded by name from a table of nodes, and scored beside the data."""
 
-import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import constant
+from fleetspark.functions.basics import constant, once
 
-# A model does not grow with the data, and it travels inside the plan; this bounds its size.
-MAX_NODES = 200_000
+# A model does not grow with the data, and it is sent to every task; this bounds its size.
+MAX_NODES = 1_000_000
 
 
-def _double(value: float) -> str:
-    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+class Node(NamedTuple):
+    """A row goes left if its feature, or else the fill value, is at most the threshold."""
+
+    node_id: int
+    root_id: int
+    is_leaf: bool
+    feature: str
+    threshold: float
+    fill_value: float
+    left_id: int
+    right_id: int
+    failure_share: float
 
 
 class Forest:
-    """Binary trees whose leaves hold a share of failures. Inputs are bound by column name."""
+    """Binary trees whose leaves hold a share of failures. Inputs are bound by column name.
 
-    def __init__(self, name: str, nodes: Iterable[Row]):
-        self.name = name
-        self._nodes = {node.node_id: node for node in nodes}
-        self._roots = sorted({node.root_id for node in self._nodes.values()})
-        self._sizes: dict[int, int] = {}
-        for node in reversed(list(self._top_down())):
-            below = () if node.is_leaf else (node.left_id, node.right_id)
-            self._sizes[node.node_id] = 1 + sum(self._sizes[child] for child in below)
-
-    def _top_down(self) -> Iterator[Row]:
-        waiting = list(self._roots)
-        while waiting:
-            node = self._nodes[waiting.pop()]
-            yield node
-            if not node.is_leaf:
-                waiting += [node.left_id, node.right_id]
-
-    def _descend(self, node_id: int, leaf_value: Callable[[Row], str]) -> str:
-        """SQL for the value of the leaf that a row reaches from a node.
-
-        Only the smaller child is nested and the larger one continues the same CASE, which keeps
-        the expression shallow however deep the tree is.
-        """
-        node, branches = self._nodes[node_id], []
-        while not node.is_leaf:
-            smaller, larger = sorted((node.left_id, node.right_id), key=self._sizes.get)
-            to_left = smaller == node.left_id
-            value = "`{}`".format(node.feature.replace("`", "``"))
-            # A null fails any test, so it needs its fill only where the fill would pass.
-            if (node.fill_value <= node.threshold) == to_left:
-                value = f"coalesce({value}, {_double(node.fill_value)})"
-            test = f"{value} {'<=' if to_left else '>'} {_double(node.threshold)}"
-            branches.append(f"WHEN {test} THEN {self._descend(smaller, leaf_value)}")
-            node = self._nodes[larger]
-        if not branches:
-            return leaf_value(node)
-        return f"CASE {' '.join(branches)} ELSE {leaf_value(node)} END"
-
-    def _leaves(self, leaf_value: Callable[[Row], str]) -> str:
-        return f"array({', '.join(self._descend(root, leaf_value) for root in self._roots)})"
-
-    def probability_sql(self) -> str:
-        """SQL for a row's failure probability: the mean share of the leaves it reaches.
-
-        Summing with ``aggregate`` keeps the trees out of whole-stage code generation, which
-        would make one method of them that is too large for the JVM to compile.
-        """
-        shares = self._leaves(lambda leaf: _double(leaf.failure_share))
-        return f"aggregate({shares}, 0D, (total, share) -> total + share) / {len(self._roots)}"
+    The trees are walked with NumPy over Arrow batches, one level for all rows at a time. As a
+    SQL expression they make a method too large for the JVM to compile, which is far slower.
+    """
 
-    def score(self, rows: DataFrame, output: str = "failure_probability") -> DataFrame:
-        """Add the failure probability. A one-row generator stops filters from copying the trees."""
-        return rows.withColumn(output, F.explode(F.array(F.expr(self.probability_sql()))))
+    def __init__(self, name: str, nodes: Sequence[Node]):
+        self.name = name
+        self._nodes = nodes
+        self.features = sorted(self.splits())
+        place = {node.node_id: index for index, node in enumerate(nodes)}
+        self._roots = sorted({place[node.root_id] for node in nodes})
+        self._children = np.array([(place[node.left_id], place[node.right_id]) for node in nodes])
 
     def splits(self) -> Counter[str]:
         """The number of inner nodes that test each feature."""
-        return Counter(node.feature for node in self._nodes.values() if not node.is_leaf)
+        return Counter(node.feature for node in self._nodes if not node.is_leaf)
+
+    def _inner_levels(self) -> list[list[int]]:
+        """The inner nodes of all trees, by depth."""
+        levels, reached = [], self._roots
+        while inner := [index for index in reached if not self._nodes[index].is_leaf]:
+            levels.append(inner)
+            reached = self._children[inner].ravel().tolist()
+        return levels
+
+    def _mean_over_trees(self, leaf_values: np.ndarray):
+        """A UDF of the features: the mean of the values, or rows of values, of a row's leaves."""
+        slots = {name: slot for slot, name in enumerate(self.features)}
+        slot = np.array([slots.get(node.feature, 0) for node in self._nodes])
+        threshold = np.array([node.threshold for node in self._nodes])
+        fill_goes_right = np.array([node.fill_value for node in self._nodes]) > threshold
+        # Each input is laid out twice, with nulls as minus and as plus infinity. A node reads
+        # the copy that sends nulls where its fill value goes. A leaf leads back to itself.
+        source = 2 * slot + fill_goes_right
+        children, roots, depth = self._children.ravel(), self._roots, len(self._inner_levels())
+
+        def walk(*inputs: pa.Array) -> pa.Array:
+            values = (column.to_numpy(zero_copy_only=False) for column in inputs)
+            table = np.column_stack(
+                [np.where(np.isnan(x), end, x) for x in values for end in (-np.inf, np.inf)]
+            )
+            cells, row_starts = table.ravel(), np.arange(0, table.size, table.shape[1])
+            total = 0.0
+            for root in roots:
+                at = np.full(len(table), root)
+                for _ in range(depth):
+                    at = children[2 * at + (cells[row_starts + source[at]] > threshold[at])]
+                total = total + leaf_values[at]
+            mean = total / len(roots)
+            if mean.ndim == 1:
+                return pa.array(mean)
+            return pa.ListArray.from_arrays(range(0, mean.size + 1, mean.shape[1]), mean.ravel())
+
+        return F.arrow_udf(walk, "double" if leaf_values.ndim == 1 else "array<double>")
+
+    def _inputs(self) -> list[Column | str]:
+        # A forest of bare leaves tests nothing, but a UDF needs an input to count rows by.
+        return self.features or [F.lit(0.0)]
+
+    def _probability(self):
+        return self._mean_over_trees(np.array([node.failure_share for node in self._nodes]))
+
+    def score(self, rows: DataFrame, output: str = "failure_probability") -> DataFrame:
+        """Add the failure probability: the mean share of the leaves that a row reaches."""
+        return rows.select("*", once(self.probability()).alias(output))
+
+    def probability(self) -> Column:
+        """The failure probability as an expression."""
+        return self._probability()(*self._inputs())
+
+    def register(self, spark: SparkSession) -> None:
+        """Make the probability a SQL function of the model's name, taking ``features`` in order."""
+        spark.udf.register(self.name, self._probability())
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Expand each row to its tested features, with ``feature_value`` and ``contribution``.
 
         Each node on a path credits its feature with the change in failure share that it makes.
-        A path's credits depend only on its leaf, so they are looked up, not walked.
+        A path's credits and tests depend only on its leaf, so they are summed up beforehand.
         """
-        features = sorted(self.splits())
-        paths: dict[int, dict[str, float]] = {root: {} for root in self._roots}
-        for node in self._top_down():
-            if node.is_leaf:
-                continue
-            path = paths.pop(node.node_id)
-            for child in (node.left_id, node.right_id):
-                change = self._nodes[child].failure_share - node.failure_share
-                paths[child] = path | {node.feature: path.get(node.feature, 0.0) + change}
-        number = {leaf_id: index for index, leaf_id in enumerate(paths)}
-        credits = constant(
-            [[path.get(name) for name in features] for path in paths.values()],
-            "array<array<double>>",
-        )
-        totals = F.aggregate(
-            F.expr(self._leaves(lambda leaf: str(number[leaf.node_id]))),
-            constant([], "array<double>"),
-            lambda so_far, leaf: F.zip_with(
-                so_far, credits[leaf], lambda old, new: F.coalesce(old + new, old, new)
-            ),
-        )
+        width = len(self._inputs())
+        credits, tests = np.zeros((2, len(self._nodes), width))
+        for level in self._inner_levels():
+            for parent in level:
+                node = self._nodes[parent]
+                slot = self.features.index(node.feature)
+                for child in self._children[parent]:
+                    credits[child], tests[child] = credits[parent], tests[parent]
+                    credits[child, slot] += self._nodes[child].failure_share - node.failure_share
+                    tests[child, slot] += 1
+        paths = self._mean_over_trees(np.hstack([credits, tests]))(*self._inputs())
         slot = F.col("slot")
+        features = F.posexplode(constant(self.features, "array<string>")).alias("slot", "feature")
         return (
-            rows.select("*", F.posexplode(totals).alias("slot", "credit"))
-            .where(F.col("credit").isNotNull())
+            rows.select("*", once(paths).alias("paths"))
+            .select("*", features)
+            .where(F.get("paths", slot + width) > 0)
             .select(
                 *rows.columns,
-                constant(features, "array<string>")[slot].alias("feature"),
-                F.array(*features).cast("array<double>")[slot].alias("feature_value"),
-                (F.col("credit") / len(self._roots)).alias("contribution"),
+                "feature",
+                F.get(F.array(*self._inputs()), slot).alias("feature_value"),
+                F.get("paths", slot).alias("contribution"),
             )
         )
 
@@ -121,12 +140,12 @@ class Forest:
 def load_forests(nodes: DataFrame, *names: str) -> list[Forest]:
     """The named models from a table of nodes, in that order; without names, all of them."""
     wanted = nodes.where(F.col("model_name").isin(*names)) if names else nodes
-    rows = wanted.take(MAX_NODES + 1)
+    rows = wanted.select("model_name", *Node._fields).take(MAX_NODES + 1)
     if len(rows) > MAX_NODES:
         raise ValueError(f"the models have more than {MAX_NODES} nodes; load fewer at a time")
-    by_name: dict[str, list[Row]] = {}
-    for row in rows:
-        by_name.setdefault(row.model_name, []).append(row)
+    by_name: dict[str, list[Node]] = {}
+    for name, *node in rows:
+        by_name.setdefault(name, []).append(Node(*node))
     if unknown := [name for name in names if name not in by_name]:
         raise LookupError(f"no stored model is named {', '.join(map(repr, unknown))}")
     return [Forest(name, by_name[name]) for name in names or sorted(by_name)]

@@ -30,6 +30,12 @@ FAMILIES = {
     "decision_tree": DecisionTreeClassifier,
     "logistic_regression": LogisticRegression,
 }
+DEFAULT_FOREST = {
+    "numTrees": 20,
+    "maxDepth": 7,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "0.5",
+}
 
 _MIN_CASES_PER_TASK = 5_000
 _MAX_CASES_PER_TASK = 1_000_000
@@ -42,7 +48,7 @@ class Candidate:
     """What to fit: a model family, its MLlib parameters and the sensors that it may use."""
 
     family: str = "random_forest"
-    settings: Mapping[str, object] = field(default_factory=lambda: {"numTrees": 50, "maxDepth": 8})
+    settings: Mapping[str, object] = field(default_factory=DEFAULT_FOREST.copy)
     features: tuple[str, ...] = FEATURES
 
 

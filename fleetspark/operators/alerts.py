@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import record
 from fleetspark.functions.clock import ONE_MINUTE, TICK, shifted, span_start
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert
-from fleetspark.operators.ordering import Blocks, collapse_runs, previous_value
+from fleetspark.operators.ordering import Blocks, collapse_runs, previous
+from fleetspark.operators.reshape import per_sensor
 from fleetspark.schemas import VIEW_NAMES
 from fleetspark.sources.scratch import materialize
 
@@ -53,10 +53,10 @@ def alert_episodes(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> Dat
     readings = materialize(_coloured(scored, threshold, "failure_probability"))
     blocks = Blocks.of(readings, ["id_machine"], ["created_on", "id"])
     red, time = F.col("red"), F.col("created_on")
-    starts = red & ~F.col("was_red")
+    starts = red & ~F.col("was_red").eqNullSafe(True)
     # The green reading that clears an alert is kept as the last row of its run.
     runs = (
-        blocks.look_back(readings, {"was_red": F.lag("red", default=False)})
+        blocks.look_back(readings, {"was_red": previous("red")})
         .where(red | F.col("was_red"))
         .withColumns(
             {
@@ -99,7 +99,7 @@ def changes_before_alerts(
     position = [*blocks.keys, *blocks.order]
 
     onsets = materialize(
-        blocks.look_back(readings, {"was_red": F.lag("red")})
+        blocks.look_back(readings, {"was_red": previous("red")})
         .where(F.col("red") & ~F.col("was_red"))
         .withColumns({"created_on": shifted("created_on", -lead_time), "is_onset": F.lit(True)})
         .select(*position, values.alias("onset"))
@@ -107,18 +107,15 @@ def changes_before_alerts(
     timeline = readings.select(*position, values.alias("reading")).unionByName(
         onsets, allowMissingColumns=True
     )
-    matched = blocks.look_back(
-        timeline, {"baseline": previous_value("reading")}, skip_nulls_of=["reading"]
-    ).where("is_onset")
-
-    per_sensor = (
-        record(sensor=F.lit(sensor), value_before=f"baseline.{name}", value_at=f"onset.{name}")
-        for sensor, name in zip(sensors, features, strict=True)
-    )
-    changes = F.array(*per_sensor).cast(
-        "array<struct<sensor: string, value_before: double, value_at: double>>"
+    matched = blocks.look_back(timeline, {"baseline": previous("reading")}, sparse=["reading"])
+    changes = per_sensor(
+        matched.where("is_onset"),
+        sensors,
+        keep=["id", "id_machine", "baseline"],
+        value_before=lambda sensor: f"baseline.{VIEW_NAMES[sensor]}",
+        value_at=lambda sensor: f"onset.{VIEW_NAMES[sensor]}",
     )
-    return matched.select("*", F.inline(changes)).select(
+    return changes.select(
         "id",
         "sensor",
         "id_machine",

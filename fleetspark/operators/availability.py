@@ -17,7 +17,7 @@ from fleetspark.functions.clock import (
 )
 from fleetspark.functions.json_fields import TIME, with_fields
 from fleetspark.operators.keyed import lookup
-from fleetspark.operators.ordering import Blocks, running_totals, totals_over_time
+from fleetspark.operators.ordering import Blocks, totals_over_time
 from fleetspark.operators.readings import with_machine
 from fleetspark.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def arrival_lag(collection: DataFrame, late_after: timedelta = TICK) -> DataFram
     )
     timed = F.when(lag.isNotNull(), rows)
     blocks = Blocks.of(histogram, ["minute_start"], ["lag_us"])
-    ranked = running_totals(histogram, {"rank": timed}, blocks.order, blocks.number, blocks.keys)
+    ranked = blocks.running_totals(histogram, {"rank": timed})
     sizes = histogram.groupBy("minute_start").agg(F.sum(timed).alias("timed"))
 
     def readings_with(condition: Column) -> Column:

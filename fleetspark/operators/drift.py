@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import record, rows_for
+from fleetspark.functions.basics import record
 from fleetspark.operators.feed import SAMPLE_ORDER, first_deliveries, is_placed
-from fleetspark.operators.ordering import BLOCK, Blocks, collapse_runs, previous_value
+from fleetspark.operators.ordering import BLOCK, Blocks, collapse_runs, previous
+from fleetspark.operators.reshape import per_sensor
 from fleetspark.sources.scratch import materialize
 
 # Runs of fewer steps than this are taken for noise where only sustained drift matters.
@@ -26,24 +27,30 @@ def steps(readings: DataFrame, sensors: Sequence[str], blocks: Blocks) -> DataFr
     A step turns unless the step before it went the same way. All sensors share one sort of the
     readings, and only their changes become rows.
     """
-    points = {f"{sensor}_at": point(sensor) for sensor in sensors}
-    earlier = {f"{sensor}_from": previous_value(f"{sensor}_at") for sensor in sensors}
-    earlier |= {f"{sensor}_before": previous_value(sensor, 2) for sensor in sensors}
-    wide = readings.select("id_machine", *SAMPLE_ORDER, *sensors).withColumns(points)
-    per_sensor = rows_for(
-        "sensor",
+    one_back = {f"{sensor}_from": previous(point(sensor)) for sensor in sensors}
+    two_back = {
+        f"{sensor}_before": previous(F.when(F.isnotnull(sensor), F.col(f"{sensor}_from.value")))
+        for sensor in sensors
+    }
+    wide = readings.select("id_machine", *SAMPLE_ORDER, *sensors)
+    values = per_sensor(
+        blocks.look_back(wide, one_back, two_back, sparse=sensors),
         sensors,
-        before=lambda sensor: F.col(f"{sensor}_before"),
-        first=lambda sensor: F.col(f"{sensor}_from"),
-        last=point,
+        keep=["id_machine", BLOCK, *SAMPLE_ORDER],
+        value=F.col,
+        first="{}_from".format,
+        before="{}_before".format,
     )
-    before, first, last = F.col("before"), F.col("first.value"), F.col("last.value")
+    before, first, last = F.col("before"), F.col("first.value"), F.col("value")
     carries_on = F.when(first < last, before < first).otherwise(before > first)
-    return (
-        blocks.look_back(wide, earlier, depth=2, skip_nulls_of=sensors)
-        .select("id_machine", BLOCK, per_sensor)
-        .where(first != last)
-        .withColumns({"turns": ~carries_on.eqNullSafe(True), "step_count": F.lit(1)})
+    return values.where(first != last).select(
+        "id_machine",
+        "sensor",
+        BLOCK,
+        "first",
+        F.struct(*SAMPLE_ORDER, "value").alias("last"),
+        (~carries_on.eqNullSafe(True)).alias("turns"),
+        F.lit(1).alias("step_count"),
     )
 
 
@@ -91,10 +98,10 @@ def overlaps(
     blocks = Blocks.of(lasting, ["id_machine"], ["started_at", "sensor"])
     own = record(sensor="sensor", first_reading_no="first_reading_no", ended_at="ended_at")
     wide = lasting.withColumns({name: F.when(F.col("sensor") == name, own) for name in sensors})
-    latest = {f"latest_{name}": previous_value(name) for name in sensors}
+    latest = {f"latest_{name}": previous(name) for name in sensors}
     first, second = F.least(own, F.col("other")), F.greatest(own, F.col("other"))
     return (
-        blocks.look_back(wide, latest, skip_nulls_of=sensors)
+        blocks.look_back(wide, latest, sparse=sensors)
         .withColumn("other", F.explode(F.array(*latest)))
         .where(F.col("other.ended_at") > F.col("started_at"))
         .select(

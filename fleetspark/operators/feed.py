@@ -1,6 +1,7 @@
 """The incoming feed, in which a reading may be delivered more than once."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,28 +33,47 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def new_deliveries(feed: DataFrame, store: Store, commit: Commit, table: str) -> DataFrame:
+class Extent(NamedTuple):
+    """The reading numbers that a batch spans, and its arrivals in microseconds since the epoch."""
+
+    low: int
+    high: int
+    first_arrival: int
+    last_arrival: int
+
+
+def extent_of(feed: DataFrame) -> Extent | None:
+    """The extent of a batch, or nothing if it is empty."""
+    arrival = F.unix_micros("received_at")
+    row = feed.agg(F.min("reading_no"), F.max("reading_no"), F.min(arrival), F.max(arrival)).first()
+    return None if row[0] is None else Extent(*row)
+
+
+def new_deliveries(
+    feed: DataFrame, extent: Extent, store: Store, commit: Commit, table: str
+) -> DataFrame:
     """The first deliveries that a table of the store does not hold yet.
 
     The caller must add their ``reading_no`` to that table in the given commit. Each commit notes
     the range of its numbers, and only commits with an overlapping range are read. A redelivery
     is thus caught however late it comes, while a steady feed checks just its last few batches.
     """
-    low, high = feed.agg(F.min("reading_no"), F.max("reading_no")).first()
-    if low is None:
-        return first_deliveries(feed)
-    commit.notes.update(low=str(low), high=str(high))
+    commit.notes.update(low=str(extent.low), high=str(extent.high))
     overlapping = [
         earlier
         for earlier in store.commits(table)
         if "low" in earlier.notes
-        and int(earlier.notes["low"]) <= high
-        and int(earlier.notes["high"]) >= low
+        and int(earlier.notes["low"]) <= extent.high
+        and int(earlier.notes["high"]) >= extent.low
     ]
-    held = store.read(table, "reading_no bigint", overlapping)
-    return first_deliveries(feed).join(
-        held.where(F.col("reading_no").between(low, high)), "reading_no", "left_anti"
+    held = (
+        store.read(table, "reading_no bigint", overlapping)
+        .where(F.col("reading_no").between(extent.low, extent.high))
+        .withColumn("is_held", F.lit(True))
     )
+    # Catalyst would move an anti join below the deduplication, in front of its map-side cut.
+    checked = first_deliveries(feed).join(held, "reading_no", "left")
+    return checked.where(F.isnull("is_held")).drop("is_held")
 
 
 def is_placed() -> Column:

@@ -16,7 +16,8 @@ from fleetspark.sources.store import Store
 PARTITION_FLOOR = "01-SEP-2021"
 PARTITIONED_COLLECTION = f"{COLLECTION}, {MINUTE} bigint"
 
-_MAX_FILES_PER_TASK = 16
+# A write by minute is worth a shuffle if each task would otherwise make more files than this.
+_MAX_FILES_PER_TASK = 32
 
 
 def with_minute(rows: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:
@@ -38,21 +39,25 @@ def partition_end() -> Column:
     return F.timestamp_seconds((F.col(MINUTE) + 1) * ONE_MINUTE.seconds).alias("partition_end")
 
 
+def gather_minutes(rows: DataFrame) -> DataFrame:
+    """Bring each minute's rows together. Unlike ``repartition``, this splits a busy minute."""
+    return rows.hint("rebalance", MINUTE)
+
+
 def arrange_by_minute(collection: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:
     """Add the partition column and see to it that a partitioned write makes few files.
 
     A collection normally lies in arrival order, so each task holds few minutes and nothing needs
-    to move. A look at the time column alone tells. If the minutes are scattered they are
-    rebalanced, which, unlike ``repartition``, splits a busy minute over several tasks.
+    to move. A look at the time column alone tells whether it does.
     """
     rows = with_minute(collection, floor)
-    files = rows.select(F.spark_partition_id().alias("task"), MINUTE).distinct()
-    file_count, tasks, minutes = files.agg(
-        F.count("*"), F.count_distinct("task"), F.count_distinct(MINUTE)
-    ).first()
-    if file_count <= minutes + tasks * _MAX_FILES_PER_TASK:
-        return rows
-    return rows.hint("rebalance", MINUTE)
+    files, tasks, minutes = (
+        rows.select(F.spark_partition_id().alias("task"), MINUTE)
+        .distinct()
+        .agg(F.count("*"), F.count_distinct("task"), F.count_distinct(MINUTE))
+        .first()
+    )
+    return gather_minutes(rows) if files > minutes + tasks * _MAX_FILES_PER_TASK else rows
 
 
 def arrange_by_recency(collection: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:

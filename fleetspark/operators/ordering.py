@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import all_of, any_of
+from fleetspark.functions.basics import all_of, any_of, once
 from fleetspark.functions.clock import ONE_DAY, span_number
 
 BLOCK = "block"
@@ -29,9 +29,13 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def previous_value(column: str, steps: int = 1) -> Column:
-    """Window function: the value that many non-null values before the current row."""
-    return F.expr(f"lag(`{column}`, {steps}) IGNORE NULLS")
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def previous(value: Column | str) -> Column:
+    """For :meth:`Blocks.look_back`: the value in the last earlier row in which it is not null."""
+    return F.last(value, ignorenulls=True)
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class Blocks:
         )
         row_count = max(rows.count(), 1)
         slots = rows.sparkSession.sparkContext.defaultParallelism
-        blocks = min(MAX_BLOCKS, max(4 * slots, row_count // ROWS_PER_BLOCK))
+        blocks = min(MAX_BLOCKS, max(2 * slots, row_count // ROWS_PER_BLOCK))
         probes = (
             rows.select(position.alias("position"))
             .sample(min(1.0, blocks * _PROBES_PER_BLOCK / row_count), seed=0)
@@ -73,44 +77,50 @@ class Blocks:
         cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
         return cls(tuple(keys), tuple(order), position, cuts, cut_count)
 
-    @property
-    def number(self) -> Column:
-        """A row's block: the count of cuts at or before it, found by binary search."""
-        steps = [1 << power for power in reversed(range(self.cut_count.bit_length() or 1))]
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``: the number of cuts at or before the row, found by binary search."""
+        block = F.col(BLOCK)
+        searched = rows.withColumns({BLOCK: F.lit(0), "position": self.position})
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = block + (1 << power)
+            reached = F.get(self.cuts, further - 1) <= F.col("position")
+            searched = searched.withColumn(BLOCK, F.when(reached, further).otherwise(block))
+        return searched.select(*rows.columns, once(block).alias(BLOCK))
+
+    def _one_task_each(self, numbered: DataFrame) -> DataFrame:
+        return numbered.repartitionById(self.cut_count + 1, BLOCK)
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= self.position
-            return F.when(reached, passed + step).otherwise(passed)
+    def running_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        """Add, for each of ``totals``, its sum over this and all earlier rows of the key."""
+        return running_totals(self.assign(rows), totals, self.order, self.keys)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Add ``block`` and give each block a task."""
+        return self._one_task_each(self.assign(rows))
 
-    @property
-    def window(self) -> WindowSpec:
-        """The ordered rows of one key within one block."""
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+    def gather_with_lead_in(self, rows: DataFrame, depth: int, sparse: Sequence[str]) -> DataFrame:
+        """Like :meth:`gather`, and add to each block copies of the rows just before it.
+
+        The copies are marked ``lead_in``. They hold the key's last ``depth`` rows, and its last
+        ``depth`` non-null values of each ``sparse`` column.
+        """
+        numbered = self.assign(rows)
+        lead_ins = self._lead_ins(numbered, depth, sparse).withColumn(LEAD_IN, F.lit(True))
+        return self._one_task_each(numbered.withColumn(LEAD_IN, F.lit(False)).unionByName(lead_ins))
 
     def look_back(
-        self,
-        rows: DataFrame,
-        functions: Mapping[str, Column],
-        depth: int = 1,
-        skip_nulls_of: Sequence[str] = (),
+        self, rows: DataFrame, *steps: Mapping[str, Column], sparse: Sequence[str] = ()
     ) -> DataFrame:
-        """Add ``block`` and window functions that look at earlier rows of the same key.
+        """Add ``block``, and columns with the :func:`previous` values of the same key.
 
-        A function may look ``depth`` rows back, or ``depth`` non-null values of a column named
-        in ``skip_nulls_of``. Each block gets copies of just those earlier rows as a lead-in.
+        Each step may look at the columns of the step before, and so reaches one row further
+        back. ``sparse`` names the input columns whose nulls are skipped.
         """
-        numbered = rows.withColumn(BLOCK, self.number)
-        lead_ins = self._lead_ins(numbered, depth, skip_nulls_of).withColumn(LEAD_IN, F.lit(True))
-        window = self.window
-        return (
-            numbered.withColumn(LEAD_IN, F.lit(False))
-            .unionByName(lead_ins)
-            .withColumns({name: function.over(window) for name, function in functions.items()})
-            .where(~F.col(LEAD_IN))
-            .drop(LEAD_IN)
-        )
+        led = self.gather_with_lead_in(rows, len(steps), sparse)
+        earlier = _before(Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order))
+        for step in steps:
+            led = led.withColumns({name: value.over(earlier) for name, value in step.items()})
+        return led.where(~F.col(LEAD_IN)).drop(LEAD_IN)
 
     def _lead_ins(self, numbered: DataFrame, depth: int, sparse: Sequence[str]) -> DataFrame:
         """Copy the last rows of each block to the later blocks that look back to them."""
@@ -125,7 +135,8 @@ class Blocks:
         is_tail = any_of(
             F.col(name).isNotNull() & (F.count(name).over(backwards) <= depth) for name in counted
         )
-        tails = numbered.where(key_is_cut).withColumn("is_tail", is_tail).where("is_tail")
+        cut = self._one_task_each(numbered.where(key_is_cut))
+        tails = cut.withColumn("is_tail", is_tail).where("is_tail")
 
         key = Window.partitionBy(*self.keys)
         forwards, last_block = key.orderBy(*self.order), F.max(BLOCK).over(key)
@@ -148,18 +159,17 @@ def running_totals(
     rows: DataFrame,
     totals: Mapping[str, Column],
     order: Sequence[str],
-    block: Column,
     keys: Sequence[str] = (),
     merge: Aggregate = F.sum,
 ) -> DataFrame:
     """Add, for each of ``totals``, its sum over this and all earlier rows of the key.
 
-    ``block`` must never fall along the order. Each block starts from one extra row that carries
-    the total of the blocks before it. ``merge`` may be any aggregate that can take its own
-    output as input.
+    The rows need a column ``block`` that never falls along the order. Each block starts from one
+    extra row that carries the total of the blocks before it. ``merge`` may be any aggregate that
+    can take its own output as input.
     """
-    own = rows.withColumns({BLOCK: block, LEAD_IN: F.lit(False), **totals})
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    own = rows.withColumns({LEAD_IN: F.lit(False), **totals})
+    earlier = _before(Window.partitionBy(*keys).orderBy(BLOCK))
     carried = (
         own.groupBy(*keys, BLOCK)
         .agg(*(merge(name).alias(name) for name in totals))
@@ -180,15 +190,15 @@ def totals_over_time(
     rows: DataFrame, time: str, totals: Mapping[str, Column], merge: Aggregate = F.sum
 ) -> DataFrame:
     """Running totals over a table with one row per tick or minute, whose blocks can be days."""
-    return running_totals(rows, totals, [time], span_number(time, ONE_DAY), merge=merge)
+    days = rows.withColumn(BLOCK, span_number(time, ONE_DAY))
+    return running_totals(days, totals, [time], merge=merge)
 
 
 def number_rows(stored: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort a stored table by the expressions, ascending, and number its rows from 1."""
     sort_keys = {f"sort_key_{index}": key for index, key in enumerate(order)}
     keyed = stored.withColumns(sort_keys)
-    blocks = Blocks.of(keyed, (), list(sort_keys))
-    numbered = running_totals(keyed, {name: F.lit(1)}, blocks.order, blocks.number)
+    numbered = Blocks.of(keyed, (), list(sort_keys)).running_totals(keyed, {name: F.lit(1)})
     return numbered.drop(*sort_keys).orderBy(name)
 
 

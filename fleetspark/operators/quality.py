@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import all_of, let, record
 from fleetspark.functions.json_fields import TEXT, FieldType, json_type, members, with_fields
+from fleetspark.functions.json_text import outline
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.readings import parse_readings
 from fleetspark.schemas import BODY, SENSORS
@@ -23,12 +24,17 @@ def check_ids(collection: DataFrame) -> DataFrame:
 
 
 def field_profile(collection: DataFrame) -> DataFrame:
-    """How many documents, and what share of all rows, have each field with each JSON type."""
+    """How many documents, and what share of all rows, have each field with each JSON type.
+
+    Documents are counted by outline first, so that only one of each shape is taken apart.
+    """
     rows = collection.agg(F.count("*")).scalar()
     return (
-        collection.select(F.explode(members(F.col(BODY))).alias("field_name", "marked"))
+        collection.groupBy(outline(F.col(BODY)).alias("outline"))
+        .count()
+        .select("count", F.explode(members(F.col("outline"))).alias("field_name", "marked"))
         .groupBy("field_name", json_type(F.col("marked")).alias("json_type"))
-        .agg(F.count("*").alias("docs"))
+        .agg(F.sum("count").alias("docs"))
         .withColumn("doc_share", F.col("docs") / rows)
     )
 

@@ -1,12 +1,12 @@
 """Sensors' normal ranges, and the values that leave them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import rows_for
+from fleetspark.operators.reshape import per_sensor
 from fleetspark.schemas import SENSORS, VOLTAGE, VOLTAGE_CUTOFF
 
 
@@ -18,10 +18,6 @@ class SensorRange:
     high: float
     drifts: bool
 
-    def side(self, value: Column) -> Column:
-        """``low`` or ``high`` for a value outside the range, else null."""
-        return F.when(value < self.low, "low").when(value >= self.high, "high")
-
 
 Ranges = Mapping[str, SensorRange]
 
@@ -45,15 +41,26 @@ def at_cutoff(value: str) -> Column:
     return ((F.col("sensor") == VOLTAGE) & (F.col(value) >= VOLTAGE_CUTOFF)).alias("at_cutoff")
 
 
+def check_values(readings: DataFrame, ranges: Ranges, keep: Sequence[str]) -> DataFrame:
+    """One row per non-null ``sensor_value``. ``side`` is ``low``, ``high`` or, in range, null."""
+    values = per_sensor(
+        readings,
+        ranges,
+        keep,
+        sensor_value=F.col,
+        low=lambda sensor: F.lit(ranges[sensor].low),
+        high=lambda sensor: F.lit(ranges[sensor].high),
+    )
+    value = F.col("sensor_value")
+    side = F.when(value < F.col("low"), "low").when(value >= F.col("high"), "high")
+    return values.where(value.isNotNull()).select(*keep, "sensor", value, side.alias("side"))
+
+
 def out_of_range(readings: DataFrame, ranges: Ranges) -> DataFrame:
     """One row per reading and sensor whose value lies outside the normal range."""
-    values = rows_for("sensor", ranges, sensor_value=F.col, side=lambda s: ranges[s].side(F.col(s)))
-    return (
-        readings.select("id", "id_machine", "created_on", values)
-        .where(F.col("side").isNotNull())
-        .select("id", "sensor", "id_machine", "created_on", "sensor_value", "side")
-        .select("*", at_cutoff("sensor_value"))
-    )
+    values = check_values(readings, ranges, keep=["id", "id_machine", "created_on"])
+    columns = ("id", "sensor", "id_machine", "created_on", "sensor_value", "side")
+    return values.dropna(subset="side").select(*columns, at_cutoff("sensor_value"))
 
 
 def breaches_by_state(readings: DataFrame, devices: DataFrame, ranges: Ranges) -> DataFrame:

@@ -1,77 +1,52 @@
-"""Statistics of the sensors: rollups, spikes, trends, correlations and quantiles."""
+"""Statistics of the sensors: rollups, trends, correlations and quantiles."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import record, rows_for
+from fleetspark.functions.basics import constant, record
 from fleetspark.functions.clock import ONE_MINUTE, micros, micros_between, span_start
 from fleetspark.operators.feed import SAMPLE_ORDER, first_deliveries, is_placed, is_timely
 from fleetspark.operators.keyed import lookup
-from fleetspark.operators.ordering import Blocks, previous_value
-from fleetspark.operators.ranges import Ranges
+from fleetspark.operators.ordering import Blocks
+from fleetspark.operators.reshape import per_sensor
 from fleetspark.schemas import SENSORS, VOLTAGE, VOLTAGE_CUTOFF
+from fleetspark.sources.tables import small_table
 
 # Quantile estimates are off by at most one part in this many, in rank.
 _QUANTILE_ACCURACY = 2000
 
 
-def _closing(sensor: str) -> Column:
-    """Aggregate: the sensor's last non-null value in sample order."""
-    return F.max_by(sensor, F.when(F.col(sensor).isNotNull(), F.struct(*SAMPLE_ORDER)))
+def _sample_position() -> Column:
+    """Sample order as one number. Unlike a struct, a number keeps ``max_by`` a hash aggregation."""
+    time = F.unix_micros("sampleperiod").cast("decimal(18, 0)")
+    return time * F.lit(Decimal(2**64)) + F.col("reading_no")
 
 
 def minute_rollup(feed: DataFrame) -> DataFrame:
-    """Count, extremes, mean and closing value per machine, minute of sampling and sensor."""
-    summaries = (
-        record(
-            sensor=F.lit(sensor),
-            value_count=F.count(sensor),
-            min_value=F.min(sensor),
-            max_value=F.max(sensor),
-            mean_value=F.try_divide(F.sum(sensor), F.count(sensor)),
-            closing_value=_closing(sensor),
-        )
-        for sensor in SENSORS
+    """Count, extremes, mean and closing value per machine, minute of sampling and sensor.
+
+    Each machine's readings are gathered while they are still one row for all sensors. The
+    twelvefold rows are then nearly all summed up before the next shuffle.
+    """
+    blocks = Blocks.of(feed, ["id_machine"], SAMPLE_ORDER)
+    readings = blocks.gather(first_deliveries(feed).where(is_placed())).withColumns(
+        {"minute_start": span_start("sampleperiod", ONE_MINUTE), "position": _sample_position()}
     )
     return (
-        first_deliveries(feed)
-        .where(is_placed())
-        .groupBy("id_machine", span_start("sampleperiod", ONE_MINUTE).alias("minute_start"))
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("id_machine", "minute_start", F.inline("summaries"))
-        .where(F.col("value_count") > 0)
-    )
-
-
-def _median_of_five(a: Column, b: Column, c: Column, d: Column, e: Column) -> Column:
-    """The median is that of ``e`` and the middle two of the other four. Null if ``e`` is."""
-    one = F.greatest(F.least(a, b), F.least(c, d))
-    other = F.least(F.greatest(a, b), F.greatest(c, d))
-    middle = F.greatest(F.least(one, other), F.least(F.greatest(one, other), e))
-    return F.when(e.isNotNull(), middle)
-
-
-def spikes(feed: DataFrame, ranges: Ranges, range_share: float = 0.5) -> DataFrame:
-    """Values that differ from the median of the five before by more than a share of the range."""
-    lags = range(1, 6)
-    earlier = {f"{name}_{lag}": previous_value(name, lag) for name in ranges for lag in lags}
-    per_sensor = rows_for(
-        "sensor",
-        ranges,
-        sensor_value=F.col,
-        baseline=lambda name: _median_of_five(*(F.col(f"{name}_{lag}") for lag in lags)),
-        allowed=lambda name: F.lit((ranges[name].high - ranges[name].low) * range_share),
-    )
-    readings = first_deliveries(feed).where(is_placed()).drop("received_at")
-    return (
-        Blocks.of(feed, ["id_machine"], SAMPLE_ORDER)
-        .look_back(readings, earlier, depth=len(lags), skip_nulls_of=list(ranges))
-        .select("reading_no", "id_machine", "sampleperiod", per_sensor)
-        .where(F.abs(F.col("sensor_value") - F.col("baseline")) > F.col("allowed"))
-        .select("reading_no", "sensor", "id_machine", "sampleperiod", "sensor_value", "baseline")
+        per_sensor(readings, SENSORS, ["id_machine", "minute_start", "position"], value=F.col)
+        .dropna(subset="value")
+        .groupBy("id_machine", "minute_start", "sensor")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.max_by("value", "position").alias("closing_value"),
+        )
     )
 
 
@@ -90,7 +65,7 @@ def voltage_forecast(feed: DataFrame, min_slope: float = 0.1) -> DataFrame:
         .agg(
             F.count("*").alias("readings"),
             slope.alias("volts_per_minute"),
-            _closing(VOLTAGE).alias("latest_voltage"),
+            F.max_by(VOLTAGE, _sample_position()).alias("latest_voltage"),
         )
         .where(F.col("volts_per_minute") >= min_slope)
         .withColumn("minutes_to_cutoff", F.try_divide(headroom, "volts_per_minute"))
@@ -99,23 +74,27 @@ def voltage_forecast(feed: DataFrame, min_slope: float = 0.1) -> DataFrame:
 
 def correlations(feed: DataFrame) -> DataFrame:
     """Pearson's coefficient of each pair of sensors, over the readings that have both."""
-    pairs = list(combinations(sorted(SENSORS), 2))
-    values = F.array(*(record(pair=F.lit(i), x=a, y=b) for i, (a, b) in enumerate(pairs)))
+    names = sorted(SENSORS)
+    pairs = list(combinations(range(len(names)), 2))
+    sides = constant(pairs, "array<array<int>>")
+    x, y = (F.get("values", F.get("sides", side)) for side in (0, 1))
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     measured = (
         first_deliveries(feed)
-        .select(F.inline(values))
+        .select(F.array(*names).alias("values"))
+        .select("values", F.posexplode(sides).alias("pair", "sides"))
+        .select("pair", x.alias("x"), y.alias("y"))
         .dropna()
         .groupBy("pair")
         .agg(F.count("*").alias("readings"), F.when(varies, coefficient).alias("correlation"))
     )
-    names = F.array(*(record(sensor_a=F.lit(a), sensor_b=F.lit(b)) for a, b in pairs))
+    labels = ((number, names[a], names[b]) for number, (a, b) in enumerate(pairs))
     return (
-        feed.sparkSession.range(1)
-        .select(F.posexplode(names).alias("pair", "names"))
+        small_table(feed.sparkSession, labels, "pair int, sensor_a string, sensor_b string")
         .join(measured, "pair", "left")
-        .select("names.*", F.coalesce("readings", F.lit(0)).alias("readings"), "correlation")
+        .fillna(0, ["readings"])
+        .drop("pair")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import any_of, finite, record
 from fleetspark.functions.clock import ONE_MINUTE, TICK, micros_between, span_number, span_start
-from fleetspark.operators.ordering import Blocks, totals_over_time
+from fleetspark.operators.ordering import Blocks, previous, totals_over_time
 from fleetspark.schemas import BODY
 
 MEBIBYTE = 1024 * 1024
@@ -98,7 +98,7 @@ def audit(log: DataFrame) -> DataFrame:
     entries = _dated_entries(log).select("origin", "logged_at", "total", "id")
     blocks = Blocks.of(entries, ["origin"], ["logged_at", "total", "id"])
     paired = blocks.look_back(
-        entries, {"previous_at": F.lag("logged_at"), "previous_total": F.lag("total")}
+        entries, {"previous_at": previous("logged_at"), "previous_total": previous("total")}
     )
     total, previous_total = F.col("total"), F.col("previous_total")
     issues = F.array(

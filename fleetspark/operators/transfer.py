@@ -65,7 +65,7 @@ def identify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's document ``id``, or the ``reason`` why it has none. Blank lines are skipped."""
     text = F.col("line_text")
     found = let(
-        parse_object(text, "struct<_id: variant>"),
+        parse_object(text, "_id variant"),
         lambda parsed: record(id=unwrapped_string(parsed["_id"]), is_object=parsed.isNotNull()),
     )
     reason = F.when(~F.col("is_object"), "not_object").when(F.col("id").isNull(), "no_string_id")

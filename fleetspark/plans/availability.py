@@ -31,13 +31,13 @@ def silent_machines(
 ) -> DataFrame:
     """Find the registered machines that are off the map for lack of a recent reading."""
     inputs = Inputs(spark, data_dir)
-    return availability.silent_machines(inputs.table("devices"), inputs.history(), as_of, lookback)
+    return availability.silent_machines(inputs.devices(), inputs.history(), as_of, lookback)
 
 
 def unregistered_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the machines that send readings but have no device document."""
     inputs = Inputs(spark, data_dir)
-    return availability.unregistered_machines(inputs.table("devices"), inputs.history())
+    return availability.unregistered_machines(inputs.devices(), inputs.history())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

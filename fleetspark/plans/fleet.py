@@ -8,17 +8,17 @@ from fleetspark.functions.json_text import compact, field_count, json_array, pre
 from fleetspark.operators import fleet
 from fleetspark.operators.devices import TYPED_TABLE, load_device_table, refused_devices
 from fleetspark.operators.quality import check_ids
+from fleetspark.plans.inputs import Inputs
 from fleetspark.schemas import BODY
 from fleetspark.sources.store import Store
-from fleetspark.sources.tables import read_table, spread
 
 
 def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "devices")
+    return Inputs(spark, data_dir).devices()
 
 
 def _with_text(documents: DataFrame, text: Column) -> DataFrame:
-    rendered = spread(documents).withColumn("json_text", F.when(is_object(F.col(BODY)), text))
+    rendered = documents.withColumn("json_text", F.when(is_object(F.col(BODY)), text))
     return rendered.withColumn("field_count", field_count(F.col("json_text")))
 
 

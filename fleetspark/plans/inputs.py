@@ -44,9 +44,13 @@ class Inputs:
         """The inspections that found a machine sound or failed."""
         return labelled(self.table("failure_cases"))
 
+    def devices(self) -> DataFrame:
+        """The device collection, for a job that parses it."""
+        return spread(self.table("devices"))
+
     def valid_devices(self) -> DataFrame:
         """The typed rows of the valid devices."""
-        return valid_devices(self.table("devices"))
+        return valid_devices(self.devices())
 
     def ranges(self) -> Ranges:
         """The sensors' normal ranges."""

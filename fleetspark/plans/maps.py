@@ -57,7 +57,7 @@ def failure_map_on_write(
     inputs = Inputs(spark, data_dir)
     forest = inputs.forest(model_name)
     if device_table is None:
-        devices = load_device_table(inputs.table("devices"), Store(spark, target), quarantine=False)
+        devices = load_device_table(inputs.devices(), Store(spark, target), quarantine=False)
     else:
         devices = spark.table(device_table)
     view = register_current_view(inputs.table("device_metrics"), as_of, lookback)
@@ -68,7 +68,7 @@ def _scored_from_documents(
     inputs: Inputs, current: DataFrame, model_name: str, strict: bool, target: str | None
 ) -> DataFrame:
     forest = inputs.forest(model_name)
-    located = materialize(locate_in_documents(current, inputs.table("devices")))
+    located = materialize(locate_in_documents(current, inputs.devices()))
     report_ambiguous(located, Store(inputs.spark, target), strict)
     return forest.score(located)
 
@@ -132,7 +132,7 @@ def load_and_map(
     loader.start_from(collection=inputs.table("device_metrics"))
     with store.commit() as commit:
         loader.append(inputs.table("sensor_feed"), commit)
-    devices = load_device_table(inputs.table("devices"), store, quarantine=False)
+    devices = load_device_table(inputs.devices(), store, quarantine=False)
     current = current_readings(loader.collection(), as_of, lookback)
     return map_layers(forest.score(locate(current, devices)), threshold)
 

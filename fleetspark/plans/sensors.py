@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators import drift, ranges, sensors
 from fleetspark.operators.readings import parse_readings
+from fleetspark.operators.spikes import find_spikes
 from fleetspark.plans.inputs import Inputs
 from fleetspark.sources.store import Store
 
@@ -45,7 +46,7 @@ def concurrent_drifts(
 def sensor_spikes(spark: SparkSession, data_dir: str, *, range_share: float = 0.5) -> DataFrame:
     """Find sudden jumps away from a machine's own recent values."""
     inputs = Inputs(spark, data_dir)
-    return sensors.spikes(inputs.table("sensor_feed"), inputs.ranges(), range_share)
+    return find_spikes(inputs.table("sensor_feed"), inputs.ranges(), range_share)
 
 
 def sensor_minute_rollup(

@@ -13,11 +13,13 @@ from fleetspark.schemas import BODY
 from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import scratch_folder
 from fleetspark.sources.store import Store
-from fleetspark.sources.tables import read_table
+from fleetspark.sources.tables import read_table, spread
 
 
 def _export_lines(spark: SparkSession, data_dir: str, export: str | None) -> DataFrame:
-    return read_lines(spark, export) if export else read_table(spark, data_dir, "device_export")
+    if export:
+        return read_lines(spark, export)
+    return spread(read_table(spark, data_dir, "device_export"))
 
 
 def export_devices(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -29,7 +31,7 @@ def export_devices(spark: SparkSession, data_dir: str, *, target: str | None = N
     line, wrapped = F.col("line_text"), F.col("wrapped")
     return (
         with_fields(read_lines(spark, folder), {"id_machine": TEXT}, "line_text")
-        .withColumn("wrapped", parse_object(line, "struct<_id: variant, serviced: variant>"))
+        .withColumn("wrapped", parse_object(line, "_id variant, serviced variant"))
         .select(
             wrapped_string(wrapped["_id"], ID_WRAPPER).alias("oid"),
             wrapped_string(wrapped["serviced"], DATE_WRAPPER).alias("serviced"),

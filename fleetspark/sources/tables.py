@@ -10,6 +10,9 @@ from fleetspark.functions.basics import constant
 from fleetspark.schemas import INPUT_TABLES
 from fleetspark.sources import files
 
+_WORTH_SPREADING = 512 * 1024
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 def _location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -32,16 +35,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(location)
 
 
-def spread(collection: DataFrame) -> DataFrame:
-    """Deal a scanned collection out over all cores if it has fewer splits than that.
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, as Spark listed them. No job is run."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Deal a table out by its first column if it has work for all cores but splits for few.
 
     Parsing costs far more than reading, and well-compressed documents make few splits. A large
-    collection is left as it is.
+    table is left as it is. A stream needs to be told the ``size`` of its files.
     """
-    slots = collection.sparkSession.sparkContext.defaultParallelism
-    if 2 * collection.rdd.getNumPartitions() > slots:
-        return collection
-    return collection.repartition(slots, "id")
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    size = stored_bytes(rows) if size is None else size
+    if _WORTH_SPREADING < size < slots * _SMALLEST_SPLIT // 2:
+        return rows.repartition(slots, rows.columns[0])
+    return rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

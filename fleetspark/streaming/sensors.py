@@ -18,12 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetspark.functions.basics import record
 from fleetspark.functions.clock import ONE_MINUTE, TICK, micros, shifted, span_start
 from fleetspark.operators import drift
-from fleetspark.operators.feed import CLOCK_TOLERANCE, SAMPLE_ORDER, is_timely, new_deliveries
+from fleetspark.operators.feed import (
+    CLOCK_TOLERANCE,
+    SAMPLE_ORDER,
+    extent_of,
+    is_timely,
+    new_deliveries,
+)
 from fleetspark.operators.ordering import Blocks
-from fleetspark.operators.ranges import Ranges, at_cutoff
+from fleetspark.operators.ranges import Ranges, at_cutoff, check_values
 from fleetspark.schemas import FEED
 from fleetspark.sources.store import Commit, Store
 from fleetspark.streaming.runner import commit_each_batch
@@ -50,12 +55,11 @@ class _Intake:
 
 def _take_in(batch: DataFrame, store: Store, commit: Commit) -> _Intake | None:
     """Record a batch's first deliveries, timely or not. Returns nothing for an empty batch."""
-    last_arrival = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    if last_arrival is None:
+    if (extent := extent_of(batch)) is None:
         return None
-    fresh = new_deliveries(batch, store, commit, "deliveries").withColumn("timely", is_timely())
-    recorded = commit.write("deliveries", fresh, ["timely"])
-    horizon = F.timestamp_micros(F.lit(last_arrival - micros(CLOCK_TOLERANCE)))
+    fresh = new_deliveries(batch, extent, store, commit, "deliveries")
+    recorded = commit.write("deliveries", fresh.withColumn("timely", is_timely()), ["timely"])
+    horizon = F.timestamp_micros(F.lit(extent.last_arrival - micros(CLOCK_TOLERANCE)))
     return _Intake(recorded.where("timely"), horizon)
 
 
@@ -76,21 +80,17 @@ def _findings(store: Store, table: str, schema: str, include_open: bool) -> Data
     return found.drop("final")
 
 
-def _summarise_minutes(readings: DataFrame, ranges: Ranges) -> DataFrame:
-    summaries = (
-        record(
-            sensor=F.lit(sensor),
-            breaches=F.count(normal.side(F.col(sensor))),
-            value_count=F.count(sensor),
-            min_value=F.min(sensor),
-            max_value=F.max(sensor),
-        )
-        for sensor, normal in ranges.items()
-    )
-    return (
-        readings.groupBy("id_machine", span_start("sampleperiod", ONE_MINUTE).alias("minute_start"))
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("id_machine", "minute_start", F.inline("summaries"))
+def _as_minutes(readings: DataFrame, ranges: Ranges) -> DataFrame:
+    """Each non-null value as the summary of a minute that holds only that value."""
+    by_minute = readings.withColumn("minute_start", span_start("sampleperiod", ONE_MINUTE))
+    return check_values(by_minute, ranges, keep=["id_machine", "minute_start"]).select(
+        "id_machine",
+        "minute_start",
+        "sensor",
+        F.isnotnull("side").cast("bigint").alias("breaches"),
+        F.lit(1).alias("value_count"),
+        F.col("sensor_value").alias("min_value"),
+        F.col("sensor_value").alias("max_value"),
     )
 
 
@@ -103,7 +103,7 @@ def start_range_alerts(
         if (intake := _take_in(batch, store, commit)) is None:
             return
         minutes = (
-            _summarise_minutes(intake.readings, ranges)
+            _as_minutes(intake.readings, ranges)
             .unionByName(_open_rows(store, "range_alerts", _MINUTES))
             .groupBy("id_machine", "minute_start", "sensor")
             .agg(
