@@ -8,15 +8,18 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.plans import (
     availability,
     fleet,
     ingest,
     learning,
+    live,
     maps,
     scoring,
     sensors,
@@ -24,23 +27,32 @@ from fleetspark.plans import (
     streams,
     transfer,
 )
+from fleetspark.plans.views import run_sql
 from fleetspark.session import build_session
 
-Job = Callable[..., DataFrame]
-
 _PLANS = (maps, fleet, storage, ingest, transfer, availability, sensors, scoring, learning, streams)
 
 
-def jobs() -> dict[str, Job]:
-    """All ready-made jobs by name."""
+def _functions(module: ModuleType) -> dict[str, Callable]:
     return {
-        name: job
-        for module in _PLANS
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
     }
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that end with a result, by name."""
+    return {name: job for module in _PLANS for name, job in _functions(module).items()}
+
+
+def commands() -> dict[str, Callable[..., DataFrame | StreamingQuery]]:
+    """The jobs, the streams that run until they are stopped, and free SQL."""
+    return jobs() | _functions(live) | {"run_sql": run_sql}
+
+
 def moment(text: str) -> datetime:
     """An ISO 8601 time, in UTC unless it says otherwise, or ``now``."""
     parsed = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
@@ -59,39 +71,41 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         return
     convert = {datetime: moment, timedelta: seconds}.get(kind, kind)
-    command.add_argument(
-        flag,
-        type=convert,
-        default=parameter.default,
-        metavar=convert.__name__.upper(),
-        help="default: %(default)s",
-    )
+    if parameter.default is parameter.empty:
+        presence = {"required": True}
+    else:
+        presence = {"default": parameter.default, "help": "default: %(default)s"}
+    command.add_argument(flag, type=convert, metavar=convert.__name__.upper(), **presence)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+    """A parser for all commands."""
     parser = argparse.ArgumentParser(prog="fleetspark", description="Run a telemetry job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    choices = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, function in commands().items():
+        text = inspect.getdoc(function)
+        command = choices.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        for parameter in inspect.signature(job).parameters.values():
+        signature = inspect.signature(function)
+        if signature.return_annotation is DataFrame:
+            command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
+            command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+        for parameter in signature.parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, then save its result or print the start of it."""
+    """Run a service until it is stopped, or a job, whose result is then saved or printed."""
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    name, save, show = options.pop("job"), options.pop("save", None), options.pop("show", None)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetspark").setLevel(logging.INFO)
-    result = job(spark or build_session(), **options)
-    if save:
-        result.write.parquet(save)
+    outcome = commands()[name](spark or build_session(), **options)
+    if isinstance(outcome, StreamingQuery):
+        outcome.awaitTermination()
+    elif save:
+        outcome.write.parquet(save)
     else:
-        result.show(show, truncate=False)
+        outcome.show(show, truncate=False)

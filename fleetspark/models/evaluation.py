@@ -94,8 +94,9 @@ def compare(
     both = record(old=old.probability(), new=new.probability())
     scored = readings.dropna(subset="id_machine").select("id_machine", F.inline(F.array(both)))
     shift = F.abs(F.col("new") - F.col("old"))
-    styles = (marker_style(F.col(name), threshold).alias(f"{name}_style") for name in ("old", "new"))
-    return scored.groupBy(*styles).agg(
+    old_style = marker_style(F.col("old"), threshold).alias("old_style")
+    new_style = marker_style(F.col("new"), threshold).alias("new_style")
+    return scored.groupBy(old_style, new_style).agg(
         F.count("*").alias("readings"),
         F.count_distinct("id_machine").alias("machines"),
         F.avg(shift).alias("mean_shift"),
@@ -145,7 +146,7 @@ def feature_shift(cases: DataFrame, readings: DataFrame) -> DataFrame:
             for side in sides
         ),
     )
-    blocks = Blocks.of(histogram, ["slot"], ["value"])
+    blocks = Blocks.of(histogram, "slot", ["value"])
     up_to = {f"{side}_up_to": F.col(side) for side in sides}
     case_share, live_share = (F.try_divide(f"{side}_up_to", f"{side}_values") for side in sides)
     gaps = (

@@ -1,7 +1,7 @@
 """Stored forests: loaded by name from a table of nodes, and scored beside the data."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,7 @@ class Forest:
         self.features = sorted(self.splits())
         place = {node.node_id: index for index, node in enumerate(nodes)}
         self._roots = sorted({place[node.root_id] for node in nodes})
+        self._shares = np.array([node.failure_share for node in nodes])
         self._children = np.array([(place[node.left_id], place[node.right_id]) for node in nodes])
 
     def splits(self) -> Counter[str]:
@@ -56,8 +57,11 @@ class Forest:
             reached = self._children[inner].ravel().tolist()
         return levels
 
-    def _mean_over_trees(self, leaf_values: np.ndarray):
-        """A UDF of the features: the mean of the values, or rows of values, of a row's leaves."""
+    def _mean_over_trees(self, leaf_values: np.ndarray) -> Callable[..., pa.Array]:
+        """A function of the features: the mean of the values, or rows of values, of the leaves.
+
+        It refers to nothing but arrays, so executors do not need this package to run it.
+        """
         slots = {name: slot for slot, name in enumerate(self.features)}
         slot = np.array([slots.get(node.feature, 0) for node in self._nodes])
         threshold = np.array([node.threshold for node in self._nodes])
@@ -84,26 +88,29 @@ class Forest:
                 return pa.array(mean)
             return pa.ListArray.from_arrays(range(0, mean.size + 1, mean.shape[1]), mean.ravel())
 
-        return F.arrow_udf(walk, "double" if leaf_values.ndim == 1 else "array<double>")
+        return walk
 
     def _inputs(self) -> list[Column | str]:
         # A forest of bare leaves tests nothing, but a UDF needs an input to count rows by.
         return self.features or [F.lit(0.0)]
 
-    def _probability(self):
-        return self._mean_over_trees(np.array([node.failure_share for node in self._nodes]))
-
     def score(self, rows: DataFrame, output: str = "failure_probability") -> DataFrame:
         """Add the failure probability: the mean share of the leaves that a row reaches."""
         return rows.select("*", once(self.probability()).alias(output))
 
     def probability(self) -> Column:
         """The failure probability as an expression."""
-        return self._probability()(*self._inputs())
+        return F.arrow_udf(self._mean_over_trees(self._shares), "double")(*self._inputs())
 
     def register(self, spark: SparkSession) -> None:
-        """Make the probability a SQL function of the model's name, taking ``features`` in order."""
-        spark.udf.register(self.name, self._probability())
+        """Let SQL ask for the failure probability by the model's name, as ``name(struct(*))``."""
+        walk, features = self._mean_over_trees(self._shares), self.features
+
+        def from_row(rows: pa.Array) -> pa.Array:
+            inputs = [rows.field(name) for name in features] or [pa.nulls(len(rows))]
+            return walk(*(column.cast(pa.float64()) for column in inputs))
+
+        spark.udf.register(self.name, F.arrow_udf(from_row, "double"))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Expand each row to its tested features, with ``feature_value`` and ``contribution``.
@@ -115,13 +122,13 @@ class Forest:
         credits, tests = np.zeros((2, len(self._nodes), width))
         for level in self._inner_levels():
             for parent in level:
-                node = self._nodes[parent]
-                slot = self.features.index(node.feature)
+                slot = self.features.index(self._nodes[parent].feature)
                 for child in self._children[parent]:
                     credits[child], tests[child] = credits[parent], tests[parent]
-                    credits[child, slot] += self._nodes[child].failure_share - node.failure_share
+                    credits[child, slot] += self._shares[child] - self._shares[parent]
                     tests[child, slot] += 1
-        paths = self._mean_over_trees(np.hstack([credits, tests]))(*self._inputs())
+        walk = self._mean_over_trees(np.hstack([credits, tests]))
+        paths = F.arrow_udf(walk, "array<double>")(*self._inputs())
         slot = F.col("slot")
         features = F.posexplode(constant(self.features, "array<string>")).alias("slot", "feature")
         return (

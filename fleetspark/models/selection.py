@@ -1,22 +1,21 @@
 """Choosing among failure models: cross-validation, sensor ranking and an automatic search."""
 
-import math
+import threading
 import time
+import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.models.training import Candidate, TrainedModel, TrainingSet
 from fleetspark.schemas import FEATURES
-
-# One fit leaves the cluster idle between tree levels, so a few run side by side.
-PARALLEL_FITS = 4
+from fleetspark.session import side_by_side
 
 # The settings that the search tries for each family. The first ones represent the family.
 SEARCH_SPACE = {
@@ -44,14 +43,6 @@ SEARCH_SPACE = {
 SUBSET_SIZES = (4, 6, 8)
 
 
-def _side_by_side[Task, Result](
-    spark: SparkSession, work: Callable[[Task], Result], tasks: Iterable[Task]
-) -> list[Result]:
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
-        return [task.result() for task in running]
-
-
 def fold_of(folds: int) -> Column:
     """A case's fold. A machine stays in one, so that no model is tested on a machine it knows."""
     return F.pmod(F.xxhash64("id_machine"), folds)
@@ -89,13 +80,13 @@ def machine_splits(cases: DataFrame, folds: int, count: int | None = None) -> li
     def leave_out(number: int) -> Split:
         return Split(TrainingSet(cases.where(fold != number)), cases.where(fold == number))
 
-    return _side_by_side(cases.sparkSession, leave_out, filled[:count])
+    return side_by_side(cases.sparkSession, leave_out, filled[:count])
 
 
 def cross_validate(cases: DataFrame, candidates: Sequence[Candidate], folds: int) -> list[float]:
     """Each candidate's mean area under the ROC curve, over the same folds."""
     splits = machine_splits(cases, folds)
-    areas = _side_by_side(
+    areas = side_by_side(
         cases.sparkSession, lambda task: task[0].attempt(task[1]).auc, product(splits, candidates)
     )
     return [fmean(areas[index :: len(candidates)]) for index in range(len(candidates))]
@@ -117,23 +108,62 @@ def best_trial(trials: Iterable[Trial]) -> Trial:
     return max(trials, key=lambda trial: (trial.auc, -len(trial.candidate.features)))
 
 
-def search(cases: DataFrame, budget_seconds: float) -> dict[str, list[Trial]]:
+class Budget:
+    """A time limit for Spark work. Jobs that run under it are cancelled when it is spent."""
+
+    def __init__(self, spark: SparkSession, seconds: float):
+        self._context, self._tag = spark.sparkContext, f"budget-{uuid.uuid4().hex}"
+        self._deadline = time.monotonic() + seconds
+        self._closed = threading.Event()
+
+    def __enter__(self) -> "Budget":
+        threading.Thread(target=self._watch, daemon=True).start()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._closed.set()
+
+    def _is_spent(self) -> bool:
+        return time.monotonic() >= self._deadline
+
+    def _watch(self) -> None:
+        # A fit is a series of jobs, and a single cancellation could fall between two of them.
+        while not self._closed.wait(0.1):
+            if self._is_spent():
+                self._context.cancelJobsWithTag(self._tag)
+
+    def run[Result](self, work: Callable[[], Result]) -> Result | None:
+        """The result of the work, or nothing if the budget was spent first."""
+        if self._is_spent():
+            return None
+        self._context.addJobTag(self._tag)
+        try:
+            return work()
+        except (Py4JJavaError, PySparkException):
+            if not self._is_spent():
+                raise
+            return None
+        finally:
+            self._context.removeJobTag(self._tag)
+
+
+def search(cases: DataFrame, budget: Budget) -> dict[str, list[Trial]]:
     """Find a good model in three steps: its ``family``, its ``sensors``, then its ``settings``.
 
     Each step varies the best candidate so far, and all are tested on the same quarter of the
-    machines. No fit starts once the budget is spent, except for the first, so that there always
-    is a result. Returns the trials of each step.
+    machines. Only the first fit, a small forest, may outlast the budget, so that there always is
+    a result. Returns the finished trials of each step.
     """
-    deadline = time.monotonic() + budget_seconds
     (split,) = machine_splits(cases, folds=4, count=1)
     families = [Candidate(family, settings[0]) for family, settings in SEARCH_SPACE.items()]
 
     def attempt(candidate: Candidate) -> Trial | None:
-        latest_start = math.inf if candidate is families[0] else deadline
-        return split.attempt(candidate) if time.monotonic() < latest_start else None
+        if candidate is families[0]:
+            return split.attempt(candidate)
+        return budget.run(lambda: split.attempt(candidate))
 
     def step(candidates: Iterable[Candidate]) -> list[Trial]:
-        return list(filter(None, _side_by_side(cases.sparkSession, attempt, candidates)))
+        return list(filter(None, side_by_side(cases.sparkSession, attempt, candidates)))
 
     by_family = step(families)
     best = best_trial(by_family).candidate

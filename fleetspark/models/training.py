@@ -65,7 +65,7 @@ class TrainedModel:
 
     def save(self, store: Store, name: str) -> None:
         """Store the model, with its fill values, in place of any earlier one of that name."""
-        with store.commit() as commit:
+        with store.commit(replace=True) as commit:
             self.pipeline.save(commit.folder(name))
 
     def score(self, rows: DataFrame, output: str = "failure_probability") -> DataFrame:

@@ -51,7 +51,7 @@ def replay_map(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFra
 def alert_episodes(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One row per run of consecutive red readings of a machine, with the time it cleared."""
     readings = materialize(_coloured(scored, threshold, "failure_probability"))
-    blocks = Blocks.of(readings, ["id_machine"], ["created_on", "id"])
+    blocks = Blocks.of(readings, "id_machine", ["created_on", "id"])
     red, time = F.col("red"), F.col("created_on")
     starts = red & ~F.col("was_red").eqNullSafe(True)
     # The green reading that clears an alert is kept as the last row of its run.
@@ -76,8 +76,8 @@ def alert_episodes(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> Dat
         "peak_probability": F.max,
         "cleared_at": F.max,
     }
-    episodes = collapse_runs(runs, blocks.keys, blocks.order, starts, measures | {"first_id": F.max})
-    return episodes.select("first_id", "id_machine", *measures)
+    found = collapse_runs(runs, blocks.keys, blocks.order, starts, measures | {"first_id": F.max})
+    return found.select("first_id", "id_machine", *measures)
 
 
 def changes_before_alerts(
@@ -88,28 +88,39 @@ def changes_before_alerts(
 ) -> DataFrame:
     """Compare each reading that turned a machine red with its last one ``lead_time`` earlier.
 
-    This is an as-of join without pairs: the onsets are moved back in time and sorted in among
-    the readings, where each takes the reading just before it.
+    This is an as-of join without pairs. A probe for each red reading is moved back in time and
+    sorted in among the readings. One look at the reading just before then gives a probe its
+    baseline, and tells a red reading whether it is an onset.
     """
     features = [VIEW_NAMES[sensor] for sensor in sensors]
-    values = F.struct("id", *features)
-    readings = materialize(_coloured(scored, threshold, *features))
-    readings = readings.withColumn("is_onset", F.lit(False))
-    blocks = Blocks.of(readings, ["id_machine"], ["created_on", "is_onset", "id"])
-    position = [*blocks.keys, *blocks.order]
-
-    onsets = materialize(
-        blocks.look_back(readings, {"was_red": previous("red")})
-        .where(F.col("red") & ~F.col("was_red"))
-        .withColumns({"created_on": shifted("created_on", -lead_time), "is_onset": F.lit(True)})
-        .select(*position, values.alias("onset"))
+    readings = materialize(_coloured(scored, threshold, *features)).select(
+        "id_machine",
+        "created_on",
+        F.lit(False).alias("is_probe"),
+        "id",
+        F.struct("id", "red", *features).alias("reading"),
     )
-    timeline = readings.select(*position, values.alias("reading")).unionByName(
-        onsets, allowMissingColumns=True
+    probes = readings.where("reading.red").withColumns(
+        {
+            "created_on": shifted("created_on", -lead_time),
+            "is_probe": F.lit(True),
+            "reading": F.lit(None),
+        }
+    )
+    is_probe = F.col("is_probe")
+    onsets = (
+        Blocks.of(readings, "id_machine", ["created_on", "is_probe", "id"])
+        .look_back(readings.union(probes), {"before": previous("reading")}, sparse=["reading"])
+        .where(is_probe | (F.col("reading.red") & ~F.col("before.red")))
+        .groupBy("id", "id_machine")
+        .agg(
+            F.max("reading").alias("onset"),
+            F.max(F.when(is_probe, F.col("before"))).alias("baseline"),
+        )
+        .dropna(subset="onset")
     )
-    matched = blocks.look_back(timeline, {"baseline": previous("reading")}, sparse=["reading"])
     changes = per_sensor(
-        matched.where("is_onset"),
+        onsets,
         sensors,
         keep=["id", "id_machine", "baseline"],
         value_before=lambda sensor: f"baseline.{VIEW_NAMES[sensor]}",

@@ -16,7 +16,7 @@ from fleetspark.functions.clock import (
     span_start,
 )
 from fleetspark.functions.json_fields import TIME, with_fields
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import lookup, without_keys
 from fleetspark.operators.ordering import Blocks, totals_over_time
 from fleetspark.operators.readings import with_machine
 from fleetspark.sources.scratch import materialize
@@ -62,7 +62,7 @@ def silent_machines(
 def unregistered_machines(devices: DataFrame, collection: DataFrame) -> DataFrame:
     """The activity of machines that have no device document."""
     reporting = activity(collection).where(F.col("id_machine").isNotNull())
-    return reporting.join(_registered(devices), "id_machine", "left_anti")
+    return without_keys(reporting, _registered(devices), "id_machine")
 
 
 def reporting_gaps(collection: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def arrival_lag(collection: DataFrame, late_after: timedelta = TICK) -> DataFram
         .count()
     )
     timed = F.when(lag.isNotNull(), rows)
-    blocks = Blocks.of(histogram, ["minute_start"], ["lag_us"])
+    blocks = Blocks.of(histogram, "minute_start", ["lag_us"])
     ranked = blocks.running_totals(histogram, {"rank": timed})
     sizes = histogram.groupBy("minute_start").agg(F.sum(timed).alias("timed"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import any_of, record
-from fleetspark.functions.json_fields import POINT, TEXT, with_fields
+from fleetspark.functions.json_fields import POINT, TEXT, TIME, with_fields
 from fleetspark.operators.keyed import lookup, repeated_keys, sole_per_key
 from fleetspark.schemas import DEVICE_TABLE
 from fleetspark.sources.catalog import replace_table
@@ -72,13 +72,19 @@ def load_device_table(
     """
     if strict and (refused := refused_devices(devices).count()):
         raise RegisterError(f"{refused} device documents break the constraints of {name}")
-    with store.commit() as commit:
+    with store.commit(replace=True) as commit:
         commit.write("device_table", valid_devices(devices))
         if quarantine:
             commit.write("device_quarantine", refused_devices(devices))
     return replace_table(store.spark, name, commit.folder("device_table"), DEVICE_TABLE)
 
 
+def last_services(devices: DataFrame) -> DataFrame:
+    """The latest ``serviced`` time in each machine's documents."""
+    parsed = with_fields(devices, {"id_machine": TEXT, "serviced": TIME})
+    return parsed.groupBy("id_machine").agg(F.max("serviced").alias("serviced"))
+
+
 def locate(readings: DataFrame, device_table: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` from typed devices; null for a machine that is not among them."""
     return lookup(readings, device_table.select("id_machine", "lon", "lat"), "id_machine")
@@ -108,7 +114,7 @@ def report_ambiguous(located: DataFrame, store: Store, strict: bool = False) ->
     If there are any, that is a warning or, with ``strict``, an error.
     """
     ambiguous = located.where(F.col("documents") > 1).select("id_machine", "documents").distinct()
-    if count := store.write("ambiguous_machines", ambiguous).count():
+    if count := store.replace("ambiguous_machines", ambiguous).count():
         folder = store.latest_folder("ambiguous_machines")
         message = f"{count} machines match several device documents, see {folder}"
         if strict:

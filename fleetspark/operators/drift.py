@@ -77,11 +77,26 @@ def describe(runs: DataFrame) -> DataFrame:
 
 def episodes(feed: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Every maximal strictly rising or falling run in the feed. Null values are skipped."""
-    blocks = Blocks.of(feed, ["id_machine"], SAMPLE_ORDER)
+    blocks = Blocks.of(feed, "id_machine", SAMPLE_ORDER)
     readings = first_deliveries(feed).where(is_placed())
     return describe(join_steps(steps(readings, sensors, blocks)))
 
 
+def profile(found: DataFrame, min_steps: int = SUSTAINED_STEPS) -> DataFrame:
+    """How often, how long and how steeply each sensor drifts in each direction."""
+    return (
+        found.where(F.col("step_count") >= min_steps)
+        .groupBy("sensor", "direction")
+        .agg(
+            F.count("*").alias("episodes"),
+            F.count_distinct("id_machine").alias("machines"),
+            F.avg("step_count").alias("mean_steps"),
+            F.max("step_count").alias("max_steps"),
+            (F.sum("total_change") / F.sum("step_count")).alias("change_per_step"),
+        )
+    )
+
+
 def overlaps(
     found: DataFrame, sensors: Sequence[str], min_steps: int = SUSTAINED_STEPS
 ) -> DataFrame:
@@ -95,7 +110,7 @@ def overlaps(
         .where(F.col("ended_at") > F.col("started_at"))
         .select("id_machine", "started_at", "sensor", "first_reading_no", "ended_at")
     )
-    blocks = Blocks.of(lasting, ["id_machine"], ["started_at", "sensor"])
+    blocks = Blocks.of(lasting, "id_machine", ["started_at", "sensor"])
     own = record(sensor="sensor", first_reading_no="first_reading_no", ended_at="ended_at")
     wide = lasting.withColumns({name: F.when(F.col("sensor") == name, own) for name in sensors})
     latest = {f"latest_{name}": previous(name) for name in sensors}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import finite
 from fleetspark.functions.clock import micros, micros_between
+from fleetspark.operators.keyed import without_keys
 from fleetspark.schemas import SENSORS
 from fleetspark.sources.store import Commit, Store
 
@@ -66,14 +67,9 @@ def new_deliveries(
         and int(earlier.notes["low"]) <= extent.high
         and int(earlier.notes["high"]) >= extent.low
     ]
-    held = (
-        store.read(table, "reading_no bigint", overlapping)
-        .where(F.col("reading_no").between(extent.low, extent.high))
-        .withColumn("is_held", F.lit(True))
-    )
-    # Catalyst would move an anti join below the deduplication, in front of its map-side cut.
-    checked = first_deliveries(feed).join(held, "reading_no", "left")
-    return checked.where(F.isnull("is_held")).drop("is_held")
+    held = store.read(table, "reading_no bigint", overlapping)
+    in_range = F.col("reading_no").between(extent.low, extent.high)
+    return without_keys(first_deliveries(feed), held.where(in_range), "reading_no")
 
 
 def is_placed() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.basics import record
 from fleetspark.functions.clock import parse_day
 from fleetspark.functions.json_fields import TEXT, with_fields
-from fleetspark.operators.ordering import BLOCK, number_rows, running_totals
+from fleetspark.operators.ordering import number_rows, totals_over_time
 from fleetspark.sources.scratch import materialize
 
 # A state counts as large with more machines than this; summaries show the largest few.
@@ -63,4 +63,4 @@ def growth_by_month(devices: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("machines"))
     )
     dated = {"fleet_size": F.when(month.isNotNull(), F.col("machines"))}
-    return running_totals(installations.withColumn(BLOCK, F.year(month)), dated, ["month_start"])
+    return totals_over_time(installations, "month_start", dated, period=F.year(month))

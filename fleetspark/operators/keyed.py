@@ -19,6 +19,15 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     )
 
 
+def without_keys(reduced: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Of rows already reduced to one per key, those whose key is not among the others'.
+
+    Catalyst would move an anti join below the reduction, and shuffle a hot key's raw rows.
+    """
+    marked = others.select(key, F.lit(True).alias("is_listed"))
+    return reduced.join(marked, key, "left").where(F.isnull("is_listed")).drop("is_listed")
+
+
 def newest_per_key(
     rows: DataFrame, key: str, time: str, keys_from: DataFrame | None = None
 ) -> DataFrame:

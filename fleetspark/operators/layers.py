@@ -78,5 +78,5 @@ def publish_geojson(layers: DataFrame, store: Store) -> DataFrame:
         properties=F.struct("id", "layer", "style", "infotip", "markersize"),
     )
     lines = layers.select("layer", feature.alias("feature_text"))
-    with store.commit() as commit:
-        return commit.write("geojson", lines, ["layer"], "text")
+    with store.commit(replace=True) as commit:
+        return commit.write_lines("geojson", lines, "layer")

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from fleetspark.functions.basics import record
 from fleetspark.functions.clock import ONE_DAY, ONE_MINUTE, lookback_start, parse_day, span_number
 from fleetspark.operators.readings import with_machine
-from fleetspark.schemas import BODY, COLLECTION, MINUTE
+from fleetspark.schemas import BODY, MINUTE
 from fleetspark.sources.catalog import require_external
 from fleetspark.sources.store import Store
 
 # Everything that arrived before this day shares one partition.
 PARTITION_FLOOR = "01-SEP-2021"
-PARTITIONED_COLLECTION = f"{COLLECTION}, {MINUTE} bigint"
 
 # A write by minute is worth a shuffle if each task would otherwise make more files than this.
 _MAX_FILES_PER_TASK = 32
@@ -39,16 +38,12 @@ def partition_end() -> Column:
     return F.timestamp_seconds((F.col(MINUTE) + 1) * ONE_MINUTE.seconds).alias("partition_end")
 
 
-def gather_minutes(rows: DataFrame) -> DataFrame:
-    """Bring each minute's rows together. Unlike ``repartition``, this splits a busy minute."""
-    return rows.hint("rebalance", MINUTE)
-
-
 def arrange_by_minute(collection: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:
     """Add the partition column and see to it that a partitioned write makes few files.
 
     A collection normally lies in arrival order, so each task holds few minutes and nothing needs
-    to move. A look at the time column alone tells whether it does.
+    to move. A look at the time column alone tells. If the minutes are scattered they are
+    rebalanced, which, unlike ``repartition``, splits a busy minute over several tasks.
     """
     rows = with_minute(collection, floor)
     files, tasks, minutes = (
@@ -57,7 +52,8 @@ def arrange_by_minute(collection: DataFrame, floor: str = PARTITION_FLOOR) -> Da
         .agg(F.count("*"), F.count_distinct("task"), F.count_distinct(MINUTE))
         .first()
     )
-    return gather_minutes(rows) if files > minutes + tasks * _MAX_FILES_PER_TASK else rows
+    is_scattered = files > minutes + tasks * _MAX_FILES_PER_TASK
+    return rows.hint("rebalance", MINUTE) if is_scattered else rows
 
 
 def arrange_by_recency(collection: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:
@@ -123,7 +119,7 @@ def archive_expired(
     if not minutes:
         return []
     held = archive.read("archive", expired.schema).where(F.col(MINUTE) >= minutes[0])
-    archive.write("archive", expired.join(held, "id", "left_anti"), [MINUTE])
+    archive.append("archive", expired.join(held, "id", "left_anti"), [MINUTE])
     partitions = ", ".join(f"PARTITION ({MINUTE} = {minute})" for minute in minutes)
     spark.sql(f"ALTER TABLE IDENTIFIER(:live) DROP IF EXISTS {partitions}", {"live": live_table})
     return minutes

@@ -6,14 +6,17 @@ postpones the problem, because a bucket grows with the fleet. Here the sort orde
 cross the cuts. Where the cuts fall affects the balance of the work, never the result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import all_of, any_of, once
+from fleetspark.functions.basics import any_of, constant, once
 from fleetspark.functions.clock import ONE_DAY, span_number
+from fleetspark.functions.json_text import serialize
 
 BLOCK = "block"
 LEAD_IN = "lead_in"
@@ -38,65 +41,81 @@ def previous(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _quantiles(positions: DataFrame) -> list[dict]:
+    """Evenly spaced rows in sort order, one per block, estimated from a probe of bounded size."""
+    row_count = max(positions.count(), 1)
+    slots = positions.sparkSession.sparkContext.defaultParallelism
+    blocks = min(MAX_BLOCKS, max(2 * slots, row_count // ROWS_PER_BLOCK))
+    share = min(1.0, blocks * _PROBES_PER_BLOCK / row_count)
+    probes = positions.sample(share, seed=0).limit(2 * blocks * _PROBES_PER_BLOCK)
+    stride = max(1, min(_PROBES_PER_BLOCK, row_count // blocks))
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
+    chosen = F.filter(in_order, lambda _, index: index % stride == 0)
+    return json.loads(probes.select(serialize(chosen)).first()[0])
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """The order (``keys``, then ``order``, all ascending) and the positions where it is cut."""
+    """A division of rows, ordered by ``order`` within each key, into blocks.
+
+    The rows of hot keys, for which ``is_hot`` holds, are divided at the positions in ``cuts``.
+    Every other key lies whole in one of the remaining blocks.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    is_hot: Column
     position: Column
     cuts: Column
     cut_count: int
+    block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Blocks":
-        """Choose at most ``MAX_BLOCKS`` cuts from the quantiles of a probe of ``rows``.
+    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> "Blocks":
+        """Find the hot keys and their cuts. Without a key, all rows form one sequence.
 
         This scans ``rows`` twice, so pass a stored table. Any table with about the same spread
-        of keys will do. ``order`` must tell apart the rows of a key.
+        of keys will do. ``order`` is ascending and must tell apart the rows of a key.
         """
         types = dict(rows.dtypes)
-        position = F.struct(
-            *(
-                F.unix_micros(name).alias(name) if types[name] == "timestamp" else name
-                for name in (*keys, *order)
-            )
-        )
-        row_count = max(rows.count(), 1)
-        slots = rows.sparkSession.sparkContext.defaultParallelism
-        blocks = min(MAX_BLOCKS, max(2 * slots, row_count // ROWS_PER_BLOCK))
-        probes = (
-            rows.select(position.alias("position"))
-            .sample(min(1.0, blocks * _PROBES_PER_BLOCK / row_count), seed=0)
-            .limit(MAX_BLOCKS * _PROBES_PER_BLOCK)
-        )
-        stride = max(1, min(_PROBES_PER_BLOCK, row_count // blocks))
-        in_order = F.sort_array(F.collect_list("position"))
-        chosen = probes.select(F.filter(in_order, lambda _, i: i % stride == 0).alias("cuts"))
-        text, cut_count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-        cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
-        return cls(tuple(keys), tuple(order), position, cuts, cut_count)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``block``: the number of cuts at or before the row, found by binary search."""
-        block = F.col(BLOCK)
+
+        def sortable(name: str) -> Column:
+            return F.unix_micros(name) if types[name] == "timestamp" else F.col(name)
+
+        keys = (key,) if key else ()
+        parts = [sortable(name).alias(name) for name in (*keys, *order)]
+        positions = rows.select(*parts)
+        quantiles = _quantiles(positions)
+        cuts, is_hot = quantiles, F.lit(True)
+        if key:
+            spans = Counter(quantile[key] for quantile in quantiles)
+            cuts = [quantile for quantile in quantiles if spans[quantile[key]] > 1]
+            hot = {cut[key] for cut in cuts}
+            is_hot = F.when(F.isnull(key), None in hot).otherwise(sortable(key).isin(hot - {None}))
+        literal = F.sort_array(constant(cuts, f"array<{positions.schema.simpleString()}>"))
+        position, block_count = F.when(is_hot, F.struct(*parts)), len(quantiles) + 2
+        return cls(keys, tuple(order), is_hot, position, literal, len(cuts), block_count)
+
+    def _assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``. For a hot key a binary search counts the cuts at or before the row."""
+        block, position = F.col(BLOCK), F.col("position")
         searched = rows.withColumns({BLOCK: F.lit(0), "position": self.position})
         for power in reversed(range(self.cut_count.bit_length())):
             further = block + (1 << power)
-            reached = F.get(self.cuts, further - 1) <= F.col("position")
+            reached = F.get(self.cuts, further - 1) <= position
             searched = searched.withColumn(BLOCK, F.when(reached, further).otherwise(block))
+        if self.keys:
+            first_uncut = self.cut_count + 1
+            uncut = first_uncut + F.pmod(F.hash(*self.keys), self.block_count - first_uncut)
+            block = F.when(position.isNull(), uncut).otherwise(block)
         return searched.select(*rows.columns, once(block).alias(BLOCK))
 
     def _one_task_each(self, numbered: DataFrame) -> DataFrame:
-        return numbered.repartitionById(self.cut_count + 1, BLOCK)
-
-    def running_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        """Add, for each of ``totals``, its sum over this and all earlier rows of the key."""
-        return running_totals(self.assign(rows), totals, self.order, self.keys)
+        return numbered.repartitionById(self.block_count, BLOCK)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Add ``block`` and give each block a task."""
-        return self._one_task_each(self.assign(rows))
+        return self._one_task_each(self._assign(rows))
 
     def gather_with_lead_in(self, rows: DataFrame, depth: int, sparse: Sequence[str]) -> DataFrame:
         """Like :meth:`gather`, and add to each block copies of the rows just before it.
@@ -104,9 +123,39 @@ class Blocks:
         The copies are marked ``lead_in``. They hold the key's last ``depth`` rows, and its last
         ``depth`` non-null values of each ``sparse`` column.
         """
-        numbered = self.assign(rows)
-        lead_ins = self._lead_ins(numbered, depth, sparse).withColumn(LEAD_IN, F.lit(True))
-        return self._one_task_each(numbered.withColumn(LEAD_IN, F.lit(False)).unionByName(lead_ins))
+        numbered = self._assign(rows)
+        led = numbered.withColumn(LEAD_IN, F.lit(False))
+        if self.cut_count:
+            lead_ins = self._pass_on(self._tails(numbered, depth, sparse), depth, sparse)
+            led = led.unionByName(lead_ins.withColumn(LEAD_IN, F.lit(True)))
+        return self._one_task_each(led)
+
+    def _tails(self, numbered: DataFrame, depth: int, sparse: Sequence[str]) -> DataFrame:
+        """The last rows, and the rows with the last non-null values, of each hot key's blocks."""
+        backwards = _so_far(Window.partitionBy(*self.keys, BLOCK).orderBy(*map(F.desc, self.order)))
+        # The block number is never null, so counting it counts rows.
+        counted = (BLOCK, *sparse)
+        is_tail = any_of(
+            F.isnotnull(name) & (F.count(name).over(backwards) <= depth) for name in counted
+        )
+        hot = self._one_task_each(numbered.where(self.is_hot))
+        return hot.withColumn("is_tail", is_tail).where("is_tail").drop("is_tail")
+
+    def _pass_on(self, tails: DataFrame, depth: int, sparse: Sequence[str]) -> DataFrame:
+        """Copy each tail row to the later blocks, until enough newer values have replaced it."""
+        key, block = Window.partitionBy(*self.keys), F.col(BLOCK)
+        forwards, last_block = key.orderBy(*self.order), F.max(BLOCK).over(key)
+
+        def needed_until(name: str) -> Column:
+            replaced_in = F.expr(f"lead(nvl2(`{name}`, {BLOCK}, NULL), {depth}) IGNORE NULLS")
+            return F.when(F.isnotnull(name), F.coalesce(replaced_in.over(forwards), last_block))
+
+        return (
+            tails.withColumn("reach", F.greatest(block, *map(needed_until, (BLOCK, *sparse))))
+            .where(F.col("reach") > block)
+            .withColumn(BLOCK, F.explode(F.sequence(block + 1, "reach")))
+            .drop("reach")
+        )
 
     def look_back(
         self, rows: DataFrame, *steps: Mapping[str, Column], sparse: Sequence[str] = ()
@@ -122,53 +171,17 @@ class Blocks:
             led = led.withColumns({name: value.over(earlier) for name, value in step.items()})
         return led.where(~F.col(LEAD_IN)).drop(LEAD_IN)
 
-    def _lead_ins(self, numbered: DataFrame, depth: int, sparse: Sequence[str]) -> DataFrame:
-        """Copy the last rows of each block to the later blocks that look back to them."""
-        block = F.col(BLOCK)
-        key_is_cut = any_of(
-            all_of(F.get(self.cuts, edge)[key].eqNullSafe(F.col(key)) for key in self.keys)
-            for edge in (block - 1, block)
-        )
-        # The block number is never null, so counting it counts rows.
-        counted = (BLOCK, *sparse)
-        backwards = _so_far(Window.partitionBy(*self.keys, BLOCK).orderBy(*map(F.desc, self.order)))
-        is_tail = any_of(
-            F.col(name).isNotNull() & (F.count(name).over(backwards) <= depth) for name in counted
-        )
-        cut = self._one_task_each(numbered.where(key_is_cut))
-        tails = cut.withColumn("is_tail", is_tail).where("is_tail")
-
-        key = Window.partitionBy(*self.keys)
-        forwards, last_block = key.orderBy(*self.order), F.max(BLOCK).over(key)
-
-        def needed_until(name: str) -> Column:
-            replaced_in = F.expr(f"lead(nvl2(`{name}`, {BLOCK}, NULL), {depth}) IGNORE NULLS")
-            return F.when(
-                F.col(name).isNotNull(), F.coalesce(replaced_in.over(forwards), last_block)
-            )
-
-        return (
-            tails.withColumn("reach", F.greatest(block, *map(needed_until, counted)))
-            .where(F.col("reach") > block)
-            .withColumn(BLOCK, F.explode(F.sequence(block + 1, "reach")))
-            .select(*numbered.columns)
-        )
+    def running_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        """Add, for each of ``totals``, its sum over this and all earlier rows of the key."""
+        led = _with_carry(self._assign(rows), totals, self.keys, F.sum)
+        return _accumulate(self._one_task_each(led), totals, self.keys, self.order, F.sum)
 
 
-def running_totals(
-    rows: DataFrame,
-    totals: Mapping[str, Column],
-    order: Sequence[str],
-    keys: Sequence[str] = (),
-    merge: Aggregate = F.sum,
+def _with_carry(
+    numbered: DataFrame, totals: Mapping[str, Column], keys: Sequence[str], merge: Aggregate
 ) -> DataFrame:
-    """Add, for each of ``totals``, its sum over this and all earlier rows of the key.
-
-    The rows need a column ``block`` that never falls along the order. Each block starts from one
-    extra row that carries the total of the blocks before it. ``merge`` may be any aggregate that
-    can take its own output as input.
-    """
-    own = rows.withColumns({LEAD_IN: F.lit(False), **totals})
+    """Add to each block a lead-in row that carries the totals of the blocks before it."""
+    own = numbered.withColumns({LEAD_IN: F.lit(False), **totals})
     earlier = _before(Window.partitionBy(*keys).orderBy(BLOCK))
     carried = (
         own.groupBy(*keys, BLOCK)
@@ -177,28 +190,42 @@ def running_totals(
         .withColumn(LEAD_IN, F.count("*").over(earlier) > 0)
         .where(LEAD_IN)
     )
+    return own.unionByName(carried, allowMissingColumns=True)
+
+
+def _accumulate(
+    led: DataFrame,
+    totals: Iterable[str],
+    keys: Sequence[str],
+    order: Sequence[str],
+    merge: Aggregate,
+) -> DataFrame:
     running = _so_far(Window.partitionBy(*keys, BLOCK).orderBy(F.desc(LEAD_IN), *order))
-    return (
-        own.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: merge(name).over(running) for name in totals})
-        .where(~F.col(LEAD_IN))
-        .drop(BLOCK, LEAD_IN)
-    )
+    summed = led.withColumns({name: merge(name).over(running) for name in totals})
+    return summed.where(~F.col(LEAD_IN)).drop(BLOCK, LEAD_IN)
 
 
 def totals_over_time(
-    rows: DataFrame, time: str, totals: Mapping[str, Column], merge: Aggregate = F.sum
+    rows: DataFrame,
+    time: str,
+    totals: Mapping[str, Column],
+    merge: Aggregate = F.sum,
+    period: Column | None = None,
 ) -> DataFrame:
-    """Running totals over a table with one row per tick or minute, whose blocks can be days."""
-    days = rows.withColumn(BLOCK, span_number(time, ONE_DAY))
-    return running_totals(days, totals, [time], merge=merge)
+    """Running totals over a table with one row per tick, minute or month.
+
+    The calendar bounds such a table's blocks: each is a ``period``, by default a day. ``merge``
+    may be any aggregate that can take its own output as input.
+    """
+    numbered = rows.withColumn(BLOCK, span_number(time, ONE_DAY) if period is None else period)
+    return _accumulate(_with_carry(numbered, totals, (), merge), totals, (), [time], merge)
 
 
 def number_rows(stored: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort a stored table by the expressions, ascending, and number its rows from 1."""
     sort_keys = {f"sort_key_{index}": key for index, key in enumerate(order)}
     keyed = stored.withColumns(sort_keys)
-    numbered = Blocks.of(keyed, (), list(sort_keys)).running_totals(keyed, {name: F.lit(1)})
+    numbered = Blocks.of(keyed, None, list(sort_keys)).running_totals(keyed, {name: F.lit(1)})
     return numbered.drop(*sort_keys).orderBy(name)
 
 

@@ -1,11 +1,13 @@
 """Where the current failure risk lies. All take scored readings and typed devices."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import record
+from fleetspark.functions.clock import instant, micros, micros_between
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert, predicted_class
 from fleetspark.operators.components import component_roots
 from fleetspark.operators.keyed import lookup
@@ -61,6 +63,27 @@ def risk_by_region(
     )
 
 
+def risk_by_service_age(
+    scored: DataFrame,
+    serviced: DataFrame,
+    as_of: datetime | None = None,
+    threshold: float = ALERT_THRESHOLD,
+) -> DataFrame:
+    """Reporting and red machines by whole weeks since their last service; null if unknown."""
+    weeks = F.floor(micros_between("serviced", instant(as_of)) / micros(timedelta(weeks=1)))
+    probability = F.col("failure_probability")
+    return (
+        _machine_risk(scored)
+        .join(serviced, "id_machine", "left")
+        .groupBy(weeks.alias("weeks_since_service"))
+        .agg(
+            F.count("*").alias("reporting"),
+            F.count_if(is_alert(probability, threshold)).alias("red_machines"),
+            F.avg(probability).alias("mean_probability"),
+        )
+    )
+
+
 def riskiest_per_state(scored: DataFrame, devices: DataFrame, count: int = 3) -> DataFrame:
     """The machines most likely to fail in each state, among those predicted to fail.
 

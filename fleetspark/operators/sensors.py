@@ -32,7 +32,7 @@ def minute_rollup(feed: DataFrame) -> DataFrame:
     Each machine's readings are gathered while they are still one row for all sensors. The
     twelvefold rows are then nearly all summed up before the next shuffle.
     """
-    blocks = Blocks.of(feed, ["id_machine"], SAMPLE_ORDER)
+    blocks = Blocks.of(feed, "id_machine", SAMPLE_ORDER)
     readings = blocks.gather(first_deliveries(feed).where(is_placed())).withColumns(
         {"minute_start": span_start("sampleperiod", ONE_MINUTE), "position": _sample_position()}
     )

@@ -54,7 +54,7 @@ def find_spikes(feed: DataFrame, ranges: Ranges, range_share: float = 0.5) -> Da
                 if len(series) > BASELINE_VALUES:
                     yield from spikes_in(series, sensor).to_batches()
 
-    blocks = Blocks.of(feed, ["id_machine"], SAMPLE_ORDER)
+    blocks = Blocks.of(feed, "id_machine", SAMPLE_ORDER)
     readings = first_deliveries(feed).where(is_placed()).drop("received_at")
     return (
         blocks.gather_with_lead_in(readings, BASELINE_VALUES, sparse=list(ranges))

@@ -96,7 +96,7 @@ def _dated_entries(log: DataFrame) -> DataFrame:
 def audit(log: DataFrame) -> DataFrame:
     """Entries that follow a ``pause`` of their loader, or whose total ``fell`` or ``stalled``."""
     entries = _dated_entries(log).select("origin", "logged_at", "total", "id")
-    blocks = Blocks.of(entries, ["origin"], ["logged_at", "total", "id"])
+    blocks = Blocks.of(entries, "origin", ["logged_at", "total", "id"])
     paired = blocks.look_back(
         entries, {"previous_at": previous("logged_at"), "previous_total": previous("total")}
     )

@@ -23,14 +23,14 @@ from fleetspark.functions.json_text import (
     wrap_fields,
 )
 from fleetspark.operators.keyed import lookup
-from fleetspark.schemas import BODY, COLLECTION
+from fleetspark.operators.layout import with_minute
+from fleetspark.schemas import BODY, COLLECTION, MINUTE
 from fleetspark.sources import files
 from fleetspark.sources.scratch import materialize
-from fleetspark.sources.store import Store
+from fleetspark.sources.store import DOCUMENTS, Store
 
 logger = logging.getLogger(__name__)
 
-DOCUMENTS = "documents"
 QUARANTINE = "quarantine"
 
 # The fields of each collection that hold a date.
@@ -54,15 +54,15 @@ def export_collection(collection: DataFrame, store: Store, date_fields: Sequence
         .sortWithinPartitions("outcome", "id")
         .select("outcome", line.otherwise(refusal).alias("line_text"))
     )
-    with store.commit() as commit:
-        commit.write("export", lines, ["outcome"], "text")
+    with store.commit(replace=True) as commit:
+        commit.write_lines("export", lines, "outcome")
         folder = f"{commit.folder('export')}/outcome=exported"
         files.make_folder(store.spark, folder)
     return folder
 
 
 def identify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's document ``id``, or the ``reason`` why it has none. Blank lines are skipped."""
+    """Add each line's ``id``, or the ``reason`` why it has none. Blank lines are skipped."""
     text = F.col("line_text")
     found = let(
         parse_object(text, "_id variant"),
@@ -110,8 +110,8 @@ def import_collection(
         unwrap_fields(F.col("line_text")).alias(BODY),
     )
     rejected = judged.where(F.col("reason").isNotNull()).select(*identified.columns)
-    with store.commit() as commit:
-        documents = commit.write(DOCUMENTS, documents)
+    with store.commit(replace=True) as commit:
+        documents = commit.write(DOCUMENTS, with_minute(documents), [MINUTE]).drop(MINUTE)
         rejected = commit.write(QUARANTINE, rejected)
     result = Imported(documents, documents.count(), rejected.count())
     logger.info("%s: stored %d lines, rejected %d", store.root, result.stored, result.rejected)
@@ -144,7 +144,7 @@ def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = No
         .otherwise("updated")
     )
     merged = (
-        store.read_latest(DOCUMENTS, COLLECTION)
+        store.read(DOCUMENTS, COLLECTION)
         .join(incoming, "id", "full")
         .withColumn("action", action)
         .select(
@@ -154,7 +154,7 @@ def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = No
             "action",
         )
     )
-    with store.commit() as commit:
+    with store.commit(replace=True) as commit:
         commit.write(QUARANTINE, identified.where(F.col("id").isNull()))
         return commit.write(DOCUMENTS, merged)
 

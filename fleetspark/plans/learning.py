@@ -42,7 +42,7 @@ def _report_quality(store: Store, areas: Mapping[str, float]) -> None:
     """Log each model's held-out area under the ROC curve, and keep it beside the models."""
     for name, area in areas.items():
         logger.info("%s: held-out area under the ROC curve is %.4f", name, area)
-    store.write("quality", small_table(store.spark, areas.items(), "model string, auc double"))
+    store.replace("quality", small_table(store.spark, areas.items(), "model string, auc double"))
 
 
 def train_failure_model(
@@ -105,7 +105,8 @@ def auto_select_failure_model(
     store = Store(spark, target)
     training, held_out = split_by_date(Inputs(spark, data_dir).labelled_cases(), held_out_from)
     with cached_for_training(training) as cases:
-        steps = selection.search(cases, budget.total_seconds())
+        with selection.Budget(spark, budget.total_seconds()) as limit:
+            steps = selection.search(cases, limit)
         winner = selection.best_trial(chain.from_iterable(steps.values()))
         TrainingSet(cases).fit(winner.candidate).save(store, model_name)
     area = TrainedModel.load(store, model_name).area_under_roc(held_out)

@@ -9,6 +9,7 @@ from fleetspark.functions.clock import TICK
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert
 from fleetspark.operators import risk
 from fleetspark.operators.devices import (
+    last_services,
     load_device_table,
     locate,
     locate_in_documents,
@@ -90,7 +91,8 @@ def failure_map_on_read(
     """
     inputs = Inputs(spark, data_dir)
     current = inputs.current(as_of, lookback)
-    return map_layers(_scored_from_documents(inputs, current, model_name, strict, target), threshold)
+    scored = _scored_from_documents(inputs, current, model_name, strict, target)
+    return map_layers(scored, threshold)
 
 
 def scored_devices(
@@ -203,6 +205,21 @@ def failure_risk_by_region(
     return risk.risk_by_region(scored, inputs.valid_devices(), threshold)
 
 
+def failure_risk_by_service_age(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = REPORT_TIME,
+    lookback: timedelta = TICK,
+    threshold: float = ALERT_THRESHOLD,
+    model_name: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Show whether risk grows with the time since a machine's last service."""
+    inputs = Inputs(spark, data_dir)
+    scored = inputs.scored_current(as_of, lookback, model_name)
+    return risk.risk_by_service_age(scored, last_services(inputs.devices()), as_of, threshold)
+
+
 def top_risk_machines(
     spark: SparkSession,
     data_dir: str,

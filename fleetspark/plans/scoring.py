@@ -30,7 +30,7 @@ def score_history(
     scores = with_prediction(
         scored.select("id", "created_on", "id_machine", "failure_probability", MINUTE), threshold
     )
-    return Store(spark, target).write("scores", scores, [MINUTE]).drop(MINUTE)
+    return Store(spark, target).replace("scores", scores, [MINUTE]).drop(MINUTE)
 
 
 def failure_map_replay(
@@ -103,6 +103,6 @@ def compare_stored_models(
 
 
 def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, sensor by sensor, whether readings still look like the cases that models learn from."""
+    """Check, per sensor, whether readings still look like the cases that models learn from."""
     inputs = Inputs(spark, data_dir)
     return evaluation.feature_shift(inputs.labelled_cases(), flatten(inputs.history()))

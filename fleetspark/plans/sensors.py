@@ -34,6 +34,13 @@ def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.episodes(inputs.table("sensor_feed"), ranges.drifting(inputs.ranges()))
 
 
+def drift_profile(
+    spark: SparkSession, data_dir: str, *, min_steps: int = drift.SUSTAINED_STEPS
+) -> DataFrame:
+    """Describe each sensor's typical ramp, as a basis for alert limits and service intervals."""
+    return drift.profile(drift_episodes(spark, data_dir), min_steps)
+
+
 def concurrent_drifts(
     spark: SparkSession, data_dir: str, *, min_steps: int = drift.SUSTAINED_STEPS
 ) -> DataFrame:
@@ -54,7 +61,7 @@ def sensor_minute_rollup(
 ) -> DataFrame:
     """Write one summary per machine, minute and sensor, for trend charts."""
     rollup = sensors.minute_rollup(Inputs(spark, data_dir).table("sensor_feed"))
-    return Store(spark, target).write("minute_rollup", rollup)
+    return Store(spark, target).replace("minute_rollup", rollup)
 
 
 def voltage_cutoff_forecast(

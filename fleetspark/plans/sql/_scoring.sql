@@ -26,8 +26,8 @@ scored AS (
 ),
 map_rows AS (
     SELECT *, '1' AS layer, 'C9' AS markersize,
-        printf('Device %s (confidence:%6.1f%%)', id_machine, round(round(confidence * 1000, 6)) / 10)
-            AS infotip
+        printf('Device %s (confidence:%6.1f%%)', id_machine,
+            round(round(confidence * 1000, 6)) / 10) AS infotip
     FROM scored
     UNION ALL SELECT *, 'heat', 'C9', '' FROM scored WHERE red
 )

@@ -140,8 +140,10 @@ first_deliveries AS (
     SELECT reading_no, received_at AT TIME ZONE 'UTC' AS received_at, id_machine,
         sampleperiod AT TIME ZONE 'UTC' AS sampleperiod,
         if(isfinite(cast_bar_temperature), cast_bar_temperature, NULL) AS cast_bar_temperature,
-        if(isfinite(solube_oil_temperature), solube_oil_temperature, NULL) AS solube_oil_temperature,
-        if(isfinite(casting_water_temprature), casting_water_temprature, NULL) AS casting_water_temprature,
+        if(isfinite(solube_oil_temperature), solube_oil_temperature, NULL)
+            AS solube_oil_temperature,
+        if(isfinite(casting_water_temprature), casting_water_temprature, NULL)
+            AS casting_water_temprature,
         if(isfinite(flue_gaz_temperature), flue_gaz_temperature, NULL) AS flue_gaz_temperature,
         if(isfinite(iron_fe), iron_fe, NULL) AS iron_fe,
         if(isfinite(mill_rpm), mill_rpm, NULL) AS mill_rpm,

@@ -9,7 +9,7 @@ from fleetspark.functions.clock import TICK, instant, micros_between
 from fleetspark.operators import layout, quality
 from fleetspark.operators.readings import READING_FIELDS, flatten, recent, with_machine
 from fleetspark.plans.inputs import REPORT_TIME, Inputs
-from fleetspark.schemas import MINUTE
+from fleetspark.schemas import MINUTE, PARTITIONED_COLLECTION
 from fleetspark.sources.catalog import replace_table
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import spread
@@ -26,7 +26,7 @@ def partition_by_minute(
 ) -> DataFrame:
     """Rewrite the readings with one partition per minute of arrival, and describe each one."""
     rows = layout.arrange_by_minute(Inputs(spark, data_dir).table("device_metrics"), floor)
-    return layout.partition_sizes(Store(spark, target).write("partitioned", rows, [MINUTE]))
+    return layout.partition_sizes(Store(spark, target).replace("partitioned", rows, [MINUTE]))
 
 
 def cluster_by_recency(
@@ -38,7 +38,7 @@ def cluster_by_recency(
 ) -> DataFrame:
     """Rewrite the readings by minute, newest first, so that recent lookups read little."""
     rows = layout.arrange_by_recency(Inputs(spark, data_dir).table("device_metrics"), floor)
-    return layout.partition_edges(Store(spark, target).write("clustered", rows, [MINUTE]))
+    return layout.partition_edges(Store(spark, target).replace("clustered", rows, [MINUTE]))
 
 
 def recent_readings(
@@ -72,23 +72,23 @@ def expire_old_minutes(
         live_table = LIVE_TABLE
         if not store.commits("live"):
             collection = Inputs(spark, data_dir).table("device_metrics")
-            store.write("live", layout.arrange_by_minute(collection), [MINUTE])
+            store.replace("live", layout.arrange_by_minute(collection), [MINUTE])
         folder = store.latest_folder("live")
-        replace_table(spark, live_table, folder, layout.PARTITIONED_COLLECTION, MINUTE)
+        replace_table(spark, live_table, folder, PARTITIONED_COLLECTION, MINUTE)
     layout.archive_expired(live_table, store, retention, as_of)
 
     def describe(tier: str, rows: DataFrame) -> DataFrame:
         sizes = layout.partition_sizes(rows)
         return sizes.select("partition_end", F.lit(tier).alias("tier"), "readings", "body_bytes")
 
-    archived = store.read("archive", layout.PARTITIONED_COLLECTION)
+    archived = store.read("archive", PARTITIONED_COLLECTION)
     return describe("archive", archived).union(describe("live", spark.table(live_table)))
 
 
 def flatten_metrics(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Parse the whole history once into a typed table, partitioned by minute of arrival."""
     rows = flatten(Inputs(spark, data_dir).history_by_minute())
-    return Store(spark, target).write("flattened", rows, [MINUTE]).drop(MINUTE)
+    return Store(spark, target).replace("flattened", rows, [MINUTE]).drop(MINUTE)
 
 
 def collection_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def validate_metrics(spark: SparkSession, data_dir: str, *, target: str | None =
     """Split the readings into clean and quarantined ones, and list the problems of the latter."""
     checked = quality.with_problems(Inputs(spark, data_dir).history(), READING_FIELDS)
     verdict = F.when(F.col("problems").isNull(), "clean").otherwise("quarantined")
-    written = Store(spark, target).write(
+    written = Store(spark, target).replace(
         "validated", checked.withColumn("outcome", verdict), ["outcome"]
     )
     return written.where(F.col("outcome") == "quarantined").select("id", F.inline("problems"))
@@ -116,7 +116,7 @@ def deduplicate_metrics(
 ) -> DataFrame:
     """Write the readings without the copies that retries stored, and list those copies."""
     inputs = Inputs(spark, data_dir)
-    with Store(spark, target).commit() as commit:
+    with Store(spark, target).commit(replace=True) as commit:
         removed = commit.write("removed", quality.redundant_copies(inputs.history()))
         commit.write("cleaned", inputs.table("device_metrics").join(removed, "id", "left_anti"))
     return removed

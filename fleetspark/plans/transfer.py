@@ -10,9 +10,10 @@ from fleetspark.functions.json_text import DATE_WRAPPER, ID_WRAPPER, field_count
 from fleetspark.operators import transfer
 from fleetspark.plans.inputs import REPORT_TIME
 from fleetspark.schemas import BODY
+from fleetspark.session import side_by_side
 from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import scratch_folder
-from fleetspark.sources.store import Store
+from fleetspark.sources.store import DOCUMENTS, Store
 from fleetspark.sources.tables import read_table, spread
 
 
@@ -72,8 +73,8 @@ def import_upsert_devices(
 ) -> DataFrame:
     """Merge a newer export into the target, which starts as a copy of the devices."""
     store = Store(spark, target)
-    if not store.commits(transfer.DOCUMENTS):
-        store.write(transfer.DOCUMENTS, read_table(spark, data_dir, "devices"))
+    if not store.commits(DOCUMENTS):
+        store.replace(DOCUMENTS, read_table(spark, data_dir, "devices"))
     merged = transfer.merge_export(_export_lines(spark, data_dir, export), store, as_of)
     shown = ("id_machine", "state", "city", "serviced")
     return with_fields(merged, dict.fromkeys(shown, TEXT)).select(
@@ -91,6 +92,7 @@ def migrate_collections(
     spark: SparkSession,
     data_dir: str,
     *,
+    as_of: datetime | None = REPORT_TIME,
     transfer_folder: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
@@ -104,9 +106,10 @@ def migrate_collections(
             source, Store(spark, f"{transfer_folder}/{name}"), transfer.DATE_FIELDS[name]
         )
         imported = transfer.import_collection(
-            read_lines(spark, folder), Store(spark, f"{target}/{name}")
+            read_lines(spark, folder), Store(spark, f"{target}/{name}"), as_of
         )
         differences = transfer.compare_collections(source, imported.collection)
         return differences.select(F.lit(name).alias("collection_name"), "*")
 
-    return migrate("devices").union(migrate("device_metrics"))
+    devices, readings = side_by_side(spark, migrate, ["devices", "device_metrics"])
+    return devices.union(readings)

@@ -1,8 +1,10 @@
-"""Spark session settings."""
+"""The Spark session: its settings, and running several jobs in it at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Unlike Spark's default timestamp encoding, this one gets min/max statistics in Parquet,
@@ -14,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     **SKIPPABLE_TIMESTAMPS,
@@ -38,3 +41,12 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
     finally:
         for name in changed:
             spark.conf.set(name, before[name])
+
+
+def side_by_side[Task, Result](
+    spark: SparkSession, work: Callable[[Task], Result], tasks: Iterable[Task], at_once: int = 4
+) -> list[Result]:
+    """Do independent pieces of Spark work together, so that one fills the gaps of another."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
+        return [task.result() for task in running]

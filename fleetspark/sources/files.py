@@ -28,11 +28,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def write_text(spark: SparkSession, location: str, text: str = "") -> None:
-    """Create a small UTF-8 file. It is an error if the file exists."""
+def create_empty(spark: SparkSession, location: str) -> None:
+    """Create an empty file. It is an error if the file exists."""
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, False)
-    try:
-        stream.write(bytearray(text, "utf-8"))
-    finally:
-        stream.close()
+    file_system.create(path, False).close()

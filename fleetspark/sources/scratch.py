@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.session import SKIPPABLE_TIMESTAMPS, using_settings
+from fleetspark.sources.parquet import write_parquet
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,8 +31,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table suits results that several branches read: unlike a checkpoint, each branch
     reads only its own columns, and joins are planned from the real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    with using_settings(spark, SKIPPABLE_TIMESTAMPS):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))

@@ -3,7 +3,7 @@
 Every write goes to a new folder and counts only once its commit's marker file exists::
 
     <root>/<table>/commit=00000007-3f9a1c2e/part-....parquet
-    <root>/_commits/00000007-3f9a1c2e,batch=7
+    <root>/_commits/00000007-3f9a1c2e,replace=yes
 
 Creating one empty file is atomic on object stores too. One marker can cover several tables, a
 stopped job leaves nothing visible, and a reader is never disturbed by a rerun. Nothing is ever
@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetspark.session import SKIPPABLE_TIMESTAMPS, using_settings
 from fleetspark.sources import files
+from fleetspark.sources.parquet import write_parquet
 from fleetspark.sources.scratch import scratch_folder
 
+# The table in which a store keeps a document collection.
+DOCUMENTS = "documents"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,18 +44,14 @@ class Commit:
         """Where this commit keeps its part of a table."""
         return f"{self.root}/{table}/commit={self.name}"
 
-    def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write this commit's part of a table and return it, read back."""
-        spark, folder = rows.sparkSession, self.folder(table)
-        with using_settings(spark, SKIPPABLE_TIMESTAMPS):
-            rows.write.partitionBy(*partition_by).save(folder, file_format)
-        return spark.read.load(folder, file_format, rows.schema).select(*rows.columns)
+        return write_parquet(rows, self.folder(table), partition_by)
+
+    def write_lines(self, table: str, lines: DataFrame, partition_by: str) -> DataFrame:
+        """Write one column as UTF-8 text, in a folder per value of the other, and read it back."""
+        lines.write.partitionBy(partition_by).text(self.folder(table))
+        return lines.sparkSession.read.schema(lines.schema).text(self.folder(table))
 
 
 class Store:
@@ -62,36 +61,52 @@ class Store:
         self.spark = spark
         self.root = (root or scratch_folder(spark, "store")).rstrip("/")
 
+    def _markers(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/_commits")
+
     def commits(self, table: str | None = None) -> list[Commit]:
-        """Finished commits, oldest first; with a table, only those that wrote to it."""
+        """Finished commits, oldest first; with a table, only those that make up its rows."""
         found = []
-        for marker in files.list_names(self.spark, f"{self.root}/_commits"):
+        for marker in self._markers():
             name, *notes = marker.split(",")
             found.append(Commit(self.root, name, dict(note.split("=") for note in notes)))
         if table is None:
             return found
         folders = set(files.list_names(self.spark, f"{self.root}/{table}"))
-        return [commit for commit in found if f"commit={commit.name}" in folders]
+        found = [commit for commit in found if f"commit={commit.name}" in folders]
+        starts = [index for index, commit in enumerate(found) if "replace" in commit.notes]
+        return found[max(starts, default=0) :]
 
     @contextmanager
-    def commit(self, **notes: str) -> Iterator[Commit]:
-        """Open a commit. It is finished only if the block ends without an error."""
-        earlier = self.commits()
-        number = int(earlier[-1].name.split("-")[0]) + 1 if earlier else 0
+    def commit(self, replace: bool = False, **notes: str) -> Iterator[Commit]:
+        """Open a commit. It is finished only if the block ends without an error.
+
+        With ``replace``, the tables that it writes lose their earlier rows.
+        """
+        earlier = self._markers()
+        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 0
+        notes |= {"replace": "yes"} if replace else {}
         commit = Commit(self.root, f"{number:08d}-{uuid.uuid4().hex[:8]}", notes)
         yield commit
+        if self._markers()[-1:] != earlier[-1:]:
+            raise RuntimeError(f"another job wrote to {self.root} meanwhile; run this one again")
         marker = ",".join([commit.name, *map("=".join, commit.notes.items())])
-        files.write_text(self.spark, f"{self.root}/_commits/{marker}")
+        files.create_empty(self.spark, f"{self.root}/_commits/{marker}")
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Commit one Parquet write and return it, read back."""
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table in a commit of their own, and return them, read back."""
         with self.commit() as commit:
             return commit.write(table, rows, partition_by)
 
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Put rows in place of a table's earlier ones, and return them, read back."""
+        with self.commit(replace=True) as commit:
+            return commit.write(table, rows, partition_by)
+
     def read(
         self, table: str, schema: StructType | str, commits: Sequence[Commit] | None = None
     ) -> DataFrame:
-        """A table that is appended to: the rows of all its commits, or of the given ones."""
+        """The given columns of a table, or of some of its commits. An unwritten table is empty."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         commits = self.commits(table) if commits is None else commits
         if not commits:
@@ -100,12 +115,12 @@ class Store:
         reader = self.spark.read.schema(columns).option("basePath", f"{self.root}/{table}")
         return reader.parquet(*(commit.folder(table) for commit in commits)).select(*columns.names)
 
-    def read_latest(self, table: str, schema: StructType | str) -> DataFrame:
-        """A table that is replaced as a whole: the rows of its last commit."""
+    def read_last(self, table: str, schema: StructType | str) -> DataFrame:
+        """Only the rows of a table's last commit, such as the state that a stream's batch left."""
         return self.read(table, schema, self.commits(table)[-1:])
 
     def latest_folder(self, table: str) -> str:
-        """The folder that holds the current version of a replaced table."""
+        """The folder of a table's last commit. For a replaced table, that is all of it."""
         commits = self.commits(table)
         if not commits:
             raise LookupError(f"nothing named {table!r} is stored in {self.root}")

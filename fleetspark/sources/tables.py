@@ -7,32 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetspark.functions.basics import constant
-from fleetspark.schemas import INPUT_TABLES
+from fleetspark.schemas import COLLECTION, INPUT_TABLES, PARTITIONED_COLLECTION
 from fleetspark.sources import files
+from fleetspark.sources.store import DOCUMENTS, Store
+
+_STORED_COLLECTIONS = {"devices": COLLECTION, "device_metrics": PARTITIONED_COLLECTION}
 
 _WORTH_SPREADING = 512 * 1024
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
-def _location(data_dir: str, name: str) -> str:
+def table_location(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as a file or a folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder. Partition columns come along."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(_location(data_dir, name))
+def table_names(spark: SparkSession, data_dir: str) -> set[str]:
+    """The input tables that a data folder has."""
+    entries = {name.removesuffix(".parquet") for name in files.list_names(spark, str(data_dir))}
+    return entries & INPUT_TABLES.keys()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read the same table as a stream of its files, present and future.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of a data folder. Partition columns come along.
 
-    Options go to Spark's file source, for example ``maxBytesPerTrigger``.
+    If a load, import or migration has ``<data_dir>/<name>`` as its target, that is the collection.
     """
-    location = _location(data_dir, name)
+    store = Store(spark, f"{data_dir}/{name}")
+    if name in _STORED_COLLECTIONS and (commits := store.commits(DOCUMENTS)):
+        return store.read(DOCUMENTS, _STORED_COLLECTIONS[name], commits)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_location(data_dir, name))
+
+
+def stream_files(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A stream of a location's present and future Parquet files, which hold the named table."""
     if files.is_file(spark, location):
         # The file source refuses the path of a file, but takes a pattern that matches only it.
-        location = location.removesuffix(".parquet") + "[.]parquet"
-    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(location)
+        location = f"{location[:-1]}[{location[-1]}]"
+    return spark.readStream.schema(INPUT_TABLES[name]).parquet(location)
 
 
 def stored_bytes(table: DataFrame) -> int:

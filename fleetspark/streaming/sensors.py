@@ -69,7 +69,7 @@ def set_aside(store: Store) -> DataFrame:
 
 
 def _open_rows(store: Store, table: str, schema: str) -> DataFrame:
-    return store.read_latest(table, f"{schema}, final boolean").where("NOT final").drop("final")
+    return store.read_last(table, f"{schema}, final boolean").where("NOT final").drop("final")
 
 
 def _findings(store: Store, table: str, schema: str, include_open: bool) -> DataFrame:
@@ -81,8 +81,12 @@ def _findings(store: Store, table: str, schema: str, include_open: bool) -> Data
 
 
 def _as_minutes(readings: DataFrame, ranges: Ranges) -> DataFrame:
-    """Each non-null value as the summary of a minute that holds only that value."""
-    by_minute = readings.withColumn("minute_start", span_start("sampleperiod", ONE_MINUTE))
+    """Each non-null value as the summary of a minute that holds only that value.
+
+    A machine's readings are gathered first, so that these rows merge before they are shuffled.
+    """
+    gathered = Blocks.of(readings, "id_machine", SAMPLE_ORDER).gather(readings)
+    by_minute = gathered.withColumn("minute_start", span_start("sampleperiod", ONE_MINUTE))
     return check_values(by_minute, ranges, keep=["id_machine", "minute_start"]).select(
         "id_machine",
         "minute_start",
@@ -154,8 +158,8 @@ def start_drift(
         arrived = intake.readings.select("id_machine", *SAMPLE_ORDER, *sensors)
         resumed = _open_rows(store, "runs", _RUNS).where(F.col("settled_steps") > 0)
         readings = (
-            arrived.union(store.read_latest("unsettled", arrived.schema))
-            .union(_as_readings(store.read_latest("anchors", _ANCHORS), "anchor", sensors))
+            arrived.union(store.read_last("unsettled", arrived.schema))
+            .union(_as_readings(store.read_last("anchors", _ANCHORS), "anchor", sensors))
             .union(_as_readings(resumed, "first", sensors))
         )
         is_settled = F.col("sampleperiod") < intake.settled_before
@@ -169,7 +173,7 @@ def start_drift(
             .dropna(),
         )
 
-        blocks = Blocks.of(readings, ["id_machine"], SAMPLE_ORDER)
+        blocks = Blocks.of(readings, "id_machine", SAMPLE_ORDER)
         steps = drift.steps(readings, sensors, blocks).withColumn(
             "settled_steps", (F.col("last.sampleperiod") < intake.settled_before).cast("int")
         )

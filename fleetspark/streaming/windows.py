@@ -1,11 +1,10 @@
 """Event-time aggregations over arriving documents: tick statistics and reporting sessions.
 
-A window is appended to a Parquet table once the watermark closes it. The windows that are still
-open are read from the query's state, so a report is complete without waiting for them.
+Documents must arrive in the order of ``created_on``, give or take ``lateness``. A window is
+appended to a Parquet table once the watermark closes it. The windows that are still open can be
+read from the query's state, so that a report is complete without waiting for them.
 """
 
-from abc import ABC, abstractmethod
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,85 +15,78 @@ from fleetspark.functions.clock import TICK, micros, shifted
 from fleetspark.operators.readings import with_machine
 from fleetspark.operators.throughput import batch_size
 from fleetspark.session import using_settings
-from fleetspark.streaming.runner import writer
+from fleetspark.streaming.runner import append_to_folder
+
+# A machine that is silent for longer than this has ended its session.
+SESSION_GAP = timedelta(seconds=30)
 
 # Merges a task's readings into sessions before the shuffle, which a flooding machine needs.
 _MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_TICK_COLUMNS = ("tick_start", "tick_end", "docs", "body_bytes")
 
 
 def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-@dataclass(frozen=True)
-class WindowedJob(ABC):
-    """A windowed aggregation with its table and checkpoint.
-
-    Documents must arrive in the order of ``created_on``, give or take ``lateness``.
-    """
-
-    spark: SparkSession
-    folder: str
-    checkpoint: str
-    lateness: timedelta = TICK
+def _state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return spark.read.format("statestore").load(checkpoint)
 
-    @abstractmethod
-    def _aggregate(self, documents: DataFrame) -> DataFrame:
-        """The table's rows, from a stream of documents with a watermark."""
 
-    @abstractmethod
-    def _from_state(self, state: DataFrame) -> DataFrame:
-        """The same columns, from the ``key`` and ``value`` of the aggregation's state."""
+def start_windows(
+    windows: DataFrame, folder: str, checkpoint: str, every: timedelta | None = TICK
+) -> StreamingQuery:
+    """Append the closed windows of one of this module's aggregations to a folder."""
+    with using_settings(windows.sparkSession, _MERGE_LOCALLY):
+        return append_to_folder(windows, folder, checkpoint, every)
 
-    def start(self, documents: DataFrame, every: timedelta | None = TICK) -> StreamingQuery:
-        """Start or resume the stream."""
-        rows = self._aggregate(documents.withWatermark("created_on", _interval(self.lateness)))
-        with using_settings(self.spark, _MERGE_LOCALLY):
-            return writer(rows, self.checkpoint, every).start(self.folder, "parquet")
 
-    def open_windows(self) -> DataFrame:
-        """The windows that more documents could still change."""
-        return self._from_state(self.spark.read.format("statestore").load(self.checkpoint))
+def with_closed(open_windows: DataFrame, folder: str) -> DataFrame:
+    """Open and closed windows together. Read them while the query is between batches."""
+    closed = open_windows.sparkSession.read.schema(open_windows.schema).parquet(folder)
+    return closed.union(open_windows)
 
-    def all_windows(self) -> DataFrame:
-        """Closed and open windows together. Read it while the query is between runs."""
-        still_open = self.open_windows()
-        return self.spark.read.schema(still_open.schema).parquet(self.folder).union(still_open)
 
-
-class TickStatistics(WindowedJob):
+def tick_statistics(documents: DataFrame, lateness: timedelta = TICK) -> DataFrame:
     """Number and size of the documents of each tick."""
+    return (
+        documents.withWatermark("created_on", _interval(lateness))
+        .groupBy(F.window("created_on", _interval(TICK)))
+        .agg(*batch_size())
+        .select("window.*", "docs", "body_bytes")
+        .toDF(*_TICK_COLUMNS)
+    )
 
-    def _aggregate(self, documents: DataFrame) -> DataFrame:
-        ticks = documents.groupBy(F.window("created_on", _interval(TICK))).agg(*batch_size())
-        return self._named(ticks.select("window.*", "docs", "body_bytes"))
 
-    def _from_state(self, state: DataFrame) -> DataFrame:
-        return self._named(state.select("key.window.*", "value.count", "value.sum"))
+def open_ticks(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows of :func:`tick_statistics` that more documents could still change."""
+    ticks = _state(spark, checkpoint).select("key.window.*", "value.count", "value.sum")
+    return ticks.toDF(*_TICK_COLUMNS)
 
-    @staticmethod
-    def _named(ticks: DataFrame) -> DataFrame:
-        return ticks.toDF("tick_start", "tick_end", "docs", "body_bytes")
 
+def _describe_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
+    return sessions.select(
+        "id_machine",
+        F.col("session_window.start").alias("started_at"),
+        shifted("session_window.end", -gap).alias("ended_at"),
+        F.col("count").alias("readings"),
+    )
 
-@dataclass(frozen=True)
-class ReportingSessions(WindowedJob):
-    """Each machine's stretches of readings that are at most ``gap`` apart."""
 
-    gap: timedelta = timedelta(seconds=30)
-
-    def _aggregate(self, documents: DataFrame) -> DataFrame:
-        readings = with_machine(documents).where(F.col("id_machine").isNotNull())
-        session = F.session_window("created_on", _interval(self.gap))
-        return self._described(readings.groupBy("id_machine", session).count())
-
-    def _from_state(self, state: DataFrame) -> DataFrame:
-        return self._described(state.select("value.*"))
-
-    def _described(self, sessions: DataFrame) -> DataFrame:
-        return sessions.select(
-            "id_machine",
-            F.col("session_window.start").alias("started_at"),
-            shifted("session_window.end", -self.gap).alias("ended_at"),
-            F.col("count").alias("readings"),
-        )
+def reporting_sessions(
+    documents: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta = TICK
+) -> DataFrame:
+    """Each machine's stretches of readings that are at most ``gap`` apart."""
+    sessions = (
+        with_machine(documents)
+        .dropna(subset="id_machine")
+        .withWatermark("created_on", _interval(lateness))
+        .groupBy("id_machine", F.session_window("created_on", _interval(gap)))
+        .count()
+    )
+    return _describe_sessions(sessions, gap)
+
+
+def open_sessions(spark: SparkSession, checkpoint: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The rows of :func:`reporting_sessions` that more readings could still extend."""
+    return _describe_sessions(_state(spark, checkpoint).select("value.*"), gap)

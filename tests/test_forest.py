@@ -34,7 +34,7 @@ def test_inputs_are_bound_by_name_and_filled_per_node(spark):
 
 def test_sql_can_call_a_model_by_name(spark):
     Forest("my_forest", NODES).register(spark)
-    assert_rows(spark.sql("SELECT id, my_forest(x, y) FROM {rows}", rows=rows(spark)), SCORES)
+    assert_rows(spark.sql("SELECT id, my_forest(struct(*)) FROM {rows}", rows=rows(spark)), SCORES)
 
 
 def test_explanations_list_tested_features_even_if_their_credits_cancel(spark):

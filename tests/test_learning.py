@@ -13,6 +13,7 @@ from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
 from fleetspark.schemas import FEATURES, FEED
 from tests.support import assert_rows, at, frame, query
 
+IS_EARLIER = "observed_at < '2021-08-10 00:00Z'"
 QUALITY = "model string, auc double"
 
 
@@ -24,13 +25,11 @@ def area_by_pairs(rows):
 
 def test_the_trained_forest_ranks_held_out_cases(spark, data_dir, store):
     rows = learning.train_failure_model(spark, data_dir, target=store.root).collect()
-    held_out = query(
-        data_dir, "SELECT case_id, failure FROM labelled_cases WHERE observed_at >= '2021-08-10 00:00Z'"
-    )
-    assert sorted(row[:2] for row in rows) == sorted(held_out)
+    later = query(data_dir, f"SELECT case_id, failure FROM labelled_cases WHERE NOT {IS_EARLIER}")
+    assert sorted(row[:2] for row in rows) == sorted(later)
     assert all(row.prediction == (row.failure_probability > 0.5) for row in rows)
     assert area_by_pairs(rows) >= 0.88
-    assert store.read_latest("quality", QUALITY).first().auc == pytest.approx(area_by_pairs(rows))
+    assert store.read("quality", QUALITY).first().auc == pytest.approx(area_by_pairs(rows))
 
 
 def test_a_model_depends_only_on_its_cases_and_survives_saving(spark, tiny_dir, store):
@@ -62,7 +61,7 @@ def test_folds_never_share_a_machine(spark, tiny_dir):
 def test_tuning_saves_the_best_of_the_grid(spark, data_dir, store):
     rows = learning.tune_failure_model(spark, data_dir, target=store.root).collect()
     assert [row[:2] for row in rows] == [(20, 4), (20, 8), (50, 4), (50, 8)]
-    assert {(row.cases,) for row in rows} == set(query(data_dir, "SELECT count() FROM labelled_cases"))
+    assert {row.cases for row in rows} == {len(query(data_dir, "SELECT 1 FROM labelled_cases"))}
     (winner,) = (row for row in rows if row.chosen)
     assert winner.mean_auc == max(row.mean_auc for row in rows) >= 0.88
     forest = TrainedModel.load(store, learning.TRAINED_MODEL).pipeline.stages[-1]
@@ -84,17 +83,25 @@ def test_a_spent_budget_still_gives_a_model(spark, tiny_dir):
     assert [(row.family, row.chosen) for row in rows] == [("random_forest", True)]
 
 
+def test_running_work_is_cancelled_when_the_budget_is_spent(spark):
+    endless = spark.range(2**62).agg(F.max(F.xxhash64("id")))
+    with selection.Budget(spark, seconds=2) as budget:
+        assert budget.run(spark.range(3).count) == 3
+        assert budget.run(endless.collect) is None
+    assert spark.range(3).count() == 3
+
+
 def test_the_four_best_sensors_are_nearly_enough(spark, data_dir, store):
     rows = learning.sensor_importance(spark, data_dir, target=store.root).collect()
     counts = query(
         data_dir,
-        "SELECT feature, count() FROM case_values WHERE observed_at < '2021-08-10 00:00Z' GROUP BY 1",
+        f"SELECT feature, count() FROM case_values WHERE {IS_EARLIER} GROUP BY feature",
     )
     assert {row.feature: row.training_values for row in rows} == dict(counts)
     assert sum(row.importance for row in rows) == pytest.approx(1)
     ranked = sorted(rows, key=lambda row: (-row.importance, row.feature))
     assert [row.importance_rank for row in ranked] == list(range(1, 13))
-    assert dict(store.read_latest("quality", QUALITY).collect())["best 4 sensors"] >= 0.86
+    assert dict(store.read("quality", QUALITY).collect())["best 4 sensors"] >= 0.86
 
 
 def test_a_trained_model_mostly_agrees_with_the_stored_one(spark, data_dir):
@@ -138,7 +145,8 @@ def test_there_are_fewer_modes_only_with_fewer_profiles(spark, tiny_dir, distinc
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     columns = ", ".join(FEATURES)
-    sound = np.array(query(data_dir, f"SELECT {columns} FROM failure_cases WHERE failure = 0"), float)
+    cases = query(data_dir, f"SELECT {columns} FROM failure_cases WHERE failure = 0")
+    sound = np.array(cases, float)
     sound = sound[np.isfinite(sound).all(axis=1)]
     live = np.array(query(data_dir, f"SELECT {columns} FROM readings ORDER BY id"), float)
     centred = live - sound.mean(axis=0)

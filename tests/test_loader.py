@@ -101,5 +101,5 @@ def test_latest_total(spark, entries, expected):
 def test_an_invalid_log_row_stops_the_write(spark, store):
     log = frame(spark, LOG, [("1", at(0), "", 5, 1.0, 1.0)]).repartition(2)
     with pytest.raises(Exception, match="Origin is required"):
-        store.write("log", throughput.require_valid(log))
+        store.replace("log", throughput.require_valid(log))
     assert store.commits() == []

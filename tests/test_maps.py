@@ -72,7 +72,7 @@ def test_typed_table_locates_only_valid_devices(spark, fleet):
 def test_documents_locate_any_sole_device_and_report_the_rest(spark, fleet, store):
     result = maps.failure_map_on_read(spark, fleet, target=store.root)
     assert_rows(result, expected_map((20.0, 2.0)))
-    report = store.read_latest("ambiguous_machines", "id_machine string, documents bigint")
+    report = store.read("ambiguous_machines", "id_machine string, documents bigint")
     assert_rows(report, [("twice", 2)])
 
 

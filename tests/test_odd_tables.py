@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import UTC
+from inspect import signature
 
 import pytest
 
@@ -30,7 +31,8 @@ class OddTables:
 
     def sensors(self, junk):
         def value(low, high):
-            return self.pick([low, high, 3 * high, 260.0, low + self.pick(range(40)), self.pick(junk)])
+            ordinary = low + self.pick(range(40))
+            return self.pick([low, high, 3 * high, 260.0, ordinary, self.pick(junk)])
 
         values = {name: value(*self.bounds[name]) for name in SENSORS}
         return values | {"casting_rate": 0.1, "silicon_si": None}
@@ -94,8 +96,9 @@ class OddTables:
         ]
 
     def failure_cases(self):
+        labels = [0, 1, -1]
         return [
-            (n, self.pick(MACHINES), None, *self.sensors([math.nan]).values(), self.pick([0, 1, -1]))
+            (n, self.pick(MACHINES), None, *self.sensors([math.nan]).values(), self.pick(labels))
             for n in range(300)
         ]
 
@@ -137,3 +140,10 @@ def test_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_empty_tables(spark, empty_dir, name):
     assert_matches_statement(jobs()[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name", [name for name in STATEMENTS if "slices" in signature(jobs()[name]).parameters]
+)
+def test_batch_boundaries_do_not_matter(spark, odd_dir, name):
+    assert_matches_statement(jobs()[name](spark, odd_dir, slices=5), odd_dir, STATEMENTS[name])

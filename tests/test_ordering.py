@@ -38,7 +38,7 @@ def rows(spark, records):
 
 @pytest.fixture(scope="module")
 def blocks(rows):
-    return Blocks.of(rows, ["key"], ["time", "id"])
+    return Blocks.of(rows, "key", ["time", "id"])
 
 
 def test_a_hot_key_with_tied_times_is_spread_over_tasks(rows, blocks):
@@ -92,4 +92,4 @@ def test_runs_are_joined_across_blocks(rows, blocks, marker):
 
 def test_no_rows(spark):
     empty = frame(spark, SCHEMA, [])
-    assert Blocks.of(empty, ["key"], ["id"]).look_back(empty, {"x": previous("id")}).count() == 0
+    assert Blocks.of(empty, "key", ["id"]).look_back(empty, {"x": previous("id")}).count() == 0

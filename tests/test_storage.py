@@ -10,7 +10,7 @@ from fleetspark.operators.quality import redundant_copies
 from fleetspark.plans import storage
 from fleetspark.plans.inputs import REPORT_TIME
 from fleetspark.plans.scoring import score_history
-from fleetspark.schemas import COLLECTION, MINUTE
+from fleetspark.schemas import COLLECTION, MINUTE, PARTITIONED_COLLECTION
 from fleetspark.sources.catalog import replace_table
 from fleetspark.sources.tables import read_table
 from tests.support import assert_rows, at, frame, write_tables
@@ -25,7 +25,7 @@ def test_partitions_start_on_the_minute_and_share_one_before_the_floor(spark, tm
         result.select("partition_end", "readings", "body_bytes"),
         [(at(-600), 2, 4), (at(-540), 2, 4), (at(-480), 1, 2)],
     )
-    assert store.read_latest("partitioned", COLLECTION).count() == 5
+    assert store.read("partitioned", COLLECTION).count() == 5
 
 
 def test_the_floor_must_be_a_day(spark, tiny_dir):
@@ -35,7 +35,7 @@ def test_the_floor_must_be_a_day(spark, tiny_dir):
 
 def test_scattered_minutes_are_gathered_before_writing(spark, store):
     rows = frame(spark, COLLECTION, [(str(n), at(n % 60 * 60), "{}") for n in range(1200)])
-    written = store.write("t", layout.arrange_by_minute(rows.repartition(8)), [MINUTE])
+    written = store.replace("t", layout.arrange_by_minute(rows.repartition(8)), [MINUTE])
     assert len(written.inputFiles()) == 60
 
 
@@ -66,12 +66,12 @@ def test_recent_readings_never_open_older_partitions(spark, tiny_dir, tmp_path):
 
 def test_expiry_resumes_after_a_stop_between_archiving_and_dropping(spark, tiny_dir, store):
     source = read_table(spark, tiny_dir, "device_metrics")
-    store.write("live", layout.arrange_by_minute(source), [MINUTE])
+    store.replace("live", layout.arrange_by_minute(source), [MINUTE])
     folder = store.latest_folder("live")
     before = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
     for minutes in (7, 5, 5):
         # Naming the folder anew brings the dropped partitions back, as if they had never left.
-        replace_table(spark, "live", folder, layout.PARTITIONED_COLLECTION, MINUTE)
+        replace_table(spark, "live", folder, PARTITIONED_COLLECTION, MINUTE)
         layout.archive_expired("live", store, timedelta(minutes=minutes), REPORT_TIME)
     assert layout.archive_expired("live", store, timedelta(minutes=5), REPORT_TIME) == []
     live = spark.table("live").drop(MINUTE)
@@ -82,7 +82,7 @@ def test_expiry_resumes_after_a_stop_between_archiving_and_dropping(spark, tiny_
 
 def test_clean_and_quarantined_readings_add_up_to_the_input(spark, tiny_dir, store):
     problems = storage.validate_metrics(spark, tiny_dir, target=store.root)
-    written = store.read_latest("validated", f"{COLLECTION}, outcome string")
+    written = store.read("validated", f"{COLLECTION}, outcome string")
     assert_rows(written.drop("outcome"), read_table(spark, tiny_dir, "device_metrics").collect())
     faulty = written.where("outcome = 'quarantined'").select("id")
     assert_rows(faulty, problems.select("id").distinct().collect())
@@ -103,7 +103,7 @@ def test_copies_are_found_whatever_their_spelling(spark, tmp_path, store):
     folder = write_tables(tmp_path, device_metrics=rows)
     removed = storage.deduplicate_metrics(spark, folder, target=store.root)
     assert_rows(removed, [("a", "M", at(0), "b"), ("c", "M", at(0), "b")])
-    cleaned = store.read_latest("cleaned", COLLECTION)
+    cleaned = store.read("cleaned", COLLECTION)
     assert_rows(cleaned, [row for row in rows if row[0] not in "ac"])
     assert redundant_copies(cleaned).count() == 0
 
@@ -111,5 +111,5 @@ def test_copies_are_found_whatever_their_spelling(spark, tmp_path, store):
 def test_scoring_again_replaces_the_scores(spark, tiny_dir, store):
     for _ in range(2):
         scores = score_history(spark, tiny_dir, target=store.root)
-    assert store.read_latest("scores", scores.schema).count() == scores.count() > 0
+    assert store.read("scores", scores.schema).count() == scores.count() > 0
     assert all(f"{MINUTE}=" in path for path in scores.inputFiles())

@@ -11,33 +11,43 @@ from tests.support import assert_rows
 
 def test_commits_append_or_replace(spark, store):
     assert store.read("t", "id bigint").count() == 0
-    first = store.write("t", spark.range(2))
-    store.write("other", spark.range(9))
-    store.write("t", spark.range(5, 6))
+    first = store.append("t", spark.range(2))
+    store.replace("other", spark.range(9))
+    store.append("t", spark.range(5, 6))
     assert_rows(store.read("t", "id bigint"), [(0,), (1,), (5,)])
-    assert_rows(store.read_latest("t", "id bigint"), [(5,)])
+    assert_rows(store.read_last("t", "id bigint"), [(5,)])
+    store.replace("t", spark.range(7, 8))
+    store.append("t", spark.range(8, 9))
+    assert_rows(store.read("t", "id bigint"), [(7,), (8,)])
     assert_rows(first, [(0,), (1,)])
 
 
 def test_a_stopped_commit_shows_none_of_its_writes(spark, store):
-    store.write("t", spark.range(1))
-    with pytest.raises(InterruptedError), store.commit() as commit:
+    store.append("t", spark.range(1))
+    with pytest.raises(InterruptedError), store.commit(replace=True) as commit:
         commit.write("t", spark.range(7, 9))
         commit.write("u", spark.range(3))
-        assert_rows(store.read_latest("t", "id bigint"), [(0,)])
+        assert_rows(store.read("t", "id bigint"), [(0,)])
         raise InterruptedError
-    store.write("t", spark.range(4, 5))
+    store.append("t", spark.range(4, 5))
     assert_rows(store.read("t", "id bigint"), [(0,), (4,)])
     with pytest.raises(LookupError):
         store.latest_folder("u")
 
 
+def test_the_slower_of_two_writers_fails(spark, store):
+    with pytest.raises(RuntimeError, match="another job"), store.commit() as commit:
+        commit.write("t", spark.range(5))
+        store.append("t", spark.range(1))
+    assert store.read("t", "id bigint").count() == 1
+
+
 def test_partitioned_commits_may_be_empty(spark, store):
     rows = spark.range(2).selectExpr("id", "id AS part")
     for batch in (rows.limit(0), rows, rows.limit(0)):
-        store.write("t", batch, ["part"])
+        store.append("t", batch, ["part"])
     assert_rows(store.read("t", rows.schema), [(0, 0), (1, 1)])
-    assert store.read_latest("t", rows.schema).count() == 0
+    assert store.read_last("t", rows.schema).count() == 0
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -48,10 +58,10 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 def test_replacing_a_table_leaves_its_files(spark, store):
     for count in (1, 2):
-        store.write("t", spark.range(count))
+        store.replace("t", spark.range(count))
         table = replace_table(spark, "replaced", store.latest_folder("t"), "id bigint")
     assert table.count() == 2
-    assert store.read("t", "id bigint").count() == 3
+    assert spark.read.parquet(f"{store.root}/t").count() == 3
 
 
 def test_a_managed_table_is_never_dropped(spark, tmp_path):

@@ -111,7 +111,7 @@ def test_rejected_lines_are_quarantined_with_reasons(spark, odd_dir, store):
     assert (result.stored, result.rejected) == (2, 5)
     reasons = ["repeated_id", "not_object", "not_object", "no_string_id", "no_string_id"]
     assert_rows(
-        store.read_latest("quarantine", "line_no bigint, reason string, line_text string"),
+        store.read("quarantine", "line_no bigint, reason string, line_text string"),
         zip(range(4, 9), reasons, LINES[3:8]),
     )
 
@@ -119,7 +119,8 @@ def test_rejected_lines_are_quarantined_with_reasons(spark, odd_dir, store):
 def test_import_from_a_text_file(spark, odd_dir, tmp_path):
     Path(tmp_path, "export.json").write_text("\n".join(LINES))
     stored = transfer.import_devices(spark, odd_dir, export=str(tmp_path / "export.json"))
-    assert_rows(stored.select("id", "state", "serviced"), [("a", "first", "2021"), ("d", None, None)])
+    expected = [("a", "first", "2021"), ("d", None, None)]
+    assert_rows(stored.select("id", "state", "serviced"), expected)
     assert json.loads(stored.orderBy("id").first()[BODY])["deep"] == {"x": {"$oid": "k"}}
 
 
@@ -127,13 +128,17 @@ def test_merging_again_changes_no_document(spark, odd_dir, store):
     first = transfer.import_upsert_devices(spark, odd_dir, target=store.root)
     assert_rows(
         first.select("id", "action", "state", "city"),
-        [("a", "updated", "second", None), ("d", "unchanged", None, None), ("gone", "kept", None, None)],
+        [
+            ("a", "updated", "second", None),
+            ("d", "unchanged", None, None),
+            ("gone", "kept", None, None),
+        ],
     )
-    documents = store.read_latest("documents", COLLECTION).collect()
+    documents = store.read("documents", COLLECTION).collect()
     second = transfer.import_upsert_devices(spark, odd_dir, target=store.root)
     assert {row.action for row in second.collect()} == {"unchanged", "kept"}
-    assert_rows(store.read_latest("documents", COLLECTION), documents)
-    assert store.read_latest("quarantine", "line_no bigint").count() == 4
+    assert_rows(store.read("documents", COLLECTION), documents)
+    assert store.read("quarantine", "line_no bigint").count() == 4
 
 
 def test_reconciling_ignores_spelling(spark, odd_dir):
