@@ -25,9 +25,9 @@ SEARCH_SPACE = {
         {"numTrees": 30, "maxDepth": 10, "minInstancesPerNode": 10},
     ),
     "boosted_trees": (
-        {"maxIter": 10, "maxDepth": 4, "stepSize": 0.3},
-        {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3},
-        {"maxIter": 15, "maxDepth": 5, "stepSize": 0.2},
+        {"maxIter": 8, "maxDepth": 4, "stepSize": 0.3},
+        {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3},
+        {"maxIter": 10, "maxDepth": 5, "stepSize": 0.2},
     ),
     "decision_tree": (
         {"maxDepth": 7, "minInstancesPerNode": 20},

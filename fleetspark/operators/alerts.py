@@ -107,10 +107,10 @@ def changes_before_alerts(
             "reading": F.lit(None),
         }
     )
-    is_probe = F.col("is_probe")
+    timeline, is_probe = readings.union(probes), F.col("is_probe")
     onsets = (
-        Blocks.of(readings, "id_machine", ["created_on", "is_probe", "id"])
-        .look_back(readings.union(probes), {"before": previous("reading")}, sparse=["reading"])
+        Blocks.of(timeline, "id_machine", ["created_on", "is_probe", "id"])
+        .look_back(timeline, {"before": previous("reading")}, sparse=["reading"])
         .where(is_probe | (F.col("reading.red") & ~F.col("before.red")))
         .groupBy("id", "id_machine")
         .agg(

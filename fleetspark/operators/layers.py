@@ -66,10 +66,10 @@ def marker_layer(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataF
     return map_layers(scored, threshold).where(F.col("layer") == MARKER_LAYER)
 
 
-def publish_geojson(layers: DataFrame, store: Store) -> DataFrame:
+def publish_geojson(layers: DataFrame, store: Store) -> str:
     """Replace the store's ``geojson`` table: one folder per layer, one Feature per line.
 
-    Both layers change together. Returns ``layer`` and ``feature_text``, read back.
+    Both layers change together. Returns the folder that holds them.
     """
     point = record(type=F.lit("Point"), coordinates=F.array("lon", "lat"))
     feature = json_object(

@@ -55,8 +55,7 @@ def export_collection(collection: DataFrame, store: Store, date_fields: Sequence
         .select("outcome", line.otherwise(refusal).alias("line_text"))
     )
     with store.commit(replace=True) as commit:
-        commit.write_lines("export", lines, "outcome")
-        folder = f"{commit.folder('export')}/outcome=exported"
+        folder = commit.write_lines("export", lines, "outcome") + "/outcome=exported"
         files.make_folder(store.spark, folder)
     return folder
 

@@ -6,28 +6,35 @@ from pyspark.sql import functions as F
 from fleetspark.operators import throughput
 from fleetspark.operators.loader import Loader
 from fleetspark.sources.store import Store
-from fleetspark.sources.tables import read_table
+from fleetspark.sources.tables import read_files, read_table, table_location
 
 
-def ingest_metrics(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
+    return read_files(spark, source or table_location(data_dir, "sensor_feed"), "sensor_feed")
+
+
+def ingest_metrics(
+    spark: SparkSession, data_dir: str, *, source: str | None = None, target: str | None = None
+) -> DataFrame:
     """Store the feed's readings as documents, and return the collection's readings.
 
-    The load appears whole or not at all, and a retry stores no reading twice.
+    ``source`` names Parquet files to load in place of the table ``sensor_feed``. The load appears
+    whole or not at all, and a retry stores no reading twice.
     """
     loader = Loader(Store(spark, target))
     with loader.store.commit() as commit:
-        loader.append(read_table(spark, data_dir, "sensor_feed"), commit)
+        loader.append(_feed(spark, data_dir, source), commit)
     return loader.readings()
 
 
 def ingest_statistics_log(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, source: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Load the feed and log each tick, continuing the total of the existing log."""
     loader = Loader(Store(spark, target))
     loader.start_from(log=read_table(spark, data_dir, "load_statistics"))
     with loader.store.commit() as commit:
-        loader.log_ticks(loader.append(read_table(spark, data_dir, "sensor_feed"), commit), commit)
+        loader.log_ticks(loader.append(_feed(spark, data_dir, source), commit), commit)
     added = loader.log().where(F.col("docs").isNotNull())
     return added.select("logged_at", "origin", "docs", "total")
 

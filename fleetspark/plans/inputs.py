@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.models.evaluation import labelled
 from fleetspark.models.forest import Forest, load_forests
+from fleetspark.models.training import TrainedModel
 from fleetspark.operators.devices import valid_devices
 from fleetspark.operators.layout import arrange_by_minute
 from fleetspark.operators.ranges import Ranges, load_ranges
 from fleetspark.operators.readings import current_readings, flatten
+from fleetspark.sources.store import Store
 from fleetspark.sources.tables import read_table, spread
 
 # Jobs describe this moment unless given another ``as_of``, which makes their results
@@ -57,13 +59,18 @@ class Inputs:
         return load_ranges(self.table("sensor_ranges"))
 
     def forests(self, *names: str) -> list[Forest]:
-        """The named stored models, or all of them."""
+        """The named stored forests, or all of them."""
         return load_forests(self.table("forest_nodes"), *names)
 
     def forest(self, name: str) -> Forest:
-        """One stored model."""
+        """One stored forest."""
         return self.forests(name)[0]
 
+    def model(self, name: str) -> Forest | TrainedModel:
+        """The model that training saved in ``<data_dir>/models``, or else the stored forest."""
+        trained = Store(self.spark, f"{self.data_dir}/models")
+        return TrainedModel.load(trained, name) if trained.commits(name) else self.forest(name)
+
     def current(self, as_of: datetime | None, lookback: timedelta) -> DataFrame:
         """Each machine's newest recent readings."""
         return current_readings(self.table("device_metrics"), as_of, lookback)
@@ -72,8 +79,8 @@ class Inputs:
         self, as_of: datetime | None, lookback: timedelta, model_name: str
     ) -> DataFrame:
         """The current readings with their failure probability."""
-        return self.forest(model_name).score(self.current(as_of, lookback))
+        return self.model(model_name).score(self.current(as_of, lookback))
 
     def scored_history(self, model_name: str) -> DataFrame:
         """All readings with their failure probability."""
-        return self.forest(model_name).score(flatten(self.history()))
+        return self.model(model_name).score(flatten(self.history()))

@@ -19,6 +19,8 @@ from fleetspark.operators.layers import map_layers, publish_geojson, with_predic
 from fleetspark.operators.loader import Loader
 from fleetspark.operators.readings import CURRENT_VIEW, current_readings, register_current_view
 from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
+from fleetspark.schemas import FEATURES
+from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import materialize
 from fleetspark.sources.store import Store
 
@@ -56,22 +58,23 @@ def failure_map_on_write(
     it once and names it on every refresh.
     """
     inputs = Inputs(spark, data_dir)
-    forest = inputs.forest(model_name)
+    model = inputs.model(model_name)
     if device_table is None:
         devices = load_device_table(inputs.devices(), Store(spark, target), quarantine=False)
     else:
         devices = spark.table(device_table)
     view = register_current_view(inputs.table("device_metrics"), as_of, lookback)
-    return map_layers(forest.score(locate(view, devices)), threshold)
+    return map_layers(model.score(locate(view, devices)), threshold)
 
 
 def _scored_from_documents(
     inputs: Inputs, current: DataFrame, model_name: str, strict: bool, target: str | None
 ) -> DataFrame:
-    forest = inputs.forest(model_name)
-    located = materialize(locate_in_documents(current, inputs.devices()))
+    model = inputs.model(model_name)
+    view = current.select("id_machine", *FEATURES)
+    located = materialize(locate_in_documents(view, inputs.devices()))
     report_ambiguous(located, Store(inputs.spark, target), strict)
-    return forest.score(located)
+    return model.score(located)
 
 
 def failure_map_on_read(
@@ -129,14 +132,14 @@ def load_and_map(
     The target starts as a copy of the stored readings. Running again adds only what is new.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    forest = inputs.forest(model_name)
+    model = inputs.model(model_name)
     loader = Loader(store)
     loader.start_from(collection=inputs.table("device_metrics"))
     with store.commit() as commit:
         loader.append(inputs.table("sensor_feed"), commit)
     devices = load_device_table(inputs.devices(), store, quarantine=False)
     current = current_readings(loader.collection(), as_of, lookback)
-    return map_layers(forest.score(locate(current, devices)), threshold)
+    return map_layers(model.score(locate(current, devices)), threshold)
 
 
 def failure_map_geojson(
@@ -152,23 +155,15 @@ def failure_map_geojson(
     """Publish the map as GeoJSON lines, one folder per layer, and return them read back."""
     inputs = Inputs(spark, data_dir)
     located = locate(inputs.current(as_of, lookback), inputs.valid_devices())
-    layers = map_layers(inputs.forest(model_name).score(located), threshold)
-    feature = F.from_json(
-        "feature_text",
-        "geometry struct<coordinates: array<double>>, properties struct<id: string, style: string>",
-    )
+    layers = map_layers(inputs.model(model_name).score(located), threshold)
+    lines = read_lines(spark, publish_geojson(layers, Store(spark, target)))
+    schema = "geometry struct<coordinates: array<double>>, properties map<string, string>"
     position = F.col("feature.geometry.coordinates")
-    return (
-        publish_geojson(layers, Store(spark, target))
-        .withColumn("feature", feature)
-        .select(
-            "feature.properties.id",
-            "layer",
-            "feature.properties.style",
-            position[0].alias("lon"),
-            position[1].alias("lat"),
-            "feature_text",
-        )
+    return lines.withColumn("feature", F.from_json("line_text", schema)).select(
+        *(f"feature.properties.{name}" for name in ("id", "layer", "style")),
+        position[0].alias("lon"),
+        position[1].alias("lat"),
+        F.col("line_text").alias("feature_text"),
     )
 
 

@@ -26,7 +26,7 @@ def score_history(
 ) -> DataFrame:
     """Score every stored reading, and write the scores by minute in place of earlier ones."""
     inputs = Inputs(spark, data_dir)
-    scored = inputs.forest(model_name).score(flatten(inputs.history_by_minute()))
+    scored = inputs.model(model_name).score(flatten(inputs.history_by_minute()))
     scores = with_prediction(
         scored.select("id", "created_on", "id_machine", "failure_probability", MINUTE), threshold
     )

@@ -19,5 +19,5 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         split_start="_metadata.file_block_start",
         sequence=F.monotonically_increasing_id(),
     )
-    lines = spark.read.schema("line_text string").text(location)
+    lines = spark.read.schema("line_text string").text(location, recursiveFileLookup=True)
     return lines.select(position.alias("line_no"), "line_text")

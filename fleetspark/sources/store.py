@@ -48,10 +48,10 @@ class Commit:
         """Write this commit's part of a table and return it, read back."""
         return write_parquet(rows, self.folder(table), partition_by)
 
-    def write_lines(self, table: str, lines: DataFrame, partition_by: str) -> DataFrame:
-        """Write one column as UTF-8 text, in a folder per value of the other, and read it back."""
+    def write_lines(self, table: str, lines: DataFrame, partition_by: str) -> str:
+        """Write one column as UTF-8 text, split by the other column, and return the folder."""
         lines.write.partitionBy(partition_by).text(self.folder(table))
-        return lines.sparkSession.read.schema(lines.schema).text(self.folder(table))
+        return self.folder(table)
 
 
 class Store:
@@ -70,7 +70,7 @@ class Store:
         for marker in self._markers():
             name, *notes = marker.split(",")
             found.append(Commit(self.root, name, dict(note.split("=") for note in notes)))
-        if table is None:
+        if table is None or not found:
             return found
         folders = set(files.list_names(self.spark, f"{self.root}/{table}"))
         found = [commit for commit in found if f"commit={commit.name}" in folders]

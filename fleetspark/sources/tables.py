@@ -36,7 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     store = Store(spark, f"{data_dir}/{name}")
     if name in _STORED_COLLECTIONS and (commits := store.commits(DOCUMENTS)):
         return store.read(DOCUMENTS, _STORED_COLLECTIONS[name], commits)
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_location(data_dir, name))
+    return read_files(spark, table_location(data_dir, name), name)
+
+
+def read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet files at a location, which hold the named table."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(location)
 
 
 def stream_files(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -10,8 +10,10 @@ from fleetspark.models.training import TrainedModel, fit, split_by_date
 from fleetspark.models.unsupervised import mahalanobis_distance, operating_modes
 from fleetspark.plans import learning
 from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
+from fleetspark.plans.maps import scored_devices
+from fleetspark.plans.streams import stream_marker_upsert
 from fleetspark.schemas import FEATURES, FEED
-from tests.support import assert_rows, at, frame, query
+from tests.support import assert_rows, at, frame, query, read_rows, write_tables
 
 IS_EARLIER = "observed_at < '2021-08-10 00:00Z'"
 QUALITY = "model string, auc double"
@@ -115,6 +117,18 @@ def test_a_trained_model_mostly_agrees_with_the_stored_one(spark, data_dir):
         assert (row.in_heat, row.style) == (red, "red" if red else "green")
 
 
+def test_other_jobs_can_name_a_trained_model(spark, tiny_dir, tmp_path):
+    tables = {name: read_rows(tiny_dir, name) for name in ("devices", "device_metrics")}
+    folder = write_tables(tmp_path, **tables)
+    trained = learning.failure_map_trained_model(
+        spark, tiny_dir, model_name="mine", target=f"{folder}/models"
+    )
+    columns = ("id", "prediction", "prediction_probability")
+    scored = scored_devices(spark, folder, model_name="mine")
+    assert_rows(scored.select(*columns), trained.select(*columns).collect())
+    assert stream_marker_upsert(spark, folder, model_name="mine").count() > 0
+
+
 def test_operating_modes_are_a_settled_clustering(spark, data_dir):
     exact = query(
         data_dir,

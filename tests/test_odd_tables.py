@@ -14,6 +14,13 @@ from fleetspark.schemas import FEATURES, INPUT_TABLES, SENSORS
 from tests.support import assert_matches_statement, at, read_rows, write_tables
 
 STATEMENTS = statements()
+NEED_CASES = {
+    "train_failure_model",
+    "tune_failure_model",
+    "auto_select_failure_model",
+    "sensor_importance",
+    "failure_map_trained_model",
+}
 
 # One machine has half of all rows. The others differ in case, padding or Unicode form.
 MACHINES = ["hot"] * 9 + ["a", "A", "a ", "", "é", "é", "😀", "￮", None]
@@ -147,3 +154,8 @@ def test_empty_tables(spark, empty_dir, name):
 )
 def test_batch_boundaries_do_not_matter(spark, odd_dir, name):
     assert_matches_statement(jobs()[name](spark, odd_dir, slices=5), odd_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(jobs().keys() - STATEMENTS.keys() - NEED_CASES))
+def test_other_jobs_return_nothing_for_empty_tables(spark, empty_dir, name):
+    assert jobs()[name](spark, empty_dir).collect() == []
