@@ -136,7 +136,7 @@ def active_machines(collection: DataFrame) -> DataFrame:
     machine = F.col("id_machine")
     # Sketches skip empty strings, but '' is a machine, so they are fed a hash.
     member = F.when(machine.isNotNull(), F.xxhash64(machine))
-    minutes = materialize(
+    minutes = (
         with_machine(collection)
         .groupBy(_arrival_minute())
         .agg(F.count("*").alias("readings"), F.hll_sketch_agg(member, _SKETCH_BITS).alias("sketch"))

@@ -70,12 +70,11 @@ def load_device_table(
     Refused documents go to the store's ``device_quarantine``, unless that is turned off. With
     ``strict``, one refused document is an error and the earlier table stays.
     """
-    if strict and (refused := refused_devices(devices).count()):
-        raise RegisterError(f"{refused} device documents break the constraints of {name}")
+    if strict and (count := refused_devices(devices).count()):
+        raise RegisterError(f"{count} device documents break the constraints of {name}")
+    refused = {"device_quarantine": refused_devices(devices)} if quarantine else {}
     with store.commit(replace=True) as commit:
-        commit.write("device_table", valid_devices(devices))
-        if quarantine:
-            commit.write("device_quarantine", refused_devices(devices))
+        commit.write_together(device_table=valid_devices(devices), **refused)
     return replace_table(store.spark, name, commit.folder("device_table"), DEVICE_TABLE)
 
 

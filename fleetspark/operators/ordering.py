@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from fleetspark.functions.basics import any_of, constant, once
 from fleetspark.functions.clock import ONE_DAY, span_number
 from fleetspark.functions.json_text import serialize
+from fleetspark.sources.scratch import materialize
 
 BLOCK = "block"
 LEAD_IN = "lead_in"
+_POSITION = "position_among_cuts"
 
 ROWS_PER_BLOCK = 2_000_000
 MAX_BLOCKS = 32_768
@@ -58,15 +60,16 @@ def _quantiles(positions: DataFrame) -> list[dict]:
 class Blocks:
     """A division of rows, ordered by ``order`` within each key, into blocks.
 
-    The rows of hot keys, for which ``is_hot`` holds, are divided at the positions in ``cuts``.
-    Every other key lies whole in one of the remaining blocks.
+    A row of a hot key has a ``position``, and its block is the number of cuts at or before that.
+    ``levels`` holds the cuts as the levels of a binary search tree. Every other key lies whole in
+    one of the remaining blocks.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_hot: Column
     position: Column
-    cuts: Column
+    levels: tuple[Column, ...]
     cut_count: int
     block_count: int
 
@@ -92,18 +95,19 @@ class Blocks:
             cuts = [quantile for quantile in quantiles if spans[quantile[key]] > 1]
             hot = {cut[key] for cut in cuts}
             is_hot = F.when(F.isnull(key), None in hot).otherwise(sortable(key).isin(hot - {None}))
-        literal = F.sort_array(constant(cuts, f"array<{positions.schema.simpleString()}>"))
+        level_type = f"array<{positions.schema.simpleString()}>"
+        strides = (1 << power for power in reversed(range(len(cuts).bit_length())))
+        levels = tuple(constant(cuts[stride - 1 :: 2 * stride], level_type) for stride in strides)
         position, block_count = F.when(is_hot, F.struct(*parts)), len(quantiles) + 2
-        return cls(keys, tuple(order), is_hot, position, literal, len(cuts), block_count)
+        return cls(keys, tuple(order), is_hot, position, levels, len(cuts), block_count)
 
     def _assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``block``. For a hot key a binary search counts the cuts at or before the row."""
-        block, position = F.col(BLOCK), F.col("position")
-        searched = rows.withColumns({BLOCK: F.lit(0), "position": self.position})
-        for power in reversed(range(self.cut_count.bit_length())):
-            further = block + (1 << power)
-            reached = F.get(self.cuts, further - 1) <= position
-            searched = searched.withColumn(BLOCK, F.when(reached, further).otherwise(block))
+        """Add ``block``, descending the search tree with one projection per level."""
+        block, position = F.col(BLOCK), F.col(_POSITION)
+        searched = rows.withColumns({BLOCK: F.lit(0), _POSITION: self.position})
+        for level in self.levels:
+            turn = F.when(F.get(level, block) <= position, 1).otherwise(0)
+            searched = searched.withColumn(BLOCK, 2 * block + turn)
         if self.keys:
             first_uncut = self.cut_count + 1
             uncut = first_uncut + F.pmod(F.hash(*self.keys), self.block_count - first_uncut)
@@ -180,7 +184,10 @@ class Blocks:
 def _with_carry(
     numbered: DataFrame, totals: Mapping[str, Column], keys: Sequence[str], merge: Aggregate
 ) -> DataFrame:
-    """Add to each block a lead-in row that carries the totals of the blocks before it."""
+    """Add to each block a lead-in row that carries the totals of the blocks before it.
+
+    The window over a whole key sees only one row per block.
+    """
     own = numbered.withColumns({LEAD_IN: F.lit(False), **totals})
     earlier = _before(Window.partitionBy(*keys).orderBy(BLOCK))
     carried = (
@@ -217,7 +224,8 @@ def totals_over_time(
     The calendar bounds such a table's blocks: each is a ``period``, by default a day. ``merge``
     may be any aggregate that can take its own output as input.
     """
-    numbered = rows.withColumn(BLOCK, span_number(time, ONE_DAY) if period is None else period)
+    period = span_number(time, ONE_DAY) if period is None else period
+    numbered = materialize(rows).withColumn(BLOCK, period)
     return _accumulate(_with_carry(numbered, totals, (), merge), totals, (), [time], merge)
 
 

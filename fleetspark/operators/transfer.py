@@ -145,12 +145,11 @@ def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = No
     merged = (
         store.read(DOCUMENTS, COLLECTION)
         .join(incoming, "id", "full")
-        .withColumn("action", action)
         .select(
             "id",
             F.coalesce("created_on", instant(merged_at)).alias("created_on"),
-            F.when(F.col("action").isin("inserted", "updated"), new).otherwise(old).alias(BODY),
-            "action",
+            F.coalesce(new, old).alias(BODY),
+            action.alias("action"),
         )
     )
     with store.commit(replace=True) as commit:

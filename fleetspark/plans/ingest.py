@@ -45,8 +45,10 @@ def statistics_required_fields(
     """Write the valid log rows, quarantine the others, and list the fields that they lack."""
     submitted = read_table(spark, data_dir, "load_statistics")
     with Store(spark, target).commit(replace=True) as commit:
-        commit.write("accepted_log", throughput.valid_entries(submitted))
-        refused = commit.write("log_quarantine", throughput.invalid_entries(submitted))
+        _, refused = commit.write_together(
+            accepted_log=throughput.valid_entries(submitted),
+            log_quarantine=throughput.invalid_entries(submitted),
+        )
     return refused.select("id", F.inline("missing_fields"))
 
 

@@ -13,7 +13,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    # One string for the whole listing, as every call into the JVM has a price.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)[1:-1]
+    return sorted(f",{listing}".split(f",{file_system.makeQualified(path)}/")[1:])
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetspark.session import SKIPPABLE_TIMESTAMPS, side_by_side, using_settings
 from fleetspark.sources import files
 from fleetspark.sources.parquet import write_parquet
 from fleetspark.sources.scratch import scratch_folder
@@ -48,6 +49,12 @@ class Commit:
         """Write this commit's part of a table and return it, read back."""
         return write_parquet(rows, self.folder(table), partition_by)
 
+    def write_together(self, **tables: DataFrame) -> list[DataFrame]:
+        """Write several tables at the same time, and return them, read back."""
+        spark = next(iter(tables.values())).sparkSession
+        with using_settings(spark, SKIPPABLE_TIMESTAMPS):
+            return side_by_side(spark, lambda name: self.write(name, tables[name]), tables)
+
     def write_lines(self, table: str, lines: DataFrame, partition_by: str) -> str:
         """Write one column as UTF-8 text, split by the other column, and return the folder."""
         lines.write.partitionBy(partition_by).text(self.folder(table))

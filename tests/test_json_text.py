@@ -89,3 +89,14 @@ def test_rendered_devices_hold_the_stored_values(spark, data_dir, job):
     rows = job(spark, data_dir).collect()
     assert {row.id: row.json_text and load(row.json_text) for row in rows} == stored
     assert all(row.field_count == (stored[row.id] and len(stored[row.id])) for row in rows)
+
+
+def test_large_documents_are_rewritten_whole(spark):
+    ring = [[number, 0.5] for number in range(30_000)]
+    text = json.dumps({"shape": {"coordinates": [ring]}, "notes": '"\n' * 50_000, "_id": "last"})
+
+    def there_and_back(body):
+        return compact(unwrap_fields(wrap_fields(pretty(body), WRAPPERS)))
+
+    ((_, after),) = rewritten(spark, there_and_back, [text])
+    assert load(after) == load(text)

@@ -4,6 +4,7 @@ import pytest
 
 from fleetspark.session import using_settings
 from fleetspark.sources.catalog import replace_table
+from fleetspark.sources.files import list_names
 from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import materialize
 from tests.support import assert_rows
@@ -78,3 +79,13 @@ def test_lines_sort_in_reading_order_across_files_and_splits(spark, tmp_path):
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         read = read_lines(spark, str(tmp_path)).orderBy("line_no").collect()
     assert [row.line_text for row in read] == lines
+
+
+def test_listings_keep_awkward_names(spark, tmp_path):
+    folder = tmp_path / "a, b é%20"
+    folder.mkdir()
+    assert list_names(spark, str(folder)) == list_names(spark, str(folder / "absent")) == []
+    names = ["one,two=2", "with space", "{é}"]
+    for name in names:
+        (folder / name).touch()
+    assert list_names(spark, f"{folder}/") == list_names(spark, f"file://{folder}") == names
