@@ -44,11 +44,18 @@ def recent(
     return documents.where(is_recent)
 
 
+def recent_for_parsing(
+    documents: DataFrame, as_of: datetime | None = None, lookback: timedelta = TICK
+) -> DataFrame:
+    """The :func:`recent` documents, dealt out evenly. On disk they lie in the last few splits."""
+    return recent(documents, as_of, lookback).repartition("id")
+
+
 def current_readings(
     documents: DataFrame, as_of: datetime | None = None, lookback: timedelta = TICK
 ) -> DataFrame:
     """Each machine's newest recent readings, flattened. Tied readings are all kept."""
-    fresh = recent(documents, as_of, lookback)
+    fresh = recent_for_parsing(documents, as_of, lookback)
     return newest_per_key(flatten(fresh), "id_machine", "created_on", with_machine(fresh))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import TICK, instant, micros_between
 from fleetspark.operators import layout, quality
-from fleetspark.operators.readings import READING_FIELDS, flatten, recent, with_machine
+from fleetspark.operators.readings import READING_FIELDS, flatten, recent_for_parsing, with_machine
 from fleetspark.plans.inputs import REPORT_TIME, Inputs
 from fleetspark.schemas import MINUTE, PARTITIONED_COLLECTION
 from fleetspark.sources.catalog import replace_table
@@ -49,7 +49,7 @@ def recent_readings(
     lookback: timedelta = TICK,
 ) -> DataFrame:
     """Fetch the readings of the lookback. Of a partitioned collection, no other minute is read."""
-    fresh = recent(Inputs(spark, data_dir).table("device_metrics"), as_of, lookback)
+    fresh = recent_for_parsing(Inputs(spark, data_dir).table("device_metrics"), as_of, lookback)
     age = micros_between("created_on", instant(as_of))
     return with_machine(fresh).select("id", "created_on", "id_machine", age.alias("age_us"))
 

@@ -1,8 +1,9 @@
 """Watching the live feed by sample time: range alerts and drift.
 
-The feed must arrive in the order of ``received_at``. Readings are used only if they were sampled
-within a tolerance of their arrival, so once a batch is in, everything sampled before its last
-arrival minus that tolerance is *settled*: no later batch can add to it.
+Readings are used only if they were sampled within a tolerance of their arrival, and the feed
+arrives in the order of ``received_at``, give or take a tick. So once a batch is in, everything
+sampled that long before its last arrival is *settled*: no later batch adds to it. A reading that
+comes later still is set aside, like one with a wrong clock.
 
 Both jobs write their findings in two partitions. Rows with ``final=true`` never change. Rows
 with ``final=false`` are the current state of what is still open, and only those of the last
@@ -57,14 +58,20 @@ def _take_in(batch: DataFrame, store: Store, commit: Commit) -> _Intake | None:
     """Record a batch's first deliveries, timely or not. Returns nothing for an empty batch."""
     if (extent := extent_of(batch)) is None:
         return None
+    settled = extent.last_arrival - micros(CLOCK_TOLERANCE + TICK)
+    timely = is_timely()
+    if earlier := store.commits("deliveries"):
+        already_settled = int(earlier[-1].notes["settled"])
+        settled = max(settled, already_settled)
+        timely &= F.unix_micros("sampleperiod") >= already_settled
+    commit.notes["settled"] = str(settled)
     fresh = new_deliveries(batch, extent, store, commit, "deliveries")
-    recorded = commit.write("deliveries", fresh.withColumn("timely", is_timely()), ["timely"])
-    horizon = F.timestamp_micros(F.lit(extent.last_arrival - micros(CLOCK_TOLERANCE)))
-    return _Intake(recorded.where("timely"), horizon)
+    recorded = commit.write("deliveries", fresh.withColumn("timely", timely), ["timely"])
+    return _Intake(recorded.where("timely"), F.timestamp_micros(F.lit(settled)))
 
 
 def set_aside(store: Store) -> DataFrame:
-    """The first deliveries that were not used: no machine, no sample time or a wrong clock."""
+    """The first deliveries that were not used: without machine or sample time, or too late."""
     return store.read("deliveries", f"{FEED}, timely boolean").where("NOT timely").drop("timely")
 
 

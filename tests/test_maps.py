@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -131,9 +132,10 @@ def test_one_pass_gives_the_union_of_both_layers(spark, data_dir):
     assert_rows(map_layers(located), heat_layer(located).union(marker_layer(located)).collect())
 
 
-def test_the_map_pushes_its_time_filter_down_and_scores_once(spark, data_dir):
+def test_the_map_pushes_its_time_filter_down_and_scans_and_scores_once(spark, data_dir):
     plan = final_plan(maps.failure_map_on_write(spark, data_dir))
     assert "GreaterThanOrEqual(created_on" in plan
+    assert len(re.findall(r"FileScan parquet \S*json_document", plan)) == 1
     assert plan.count("ArrowEvalPython") == 1
 
 
