@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators.feed import first_deliveries
 from fleetspark.operators.ranges import Ranges
+from fleetspark.operators.reshape import per_pair
 from fleetspark.schemas import FEATURES
 from fleetspark.sources.scratch import materialize
 
@@ -74,29 +75,30 @@ def mahalanobis_distance(normal_cases: DataFrame) -> Column:
     for a singular matrix.
     """
     size = len(FEATURES)
-    pairs = combinations_with_replacement(FEATURES, 2)
-    moments = (
-        normal_cases.dropna(subset=list(FEATURES))
+    pairs = list(combinations_with_replacement(FEATURES, 2))
+    moments = sorted(
+        per_pair(normal_cases.dropna(subset=list(FEATURES)), pairs)
+        .groupBy("pair")
         .agg(
-            F.count("*").alias("cases"),
-            F.array(*(F.min(name) < F.max(name) for name in FEATURES)).alias("varies"),
-            F.array(*map(F.avg, FEATURES)).alias("means"),
-            F.array(*(F.covar_samp(one, other) for one, other in pairs)).alias("covariances"),
+            (F.min("x") < F.max("x")).alias("varies"),
+            F.avg("x").alias("mean"),
+            F.covar_samp("x", "y").alias("covariance"),
         )
-        .first()
+        .collect()
     )
     undefined = F.lit(None).cast("double")
-    if moments.cases <= size or not all(moments.varies):
+    if not moments or not all(row.varies for row in moments):
         return undefined
-    covariance = np.zeros((size, size))
-    covariance[np.triu_indices(size)] = covariance.T[np.triu_indices(size)] = moments.covariances
+    means = {pairs[row.pair][0]: row.mean for row in moments}
+    covariance, upper = np.zeros((size, size)), np.triu_indices(size)
+    covariance[upper] = covariance.T[upper] = [row.covariance for row in moments]
     spread = np.sqrt(np.diag(covariance))
     correlation = covariance / np.outer(spread, spread)
     if not np.isfinite(correlation).all() or np.linalg.eigvalsh(correlation)[0] < _SINGULAR:
         return undefined
 
     whitening = np.linalg.inv(np.linalg.cholesky(correlation)) / spread
-    centred = [f"({name} - {mean!r}D)" for name, mean in zip(FEATURES, moments.means, strict=True)]
+    centred = [f"({name} - {means[name]!r}D)" for name in FEATURES]
     axes = (
         " + ".join(f"{weight!r}D * {centred[i]}" for i, weight in enumerate(weights[: axis + 1]))
         for axis, weights in enumerate(whitening.tolist())

@@ -40,11 +40,12 @@ def field_profile(collection: DataFrame) -> DataFrame:
 
 
 def with_problems(collection: DataFrame, declared: Mapping[str, FieldType]) -> DataFrame:
-    """Add ``problems``: how a document departs from the declared fields, or null if it is clean.
+    """Add ``problems``: how a document departs from the declared fields. A clean one has none.
 
-    The typed parse clears most documents. Only the rest are examined member by member.
+    A document is clean if all allowed fields parse and it has too few commas for any others.
+    Only the rest are examined member by member.
     """
-    allowed = F.lit(["_id", *declared])
+    allowed = {"_id": TEXT, **declared}
 
     def problem(name: Column, kind: str) -> Column:
         return record(field_name=name, problem=F.lit(kind))
@@ -57,17 +58,17 @@ def with_problems(collection: DataFrame, declared: Mapping[str, FieldType]) -> D
             for name in declared
         )
         undeclared = F.transform(
-            F.array_except(F.map_keys(marked), allowed), lambda name: problem(name, "undeclared")
+            F.array_except(F.map_keys(marked), F.lit(list(allowed))),
+            lambda name: problem(name, "undeclared"),
         )
         return F.when(marked.isNull(), F.array(problem(F.lit(""), "not_object"))).otherwise(
             F.concat(F.array_compact(F.array(*unread)), undeclared)
         )
 
-    is_clean = all_of(F.col(name).isNotNull() for name in declared) & (
-        F.size(F.array_except(F.json_object_keys(BODY), allowed)) == 0
-    )
-    problems = F.when(is_clean, None).otherwise(let(members(F.col(BODY)), examine))
-    return with_fields(collection, declared).select(*collection.columns, problems.alias("problems"))
+    has_no_others = F.size(F.split(BODY, ",")) == len(allowed)
+    is_clean = all_of(map(F.isnotnull, allowed)) & has_no_others
+    problems = F.when(is_clean, F.array()).otherwise(let(members(F.col(BODY)), examine))
+    return with_fields(collection, allowed).select(*collection.columns, problems.alias("problems"))
 
 
 def redundant_copies(collection: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From one column per sensor to one row per sensor."""
+"""From one column per sensor to one row per sensor, or per pair of sensors."""
 
 from collections.abc import Callable, Iterable, Sequence
 
@@ -27,3 +27,19 @@ def per_sensor(
         .select("*", F.posexplode(constant(names, "array<string>")).alias("slot", "sensor"))
         .select(*keep, "sensor", *(F.get(field, slot).alias(field) for field in fields))
     )
+
+
+def per_pair(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``pair``, ``x`` and ``y``: each row's values of the numbered pairs, where both are present.
+
+    One narrow aggregation by ``pair`` runs much faster than a wide one with a column for each.
+    """
+    names = sorted({name for pair in pairs for name in pair})
+    slots = constant([[names.index(name) for name in pair] for pair in pairs], "array<array<int>>")
+    x, y = (F.get("values", F.get("slots", side)) for side in (0, 1))
+    return (
+        rows.select(F.array(*names).alias("values"))
+        .select("values", F.posexplode(slots).alias("pair", "slots"))
+        .select("pair", x.alias("x"), y.alias("y"))
+        .dropna()
+    )

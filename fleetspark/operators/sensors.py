@@ -7,12 +7,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import constant, record
+from fleetspark.functions.basics import record
 from fleetspark.functions.clock import ONE_MINUTE, micros, micros_between, span_start
 from fleetspark.operators.feed import SAMPLE_ORDER, first_deliveries, is_placed, is_timely
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.ordering import Blocks
-from fleetspark.operators.reshape import per_sensor
+from fleetspark.operators.reshape import per_pair, per_sensor
 from fleetspark.schemas import SENSORS, VOLTAGE, VOLTAGE_CUTOFF
 from fleetspark.sources.tables import small_table
 
@@ -74,22 +74,15 @@ def voltage_forecast(feed: DataFrame, min_slope: float = 0.1) -> DataFrame:
 
 def correlations(feed: DataFrame) -> DataFrame:
     """Pearson's coefficient of each pair of sensors, over the readings that have both."""
-    names = sorted(SENSORS)
-    pairs = list(combinations(range(len(names)), 2))
-    sides = constant(pairs, "array<array<int>>")
-    x, y = (F.get("values", F.get("sides", side)) for side in (0, 1))
+    pairs = list(combinations(sorted(SENSORS), 2))
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     measured = (
-        first_deliveries(feed)
-        .select(F.array(*names).alias("values"))
-        .select("values", F.posexplode(sides).alias("pair", "sides"))
-        .select("pair", x.alias("x"), y.alias("y"))
-        .dropna()
+        per_pair(first_deliveries(feed), pairs)
         .groupBy("pair")
         .agg(F.count("*").alias("readings"), F.when(varies, coefficient).alias("correlation"))
     )
-    labels = ((number, names[a], names[b]) for number, (a, b) in enumerate(pairs))
+    labels = ((number, *pair) for number, pair in enumerate(pairs))
     return (
         small_table(feed.sparkSession, labels, "pair int, sensor_a string, sensor_b string")
         .join(measured, "pair", "left")

@@ -104,7 +104,7 @@ def collection_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_metrics(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Split the readings into clean and quarantined ones, and list the problems of the latter."""
     checked = quality.with_problems(Inputs(spark, data_dir).history(), READING_FIELDS)
-    verdict = F.when(F.col("problems").isNull(), "clean").otherwise("quarantined")
+    verdict = F.when(F.size("problems") == 0, "clean").otherwise("quarantined")
     written = Store(spark, target).replace(
         "validated", checked.withColumn("outcome", verdict), ["outcome"]
     )
