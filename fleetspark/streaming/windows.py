@@ -20,6 +20,9 @@ from fleetspark.streaming.runner import append_to_folder
 # A machine that is silent for longer than this has ended its session.
 SESSION_GAP = timedelta(seconds=30)
 
+# Only a few ticks are open at a time, however large the fleet.
+TICK_STATE_PARTITIONS = 4
+
 # Merges a task's readings into sessions before the shuffle, which a flooding machine needs.
 _MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _TICK_COLUMNS = ("tick_start", "tick_end", "docs", "body_bytes")
@@ -34,10 +37,18 @@ def _state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def start_windows(
-    windows: DataFrame, folder: str, checkpoint: str, every: timedelta | None = TICK
+    windows: DataFrame,
+    folder: str,
+    checkpoint: str,
+    every: timedelta | None = TICK,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append the closed windows of one of this module's aggregations to a folder."""
-    with using_settings(windows.sparkSession, _MERGE_LOCALLY):
+    """Append the closed windows of one of this module's aggregations to a folder.
+
+    The state has as many partitions as the session's shuffles, unless a number is given.
+    """
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with using_settings(windows.sparkSession, _MERGE_LOCALLY | sizing):
         return append_to_folder(windows, folder, checkpoint, every)
 
 
