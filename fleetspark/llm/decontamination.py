@@ -56,14 +56,17 @@ class Overlap(NamedTuple):
     def is_lossless(self, length: int, substitutions: int) -> bool:
         """Whether some seed survives, wherever that many of ``length`` words are replaced."""
         seeds = [
-            {start + at for at in mask} for mask in self.offsets for start in range(length - mask[-1])
+            {start + at for at in mask}
+            for mask in self.offsets
+            for start in range(length - mask[-1])
         ]
         replaced = combinations(range(length), substitutions)
         return all(any(seed.isdisjoint(places) for seed in seeds) for places in replaced)
 
     def matches_needed(self) -> Iterator[int]:
         """The equal words that a window needs, for each length from ``min_words`` to ``window``."""
-        if not (self.is_lossless(self.window, self.substitutions) and self.is_lossless(self.min_words, 0)):
+        promises = (self.window, self.substitutions), (self.min_words, 0)
+        if not all(self.is_lossless(*promise) for promise in promises):
             raise ValueError(f"the masks would miss some overlaps: {self}")
         for length in range(self.min_words, self.window + 1):
             allowed = range(self.substitutions * length // self.window + 1)
@@ -128,7 +131,7 @@ def benchmark_overlaps(
     overlap: Overlap = Overlap(),
     max_filter_bytes: int = 32 * 1024 * 1024,
 ) -> DataFrame:
-    """A row for each document (``ROW_KEY``) and each item (``item_id``, ``text``) that leaks into it.
+    """A row per document (``ROW_KEY``) and item (``item_id``, ``text``) that leaks into it.
 
     ``matched_words`` counts the equal words of their best alignment, out of ``item_words``. Case
     and ASCII punctuation are ignored. A window may reach past either end of the document, where
@@ -151,7 +154,9 @@ def benchmark_overlaps(
         .withColumn("item", F.monotonically_increasing_id())
     )
     item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("position", "in_item")
-    cells = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, max_filter_bytes))
+    cells = documents.sparkSession.sparkContext.broadcast(
+        _bloom_filter(item_seeds, max_filter_bytes)
+    )
 
     def seed_documents(part: pa.RecordBatch) -> list:
         words = _words(part["text"])
@@ -203,7 +208,7 @@ def contamination(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         F.max("matched_words").alias("matched_words"),
     )
-    rows = keyed_texts(documents).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    rows = keyed_texts(documents).select(*ROW_KEY).toDF("id", "hash")
     same_row = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     return rows.join(leaks, same_row, "left").select(
         F.col("id").alias("doc_id"),

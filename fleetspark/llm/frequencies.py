@@ -101,7 +101,9 @@ def map_with_frequencies(
         return rows.repartitionById(parts, F.col(part)).groupBy(part)
 
     def count(shard: pa.Table) -> pa.Table:
-        codes = np.concatenate([_codes(hashes_of(part), parts) for part in slices(shard.to_batches())])
+        codes = np.concatenate(
+            [_codes(hashes_of(part), parts) for part in slices(shard.to_batches())]
+        )
         codes.sort()
         starts = run_starts(codes)
         sender = np.full(len(starts), shard["shard"][0].as_py(), dtype=np.int32)

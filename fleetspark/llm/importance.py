@@ -81,7 +81,9 @@ def importance_weights(documents: DataFrame, log_ratios: np.ndarray) -> DataFram
 
     def weigh(part: pa.RecordBatch) -> list:
         kinds = _features(part["text"], len(log_ratios))
-        weights = sum(np.bincount(kind.owners, log_ratios[kind.values], len(part)) for kind in kinds)
+        weights = sum(
+            np.bincount(kind.owners, log_ratios[kind.values], len(part)) for kind in kinds
+        )
         return [part["doc_id"], part["text_hash"], sum(kind.counts for kind in kinds), weights]
 
     return map_texts(keyed_texts(documents), weigh, _WEIGHTS)

@@ -26,7 +26,8 @@ from fleetspark.operators.components import component_roots
 from fleetspark.operators.keyed import lookup
 
 _SETS = (
-    "doc_id long, size long, shared array<long>, prefix_length int, set_key binary, group_key binary"
+    "doc_id long, size long, shared array<long>, prefix_length int, "
+    "set_key binary, group_key binary"
 )
 
 
@@ -114,7 +115,9 @@ def _hub_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
         .union(groups.select("leader", "leader"))
         .distinct()
     )
-    led = lookup(members.select("member", "group_key"), groups.select("group_key", "leader"), "group_key")
+    led = lookup(
+        members.select("member", "group_key"), groups.select("group_key", "leader"), "group_key"
+    )
     pairs = led.join(partners, "leader").select(F.col("member").alias("one"), "other")
     return pairs.where(F.col("one") != F.col("other"))
 
@@ -175,12 +178,14 @@ def _unconnected_pairs(
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The ids of the pairs of members whose sets are similar enough."""
     for side, name in (("one", "a"), ("other", "b")):
-        sets = members.select(F.col("member").alias(side), F.struct("doc_id", "size", "shared").alias(name))
+        sets = members.select(
+            F.col("member").alias(side), F.struct("doc_id", "size", "shared").alias(name)
+        )
         pairs = pairs.join(sets, side)
     part, whole = threshold.as_integer_ratio()
     overlap = F.size(F.array_intersect("a.shared", "b.shared")).cast("long")
     similar = overlap * (part + whole) >= (F.col("a.size") + F.col("b.size")) * part
-    return pairs.where(similar).select(F.col("a.doc_id").alias("node"), F.col("b.doc_id").alias("root"))
+    return pairs.where(similar).select("a.doc_id", "b.doc_id").toDF("node", "root")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

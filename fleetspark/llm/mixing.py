@@ -166,7 +166,9 @@ def mix_sources(
     last_epoch = _floor_ratio(needed - 1, source_size)
     epochs = F.sequence("epoch", F.least(F.col("epoch") + _EPOCHS_AT_ONCE - 1, last_epoch))
     begin = F.col("epoch") * source_size + F.col("origin")
-    blocks = F.sequence(*(_floor_ratio(at, block_size) for at in (begin, begin + F.col("size") - 1)))
+    blocks = F.sequence(
+        *(_floor_ratio(at, block_size) for at in (begin, begin + F.col("size") - 1))
+    )
     pieces = (
         laid_out.where(needed > 0)
         # A tiny source is repeated very often, so its epochs are dealt out before they unfold.
@@ -196,8 +198,10 @@ def mix_sources(
 
 
 def with_piece_texts(pieces: DataFrame, documents: DataFrame, end_mark: str = "\n") -> DataFrame:
-    """Add the ``text`` of each piece of a mixture. ``end_mark`` is the character after a document."""
+    """Add each piece's ``text`` to a mixture. ``end_mark`` is the character after a document."""
     texts = keyed_texts(documents).dropDuplicates(list(ROW_KEY)).toDF("id", "text", "hash")
     same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    piece = F.concat("text", F.lit(end_mark)).substr(F.col("start") + 1, F.col("end") - F.col("start"))
+    piece = F.concat("text", F.lit(end_mark)).substr(
+        F.col("start") + 1, F.col("end") - F.col("start")
+    )
     return pieces.join(texts, same_row).select(*pieces.columns, piece.alias("text"))

@@ -55,7 +55,8 @@ WITH RECURSIVE split AS (
   FROM documents),
 shingles AS (
   SELECT DISTINCT doc_id, unnest(list_transform(
-    range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+    range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+  )) AS shingle
   FROM split WHERE len(words) > 0),
 sizes AS (
   SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),

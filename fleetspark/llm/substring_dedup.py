@@ -95,7 +95,9 @@ def _rows(column: pa.ListArray) -> Iterator[list[np.ndarray]]:
 def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.ListArray:
     """The reverse of :func:`_rows`, for whole numbers."""
     none = np.zeros(0, dtype=np.int64)
-    fields = {name: np.concatenate([none, *(row[at] for row in rows)]) for at, name in enumerate(names)}
+    fields = {
+        name: np.concatenate([none, *(row[at] for row in rows)]) for at, name in enumerate(names)
+    }
     return lists(bounds_of([len(row[0]) for row in rows]), structs(**fields))
 
 
@@ -104,8 +106,10 @@ def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) ->
     windows = []
     for trees in rule.trees(part["text"]):
         (left, right), centre, signature = trees.extents(), trees.centres, trees.signatures.values
-        first, last = np.maximum(left, centre - rule.width + 1), np.minimum(centre, right - rule.width + 1)
-        windows.append(np.stack((signature.view(np.int64), first, last, centre))[:, frequency(signature) > 1])
+        first = np.maximum(left, centre - rule.width + 1)
+        last = np.minimum(centre, right - rule.width + 1)
+        shared = frequency(signature) > 1
+        windows.append(np.stack((signature.view(np.int64), first, last, centre))[:, shared])
     tokens, windows = trees.tokens, np.concatenate(windows, axis=1)
     signature, first, last, centre = windows[:, np.argsort(windows[1], kind="stable")]
 
@@ -178,7 +182,7 @@ def _verify(
 
 
 def _decided_spans(stretches: DataFrame, rule: Resemblance) -> DataFrame:
-    """Intervals of spans of a ``stretch`` that repeat ``source_id`` or, if that is null, are new."""
+    """Intervals of spans of a ``stretch`` that repeat ``source_id``, or are new without one."""
 
     @F.arrow_udf("array<struct<first: long, last: long>>")
     def verify(matches: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -339,6 +343,8 @@ def repeated_passages(
         .agg(F.array_sort(F.collect_set(words)).alias("repeats"))
     )
     marked = with_findings(
-        texts_of(documents), repeats, lambda rows, found: rows.withColumn("repeats", found["repeats"])
+        texts_of(documents),
+        repeats,
+        lambda rows, found: rows.withColumn("repeats", found["repeats"]),
     )
     return map_texts(marked, _cut_out, _RESULT)

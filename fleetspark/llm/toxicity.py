@@ -100,7 +100,9 @@ def _count_features(part: pa.RecordBatch) -> list:
     return [hashes[starts].view(np.int64), holders, np.add.reduceat(toxic.astype(int), starts)]
 
 
-def _candidate_cues(examples: DataFrame, rate: float, min_evidence: float, limit: int) -> np.ndarray:
+def _candidate_cues(
+    examples: DataFrame, rate: float, min_evidence: float, limit: int
+) -> np.ndarray:
     """The features whose documents are toxic most clearly more often than at the usual rate."""
     docs, toxic = F.col("docs"), F.col("toxic")
 
@@ -109,7 +111,9 @@ def _candidate_cues(examples: DataFrame, rate: float, min_evidence: float, limit
 
     evidence = surprise(toxic, docs * rate) + surprise(docs - toxic, docs * (1 - rate))
     chosen = (
-        map_texts(examples.select("text", "toxic"), _count_features, "cue long, docs long, toxic long")
+        map_texts(
+            examples.select("text", "toxic"), _count_features, "cue long, docs long, toxic long"
+        )
         .groupBy("cue")
         .agg(F.sum(docs).alias("docs"), F.sum(toxic).alias("toxic"))
         .where((toxic > docs * (1 + rate) / 2) & (evidence >= min_evidence))
@@ -127,7 +131,8 @@ def _training_bags(examples: DataFrame, cues: np.ndarray, max_entries: int) -> p
         sentence, cue = sentences.find(HashIndex(cues))
         within_text = sentence - sentences.bounds[sentences.owners[sentence]]
         entries = structs(sentence=within_text, cue=cue)
-        return [part["draw"], part["toxic"], lists(np.searchsorted(sentence, sentences.bounds), entries)]
+        bounds = np.searchsorted(sentence, sentences.bounds)
+        return [part["draw"], part["toxic"], lists(bounds, entries)]
 
     bags = stored(map_texts(examples, reduce, _BAGS))
     entries = F.size("cues").cast("long") + 1

@@ -35,7 +35,9 @@ class Prose(random.Random):
     """A source of random words."""
 
     def words(self, count):
-        return ["".join(self.choices("abcdeéfghiklmnoß", k=self.randint(3, 11))) for _ in range(count)]
+        return [
+            "".join(self.choices("abcdeéfghiklmnoß", k=self.randint(3, 11))) for _ in range(count)
+        ]
 
     def text(self, count):
         return " ".join(self.words(count))

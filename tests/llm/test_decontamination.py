@@ -14,7 +14,10 @@ def leaks(item, words):
     width = min(len(item), 16)
     needed = dict(enumerate(Overlap().matches_needed(), 8))[width]
     for shift in range(-len(item), len(words)):
-        equal = [0 <= at + shift < len(words) and words[at + shift] == word for at, word in enumerate(item)]
+        equal = [
+            0 <= at + shift < len(words) and words[at + shift] == word
+            for at, word in enumerate(item)
+        ]
         if any(sum(equal[at : at + width]) >= needed for at in range(len(item) - width + 1)):
             return True
     return False
@@ -39,11 +42,17 @@ def test_odd_rows(spark):
     prose = Prose(10)
     item, nameless = prose.words(24), prose.text(20)
     text = " ".join(item)
-    benchmark = frame(spark, BENCHMARK, [(1, text), (1, text), (2, None), (3, ""), (None, nameless)])
+    benchmark = frame(
+        spark, BENCHMARK, [(1, text), (1, text), (2, None), (3, ""), (None, nameless)]
+    )
     # No six words in a row are left, and case and punctuation differ.
-    disguised = ",\n".join(word.replace("é", "É") if at % 6 else "x" for at, word in enumerate(item))
+    disguised = ",\n".join(
+        word.replace("é", "É") if at % 6 else "x" for at, word in enumerate(item)
+    )
     clean = [*enumerate(ODD_TEXTS), (20, "shares an id")]
-    dirty = [(20, disguised), (20, disguised), (None, f"{prose.text(60_000)} {text}"), (21, nameless)]
+    dirty = [
+        (20, disguised), (20, disguised), (None, f"{prose.text(60_000)} {text}"), (21, nameless)
+    ]
     table = documents(spark, clean + dirty)
     assert_rows(
         contamination(table, benchmark),
@@ -55,7 +64,9 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     text = Prose(11).text(20)
-    assert_rows(contamination(numbered(spark, [text]), frame(spark, BENCHMARK, [])), [(0, False, [], 0)])
+    assert_rows(
+        contamination(numbered(spark, [text]), frame(spark, BENCHMARK, [])), [(0, False, [], 0)]
+    )
     assert_rows(contamination(documents(spark, []), frame(spark, BENCHMARK, [(0, text)])), [])
 
 

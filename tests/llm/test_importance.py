@@ -22,7 +22,9 @@ def test_weights_are_the_likelihood_ratio_of_the_two_models(spark):
     raw = [*target, "buy$$$ now!!! buy", "the dog sat"]
     buckets, prior = 100_003, 0.001
     ratios = fit_log_ratios(numbered(spark, target), numbered(spark, raw), buckets, prior)
-    in_target, in_raw = (Counter(f for text in texts for f in features(text)) for texts in (target, raw))
+    in_target, in_raw = (
+        Counter(f for text in texts for f in features(text)) for texts in (target, raw)
+    )
 
     def log_ratio(feature):
         q = (in_raw[feature] + 1) / (in_raw.total() + buckets)
@@ -30,8 +32,13 @@ def test_weights_are_the_likelihood_ratio_of_the_two_models(spark):
         return math.log(p / q)
 
     assert_rows(
-        importance_resample(numbered(spark, raw), ratios, 0.5).select("doc_id", "n_features", "log_weight"),
-        [(n, len(features(text)), sum(map(log_ratio, features(text)))) for n, text in enumerate(raw)],
+        importance_resample(numbered(spark, raw), ratios, 0.5).select(
+            "doc_id", "n_features", "log_weight"
+        ),
+        [
+            (n, len(features(text)), sum(map(log_ratio, features(text))))
+            for n, text in enumerate(raw)
+        ],
     )
 
 
@@ -40,7 +47,9 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     table = numbered(spark, ["light", "heavy one"] * 10_000)
     rows = importance_resample(table, np.full(16, math.log(2)), 0.05).orderBy("rank").collect()
     assert [row["rank"] for row in rows] == list(range(1, 20_001))
-    assert [row.sample_key for row in rows] == sorted((row.sample_key for row in rows), reverse=True)
+    assert [row.sample_key for row in rows] == sorted(
+        (row.sample_key for row in rows), reverse=True
+    )
     assert [row.selected for row in rows] == [True] * 1000 + [False] * 19_000
     assert np.mean([row.doc_id % 2 for row in rows[:1000]]) == pytest.approx(0.8, abs=0.04)
 
@@ -66,7 +75,9 @@ def test_odd_rows_and_an_empty_target(spark):
     assert not ratios.any()
     rows = importance_resample(table, ratios, 0.5).orderBy("rank").collect()
     assert Counter(row.doc_id for row in rows if row.selected) == Counter([4, 4, 5, 6, None])
-    assert [(row.doc_id, row.sample_key) for row in rows[5:]] == [(n, None) for n in (0, 1, 2, 3, None)]
+    assert [(row.doc_id, row.sample_key) for row in rows[5:]] == [
+        (n, None) for n in (0, 1, 2, 3, None)
+    ]
 
 
 def test_an_empty_table(spark):

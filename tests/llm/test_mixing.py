@@ -18,7 +18,9 @@ def earliest_deadline_first(weights, slots):
     served = Counter()
     for slot in range(slots):
         released = (name for name in weights if math.floor(served[name] / weights[name]) <= slot)
-        chosen = min(released, key=lambda name: (math.ceil((served[name] + 1) / weights[name]), name))
+        chosen = min(
+            released, key=lambda name: (math.ceil((served[name] + 1) / weights[name]), name)
+        )
         served[chosen] += 1
         assert all(abs(served[name] - weights[name] * (slot + 1)) < 1 for name in weights)
         yield chosen
@@ -60,7 +62,9 @@ def test_stopping_at_the_first_empty_source_repeats_nothing(spark, rows):
     pieces = mix_sources(documents(spark, rows), WEIGHTS, block_size=100, until="first").collect()
     sources = blocks_of(pieces, 100)
     assert {piece.epoch for piece in pieces} == {0}
-    assert sources.count("a") == sum(len(text) + 1 for _, text, source in rows if source == "a") // 100
+    assert sources.count("a") == sum(
+        len(text) + 1 for _, text, source in rows if source == "a"
+    ) // 100
 
 
 def test_odd_rows_with_tempered_weights(spark):
@@ -72,7 +76,9 @@ def test_odd_rows_with_tempered_weights(spark):
     streams = dict.fromkeys(("odd", None, "tiny"), "")
     for piece in sorted(pieces, key=lambda p: p[:2]):
         streams[piece.source] += piece.text
-    assert streams[None] == ("no id\n" * 4000)[:4000] and streams["tiny"].startswith("twice\n" * 600)
+    assert streams[None] == (
+        "no id\n" * 4000
+    )[:4000] and streams["tiny"].startswith("twice\n" * 600)
     assert all(f"{text or ''}\n" in streams["odd"] for text in ODD_TEXTS)
     weights = {piece.source: piece.weight for piece in pieces}
     assert weights == pytest.approx({"odd": 0.989, None: 0.004, "tiny": 0.006}, abs=1e-3)

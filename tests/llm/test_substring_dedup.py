@@ -26,7 +26,10 @@ def test_exact_repeats_are_all_found_and_fresh_words_stay(spark):
     pieces = [passage[at : at + 24] for passage in passages for at in range(0, len(passage), 12)]
     texts = [sum(prose.sample(pieces, 6), []) for _ in range(60)]
     hosts = range(len(texts), len(texts) + 5 * len(passages))
-    texts += [prose.words(prose.randint(0, 70)) + p + prose.words(prose.randint(0, 70)) for p in 5 * passages]
+    texts += [
+        prose.words(prose.randint(0, 70)) + p + prose.words(prose.randint(0, 70))
+        for p in 5 * passages
+    ]
     texts = [*map(" ".join, texts)]
 
     result = by_id(repeated_passages(numbered(spark, texts), shard_bytes=12_000))
@@ -46,8 +49,12 @@ def test_near_repeats_are_found_and_distant_ones_are_not(spark):
     originals = [prose.words(70) for _ in range(60)]
     edits = [prose.words(1), [], prose.words(2)]
     near = [words[:35] + edits[n % 3] + words[36:] for n, words in enumerate(originals)]
-    distant = [[word if at % 12 else "other" for at, word in enumerate(words)] for words in originals]
-    texts = [" ".join(prose.words(20) + words + prose.words(20)) for words in originals + near + distant]
+    distant = [
+        [word if at % 12 else "other" for at, word in enumerate(words)] for words in originals
+    ]
+    texts = [
+        " ".join(prose.words(20) + words + prose.words(20)) for words in originals + near + distant
+    ]
     result = by_id(repeated_passages(numbered(spark, texts)))
     found = {doc_id: row for doc_id, row in result.items() if row.passages}
     assert len(found) >= 57 and found.keys() <= set(range(60, 120))
@@ -64,7 +71,9 @@ def test_odd_rows(spark):
     copy = f"😀 {passage.replace('a', 'A')}\nend"
     rows += [(21, copy), (21, copy), (31, long_text), (41, echo)]
     cut = 2 * [(21, 62, 60, [(2, 2 + len(passage), 20)], "😀 \nend")]
-    cut += [(31, 40_000, 40_000, [(0, len(long_text), 30)], ""), (41, 3000, 3000, [(0, 8999, 40)], " ")]
+    cut += [
+        (31, 40_000, 40_000, [(0, len(long_text), 30)], ""), (41, 3000, 3000, [(0, 8999, 40)], " ")
+    ]
     result = repeated_passages(documents(spark, rows)).collect()
     plain = [(*row[:3], [*map(tuple, row.passages)], row.text) for row in result]
     assert sorted(plain, key=repr) == sorted(whole + cut, key=repr)

@@ -26,7 +26,9 @@ def vocabulary(name):
 def length_of():
     entries = map(bytes.split, vocabulary("byte_bpe_50k.tiktoken").read_bytes().splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
-    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
@@ -59,7 +61,9 @@ def test_the_histogram_answers_as_the_documents_do(spark, length_of):
 def test_other_kinds_of_vocabulary(spark, length_of):
     texts = ["Plain words, naïve 😀 <|endoftext|>\n\n  done", "", None]
     table = numbered(spark, texts).coalesce(1)
-    assert_rows(token_lengths(table, vocabulary("byte_bpe_50k.json")), [(length_of(t),) for t in texts])
+    assert_rows(
+        token_lengths(table, vocabulary("byte_bpe_50k.json")), [(length_of(t),) for t in texts]
+    )
     model = str(vocabulary("piece_bpe_32k.model"))
     pieces = SentencePieceProcessor(model_file=model)
     assert_rows(token_lengths(table, model), [(len(pieces.encode(text or "")),) for text in texts])

@@ -31,7 +31,9 @@ def model(spark):
     texts, offending = zip(*labelled_texts(1, 400))
     labels = [(n, int(bool(sentence))) for n, sentence in enumerate(offending)]
     labels += [(0, 1), (4, 0), (1, None), (None, 1), (2, -1), (9999, 1)]
-    return train_toxicity(numbered(spark, [*texts, None]), frame(spark, LABELS, labels), max_entries=600)
+    return train_toxicity(
+        numbered(spark, [*texts, None]), frame(spark, LABELS, labels), max_entries=600
+    )
 
 
 def test_document_labels_teach_which_sentence_offends(spark, model):
@@ -45,7 +47,9 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
 def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     doubtful = model._replace(weights=model.weights / 4)
     row = score_toxicity(numbered(spark, ["Zorvak. Fine 1.5 words? wyxxy"]), doubtful, 0).first()
-    assert row.n_sentences == 3 and [span.score > 0 for span in row.offending] == [True, False, True]
+    assert row.n_sentences == 3 and [
+        span.score > 0 for span in row.offending
+    ] == [True, False, True]
     harmless = math.prod(1 - span.score for span in row.offending) * (1 - model.background)
     assert row.score == pytest.approx(1 - harmless)
 
@@ -61,7 +65,9 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark):
     untaught = train_toxicity(documents(spark, []), frame(spark, LABELS, []))
-    assert score_toxicity(numbered(spark, ["zorvak"]), untaught).first().score == pytest.approx(0.5, abs=0.01)
+    assert score_toxicity(
+        numbered(spark, ["zorvak"]), untaught
+    ).first().score == pytest.approx(0.5, abs=0.01)
     assert_rows(score_toxicity(documents(spark, []), untaught), [])
 
 
@@ -69,6 +75,10 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(200)]
     texts = [text + " Marked." * held_out[n] for n, (text, _) in enumerate(labelled_texts(3, 200))]
     write_file(tmp_path / "documents.parquet", "doc_id long, text string", enumerate(texts))
-    write_file(tmp_path / "labels.parquet", LABELS, [(n, int(n % 4 == 0 or held_out[n])) for n in range(200)])
+    write_file(
+        tmp_path / "labels.parquet",
+        LABELS,
+        [(n, int(n % 4 == 0 or held_out[n])) for n in range(200)],
+    )
     result = toxicity(spark, str(tmp_path)).select("doc_id", "held_out", "predicted")
     assert_rows(result, [(n, held_out[n], int(n % 4 == 0)) for n in range(200)])

@@ -27,7 +27,9 @@ def test_hashes_are_equal_exactly_where_words_are(texts):
     assert [texts[row][start:end] for row, start, end in zip(hashes.owners, starts, ends)] == plain
 
 
-@given(st.lists(st.lists(st.integers(0, 30), max_size=80), min_size=1, max_size=4), st.integers(2, 12))
+@given(
+    st.lists(st.lists(st.integers(0, 30), max_size=80), min_size=1, max_size=4), st.integers(2, 12)
+)
 @settings(deadline=None)
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(texts, width):
     values = mix(np.array([token for text in texts for token in text], dtype=np.uint64))
@@ -58,7 +60,9 @@ def test_frequencies_count_the_documents_of_all_shards(spark):
         return [" ".join(part["text"].to_pylist()).split(), frequency(hashes(part))]
 
     rows = texts_of(numbered(spark, texts))
-    found = map_with_frequencies(rows, hashes, report, "word string, holders long", shard_bytes=1500)
+    found = map_with_frequencies(
+        rows, hashes, report, "word string, holders long", shard_bytes=1500
+    )
     assert set(map(tuple, found.collect())) == set(Counter(" ".join(texts).split()).items())
 
 
