@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents. Each reads what the one before it wrote."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
