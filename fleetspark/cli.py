@@ -26,11 +26,15 @@ from fleetspark.plans import (
     storage,
     streams,
     transfer,
+    views,
 )
-from fleetspark.plans.views import run_sql
 from fleetspark.session import build_session
+from fleetspark.sources.store import Store
 
-_PLANS = (maps, fleet, storage, ingest, transfer, availability, sensors, scoring, learning, streams)
+_PLANS = (
+    *(maps, views, fleet, storage, ingest, transfer),
+    *(availability, sensors, scoring, learning, streams),
+)
 
 
 def _functions(module: ModuleType) -> dict[str, Callable]:
@@ -48,9 +52,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: job for module in _PLANS for name, job in _functions(module).items()}
 
 
-def commands() -> dict[str, Callable[..., DataFrame | StreamingQuery]]:
-    """The jobs, the streams that run until they are stopped, and free SQL."""
-    return jobs() | _functions(live) | {"run_sql": run_sql}
+def dead_folders(spark: SparkSession, data_dir: str) -> None:
+    """Print the superseded folders of a target, given as the data folder. They may be removed."""
+    for folder in Store(spark, data_dir).dead_folders():
+        print(folder)
+
+
+def commands() -> dict[str, Callable[..., DataFrame | StreamingQuery | None]]:
+    """The jobs, the streams that run until they are stopped, and upkeep."""
+    others = {"run_sql": views.named_subquery, "dead_folders": dead_folders}
+    return jobs() | _functions(live) | others
 
 
 def moment(text: str) -> datetime:
@@ -107,5 +118,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         outcome.awaitTermination()
     elif save:
         outcome.write.parquet(save)
-    else:
+    elif outcome is not None:
         outcome.show(show, truncate=False)

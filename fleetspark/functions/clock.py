@@ -1,6 +1,6 @@
 """Time arithmetic. It works on UTC instants, so the session's time zone plays no part."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,13 +24,21 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def moment(as_of: datetime | None) -> datetime:
+    """The given moment, or the present."""
+    if as_of is not None and as_of.tzinfo is None:
+        raise ValueError(f"{as_of} needs a time zone")
+    return as_of or datetime.now(UTC)
+
+
+def epoch_micros(time: datetime) -> int:
+    """Microseconds since the epoch."""
+    return micros(moment(time) - datetime(1970, 1, 1, tzinfo=UTC))
+
+
 def instant(as_of: datetime | None) -> Column:
     """The given moment, or the time at which the query runs."""
-    if as_of is None:
-        return F.current_timestamp()
-    if as_of.tzinfo is None:
-        raise ValueError(f"{as_of} needs a time zone")
-    return F.lit(as_of)
+    return F.current_timestamp() if as_of is None else F.lit(moment(as_of))
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:

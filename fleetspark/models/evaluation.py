@@ -1,4 +1,4 @@
-"""Measuring stored models against inspections, against each other and against their inputs."""
+"""Measuring models against inspections, against each other and against their inputs."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import constant, finite, record
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert, marker_style, predicted_class
-from fleetspark.models.forest import Forest
+from fleetspark.models.base import Model
 from fleetspark.operators.ordering import Blocks
 from fleetspark.schemas import FEATURES
 from fleetspark.sources.scratch import materialize
 from fleetspark.sources.tables import small_table
 
+_BANDS = 4096
+
 
 def labelled(cases: DataFrame) -> DataFrame:
     """The inspections labelled sound or failed, with NaN and infinities as null."""
@@ -25,12 +27,9 @@ def _total(value: Column | str, where: Column) -> Column:
     return F.coalesce(F.sum(F.when(where, value)), F.lit(0))
 
 
-def _outcomes(cases: DataFrame, forests: Sequence[Forest]) -> DataFrame:
-    """``failed`` and ``sound`` cases per ``model`` number and failure ``probability``.
-
-    A forest gives few distinct probabilities, so this table does not grow with the cases.
-    """
-    scores = F.array(*(forest.probability() for forest in forests)).cast("array<double>")
+def _outcomes(cases: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """``failed`` and ``sound`` cases per ``model`` number and failure ``probability``."""
+    scores = F.array(*(model.probability() for model in models)).cast("array<double>")
     each = F.posexplode(scores).alias("model", "probability")
     return (
         cases.select("failure", each)
@@ -39,33 +38,48 @@ def _outcomes(cases: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     )
 
 
-def evaluate(cases: DataFrame, forests: Sequence[Forest]) -> DataFrame:
+def evaluate(cases: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Confusion matrix, Brier score and exact area under the ROC curve of each model."""
     probability, failed, sound = F.col("probability"), F.col("failed"), F.col("sound")
     positive = predicted_class(probability) == 1
-    sound_up_to = F.sum(sound).over(Window.partitionBy("model").orderBy(probability))
-    outcomes = _outcomes(cases, forests).withColumn("outranked", sound_up_to - sound / 2)
     squared_error = failed * (1 - probability) ** 2 + sound * probability**2
-    names = [(number, forest.name) for number, forest in enumerate(forests)]
+    counts = {
+        "true_positives": _total(failed, positive),
+        "false_positives": _total(sound, positive),
+        "false_negatives": _total(failed, ~positive),
+        "true_negatives": _total(sound, ~positive),
+    }
+    # Failed cases outrank sound ones within their band of probabilities, and those of lower bands.
+    band = Window.partitionBy("model", "band").orderBy(probability)
+    in_band = F.sum(sound).over(band) - sound / 2
+    below_band = F.sum(sound).over(Window.partitionBy("model").orderBy("band")) - sound
+    bands = (
+        _outcomes(cases, models)
+        .withColumn("band", F.floor(probability * _BANDS))
+        .withColumn("wins", failed * in_band)
+        .groupBy("model", "band")
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            *(F.sum(name).alias(name) for name in ("failed", "sound", "wins")),
+            F.sum(squared_error).alias("squared_error"),
+        )
+        .withColumn("wins", F.col("wins") + failed.cast("double") * below_band)
+    )
+    names = [(number, model.name) for number, model in enumerate(models)]
     return (
         small_table(cases.sparkSession, names, "model int, model_name string")
-        .join(outcomes, "model", "left")
+        .join(bands, "model", "left")
         .groupBy("model_name")
         .agg(
-            _total(failed, positive).alias("true_positives"),
-            _total(sound, positive).alias("false_positives"),
-            _total(failed, ~positive).alias("false_negatives"),
-            _total(sound, ~positive).alias("true_negatives"),
-            F.try_divide(F.sum(squared_error), F.sum(failed + sound)).alias("brier"),
-            F.try_divide(
-                F.sum(failed * F.col("outranked")), F.sum(failed).cast("double") * F.sum(sound)
-            ).alias("auc"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            F.try_divide(F.sum("squared_error"), F.sum(failed + sound)).alias("brier"),
+            F.try_divide(F.sum("wins"), F.sum(failed).cast("double") * F.sum(sound)).alias("auc"),
         )
     )
 
 
 def threshold_curve(
-    cases: DataFrame, forest: Forest, percents: Iterable[int] = range(50, 101, 5)
+    cases: DataFrame, model: Model, percents: Iterable[int] = range(50, 101, 5)
 ) -> DataFrame:
     """Alerts raised, and failures caught and missed, at each confidence threshold."""
 
@@ -79,7 +93,7 @@ def threshold_curve(
         )
 
     return (
-        _outcomes(cases, [forest])
+        _outcomes(cases, [model])
         .agg(F.array(*map(at, percents)).alias("curve"))
         .select(F.inline("curve"))
         .withColumn("alert_precision", F.try_divide("caught", "alerts"))
@@ -88,7 +102,7 @@ def threshold_curve(
 
 
 def compare(
-    readings: DataFrame, old: Forest, new: Forest, threshold: float = ALERT_THRESHOLD
+    readings: DataFrame, old: Model, new: Model, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """How many markers get each pair of colours under two models, and how far scores move."""
     both = record(old=old.probability(), new=new.probability())
@@ -104,12 +118,12 @@ def compare(
     )
 
 
-def input_coverage(readings: DataFrame, forests: Sequence[Forest]) -> DataFrame:
+def input_coverage(readings: DataFrame, models: Sequence[Model]) -> DataFrame:
     """For each feature that a model tests, how many readings need it filled in."""
     inputs = [
-        {"model_name": forest.name, "feature": feature, "splits": splits}
-        for forest in forests
-        for feature, splits in forest.splits().items()
+        {"model_name": model.name, "feature": feature, "splits": splits}
+        for model in models
+        for feature, splits in model.splits().items()
     ]
     present = F.map_from_arrays(F.lit(list(FEATURES)), F.array(*map(F.count, FEATURES)))
     each = constant(inputs, "array<struct<model_name: string, feature: string, splits: bigint>>")

@@ -6,10 +6,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import constant, once
+from fleetspark.models.base import Model
 
 # A model does not grow with the data, and it is sent to every task; this bounds its size.
 MAX_NODES = 1_000_000
@@ -29,7 +30,7 @@ class Node(NamedTuple):
     failure_share: float
 
 
-class Forest:
+class Forest(Model):
     """Binary trees whose leaves hold a share of failures. Inputs are bound by column name.
 
     The trees are walked with NumPy over Arrow batches, one level for all rows at a time. As a
@@ -37,9 +38,8 @@ class Forest:
     """
 
     def __init__(self, name: str, nodes: Sequence[Node]):
-        self.name = name
-        self._nodes = nodes
-        self.features = sorted(self.splits())
+        self._nodes = nodes = sorted(nodes)
+        super().__init__(name)
         place = {node.node_id: index for index, node in enumerate(nodes)}
         self._roots = sorted({place[node.root_id] for node in nodes})
         self._shares = np.array([node.failure_share for node in nodes])
@@ -90,27 +90,8 @@ class Forest:
 
         return walk
 
-    def _inputs(self) -> list[Column | str]:
-        # A forest of bare leaves tests nothing, but a UDF needs an input to count rows by.
-        return self.features or [F.lit(0.0)]
-
-    def score(self, rows: DataFrame, output: str = "failure_probability") -> DataFrame:
-        """Add the failure probability: the mean share of the leaves that a row reaches."""
-        return rows.select("*", once(self.probability()).alias(output))
-
-    def probability(self) -> Column:
-        """The failure probability as an expression."""
-        return F.arrow_udf(self._mean_over_trees(self._shares), "double")(*self._inputs())
-
-    def register(self, spark: SparkSession) -> None:
-        """Let SQL ask for the failure probability by the model's name, as ``name(struct(*))``."""
-        walk, features = self._mean_over_trees(self._shares), self.features
-
-        def from_row(rows: pa.Array) -> pa.Array:
-            inputs = [rows.field(name) for name in features] or [pa.nulls(len(rows))]
-            return walk(*(column.cast(pa.float64()) for column in inputs))
-
-        spark.udf.register(self.name, F.arrow_udf(from_row, "double"))
+    def _function(self) -> Callable[..., pa.Array]:
+        return self._mean_over_trees(self._shares)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Expand each row to its tested features, with ``feature_value`` and ``contribution``.
@@ -144,12 +125,20 @@ class Forest:
         )
 
 
-def load_forests(nodes: DataFrame, *names: str) -> list[Forest]:
+class BoostedTrees(Forest):
+    """Trees whose mean is half the log odds of failure. Contributions are in those units."""
+
+    def _function(self) -> Callable[..., pa.Array]:
+        walk = super()._function()
+        return lambda *inputs: pa.array((1 + np.tanh(walk(*inputs).to_numpy())) / 2)
+
+
+def load_forests(nodes: DataFrame, *names: str, max_nodes: int = MAX_NODES) -> list[Forest]:
     """The named models from a table of nodes, in that order; without names, all of them."""
     wanted = nodes.where(F.col("model_name").isin(*names)) if names else nodes
-    rows = wanted.select("model_name", *Node._fields).take(MAX_NODES + 1)
-    if len(rows) > MAX_NODES:
-        raise ValueError(f"the models have more than {MAX_NODES} nodes; load fewer at a time")
+    rows = wanted.select("model_name", *Node._fields).take(max_nodes + 1)
+    if len(rows) > max_nodes:
+        raise ValueError(f"the models have more than {max_nodes} nodes; load fewer at a time")
     by_name: dict[str, list[Node]] = {}
     for name, *node in rows:
         by_name.setdefault(name, []).append(Node(*node))

@@ -5,7 +5,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import count, product
 from statistics import fmean
 
 from py4j.protocol import Py4JJavaError
@@ -17,18 +17,8 @@ from fleetspark.models.training import Candidate, TrainedModel, TrainingSet
 from fleetspark.schemas import FEATURES
 from fleetspark.session import side_by_side
 
-# The settings that the search tries for each family. The first ones represent the family.
+# The settings that the search tries, cheapest family first. The first ones represent a family.
 SEARCH_SPACE = {
-    "random_forest": (
-        {"numTrees": 20, "maxDepth": 6},
-        {"numTrees": 50, "maxDepth": 8},
-        {"numTrees": 30, "maxDepth": 10, "minInstancesPerNode": 10},
-    ),
-    "boosted_trees": (
-        {"maxIter": 8, "maxDepth": 4, "stepSize": 0.3},
-        {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3},
-        {"maxIter": 10, "maxDepth": 5, "stepSize": 0.2},
-    ),
     "decision_tree": (
         {"maxDepth": 7, "minInstancesPerNode": 20},
         {"maxDepth": 5, "minInstancesPerNode": 20},
@@ -39,22 +29,36 @@ SEARCH_SPACE = {
         {"maxIter": 30, "regParam": 0.1},
         {"maxIter": 30, "regParam": 0.01, "elasticNetParam": 1.0},
     ),
+    "random_forest": (
+        {"numTrees": 20, "maxDepth": 6},
+        {"numTrees": 50, "maxDepth": 8},
+        {"numTrees": 30, "maxDepth": 10, "minInstancesPerNode": 10},
+    ),
+    "boosted_trees": (
+        {"maxIter": 8, "maxDepth": 4, "stepSize": 0.3},
+        {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3},
+        {"maxIter": 10, "maxDepth": 5, "stepSize": 0.2},
+    ),
 }
 SUBSET_SIZES = (4, 6, 8)
 
 
-def fold_of(folds: int) -> Column:
+def fold_of(folds: int, deal: int = 0) -> Column:
     """A case's fold. A machine stays in one, so that no model is tested on a machine it knows."""
-    return F.pmod(F.xxhash64("id_machine"), folds)
+    return F.pmod(F.xxhash64("id_machine", F.lit(deal)), folds)
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A candidate, the model fitted from it and its area under the ROC curve on unseen cases."""
+    """A candidate, the model fitted from it and its area under the ROC curve on unseen cases.
+
+    Only a ``finished`` trial has those. The budget may leave it ``cancelled`` or ``not_started``.
+    """
 
     candidate: Candidate
-    model: TrainedModel
-    auc: float
+    model: TrainedModel | None = None
+    auc: float | None = None
+    status: str = "finished"
 
 
 @dataclass(frozen=True)
@@ -70,17 +74,20 @@ class Split:
         return Trial(candidate, model, model.area_under_roc(self.test))
 
 
-def machine_splits(cases: DataFrame, folds: int, count: int | None = None) -> list[Split]:
-    """Leave out each fold that has cases in turn; with ``count``, only that many of them."""
-    fold = fold_of(folds)
-    filled = sorted(cases.agg(F.collect_set(fold)).first()[0])
-    if len(filled) < 2:
-        raise ValueError("the cases come from too few machines to test on unseen ones")
+def machine_splits(cases: DataFrame, folds: int, wanted: int | None = None) -> list[Split]:
+    """Leave out each fold in turn, or only the ``wanted`` number of them.
+
+    If a fold gets no machine, the machines are dealt again. Fewer machines than folds is an error.
+    """
+    if cases.select("id_machine").distinct().limit(folds).count() < folds:
+        raise ValueError(f"the cases come from too few machines for {folds} folds")
+    deals = (fold_of(folds, deal) for deal in count())
+    fold = next(deal for deal in deals if cases.select(deal).distinct().count() == folds)
 
     def leave_out(number: int) -> Split:
         return Split(TrainingSet(cases.where(fold != number)), cases.where(fold == number))
 
-    return side_by_side(cases.sparkSession, leave_out, filled[:count])
+    return side_by_side(cases.sparkSession, leave_out, range(wanted or folds))
 
 
 def cross_validate(cases: DataFrame, candidates: Sequence[Candidate], folds: int) -> list[float]:
@@ -104,8 +111,9 @@ def rank_sensors(model: TrainedModel) -> dict[str, float]:
 
 
 def best_trial(trials: Iterable[Trial]) -> Trial:
-    """The trial with the highest area; of equals, the earliest with the fewest sensors."""
-    return max(trials, key=lambda trial: (trial.auc, -len(trial.candidate.features)))
+    """The finished trial with the highest area; of equals, the earliest with fewest sensors."""
+    finished = (trial for trial in trials if trial.model)
+    return max(finished, key=lambda trial: (trial.auc, -len(trial.candidate.features)))
 
 
 class Budget:
@@ -123,24 +131,25 @@ class Budget:
     def __exit__(self, *_: object) -> None:
         self._closed.set()
 
-    def _is_spent(self) -> bool:
+    def is_spent(self) -> bool:
+        """Whether the time is up."""
         return time.monotonic() >= self._deadline
 
     def _watch(self) -> None:
         # A fit is a series of jobs, and a single cancellation could fall between two of them.
         while not self._closed.wait(0.1):
-            if self._is_spent():
+            if self.is_spent():
                 self._context.cancelJobsWithTag(self._tag)
 
     def run[Result](self, work: Callable[[], Result]) -> Result | None:
         """The result of the work, or nothing if the budget was spent first."""
-        if self._is_spent():
+        if self.is_spent():
             return None
         self._context.addJobTag(self._tag)
         try:
             return work()
         except (Py4JJavaError, PySparkException):
-            if not self._is_spent():
+            if not self.is_spent():
                 raise
             return None
         finally:
@@ -151,21 +160,22 @@ def search(cases: DataFrame, budget: Budget) -> dict[str, list[Trial]]:
     """Find a good model in three steps: its ``family``, its ``sensors``, then its ``settings``.
 
     Each step varies the best candidate so far, and all are tested on the same quarter of the
-    machines. Only the first fit, a small forest, may outlast the budget, so that there always is
-    a result. Returns the finished trials of each step.
+    machines. Trials run one at a time, cheapest first, so a short budget finishes some of them and
+    does not cut all of them short. Only the first, a single tree, may outlast the budget, so that
+    there always is a result. Returns every planned trial of each step, finished or not.
     """
-    (split,) = machine_splits(cases, folds=4, count=1)
-    families = [Candidate(family, settings[0]) for family, settings in SEARCH_SPACE.items()]
+    (split,) = machine_splits(cases, folds=4, wanted=1)
+    first, *others = (Candidate(family, settings[0]) for family, settings in SEARCH_SPACE.items())
 
-    def attempt(candidate: Candidate) -> Trial | None:
-        if candidate is families[0]:
-            return split.attempt(candidate)
-        return budget.run(lambda: split.attempt(candidate))
+    def attempt(candidate: Candidate) -> Trial:
+        if budget.is_spent():
+            return Trial(candidate, status="not_started")
+        return budget.run(lambda: split.attempt(candidate)) or Trial(candidate, status="cancelled")
 
     def step(candidates: Iterable[Candidate]) -> list[Trial]:
-        return list(filter(None, side_by_side(cases.sparkSession, attempt, candidates)))
+        return list(map(attempt, candidates))
 
-    by_family = step(families)
+    by_family = [split.attempt(first), *step(others)]
     best = best_trial(by_family).candidate
     ranking = tuple(rank_sensors(by_family[0].model))
     by_sensors = step(replace(best, features=ranking[:size]) for size in SUBSET_SIZES)

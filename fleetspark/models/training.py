@@ -1,6 +1,7 @@
 """Fitting failure models with MLlib, and storing them by name."""
 
-import math
+import json
+import statistics
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,7 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import instant
+from fleetspark.models.registry import DESCRIPTION
 from fleetspark.schemas import FEATURES
+from fleetspark.session import cached
+from fleetspark.sources import files
 from fleetspark.sources.store import Store
 
 SEED = 7
@@ -37,8 +41,9 @@ DEFAULT_FOREST = {
     "featureSubsetStrategy": "0.5",
 }
 
-_MIN_CASES_PER_TASK = 5_000
-_MAX_CASES_PER_TASK = 1_000_000
+# Like the seed, this is part of a model's recipe. Allow a partition for each million cases.
+TRAINING_PARTITIONS = 4
+
 # Declaring both classes keeps a probability for failure even if no training case failed.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -57,16 +62,30 @@ class TrainedModel:
     """A fitted pipeline: fill null inputs, pick the inputs by name, classify."""
 
     pipeline: PipelineModel
+    family: str
+    fills: dict[str, float]
 
     @classmethod
     def load(cls, store: Store, name: str) -> "TrainedModel":
-        """The model last saved under the name."""
-        return cls(PipelineModel.load(store.latest_folder(name)))
+        """The pipeline last saved under the name. To score with it, ask a ``Registry``."""
+        folder = store.latest_folder(name)
+        description = json.loads(files.read_text(store.spark, f"{folder}/{DESCRIPTION}"))
+        return cls(PipelineModel.load(folder), description["family"], description["fills"])
 
     def save(self, store: Store, name: str) -> None:
         """Store the model, with its fill values, in place of any earlier one of that name."""
+        classifier = self.pipeline.stages[-1]
         with store.commit(replace=True) as commit:
-            self.pipeline.save(commit.folder(name))
+            folder = commit.claim(name)
+            self.pipeline.save(folder)
+            last_stage = files.list_names(store.spark, f"{folder}/stages")[-1]
+            description = {
+                "family": self.family,
+                "fills": self.fills,
+                "parameters": f"stages/{last_stage}/data",
+                "tree_weights": classifier.treeWeights if self.family == "boosted_trees" else None,
+            }
+            files.write_text(store.spark, f"{folder}/{DESCRIPTION}", json.dumps(description))
 
     def score(self, rows: DataFrame, output: str = "failure_probability") -> DataFrame:
         """Add the failure probability."""
@@ -92,34 +111,33 @@ def split_by_date(cases: DataFrame, held_out_from: datetime) -> tuple[DataFrame,
 
 
 @contextmanager
-def cached_for_training(cases: DataFrame) -> Iterator[DataFrame]:
-    """Cache the cases in a layout that depends on nothing but the cases themselves.
+def cached_for_training(
+    cases: DataFrame, partitions: int = TRAINING_PARTITIONS
+) -> Iterator[DataFrame]:
+    """Cache the cases in a layout that depends only on them and on the number of partitions.
 
     MLlib draws its random numbers per partition and row. With this layout the same cases give
-    the same model, whatever files they came from, and a lost partition is rebuilt as it was.
+    the same model on any cluster and from any files, and a lost partition is rebuilt as it was.
     """
-    count = cases.count()
-    if count == 0:
-        raise ValueError("there are no labelled cases to learn from")
-    slots = cases.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(slots, count // _MIN_CASES_PER_TASK), math.ceil(count / _MAX_CASES_PER_TASK))
-    arranged = cases.repartition(tasks, "case_id").sortWithinPartitions("case_id").persist()
-    try:
-        yield arranged
-    finally:
-        arranged.unpersist()
+    with cached(cases.repartition(partitions, "case_id").sortWithinPartitions("case_id")) as kept:
+        if kept.count() == 0:
+            raise ValueError("there are no labelled cases to learn from")
+        yield kept
 
 
 class TrainingSet:
-    """Labelled cases with the fill values learned from them: each sensor's median."""
+    """Labelled cases with the fill values learned from them.
+
+    A sensor's fill value is the median of the partitions' medians. Unlike one merged estimate, it
+    does not depend on the order in which tasks finish.
+    """
 
     def __init__(self, cases: DataFrame):
         self.cases = cases
-        medians = cases.approxQuantile(list(FEATURES), [0.5], 0.001)
-        self.fills = {
-            name: median[0] if median else 0.0
-            for name, median in zip(FEATURES, medians, strict=True)
-        }
+        medians = (F.percentile_approx(name, 0.5, 1000).alias(name) for name in FEATURES)
+        parts = cases.groupBy(F.spark_partition_id()).agg(*medians).collect()
+        found = {name: [row[name] for row in parts if row[name] is not None] for name in FEATURES}
+        self.fills = {name: statistics.median(found[name] or [0.0]) for name in FEATURES}
 
     def fit(self, candidate: Candidate) -> TrainedModel:
         """Fit a candidate on all the cases."""
@@ -137,10 +155,13 @@ class TrainingSet:
             classifier,
         ]
         cases = self.cases.withMetadata("failure", _TWO_CLASSES)
-        return TrainedModel(Pipeline(stages=stages).fit(cases))
+        fills = {name: self.fills[name] for name in candidate.features}
+        return TrainedModel(Pipeline(stages=stages).fit(cases), candidate.family, fills)
 
 
-def fit(cases: DataFrame, candidate: Candidate = Candidate()) -> TrainedModel:
+def fit(
+    cases: DataFrame, candidate: Candidate = Candidate(), partitions: int = TRAINING_PARTITIONS
+) -> TrainedModel:
     """Fit one candidate, by default a random forest, on labelled cases."""
-    with cached_for_training(cases) as cached:
-        return TrainingSet(cached).fit(candidate)
+    with cached_for_training(cases, partitions) as arranged:
+        return TrainingSet(arranged).fit(candidate)

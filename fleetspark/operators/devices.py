@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import any_of, record
@@ -10,6 +10,7 @@ from fleetspark.functions.json_fields import POINT, TEXT, TIME, with_fields
 from fleetspark.operators.keyed import lookup, repeated_keys, sole_per_key
 from fleetspark.schemas import DEVICE_TABLE
 from fleetspark.sources.catalog import replace_table
+from fleetspark.sources.scratch import materialize
 from fleetspark.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -57,24 +58,25 @@ def refused_devices(devices: DataFrame) -> DataFrame:
     )
 
 
+def write_device_table(devices: DataFrame, store: Store) -> DataFrame:
+    """Write the valid devices to the store and return them. The catalog is left alone."""
+    return store.replace("device_table", valid_devices(devices))
+
+
 def load_device_table(
-    devices: DataFrame,
-    store: Store,
-    name: str = TYPED_TABLE,
-    *,
-    quarantine: bool = True,
-    strict: bool = False,
+    devices: DataFrame, store: Store, name: str = TYPED_TABLE, *, strict: bool = False
 ) -> DataFrame:
-    """Replace the typed device table by the valid devices, and return it by name.
+    """Replace the catalog's typed device table by the valid devices, and return it by name.
 
-    Refused documents go to the store's ``device_quarantine``, unless that is turned off. With
-    ``strict``, one refused document is an error and the earlier table stays.
+    Refused documents go to the store's ``device_quarantine``. With ``strict``, one refused
+    document is an error and the earlier table stays.
     """
     if strict and (count := refused_devices(devices).count()):
         raise RegisterError(f"{count} device documents break the constraints of {name}")
-    refused = {"device_quarantine": refused_devices(devices)} if quarantine else {}
     with store.commit(replace=True) as commit:
-        commit.write_together(device_table=valid_devices(devices), **refused)
+        commit.write_together(
+            device_table=valid_devices(devices), device_quarantine=refused_devices(devices)
+        )
     return replace_table(store.spark, name, commit.folder("device_table"), DEVICE_TABLE)
 
 
@@ -107,15 +109,26 @@ def locate_in_documents(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup(readings, points, "id_machine")
 
 
-def report_ambiguous(located: DataFrame, store: Store, strict: bool = False) -> None:
-    """Write the located machines with several documents to the table ``ambiguous_machines``.
+def locate_and_report(
+    readings: DataFrame, devices: DataFrame, store: Store, strict: bool = False
+) -> DataFrame:
+    """Locate readings in the documents, and list machines with several in ``ambiguous_machines``.
 
-    If there are any, that is a warning or, with ``strict``, an error.
+    If there are any, that is a warning or, with ``strict``, an error. If there are none, the table
+    is written only to clear an earlier report.
     """
-    ambiguous = located.where(F.col("documents") > 1).select("id_machine", "documents").distinct()
-    if count := store.replace("ambiguous_machines", ambiguous).count():
-        folder = store.latest_folder("ambiguous_machines")
-        message = f"{count} machines match several device documents, see {folder}"
+    is_ambiguous, seen = F.col("documents") > 1, Observation()
+    counted = F.count_if(is_ambiguous).alias("readings")
+    located = materialize(locate_in_documents(readings, devices).observe(seen, counted))
+    count, table = seen.get["readings"], "ambiguous_machines"
+    if count or store.last(table):
+        store.replace(
+            table, located.where(is_ambiguous).select("id_machine", "documents").distinct()
+        )
+    if count:
+        folder = store.latest_folder(table)
+        message = f"{count} readings match several device documents, see {folder}"
         if strict:
             raise RegisterError(message)
         logger.warning(message)
+    return located

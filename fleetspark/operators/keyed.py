@@ -1,6 +1,6 @@
 """Per-key choices and lookups in forms that tolerate a hot key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,18 +28,27 @@ def without_keys(reduced: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return reduced.join(marked, key, "left").where(F.isnull("is_listed")).drop("is_listed")
 
 
-def newest_per_key(
-    rows: DataFrame, key: str, time: str, keys_from: DataFrame | None = None
-) -> DataFrame:
+def newest_per_key(rows: DataFrame, key: str, time: str) -> DataFrame:
     """The rows with the greatest time of each non-null key; ties are all kept.
 
     A ranking window would gather a key's tied rows in one task. The maximum is pre-aggregated
-    instead and joined back. ``keys_from`` may offer the same keys and times at a lower cost.
+    instead and joined back.
     """
-    newest = (rows if keys_from is None else keys_from).groupBy(key).agg(F.max(time).alias(time))
+    newest = rows.groupBy(key).agg(F.max(time).alias(time))
     return rows.join(newest, [key, time], "left_semi").select(*rows.columns)
 
 
+def newest_in_one_pass(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The same rows, where they are too costly to compute twice.
+
+    Each task drops all but its newest rows of a key before the shuffle, so of a hot key only ties
+    meet in one place.
+    """
+    rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(time)))
+    ranked = rows.where(F.isnotnull(key)).withColumn("recency", rank)
+    return ranked.where("recency = 1").drop("recency")
+
+
 def sole_per_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key no other row has."""
     others = (F.first(name).alias(name) for name in rows.columns if name != key)

@@ -1,6 +1,8 @@
 """The two layers of the failure map, built from scored and located readings."""
 
+import json
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from fleetspark.functions.markers import (
     marker_style,
     predicted_class,
 )
+from fleetspark.sources import files
 from fleetspark.sources.store import Store
 
 # Layer names and marker size, as the map client expects them.
@@ -22,6 +25,9 @@ HEAT_LAYER = "heat"
 MARKER_LAYER = "1"
 MARKER_SIZE = "C9"
 
+# Where in a store a map client finds the current GeoJSON files.
+MANIFEST = "geojson/manifest.json"
+
 
 def with_prediction(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Add the predicted class, the confidence in it and the marker's colour."""
@@ -39,6 +45,16 @@ def _look(label: Column, style: Column, layer: str) -> Column:
     return record(infotip=label, style=style, layer=F.lit(layer), markersize=F.lit(MARKER_SIZE))
 
 
+@cache
+def _looks(threshold: float) -> Column:
+    probability = F.col("failure_probability")
+    label = infotip(F.col("id_machine"), confidence(probability))
+    marker = _look(label, marker_style(probability, threshold), MARKER_LAYER)
+    heat = _look(F.lit(""), F.lit("red"), HEAT_LAYER)
+    alert = is_alert(probability, threshold)
+    return F.inline(F.when(alert, F.array(marker, heat)).otherwise(F.array(marker)))
+
+
 def map_layers(
     scored: DataFrame, threshold: float = ALERT_THRESHOLD, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
@@ -46,14 +62,8 @@ def map_layers(
 
     Both come out of one pass. A union of the two layers would read and score everything twice.
     """
-    machine, probability = F.col("id_machine"), F.col("failure_probability")
-    label = infotip(machine, confidence(probability))
-    marker = _look(label, marker_style(probability, threshold), MARKER_LAYER)
-    heat = _look(F.lit(""), F.lit("red"), HEAT_LAYER)
-    looks = F.when(is_alert(probability, threshold), F.array(marker, heat)).otherwise(
-        F.array(marker)
-    )
-    return scored.select(*keep, machine.alias("id"), "lon", "lat", F.inline(looks))
+    machine = F.col("id_machine").alias("id")
+    return scored.select(*keep, machine, "lon", "lat", _looks(threshold))
 
 
 def heat_layer(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -66,10 +76,12 @@ def marker_layer(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataF
     return map_layers(scored, threshold).where(F.col("layer") == MARKER_LAYER)
 
 
-def publish_geojson(layers: DataFrame, store: Store) -> str:
-    """Replace the store's ``geojson`` table: one folder per layer, one Feature per line.
+def publish_geojson(layers: DataFrame, store: Store) -> None:
+    """Publish the map with one folder per layer and one Feature per line.
 
-    Both layers change together. Returns the folder that holds them.
+    A client reads the store's ``MANIFEST``, which lists each layer's files relative to itself. A
+    refresh writes new files and then puts them in place of the earlier ones in that list, so both
+    layers change together and a download that has begun is not disturbed.
     """
     point = record(type=F.lit("Point"), coordinates=F.array("lon", "lat"))
     feature = json_object(
@@ -79,4 +91,19 @@ def publish_geojson(layers: DataFrame, store: Store) -> str:
     )
     lines = layers.select("layer", feature.alias("feature_text"))
     with store.commit(replace=True) as commit:
-        return commit.write_lines("geojson", lines, "layer")
+        folder = commit.write_lines("features", lines, "layer")
+    relative = folder.removeprefix(store.root)
+    listed = {
+        layer: [
+            f"..{relative}/layer={layer}/{name}"
+            for name in files.list_names(store.spark, f"{folder}/layer={layer}")
+        ]
+        for layer in (HEAT_LAYER, MARKER_LAYER)
+    }
+    files.write_text(store.spark, f"{store.root}/{MANIFEST}", json.dumps({"layers": listed}))
+
+
+def published_files(store: Store) -> list[str]:
+    """The GeoJSON files that the store's manifest names."""
+    layers = json.loads(files.read_text(store.spark, f"{store.root}/{MANIFEST}"))["layers"]
+    return [store.root + name.removeprefix("..") for names in layers.values() for name in names]

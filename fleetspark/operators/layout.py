@@ -1,6 +1,7 @@
 """How readings lie on disk: minute partitions, recency order and retention."""
 
 from datetime import datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ PARTITION_FLOOR = "01-SEP-2021"
 
 # A write by minute is worth a shuffle if each task would otherwise make more files than this.
 _MAX_FILES_PER_TASK = 32
+_PARTITIONS_PER_STATEMENT = 100
 
 
 def with_minute(rows: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:
@@ -120,6 +122,7 @@ def archive_expired(
         return []
     held = archive.read("archive", expired.schema).where(F.col(MINUTE) >= minutes[0])
     archive.append("archive", expired.join(held, "id", "left_anti"), [MINUTE])
-    partitions = ", ".join(f"PARTITION ({MINUTE} = {minute})" for minute in minutes)
-    spark.sql(f"ALTER TABLE IDENTIFIER(:live) DROP IF EXISTS {partitions}", {"live": live_table})
+    for some in batched(minutes, _PARTITIONS_PER_STATEMENT):
+        listed = ", ".join(f"PARTITION ({MINUTE} = {minute})" for minute in some)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:live) DROP IF EXISTS {listed}", {"live": live_table})
     return minutes

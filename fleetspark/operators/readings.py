@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import ONE_MINUTE, TICK, lookback_start, span_number
 from fleetspark.functions.json_fields import NUMBER, TEXT, TIME, with_fields
-from fleetspark.operators.keyed import newest_per_key
+from fleetspark.operators.keyed import newest_in_one_pass
 from fleetspark.schemas import BODY, FEATURES, MINUTE, SENSORS, VIEW_NAMES
 
 READING_FIELDS = {"id_machine": TEXT, "sampleperiod": TIME} | dict.fromkeys(SENSORS, NUMBER)
@@ -15,13 +15,15 @@ CURRENT_VIEW = "device_metrics_view"
 
 
 def with_machine(documents: DataFrame) -> DataFrame:
-    """Add ``id_machine`` to device or reading documents."""
+    """Add ``id_machine`` to device or reading documents, unless it is stored beside them."""
+    if "id_machine" in documents.columns:
+        return documents
     return with_fields(documents, {"id_machine": TEXT})
 
 
 def parse_readings(documents: DataFrame) -> DataFrame:
     """Replace the body by machine, sample time and the sensors under their document names."""
-    return with_fields(documents, READING_FIELDS).drop(BODY)
+    return with_fields(documents.drop("id_machine"), READING_FIELDS).drop(BODY)
 
 
 def flatten(documents: DataFrame) -> DataFrame:
@@ -44,19 +46,16 @@ def recent(
     return documents.where(is_recent)
 
 
-def recent_for_parsing(
-    documents: DataFrame, as_of: datetime | None = None, lookback: timedelta = TICK
-) -> DataFrame:
-    """The :func:`recent` documents, dealt out evenly. On disk they lie in the last few splits."""
-    return recent(documents, as_of, lookback).repartition("id")
-
-
 def current_readings(
     documents: DataFrame, as_of: datetime | None = None, lookback: timedelta = TICK
 ) -> DataFrame:
-    """Each machine's newest recent readings, flattened. Tied readings are all kept."""
-    fresh = recent_for_parsing(documents, as_of, lookback)
-    return newest_per_key(flatten(fresh), "id_machine", "created_on", with_machine(fresh))
+    """Each machine's newest recent readings, flattened. Tied readings are all kept.
+
+    Each body is parsed once, where it is read, and only typed columns are shuffled.
+    """
+    return newest_in_one_pass(
+        flatten(recent(documents, as_of, lookback)), "id_machine", "created_on"
+    )
 
 
 def register_current_view(

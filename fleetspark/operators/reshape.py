@@ -29,6 +29,23 @@ def per_sensor(
     )
 
 
+def summarize_per_sensor(
+    rows: DataFrame,
+    sensors: Iterable[str],
+    keys: Sequence[str],
+    **measures: Callable[[str], Column],
+) -> DataFrame:
+    """One row per group and ``sensor``, with that sensor's aggregates.
+
+    Groups are formed while a reading is still one row, so far fewer rows are shuffled.
+    """
+    names = list(sensors)
+    wide = rows.groupBy(*keys).agg(
+        *(of(name).alias(f"{field}_{name}") for field, of in measures.items() for name in names)
+    )
+    return per_sensor(wide, names, keys, **{field: f"{field}_{{}}".format for field in measures})
+
+
 def per_pair(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``pair``, ``x`` and ``y``: each row's values of the numbered pairs, where both are present.
 

@@ -11,6 +11,7 @@ from fleetspark.functions.clock import instant, micros, micros_between
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert, predicted_class
 from fleetspark.operators.components import component_roots
 from fleetspark.operators.keyed import lookup
+from fleetspark.operators.nearest import nearest_machines
 from fleetspark.sources.scratch import materialize
 
 # Cell widths in degrees: one per zoom level of the heat grid, and the one for hotspots.
@@ -146,3 +147,16 @@ def hotspots(
     return lookup(machines, lookup(named, sizes, "hotspot"), *_CELL).select(
         "id_machine", *_CELL, "hotspot", "hotspot_machines"
     )
+
+
+def standby_machines(
+    scored: DataFrame, devices: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """Each red machine with the nearest green one, among the machines that lie on the globe."""
+    on_globe = devices.where((F.abs("lon") <= 180) & (F.abs("lat") <= 90))
+    red = is_alert(F.col("failure_probability"), threshold).alias("red")
+    machines = materialize(
+        on_globe.join(_machine_risk(scored), "id_machine").select("id_machine", "lon", "lat", red)
+    )
+    found = nearest_machines(machines.where("red"), machines.where("NOT red"))
+    return found.withColumnRenamed("nearest", "standby_machine")

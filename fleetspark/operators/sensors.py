@@ -4,20 +4,28 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import record
-from fleetspark.functions.clock import ONE_MINUTE, micros, micros_between, span_start
-from fleetspark.operators.feed import SAMPLE_ORDER, first_deliveries, is_placed, is_timely
+from fleetspark.functions.clock import (
+    ONE_MINUTE,
+    TICK,
+    micros,
+    micros_between,
+    span_number,
+    span_start,
+)
+from fleetspark.operators.feed import first_deliveries, is_placed, is_timely
 from fleetspark.operators.keyed import lookup
-from fleetspark.operators.ordering import Blocks
-from fleetspark.operators.reshape import per_pair, per_sensor
-from fleetspark.schemas import SENSORS, VOLTAGE, VOLTAGE_CUTOFF
+from fleetspark.operators.reshape import per_pair, summarize_per_sensor
+from fleetspark.schemas import SENSORS, VIEW_NAMES, VOLTAGE, VOLTAGE_CUTOFF
 from fleetspark.sources.tables import small_table
 
-# Quantile estimates are off by at most one part in this many, in rank.
-_QUANTILE_ACCURACY = 2000
+# A quantile sketch of this size is off by about 0.14% in rank at most.
+_SKETCH_SIZE = 2000
+# A country's sketches are first merged in this many tasks, and only their results in one.
+_MERGE_LANES = 64
 
 
 def _sample_position() -> Column:
@@ -26,27 +34,60 @@ def _sample_position() -> Column:
     return time * F.lit(Decimal(2**64)) + F.col("reading_no")
 
 
+def _closing(sensor: str) -> Column:
+    """Aggregate: the sensor's last non-null value, by the rows' ``position``."""
+    return F.max_by(sensor, F.when(F.isnotnull(sensor), F.col("position")))
+
+
 def minute_rollup(feed: DataFrame) -> DataFrame:
-    """Count, extremes, mean and closing value per machine, minute of sampling and sensor.
+    """Count, extremes, mean and closing value per machine, minute of sampling and sensor."""
+    readings = first_deliveries(feed).where(is_placed())
+    minutes = readings.withColumns(
+        {"minute_start": span_start("sampleperiod", ONE_MINUTE), "position": _sample_position()}
+    )
+    return summarize_per_sensor(
+        minutes,
+        SENSORS,
+        ["id_machine", "minute_start"],
+        value_count=F.count,
+        min_value=F.min,
+        max_value=F.max,
+        mean_value=F.avg,
+        closing_value=_closing,
+    ).where(F.col("value_count") > 0)
+
 
-    Each machine's readings are gathered while they are still one row for all sensors. The
-    twelvefold rows are then nearly all summed up before the next shuffle.
+def tick_grid(feed: DataFrame, carry_ticks: int = 5) -> DataFrame:
+    """One row per machine and tick of sampling, with each sensor's newest value.
+
+    A value is carried over at most ``carry_ticks`` later ticks, and so is a machine that is silent
+    for a while, but not past its last reading. ``carried`` counts the values from earlier ticks.
+    Readings are summed up by tick first, so the windows see one row per tick even of a hot machine.
     """
-    blocks = Blocks.of(feed, "id_machine", SAMPLE_ORDER)
-    readings = blocks.gather(first_deliveries(feed).where(is_placed())).withColumns(
-        {"minute_start": span_start("sampleperiod", ONE_MINUTE), "position": _sample_position()}
+    tick, in_order = F.col("tick"), Window.partitionBy("id_machine").orderBy("tick")
+    reported = (
+        first_deliveries(feed)
+        .where(is_placed())
+        .withColumn("position", _sample_position())
+        .groupBy("id_machine", span_number("sampleperiod", TICK).alias("tick"))
+        .agg(F.count("*").alias("readings"), *(_closing(name).alias(name) for name in SENSORS))
     )
-    return (
-        per_sensor(readings, SENSORS, ["id_machine", "minute_start", "position"], value=F.col)
-        .dropna(subset="value")
-        .groupBy("id_machine", "minute_start", "sensor")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.max_by("value", "position").alias("closing_value"),
-        )
+    silent = F.coalesce(F.lead(tick).over(in_order) - tick - 1, F.lit(0))
+    own = {name: F.when(F.col("age") == 0, F.col(name)) for name in ("readings", *SENSORS)}
+    filled = (
+        reported.withColumn("bridged", F.least(silent, F.lit(carry_ticks)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "bridged")))
+        .withColumns({"tick": tick + F.col("age"), **own})
+    )
+    lookback = in_order.rangeBetween(-carry_ticks, 0)
+    newest = {name: F.last(name, ignorenulls=True).over(lookback) for name in SENSORS}
+    carried = sum((F.isnull(name) & F.isnotnull(f"newest.{name}")).cast("int") for name in SENSORS)
+    return filled.withColumn("newest", record(**newest)).select(
+        "id_machine",
+        F.timestamp_seconds(tick * TICK.seconds).alias("tick_start"),
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        carried.alias("carried"),
+        *(F.col("newest")[name].alias(VIEW_NAMES[name]) for name in SENSORS),
     )
 
 
@@ -94,25 +135,25 @@ def correlations(feed: DataFrame) -> DataFrame:
 def quantiles_by_country(
     readings: DataFrame, devices: DataFrame, percents: Sequence[int] = (1, 50, 99)
 ) -> DataFrame:
-    """Estimated percentiles of each sensor per country, from mergeable quantile summaries."""
-    shares = [percent / 100 for percent in percents]
-    summaries = (
-        record(
-            value_count=F.count(sensor),
-            estimates=F.percentile_approx(sensor, shares, _QUANTILE_ACCURACY),
-        ).alias(sensor)
-        for sensor in SENSORS
+    """Estimated percentiles of each sensor per country, from sketches merged in two levels."""
+    sketches = (
+        lookup(readings, devices.select("id_machine", "country"), "id_machine")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("country", "lane")
+        .agg(*(F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in SENSORS))
+        .unpivot("country", list(SENSORS), "sensor", "sketch")
+        .groupBy("country", "sensor")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
     )
-    estimates = F.zip_with(
-        F.lit(list(percents)),
-        "summary.estimates",
-        lambda percent, estimate: record(pct=percent, estimate=estimate),
+    estimates = (
+        record(
+            pct=F.lit(percent),
+            estimate=F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)),
+        )
+        for percent in percents
     )
     return (
-        lookup(readings, devices.select("id_machine", "country"), "id_machine")
-        .groupBy("country")
-        .agg(*summaries)
-        .unpivot("country", list(SENSORS), "sensor", "summary")
-        .select("country", "sensor", "summary.value_count", F.inline(estimates))
+        sketches.withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .select("*", F.inline(F.when(F.col("value_count") > 0, F.array(*estimates))))
         .select("country", "sensor", "pct", "value_count", "estimate")
     )

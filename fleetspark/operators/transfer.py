@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import let, record
+from fleetspark.functions.basics import let, once, record
 from fleetspark.functions.clock import instant
 from fleetspark.functions.json_fields import as_text, is_object, members, parse_object
 from fleetspark.functions.json_text import (
@@ -26,6 +26,8 @@ from fleetspark.operators.keyed import lookup
 from fleetspark.operators.layout import with_minute
 from fleetspark.schemas import BODY, COLLECTION, MINUTE
 from fleetspark.sources import files
+from fleetspark.sources.collection import write_documents
+from fleetspark.sources.json_lines import with_line_numbers
 from fleetspark.sources.scratch import materialize
 from fleetspark.sources.store import DOCUMENTS, Store
 
@@ -36,17 +38,27 @@ QUARANTINE = "quarantine"
 # The fields of each collection that hold a date.
 DATE_FIELDS = {"devices": ("serviced",), "device_metrics": ("sampleperiod",)}
 
+# A line may open with a member of this name: its document's arrival, in microseconds.
+_ARRIVAL = "$created_on"
+_OPENS_WITH_ARRIVAL = rf'^\{{"\{_ARRIVAL}":(-?\d+),'
 
-def export_collection(collection: DataFrame, store: Store, date_fields: Sequence[str] = ()) -> str:
+
+def export_collection(
+    collection: DataFrame, store: Store, date_fields: Sequence[str] = (), arrivals: bool = False
+) -> str:
     """Write each document on its own line, with wrapped id and dates, and return the folder.
 
     Bodies that are not JSON objects go, with their keys, to ``outcome=quarantined`` beside that
     folder, in the same pass. Lines are in the order of the keys, so that an import settles a
-    repeated ``_id`` the same way every time.
+    repeated ``_id`` the same way every time. With ``arrivals``, lines also carry ``created_on``.
     """
     body = F.col(BODY)
     wrappers = {"_id": ID_WRAPPER} | dict.fromkeys(date_fields, DATE_WRAPPER)
-    line = F.when(F.col("outcome") == "exported", wrap_fields(single_line(body), wrappers))
+    text = wrap_fields(single_line(body), wrappers)
+    if arrivals:
+        opening = F.format_string(rf'{{"\{_ARRIVAL}":%d,', F.unix_micros("created_on"))
+        text = F.regexp_replace(text, F.lit(r'^\s*\{(?=\s*")'), opening)
+    line = F.when(F.col("outcome") == "exported", text)
     refusal = json_object(id="id", reason=F.lit("not_object"), json_document=body)
     lines = (
         collection.repartitionByRange("id")
@@ -61,18 +73,23 @@ def export_collection(collection: DataFrame, store: Store, date_fields: Sequence
 
 
 def identify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``id``, or the ``reason`` why it has none. Blank lines are skipped."""
+    """Add each line's ``id``, or the ``reason`` why it has none, which may be ``blank``."""
     text = F.col("line_text")
     found = let(
         parse_object(text, "_id variant"),
         lambda parsed: record(id=unwrapped_string(parsed["_id"]), is_object=parsed.isNotNull()),
     )
-    reason = F.when(~F.col("is_object"), "not_object").when(F.col("id").isNull(), "no_string_id")
-    return (
-        lines.where(text.rlike(r"(?U)\S"))
-        .select("line_no", "line_text", F.inline(F.array(found)))
-        .select("line_no", "line_text", "id", reason.alias("reason"))
+    fault = F.when(text.rlike(r"(?U)\S"), "not_object").otherwise("blank")
+    reason = F.when(~F.col("is_object"), fault).when(F.col("id").isNull(), "no_string_id")
+    parsed = lines.select("*", F.inline(F.array(found)))
+    return parsed.select(*lines.columns, "id", reason.alias("reason"))
+
+
+def _rejected(judged: DataFrame, identified: DataFrame) -> DataFrame:
+    refused = judged.where(F.col("reason") != "blank").select(
+        "line_no", "line_text", "id", "reason"
     )
+    return with_line_numbers(refused, identified)
 
 
 @dataclass(frozen=True)
@@ -84,15 +101,28 @@ class Imported:
     rejected: int
 
 
+def _dated(lines: DataFrame, imported_at: datetime | None, arrivals: bool) -> DataFrame:
+    if not arrivals:
+        return lines.withColumn("created_on", instant(imported_at))
+    arrival = F.regexp_extract("line_text", _OPENS_WITH_ARRIVAL, 1).try_cast("bigint")
+    return lines.select(
+        "line_no",
+        F.coalesce(F.timestamp_micros(arrival), instant(imported_at)).alias("created_on"),
+        once(F.regexp_replace("line_text", _OPENS_WITH_ARRIVAL, "{")).alias("line_text"),
+    )
+
+
 def import_collection(
-    lines: DataFrame, store: Store, imported_at: datetime | None = None
+    lines: DataFrame, store: Store, imported_at: datetime | None = None, arrivals: bool = False
 ) -> Imported:
     """Make the store's collection from ``line_no`` and ``line_text``.
 
     The first line of each ``_id`` is stored. Later ones and unusable lines go to the store's
-    ``quarantine`` with their reason. Only ids and line numbers are grouped to find the repeats.
+    ``quarantine`` with file, line number and reason; blank lines are skipped. Only ids and line
+    numbers are grouped to find the repeats. Documents arrive at the time of the import or, with
+    ``arrivals``, at the time that the export gave their line.
     """
-    identified = materialize(identify_lines(lines))
+    identified = materialize(identify_lines(_dated(lines, imported_at, arrivals)))
     repeats = materialize(
         identified.where(F.col("id").isNotNull())
         .groupBy("id")
@@ -103,16 +133,15 @@ def import_collection(
     judged = lookup(identified, repeats, "id").withColumn(
         "reason", F.when(is_repeat, "repeated_id").otherwise(F.col("reason"))
     )
-    documents = judged.where(F.col("reason").isNull()).select(
-        "id",
-        instant(imported_at).alias("created_on"),
-        unwrap_fields(F.col("line_text")).alias(BODY),
-    )
-    rejected = judged.where(F.col("reason").isNotNull()).select(*identified.columns)
+    body = unwrap_fields(F.col("line_text")).alias(BODY)
+    documents = with_minute(judged.where(F.col("reason").isNull()).select("id", "created_on", body))
+    if arrivals:
+        documents = documents.hint("rebalance", MINUTE)
+    stored, rejected, count = Observation(), Observation(), F.count("*").alias("lines")
     with store.commit(replace=True) as commit:
-        documents = commit.write(DOCUMENTS, with_minute(documents), [MINUTE]).drop(MINUTE)
-        rejected = commit.write(QUARANTINE, rejected)
-    result = Imported(documents, documents.count(), rejected.count())
+        documents = write_documents(commit, documents.observe(stored, count)).drop(MINUTE)
+        commit.write(QUARANTINE, _rejected(judged, identified).observe(rejected, count))
+    result = Imported(documents, stored.get["lines"], rejected.get["lines"])
     logger.info("%s: stored %d lines, rejected %d", store.root, result.stored, result.rejected)
     return result
 
@@ -153,7 +182,7 @@ def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = No
         )
     )
     with store.commit(replace=True) as commit:
-        commit.write(QUARANTINE, identified.where(F.col("id").isNull()))
+        commit.write(QUARANTINE, _rejected(identified, identified))
         return commit.write(DOCUMENTS, merged)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.functions.clock import TICK
 from fleetspark.operators import availability
-from fleetspark.operators.readings import recent_for_parsing
+from fleetspark.operators.readings import recent
 from fleetspark.plans.inputs import REPORT_TIME, Inputs
 
 
@@ -18,7 +18,7 @@ def machine_last_seen(
     lookback: timedelta = TICK,
 ) -> DataFrame:
     """Tell when each machine with a recent reading was last heard from."""
-    fresh = recent_for_parsing(Inputs(spark, data_dir).table("device_metrics"), as_of, lookback)
+    fresh = recent(Inputs(spark, data_dir).readings(as_of, lookback), as_of, lookback)
     return availability.activity(fresh).select("id_machine", "last_seen", "readings")
 
 

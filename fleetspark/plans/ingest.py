@@ -30,11 +30,11 @@ def ingest_metrics(
 def ingest_statistics_log(
     spark: SparkSession, data_dir: str, *, source: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Load the feed and log each tick, continuing the total of the existing log."""
+    """Load the feed tick by tick and log each tick's measured rates, continuing the log's total."""
     loader = Loader(Store(spark, target))
     loader.start_from(log=read_table(spark, data_dir, "load_statistics"))
     with loader.store.commit() as commit:
-        loader.log_ticks(loader.append(_feed(spark, data_dir, source), commit), commit)
+        loader.append_by_tick(_feed(spark, data_dir, source), commit)
     added = loader.log().where(F.col("docs").isNotNull())
     return added.select("logged_at", "origin", "docs", "total")
 

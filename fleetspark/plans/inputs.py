@@ -5,19 +5,29 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetspark.functions.clock import moment
+from fleetspark.models.base import Model
 from fleetspark.models.evaluation import labelled
-from fleetspark.models.forest import Forest, load_forests
-from fleetspark.models.training import TrainedModel
+from fleetspark.models.registry import Registry
 from fleetspark.operators.devices import valid_devices
 from fleetspark.operators.layout import arrange_by_minute
 from fleetspark.operators.ranges import Ranges, load_ranges
 from fleetspark.operators.readings import current_readings, flatten
 from fleetspark.sources.store import Store
-from fleetspark.sources.tables import read_table, spread
+from fleetspark.sources.tables import (
+    read_files,
+    read_table,
+    spread,
+    stored_collection,
+    table_location,
+    table_names,
+)
 
 # Jobs describe this moment unless given another ``as_of``, which makes their results
 # repeatable. Pass ``None`` for the present.
 REPORT_TIME = datetime(2021, 9, 1, 0, 10, tzinfo=UTC)
+# The same for the jobs that first load the feed.
+AFTER_FEED = datetime(2021, 9, 1, 0, 30, tzinfo=UTC)
 
 PRODUCTION_MODEL = "failure_forest"
 NEXT_MODEL = "failure_forest_next"
@@ -34,6 +44,18 @@ class Inputs:
         """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
+    def readings(
+        self, as_of: datetime | None = None, lookback: timedelta | None = None
+    ) -> DataFrame:
+        """The readings collection, with whatever is stored beside the documents.
+
+        With a lookback, what is known to be older may be left out, and is then not even listed.
+        """
+        if collection := stored_collection(self.spark, self.data_dir, "device_metrics"):
+            return collection.read(None if lookback is None else moment(as_of) - lookback)
+        location = table_location(self.data_dir, "device_metrics")
+        return read_files(self.spark, location, "device_metrics")
+
     def history(self) -> DataFrame:
         """The readings collection, for a job that parses all of it."""
         return spread(self.table("device_metrics"))
@@ -58,22 +80,22 @@ class Inputs:
         """The sensors' normal ranges."""
         return load_ranges(self.table("sensor_ranges"))
 
-    def forests(self, *names: str) -> list[Forest]:
-        """The named stored forests, or all of them."""
-        return load_forests(self.table("forest_nodes"), *names)
+    def models(self, store: Store | None = None) -> Registry:
+        """The folder's forests and the models in a store, by default ``<data_dir>/models``."""
+
+        def nodes() -> DataFrame | None:
+            present = "forest_nodes" in table_names(self.spark, self.data_dir)
+            return self.table("forest_nodes") if present else None
 
-    def forest(self, name: str) -> Forest:
-        """One stored forest."""
-        return self.forests(name)[0]
+        return Registry(store or Store(self.spark, f"{self.data_dir}/models"), nodes)
 
-    def model(self, name: str) -> Forest | TrainedModel:
-        """The model that training saved in ``<data_dir>/models``, or else the stored forest."""
-        trained = Store(self.spark, f"{self.data_dir}/models")
-        return TrainedModel.load(trained, name) if trained.commits(name) else self.forest(name)
+    def model(self, name: str) -> Model:
+        """The trained model or the given forest of that name."""
+        return self.models().load(name)
 
     def current(self, as_of: datetime | None, lookback: timedelta) -> DataFrame:
         """Each machine's newest recent readings."""
-        return current_readings(self.table("device_metrics"), as_of, lookback)
+        return current_readings(self.readings(as_of, lookback), as_of, lookback)
 
     def scored_current(
         self, as_of: datetime | None, lookback: timedelta, model_name: str

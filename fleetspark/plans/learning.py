@@ -1,4 +1,7 @@
-"""Jobs that learn from inspections or from the feed. Models are saved by name in the target."""
+"""Jobs that learn from inspections or from the feed. Models are saved by name in the target.
+
+A model depends on its cases, its settings and the number of ``partitions``, and not on the cluster.
+"""
 
 import json
 import logging
@@ -11,19 +14,21 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import TICK
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert, predicted_class
-from fleetspark.models import selection, unsupervised
+from fleetspark.models import evaluation, selection, unsupervised
+from fleetspark.models.base import Model
 from fleetspark.models.training import (
+    TRAINING_PARTITIONS,
     Candidate,
-    TrainedModel,
     TrainingSet,
     cached_for_training,
     fit,
     split_by_date,
 )
+from fleetspark.operators import reliability
 from fleetspark.operators.devices import locate
 from fleetspark.operators.layers import with_prediction
 from fleetspark.operators.readings import flatten
-from fleetspark.plans.inputs import REPORT_TIME, Inputs
+from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
 from fleetspark.schemas import FEATURES
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import small_table
@@ -38,10 +43,15 @@ TRAINED_MODEL = "failure_model"
 FOREST_GRID = tuple(product((20, 50), (4, 8)))
 
 
-def _report_quality(store: Store, areas: Mapping[str, float]) -> None:
+def _areas(cases: DataFrame, *models: Model) -> dict[str, float | None]:
+    """Each model's exact area under the ROC curve; none unless both labels occur."""
+    return dict(evaluation.evaluate(cases, models).select("model_name", "auc").collect())
+
+
+def _report_quality(store: Store, areas: Mapping[str, float | None]) -> None:
     """Log each model's held-out area under the ROC curve, and keep it beside the models."""
     for name, area in areas.items():
-        logger.info("%s: held-out area under the ROC curve is %.4f", name, area)
+        logger.info("%s: held-out area under the ROC curve is %s", name, area)
     store.replace("quality", small_table(store.spark, areas.items(), "model string, auc double"))
 
 
@@ -51,14 +61,15 @@ def train_failure_model(
     *,
     held_out_from: datetime = HELD_OUT_FROM,
     model_name: str = TRAINED_MODEL,
+    partitions: int = TRAINING_PARTITIONS,
     target: str | None = None,
 ) -> DataFrame:
     """Train and save a random forest, then score the later inspections with the saved model."""
-    store = Store(spark, target)
-    training, held_out = split_by_date(Inputs(spark, data_dir).labelled_cases(), held_out_from)
-    fit(training).save(store, model_name)
-    model = TrainedModel.load(store, model_name)
-    _report_quality(store, {model_name: model.area_under_roc(held_out)})
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
+    training, held_out = split_by_date(inputs.labelled_cases(), held_out_from)
+    fit(training, partitions=partitions).save(store, model_name)
+    model = inputs.models(store).load(model_name)
+    _report_quality(store, _areas(held_out, model))
     probability = F.col("failure_probability")
     return model.score(held_out).select(
         "case_id", "failure", probability, predicted_class(probability).alias("prediction")
@@ -71,13 +82,14 @@ def tune_failure_model(
     *,
     folds: int = 3,
     model_name: str = TRAINED_MODEL,
+    partitions: int = TRAINING_PARTITIONS,
     target: str | None = None,
 ) -> DataFrame:
     """Choose the forest's size and depth by cross-validation, and save the refitted winner."""
     candidates = [
         Candidate(settings={"numTrees": trees, "maxDepth": depth}) for trees, depth in FOREST_GRID
     ]
-    with cached_for_training(Inputs(spark, data_dir).labelled_cases()) as cases:
+    with cached_for_training(Inputs(spark, data_dir).labelled_cases(), partitions) as cases:
         count = cases.count()
         areas = selection.cross_validate(cases, candidates, folds)
         winner = areas.index(max(areas))
@@ -95,22 +107,27 @@ def auto_select_failure_model(
     budget: timedelta = timedelta(seconds=60),
     held_out_from: datetime = HELD_OUT_FROM,
     model_name: str = TRAINED_MODEL,
+    partitions: int = TRAINING_PARTITIONS,
     target: str | None = None,
 ) -> DataFrame:
     """Search model families, sensor subsets and settings within a time budget; save the best.
 
-    Returns one row per trial. The winner is refitted on all training cases after the search,
-    and it alone is measured on the held-out ones, which therefore never steer the choice.
+    Returns one row per planned trial, with its ``status``. The winner is ``refitted`` on all
+    training cases if the budget allows, and otherwise saved as it was tried. It alone is measured
+    on the held-out cases, which therefore never steer the choice.
     """
-    store = Store(spark, target)
-    training, held_out = split_by_date(Inputs(spark, data_dir).labelled_cases(), held_out_from)
-    with cached_for_training(training) as cases:
-        with selection.Budget(spark, budget.total_seconds()) as limit:
-            steps = selection.search(cases, limit)
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
+    training, held_out = split_by_date(inputs.labelled_cases(), held_out_from)
+    with (
+        cached_for_training(training, partitions) as cases,
+        selection.Budget(spark, budget.total_seconds()) as limit,
+    ):
+        steps = selection.search(cases, limit)
         winner = selection.best_trial(chain.from_iterable(steps.values()))
-        TrainingSet(cases).fit(winner.candidate).save(store, model_name)
-    area = TrainedModel.load(store, model_name).area_under_roc(held_out)
-    _report_quality(store, {model_name: area})
+        refitted = limit.run(lambda: TrainingSet(cases).fit(winner.candidate))
+    (refitted or winner.model).save(store, model_name)
+    areas = _areas(held_out, inputs.models(store).load(model_name))
+    _report_quality(store, areas)
     trials = [(step, trial) for step, done in steps.items() for trial in done]
     rows = [
         (
@@ -119,16 +136,21 @@ def auto_select_failure_model(
             trial.candidate.family,
             ",".join(trial.candidate.features),
             json.dumps(trial.candidate.settings),
+            trial.status,
             trial.auc,
             trial is winner,
-            area if trial is winner else None,
-            model_name if trial is winner else None,
+            *(
+                (
+                    refitted is not None, areas[model_name], model_name
+                ) if trial is winner else [None] * 3
+            ),
         )
         for number, (step, trial) in enumerate(trials, start=1)
     ]
     schema = (
         "trial int, step string, family string, features string, settings string, "
-        "validation_auc double, chosen boolean, held_out_auc double, model_name string"
+        "status string, validation_auc double, chosen boolean, refitted boolean, "
+        "held_out_auc double, model_name string"
     )
     return small_table(spark, rows, schema)
 
@@ -139,11 +161,12 @@ def sensor_importance(
     *,
     held_out_from: datetime = HELD_OUT_FROM,
     best: int = 4,
+    partitions: int = TRAINING_PARTITIONS,
     target: str | None = None,
 ) -> DataFrame:
     """Rank the sensors by their use in predicting failure, and test a forest of the best few."""
     training, held_out = split_by_date(Inputs(spark, data_dir).labelled_cases(), held_out_from)
-    with cached_for_training(training) as cases:
+    with cached_for_training(training, partitions) as cases:
         values = cases.agg(*(F.count(name).alias(name) for name in FEATURES)).first()
         prepared = TrainingSet(cases)
         full = prepared.fit(Candidate())
@@ -167,13 +190,14 @@ def failure_map_trained_model(
     lookback: timedelta = TICK,
     threshold: float = ALERT_THRESHOLD,
     model_name: str = TRAINED_MODEL,
+    partitions: int = TRAINING_PARTITIONS,
     target: str | None = None,
 ) -> DataFrame:
     """Train and save a forest on all inspections, then let it colour the current markers."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    fit(inputs.labelled_cases()).save(store, model_name)
+    fit(inputs.labelled_cases(), partitions=partitions).save(store, model_name)
     located = locate(inputs.current(as_of, lookback), inputs.valid_devices())
-    scored = TrainedModel.load(store, model_name).score(located)
+    scored = inputs.models(store).load(model_name).score(located)
     return with_prediction(scored, threshold).select(
         F.col("id").alias("reading_id"),
         F.col("id_machine").alias("id"),
@@ -186,6 +210,62 @@ def failure_map_trained_model(
     )
 
 
+def promote_failure_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    held_out_from: datetime = HELD_OUT_FROM,
+    candidate: str = "failure_candidate",
+    served_as: str = "production",
+    first_model: str = PRODUCTION_MODEL,
+    partitions: int = TRAINING_PARTITIONS,
+    target: str | None = None,
+) -> DataFrame:
+    """Train a candidate and serve it if it beats the served model on the later inspections.
+
+    The name ``served_as`` stands for ``first_model`` until a candidate wins. The decision goes to
+    the table ``releases`` in the same commit that moves the name, and both models keep their own
+    names. Returns each held-out case with its old, new and served failure probability.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
+    models = inputs.models(store)
+    if not models.is_saved(served_as):
+        with store.commit() as commit:
+            models.point(commit, served_as, first_model)
+    training, held_out = split_by_date(inputs.labelled_cases(), held_out_from)
+    fit(training, partitions=partitions).save(store, candidate)
+
+    old, new = models.load(served_as), models.load(candidate)
+    areas = _areas(held_out, old, new)
+    old_auc, new_auc = areas[served_as], areas[candidate]
+    promoted = new_auc is not None and new_auc > old_auc
+    decision = small_table(
+        spark,
+        [(models.stands_for(served_as), old_auc, candidate, new_auc, promoted)],
+        "old_model string, old_auc double, new_model string, new_auc double, promoted boolean",
+    )
+    with store.commit() as commit:
+        commit.write("releases", decision.withColumn("decided_at", F.current_timestamp()))
+        if promoted:
+            models.point(commit, served_as, candidate)
+    return held_out.select(
+        "case_id",
+        "failure",
+        old.probability().alias("old_probability"),
+        new.probability().alias("new_probability"),
+        F.lit(old_auc).cast("double").alias("old_auc"),
+        F.lit(new_auc).cast("double").alias("new_auc"),
+        F.lit(promoted).alias("promoted"),
+        models.load(served_as).probability().alias("served_probability"),
+    )
+
+
+def time_to_failure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many days machines stay sound, counting those that have not failed yet."""
+    spells = reliability.sound_spells(Inputs(spark, data_dir).labelled_cases())
+    return reliability.survival_curve(spells)
+
+
 def machine_operating_modes(spark: SparkSession, data_dir: str, *, modes: int = 4) -> DataFrame:
     """Cluster the machines into operating modes by their steady sensors."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """The failure map, and other views of the machines' present state."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +10,44 @@ from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert
 from fleetspark.operators import risk
 from fleetspark.operators.devices import (
     last_services,
-    load_device_table,
     locate,
-    locate_in_documents,
-    report_ambiguous,
+    locate_and_report,
+    write_device_table,
+)
+from fleetspark.operators.layers import (
+    map_layers,
+    publish_geojson,
+    published_files,
+    with_prediction,
 )
-from fleetspark.operators.layers import map_layers, publish_geojson, with_prediction
 from fleetspark.operators.loader import Loader
 from fleetspark.operators.readings import CURRENT_VIEW, current_readings, register_current_view
-from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
+from fleetspark.plans.inputs import AFTER_FEED, PRODUCTION_MODEL, REPORT_TIME, Inputs
 from fleetspark.schemas import FEATURES
 from fleetspark.sources.json_lines import read_lines
-from fleetspark.sources.scratch import materialize
 from fleetspark.sources.store import Store
 
-# The moment that the map describes after the feed has been loaded.
-AFTER_FEED = datetime(2021, 9, 1, 0, 30, tzinfo=UTC)
+
+class FailureMap:
+    """A dashboard's map. The model and the typed device table are fetched once.
+
+    Every refresh looks for the current readings anew, so nothing that it shows is cached.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        device_table: DataFrame,
+        model_name: str = PRODUCTION_MODEL,
+        threshold: float = ALERT_THRESHOLD,
+    ):
+        self._inputs, self._devices, self._threshold = inputs, device_table, threshold
+        self._model = inputs.model(model_name)
+
+    def refresh(self, as_of: datetime | None = None, lookback: timedelta = TICK) -> DataFrame:
+        """Both layers at that moment, by default now. The view of current readings is renewed."""
+        view = register_current_view(self._inputs.readings(as_of, lookback), as_of, lookback)
+        return map_layers(self._model.score(locate(view, self._devices)), self._threshold)
 
 
 def device_metrics_view(
@@ -37,7 +59,7 @@ def device_metrics_view(
     name: str = CURRENT_VIEW,
 ) -> DataFrame:
     """Register and return the view of what each machine reads right now."""
-    collection = Inputs(spark, data_dir).table("device_metrics")
+    collection = Inputs(spark, data_dir).readings(as_of, lookback)
     return register_current_view(collection, as_of, lookback, name)
 
 
@@ -54,17 +76,15 @@ def failure_map_on_write(
 ) -> DataFrame:
     """Draw both layers of the failure map, with locations from the typed device table.
 
-    The table is built first, unless ``device_table`` names one that exists. A dashboard builds
-    it once and names it on every refresh.
+    The table is first written to the target, unless ``device_table`` names one in the catalog.
+    No table of the catalog is changed. A dashboard keeps a :class:`FailureMap` and refreshes it.
     """
     inputs = Inputs(spark, data_dir)
-    model = inputs.model(model_name)
     if device_table is None:
-        devices = load_device_table(inputs.devices(), Store(spark, target), quarantine=False)
+        devices = write_device_table(inputs.devices(), Store(spark, target))
     else:
         devices = spark.table(device_table)
-    view = register_current_view(inputs.table("device_metrics"), as_of, lookback)
-    return map_layers(model.score(locate(view, devices)), threshold)
+    return FailureMap(inputs, devices, model_name, threshold).refresh(as_of, lookback)
 
 
 def _scored_from_documents(
@@ -72,9 +92,8 @@ def _scored_from_documents(
 ) -> DataFrame:
     model = inputs.model(model_name)
     view = current.select("id_machine", *FEATURES)
-    located = materialize(locate_in_documents(view, inputs.devices()))
-    report_ambiguous(located, Store(inputs.spark, target), strict)
-    return model.score(located)
+    store = Store(inputs.spark, target)
+    return model.score(locate_and_report(view, inputs.devices(), store, strict))
 
 
 def failure_map_on_read(
@@ -134,10 +153,10 @@ def load_and_map(
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
     model = inputs.model(model_name)
     loader = Loader(store)
-    loader.start_from(collection=inputs.table("device_metrics"))
+    loader.start_from(collection=inputs.readings())
     with store.commit() as commit:
         loader.append(inputs.table("sensor_feed"), commit)
-    devices = load_device_table(inputs.devices(), store, quarantine=False)
+    devices = write_device_table(inputs.devices(), store)
     current = current_readings(loader.collection(), as_of, lookback)
     return map_layers(model.score(locate(current, devices)), threshold)
 
@@ -152,11 +171,15 @@ def failure_map_geojson(
     model_name: str = PRODUCTION_MODEL,
     target: str | None = None,
 ) -> DataFrame:
-    """Publish the map as GeoJSON lines, one folder per layer, and return them read back."""
-    inputs = Inputs(spark, data_dir)
+    """Publish the map as GeoJSON lines, one folder per layer, and return them read back.
+
+    ``<target>/geojson/manifest.json`` always names the current files, and no others.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     located = locate(inputs.current(as_of, lookback), inputs.valid_devices())
     layers = map_layers(inputs.model(model_name).score(located), threshold)
-    lines = read_lines(spark, publish_geojson(layers, Store(spark, target)))
+    publish_geojson(layers, store)
+    lines = read_lines(spark, published_files(store))
     schema = "geometry struct<coordinates: array<double>>, properties map<string, string>"
     position = F.col("feature.geometry.coordinates")
     return lines.withColumn("feature", F.from_json("line_text", schema)).select(
@@ -178,9 +201,9 @@ def explain_failures(
 ) -> DataFrame:
     """Show how much each sensor raised or lowered the score of each red current reading."""
     inputs = Inputs(spark, data_dir)
-    forest = inputs.forest(model_name)
-    scored = forest.score(inputs.current(as_of, lookback))
-    return forest.explain(scored.where(is_alert(F.col("failure_probability"), threshold))).select(
+    model = inputs.model(model_name)
+    scored = model.score(inputs.current(as_of, lookback))
+    return model.explain(scored.where(is_alert(F.col("failure_probability"), threshold))).select(
         "id", "feature", "id_machine", "feature_value", "contribution", "failure_probability"
     )
 
@@ -259,3 +282,18 @@ def failure_hotspots(
     inputs = Inputs(spark, data_dir)
     scored = inputs.scored_current(as_of, lookback, model_name)
     return risk.hotspots(scored, inputs.valid_devices(), cell_width, threshold)
+
+
+def nearest_standby_machine(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = REPORT_TIME,
+    lookback: timedelta = TICK,
+    threshold: float = ALERT_THRESHOLD,
+    model_name: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Find, for each red machine, the nearest green one that could take over its work."""
+    inputs = Inputs(spark, data_dir)
+    scored = inputs.scored_current(as_of, lookback, model_name)
+    return risk.standby_machines(scored, inputs.valid_devices(), threshold)

@@ -1,4 +1,4 @@
-"""The stored models applied to the whole history, and measured."""
+"""Given or trained models applied to the whole history, and measured."""
 
 from datetime import timedelta
 
@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.functions.clock import ONE_MINUTE
 from fleetspark.functions.markers import ALERT_THRESHOLD
 from fleetspark.models import evaluation
-from fleetspark.operators import alerts
+from fleetspark.operators import alerts, reliability
+from fleetspark.operators.feed import first_deliveries
 from fleetspark.operators.layers import with_prediction
 from fleetspark.operators.ranges import drifting
 from fleetspark.operators.readings import flatten
 from fleetspark.plans.inputs import NEXT_MODEL, PRODUCTION_MODEL, Inputs
-from fleetspark.schemas import MINUTE
+from fleetspark.schemas import MINUTE, VIEW_NAMES
 from fleetspark.sources.store import Store
 
 
@@ -69,16 +70,29 @@ def sensor_change_before_alerts(
     return alerts.changes_before_alerts(scored, drifting(inputs.ranges()), lead_time, threshold)
 
 
+def cutoff_alert_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = ALERT_THRESHOLD,
+    model_name: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Check whether each machine turned red before its voltage reached the cut-off, and when."""
+    inputs = Inputs(spark, data_dir)
+    readings = first_deliveries(inputs.table("sensor_feed")).withColumnsRenamed(VIEW_NAMES)
+    return reliability.backtest_alerts(inputs.model(model_name).score(readings), threshold)
+
+
 def model_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often the readings lack each input of each stored model."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.input_coverage(flatten(inputs.history()), inputs.forests())
+    return evaluation.input_coverage(flatten(inputs.history()), inputs.models().load_all())
 
 
 def stored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every stored model against the inspection labels."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.evaluate(inputs.labelled_cases(), inputs.forests())
+    return evaluation.evaluate(inputs.labelled_cases(), inputs.models().load_all())
 
 
 def alert_threshold_curve(
@@ -86,7 +100,7 @@ def alert_threshold_curve(
 ) -> DataFrame:
     """Show what each alert threshold would cost in false and missed alerts."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.threshold_curve(inputs.labelled_cases(), inputs.forest(model_name))
+    return evaluation.threshold_curve(inputs.labelled_cases(), inputs.model(model_name))
 
 
 def compare_stored_models(
@@ -99,7 +113,7 @@ def compare_stored_models(
 ) -> DataFrame:
     """Count the markers that would change colour on a switch from one model to another."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.compare(flatten(inputs.history()), *inputs.forests(old, new), threshold)
+    return evaluation.compare(flatten(inputs.history()), *map(inputs.model, (old, new)), threshold)
 
 
 def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:

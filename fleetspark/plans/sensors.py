@@ -74,3 +74,11 @@ def voltage_cutoff_forecast(
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sensors move together across the fleet."""
     return sensors.correlations(Inputs(spark, data_dir).table("sensor_feed"))
+
+
+def readings_on_tick_grid(
+    spark: SparkSession, data_dir: str, *, carry_ticks: int = 5, target: str | None = None
+) -> DataFrame:
+    """Write one row per machine and tick, bridging short gaps with the last known values."""
+    grid = sensors.tick_grid(Inputs(spark, data_dir).table("sensor_feed"), carry_ticks)
+    return Store(spark, target).replace("tick_grid", grid)

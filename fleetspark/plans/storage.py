@@ -1,20 +1,43 @@
 """Upkeep of the readings collection: layout, retention and cleaning."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.clock import TICK, instant, micros_between
+from fleetspark.functions.clock import TICK, instant, micros_between, moment
 from fleetspark.operators import layout, quality
-from fleetspark.operators.readings import READING_FIELDS, flatten, recent_for_parsing, with_machine
-from fleetspark.plans.inputs import REPORT_TIME, Inputs
-from fleetspark.schemas import MINUTE, PARTITIONED_COLLECTION
-from fleetspark.sources.catalog import replace_table
+from fleetspark.operators.loader import Loader
+from fleetspark.operators.readings import (
+    READING_FIELDS,
+    current_readings,
+    flatten,
+    recent,
+    with_machine,
+)
+from fleetspark.plans.inputs import AFTER_FEED, REPORT_TIME, Inputs
+from fleetspark.schemas import MINUTE
+from fleetspark.sources import files
+from fleetspark.sources.collection import Collection, write_documents
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import spread
 
-LIVE_TABLE = "device_metrics_live"
+
+def _rearrange(
+    inputs: Inputs,
+    target: str | None,
+    arrange: Callable[[DataFrame], DataFrame],
+    only_new: bool = False,
+) -> DataFrame:
+    """Make the arranged readings the target's collection. That may be the one they come from."""
+    spark, own = inputs.spark, f"{inputs.data_dir}/device_metrics"
+    collection = Collection(Store(spark, target))
+    if collection.exists() and files.full_name(spark, target) == files.full_name(spark, own):
+        return collection.reorganize(arrange, only_new)
+    with collection.store.commit(replace=True) as commit:
+        return write_documents(commit, arrange(inputs.readings()))
 
 
 def partition_by_minute(
@@ -24,9 +47,13 @@ def partition_by_minute(
     floor: str = layout.PARTITION_FLOOR,
     target: str | None = None,
 ) -> DataFrame:
-    """Rewrite the readings with one partition per minute of arrival, and describe each one."""
-    rows = layout.arrange_by_minute(Inputs(spark, data_dir).table("device_metrics"), floor)
-    return layout.partition_sizes(Store(spark, target).replace("partitioned", rows, [MINUTE]))
+    """Rewrite the readings with one partition per minute of arrival, and describe each one.
+
+    With ``<data_dir>/device_metrics`` as the target, all jobs use the result from then on, and a
+    loader may go on appending meanwhile.
+    """
+    arrange = partial(layout.arrange_by_minute, floor=floor)
+    return layout.partition_sizes(_rearrange(Inputs(spark, data_dir), target, arrange))
 
 
 def cluster_by_recency(
@@ -34,11 +61,49 @@ def cluster_by_recency(
     data_dir: str,
     *,
     floor: str = layout.PARTITION_FLOOR,
+    only_new: bool = False,
     target: str | None = None,
 ) -> DataFrame:
-    """Rewrite the readings by minute, newest first, so that recent lookups read little."""
-    rows = layout.arrange_by_recency(Inputs(spark, data_dir).table("device_metrics"), floor)
-    return layout.partition_edges(Store(spark, target).replace("clustered", rows, [MINUTE]))
+    """Rewrite the readings by minute, newest first, so that recent lookups read little.
+
+    With ``<data_dir>/device_metrics`` as the target, this also compacts the loader's batches while
+    it runs; ``only_new`` then rewrites just those that came since the last time.
+    """
+    arrange = partial(layout.arrange_by_recency, floor=floor)
+    return layout.partition_edges(_rearrange(Inputs(spark, data_dir), target, arrange, only_new))
+
+
+def reorganize_live_collection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reorganize_at: datetime = datetime(2021, 9, 1, 0, 20, 30, tzinfo=UTC),
+    as_of: datetime | None = AFTER_FEED,
+    lookback: timedelta = TICK,
+    target: str | None = None,
+) -> DataFrame:
+    """Load part of the feed, reorganize the collection, load the rest, and describe its minutes.
+
+    The target starts as a copy of the stored readings. Running again stores no reading twice.
+    """
+    inputs, loader = Inputs(spark, data_dir), Loader(Store(spark, target))
+    feed, collection = inputs.table("sensor_feed"), Collection(loader.store)
+    loader.start_from(collection=inputs.readings())
+    with loader.store.commit() as commit:
+        loader.append(feed.where(F.col("received_at") < instant(reorganize_at)), commit)
+    collection.reorganize(layout.arrange_by_recency)
+    with loader.store.commit() as commit:
+        loader.append(feed, commit)
+
+    view = current_readings(collection.read(moment(as_of) - lookback), as_of, lookback)
+    current = view.groupBy(layout.partition_end()).agg(F.count("*").alias("current_readings"))
+    minutes = collection.read().groupBy(layout.partition_end())
+    sizes = minutes.agg(
+        F.count("*").alias("readings"),
+        F.count("reading_no").alias("feed_readings"),
+        F.count_distinct("id_machine").alias("machines"),
+    )
+    return sizes.join(current, "partition_end", "left").fillna(0, ["current_readings"])
 
 
 def recent_readings(
@@ -49,7 +114,7 @@ def recent_readings(
     lookback: timedelta = TICK,
 ) -> DataFrame:
     """Fetch the readings of the lookback. Of a partitioned collection, no other minute is read."""
-    fresh = recent_for_parsing(Inputs(spark, data_dir).table("device_metrics"), as_of, lookback)
+    fresh = recent(Inputs(spark, data_dir).readings(as_of, lookback), as_of, lookback)
     age = micros_between("created_on", instant(as_of))
     return with_machine(fresh).select("id", "created_on", "id_machine", age.alias("age_us"))
 
@@ -65,24 +130,23 @@ def expire_old_minutes(
 ) -> DataFrame:
     """Archive the minutes that are past their retention, and describe both tiers.
 
-    ``live_table`` names a minute-partitioned table. Without it, one is made from the readings.
+    The live tier is the target's collection, which starts as a copy of the readings, unless
+    ``live_table`` names a minute-partitioned external table of the catalog.
     """
     store = Store(spark, target)
+    collection = Collection(store)
     if live_table is None:
-        live_table = LIVE_TABLE
-        if not store.commits("live"):
-            collection = Inputs(spark, data_dir).table("device_metrics")
-            store.replace("live", layout.arrange_by_minute(collection), [MINUTE])
-        folder = store.latest_folder("live")
-        replace_table(spark, live_table, folder, PARTITIONED_COLLECTION, MINUTE)
-    layout.archive_expired(live_table, store, retention, as_of)
+        Loader(store).start_from(collection=Inputs(spark, data_dir).readings())
+        collection.expire(moment(as_of) - retention)
+    else:
+        layout.archive_expired(live_table, store, retention, as_of)
 
     def describe(tier: str, rows: DataFrame) -> DataFrame:
         sizes = layout.partition_sizes(rows)
         return sizes.select("partition_end", F.lit(tier).alias("tier"), "readings", "body_bytes")
 
-    archived = store.read("archive", PARTITIONED_COLLECTION)
-    return describe("archive", archived).union(describe("live", spark.table(live_table)))
+    live = spark.table(live_table) if live_table else collection.read()
+    return describe("archive", collection.archived()).union(describe("live", live))
 
 
 def flatten_metrics(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -114,9 +178,10 @@ def validate_metrics(spark: SparkSession, data_dir: str, *, target: str | None =
 def deduplicate_metrics(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Write the readings without the copies that retries stored, and list those copies."""
+    """Write the collection without the copies that retries stored, and list those copies."""
     inputs = Inputs(spark, data_dir)
     with Store(spark, target).commit(replace=True) as commit:
         removed = commit.write("removed", quality.redundant_copies(inputs.history()))
-        commit.write("cleaned", inputs.table("device_metrics").join(removed, "id", "left_anti"))
+        kept = layout.with_minute(inputs.readings().join(removed, "id", "left_anti"))
+        write_documents(commit, kept.hint("rebalance", MINUTE))
     return removed

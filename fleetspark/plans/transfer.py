@@ -73,7 +73,7 @@ def import_upsert_devices(
 ) -> DataFrame:
     """Merge a newer export into the target, which starts as a copy of the devices."""
     store = Store(spark, target)
-    if not store.commits(DOCUMENTS):
+    if not store.last(DOCUMENTS):
         store.replace(DOCUMENTS, read_table(spark, data_dir, "devices"))
     merged = transfer.merge_export(_export_lines(spark, data_dir, export), store, as_of)
     shown = ("id_machine", "state", "city", "serviced")
@@ -93,21 +93,23 @@ def migrate_collections(
     data_dir: str,
     *,
     as_of: datetime | None = REPORT_TIME,
+    keep_arrivals: bool = True,
     transfer_folder: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Move devices and readings by export and import, and list what did not arrive as it was."""
+    """Move devices and readings by export and import, and list what did not arrive as it was.
+
+    Documents keep their arrival times, so that old readings do not become current ones. Without
+    ``keep_arrivals`` they all arrive at ``as_of``.
+    """
     transfer_folder = transfer_folder or scratch_folder(spark, "transfer")
     target = target or scratch_folder(spark, "migrated")
 
     def migrate(name: str) -> DataFrame:
         source = read_table(spark, data_dir, name)
-        folder = transfer.export_collection(
-            source, Store(spark, f"{transfer_folder}/{name}"), transfer.DATE_FIELDS[name]
-        )
-        imported = transfer.import_collection(
-            read_lines(spark, folder), Store(spark, f"{target}/{name}"), as_of
-        )
+        way, goal = (Store(spark, f"{root}/{name}") for root in (transfer_folder, target))
+        folder = transfer.export_collection(source, way, transfer.DATE_FIELDS[name], keep_arrivals)
+        imported = transfer.import_collection(read_lines(spark, folder), goal, as_of, keep_arrivals)
         differences = transfer.compare_collections(source, imported.collection)
         return differences.select(F.lit(name).alias("collection_name"), "*")
 

@@ -1,56 +1,102 @@
 """The data folder as views and functions for Spark SQL."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.functions.clock import TICK
 from fleetspark.functions.json_fields import POINT, TEXT, TIME, with_fields
-from fleetspark.operators.devices import MAX_LENGTHS
+from fleetspark.operators.devices import MAX_LENGTHS, TYPED_TABLE
 from fleetspark.operators.feed import first_deliveries
-from fleetspark.operators.readings import flatten, register_current_view
+from fleetspark.operators.readings import CURRENT_VIEW, flatten
 from fleetspark.plans.inputs import REPORT_TIME, Inputs
+from fleetspark.schemas import FEATURES
 from fleetspark.sources.tables import table_names
 
+FAILURE_MAP_STATEMENT = """
+WITH scored AS (
+  SELECT id_machine AS id, lon, lat, failure_forest(struct(*)) AS probability
+  FROM device_metrics_view LEFT JOIN devices_relational USING (id_machine)
+), judged AS (
+  SELECT id, lon, lat, predicted_class(probability) = 1 AND confidence(probability) >= 0.8 AS red,
+    CAST(CAST(confidence(probability) AS DECIMAL(14, 12)) * 100 AS DECIMAL(5, 1)) AS percent
+  FROM scored
+)
+SELECT id, lon, lat, '' AS infotip, 'red' AS style, 'heat' AS layer, 'C9' AS markersize
+FROM judged WHERE red
+UNION ALL
+SELECT id, lon, lat, concat('Device ', id, ' (confidence:', lpad(string(percent), 6), '%)'),
+  if(red, 'red', 'green'), '1', 'C9'
+FROM judged
+"""
+
+# Functions of a failure probability p.
+_FUNCTIONS = {"predicted_class": "int(p > 0.5)", "confidence": "greatest(p, 1 - p)"}
+
 _DEVICE_FIELDS = dict.fromkeys((*MAX_LENGTHS, "installed"), TEXT) | {
     "serviced": TIME,
     "geometry": POINT,
 }
 
 
-def register_views(
-    inputs: Inputs, as_of: datetime | None = None, lookback: timedelta = TICK
-) -> None:
-    """Give SQL the tables that a data folder has, typed views of them, and its models.
-
-    The views are ``device_fields``, ``valid_devices``, ``readings``, ``device_metrics_view`` and
-    ``first_deliveries``. Each model becomes a function of its name; see ``Forest.register``.
-    """
+def _views(inputs: Inputs, as_of: datetime | None, lookback: timedelta) -> dict[str, DataFrame]:
     present = table_names(inputs.spark, inputs.data_dir)
     views = {name: inputs.table(name) for name in present}
     if "devices" in present:
         views["device_fields"] = with_fields(inputs.devices(), _DEVICE_FIELDS)
-        views["valid_devices"] = inputs.valid_devices()
+        views["valid_devices"] = views[TYPED_TABLE] = inputs.valid_devices()
     if "device_metrics" in present:
         views["readings"] = flatten(inputs.history())
-        register_current_view(views["device_metrics"], as_of, lookback)
+        views[CURRENT_VIEW] = inputs.current(as_of, lookback).select("id_machine", *FEATURES)
     if "sensor_feed" in present:
         views["first_deliveries"] = first_deliveries(views["sensor_feed"])
-    if "forest_nodes" in present:
-        for forest in inputs.forests():
-            forest.register(inputs.spark)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    return views
+
 
+@contextmanager
+def _named(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Let the names stand for the views within a block, then for whatever they did before."""
+    taken = (name for name in views if spark.catalog.tableExists(name))
+    earlier = {
+        name: spark.table(name) for name in taken if spark.catalog.getTable(name).isTemporary
+    }
+    try:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, rows in earlier.items():
+            rows.createTempView(name)
 
-def run_sql(
+
+def register_functions(inputs: Inputs) -> None:
+    """Give SQL each model as a function of its name, and ``predicted_class`` and ``confidence``."""
+    for model in inputs.models().load_all():
+        model.register(inputs.spark)
+    for name, body in _FUNCTIONS.items():
+        inputs.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(p DOUBLE) RETURN {body}")
+
+
+def named_subquery(
     spark: SparkSession,
     data_dir: str,
     *,
-    statement: str,
+    statement: str = FAILURE_MAP_STATEMENT,
     as_of: datetime | None = REPORT_TIME,
     lookback: timedelta = TICK,
 ) -> DataFrame:
-    """Run a Spark SQL statement over the tables, their typed views and the stored models."""
-    register_views(Inputs(spark, data_dir), as_of, lookback)
-    return spark.sql(statement)
+    """Run a Spark SQL statement over the tables and models; by default, draw the failure map.
+
+    It can read the data folder's tables and the typed views ``device_fields``, ``valid_devices``
+    (also as ``devices_relational``), ``readings``, ``device_metrics_view`` and
+    ``first_deliveries``. ``<model>(struct(*))`` is a row's failure probability under a given or
+    trained model. The session's own tables and views stay as they are.
+    """
+    inputs = Inputs(spark, data_dir)
+    register_functions(inputs)
+    with _named(spark, _views(inputs, as_of, lookback)):
+        return spark.sql(statement)

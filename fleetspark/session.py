@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Unlike Spark's default timestamp encoding, this one gets min/max statistics in Parquet,
 # so that time filters can skip row groups.
@@ -43,6 +43,16 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(name, before[name])
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def side_by_side[Task, Result](
     spark: SparkSession, work: Callable[[Task], Result], tasks: Iterable[Task], at_once: int = 4
 ) -> list[Result]:

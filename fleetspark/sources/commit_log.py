@@ -1,0 +1,95 @@
+"""The markers that tell which writes of a store are finished.
+
+A marker is an empty file whose name describes its commit. Markers lie in folders of a hundred,
+those again in folders of a hundred, and beside each full folder lies a summary of its ranges::
+
+    _commits/00/00/00,created_on=1630454400000000..1630455399000000
+    _commits/00/00/01/00000107,name=00000107-3f9a1c2e,adds=documents,created_on=...
+
+The newest commits, or those that touch a range, are thus found with a few short listings however
+long the history is.
+"""
+
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import SparkSession
+
+from fleetspark.sources import files
+
+Notes = dict[str, str]
+Ranges = Mapping[str, tuple[int, int]]
+
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
+
+_DIGITS_PER_LEVEL = 2
+_LEVELS = 3
+_FOLDER_SIZE = 10**_DIGITS_PER_LEVEL
+
+
+def range_note(low: int | None, high: int | None) -> str:
+    """The note for the values from ``low`` to ``high``, or for no values."""
+    return ".." if low is None else f"{low}..{high}"
+
+
+def parse_range(note: str) -> tuple[int, int]:
+    """The ends of a noted range. Those of an empty one are in the wrong order."""
+    low, high = note.split("..")
+    return (int(low), int(high)) if low else (HIGHEST, LOWEST)
+
+
+def may_overlap(notes: Notes, ranges: Ranges) -> bool:
+    """Whether the noted ranges reach the wanted ones. A range that is not noted could be any."""
+    noted = ((parse_range(notes[name]), ranges[name]) for name in ranges if name in notes)
+    return all(max(low, start) <= min(high, end) for (low, high), (start, end) in noted)
+
+
+def _name(head: str, notes: Notes) -> str:
+    return ",".join([head, *map("=".join, notes.items())])
+
+
+class CommitLog:
+    """The markers under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def _entries(self, folder: str) -> list[tuple[str, Notes]]:
+        """A folder's markers, or its subfolders with their summaries, in order."""
+        parts = (name.split(",") for name in files.list_names(self._spark, folder))
+        entries = [(head, dict(note.split("=") for note in notes)) for head, *notes in parts]
+        is_inner = entries and len(entries[0][0]) == _DIGITS_PER_LEVEL
+        return list(dict(entries).items()) if is_inner else entries
+
+    def newest_first(self, ranges: Ranges, folder: str = "") -> Iterator[tuple[int, Notes]]:
+        """Numbers and notes of the commits, without folders that have nothing in the ranges."""
+        for head, notes in reversed(self._entries(self._root + folder)):
+            if len(head) > _DIGITS_PER_LEVEL:
+                yield int(head), notes
+            elif may_overlap(notes, ranges):
+                yield from self.newest_first(ranges, f"{folder}/{head}")
+
+    def _folders(self, number: int) -> list[str]:
+        """The folders that hold a commit's marker, innermost first."""
+        digits, folders = f"{number:08d}", [self._root]
+        for start in range(0, _LEVELS * _DIGITS_PER_LEVEL, _DIGITS_PER_LEVEL):
+            folders.append(f"{folders[-1]}/{digits[start : start + _DIGITS_PER_LEVEL]}")
+        return folders[:0:-1]
+
+    def add(self, number: int, notes: Notes) -> None:
+        """Create a marker. Half a folder after a folder has filled up, that one is summed up."""
+        files.create_empty(self._spark, _name(f"{self._folders(number)[0]}/{number:08d}", notes))
+        settled = number - _FOLDER_SIZE // 2
+        for level, folder in enumerate(self._folders(settled - 1) if settled > 0 else [], start=1):
+            if settled % _FOLDER_SIZE**level == 0:
+                self._sum_up(folder)
+
+    def _sum_up(self, folder: str) -> None:
+        """Note the ranges that all entries have, unless one of them replaces a table."""
+        entries = [notes for _, notes in self._entries(folder)]
+        summary = {}
+        for name in entries[0]:
+            if all(".." in notes.get(name, "") and "sets" not in notes for notes in entries):
+                lows, highs = zip(*(parse_range(notes[name]) for notes in entries), strict=True)
+                summary[name] = range_note(min(lows), max(highs))
+        if summary:
+            files.write_text(self._spark, _name(folder, summary), "")

@@ -1,5 +1,7 @@
 """File system calls, through Hadoop so that they reach every path Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +37,42 @@ def create_empty(spark: SparkSession, location: str) -> None:
     """Create an empty file. It is an error if the file exists."""
     file_system, path = _resolve(spark, location)
     file_system.create(path, False).close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small file this content."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def full_name(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from the root, so that two spellings can be compared."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def parquet_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each Parquet file beneath a folder, in the order of their locations."""
+    file_system, path = _resolve(spark, folder)
+    found, sizes = file_system.listFiles(path, True), {}
+    while found.hasNext():
+        status = found.next()
+        if (location := status.getPath().toString()).endswith(".parquet"):
+            sizes[location] = status.getLen()
+    return dict(sorted(sizes.items()))
+
+
+def put_in_place(spark: SparkSession, staged: str, location: str) -> None:
+    """Give a file or folder that this job has staged its final name, which must be free."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, staged)[1], path):
+        raise OSError(f"cannot put {staged} at {location}")

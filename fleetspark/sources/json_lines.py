@@ -1,23 +1,48 @@
 """Text files with one JSON document per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetspark.functions.basics import record
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of a file or folder as ``line_no`` and ``line_text``.
+def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """The lines of files or folders as ``line_no`` and ``line_text``.
 
-    ``line_no`` is a struct that is unique and sorts in reading order, file after file. True
-    line numbers would cost a second pass. Shorter names come first, so that ``part-100000``
-    follows ``part-99999``.
+    ``line_no`` is a struct that is unique and sorts in reading order, file after file; see
+    :func:`with_line_numbers`. Shorter names come first, so that ``part-100000`` follows
+    ``part-99999``.
     """
     position = record(
-        name_length=F.length("_metadata.file_name"),
-        file_name="_metadata.file_name",
+        name_length=F.length("_metadata.file_path"),
+        file="_metadata.file_path",
         split_start="_metadata.file_block_start",
         sequence=F.monotonically_increasing_id(),
     )
     lines = spark.read.schema("line_text string").text(location, recursiveFileLookup=True)
     return lines.select(position.alias("line_no"), "line_text")
+
+
+def with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give ``some`` of the stored ``lines`` their ``file`` and their number in it, from 1.
+
+    The lines of each split are counted, and the counts of a file's earlier splits are added.
+    Lines that came from a table have their numbers already, and no file.
+    """
+    if not isinstance(lines.schema["line_no"].dataType, StructType):
+        return some.withColumn("file", F.lit(None).cast("string"))
+    split = {name: F.col("line_no")[name] for name in ("file", "split_start")}
+    so_far = Window.partitionBy("file").orderBy("split_start")
+    offsets = (
+        lines.withColumns(split)
+        .groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("line_no.sequence").alias("last"))
+        .select(*split, (F.sum("lines").over(so_far) - F.col("last")).alias("offset"))
+    )
+    return (
+        some.withColumns(split)
+        .join(offsets, list(split))
+        .withColumn("line_no", F.col("line_no.sequence") + F.col("offset"))
+        .select(*some.columns, "file")
+    )

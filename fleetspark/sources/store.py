@@ -1,27 +1,26 @@
 """Output folders whose writes appear whole or not at all.
 
-Every write goes to a new folder and counts only once its commit's marker file exists::
+Every write goes to a new folder, ``<root>/<table>/commit=<name>``, and counts only once its
+commit has a marker in ``<root>/_commits``. Creating one empty file is atomic on object stores too.
+One marker can cover several tables, a stopped job leaves nothing visible, and a reader is never
+disturbed by a rerun. Nothing is ever deleted: :meth:`Store.dead_folders` tells what may go.
 
-    <root>/<table>/commit=00000007-3f9a1c2e/part-....parquet
-    <root>/_commits/00000007-3f9a1c2e,replace=yes
-
-Creating one empty file is atomic on object stores too. One marker can cover several tables, a
-stopped job leaves nothing visible, and a reader is never disturbed by a rerun. Nothing is ever
-deleted: superseded folders are left to the storage's own retention rules. A store takes one
-writer at a time.
+A store takes one writer at a time, and beside it one job that only rearranges rows.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice, takewhile
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetspark.session import SKIPPABLE_TIMESTAMPS, side_by_side, using_settings
-from fleetspark.sources import files
+from fleetspark.sources.commit_log import CommitLog, Notes, may_overlap, parse_range, range_note
 from fleetspark.sources.parquet import write_parquet
 from fleetspark.sources.scratch import scratch_folder
 
@@ -34,20 +33,42 @@ class Commit:
     """Writes that become visible together.
 
     ``notes`` are short words and numbers about the commit. They are kept in the marker's name,
-    so one listing tells which commits are worth reading.
+    so a listing tells which commits are worth reading. ``tables`` says of each written table
+    whether the commit ``adds`` to its rows or ``sets`` them.
     """
 
     root: str
+    number: int
     name: str
-    notes: dict[str, str]
+    notes: Notes
+    tables: dict[str, str] = field(default_factory=dict)
+    replaces: bool = False
+
+    @property
+    def rewritten(self) -> range:
+        """The places of the commits whose rows this one holds in a new arrangement."""
+        low, high = parse_range(self.notes.get("rewrites", ".."))
+        return range(low, high + 1)
+
+    @property
+    def place(self) -> int:
+        """Where its rows stand in the store's history, which a rewrite does not change."""
+        return self.rewritten[-1] if self.rewritten else self.number
 
     def folder(self, table: str) -> str:
         """Where this commit keeps its part of a table."""
         return f"{self.root}/{table}/commit={self.name}"
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write this commit's part of a table and return it, read back."""
-        return write_parquet(rows, self.folder(table), partition_by)
+    def claim(self, table: str, replace: bool = False) -> str:
+        """Make a table part of this commit, and return the folder to write it to."""
+        self.tables[table] = "sets" if replace or self.replaces else "adds"
+        return self.folder(table)
+
+    def write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replace: bool = False
+    ) -> DataFrame:
+        """Write this commit's part of a table, or with ``replace`` all of it, and read it back."""
+        return write_parquet(rows, self.claim(table, replace), partition_by)
 
     def write_together(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several tables at the same time, and return them, read back."""
@@ -57,7 +78,7 @@ class Commit:
 
     def write_lines(self, table: str, lines: DataFrame, partition_by: str) -> str:
         """Write one column as UTF-8 text, split by the other column, and return the folder."""
-        lines.write.partitionBy(partition_by).text(self.folder(table))
+        lines.write.partitionBy(partition_by).text(self.claim(table))
         return self.folder(table)
 
 
@@ -67,22 +88,57 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "store")).rstrip("/")
+        self._log = CommitLog(spark, f"{self.root}/_commits")
+
+    def history(self, **ranges: tuple[int, int]) -> Iterator[Commit]:
+        """Finished commits, newest first. Some that lie outside the ``ranges`` are left out."""
+        for number, notes in self._log.newest_first(ranges):
+            listed = ((kind, notes.pop(kind, "").split("+")) for kind in ("adds", "sets"))
+            tables = {unquote(table): kind for kind, names in listed for table in names if table}
+            yield Commit(self.root, number, notes.pop("name"), notes, tables)
+
+    def _live(self, table: str, **ranges: tuple[int, int]) -> Iterator[Commit]:
+        rewritten: list[range] = []
+        for commit in self.history(**ranges):
+            if any(places.start == 0 and commit.number in places for places in rewritten):
+                return
+            if table not in commit.tables:
+                continue
+            is_superseded = any(commit.place in places for places in rewritten)
+            if not is_superseded and may_overlap(commit.notes, ranges):
+                yield commit
+            if commit.tables[table] == "sets":
+                return
+            if commit.rewritten:
+                rewritten.append(commit.rewritten)
+
+    def commits(self, table: str | None = None, **ranges: tuple[int, int]) -> list[Commit]:
+        """Finished commits, oldest first; with a table, only those that make up its rows.
+
+        Each of the ``ranges`` leaves out the commits whose note of that name lies outside it.
+        """
+        found = self.history() if table is None else self._live(table, **ranges)
+        return sorted(found, key=lambda commit: (commit.place, commit.name))
+
+    def last(self, table: str, **ranges: tuple[int, int]) -> Commit | None:
+        """The last of a table's commits to be finished, without a look at the older ones."""
+        return next(self._live(table, **ranges), None)
 
-    def _markers(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.root}/_commits")
-
-    def commits(self, table: str | None = None) -> list[Commit]:
-        """Finished commits, oldest first; with a table, only those that make up its rows."""
-        found = []
-        for marker in self._markers():
-            name, *notes = marker.split(",")
-            found.append(Commit(self.root, name, dict(note.split("=") for note in notes)))
-        if table is None or not found:
-            return found
-        folders = set(files.list_names(self.spark, f"{self.root}/{table}"))
-        found = [commit for commit in found if f"commit={commit.name}" in folders]
-        starts = [index for index, commit in enumerate(found) if "replace" in commit.notes]
-        return found[max(starts, default=0) :]
+    @contextmanager
+    def _committing(
+        self, notes: Notes, replace: bool, tolerates: Callable[[Commit], bool]
+    ) -> Iterator[Commit]:
+        number = next((commit.number + 1 for commit in self.history()), 0)
+        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        commit = Commit(self.root, number, name, notes, replaces=replace)
+        yield commit
+        meanwhile = list(takewhile(lambda other: other.number >= number, self.history()))
+        if not all(map(tolerates, meanwhile)):
+            raise RuntimeError(f"another job wrote to {self.root} meanwhile; run this one again")
+        marker = {"name": name}
+        for table, kind in commit.tables.items():
+            marker[kind] = "+".join(filter(None, (marker.get(kind), quote(table, safe=""))))
+        self._log.add(meanwhile[0].number + 1 if meanwhile else number, marker | commit.notes)
 
     @contextmanager
     def commit(self, replace: bool = False, **notes: str) -> Iterator[Commit]:
@@ -90,15 +146,27 @@ class Store:
 
         With ``replace``, the tables that it writes lose their earlier rows.
         """
-        earlier = self._markers()
-        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 0
-        notes |= {"replace": "yes"} if replace else {}
-        commit = Commit(self.root, f"{number:08d}-{uuid.uuid4().hex[:8]}", notes)
-        yield commit
-        if self._markers()[-1:] != earlier[-1:]:
-            raise RuntimeError(f"another job wrote to {self.root} meanwhile; run this one again")
-        marker = ",".join([commit.name, *map("=".join, commit.notes.items())])
-        files.create_empty(self.spark, f"{self.root}/_commits/{marker}")
+        with self._committing(notes, replace, lambda other: bool(other.rewritten)) as commit:
+            yield commit
+
+    @contextmanager
+    def rewrite(self, table: str, only_new: bool = False) -> Iterator[tuple[list[Commit], Commit]]:
+        """Yield a table's commits, and a new one that takes their place with the same rows.
+
+        With ``only_new``, those are just the commits since the last rewrite. Another job may add
+        to the table meanwhile, and its commits stay as they are.
+        """
+
+        def only_adds(other: Commit) -> bool:
+            return not other.rewritten and other.tables.get(table) != "sets"
+
+        with self._committing({}, False, only_adds) as commit:
+            old = self.commits(table)
+            start = max((one.place + 1 for one in old if only_new and one.rewritten), default=0)
+            old = [one for one in old if one.place >= start]
+            if old:
+                commit.notes["rewrites"] = range_note(start, old[-1].place)
+            yield old, commit
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table in a commit of their own, and return them, read back."""
@@ -124,11 +192,24 @@ class Store:
 
     def read_last(self, table: str, schema: StructType | str) -> DataFrame:
         """Only the rows of a table's last commit, such as the state that a stream's batch left."""
-        return self.read(table, schema, self.commits(table)[-1:])
+        return self.read(table, schema, list(islice(self._live(table), 1)))
 
     def latest_folder(self, table: str) -> str:
         """The folder of a table's last commit. For a replaced table, that is all of it."""
-        commits = self.commits(table)
-        if not commits:
+        if (commit := self.last(table)) is None:
             raise LookupError(f"nothing named {table!r} is stored in {self.root}")
-        return commits[-1].folder(table)
+        return commit.folder(table)
+
+    def dead_folders(self) -> Iterator[str]:
+        """The folders of superseded commits, which no job that starts now will read.
+
+        They may be removed once the jobs that are running, and the streams that follow the store,
+        have got past them.
+        """
+        live: dict[str, set[str]] = {}
+        for commit in self.history():
+            for table in commit.tables:
+                if table not in live:
+                    live[table] = {one.name for one in self._live(table)}
+                if commit.name not in live[table]:
+                    yield commit.folder(table)

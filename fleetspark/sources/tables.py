@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetspark.functions.basics import constant
-from fleetspark.schemas import COLLECTION, INPUT_TABLES, PARTITIONED_COLLECTION
+from fleetspark.schemas import BODY, INPUT_TABLES, MINUTE
 from fleetspark.sources import files
-from fleetspark.sources.store import DOCUMENTS, Store
+from fleetspark.sources.collection import Collection
+from fleetspark.sources.store import Store
 
-_STORED_COLLECTIONS = {"devices": COLLECTION, "device_metrics": PARTITIONED_COLLECTION}
+# The session setting with which a caller asks for documents to be dealt out before parsing.
+PARSE_PARTITIONS = "spark.fleetspark.parsePartitions"
 
-_WORTH_SPREADING = 512 * 1024
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+# The bytes of files that a stream takes in one batch, unless it is told otherwise.
+BATCH_BYTES = 4 * 1024**3
+
+_STORED_COLUMNS = {
+    "devices": ("id", "created_on", BODY),
+    "device_metrics": ("id", "created_on", BODY, MINUTE),
+}
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -28,14 +35,16 @@ def table_names(spark: SparkSession, data_dir: str) -> set[str]:
     return entries & INPUT_TABLES.keys()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder. Partition columns come along.
+def stored_collection(spark: SparkSession, data_dir: str, name: str) -> Collection | None:
+    """The collection that jobs have written with ``<data_dir>/<name>`` as their target, if any."""
+    collection = Collection(Store(spark, f"{str(data_dir).rstrip('/')}/{name}"))
+    return collection if name in _STORED_COLUMNS and collection.exists() else None
 
-    If a load, import or migration has ``<data_dir>/<name>`` as its target, that is the collection.
-    """
-    store = Store(spark, f"{data_dir}/{name}")
-    if name in _STORED_COLLECTIONS and (commits := store.commits(DOCUMENTS)):
-        return store.read(DOCUMENTS, _STORED_COLLECTIONS[name], commits)
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a data folder's stored collection, or else its table. Partition columns come along."""
+    if collection := stored_collection(spark, data_dir, name):
+        return collection.read().select(*_STORED_COLUMNS[name])
     return read_files(spark, table_location(data_dir, name), name)
 
 
@@ -44,12 +53,16 @@ def read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(location)
 
 
-def stream_files(spark: SparkSession, location: str, name: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, location: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A stream of a location's present and future Parquet files, which hold the named table."""
     if files.is_file(spark, location):
         # The file source refuses the path of a file, but takes a pattern that matches only it.
         location = f"{location[:-1]}[{location[-1]}]"
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(location)
+    schema = StructType.fromDDL(INPUT_TABLES[name])
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(location).select(*schema.names)
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -57,17 +70,14 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
-    """Deal a table out by its first column if it has work for all cores but splits for few.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table out by its first column, if the session sets ``PARSE_PARTITIONS``.
 
-    Parsing costs far more than reading, and well-compressed documents make few splits. A large
-    table is left as it is. A stream needs to be told the ``size`` of its files.
+    Parsing costs far more than reading, so that pays where a table has fewer row groups than the
+    cluster has cores. A large table needs no such shuffle.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    size = stored_bytes(rows) if size is None else size
-    if _WORTH_SPREADING < size < slots * _SMALLEST_SPLIT // 2:
-        return rows.repartition(slots, rows.columns[0])
-    return rows
+    partitions = rows.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return rows.repartition(int(partitions), rows.columns[0]) if partitions else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

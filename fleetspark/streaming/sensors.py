@@ -29,10 +29,12 @@ from fleetspark.operators.feed import (
     new_deliveries,
 )
 from fleetspark.operators.ordering import Blocks
-from fleetspark.operators.ranges import Ranges, at_cutoff, check_values
+from fleetspark.operators.ranges import Ranges, at_cutoff
+from fleetspark.operators.reshape import summarize_per_sensor
 from fleetspark.schemas import FEED
+from fleetspark.sources.commit_log import range_note
 from fleetspark.sources.store import Commit, Store
-from fleetspark.streaming.runner import commit_each_batch
+from fleetspark.streaming.runner import commit_each_batch, findings, open_rows
 
 _MINUTES = (
     "id_machine string, minute_start timestamp, sensor string, breaches bigint, "
@@ -60,12 +62,12 @@ def _take_in(batch: DataFrame, store: Store, commit: Commit) -> _Intake | None:
         return None
     settled = extent.last_arrival - micros(CLOCK_TOLERANCE + TICK)
     timely = is_timely()
-    if earlier := store.commits("deliveries"):
-        already_settled = int(earlier[-1].notes["settled"])
+    if earlier := store.last("deliveries"):
+        already_settled = int(earlier.notes["settled"])
         settled = max(settled, already_settled)
         timely &= F.unix_micros("sampleperiod") >= already_settled
-    commit.notes["settled"] = str(settled)
-    fresh = new_deliveries(batch, extent, store, commit, "deliveries")
+    commit.notes.update(settled=str(settled), reading_no=range_note(extent.low, extent.high))
+    fresh = new_deliveries(batch, extent, store, "deliveries")
     recorded = commit.write("deliveries", fresh.withColumn("timely", timely), ["timely"])
     return _Intake(recorded.where("timely"), F.timestamp_micros(F.lit(settled)))
 
@@ -75,34 +77,22 @@ def set_aside(store: Store) -> DataFrame:
     return store.read("deliveries", f"{FEED}, timely boolean").where("NOT timely").drop("timely")
 
 
-def _open_rows(store: Store, table: str, schema: str) -> DataFrame:
-    return store.read_last(table, f"{schema}, final boolean").where("NOT final").drop("final")
-
-
-def _findings(store: Store, table: str, schema: str, include_open: bool) -> DataFrame:
-    commits = store.commits(table)
-    found = store.read(table, f"{schema}, final boolean", commits).where("final")
-    if include_open:
-        found = found.union(store.read(table, found.schema, commits[-1:]).where("NOT final"))
-    return found.drop("final")
-
-
 def _as_minutes(readings: DataFrame, ranges: Ranges) -> DataFrame:
-    """Each non-null value as the summary of a minute that holds only that value.
+    """The readings summed up per machine, minute and sensor that has values."""
 
-    A machine's readings are gathered first, so that these rows merge before they are shuffled.
-    """
-    gathered = Blocks.of(readings, "id_machine", SAMPLE_ORDER).gather(readings)
-    by_minute = gathered.withColumn("minute_start", span_start("sampleperiod", ONE_MINUTE))
-    return check_values(by_minute, ranges, keep=["id_machine", "minute_start"]).select(
-        "id_machine",
-        "minute_start",
-        "sensor",
-        F.isnotnull("side").cast("bigint").alias("breaches"),
-        F.lit(1).alias("value_count"),
-        F.col("sensor_value").alias("min_value"),
-        F.col("sensor_value").alias("max_value"),
-    )
+    def breaches(sensor: str) -> Column:
+        value, normal = F.col(sensor), ranges[sensor]
+        return F.count_if((value < normal.low) | (value >= normal.high))
+
+    return summarize_per_sensor(
+        readings.withColumn("minute_start", span_start("sampleperiod", ONE_MINUTE)),
+        ranges,
+        ["id_machine", "minute_start"],
+        breaches=breaches,
+        value_count=F.count,
+        min_value=F.min,
+        max_value=F.max,
+    ).where(F.col("value_count") > 0)
 
 
 def start_range_alerts(
@@ -115,7 +105,7 @@ def start_range_alerts(
             return
         minutes = (
             _as_minutes(intake.readings, ranges)
-            .unionByName(_open_rows(store, "range_alerts", _MINUTES))
+            .unionByName(open_rows(store, "range_alerts", _MINUTES))
             .groupBy("id_machine", "minute_start", "sensor")
             .agg(
                 F.sum("breaches").alias("breaches"),
@@ -132,7 +122,7 @@ def start_range_alerts(
 
 def range_alerts(store: Store, include_open: bool = True) -> DataFrame:
     """The machine minutes in which a sensor left its range."""
-    minutes = _findings(store, "range_alerts", _MINUTES, include_open)
+    minutes = findings(store, "range_alerts", _MINUTES, include_open)
     return minutes.where(F.col("breaches") > 0).select("*", at_cutoff("max_value"))
 
 
@@ -163,14 +153,14 @@ def start_drift(
         if (intake := _take_in(batch, store, commit)) is None:
             return
         arrived = intake.readings.select("id_machine", *SAMPLE_ORDER, *sensors)
-        resumed = _open_rows(store, "runs", _RUNS).where(F.col("settled_steps") > 0)
+        resumed = open_rows(store, "runs", _RUNS).where(F.col("settled_steps") > 0)
         readings = (
             arrived.union(store.read_last("unsettled", arrived.schema))
             .union(_as_readings(store.read_last("anchors", _ANCHORS), "anchor", sensors))
             .union(_as_readings(resumed, "first", sensors))
         )
         is_settled = F.col("sampleperiod") < intake.settled_before
-        commit.write("unsettled", readings.where(~is_settled))
+        commit.write("unsettled", readings.where(~is_settled), replace=True)
         anchors = commit.write(
             "anchors",
             readings.where(is_settled)
@@ -178,6 +168,7 @@ def start_drift(
             .agg(*(F.max(drift.point(sensor)).alias(sensor) for sensor in sensors))
             .unpivot("id_machine", list(sensors), "sensor", "anchor")
             .dropna(),
+            replace=True,
         )
 
         blocks = Blocks.of(readings, "id_machine", SAMPLE_ORDER)
@@ -212,5 +203,5 @@ def drift_episodes(
     store: Store, min_steps: int = drift.SUSTAINED_STEPS, include_open: bool = True
 ) -> DataFrame:
     """The episodes of at least ``min_steps`` steps that the stream has found."""
-    runs = _findings(store, "runs", _RUNS, include_open)
+    runs = findings(store, "runs", _RUNS, include_open)
     return drift.describe(runs.where(F.col("step_count") >= min_steps))

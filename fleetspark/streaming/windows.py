@@ -1,103 +1,137 @@
 """Event-time aggregations over arriving documents: tick statistics and reporting sessions.
 
-Documents must arrive in the order of ``created_on``, give or take ``lateness``. A window is
-appended to a Parquet table once the watermark closes it. The windows that are still open can be
-read from the query's state, so that a report is complete without waiting for them.
+A window becomes final once a document has arrived that is ``lateness`` past its end. Spark's own
+watermark would drop what comes after that, without a trace. Here the open windows are rows of a
+table, and a document that comes too late for them goes to the table ``late``, from where the
+reports add it to its tick or session. So every document counts, in whatever order they come.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetspark.functions.clock import TICK, micros, shifted
+from fleetspark.functions.clock import TICK, micros, micros_between, shifted, span_start
 from fleetspark.operators.readings import with_machine
 from fleetspark.operators.throughput import batch_size
-from fleetspark.session import using_settings
-from fleetspark.streaming.runner import append_to_folder
+from fleetspark.schemas import COLLECTION
+from fleetspark.sources.commit_log import LOWEST
+from fleetspark.sources.store import Commit, Store
+from fleetspark.streaming.runner import Arrivals, commit_each_batch, findings, open_rows
 
 # A machine that is silent for longer than this has ended its session.
 SESSION_GAP = timedelta(seconds=30)
 
-# Only a few ticks are open at a time, however large the fleet.
-TICK_STATE_PARTITIONS = 4
+_TICKS = "tick_start timestamp, tick_end timestamp, docs bigint, body_bytes bigint"
+_SESSIONS = "id_machine string, started_at timestamp, ended_at timestamp, readings bigint"
 
-# Merges a task's readings into sessions before the shuffle, which a flooding machine needs.
-_MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-_TICK_COLUMNS = ("tick_start", "tick_end", "docs", "body_bytes")
 
+def late_documents(store: Store) -> DataFrame:
+    """The documents that came after their window could have become final."""
+    return store.read("late", COLLECTION)
 
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
 
+def _advance(
+    store: Store,
+    table: str,
+    lateness: timedelta,
+    windows_of: Callable[[DataFrame, Column], DataFrame],
+) -> Callable[[DataFrame, Commit], None]:
+    """A step that sets late documents aside, moves the watermark and writes the windows."""
 
-def _state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    return spark.read.format("statestore").load(checkpoint)
+    def advance(batch: DataFrame, commit: Commit) -> None:
+        arrival = F.unix_micros("created_on")
+        oldest, newest = batch.agg(F.min(arrival), F.max(arrival)).first()
+        if newest is None:
+            return
+        earlier = store.last(table)
+        watermark = int(earlier.notes["watermark"]) if earlier else LOWEST
+        if oldest < watermark:
+            commit.write("late", batch.where(arrival < watermark))
+        advanced = max(watermark, newest - micros(lateness))
+        commit.notes["watermark"] = str(advanced)
+        windows = windows_of(batch.where(arrival >= watermark), F.timestamp_micros(F.lit(advanced)))
+        commit.write(table, windows, ["final"])
 
+    return advance
 
-def start_windows(
-    windows: DataFrame,
-    folder: str,
+
+def _ticks_with(ticks: DataFrame, documents: DataFrame) -> DataFrame:
+    start = span_start("created_on", TICK)
+    added = documents.groupBy(start, shifted(start, TICK)).agg(*batch_size())
+    sums = (F.sum(name).alias(name) for name in ("docs", "body_bytes"))
+    return ticks.union(added).groupBy("tick_start", "tick_end").agg(*sums)
+
+
+def start_tick_statistics(
+    documents: Arrivals,
+    store: Store,
     checkpoint: str,
     every: timedelta | None = TICK,
-    state_partitions: int | None = None,
+    lateness: timedelta = TICK,
 ) -> StreamingQuery:
-    """Append the closed windows of one of this module's aggregations to a folder.
+    """Write the number and size of each tick's documents."""
+
+    def ticks_of(batch: DataFrame, watermark: Column) -> DataFrame:
+        ticks = _ticks_with(open_rows(store, "ticks", _TICKS), batch)
+        return ticks.withColumn("final", F.col("tick_end") <= watermark)
 
-    The state has as many partitions as the session's shuffles, unless a number is given.
-    """
-    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with using_settings(windows.sparkSession, _MERGE_LOCALLY | sizing):
-        return append_to_folder(windows, folder, checkpoint, every)
+    advance = _advance(store, "ticks", lateness, ticks_of)
+    return commit_each_batch(documents, advance, store, checkpoint, every)
 
 
-def with_closed(open_windows: DataFrame, folder: str) -> DataFrame:
-    """Open and closed windows together. Read them while the query is between batches."""
-    closed = open_windows.sparkSession.read.schema(open_windows.schema).parquet(folder)
-    return closed.union(open_windows)
+def tick_statistics(store: Store, include_open: bool = True) -> DataFrame:
+    """One row per tick. Without ``include_open``, only the final rows, as they were written."""
+    ticks = findings(store, "ticks", _TICKS, include_open)
+    return _ticks_with(ticks, late_documents(store)) if include_open else ticks
 
 
-def tick_statistics(documents: DataFrame, lateness: timedelta = TICK) -> DataFrame:
-    """Number and size of the documents of each tick."""
+def _sessions_with(sessions: DataFrame, documents: DataFrame, gap: timedelta) -> DataFrame:
+    """Readings within one span of the gap's length are merged first, which tames a hot machine."""
+    pieces = (
+        with_machine(documents)
+        .dropna(subset="id_machine")
+        .groupBy("id_machine", span_start("created_on", gap).alias("span"))
+        .agg(F.min("created_on"), F.max("created_on"), F.count("*"))
+        .drop("span")
+    )
+    reach = (micros_between("started_at", "ended_at") + micros(gap)).cast("decimal(18, 0)")
+    window = F.session_window("started_at", F.make_interval(secs=reach / 1_000_000))
     return (
-        documents.withWatermark("created_on", _interval(lateness))
-        .groupBy(F.window("created_on", _interval(TICK)))
-        .agg(*batch_size())
-        .select("window.*", "docs", "body_bytes")
-        .toDF(*_TICK_COLUMNS)
+        sessions.union(pieces)
+        .groupBy("id_machine", window)
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("readings").alias("readings"),
+        )
+        .select(*sessions.columns)
     )
 
 
-def open_ticks(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The rows of :func:`tick_statistics` that more documents could still change."""
-    ticks = _state(spark, checkpoint).select("key.window.*", "value.count", "value.sum")
-    return ticks.toDF(*_TICK_COLUMNS)
+def start_sessions(
+    documents: Arrivals,
+    store: Store,
+    checkpoint: str,
+    every: timedelta | None = TICK,
+    lateness: timedelta = TICK,
+    gap: timedelta = SESSION_GAP,
+) -> StreamingQuery:
+    """Write each machine's stretches of readings that are at most ``gap`` apart."""
 
+    def sessions_of(batch: DataFrame, watermark: Column) -> DataFrame:
+        sessions = _sessions_with(open_rows(store, "sessions", _SESSIONS), batch, gap)
+        return sessions.withColumn("final", shifted("ended_at", gap) < watermark)
 
-def _describe_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
-    return sessions.select(
-        "id_machine",
-        F.col("session_window.start").alias("started_at"),
-        shifted("session_window.end", -gap).alias("ended_at"),
-        F.col("count").alias("readings"),
-    )
+    advance = _advance(store, "sessions", lateness, sessions_of)
+    return commit_each_batch(documents, advance, store, checkpoint, every)
 
 
 def reporting_sessions(
-    documents: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta = TICK
+    store: Store, gap: timedelta = SESSION_GAP, include_open: bool = True
 ) -> DataFrame:
-    """Each machine's stretches of readings that are at most ``gap`` apart."""
-    sessions = (
-        with_machine(documents)
-        .dropna(subset="id_machine")
-        .withWatermark("created_on", _interval(lateness))
-        .groupBy("id_machine", F.session_window("created_on", _interval(gap)))
-        .count()
-    )
-    return _describe_sessions(sessions, gap)
-
-
-def open_sessions(spark: SparkSession, checkpoint: str, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The rows of :func:`reporting_sessions` that more readings could still extend."""
-    return _describe_sessions(_state(spark, checkpoint).select("value.*"), gap)
+    """One row per session. Without ``include_open``, only the final rows, as they were written."""
+    sessions = findings(store, "sessions", _SESSIONS, include_open)
+    return _sessions_with(sessions, late_documents(store), gap) if include_open else sessions

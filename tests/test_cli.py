@@ -39,7 +39,7 @@ def test_sql_reaches_the_views_and_the_models(spark, tiny_dir, tmp_path):
 
 def test_a_migrated_folder_can_be_loaded_into_and_mapped(spark, tiny_dir, tmp_path):
     folder = write_tables(tmp_path, forest_nodes=read_rows(tiny_dir, "forest_nodes"))
-    main(["migrate_collections", tiny_dir, "--target", folder, "--as-of", "2021-09-01"], spark)
+    main(["migrate_collections", tiny_dir, "--target", folder], spark)
     main(["ingest_metrics", tiny_dir, "--target", f"{folder}/device_metrics"], spark)
     drawn = failure_map_on_write(spark, folder, as_of=AFTER_FEED)
     # The migration refuses a few devices, so locations may differ.

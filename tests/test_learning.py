@@ -2,26 +2,29 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import TICK
 from fleetspark.models import selection
-from fleetspark.models.training import TrainedModel, fit, split_by_date
+from fleetspark.models.training import Candidate, TrainedModel, fit, split_by_date
 from fleetspark.models.unsupervised import mahalanobis_distance, operating_modes
-from fleetspark.plans import learning
+from fleetspark.plans import learning, scoring
 from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
-from fleetspark.plans.maps import scored_devices
+from fleetspark.plans.maps import explain_failures, scored_devices
 from fleetspark.plans.streams import stream_marker_upsert
+from fleetspark.plans.views import named_subquery
 from fleetspark.schemas import FEATURES, FEED
+from fleetspark.sources.store import Store
 from tests.support import assert_rows, at, frame, query, read_rows, write_tables
 
 IS_EARLIER = "observed_at < '2021-08-10 00:00Z'"
 QUALITY = "model string, auc double"
 
 
-def area_by_pairs(rows):
-    failed = np.array([row.failure_probability for row in rows if row.failure == 1])[:, None]
-    sound = np.array([row.failure_probability for row in rows if row.failure == 0])
+def area_by_pairs(rows, score="failure_probability"):
+    failed = np.array([row[score] for row in rows if row.failure == 1])[:, None]
+    sound = np.array([row[score] for row in rows if row.failure == 0])
     return ((failed > sound) + (failed == sound) / 2).mean()
 
 
@@ -43,6 +46,67 @@ def test_a_model_depends_only_on_its_cases_and_survives_saving(spark, tiny_dir,
     assert_rows(reloaded.select(*columns), fit(training).score(cases).select(*columns).collect())
 
 
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, data_root, monkeypatch):
+    cases = Inputs(spark, str(data_root / "sf0.1")).labelled_cases()
+    assert cases.count() > 20_000
+    scores = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = fit(cases.repartition(cores), Candidate(settings={"numTrees": 3, "maxDepth": 4}))
+        scores.append(sorted(model.score(cases).select("case_id", "failure_probability").collect()))
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("family", selection.SEARCH_SPACE)
+def test_a_model_loaded_by_name_scores_as_its_pipeline_does(spark, tiny_dir, store, family):
+    inputs = Inputs(spark, tiny_dir)
+    cases = inputs.labelled_cases()
+    trained = fit(cases, Candidate(family, selection.SEARCH_SPACE[family][0], FEATURES[::-1]), 1)
+    trained.save(store, "mine")
+    model, columns = inputs.models(store).load("mine"), ("case_id", "failure_probability")
+    assert_rows(
+        model.score(cases).select(*columns), trained.score(cases).select(*columns).collect()
+    )
+    assert model.explain(cases).where("contribution > 0").count() > 0
+
+
+def test_the_better_model_is_served_and_both_stay_usable(spark, data_dir, tmp_path):
+    tables = {name: read_rows(data_dir, name) for name in ("failure_cases", "device_metrics")}
+    indifferent = [(1, PRODUCTION_MODEL, 1, True, "", 0.0, 0.0, 1, 1, 0.25)]
+    folder = write_tables(tmp_path, forest_nodes=indifferent, **tables)
+    store = Store(spark, f"{folder}/models")
+    rows = learning.promote_failure_model(spark, folder, target=store.root).collect()
+    assert all(row.promoted and row.served_probability == row.new_probability for row in rows)
+    assert (rows[0].old_auc, rows[0].old_probability) == (0.5, 0.25)
+    assert 0.88 <= rows[0].new_auc == pytest.approx(area_by_pairs(rows, "new_probability"))
+
+    areas = dict(
+        scoring.stored_model_evaluation(spark, folder).select("model_name", "auc").collect()
+    )
+    assert areas["failure_candidate"] == areas["production"] > 0.88 > areas[PRODUCTION_MODEL]
+    assert scoring.alert_threshold_curve(
+        spark, folder, model_name="failure_candidate"
+    ).first().caught
+    assert scoring.compare_stored_models(spark, folder, new="failure_candidate").count() == 2
+    assert explain_failures(spark, folder, model_name="failure_candidate").count() > 0
+    statement = "SELECT DISTINCT production(struct(*)) - failure_candidate(struct(*)) FROM readings"
+    assert_rows(named_subquery(spark, folder, statement=statement), [(0.0,)])
+
+    # The same cases give the same candidate, which is no better than itself.
+    again = learning.promote_failure_model(spark, folder, target=store.root).first()
+    assert not again.promoted and again.served_probability == again.old_probability
+    releases = store.read("releases", "old_model string, promoted boolean")
+    assert_rows(releases, [(PRODUCTION_MODEL, True), ("failure_candidate", False)])
+
+
+def test_every_fold_gets_a_machine_or_the_split_fails(spark, tiny_dir):
+    cases = Inputs(spark, tiny_dir).labelled_cases()
+    three = cases.withColumn("id_machine", F.nullif(F.col("case_id") % 3, F.lit(0)).cast("string"))
+    assert [split.test.isEmpty() for split in selection.machine_splits(three, 3)] == [False] * 3
+    with pytest.raises(ValueError, match="too few machines"):
+        selection.machine_splits(three, 4)
+
+
 def test_training_copes_with_one_class_and_a_dead_sensor(spark, tiny_dir):
     cases = Inputs(spark, tiny_dir).labelled_cases().where("failure = 0")
     cases = cases.withColumn("iron_fe", F.lit(None).cast("double"))
@@ -82,7 +146,10 @@ def test_the_search_tries_families_sensors_and_settings(spark, data_dir):
 
 def test_a_spent_budget_still_gives_a_model(spark, tiny_dir):
     rows = learning.auto_select_failure_model(spark, tiny_dir, budget=timedelta(0)).collect()
-    assert [(row.family, row.chosen) for row in rows] == [("random_forest", True)]
+    assert [
+        (row.status, row.chosen) for row in rows
+    ] == [("finished", True)] + 8 * [("not_started", False)]
+    assert (rows[0].family, rows[0].refitted) == ("decision_tree", False)
 
 
 def test_running_work_is_cancelled_when_the_budget_is_spent(spark):

@@ -1,6 +1,7 @@
 import json
 import math
 import re
+import time
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,7 @@ from fleetspark.plans.ingest import ingest_metrics, ingest_statistics_log
 from fleetspark.plans.maps import load_and_map
 from fleetspark.plans.streams import stream_ingest
 from fleetspark.schemas import FEED, LOG, SENSORS
+from fleetspark.sources import files
 from fleetspark.sources.tables import read_table
 from tests.support import assert_rows, at, frame, query, write_tables
 
@@ -77,6 +79,22 @@ def test_the_log_keeps_earlier_rows_and_gets_measured_rates(spark, tiny_dir, sto
     assert Loader(store).total() == max(row.total for row in added)
 
 
+def test_a_slow_write_shows_in_the_rate_of_its_own_tick(spark, store, monkeypatch):
+    put_in_place, slow_minute = files.put_in_place, int(at(60).timestamp()) // 60
+
+    def delayed(session, staged, location):
+        time.sleep(5 * (f"={slow_minute}/" in location))
+        put_in_place(session, staged, location)
+
+    monkeypatch.setattr(files, "put_in_place", delayed)
+    loader = Loader(store)
+    with store.commit() as commit:
+        loader.append_by_tick(frame(spark, FEED, [(1, at(0)), (2, at(9)), (3, at(60))]), commit)
+    quick, slow = loader.log().orderBy("logged_at").collect()
+    assert (quick.docs, slow.docs, slow.total, loader.collection().count()) == (2, 1, 3, 3)
+    assert slow.docs / slow.docs_per_second > quick.docs / quick.docs_per_second + 2
+
+
 def test_the_whole_system_can_be_run_again(spark, tiny_dir, store):
     first = load_and_map(spark, tiny_dir, target=store.root).collect()
     documents = Loader(store).collection().count()

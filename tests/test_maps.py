@@ -4,14 +4,17 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from fleetspark.operators.devices import RegisterError, locate
-from fleetspark.operators.layers import heat_layer, map_layers, marker_layer
+from fleetspark.operators.devices import RegisterError
+from fleetspark.operators.layers import heat_layer, marker_layer
+from fleetspark.operators.loader import Loader
 from fleetspark.operators.readings import register_current_view
-from fleetspark.plans import maps
+from fleetspark.plans import maps, views
 from fleetspark.plans.fleet import device_constraint_violations, materialize_devices
 from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
-from fleetspark.schemas import COLLECTION
+from fleetspark.schemas import COLLECTION, FEED
+from fleetspark.sources.store import Store
 from tests.support import NOW, assert_rows, at, final_plan, frame, write_tables
 
 # One tree: over 200 volts is a failure at exactly the alert threshold. Null counts as 100.
@@ -125,18 +128,50 @@ def test_the_view_looks_back_from_now_by_default(spark):
     assert [row.id_machine for row in view.collect()] == ["new"]
 
 
-def test_one_pass_gives_the_union_of_both_layers(spark, data_dir):
-    inputs = Inputs(spark, data_dir)
-    scored = inputs.scored_current(REPORT_TIME, timedelta(seconds=10), PRODUCTION_MODEL)
-    located = locate(scored, inputs.valid_devices())
-    assert_rows(map_layers(located), heat_layer(located).union(marker_layer(located)).collect())
+def test_each_layer_has_its_own_rows(spark):
+    schema = "id_machine string, lon double, lat double, failure_probability double"
+    scored = frame(
+        spark, schema, [("a", 1.0, 2.0, 0.8), ("b", 3.0, 4.0, 0.7995), ("c", 5.0, 6.0, 0.0)]
+    )
+    assert_rows(heat_layer(scored), [("a", 1.0, 2.0, "", "red", "heat", "C9")])
+    assert_rows(
+        marker_layer(scored),
+        [
+            ("a", 1.0, 2.0, "Device a (confidence:  80.0%)", "red", "1", "C9"),
+            ("b", 3.0, 4.0, "Device b (confidence:  80.0%)", "green", "1", "C9"),
+            ("c", 5.0, 6.0, "Device c (confidence: 100.0%)", "green", "1", "C9"),
+        ],
+    )
+
+
+def test_neither_the_map_nor_sql_touches_the_users_tables(spark, fleet, tiny_dir):
+    own = materialize_devices(spark, tiny_dir).collect()
+    spark.range(3).createOrReplaceTempView("readings")
+    for job in (maps.failure_map_on_write, views.named_subquery):
+        assert_rows(job(spark, fleet), expected_map((None, None)))
+    for statement in ("SELECT * FROM nonesuch", "SELECT nonesuch(struct(*)) FROM readings"):
+        with pytest.raises(AnalysisException, match="nonesuch"):
+            views.named_subquery(spark, fleet, statement=statement)
+    assert_rows(spark.table("devices_relational"), own)
+    assert spark.table("readings").count() == 3 and not spark.catalog.tableExists("device_fields")
+
+
+def test_a_kept_map_shows_what_was_loaded_since(spark, fleet):
+    inputs, store = Inputs(spark, fleet), Store(spark, f"{fleet}/device_metrics")
+    dashboard = maps.FailureMap(inputs, inputs.valid_devices())
+    for number, seconds in enumerate((-60, 0, 1)):
+        with store.commit() as commit:
+            Loader(store).append(frame(spark, FEED, [(number, at(seconds), str(number))]), commit)
+        drawn = dashboard.refresh(REPORT_TIME)
+        assert drawn.count() == sum("commit=" in path for path in drawn.inputFiles()) == number
 
 
 def test_the_map_pushes_its_time_filter_down_and_scans_and_scores_once(spark, data_dir):
     plan = final_plan(maps.failure_map_on_write(spark, data_dir))
     assert "GreaterThanOrEqual(created_on" in plan
     assert len(re.findall(r"FileScan parquet \S*json_document", plan)) == 1
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("ArrowEvalPython") == plan.count("Generate inline(array(coalesce(") == 1
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("json_document")
 
 
 def test_geojson_holds_the_map_and_a_refresh_replaces_it(spark, fleet, store):
@@ -152,8 +187,15 @@ def test_geojson_holds_the_map_and_a_refresh_replaces_it(spark, fleet, store):
         look = (shown[name] for name in ("infotip", "style", "layer", "markersize"))
         drawn.append((row.id, row.lon, row.lat, *look))
     assert sorted(drawn) == sorted(expected_map((None, None)))
-    folders = Path(store.latest_folder("geojson")).glob("layer=*")
-    assert {folder.name for folder in folders} == {"layer=1", "layer=heat"}
+    (manifest,) = Path(store.root, "geojson").glob("[!.]*")
+    published = {
+        (layer, line)
+        for layer, names in json.loads(manifest.read_text())["layers"].items()
+        for name in names
+        for line in (manifest.parent / name).read_text().splitlines()
+        if f"/layer={layer}/" in name and store.last("features").name in name
+    }
+    assert published == {(row.layer, row.feature_text) for row in rows}
 
 
 def test_hotspots_follow_chains_and_diagonals(spark, tmp_path):

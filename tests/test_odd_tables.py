@@ -20,6 +20,7 @@ NEED_CASES = {
     "auto_select_failure_model",
     "sensor_importance",
     "failure_map_trained_model",
+    "promote_failure_model",
 }
 
 # One machine has half of all rows. The others differ in case, padding or Unicode form.

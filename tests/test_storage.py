@@ -6,14 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetspark.operators import layout
+from fleetspark.operators.loader import Loader
 from fleetspark.operators.quality import redundant_copies
-from fleetspark.plans import storage
-from fleetspark.plans.inputs import REPORT_TIME
+from fleetspark.plans import maps, storage
+from fleetspark.plans.ingest import ingest_metrics
+from fleetspark.plans.inputs import AFTER_FEED, REPORT_TIME
 from fleetspark.plans.scoring import score_history
-from fleetspark.schemas import COLLECTION, MINUTE, PARTITIONED_COLLECTION
+from fleetspark.schemas import COLLECTION, FEED, MINUTE, PARTITIONED_COLLECTION
 from fleetspark.sources.catalog import replace_table
+from fleetspark.sources.collection import Collection
+from fleetspark.sources.store import DOCUMENTS, Store
 from fleetspark.sources.tables import read_table
-from tests.support import assert_rows, at, frame, write_tables
+from tests.support import assert_rows, at, final_plan, frame, read_rows, write_tables
 
 
 def test_partitions_start_on_the_minute_and_share_one_before_the_floor(spark, tmp_path, store):
@@ -25,7 +29,7 @@ def test_partitions_start_on_the_minute_and_share_one_before_the_floor(spark, tm
         result.select("partition_end", "readings", "body_bytes"),
         [(at(-600), 2, 4), (at(-540), 2, 4), (at(-480), 1, 2)],
     )
-    assert store.read("partitioned", COLLECTION).count() == 5
+    assert Collection(store).read().count() == 5
 
 
 def test_the_floor_must_be_a_day(spark, tiny_dir):
@@ -41,7 +45,7 @@ def test_scattered_minutes_are_gathered_before_writing(spark, store):
 
 def test_every_clustered_file_is_in_recency_order(spark, data_dir, store):
     storage.cluster_by_recency(spark, data_dir, target=store.root)
-    files = list(Path(store.latest_folder("clustered")).glob("*/*.parquet"))
+    files = list(Path(store.latest_folder(DOCUMENTS)).glob("*/*.parquet"))
     assert files
     for path in files:
         keys = [
@@ -64,6 +68,52 @@ def test_recent_readings_never_open_older_partitions(spark, tiny_dir, tmp_path):
     assert_rows(storage.recent_readings(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("job", [storage.partition_by_minute, storage.cluster_by_recency])
+def test_loader_view_and_map_go_on_with_a_rearranged_collection(spark, tiny_dir, tmp_path, job):
+    tables = {
+        name: read_rows(tiny_dir, name) for name in ("devices", "forest_nodes", "sensor_feed")
+    }
+    folder = write_tables(tmp_path, **tables)
+    store = Store(spark, f"{folder}/device_metrics")
+
+    def answers():
+        stored = ingest_metrics(spark, folder, target=store.root)
+        recent = storage.recent_readings(spark, folder, as_of=AFTER_FEED)
+        return stored, recent, maps.failure_map_on_write(spark, folder, as_of=AFTER_FEED)
+
+    before = [answer.collect() for answer in answers()]
+    job(spark, folder, target=store.root)
+    (rewritten,) = store.commits(DOCUMENTS)
+    after = answers()
+    for answer, expected in zip(after, before):
+        assert expected
+        assert_rows(answer, expected)
+    assert all(rewritten.name in path for path in after[1].inputFiles())
+    plan = final_plan(after[1])
+    assert f"PartitionFilters: [isnotnull({MINUTE}" in plan and "json_document" not in plan
+
+
+def test_expired_rows_stay_in_one_place_whatever_runs_next(spark, tmp_path, store):
+    rows = [(f"r{minute}", at(-60 * minute), "{}") for minute in range(10)]
+    folder, collection = write_tables(tmp_path, device_metrics=rows), Collection(store)
+
+    def tiers(minutes):
+        retention = timedelta(minutes=minutes)
+        result = storage.expire_old_minutes(spark, folder, retention=retention, target=store.root)
+        return dict(result.groupBy("tier").sum("readings").collect())
+
+    assert tiers(5) == tiers(8) == {"live": 6, "archive": 4}
+    assert collection.read(REPORT_TIME - timedelta(minutes=7)).count() == 6
+    straggler = frame(spark, FEED, [(1, at(-500))])
+    with store.commit() as commit:
+        Loader(store).append(straggler, commit)
+    collection.reorganize(layout.arrange_by_recency)
+    assert collection.read().count() == 7
+    assert tiers(3) == {"live": 4, "archive": 7}
+    with store.commit() as commit:
+        assert Loader(store).append(straggler, commit).documents.count() == 0
+
+
 def test_expiry_resumes_after_a_stop_between_archiving_and_dropping(spark, tiny_dir, store):
     source = read_table(spark, tiny_dir, "device_metrics")
     store.replace("live", layout.arrange_by_minute(source), [MINUTE])
@@ -103,7 +153,7 @@ def test_copies_are_found_whatever_their_spelling(spark, tmp_path, store):
     folder = write_tables(tmp_path, device_metrics=rows)
     removed = storage.deduplicate_metrics(spark, folder, target=store.root)
     assert_rows(removed, [("a", "M", at(0), "b"), ("c", "M", at(0), "b")])
-    cleaned = store.read("cleaned", COLLECTION)
+    cleaned = store.read(DOCUMENTS, COLLECTION)
     assert_rows(cleaned, [row for row in rows if row[0] not in "ac"])
     assert redundant_copies(cleaned).count() == 0
 

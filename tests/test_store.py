@@ -3,10 +3,13 @@ from pathlib import Path
 import pytest
 
 from fleetspark.session import using_settings
+from fleetspark.sources import files
 from fleetspark.sources.catalog import replace_table
+from fleetspark.sources.commit_log import HIGHEST, CommitLog, range_note
 from fleetspark.sources.files import list_names
 from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import materialize
+from fleetspark.sources.store import Store
 from tests.support import assert_rows
 
 
@@ -43,6 +46,59 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.read("t", "id bigint").count() == 1
 
 
+def test_a_rewrite_and_an_append_may_overlap_either_way(spark, store):
+    def rewrite(only_new=False, meanwhile=lambda: None):
+        with store.rewrite("t", only_new) as (old, commit):
+            commit.write("t", store.read("t", "id bigint", old))
+            meanwhile()
+        return len(old)
+
+    for number in (0, 1):
+        store.append("t", spark.range(number, number + 1))
+    assert rewrite(meanwhile=lambda: store.append("t", spark.range(2, 3))) == 2
+    with store.commit() as commit:
+        commit.write("t", spark.range(3, 4))
+        assert rewrite(only_new=True) == 1
+    assert len(store.commits("t")) == 3
+    assert_rows(store.read("t", "id bigint"), spark.range(4).collect())
+    with pytest.raises(RuntimeError, match="another job"):
+        rewrite(meanwhile=rewrite)
+    assert_rows(store.read("t", "id bigint"), spark.range(4).collect())
+    (live,) = store.commits("t")
+    others = {commit.folder("t") for commit in store.commits() if commit != live}
+    assert set(store.dead_folders()) == others and len(others) == 6
+
+
+def test_recent_commits_are_found_without_listing_the_history(monkeypatch):
+    folders, listed = {}, []
+
+    def create(_, location, *__):
+        while "/" in location:
+            location, name = location.rsplit("/", 1)
+            folders.setdefault(location, set()).add(name)
+
+    def names_in(_, folder):
+        listed.extend(folders.get(folder, ()))
+        return sorted(folders.get(folder, ()))
+
+    for name, stand_in in {
+        "create_empty": create, "write_text": create, "list_names": names_in
+    }.items():
+        monkeypatch.setattr(files, name, stand_in)
+    store, log = Store(None, "root"), CommitLog(None, "root/_commits")
+    for number in range(25_000):
+        kind = "sets" if number == 150 else "adds"
+        high = 10**9 if number in (7, 777) else number
+        log.add(number, {"name": str(number), kind: "t", "created_on": range_note(number, high)})
+
+    listed.clear()
+    assert store.last("t").number == 24_999 and len(listed) < 300
+    listed.clear()
+    found = store.commits("t", created_on=(24_998, HIGHEST))
+    assert [commit.number for commit in found] == [777, 24_998, 24_999] and len(listed) < 700
+    assert len(store.commits("t")) == 25_000 - 150
+
+
 def test_partitioned_commits_may_be_empty(spark, store):
     rows = spark.range(2).selectExpr("id", "id AS part")
     for batch in (rows.limit(0), rows, rows.limit(0)):
@@ -53,8 +109,8 @@ def test_partitioned_commits_may_be_empty(spark, store):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(shared in path for path in files)
+    paths = materialize(spark.range(3)).inputFiles()
+    assert paths and all(shared in path for path in paths)
 
 
 def test_replacing_a_table_leaves_its_files(spark, store):

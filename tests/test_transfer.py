@@ -5,7 +5,9 @@ import pytest
 
 from fleetspark.operators.transfer import compare_collections, import_collection
 from fleetspark.plans import transfer
+from fleetspark.plans.maps import device_metrics_view
 from fleetspark.schemas import BODY, COLLECTION
+from fleetspark.session import using_settings
 from fleetspark.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import as_text, load
@@ -124,6 +126,33 @@ def test_import_from_a_text_file(spark, odd_dir, tmp_path):
     assert json.loads(stored.orderBy("id").first()[BODY])["deep"] == {"x": {"$oid": "k"}}
 
 
+def test_rejected_lines_are_numbered_within_their_file_across_splits(spark, tmp_path, store):
+    for name in "ab":
+        lines = [f'{{"_id":"{name}{number}"}}' for number in range(1, 1001)]
+        lines[1], lines[2], lines[899] = "", "[]", '{"_id":"a1"}'
+        (tmp_path / "export" / name).mkdir(parents=True)
+        (tmp_path / "export" / name / "same.json").write_text("\n".join(lines))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        transfer.import_devices(spark, "", export=str(tmp_path / "export"), target=store.root)
+    rejected = store.read("quarantine", "file string, line_no bigint").collect()
+    found = sorted((Path(row.file).parent.name, row.line_no) for row in rejected)
+    assert found == [("a", 3), ("a", 900), ("b", 3), ("b", 900)]
+
+
+def test_old_readings_do_not_become_current_by_migration(spark, tmp_path):
+    rows = [
+        (key, at(t), f' {{ "_id":"{key}","id_machine":"{key}"}}')
+        for key, t in [("old", -99.5), ("new", 0)]
+    ]
+    source, target = write_tables(
+        tmp_path, devices=[], device_metrics=rows
+    ), str(tmp_path / "moved")
+    assert_rows(transfer.migrate_collections(spark, source, target=target), [])
+    moved = read_table(spark, target, "device_metrics")
+    assert_rows(moved.select("id", "created_on"), [row[:2] for row in rows])
+    assert_rows(device_metrics_view(spark, target).select("id_machine"), [("new",)])
+
+
 def test_merging_again_changes_no_document(spark, odd_dir, store):
     first = transfer.import_upsert_devices(spark, odd_dir, target=store.root)
     assert_rows(
