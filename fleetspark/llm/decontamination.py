@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.frames import ROW_KEY, keyed_texts, map_texts, stored, whole_text, with_findings
+from fleetspark.llm.frames import ROW_KEY, keyed_texts, map_texts, stored, whole_text, without
 from fleetspark.llm.words import (
     SPACE_AND_PUNCTUATION,
     Ragged,
@@ -222,5 +222,4 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The documents that :func:`contamination` finds clean."""
-    leaks = stored(benchmark_overlaps(documents, benchmark, overlap).select(*ROW_KEY).distinct())
-    return with_findings(documents, leaks, lambda rows, found: rows.where(found.isNull()))
+    return without(documents, benchmark_overlaps(documents, benchmark, overlap).select(*ROW_KEY))

@@ -17,6 +17,9 @@ ROW_KEY = ("doc_id", "text_hash")
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A filter of ids has at most this many cells of 64 bits, which bounds its broadcast.
+_FILTER_CELLS = 2**19
+
 
 def whole_text() -> Column:
     """A document's text, with null as the empty text."""
@@ -49,6 +52,40 @@ def with_findings(
     return use(joined, found).drop(name)
 
 
+def split_by_ids(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be listed, and those whose id surely is not.
+
+    A Bloom filter of bounded size decides, so that only the first part needs a shuffle for the
+    exact answer. With too many ids for the filter, that part merely grows.
+    """
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    cell = hashed.bitwiseAND(_FILTER_CELLS - 1)
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).cast("int"))
+        for by in (40, 50)
+    )
+    bits, name = one.bitwiseOR(other), f"filter_{uuid.uuid4().hex}"
+    cells = listed.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    cells = F.broadcast(cells.select(F.struct("*").alias(name)))
+    passes = (F.col(name)["cell"] == cell) & (F.col(name)["bits"].bitwiseAND(bits) == bits)
+    return documents.join(cells, passes, "left_semi"), documents.join(cells, passes, "left_anti")
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts that have a row in ``labels``, with its columns. Other texts are not shuffled."""
+    likely, _ = split_by_ids(texts_of(documents), labels)
+    return likely.join(labels.hint("merge"), "doc_id")
+
+
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id``, or ``ROW_KEY``, is not among the rejected ones."""
+    rejected = stored(rejected.distinct())
+    doubtful, clear = split_by_ids(documents, rejected)
+    return clear.union(
+        with_findings(doubtful, rejected, lambda rows, found: rows.where(found.isNull()))
+    )
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back, freeing the shuffles that made them."""
     with using_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):

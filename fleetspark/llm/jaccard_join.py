@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.frames import stored, texts_of, with_findings
+from fleetspark.llm.frames import stored, texts_of, without
 from fleetspark.llm.frequencies import SHARD_BYTES, Frequency, map_with_frequencies
 from fleetspark.llm.words import Ragged, Words, bounds_of, grams, ranges
 from fleetspark.operators.components import component_roots
@@ -260,5 +260,5 @@ def drop_near_duplicates(
     Rows without id or without words all stay. Rows that share an id stay or go together.
     """
     components = jaccard_components(documents, threshold, shingle_words)
-    others = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return with_findings(documents, stored(others), lambda rows, found: rows.where(found.isNull()))
+    others = components.where(F.col("doc_id") != F.col("component_id"))
+    return without(documents, others.select("doc_id"))

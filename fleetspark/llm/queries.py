@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.decontamination import contamination
 from fleetspark.llm.exact_dedup import exact_duplicates
+from fleetspark.llm.frames import labelled_texts
 from fleetspark.llm.importance import fit_log_ratios, importance_resample
 from fleetspark.llm.jaccard_join import jaccard_components
 from fleetspark.llm.line_dedup import repeated_lines
@@ -133,8 +134,8 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(F.col("quality").isin(0, 1))
     share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    target = documents.join(good, "doc_id", "left_semi")
+    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    target = labelled_texts(documents, good)
     return importance_resample(documents, fit_log_ratios(target, documents), share)
 
 
