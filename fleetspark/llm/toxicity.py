@@ -13,7 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.frames import map_texts, preceding_sums, stored, texts_of, whole_text
+from fleetspark.llm.frames import (
+    labelled_texts,
+    map_texts,
+    preceding_sums,
+    stored,
+    texts_of,
+    whole_text,
+)
 from fleetspark.llm.words import (
     SPACE_AND_PUNCTUATION,
     WHITE_SPACE,
@@ -195,8 +202,7 @@ def train_toxicity(
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     )
     examples = stored(
-        texts_of(documents)
-        .join(known, "doc_id")
+        labelled_texts(documents, known)
         .select(F.xxhash64("text", "toxic").alias("draw"), "text", "toxic")
         .distinct()
     )
