@@ -203,6 +203,7 @@ def contamination(
     them shares. Null and empty texts, of documents or items, match nothing, so an empty benchmark
     leaves every document clean. Rows are judged by their own text, whatever their id. An item
     without id contaminates, but is not listed.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     leaks = benchmark_overlaps(documents, benchmark, overlap).groupBy(*ROW_KEY).agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),

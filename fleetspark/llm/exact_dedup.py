@@ -88,6 +88,7 @@ def exact_duplicates(
     Null and empty texts form one group. Exactly one row of a group is kept, also if rows are
     repeated; a row without id is kept only if no row of its group has one. The id is part of the
     range key, so a huge group is spread over partitions, whose pieces are compared in full again.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     order, best = {"smallest": (F.asc_nulls_last, F.min), "largest": (F.desc, F.max)}[keep]
     layout = arrow_schema(_MEMBERS)

@@ -98,6 +98,7 @@ def importance_resample(
     the noise), its ``rank`` from 1 and whether it is ``selected``. The noise depends only on seed,
     id and text, so a rerun draws the same sample. Texts without words have no key and rank last.
     Ties go to the smaller id, nulls last; repeated rows get neighbouring ranks.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")

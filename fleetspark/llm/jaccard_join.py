@@ -211,6 +211,7 @@ def jaccard_components(
     A text with fewer words than a shingle is one shingle. A null, empty or blank text has none and
     is linked with nothing, nor is a row without id, whose component is null. Rows that share an id
     are one document with the links of all its texts.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -52,6 +52,7 @@ def repeated_lines(documents: DataFrame, min_length: int = 20, min_documents: in
 
     A null or empty text is one empty line. Rows that share an id count as one document. A row
     without id does not count as a document, but loses frequent lines like any other.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def report(rows: DataFrame, found: Column) -> DataFrame:

@@ -123,6 +123,7 @@ def mix_sources(
     ``deadline``. A null source is a source like any other, and the first in ties between deadlines,
     which go by name. Null and empty texts take one character. Repeated rows and rows without id
     are all used.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = stored(
         documents.select(

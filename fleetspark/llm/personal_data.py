@@ -170,7 +170,8 @@ FURTHER_RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![.-]?[0-9])",
+        r"(?<![0-9+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
+        r"[0-9]{3}[ .-][0-9]{4}(?![.-]?[0-9])",
         _whole,
         score=0.35,
         context=_PHONE_WORDS,
@@ -197,6 +198,7 @@ def find_personal_data(
     Spans are ordered by recognizer, then start. Spans of different kinds may overlap; they are
     masked as one, named after the first, as in ``[EMAIL]``. A null or empty text has no spans
     and comes back empty. Each row is judged alone, whatever its id, and nothing is shuffled.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def search(part: pa.RecordBatch) -> list:

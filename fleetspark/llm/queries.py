@@ -175,3 +175,17 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that leak into it."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return contamination(read_corpus_table(spark, data_dir), benchmark)
+
+
+JOBS = (
+    exact_dedup,
+    token_counts,
+    source_mixing,
+    line_dedup,
+    substring_dedup,
+    jaccard_join,
+    quality_resampling,
+    toxicity,
+    personal_data,
+    decontamination,
+)

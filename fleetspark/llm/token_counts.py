@@ -107,6 +107,9 @@ def length_histogram(documents: DataFrame, vocabulary: str | None = None) -> Dat
     * ``quantile``: the share of documents of at most that length.
     * ``truncated_tokens``: the tokens left if every document is cut to that length.
     * ``total_docs``, ``total_tokens``: of the whole corpus.
+
+    Null and empty texts have length 0. Ids are not read, so repeated rows count each time.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     length, docs = F.col("n_tokens"), F.col("n_docs")
     counts = token_lengths(documents, vocabulary).groupBy(length).agg(F.count("*").alias("n_docs"))
