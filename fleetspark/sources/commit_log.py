@@ -10,7 +10,7 @@ The newest commits, or those that touch a range, are thus found with a few short
 long the history is.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +28,7 @@ _FOLDER_SIZE = 10**_DIGITS_PER_LEVEL
 
 def range_note(low: int | None, high: int | None) -> str:
     """The note for the values from ``low`` to ``high``, or for no values."""
-    return ".." if low is None else f"{low}..{high}"
+    return ".." if low is None or low > high else f"{low}..{high}"
 
 
 def parse_range(note: str) -> tuple[int, int]:
@@ -43,6 +43,16 @@ def may_overlap(notes: Notes, ranges: Ranges) -> bool:
     return all(max(low, start) <= min(high, end) for (low, high), (start, end) in noted)
 
 
+def joined_ranges(entries: Sequence[Notes]) -> Notes:
+    """For each range that all the entries note, the one that spans them all."""
+    joined = {}
+    for name in entries[0]:
+        if all(".." in notes.get(name, "") for notes in entries):
+            lows, highs = zip(*(parse_range(notes[name]) for notes in entries), strict=True)
+            joined[name] = range_note(min(lows), max(highs))
+    return joined
+
+
 def _name(head: str, notes: Notes) -> str:
     return ",".join([head, *map("=".join, notes.items())])
 
@@ -86,10 +96,6 @@ class CommitLog:
     def _sum_up(self, folder: str) -> None:
         """Note the ranges that all entries have, unless one of them replaces a table."""
         entries = [notes for _, notes in self._entries(folder)]
-        summary = {}
-        for name in entries[0]:
-            if all(".." in notes.get(name, "") and "sets" not in notes for notes in entries):
-                lows, highs = zip(*(parse_range(notes[name]) for notes in entries), strict=True)
-                summary[name] = range_note(min(lows), max(highs))
-        if summary:
+        summary = joined_ranges(entries)
+        if summary and not any("sets" in notes for notes in entries):
             files.write_text(self._spark, _name(folder, summary), "")

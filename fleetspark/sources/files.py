@@ -62,10 +62,12 @@ def full_name(spark: SparkSession, location: str) -> str:
 def parquet_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The bytes of each Parquet file beneath a folder, in the order of their locations."""
     file_system, path = _resolve(spark, folder)
-    found, sizes = file_system.listFiles(path, True), {}
-    while found.hasNext():
-        status = found.next()
-        if (location := status.getPath().toString()).endswith(".parquet"):
+    sizes = {}
+    for status in file_system.listStatus(path):
+        location = status.getPath().toString()
+        if status.isDirectory():
+            sizes |= parquet_sizes(spark, location)
+        elif location.endswith(".parquet"):
             sizes[location] = status.getLen()
     return dict(sorted(sizes.items()))
 

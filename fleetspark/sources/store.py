@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetspark.session import SKIPPABLE_TIMESTAMPS, side_by_side, using_settings
-from fleetspark.sources.commit_log import CommitLog, Notes, may_overlap, parse_range, range_note
+from fleetspark.sources.commit_log import (
+    HIGHEST,
+    LOWEST,
+    CommitLog,
+    Notes,
+    joined_ranges,
+    may_overlap,
+    parse_range,
+    range_note,
+)
 from fleetspark.sources.parquet import write_parquet
 from fleetspark.sources.scratch import scratch_folder
 
@@ -146,7 +155,7 @@ class Store:
 
         With ``replace``, the tables that it writes lose their earlier rows.
         """
-        with self._committing(notes, replace, lambda other: bool(other.rewritten)) as commit:
+        with self._committing(notes, replace, lambda other: "rewrites" in other.notes) as commit:
             yield commit
 
     @contextmanager
@@ -164,9 +173,13 @@ class Store:
             old = self.commits(table)
             start = max((one.place + 1 for one in old if only_new and one.rewritten), default=0)
             old = [one for one in old if one.place >= start]
-            if old:
-                commit.notes["rewrites"] = range_note(start, old[-1].place)
             yield old, commit
+            # A search that skips this commit for its ranges must also skip those that it replaces.
+            spanning = joined_ranges([commit.notes, *(one.notes for one in old)])
+            for name, note in commit.notes.items():
+                if ".." in note:
+                    commit.notes[name] = spanning.get(name, range_note(LOWEST, HIGHEST))
+            commit.notes["rewrites"] = range_note(start, old[-1].place if old else -1)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table in a commit of their own, and return them, read back."""
