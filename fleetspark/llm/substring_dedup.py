@@ -181,20 +181,17 @@ def _verify(
     return starts, ends - 1
 
 
-def _decided_spans(stretches: DataFrame, rule: Resemblance) -> DataFrame:
-    """Intervals of spans of a ``stretch`` that repeat ``source_id``, or are new without one."""
-
-    @F.arrow_udf("array<struct<first: long, last: long>>")
-    def verify(matches: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = zip(_rows(matches), _rows(ours), _rows(theirs), strict=True)
-        return _struct_lists([_verify(one, *a, *b, rule) for one, a, b in pairs], "first", "last")
+def _matched_windows(stretches: DataFrame, rule: Resemblance) -> DataFrame:
+    """For each ``stretch`` and earliest ``source`` of its min-hashes, the windows that they share.
 
+    A stretch is its own source for the windows that are the earliest of their kind.
+    """
     windows = stretches.select("stretch", "doc_id", F.inline("windows"))
     place = F.struct("doc_id", "stretch", "centre")
-    earliest = windows.groupBy("signature").agg(F.min(place).alias("earliest"))
+    earliest = stored(windows.groupBy("signature").agg(F.min(place).alias("earliest")))
     shift = F.col("earliest.centre") - F.col("centre")
-    pairs = (
-        lookup(windows, earliest, "signature", how="inner")
+    return (
+        windows.join(earliest, "signature")
         .where((F.col("earliest.doc_id") < F.col("doc_id")) | (F.col("earliest") == place))
         .groupBy("stretch", F.col("earliest.stretch").alias("source"))
         .agg(
@@ -206,6 +203,17 @@ def _decided_spans(stretches: DataFrame, rule: Resemblance) -> DataFrame:
         )
         .where(F.size("matches") >= rule.min_votes)
     )
+
+
+def _decided_spans(stretches: DataFrame, rule: Resemblance) -> DataFrame:
+    """Intervals of spans of a ``stretch`` that repeat ``source_id``, or are new without one."""
+
+    @F.arrow_udf("array<struct<first: long, last: long>>")
+    def verify(matches: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        pairs = zip(_rows(matches), _rows(ours), _rows(theirs), strict=True)
+        return _struct_lists([_verify(one, *a, *b, rule) for one, a, b in pairs], "first", "last")
+
+    pairs = stored(_matched_windows(stretches, rule))
     is_repeat = F.col("stretch") != F.col("source")
 
     def tokens_of(low: Column, high: Column) -> Column:
