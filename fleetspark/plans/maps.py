@@ -44,10 +44,13 @@ class FailureMap:
         self._inputs, self._devices, self._threshold = inputs, device_table, threshold
         self._model = inputs.model(model_name)
 
+    def draw(self, readings: DataFrame) -> DataFrame:
+        """Both layers for these flattened readings."""
+        return map_layers(self._model.score(locate(readings, self._devices)), self._threshold)
+
     def refresh(self, as_of: datetime | None = None, lookback: timedelta = TICK) -> DataFrame:
-        """Both layers at that moment, by default now. The view of current readings is renewed."""
-        view = register_current_view(self._inputs.readings(as_of, lookback), as_of, lookback)
-        return map_layers(self._model.score(locate(view, self._devices)), self._threshold)
+        """Both layers at that moment, by default now."""
+        return self.draw(self._inputs.current(as_of, lookback))
 
 
 def device_metrics_view(
@@ -84,7 +87,8 @@ def failure_map_on_write(
         devices = write_device_table(inputs.devices(), Store(spark, target))
     else:
         devices = spark.table(device_table)
-    return FailureMap(inputs, devices, model_name, threshold).refresh(as_of, lookback)
+    view = register_current_view(inputs.readings(as_of, lookback), as_of, lookback)
+    return FailureMap(inputs, devices, model_name, threshold).draw(view)
 
 
 def _scored_from_documents(
