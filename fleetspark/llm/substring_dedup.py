@@ -40,14 +40,13 @@ from fleetspark.llm.words import (
 from fleetspark.operators.keyed import lookup
 
 _STRETCHES = (
-    "doc_id long, text_hash long, origin int, tokens array<long>, "
+    "doc_id long, text_hash long, origin int, tokens array<int>, "
     "windows array<struct<signature: long, first: int, last: int, centre: int>>"
 )
 _RESULT = (
     "doc_id long, n_words long, n_removed_words long, "
     "passages array<struct<start: int, end: int, source_id: long>>, text string"
 )
-_SPANS_AT_ONCE = 4096
 
 
 class Resemblance(NamedTuple):
@@ -102,7 +101,10 @@ def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.ListArr
 
 
 def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) -> list:
-    """Runs of spans with enough shared min-hashes, with their tokens and shared windows."""
+    """Runs of spans with enough shared min-hashes, with their tokens and shared windows.
+
+    Tokens are only ever compared between two stretches, for which 32 bits of their hashes suffice.
+    """
     windows = []
     for trees in rule.trees(part["text"]):
         (left, right), centre, signature = trees.extents(), trees.centres, trees.signatures.values
@@ -134,24 +136,27 @@ def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) ->
     return [
         *(part[name].take(owners) for name in ROW_KEY),
         starts - tokens.bounds[owners],
-        Ragged(tokens.values[ranges(starts, lengths)], bounds_of(lengths)).to_arrow(),
+        lists(bounds_of(lengths), tokens.values[ranges(starts, lengths)].astype(np.int32)),
         lists(bounds_of(np.bincount(stretch, minlength=len(starts))), listed),
     ]
 
 
-def _are_similar(ours: np.ndarray, theirs: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether the token sets of each two rows have at least that Jaccard similarity."""
+def _distinct_tokens(tokens: np.ndarray, width: int) -> np.ndarray:
+    """How many different tokens each span has: its width, less the recurrences that it holds."""
+    order = np.argsort(tokens, kind="stable")
+    before, after = order[:-1], order[1:]
+    recurs = (tokens[before] == tokens[after]) & (after - before < width)
+    spans = len(tokens) - width + 1
+    first, last = np.maximum(after[recurs] - width + 1, 0), np.minimum(before[recurs], spans - 1)
+    return width - _overlaps(first, last, spans)
 
-    def distinct(spans: np.ndarray) -> np.ndarray:
-        spans = np.sort(spans, axis=1)
-        return 1 + np.count_nonzero(spans[:, 1:] != spans[:, :-1], axis=1)
 
-    similar = (ours == theirs).all(axis=1)
-    if not similar.all():
-        ours, theirs = ours[~similar], theirs[~similar]
-        union = distinct(np.hstack((ours, theirs)))
-        similar[~similar] = (distinct(ours) + distinct(theirs) - union) / union >= similarity
-    return similar
+def _similarities(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
+    """The Jaccard similarity of the spans at each position of two equally long sequences."""
+    if np.array_equal(ours, theirs):
+        return np.ones(len(ours) - width + 1)
+    union = _distinct_tokens(np.column_stack((ours, theirs)).ravel(), 2 * width)[::2]
+    return (_distinct_tokens(ours, width) + _distinct_tokens(theirs, width) - union) / union
 
 
 def _verify(
@@ -169,14 +174,15 @@ def _verify(
         shared = known[np.searchsorted(known, ours, side="right") - 1] == ours
         waiting = agreed & shared[: len(agreed)] & shared[rule.width - 1 :]
         agreed = np.zeros_like(agreed)
-        our_spans, their_spans = (sliding_window_view(side, rule.width) for side in (ours, theirs))
         for by in set(shift.tolist()):
             moved = _overlaps(first[shift == by], last[shift == by], len(agreed)) > 0
             spans = np.flatnonzero(moved & waiting & ~agreed)
-            for at in range(0, len(spans), _SPANS_AT_ONCE):
-                some = spans[at : at + _SPANS_AT_ONCE]
-                facing = their_spans[np.clip(some + by, 0, len(their_spans) - 1)]
-                agreed[some] = _are_similar(our_spans[some], facing, rule.similarity)
+            spans = spans[(spans + by >= 0) & (spans + by + rule.width <= len(theirs))]
+            if len(spans):
+                steps = np.minimum(np.diff(spans, append=len(ours)), rule.width)
+                used = ranges(spans, steps)
+                similarities = _similarities(ours[used], theirs[used + by], rule.width)
+                agreed[spans] = similarities[bounds_of(steps)[:-1]] >= rule.similarity
     starts, ends = true_runs(agreed)
     return starts, ends - 1
 
@@ -256,7 +262,7 @@ def _exact_repeats(stretches: DataFrame, decided: DataFrame, rule: Resemblance)
     """
 
     def undecided(tokens: list, windows: list, done: list) -> tuple[np.ndarray, np.ndarray]:
-        spans = sliding_window_view(tokens[0].view(np.uint64), rule.width)
+        spans = sliding_window_view(tokens[0].astype(np.uint64), rule.width)
         all_shared = _overlaps(windows[1], windows[2], len(spans)) == rule.hashes
         left = np.flatnonzero(all_shared & (_overlaps(*done, len(spans)) == 0))
         return left, (combine(spans[left].T).view(np.int64) if len(left) else left)
@@ -318,6 +324,7 @@ def repeated_passages(
     Null and empty texts come back empty, and texts that are too short come back whole. A document
     does not repeat itself, also where several rows share its id. A row without id stays whole and
     is no source.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if rule.width < 2 or not 0 < rule.min_votes <= rule.hashes:
         raise ValueError(f"spans need two shingles or more, and from one vote to all: {rule}")

@@ -1,6 +1,10 @@
 import re
 
-from fleetspark.llm.substring_dedup import repeated_passages
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from fleetspark.llm.substring_dedup import _similarities, repeated_passages
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, numbered, words_of
 from tests.support import assert_rows
 
@@ -19,6 +23,16 @@ def removed_words(text, row):
     return {n for n, at in enumerate(starts) if any(p.start <= at < p.end for p in row.passages)}
 
 
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=6), st.integers(2, 6))
+@settings(deadline=None)
+def test_sliding_similarities_equal_those_of_the_sets(pairs, width):
+    ours, theirs = zip(*pairs)
+    spans = (slice(at, at + width) for at in range(len(pairs) - width + 1))
+    sets = ((set(ours[span]), set(theirs[span])) for span in spans)
+    expected = [len(a & b) / len(a | b) for a, b in sets]
+    assert _similarities(np.array(ours), np.array(theirs), width).tolist() == expected
+
+
 def test_exact_repeats_are_all_found_and_fresh_words_stay(spark):
     prose = Prose(4)
     passages = [prose.words(length) for length in (49, 50, 50, 51, 55, 60, 90, 400)]
