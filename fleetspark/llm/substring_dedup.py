@@ -34,6 +34,7 @@ from fleetspark.llm.words import (
     grams,
     lists,
     ranges,
+    run_starts,
     structs,
     true_runs,
 )
@@ -143,11 +144,11 @@ def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) ->
 
 def _distinct_tokens(tokens: np.ndarray, width: int) -> np.ndarray:
     """How many different tokens each span has: its width, less the recurrences that it holds."""
-    order = np.argsort(tokens, kind="stable")
-    before, after = order[:-1], order[1:]
-    recurs = (tokens[before] == tokens[after]) & (after - before < width)
+    keys = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens)))
+    recurs = np.flatnonzero(np.diff(keys).view(np.uint64) < width)
+    before, after = keys[recurs] & 0xFFFFFFFF, keys[recurs + 1] & 0xFFFFFFFF
     spans = len(tokens) - width + 1
-    first, last = np.maximum(after[recurs] - width + 1, 0), np.minimum(before[recurs], spans - 1)
+    first, last = np.maximum(after - width + 1, 0), np.minimum(before, spans - 1)
     return width - _overlaps(first, last, spans)
 
 
@@ -159,6 +160,24 @@ def _similarities(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarra
     return (_distinct_tokens(ours, width) + _distinct_tokens(theirs, width) - union) / union
 
 
+def _similar_spans(
+    spans: np.ndarray, shifts: np.ndarray, ours: np.ndarray, theirs: np.ndarray, rule: Resemblance
+) -> np.ndarray:
+    """Those of our spans that resemble the span of theirs to which they are shifted.
+
+    The tokens of all comparisons are laid end to end, once for overlapping spans of one shift.
+    """
+    keys = np.sort(shifts.astype(np.int64) * len(ours) + spans)
+    keys = keys[run_starts(keys)]
+    shifts, spans = np.divmod(keys, len(ours))
+    steps = np.minimum(np.diff(keys, append=keys[-1] + rule.width), rule.width)
+    used = ranges(spans, steps)
+    facing = theirs.take(used + np.repeat(shifts, steps), mode="clip")
+    similarities = _similarities(ours[used], facing, rule.width)[bounds_of(steps)[:-1]]
+    exists = (spans + shifts >= 0) & (spans + shifts + rule.width <= len(theirs))
+    return spans[exists & (similarities >= rule.similarity)]
+
+
 def _verify(
     matches: list[np.ndarray], ours: np.ndarray, theirs: np.ndarray, rule: Resemblance
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -174,15 +193,9 @@ def _verify(
         shared = known[np.searchsorted(known, ours, side="right") - 1] == ours
         waiting = agreed & shared[: len(agreed)] & shared[rule.width - 1 :]
         agreed = np.zeros_like(agreed)
-        for by in set(shift.tolist()):
-            moved = _overlaps(first[shift == by], last[shift == by], len(agreed)) > 0
-            spans = np.flatnonzero(moved & waiting & ~agreed)
-            spans = spans[(spans + by >= 0) & (spans + by + rule.width <= len(theirs))]
-            if len(spans):
-                steps = np.minimum(np.diff(spans, append=len(ours)), rule.width)
-                used = ranges(spans, steps)
-                similarities = _similarities(ours[used], theirs[used + by], rule.width)
-                agreed[spans] = similarities[bounds_of(steps)[:-1]] >= rule.similarity
+        spans, shifts = ranges(first, last - first + 1), np.repeat(shift, last - first + 1)
+        if (wanted := waiting[spans]).any():
+            agreed[_similar_spans(spans[wanted], shifts[wanted], ours, theirs, rule)] = True
     starts, ends = true_runs(agreed)
     return starts, ends - 1
 
