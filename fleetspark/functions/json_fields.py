@@ -21,7 +21,8 @@ _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 STRING_TOKEN = rf'"{_CHARACTERS}"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_MARKED_DECIMAL = rf'^{_DECIMAL}(?="\z)|(?<=^"){_DECIMAL}\z'
 _GEOMETRY = "type string, coordinates array<double>"
 _CORRUPT = "_corrupt_record"
 _END_MARK = "_fleetspark_end_of_body"
@@ -114,8 +115,7 @@ def as_text(marked: Column) -> Column:
 
 def as_number(marked: Column) -> Column:
     """A JSON number, or a string that holds just a decimal number, as a double."""
-    text = as_text(marked)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.regexp_substr(marked, F.lit(_MARKED_DECIMAL)).try_cast("double")
 
 
 def _as_geometry(marked: Column) -> Column:
