@@ -146,9 +146,8 @@ def test_the_search_tries_families_sensors_and_settings(spark, data_dir):
 
 def test_a_spent_budget_still_gives_a_model(spark, tiny_dir):
     rows = learning.auto_select_failure_model(spark, tiny_dir, budget=timedelta(0)).collect()
-    assert [
-        (row.status, row.chosen) for row in rows
-    ] == [("finished", True)] + 8 * [("not_started", False)]
+    outcomes = [(row.status, row.chosen) for row in rows]
+    assert outcomes == [("finished", True)] + 8 * [("not_started", False)]
     assert (rows[0].family, rows[0].refitted) == ("decision_tree", False)
 
 

@@ -144,9 +144,8 @@ def test_old_readings_do_not_become_current_by_migration(spark, tmp_path):
         (key, at(t), f' {{ "_id":"{key}","id_machine":"{key}"}}')
         for key, t in [("old", -99.5), ("new", 0)]
     ]
-    source, target = write_tables(
-        tmp_path, devices=[], device_metrics=rows
-    ), str(tmp_path / "moved")
+    source = write_tables(tmp_path, devices=[], device_metrics=rows)
+    target = str(tmp_path / "moved")
     assert_rows(transfer.migrate_collections(spark, source, target=target), [])
     moved = read_table(spark, target, "device_metrics")
     assert_rows(moved.select("id", "created_on"), [row[:2] for row in rows])
