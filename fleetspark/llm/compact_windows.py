@@ -73,9 +73,8 @@ class CartesianTrees(NamedTuple):
         keys, bounds = self.keys
         owners, centres = self.keys.owners, self.centres
         none_before, none_after = bounds[owners] - 1, bounds[owners + 1]
-        before, after = _nearest_smaller(
-            keys, -1, none_before
-        ), _nearest_smaller(keys, 1, none_after)
+        before = _nearest_smaller(keys, -1, none_before)
+        after = _nearest_smaller(keys, 1, none_after)
         starts, ends = self.tokens.bounds[owners], self.tokens.bounds[owners + 1]
         left = np.where(before == none_before, starts, centres.take(before, mode="clip") + 1)
         right = np.where(after == none_after, ends, centres.take(after, mode="clip")) - 1

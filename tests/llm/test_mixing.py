@@ -76,9 +76,8 @@ def test_odd_rows_with_tempered_weights(spark):
     streams = dict.fromkeys(("odd", None, "tiny"), "")
     for piece in sorted(pieces, key=lambda p: p[:2]):
         streams[piece.source] += piece.text
-    assert streams[None] == (
-        "no id\n" * 4000
-    )[:4000] and streams["tiny"].startswith("twice\n" * 600)
+    assert streams[None] == ("no id\n" * 4000)[:4000]
+    assert streams["tiny"].startswith("twice\n" * 600)
     assert all(f"{text or ''}\n" in streams["odd"] for text in ODD_TEXTS)
     weights = {piece.source: piece.weight for piece in pieces}
     assert weights == pytest.approx({"odd": 0.989, None: 0.004, "tiny": 0.006}, abs=1e-3)

@@ -47,9 +47,8 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
 def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     doubtful = model._replace(weights=model.weights / 4)
     row = score_toxicity(numbered(spark, ["Zorvak. Fine 1.5 words? wyxxy"]), doubtful, 0).first()
-    assert row.n_sentences == 3 and [
-        span.score > 0 for span in row.offending
-    ] == [True, False, True]
+    assert row.n_sentences == 3
+    assert [span.score > 0 for span in row.offending] == [True, False, True]
     harmless = math.prod(1 - span.score for span in row.offending) * (1 - model.background)
     assert row.score == pytest.approx(1 - harmless)
 
@@ -65,9 +64,8 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark):
     untaught = train_toxicity(documents(spark, []), frame(spark, LABELS, []))
-    assert score_toxicity(
-        numbered(spark, ["zorvak"]), untaught
-    ).first().score == pytest.approx(0.5, abs=0.01)
+    row = score_toxicity(numbered(spark, ["zorvak"]), untaught).first()
+    assert row.score == pytest.approx(0.5, abs=0.01)
     assert_rows(score_toxicity(documents(spark, []), untaught), [])
 
 
