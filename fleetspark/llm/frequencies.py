@@ -21,6 +21,10 @@ from fleetspark.llm.words import HashIndex, run_starts, slices
 
 SHARD_BYTES = 8 * 1024 * 1024
 
+# Spark keeps track of a block for each pair of sending and receiving task, so the millions of
+# shards of a very large corpus have to share tasks.
+MAX_TASKS = 32_768
+
 Frequency = Callable[[np.ndarray], np.ndarray]
 
 _COUNTS = "shard int, bucket int, hashes binary, counts binary"
@@ -84,13 +88,16 @@ def map_with_frequencies(
     columns_of: Callable[[pa.RecordBatch, Frequency], Sequence],
     schema: str,
     shard_bytes: int = SHARD_BYTES,
+    max_tasks: int = MAX_TASKS,
 ) -> DataFrame:
     """Count ``hashes_of`` all slices of texts, then turn each slice into the columns of ``schema``.
 
     ``columns_of`` may ask for the frequency of its slice's hashes. Every task gets the same
     answer for a hash, and it is never too low. It is too high where two hashes of a bucket agree
     in 32 bits; as buckets grow in number with the corpus, that stays below one hash in a thousand.
-    A task needs about fifteen times ``shard_bytes`` of memory.
+
+    Shards and buckets are dealt to at most ``max_tasks`` tasks. A task takes them one at a time,
+    and so needs about fifteen times ``shard_bytes`` of memory however many it gets.
     """
     size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -98,7 +105,7 @@ def map_with_frequencies(
     packed, layout = arrow_schema(_COUNTS), arrow_schema(schema)
 
     def dealt(rows: DataFrame, part: str) -> GroupedData:
-        return rows.repartitionById(parts, F.col(part)).groupBy(part)
+        return rows.repartitionById(min(parts, max_tasks), F.col(part)).groupBy(part)
 
     def count(shard: pa.Table) -> pa.Table:
         codes = np.concatenate(

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(texts, width):
     assert list(zip(left, trees.centres, right)) == expected
 
 
-def test_frequencies_count_the_documents_of_all_shards(spark):
+@pytest.mark.parametrize("max_tasks", [3, 100])
+def test_frequencies_count_the_documents_of_all_shards(spark, max_tasks):
     prose = Prose(1)
     vocabulary = prose.words(400)
     texts = [" ".join(["everywhere", *prose.sample(vocabulary, 6)]) for _ in range(150)]
@@ -61,7 +63,7 @@ def test_frequencies_count_the_documents_of_all_shards(spark):
 
     rows = texts_of(numbered(spark, texts))
     found = map_with_frequencies(
-        rows, hashes, report, "word string, holders long", shard_bytes=1500
+        rows, hashes, report, "word string, holders long", shard_bytes=1500, max_tasks=max_tasks
     )
     assert set(map(tuple, found.collect())) == set(Counter(" ".join(texts).split()).items())
 
