@@ -33,6 +33,8 @@ MASKS = ("1110111", "110010000111")
 _SEEDS = "words array<long>, seeds array<struct<seed: long, position: int>>"
 # A seed sets four bits of one 64-bit cell of the filter; these bits of the seed choose them.
 _FILTER_SHIFTS = (34, 40, 46, 52)
+# One false hit among a document's thousands of seeds gets it shuffled, so the filter is sparse.
+_CELLS_PER_SEED = 16
 
 
 class Overlap(NamedTuple):
@@ -102,8 +104,8 @@ def _seeds(words: Ragged, overlap: Overlap, cells: np.ndarray | None = None) ->
 
 
 def _bloom_filter(seeds: DataFrame, max_bytes: int) -> np.ndarray:
-    """About one 64-bit cell per seed. A filter that is too small only lets more seeds through."""
-    size = 1 << min(seeds.count().bit_length(), (max_bytes // 16).bit_length())
+    """The filter's 64-bit cells. If ``max_bytes`` makes it too small, it only lets more through."""
+    size = 1 << min(seeds.count() * _CELLS_PER_SEED, max_bytes // 16).bit_length()
     bits = " | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in _FILTER_SHIFTS)
     used = (
         seeds.groupBy(F.col("seed").bitwiseAND(size - 1).alias("cell"))
