@@ -1,6 +1,11 @@
 import pytest
 
-from fleetspark.llm.decontamination import Overlap, contamination, drop_contaminated
+from fleetspark.llm.decontamination import (
+    Overlap,
+    benchmark_overlaps,
+    contamination,
+    drop_contaminated,
+)
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, numbered
 from tests.support import assert_rows, frame
 
@@ -62,6 +67,15 @@ def test_odd_rows(spark):
     assert_rows(drop_contaminated(table, benchmark), documents(spark, clean).collect())
 
 
+def test_a_benchmark_that_overfills_the_filter_is_still_matched_exactly(spark):
+    prose = Prose(13)
+    items = [prose.text(30) for _ in range(20)]
+    texts = [f"{prose.text(20)} {item}" for item in items] + [prose.text(50) for _ in items]
+    benchmark = frame(spark, BENCHMARK, enumerate(items))
+    found = benchmark_overlaps(numbered(spark, texts), benchmark, max_filter_bytes=8)
+    assert_rows(found.select("doc_id", "item_id"), [(n, n) for n in range(20)])
+
+
 def test_empty_tables(spark):
     text = Prose(11).text(20)
     assert_rows(
