@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators.components import component_roots
-from fleetspark.operators.keyed import lookup, newest_per_key, sole_per_key
+from fleetspark.operators.keyed import lookup, newest_in_one_pass, newest_per_key, sole_per_key
 from fleetspark.session import using_settings
 from tests.support import assert_rows, final_plan, frame
 
@@ -17,9 +17,10 @@ LIKE_A_LARGE_JOIN = {
 }
 
 
-def test_newest_rows_keep_ties_and_drop_null_keys(spark):
+@pytest.mark.parametrize("newest", [newest_per_key, newest_in_one_pass])
+def test_newest_rows_keep_ties_and_drop_null_keys(spark, newest):
     rows = frame(spark, "k string, t int", [("a", 1), ("a", 2), ("a", 2), ("b", 0), (None, 9)])
-    assert_rows(newest_per_key(rows, "k", "t"), [("a", 2), ("a", 2), ("b", 0)])
+    assert_rows(newest(rows, "k", "t"), [("a", 2), ("a", 2), ("b", 0)])
 
 
 def test_sole_rows(spark):
