@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -17,7 +17,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import instant
@@ -125,6 +126,15 @@ def cached_for_training(
         yield kept
 
 
+def _drop_summary(spark: SparkSession, model: Model) -> None:
+    """Take MLlib's training summary off a model, so that the model can be sent to executors.
+
+    The summary holds the session, which cannot be serialized once it has used an ``Observation``.
+    """
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
 class TrainingSet:
     """Labelled cases with the fill values learned from them.
 
@@ -154,9 +164,10 @@ class TrainingSet:
             VectorAssembler(inputCols=list(filled), outputCol="features"),
             classifier,
         ]
-        cases = self.cases.withMetadata("failure", _TWO_CLASSES)
+        pipeline = Pipeline(stages=stages).fit(self.cases.withMetadata("failure", _TWO_CLASSES))
+        _drop_summary(self.cases.sparkSession, pipeline.stages[-1])
         fills = {name: self.fills[name] for name in candidate.features}
-        return TrainedModel(Pipeline(stages=stages).fit(cases), candidate.family, fills)
+        return TrainedModel(pipeline, candidate.family, fills)
 
 
 def fit(

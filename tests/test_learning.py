@@ -3,11 +3,12 @@ from datetime import timedelta
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import TICK
 from fleetspark.models import selection
-from fleetspark.models.training import Candidate, TrainedModel, fit, split_by_date
+from fleetspark.models.training import FAMILIES, Candidate, TrainedModel, fit, split_by_date
 from fleetspark.models.unsupervised import mahalanobis_distance, operating_modes
 from fleetspark.plans import learning, scoring
 from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
@@ -37,6 +38,14 @@ def test_the_trained_forest_ranks_held_out_cases(spark, data_dir, store):
     assert store.read("quality", QUALITY).first().auc == pytest.approx(area_by_pairs(rows))
 
 
+@pytest.mark.parametrize("family", FAMILIES)
+def test_a_new_model_scores_in_a_session_that_has_observed_rows(spark, tiny_dir, family):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    cases = Inputs(spark, tiny_dir).labelled_cases()
+    settings = {"maxIter": 2} if family == "boosted_trees" else {}
+    assert fit(cases, Candidate(family, settings)).area_under_roc(cases) > 0.5
+
+
 def test_a_model_depends_only_on_its_cases_and_survives_saving(spark, tiny_dir, store):
     cases = Inputs(spark, tiny_dir).labelled_cases()
     training, _ = split_by_date(cases, learning.HELD_OUT_FROM)
