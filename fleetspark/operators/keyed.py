@@ -11,10 +11,12 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     can split them only if both sides come straight out of a shuffle, which an aggregated table
     does not. Joining on the key's hash as well gives each side a shuffle of its own.
     """
-    spread = F.xxhash64(*keys)
+    # A hash depends on the type, so equal keys of unlike types would otherwise never meet.
+    types = dict(rows.dtypes)
+    alike = (F.col(key).try_cast(types[key]) for key in keys)
     return (
-        rows.withColumn("key_hash", spread)
-        .join(table.withColumn("key_hash", spread), ["key_hash", *keys], how)
+        rows.withColumn("key_hash", F.xxhash64(*keys))
+        .join(table.withColumn("key_hash", F.xxhash64(*alike)), ["key_hash", *keys], how)
         .drop("key_hash")
     )
 

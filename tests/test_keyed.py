@@ -54,3 +54,10 @@ def test_components_of_long_chains_and_scattered_links(spark):
         sets.update(dict.fromkeys(merged, merged))
     expected = [(node, min(members)) for node, members in sets.items() if node != min(members)]
     assert_rows(component_roots(frame(spark, "a int, b int", links), "a", "b"), expected)
+
+
+def test_lookup_matches_keys_of_different_widths(spark):
+    narrow = frame(spark, "key int, name string", [(1, "one"), (2, "two")])
+    wide = frame(spark, "key long, size int", [(1, 10), (2**40, 20)])
+    assert_rows(lookup(narrow, wide, "key"), [(1, "one", 10), (2, "two", None)])
+    assert_rows(lookup(wide, narrow, "key"), [(1, 10, "one"), (2**40, 20, None)])
