@@ -37,8 +37,9 @@ from fleetspark.llm.words import (
 _STEM_BYTES = 5, 7
 # The logit of a sentence without cues. Scores are measured from it, so that such a sentence has
 # exactly 0 and no number of them makes a long document toxic.
-_NEUTRAL_LOGIT = -4.0
+_NEUTRAL_LOGIT = -2.0
 _STEPS = 300
+_BACKGROUND_STEPS = 50
 
 _SCORES = (
     "doc_id long, score double, n_sentences long, "
@@ -147,8 +148,24 @@ def _training_bags(examples: DataFrame, cues: np.ndarray, max_entries: int) -> p
     return drawn.where(F.col("taken") + entries <= max_entries).toArrow().sort_by("draw")
 
 
-def _fit(bags: pa.Table, cue_count: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Non-negative weights and the background score, by Adam on the noisy-or likelihood."""
+def _noisy_or(background: float, hazard: np.ndarray) -> np.ndarray:
+    """The scores of documents whose sentences have these hazards in all."""
+    return 1 - (1 - background) * np.exp(-hazard)
+
+
+def _next_background(background: float, hazard: np.ndarray, toxic: np.ndarray) -> float:
+    """The expected share of documents that are toxic for no reason that their cues give.
+
+    One made-up example of each label keeps it away from 0 and 1.
+    """
+    unexplained = background / _noisy_or(background, hazard[toxic])
+    return float(unexplained.sum() + 1) / (len(toxic) + 2)
+
+
+def _fit(
+    bags: pa.Table, cue_count: int, penalty: float, dropout: float
+) -> tuple[np.ndarray, float]:
+    """Non-negative weights, by Adam on the noisy-or likelihood, and the background score."""
     toxic = bags["toxic"].to_numpy()
     listed = bags["cues"].combine_chunks()
     owner = pc.list_parent_indices(listed).to_numpy()
@@ -157,24 +174,30 @@ def _fit(bags: pa.Table, cue_count: int, penalty: float) -> tuple[np.ndarray, fl
     sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(cue)))
     document = owner[starts]
 
-    # The last value is the log of the background's hazard, which one made-up example of each
-    # label keeps away from 0 and infinity.
-    values = np.append(np.full(cue_count, 2.0), -3.0)
-    mean, spread = np.zeros_like(values), np.zeros_like(values)
+    def add_up(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        evidence = np.bincount(sentence, occurrences, len(starts))
+        return evidence, np.bincount(document, _hazard(evidence), len(toxic))
+
+    weights, background = np.full(cue_count, 2.0), 0.05
+    mean, spread = np.zeros((2, cue_count))
+    draws = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        evidence, background = np.bincount(sentence, values[cue], len(starts)), np.exp(values[-1])
-        hazard = background + np.bincount(document, _hazard(evidence), len(toxic))
-        by_hazard = 1 - toxic / _probability(hazard)
+        visible = draws.random(len(cue)) >= dropout
+        evidence, hazard = add_up(weights[cue] * visible)
+        background = _next_background(background, hazard, toxic)
+        by_hazard = 1 - toxic / _noisy_or(background, hazard)
         by_evidence = by_hazard[document] / (1 + np.exp(-_NEUTRAL_LOGIT - evidence))
-        by_background = by_hazard.sum() + 2 - 1 / _probability(background)
-        slope = np.append(
-            np.bincount(cue, by_evidence[sentence], cue_count) + penalty, background * by_background
-        )
+        by_weight = np.bincount(cue, by_evidence[sentence] * visible, cue_count)
+        slope = by_weight + penalty * (1 + weights / 2)
         mean, spread = 0.8 * mean + 0.2 * slope, 0.9 * spread + 0.1 * slope**2
         direction = mean / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.9**step)) + 1e-9)
-        values -= 0.3 * (1 - step / _STEPS) * direction
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(_probability(np.exp(values[-1])))
+        weights = np.maximum(weights - 0.3 * (1 - step / _STEPS) * direction, 0)
+
+    # So far the background has also stood in for hidden cues, but scoring sees them all.
+    _, hazard = add_up(weights[cue])
+    for _ in range(_BACKGROUND_STEPS):
+        background = _next_background(background, hazard, toxic)
+    return weights, background
 
 
 def train_toxicity(
@@ -185,6 +208,7 @@ def train_toxicity(
     min_evidence: float = 4.0,
     max_entries: int = 1_000_000,
     penalty: float = 0.1,
+    dropout: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the documents whose ``labels`` (``doc_id``, ``toxic``) are 0 or 1.
 
@@ -192,10 +216,14 @@ def train_toxicity(
     label has a log likelihood ratio of at least ``min_evidence``, become candidates. The fit takes
     a sample of the examples, drawn by hash, of at most ``max_entries`` documents plus occurrences
     of candidates. Its ``penalty`` on weights clears words that merely accompany offensive ones.
+    Each of its steps hides a share ``dropout`` of the occurrences, so that a word which was only
+    ever seen beside a commoner insult learns to offend by itself.
 
     Examples with equal texts count once, and a document with both labels counts as toxic. Rows
     without id or label teach nothing. Without any example, every text scores 0.5.
     """
+    if not 0 <= dropout < 1:
+        raise ValueError("dropout must be at least 0 and below 1")
     known = (
         labels.where(F.col("toxic").cast("int").isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -208,7 +236,8 @@ def train_toxicity(
     )
     rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     cues = _candidate_cues(examples, rate, min_evidence, max_cues)
-    weights, background = _fit(_training_bags(examples, cues, max_entries), len(cues), penalty)
+    bags = _training_bags(examples, cues, max_entries)
+    weights, background = _fit(bags, len(cues), penalty, dropout)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], background)
 
 
@@ -217,8 +246,8 @@ def _score(texts: pa.Array, model: ToxicityModel) -> tuple[_Sentences, np.ndarra
     sentences = _Sentences(texts)
     sentence, cue = sentences.find(HashIndex(model.cues))
     hazards = _hazard(np.bincount(sentence, model.weights[cue], len(sentences.owners)))
-    harmless = np.exp(-np.bincount(sentences.owners, hazards, len(texts)))
-    return sentences, _probability(hazards), 1 - (1 - model.background) * harmless
+    scores = _noisy_or(model.background, np.bincount(sentences.owners, hazards, len(texts)))
+    return sentences, _probability(hazards), scores
 
 
 def score_toxicity(
