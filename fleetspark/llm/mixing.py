@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import let, record
 from fleetspark.llm.frames import ROW_KEY, keyed_texts, preceding_sums, stored, whole_text
+from fleetspark.operators.keyed import lookup
 from fleetspark.sources.tables import small_table
 
 _EPOCHS_AT_ONCE = 256
+_PIECES_PER_SEGMENT = 16
 
 
 def _floor_ratio(numerator: Column, denominator: Column | int) -> Column:
@@ -198,11 +200,38 @@ def mix_sources(
     )
 
 
+def _segments(text: Column, length: int, overlap: int) -> Column:
+    """A text cut every ``length`` characters, each part followed by the next ``overlap`` ones."""
+
+    def with_overlap(parts: Column) -> Column:
+        return F.transform(
+            parts, lambda part, at: F.concat_ws("", part, F.get(parts, at + 1).substr(1, overlap))
+        )
+
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{length}}}+"), 0)
+    return F.when(F.octet_length(text) <= length, F.array(text)).otherwise(let(parts, with_overlap))
+
+
 def with_piece_texts(pieces: DataFrame, documents: DataFrame, end_mark: str = "\n") -> DataFrame:
-    """Add each piece's ``text`` to a mixture. ``end_mark`` is the character after a document."""
-    texts = keyed_texts(documents).dropDuplicates(list(ROW_KEY)).toDF("id", "text", "hash")
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    piece = F.concat("text", F.lit(end_mark)).substr(
-        F.col("start") + 1, F.col("end") - F.col("start")
+    """Add each piece's ``text`` to a mixture. ``end_mark`` is the character after a document.
+
+    Finding a character in UTF-8 means reading all before it. Texts are therefore cut once into
+    segments of a few blocks, and a piece is joined with its segment alone. The work on a very long
+    text thus grows only with its length, and is spread over tasks.
+    """
+    size = F.col("end") - F.col("start")
+    longest = pieces.agg(F.max(size)).first()[0] or 1
+    length = longest * _PIECES_PER_SEGMENT
+    marked = F.concat("text", F.lit(end_mark))
+    segments = (
+        keyed_texts(documents)
+        .select(F.struct(*ROW_KEY), F.posexplode(_segments(marked, length, longest)))
+        .toDF("row_key", "segment_no", "segment")
+        .dropDuplicates(["row_key", "segment_no"])
+    )
+    placed = pieces.withColumns(
+        {"row_key": F.struct(*ROW_KEY), "segment_no": _floor_ratio(F.col("start"), length)}
     )
-    return pieces.join(texts, same_row).select(*pieces.columns, piece.alias("text"))
+    text = F.col("segment").substr(F.col("start") % length + 1, size).alias("text")
+    found = lookup(placed, segments, "row_key", "segment_no", how="inner")
+    return found.select(*pieces.columns, text)

@@ -83,8 +83,22 @@ def test_odd_rows_with_tempered_weights(spark):
     assert weights == pytest.approx({"odd": 0.989, None: 0.004, "tiny": 0.006}, abs=1e-3)
 
 
+def test_pieces_of_long_texts_are_cut_at_code_points(spark):
+    prose = Prose(9)
+    lengths = 0, 110, 111, 112, 113, 224, 5000
+    texts = ["".join(prose.choices("ab é😀\n\r\u2028", k=length)) for length in lengths]
+    table = documents(spark, [(n, text, "ab"[n % 2]) for n, text in enumerate(texts)])
+    pieces = with_piece_texts(mix_sources(table, block_size=7), table, end_mark="|").collect()
+    blocks_of(pieces, 7)
+    assert {piece.doc_id for piece in pieces} == set(range(len(texts)))
+    assert all(piece.text == f"{texts[piece.doc_id]}|"[piece.start : piece.end] for piece in pieces)
+
+
 def test_an_empty_table(spark):
-    assert_rows(mix_sources(documents(spark, [])), [])
+    empty = documents(spark, [])
+    pieces = mix_sources(empty)
+    assert_rows(pieces, [])
+    assert_rows(with_piece_texts(pieces, empty), [])
 
 
 def test_too_fine_weights_are_refused(spark, rows):
