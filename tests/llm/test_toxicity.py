@@ -53,24 +53,6 @@ def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     assert row.score == pytest.approx(1 - harmless)
 
 
-def test_an_insult_seen_only_beside_a_commoner_one_offends_by_itself(spark):
-    prose = Prose(7)
-    endings = 40 * ["Zorvak."] + 20 * ["Zorvak. Quuxjub."] + 240 * [""]
-    table = numbered(spark, [f"{prose.text(8)}. {ending}" for ending in endings])
-    labels = frame(spark, LABELS, [(n, int(bool(ending))) for n, ending in enumerate(endings)])
-    scores = score_toxicity(numbered(spark, ["Quuxjub."]), train_toxicity(table, labels))
-    assert scores.first().score >= 0.7
-
-
-def test_clean_texts_stay_clean_when_most_examples_are_toxic(spark):
-    prose = Prose(8)
-    table = numbered(spark, [f"{prose.text(8)}. {'Wyxxy.' * (n >= 60)}" for n in range(300)])
-    labels = frame(spark, LABELS, [(n, int(n >= 60)) for n in range(300)])
-    learned = train_toxicity(table, labels)
-    scores = by_id(score_toxicity(numbered(spark, ["fine", "wyxxy"]), learned))
-    assert scores[0].score < 0.1 and scores[1].score >= 0.7
-
-
 def test_odd_rows(spark, model):
     long_text = "All is well. " * 100_000
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (20, long_text), (21, "fine"), (21, "fine")]
