@@ -3,14 +3,15 @@
 Tokens are word shingles, and a span is a passage of the least length. A compact window gives one
 min-hash to an interval of spans, so the search works on intervals and never lists spans:
 
-1. Where windows of enough hash functions overlap whose min-hashes other documents have too, a
-   document has a stretch worth looking at. The rest of the corpus is done with.
+1. Where other documents have enough of a span's tokens and min-hashes too, a document has a
+   stretch worth looking at. The rest of the corpus is done with.
 2. Each window of a stretch is joined with the earliest stretch that has its min-hash. A passage
    in a million documents thus makes a million pairs, not their square.
 3. For each pair, the intervals are joined across hash functions, and spans on which enough of them
    agree are verified by their true Jaccard similarity.
-4. Fragments in still earlier documents can lead all windows of a span astray. The spans that are
-   left undecided are therefore compared whole, so that no exact repeat is missed.
+4. Variants and fragments in still earlier documents can lead the windows of a span astray. Each
+   undecided span therefore names anchors, rare tokens of which any source must hold one. It meets
+   their earlier holders in growing waves, until one resembles it or all have been tried.
 """
 
 from collections.abc import Iterator
@@ -20,11 +21,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.compact_windows import CartesianTrees
-from fleetspark.llm.frames import ROW_KEY, keyed_texts, map_texts, stored, texts_of, with_findings
+from fleetspark.llm.frames import (
+    ROW_KEY,
+    arrow_schema,
+    as_batch,
+    keyed_texts,
+    map_texts,
+    split_by_ids,
+    stored,
+    texts_of,
+    with_findings,
+)
 from fleetspark.llm.frequencies import SHARD_BYTES, Frequency, map_with_frequencies
 from fleetspark.llm.words import (
     Ragged,
@@ -41,14 +52,23 @@ from fleetspark.llm.words import (
 from fleetspark.operators.keyed import lookup
 
 _STRETCHES = (
-    "doc_id long, text_hash long, origin int, tokens array<int>, "
+    "doc_id long, text_hash long, origin int, size int, tokens array<int>, counts array<int>, "
     "windows array<struct<signature: long, first: int, last: int, centre: int>>"
 )
+_PIECES = (
+    "stretch long, doc_id long, low int, ours array<int>, "
+    "anchors array<struct<token: int, room: int, spans: long>>"
+)
 _RESULT = (
     "doc_id long, n_words long, n_removed_words long, "
     "passages array<struct<start: int, end: int, source_id: long>>, text string"
 )
 
+# The undecided spans of a piece of a stretch are the bits of one long.
+_PIECE_SPANS = 62
+_FIRST_WAVE, _WAVE_GROWTH = 4, 16
+_TILE = 512
+
 
 class Resemblance(NamedTuple):
     """When two passages of ``min_words`` words count as the same.
@@ -70,10 +90,14 @@ class Resemblance(NamedTuple):
         """The tokens of a span."""
         return self.min_words - self.shingle_words + 1
 
-    def trees(self, texts: pa.Array) -> list[CartesianTrees]:
-        """The trees of the texts' tokens under each hash function."""
-        tokens = grams(Words(pc.ascii_lower(texts)).hashes(), range(self.shingle_words))
-        return [CartesianTrees.of(tokens, self.width, function) for function in range(self.hashes)]
+    @property
+    def leeway(self) -> int:
+        """How far inserted words may push a span's first and last token out of its source."""
+        return self.width // 4
+
+    def tokens(self, texts: pa.Array) -> Ragged:
+        """The hashes of the texts' shingles."""
+        return grams(Words(pc.ascii_lower(texts)).hashes(), range(self.shingle_words))
 
 
 def _overlaps(first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
@@ -102,21 +126,27 @@ def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.ListArr
 
 
 def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) -> list:
-    """Runs of spans with enough shared min-hashes, with their tokens and shared windows.
+    """Runs of spans with enough shared tokens and min-hashes, with tokens and shared windows.
 
+    ``counts`` are the tokens' frequencies, and ``size`` is the fewest different tokens of a span.
     Tokens are only ever compared between two stretches, for which 32 bits of their hashes suffice.
     """
-    windows = []
-    for trees in rule.trees(part["text"]):
+    tokens, windows = rule.tokens(part["text"]), []
+    counts = np.minimum(frequency(tokens.values), np.iinfo(np.int32).max)
+    for function in range(rule.hashes):
+        trees = CartesianTrees.of(tokens, rule.width, function)
         (left, right), centre, signature = trees.extents(), trees.centres, trees.signatures.values
         first = np.maximum(left, centre - rule.width + 1)
         last = np.minimum(centre, right - rule.width + 1)
-        shared = frequency(signature) > 1
+        shared = counts[centre] > 1
         windows.append(np.stack((signature.view(np.int64), first, last, centre))[:, shared])
-    tokens, windows = trees.tokens, np.concatenate(windows, axis=1)
+    windows = np.concatenate(windows, axis=1)
     signature, first, last, centre = windows[:, np.argsort(windows[1], kind="stable")]
 
-    starts, ends = true_runs(_overlaps(first, last, len(tokens.values)) >= rule.min_votes)
+    sizes = _distinct_tokens(np.pad(tokens.values.astype(np.int32), (0, rule.width)), rule.width)
+    held = bounds_of(np.pad(counts > 1, (0, rule.width)))
+    possible = ((held[rule.width :] - held[: -rule.width]) / sizes >= rule.similarity)[:-1]
+    starts, ends = true_runs(possible & (_overlaps(first, last, len(possible)) >= rule.min_votes))
     owners = np.searchsorted(tokens.bounds, starts, side="right") - 1
     # Runs so close that one window could reach both are one stretch.
     opens = np.ones(len(starts), dtype=bool)
@@ -134,10 +164,13 @@ def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) ->
         centre=centre[inside] - origin,
     )
     lengths = ends - starts + rule.width - 1
+    used = ranges(starts, lengths)
     return [
         *(part[name].take(owners) for name in ROW_KEY),
         starts - tokens.bounds[owners],
-        lists(bounds_of(lengths), tokens.values[ranges(starts, lengths)].astype(np.int32)),
+        np.minimum.reduceat(sizes, np.column_stack((starts, ends)).ravel())[::2],
+        lists(bounds_of(lengths), tokens.values[used].astype(np.int32)),
+        lists(bounds_of(lengths), counts[used]),
         lists(bounds_of(np.bincount(stretch, minlength=len(starts))), listed),
     ]
 
@@ -183,12 +216,11 @@ def _verify(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first and last spans of the intervals in which a stretch repeats another.
 
-    A span is compared with the span to which one of its windows shifts it. Without ``theirs``,
-    the windows are the earliest of their kind, and enough of them show that the span is new.
+    A span is compared with the span to which one of its windows shifts it.
     """
     first, last, shift = matches
     agreed = _overlaps(first, last, last.max() + 1) >= rule.min_votes
-    if len(theirs) and agreed.any():
+    if agreed.any():
         known = np.sort(theirs)
         shared = known[np.searchsorted(known, ours, side="right") - 1] == ours
         waiting = agreed & shared[: len(agreed)] & shared[rule.width - 1 :]
@@ -203,16 +235,16 @@ def _verify(
 def _matched_windows(stretches: DataFrame, rule: Resemblance) -> DataFrame:
     """For each ``stretch`` and earliest ``source`` of its min-hashes, the windows that they share.
 
-    A stretch is its own source for the windows that are the earliest of their kind.
+    A stretch is its own source for the windows whose min-hash no earlier document has.
     """
     windows = stretches.select("stretch", "doc_id", F.inline("windows"))
     place = F.struct("doc_id", "stretch", "centre")
     earliest = stored(windows.groupBy("signature").agg(F.min(place).alias("earliest")))
     shift = F.col("earliest.centre") - F.col("centre")
+    source = F.when(F.col("earliest.doc_id") < F.col("doc_id"), F.col("earliest.stretch"))
     return (
         windows.join(earliest, "signature")
-        .where((F.col("earliest.doc_id") < F.col("doc_id")) | (F.col("earliest") == place))
-        .groupBy("stretch", F.col("earliest.stretch").alias("source"))
+        .groupBy("stretch", F.coalesce(source, "stretch").alias("source"))
         .agg(
             F.collect_list(F.struct("first", "last", shift.alias("shift"))).alias("matches"),
             F.min("first").alias("low"),
@@ -220,30 +252,27 @@ def _matched_windows(stretches: DataFrame, rule: Resemblance) -> DataFrame:
             F.min(F.col("first") + shift).alias("source_low"),
             F.max(F.col("last") + shift).alias("source_high"),
         )
-        .where(F.size("matches") >= rule.min_votes)
+        .where((F.size("matches") >= rule.min_votes) | (F.col("stretch") == F.col("source")))
     )
 
 
-def _decided_spans(stretches: DataFrame, rule: Resemblance) -> DataFrame:
-    """Intervals of spans of a ``stretch`` that repeat ``source_id``, or are new without one."""
+def _repeats_of_earliest(stretches: DataFrame, pairs: DataFrame, rule: Resemblance) -> DataFrame:
+    """Intervals of spans of a ``stretch`` that repeat the ``source_id`` it is paired with."""
 
     @F.arrow_udf("array<struct<first: long, last: long>>")
     def verify(matches: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
         pairs = zip(_rows(matches), _rows(ours), _rows(theirs), strict=True)
         return _struct_lists([_verify(one, *a, *b, rule) for one, a, b in pairs], "first", "last")
 
-    pairs = stored(_matched_windows(stretches, rule))
-    is_repeat = F.col("stretch") != F.col("source")
-
     def tokens_of(low: Column, high: Column) -> Column:
-        return F.when(is_repeat, F.slice("tokens", low + 1, high - low + rule.width))
+        return F.slice("tokens", low + 1, high - low + rule.width)
 
     def within_source(span: Column) -> Column:
         return F.least(F.greatest(span, F.lit(0)), F.size("tokens") - rule.width)
 
     # Only the tokens that the windows reach are sent to Python, with leeway for inserted words.
-    low, source_low = F.col("low"), within_source(F.col("source_low") - rule.width // 4)
-    source_high = within_source(F.col("source_high") + rule.width // 4)
+    low, source_low = F.col("low"), within_source(F.col("source_low") - rule.leeway)
+    source_high = within_source(F.col("source_high") + rule.leeway)
     matches = F.transform(
         "matches",
         lambda match: F.struct(
@@ -259,7 +288,7 @@ def _decided_spans(stretches: DataFrame, rule: Resemblance) -> DataFrame:
         .join(stretches.select(F.col("stretch").alias("source"), "doc_id", "tokens"), "source")
         .select(
             "stretch",
-            F.when(is_repeat, F.col("doc_id")).alias("source_id"),
+            F.col("doc_id").alias("source_id"),
             low,
             F.inline(verify(matches, "ours", tokens_of(source_low, source_high))),
         )
@@ -268,35 +297,219 @@ def _decided_spans(stretches: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
-def _exact_repeats(stretches: DataFrame, decided: DataFrame, rule: Resemblance) -> DataFrame:
-    """Of the undecided spans, those that equal a span of an earlier document.
+def _undecided(
+    counts: np.ndarray, windows: list, fresh: list, done: list, rule: Resemblance
+) -> np.ndarray:
+    """The spans that an earlier document may have, and that no passage found so far contains."""
+    length = len(counts) - rule.width + 1
+    votes = _overlaps(*windows, length) - _overlaps(*fresh, length)
+    ends_shared = (counts[:length] > 1) & (counts[rule.width - 1 :] > 1)
+    spans = np.flatnonzero(ends_shared & (votes >= rule.min_votes))
+    gaps = rule.min_words - 1
+    kept = bounds_of(_overlaps(done[0], done[1] + gaps - 1, length + gaps) == 0)
+    return spans[kept[spans + gaps] > kept[spans]]
+
+
+def _anchors(
+    tokens: np.ndarray, counts: np.ndarray, spans: np.ndarray, rule: Resemblance
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of which a span's source must hold one, each with its room and its spans as bits.
+
+    They are the span's rarest tokens, one more than a source can lack, or its rarer end if that
+    has fewer holders. A source that lacks all rarer tokens is similar enough only if it has at
+    most ``room`` different ones.
+    """
+    keys = counts.astype(np.int64) << 32 | tokens.astype(np.uint32)
+    keys = sliding_window_view(keys, rule.width)[spans]
+    end = np.minimum(keys[:, 0], keys[:, -1])
+    keys.sort(axis=1)
+    is_new = np.diff(keys, axis=1, prepend=-1) != 0
+    rarer = np.cumsum(is_new, axis=1) - 1
+    size = rarer[:, -1:] + 1
+    room = np.minimum((size - rarer) / rule.similarity - rarer + 1e-9, rule.width).astype(np.int64)
+    chosen = is_new & (keys >> 32 > 1) & ((size - rarer) / size >= rule.similarity)
+
+    by_end = end >> 32 < ((keys >> 32) * (chosen & (room >= size))).max(axis=1)
+    keys[by_end, 0], room[by_end, 0] = end[by_end], (room * chosen).max(axis=1)[by_end]
+    chosen[by_end] = np.arange(rule.width) == 0
+    names, which = np.unique(keys[chosen] << 32 | room[chosen], return_inverse=True)
+    bits = np.zeros(len(names), dtype=np.int64)
+    np.bitwise_or.at(bits, which, 1 << np.repeat(spans, chosen.sum(axis=1)))
+    return names >> 32, names & 0xFFFFFFFF, bits
+
+
+def _open_pieces(
+    stretches: DataFrame, own: DataFrame, found: DataFrame, rule: Resemblance
+) -> DataFrame:
+    """Pieces of stretches from span ``low`` on, with tokens and the anchors of undecided spans."""
+    layout = arrow_schema(_PIECES)
+
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        rows = (_rows(batch[name]) for name in ("tokens", "counts", "windows", "fresh", "done"))
+        for row, ((tokens,), (counts,), *intervals) in enumerate(zip(*rows, strict=True)):
+            spans = _undecided(counts, *intervals, rule)
+            while len(spans):
+                low, count = spans[0], np.searchsorted(spans, spans[0] + _PIECE_SPANS)
+                used = slice(low, spans[count - 1] + rule.width)
+                anchors = _anchors(tokens[used], counts[used], spans[:count] - low, rule)
+                if len(anchors[0]):
+                    yield row, low, tokens[used], anchors
+                spans = spans[count:]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if pieces := list(pieces_of(batch)):
+                rows, *columns, anchors = map(list, zip(*pieces, strict=True))
+                keys = (batch[name].take(rows) for name in ("stretch", "doc_id"))
+                anchors = _struct_lists(anchors, "token", "room", "spans")
+                yield as_batch([*keys, *columns, anchors], layout)
+
+    def intervals(name: str) -> Column:
+        return F.arrays_zip(F.col(name)["first"], F.col(name)["last"])
+
+    done = found.groupBy("stretch").agg(F.collect_list(F.struct("first", "last")).alias("done"))
+    return (
+        stretches.select("stretch", "doc_id", "tokens", "counts", "windows")
+        .withColumn("windows", intervals("windows"))
+        .join(own.select("stretch", intervals("matches").alias("fresh")), "stretch", "left")
+        .join(done, "stretch", "left")
+        .mapInArrow(cut, _PIECES)
+    )
+
+
+def _around(first: Column, last: Column, rule: Resemblance) -> Column:
+    """The ``tokens`` that a comparison can need, given anchors from ``first`` to ``last``."""
+    reach = rule.width - 1 + 2 * rule.leeway
+    low = F.greatest(first - reach, F.lit(0))
+    return F.slice("tokens", low + 1, last + reach - low + 1)
+
+
+def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> DataFrame:
+    """Every place ``at`` which a ``source`` holds an anchor; of equal surroundings, the earliest.
+
+    The holders of one ``token`` and ``size`` each get a ``turn``, early documents mostly first.
+    They are ranked in tiles, so that no task gets all holders of a hot token.
+    """
+    wanted = stored(
+        pieces.select("doc_id", F.inline("anchors"))
+        .groupBy("token")
+        .agg(F.max("room").alias("room"), F.max("doc_id").alias("latest"))
+    )
+    source = F.col("doc_id").alias("source_id"), F.col("stretch").alias("source")
+    likely, _ = split_by_ids(
+        stretches.select(*source, "size", "tokens", F.posexplode("tokens").alias("at", "doc_id")),
+        wanted.select(F.col("token").alias("doc_id")),
+    )
+    content = F.xxhash64(_around(F.col("at"), F.col("at"), rule))
+    places = (
+        likely.withColumns({"token": F.col("doc_id"), "content": content})
+        .drop("tokens")
+        .groupBy("token", "size", "content")
+        .agg(F.min(F.struct("source_id", "source", "at")).alias("place"))
+        .select("token", "size", "content", "place.*")
+    )
+    places = stored(
+        lookup(places, wanted, "token", how="inner").where(
+            (F.col("size") <= F.col("room")) & (F.col("source_id") < F.col("latest"))
+        )
+    )
+    tiles = places.groupBy("token", "size").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
+    tile = F.pmod("content", "tiles")
+    earlier = Window.partitionBy("token", "size", tile).orderBy("source_id", "content")
+    turn = (F.row_number().over(earlier) - 1) * F.col("tiles") + tile
+    return lookup(places, tiles, "token", "size", how="inner").select(
+        "token", "size", "source_id", "source", "at", turn.alias("turn")
+    )
+
+
+def _resembling(ours: np.ndarray, theirs: np.ndarray, rule: Resemblance) -> np.ndarray:
+    """For each of our spans, whether it resembles any span of theirs."""
+    width = rule.width
+    known, numbers = np.unique(ours, return_inverse=True)
+
+    def running_counts(tokens: np.ndarray) -> np.ndarray:
+        counts = np.zeros((len(tokens) + 1, len(known)), dtype=np.int32)
+        np.cumsum(tokens[:, None] == known, axis=0, out=counts[1:])
+        return counts
+
+    a, b = running_counts(ours), running_counts(theirs)
+    spans = np.arange(len(theirs) - width + 1)
+    before, after = (
+        b.take(spans + by, axis=0, mode="clip") for by in (-rule.leeway, width + rule.leeway)
+    )
+    near = (after > before).T[numbers]
+    a, b = ((counts[width:] > counts[:-width]).astype(np.float64) for counts in (a, b))
+    common = a @ b.T
+    union = a.sum(axis=1, keepdims=True) + _distinct_tokens(theirs, width) - common
+    return (near[: len(a)] & near[width - 1 :] & (common / union >= rule.similarity)).any(axis=1)
+
+
+def _repeats_of_any(
+    stretches: DataFrame, pieces: DataFrame, rule: Resemblance
+) -> Iterator[DataFrame]:
+    """Wave by wave, the intervals of open spans that repeat an earlier holder of their anchors.
 
-    Equal spans have equal windows, so if one is undecided, so is its first occurrence.
+    A span leaves only when it has a source, or when its anchors have no more holders.
     """
 
-    def undecided(tokens: list, windows: list, done: list) -> tuple[np.ndarray, np.ndarray]:
-        spans = sliding_window_view(tokens[0].astype(np.uint64), rule.width)
-        all_shared = _overlaps(windows[1], windows[2], len(spans)) == rule.hashes
-        left = np.flatnonzero(all_shared & (_overlaps(*done, len(spans)) == 0))
-        return left, (combine(spans[left].T).view(np.int64) if len(left) else left)
-
-    @F.arrow_udf("array<struct<first: long, content: long>>")
-    def whole_spans(tokens: pa.Array, windows: pa.Array, done: pa.Array) -> pa.Array:
-        rows = list(map(undecided, _rows(tokens), _rows(windows), _rows(done)))
-        return _struct_lists(rows, "first", "content")
-
-    done = decided.groupBy("stretch").agg(F.collect_list(F.struct("first", "last")).alias("done"))
-    spans = stored(
-        stretches.join(done, "stretch", "left").select(
-            "stretch", "doc_id", F.inline(whole_spans("tokens", "windows", "done"))
+    def intervals(bits: int, ours: list, theirs: list) -> tuple[np.ndarray, np.ndarray]:
+        similar = _resembling(*ours, *theirs, rule)
+        starts, ends = true_runs(similar & (bits >> np.arange(len(similar)) & 1 == 1))
+        return starts, ends - 1
+
+    @F.arrow_udf("array<struct<first: long, last: long>>")
+    def verify(bits: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        rows = list(map(intervals, bits.to_pylist(), _rows(ours), _rows(theirs)))
+        return _struct_lists(rows, "first", "last")
+
+    def bit(span: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), span.cast("int"))
+
+    holders = stored(_holders(stretches, pieces, rule))
+    groups = stored(
+        holders.groupBy("token", "size").agg(
+            F.min("source_id").alias("earliest"), F.max("turn").alias("last_turn")
         )
     )
-    earliest = spans.groupBy("content").agg(F.min("doc_id").alias("source_id"))
-    return (
-        lookup(spans, earliest, "content", how="inner")
-        .where(F.col("source_id") < F.col("doc_id"))
-        .select("stretch", "source_id", "first", F.col("first").alias("last"))
+    piece = ["stretch", "low"]
+    waiting = (
+        pieces.select(*piece, "doc_id", F.inline("anchors"))
+        .join(groups, "token")
+        .where((F.col("size") <= F.col("room")) & (F.col("earliest") < F.col("doc_id")))
     )
+    sources = stretches.select(F.col("stretch").alias("source"), "tokens")
+    start, end = 0, _FIRST_WAVE
+    while not (waiting := stored(waiting)).isEmpty():
+        wave = holders.where(F.col("turn").between(start, end - 1))
+        last_tile = F.floor(F.least("last_turn", F.lit(end - 1)) / _TILE)
+        pairs = stored(
+            waiting.withColumn("tile", F.explode(F.sequence(F.lit(start // _TILE), last_tile)))
+            .join(wave.withColumn("tile", F.floor(wave["turn"] / _TILE)), ["token", "size", "tile"])
+            .where(F.col("source_id") < F.col("doc_id"))
+            # Anchors far apart in a long source make pairs of their own, which keeps each small.
+            .withColumn("section", F.floor(F.col("at") / (8 * rule.width)))
+            .groupBy(*piece, "source", "source_id", "section")
+            .agg(F.bit_or("spans").alias("spans"), F.min("at").alias("at"), F.max("at").alias("to"))
+        )
+        similar = verify("spans", "ours", _around(F.col("at"), F.col("to"), rule))
+        found = stored(
+            pairs.join(pieces.select(*piece, "ours"), piece)
+            .join(sources, "source")
+            .select(*piece, "source_id", F.inline(similar))
+        )
+        yield found.withColumns(
+            {name: F.col(name) + F.col("low") for name in ("first", "last")}
+        ).drop("low")
+
+        bits = F.bit_or(bit(F.col("last") + 1) - bit(F.col("first")))
+        waiting = (
+            waiting.where(F.col("last_turn") >= end)
+            .join(found.groupBy(*piece).agg(F.bitwise_not(bits).alias("open")), piece, "left")
+            .withColumn("spans", F.col("spans").bitwiseAND(F.coalesce("open", "spans")))
+            .where(F.col("spans") != 0)
+            .drop("open")
+        )
+        start, end = end, end * _WAVE_GROWTH
 
 
 def _cut_out(part: pa.RecordBatch) -> list:
@@ -331,8 +544,8 @@ def repeated_passages(
     (code points ``start`` to ``end``, and the smallest ``source_id`` found to hold part of it) and
     the ``text`` without them. Words are runs without ASCII white space, A to Z in lower case.
 
-    Every exact repeat is found. A near repeat is found if it resembles the earliest passage that
-    shares enough of its min-hashes, which stands for all the later ones.
+    Every exact repeat is found. A near repeat is found if it resembles any passage of an earlier
+    document that shares enough of its min-hashes, whatever other documents hold them first.
 
     Null and empty texts come back empty, and texts that are too short come back whole. A document
     does not repeat itself, also where several rows share its id. A row without id stays whole and
@@ -342,31 +555,27 @@ def repeated_passages(
     if rule.width < 2 or not 0 < rule.min_votes <= rule.hashes:
         raise ValueError(f"spans need two shingles or more, and from one vote to all: {rule}")
 
-    def signatures(part: pa.RecordBatch) -> np.ndarray:
-        each = [trees.signatures for trees in rule.trees(part["text"])]
-        owners = np.concatenate([one.owners for one in each])
-        values = np.concatenate([one.values for one in each])[np.argsort(owners, kind="stable")]
-        return Ragged(values, sum(one.bounds for one in each)).distinct().values
-
     stretches = stored(
         map_with_frequencies(
             keyed_texts(documents).where(F.isnotnull("doc_id")),
-            signatures,
+            lambda part: rule.tokens(part["text"]).distinct().values,
             lambda part, frequency: _stretches(part, frequency, rule),
             _STRETCHES,
             shard_bytes,
         ).withColumn("stretch", F.monotonically_increasing_id())
     )
-    decided = stored(_decided_spans(stretches, rule))
+    pairs, is_own = stored(_matched_windows(stretches, rule)), F.col("stretch") == F.col("source")
+    intervals = stored(_repeats_of_earliest(stretches, pairs.where(~is_own), rule))
+    pieces = stored(_open_pieces(stretches, pairs.where(is_own), intervals, rule))
+    for wave in _repeats_of_any(stretches, pieces, rule):
+        intervals = intervals.unionByName(wave)
     words = F.struct(
         (F.col("origin") + F.col("first")).alias("start"),
         (F.col("origin") + F.col("last") + rule.min_words).alias("end"),
         "source_id",
     )
     repeats = stored(
-        decided.where(F.isnotnull("source_id"))
-        .unionByName(_exact_repeats(stretches, decided, rule))
-        .join(stretches.select("stretch", "origin", *ROW_KEY), "stretch")
+        intervals.join(stretches.select("stretch", "origin", *ROW_KEY), "stretch")
         .groupBy(*ROW_KEY)
         .agg(F.array_sort(F.collect_set(words)).alias("repeats"))
     )

@@ -1,10 +1,13 @@
 import re
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetspark.llm.substring_dedup import _similarities, repeated_passages
+from fleetspark.llm.words import Words, grams, mix
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, numbered, words_of
 from tests.support import assert_rows
 
@@ -18,6 +21,32 @@ def exactly_repeated(texts, length=50):
         seen.update(spans)
 
 
+def nearly_repeated(texts):
+    """For each text, the words that must go and those that may, by comparing whole spans.
+
+    They must if an earlier span is similar, has both ends and agrees in half the min-hashes.
+    """
+    multipliers = mix(np.arange(8, dtype=np.uint64)) | np.uint64(1)
+    seen, holders = {}, defaultdict(set)
+    for text in texts:
+        tokens = grams(Words(pa.array([text])).hashes(), range(5)).values
+        must, may, own = set(), set(), {}
+        for at in range(len(tokens) - 45):
+            span = tokens[at : at + 46]
+            ours, minima = frozenset(span.tolist()), np.outer(span, multipliers).min(axis=0)
+            own[ours] = minima
+            for theirs in set().union(*(holders[token] for token in ours)):
+                if len(ours & theirs) >= 0.75 * len(ours | theirs):
+                    may.update(range(at, at + 50))
+                    if {*span[[0, -1]].tolist()} <= theirs and sum(minima == seen[theirs]) >= 4:
+                        must.update(range(at, at + 50))
+        yield must, may
+        seen |= own
+        for ours in own:
+            for token in ours:
+                holders[token].add(ours)
+
+
 def removed_words(text, row):
     starts = [word.start() for word in re.finditer(r"\S+", text)]
     return {n for n, at in enumerate(starts) if any(p.start <= at < p.end for p in row.passages)}
@@ -76,6 +105,51 @@ def test_near_repeats_are_found_and_distant_ones_are_not(spark):
         assert 50 <= row.n_removed_words <= 71 and row.passages[0].source_id == doc_id - 60
 
 
+def assert_whole_recall(spark, word_lists, repeats):
+    texts = [*map(" ".join, word_lists)]
+    result, expected = by_id(repeated_passages(numbered(spark, texts))), [*nearly_repeated(texts)]
+    assert sum(bool(must) for must, _ in expected) >= repeats
+    wrong = [
+        doc_id
+        for doc_id, (must, may) in enumerate(expected)
+        if not must <= removed_words(texts[doc_id], result[doc_id]) <= may
+    ]
+    assert len(wrong) == 0
+
+
+def test_a_variant_of_a_variant_is_found(spark):
+    prose, texts = Prose(11), []
+    for _ in range(40):
+        first = prose.words(50)
+        second = first[:15] + prose.words(1) + first[16:]
+        texts += [first, second, second[:35] + prose.words(1) + second[36:]]
+    assert_whole_recall(spark, texts, repeats=75)
+
+
+def test_earlier_fragments_do_not_hide_a_near_repeat(spark):
+    prose, texts = Prose(12), []
+    for _ in range(30):
+        passage = prose.words(60)
+        pieces = (passage[at : at + size] for size in (24, 42) for at in range(0, 61 - size, 9))
+        texts += [prose.words(20) + piece + prose.words(20) for piece in pieces]
+        texts += [passage, passage[:30] + prose.words(1) + passage[31:]]
+    assert_whole_recall(spark, texts, repeats=28)
+
+
+def test_late_sources_are_found_in_a_crowd_of_variants(spark):
+    prose = Prose(13)
+    passage, others = prose.words(52), prose.words(52)
+    # Every shingle has many holders, and few of them are close enough.
+    texts = [
+        [others[at] if at % 5 == 3 and prose.random() < 0.5 else passage[at] for at in range(52)]
+        for _ in range(250)
+    ]
+    chain = [prose.words(160)]
+    for _ in range(8):
+        chain.append(prose.edited(chain[-1], 3))
+    assert_whole_recall(spark, texts + chain, repeats=100)
+
+
 def test_odd_rows(spark):
     prose = Prose(6)
     passage, long_text, echo = prose.text(60), prose.text(40_000), "la " * 3000
