@@ -18,14 +18,20 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import let, record
+from fleetspark.functions.basics import let
 from fleetspark.llm.frames import ROW_KEY, keyed_texts, preceding_sums, stored, whole_text
 from fleetspark.operators.keyed import lookup
 from fleetspark.sources.tables import small_table
 
 _EPOCHS_AT_ONCE = 256
+_TURNS_AT_ONCE = 4096
 _PIECES_PER_SEGMENT = 16
 
+# Rounding changes a share of this size or more by at most one percent.
+_LEAST_SHARE = 50
+# Ranges of up to 2 ** _LOCAL_LEVELS slots are scheduled without another shuffle.
+_LOCAL_LEVELS = 14
+
 
 def _floor_ratio(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
@@ -57,44 +63,61 @@ def _given_shares(sizes: DataFrame, weights: Mapping[str | None, float]) -> Data
 
 def _tempered_shares(sizes: DataFrame, temperature: float, resolution: int) -> DataFrame:
     weight = F.pow("source_size", 1 / temperature)
-    total = sizes.agg(F.sum(weight)).first()[0] or 1.0
-    share = F.greatest(F.round(weight * resolution / total).cast("long"), F.lit(1))
-    return sizes.withColumn("share", share)
-
-
-def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """The ``turn`` (slot within a period) of each source's ``nth`` block of that period."""
-    shares = F.col("shares")
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        waiting = F.transform(
-            state["served"],
-            lambda block, index: F.when(
-                _release(block, shares[index], period) <= slot,
-                record(deadline=_deadline(block, shares[index], period), source_no=index),
-            ),
-        )
-        return let(
-            F.array_min(waiting)["source_no"],
-            lambda chosen: record(
-                served=F.transform(state["served"], lambda n, i: n + (i == chosen).cast("long")),
-                order=F.array_append(state["order"], chosen),
-            ),
-        )
+    total, least = sizes.agg(F.sum(weight), F.min(weight)).first()
+    scale = max(resolution / total, _LEAST_SHARE / least) if total else 1.0
+    return sizes.withColumn("share", F.round(weight * scale).cast("long"))
 
-    start = record(
-        served=F.array_repeat(F.lit(0).cast("long"), F.size(shares)),
-        order=F.array().cast("array<int>"),
-    ).cast("struct<served: array<long>, order: array<int>>")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill_slot)["order"]
-    nth = F.row_number().over(Window.partitionBy("source_no").orderBy("turn")) - 1
-    return (
-        sources.agg(F.array_sort(F.collect_list(F.struct("source_no", "share"))).alias("listed"))
-        .select(F.col("listed.share").alias("shares"))
-        .transform(stored)
-        .select(F.posexplode(order).alias("turn", "source_no"))
-        .withColumn("nth", nth.cast("long"))
+
+def _turns(sources: DataFrame, period: int, horizon: int) -> DataFrame:
+    """The ``turn`` (slot within a period) of each source's ``nth`` block, up to the horizon.
+
+    Earliest deadline first is run on ranges of slots (Dekel and Sahni, "Binary Trees and Parallel
+    Scheduling Algorithms", 1983). As the ranges double, a bit of ``fits`` notes whether a block is
+    served in the range of its release if none waits from before. As they halve again, a first half
+    goes to the most urgent of the blocks that fit it or wait from before.
+    """
+    levels = horizon.bit_length()
+    nth, share, release, turn = map(F.col, ("nth", "share", "release", "turn"))
+
+    def fits(level: int) -> Column:
+        return F.getbit("fits", F.lit(level)) == 1
+
+    def ranked(blocks: DataFrame, slot: Column, level: int, competes: Column) -> DataFrame:
+        """Rank the competing blocks of each range of that level by urgency."""
+        keys = F.shiftright(slot, max(level, _LOCAL_LEVELS)), F.shiftright(slot, level), competes
+        if level >= _LOCAL_LEVELS or "part" not in blocks.columns:
+            blocks = blocks.withColumn("part", keys[0]).repartition("part")
+        rivals = Window.partitionBy("part", *keys[1:]).orderBy("deadline", "source_no")
+        return blocks.withColumn("rank", F.when(competes, F.row_number().over(rivals)))
+
+    count = _ceil_ratio(share * horizon, period)
+    blocks = (
+        sources.withColumn("nth", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_TURNS_AT_ONCE))))
+        .repartition("source_no", "nth")
+        .withColumn("nth", F.explode(F.sequence(nth, F.least(nth + _TURNS_AT_ONCE, count) - 1)))
+        .select(
+            "source_no",
+            nth,
+            _release(nth, share, period).alias("release"),
+            _deadline(nth, share, period).alias("deadline"),
+            *(F.lit(0).cast("long").alias(name) for name in ("fits", "turn")),
+        )
     )
+    for level in range(levels):
+        if level:
+            # What overflows a first half competes for the second with what fitted that.
+            competes = fits(level - 1) == (F.getbit(release, F.lit(level - 1)) == 1)
+            served = F.coalesce(F.col("rank") <= 2 ** (level - 1), fits(level - 1))
+        else:
+            competes, served = F.lit(True), F.col("rank") == 1
+        noted = F.col("fits") + served.cast("long") * 2**level
+        blocks = ranked(blocks, release, level, competes).withColumn("fits", noted)
+    blocks = stored(blocks.drop("part", "rank"))
+    for level in reversed(range(levels)):
+        competes = (release < turn) | ((release < turn + 2**level) & fits(level))
+        half = F.when(F.col("rank") <= 2**level, turn).otherwise(turn + 2**level)
+        blocks = ranked(blocks, turn, level + 1, competes).withColumn("turn", half)
+    return blocks.where(turn < horizon).select("source_no", "nth", "turn")
 
 
 def mix_sources(
@@ -112,8 +135,9 @@ def mix_sources(
 
     ``weights`` are relative; sources without a positive weight are left out, as are weights
     without documents. By default a source weighs its size to the power ``1 / temperature``,
-    rounded to one in ``resolution``. The shares must add up to at most ``max_period``, which bounds
-    the tables that are broadcast; more is an error, never a cut.
+    rounded to one in ``resolution``, or as much finer as keeps every share within one percent,
+    however many sources there are. Given ``weights`` are exact. As least whole numbers they must
+    add up to at most ``max_period``; more is an error, never a cut.
 
     Sizes are characters, and each document has one more, which marks its end. The stream goes on
     ``until`` ``"all"`` documents have been used, repeating the smaller sources, or until the
@@ -141,24 +165,26 @@ def mix_sources(
     else:
         sources = stored(_given_shares(sizes, weights))
     period = sources.agg(F.sum("share")).first()[0] or 1
-    if period > max_period:
+    if weights is not None and period > max_period:
         raise ValueError(f"the weights repeat after {period} blocks, over max_period={max_period}")
-    sources = sources.withColumn("source_no", F.row_number().over(Window.orderBy("source")) - 1)
-    turns = F.broadcast(stored(_one_period(sources, period)))
+    sources = stored(preceding_sums(sources, ["source"], {"source_no": F.lit(1)}))
 
     block, share, source_size = F.col("block"), F.col("share"), F.col("source_size")
+    final_block, deciding, length = {
+        "all": (_ceil_ratio(source_size, block_size) - 1, F.max, F.max("slot") + 1),
+        "first": (_floor_ratio(source_size, block_size), F.min, F.min("slot")),
+    }[until]
+    # The stream ends by that deadline, so a longer period is not scheduled in full.
+    due = sources.agg(deciding(_deadline(final_block, share, period))).first()[0] or 1
+    turns = stored(_turns(sources, period, min(due, period)))
 
     def with_slots(blocks: DataFrame) -> DataFrame:
         placed = blocks.withColumn("nth", block % share).join(turns, ["source_no", "nth"])
         return placed.withColumn("slot", _floor_ratio(block, share) * period + F.col("turn"))
 
-    final_block, length = {
-        "all": (_ceil_ratio(source_size, block_size) - 1, F.max("slot") + 1),
-        "first": (_floor_ratio(source_size, block_size), F.min("slot")),
-    }[until]
     slots = with_slots(sources.withColumn("block", final_block)).agg(length).first()[0] or 0
 
-    named = F.broadcast(sources.withColumnRenamed("source", "name"))
+    named = sources.withColumnRenamed("source", "name")
     laid_out = preceding_sums(
         rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name"),
         order=[F.xxhash64(F.lit(seed), *ROW_KEY), *ROW_KEY],

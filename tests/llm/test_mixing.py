@@ -83,6 +83,16 @@ def test_odd_rows_with_tempered_weights(spark):
     assert weights == pytest.approx({"odd": 0.989, None: 0.004, "tiny": 0.006}, abs=1e-3)
 
 
+def test_very_many_sources_keep_their_tempered_weights(spark):
+    small = 20_001
+    rows = [(n, "abc", f"small {n}") for n in range(small)] + [(small, "x" * 39_999, "large")]
+    pieces = mix_sources(documents(spark, rows), block_size=4, until="first").collect()
+    sources, weight = blocks_of(pieces, 4), 200 / (200 + 2 * small)
+    assert len(set(sources)) == small + 1
+    assert abs(sources.count("large") - weight * len(sources)) < 1
+    assert next(p.weight for p in pieces if p.source == "large") == pytest.approx(weight)
+
+
 def test_pieces_of_long_texts_are_cut_at_code_points(spark):
     prose = Prose(9)
     lengths = 0, 110, 111, 112, 113, 224, 5000
