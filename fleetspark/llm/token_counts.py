@@ -5,17 +5,16 @@ its suffix sums answer every question about totals, quantiles and truncation wit
 """
 
 import base64
-import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.llm.encoding import vocabulary_path
 from fleetspark.llm.frames import preceding_sums, whole_text
 from fleetspark.llm.words import slices
 
@@ -84,7 +83,7 @@ def token_lengths(documents: DataFrame, vocabulary: str | None = None) -> DataFr
     by default ``DEFAULT_VOCABULARY`` in the folder ``TOKENIZER_DIR``. It is read where the job
     starts and broadcast, so executors need not have it.
     """
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    path = vocabulary_path(vocabulary, DEFAULT_VOCABULARY)
     if path.suffix not in _COUNTERS:
         raise ValueError(f"a vocabulary's name ends in one of {', '.join(_COUNTERS)}: {path}")
     counter = _COUNTERS[path.suffix]

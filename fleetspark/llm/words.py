@@ -76,6 +76,11 @@ class Ragged(NamedTuple):
         """The text that each value belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
+    def part(self, texts: slice) -> "Ragged":
+        """The sequences of some consecutive texts."""
+        bounds = self.bounds[texts.start : texts.stop + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def where(self, chosen: np.ndarray) -> "Ragged":
         """The same texts with only the chosen values."""
         positions = np.flatnonzero(chosen)
@@ -123,13 +128,30 @@ def structs(**fields: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices of about 256 KiB of ``text``, which fit a CPU cache."""
+def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive runs of items whose sizes, but for the last one, stay within the budget."""
+    cuts = [*run_starts(bounds_of(sizes)[:-1] // budget).tolist(), len(sizes)]
+    return (slice(start, end) for start, end in pairwise(cuts))
+
+
+def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into about ``size`` bytes of ``text``, by default a CPU cache."""
+    for batch in batches:
+        for rows in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size):
+            yield batch[rows]
+
+
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of that many. Only the last may have fewer."""
+    held, count = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = [*run_starts(bounds_of(sizes)[:-1] // _SLICE_BYTES), len(sizes)]
-        for start, end in pairwise(cuts):
-            yield batch.slice(start, end - start)
+        while count + len(batch) >= rows:
+            yield pa.concat_batches([*held, batch[: rows - count]])
+            batch, held, count = batch[rows - count :], [], 0
+        held.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.concat_batches(held)
 
 
 class Words:
