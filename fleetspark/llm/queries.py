@@ -12,8 +12,11 @@ from fleetspark.llm.exact_dedup import exact_duplicates
 from fleetspark.llm.frames import labelled_texts
 from fleetspark.llm.importance import fit_log_ratios, importance_resample
 from fleetspark.llm.jaccard_join import jaccard_components
+from fleetspark.llm.lexical_search import ranked_search
 from fleetspark.llm.line_dedup import repeated_lines
+from fleetspark.llm.manifest import build_manifest
 from fleetspark.llm.mixing import mix_sources
+from fleetspark.llm.packing import pack_documents
 from fleetspark.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from fleetspark.llm.substring_dedup import repeated_passages
 from fleetspark.llm.token_counts import length_histogram
@@ -74,6 +77,30 @@ SELECT doc_id, n AS n_shingles, min(goal) AS component_id
 FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
 """
 
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+  SELECT true AS is_item, item_id AS id, text FROM benchmark
+  UNION ALL SELECT false, doc_id, text FROM documents),
+terms AS (
+  SELECT is_item, id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM texts),
+counts AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL),
+norms AS (SELECT doc_id, 10 + 90 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+  SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))) AS w
+  FROM counts GROUP BY term),
+scores AS (
+  SELECT item_id, doc_id, sum(w::BIGINT * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+  FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item)
+  JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder, with all the columns that it has."""
@@ -177,6 +204,24 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(read_corpus_table(spark, data_dir), benchmark)
 
 
+def packing(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
+    """Every piece of every document, with its place in a sequence of at most 2048 tokens."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir), vocabulary=vocabulary)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def membership_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the proof that it belongs to the corpus, and the corpus's root."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir))
+    return manifest.proofs().withColumn("root", F.lit(manifest.root()).cast("string"))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return ranked_search(read_corpus_table(spark, data_dir), benchmark)
+
+
 JOBS = (
     exact_dedup,
     token_counts,
@@ -188,4 +233,7 @@ JOBS = (
     toxicity,
     personal_data,
     decontamination,
+    packing,
+    membership_proofs,
+    lexical_search,
 )
