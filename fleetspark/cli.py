@@ -8,8 +8,9 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import chain
 from types import ModuleType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,10 @@ from fleetspark.plans import (
     views,
 )
 from fleetspark.session import build_session
+from fleetspark.sources.collection import Collection
+from fleetspark.sources.progress import read_progress
 from fleetspark.sources.store import Store
+from fleetspark.streaming.runner import Streams
 
 _PLANS = (
     *(maps, views, fleet, storage, ingest, transfer),
@@ -54,14 +58,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def dead_folders(spark: SparkSession, data_dir: str) -> None:
     """Print the superseded folders of a target, given as the data folder. They may be removed."""
-    for folder in Store(spark, data_dir).dead_folders():
+    store = Store(spark, data_dir)
+    for folder in chain(store.dead_folders(), Collection(store).dead_folders()):
         print(folder)
 
 
-def commands() -> dict[str, Callable[..., DataFrame | StreamingQuery | None]]:
+def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show Spark's measurements of the batches of a stream, whose target is the data folder."""
+    return read_progress(Store(spark, data_dir)).orderBy("started_at", ascending=False)
+
+
+def commands() -> dict[str, Callable[..., DataFrame | StreamingQuery | Streams | None]]:
     """The jobs, the streams that run until they are stopped, and upkeep."""
-    others = {"run_sql": views.named_subquery, "dead_folders": dead_folders}
-    return jobs() | _functions(live) | others
+    upkeep = {"dead_folders": dead_folders, "stream_progress": stream_progress}
+    return jobs() | _functions(live) | {"run_sql": views.named_subquery} | upkeep
 
 
 def moment(text: str) -> datetime:
@@ -81,6 +91,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         return
+    if get_origin(kind) is list:
+        command.add_argument(flag, nargs="+", default=parameter.default)
+        return
     convert = {datetime: moment, timedelta: seconds}.get(kind, kind)
     if parameter.default is parameter.empty:
         presence = {"required": True}
@@ -114,7 +127,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetspark").setLevel(logging.INFO)
     outcome = commands()[name](spark or build_session(), **options)
-    if isinstance(outcome, StreamingQuery):
+    if isinstance(outcome, StreamingQuery | Streams):
         outcome.awaitTermination()
     elif save:
         outcome.write.parquet(save)

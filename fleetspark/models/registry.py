@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from fleetspark.models.base import LinearModel, Model
 from fleetspark.models.forest import MAX_NODES, BoostedTrees, Forest, Node, load_forests
 from fleetspark.sources import files
-from fleetspark.sources.store import Commit, Store
+from fleetspark.sources.store import Store
 
 # Beside a saved pipeline, this file holds its family and its features with their fill values.
 DESCRIPTION = "description.json"
@@ -41,10 +41,10 @@ class Registry:
         self.store, self._nodes, self._max_nodes = store, nodes, max_nodes
 
     def _description(self, name: str) -> dict | None:
-        if commit := self.store.last(name):
-            if DESCRIPTION in files.list_names(self.store.spark, commit.folder(name)):
-                text = files.read_text(self.store.spark, f"{commit.folder(name)}/{DESCRIPTION}")
-                return {"folder": commit.folder(name)} | json.loads(text)
+        if self.store.last(name) >= 0:
+            spark, folder = self.store.spark, self.store.latest_folder(name)
+            if files.exists(spark, location := f"{folder}/{DESCRIPTION}"):
+                return {"folder": folder} | json.loads(files.read_text(spark, location))
         return None
 
     def _given(self, *names: str) -> list[Forest]:
@@ -87,19 +87,19 @@ class Registry:
 
     def load_all(self) -> list[Model]:
         """The model of every name, in the order of the names."""
-        tables = {table for commit in self.store.history() for table in commit.tables}
+        tables = files.list_names(self.store.spark, self.store.root)
         models = {forest.name: forest for forest in self._given()}
         models |= {name: self.load(name) for name in filter(self.is_saved, tables)}
         return [models[name] for name in sorted(models)]
 
-    def point(self, commit: Commit, alias: str, name: str) -> None:
-        """With this commit, let ``alias`` stand for the model that has the ``name`` now.
+    def point(self, alias: str, name: str) -> None:
+        """Let ``alias`` stand for the model that has the ``name`` now.
 
         A trained model's parameters are copied, so training that name again changes nothing.
         """
         description = {"stands_for": name} | (self._description(name) or {})
-        folder = commit.claim(alias, replace=True)
-        if "family" in description:
-            self._parameters(description).write.parquet(f"{folder}/{description['parameters']}")
-        description.pop("folder", None)
-        files.write_text(self.store.spark, f"{folder}/{DESCRIPTION}", json.dumps(description))
+        with self.store.new_version(alias) as folder:
+            if "family" in description:
+                self._parameters(description).write.parquet(f"{folder}/{description['parameters']}")
+            description.pop("folder", None)
+            files.write_text(self.store.spark, f"{folder}/{DESCRIPTION}", json.dumps(description))

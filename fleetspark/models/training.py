@@ -2,7 +2,7 @@
 
 import json
 import statistics
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -76,8 +76,7 @@ class TrainedModel:
     def save(self, store: Store, name: str) -> None:
         """Store the model, with its fill values, in place of any earlier one of that name."""
         classifier = self.pipeline.stages[-1]
-        with store.commit(replace=True) as commit:
-            folder = commit.claim(name)
+        with store.new_version(name) as folder:
             self.pipeline.save(folder)
             last_stage = files.list_names(store.spark, f"{folder}/stages")[-1]
             description = {
@@ -138,16 +137,16 @@ def _drop_summary(spark: SparkSession, model: Model) -> None:
 class TrainingSet:
     """Labelled cases with the fill values learned from them.
 
-    A sensor's fill value is the median of the partitions' medians. Unlike one merged estimate, it
+    An input's fill value is the median of the partitions' medians. Unlike one merged estimate, it
     does not depend on the order in which tasks finish.
     """
 
-    def __init__(self, cases: DataFrame):
+    def __init__(self, cases: DataFrame, features: Sequence[str] = FEATURES):
         self.cases = cases
-        medians = (F.percentile_approx(name, 0.5, 1000).alias(name) for name in FEATURES)
+        medians = (F.percentile_approx(name, 0.5, 1000).alias(name) for name in features)
         parts = cases.groupBy(F.spark_partition_id()).agg(*medians).collect()
-        found = {name: [row[name] for row in parts if row[name] is not None] for name in FEATURES}
-        self.fills = {name: statistics.median(found[name] or [0.0]) for name in FEATURES}
+        found = {name: [row[name] for row in parts if row[name] is not None] for name in features}
+        self.fills = {name: statistics.median(found[name] or [0.0]) for name in features}
 
     def fit(self, candidate: Candidate) -> TrainedModel:
         """Fit a candidate on all the cases."""
@@ -175,4 +174,4 @@ def fit(
 ) -> TrainedModel:
     """Fit one candidate, by default a random forest, on labelled cases."""
     with cached_for_training(cases, partitions) as arranged:
-        return TrainingSet(arranged).fit(candidate)
+        return TrainingSet(arranged, candidate.features).fit(candidate)

@@ -9,13 +9,15 @@ from fleetspark.functions.basics import any_of, record
 from fleetspark.functions.json_fields import POINT, TEXT, TIME, with_fields
 from fleetspark.operators.keyed import lookup, repeated_keys, sole_per_key
 from fleetspark.schemas import DEVICE_TABLE
-from fleetspark.sources.catalog import replace_table
+from fleetspark.session import side_by_side
+from fleetspark.sources import catalog
 from fleetspark.sources.scratch import materialize
-from fleetspark.sources.store import Store
+from fleetspark.sources.store import VERSION, Store
 
 logger = logging.getLogger(__name__)
 
-TYPED_TABLE = "devices_relational"
+# The typed table's name in the catalog, and in a store.
+TYPED_TABLE, STORED_TABLE = "devices_relational", "device_table"
 
 # The text columns of the typed table, with their greatest length in characters.
 MAX_LENGTHS = {"id_machine": 50, "country": 100, "state": 100, "city": 100}
@@ -58,13 +60,38 @@ def refused_devices(devices: DataFrame) -> DataFrame:
     )
 
 
+def store_device_table(typed: DataFrame, store: Store, buckets: int | None = None) -> None:
+    """Write typed devices to the store, bucketed and sorted by machine.
+
+    By default there are as many buckets as shuffle partitions. Readings that are gathered by
+    machine then meet their devices without either side being moved again.
+    """
+    count = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    with store.new_version(STORED_TABLE, buckets=count) as folder:
+        catalog.save_bucketed(typed, folder, catalog.Buckets("id_machine", count))
+
+
+def open_device_table(store: Store, name: str | None = None) -> DataFrame:
+    """The store's newest device table, which the catalog from now on serves under that name."""
+    folder = store.latest_folder(STORED_TABLE)
+    count = store.note(STORED_TABLE, VERSION, int(folder.rpartition("=")[2]))["buckets"]
+    name, buckets = name or catalog.own_name(store.spark, folder), catalog.Buckets("id_machine", count)
+    return catalog.serve_bucketed(store.spark, name, folder, DEVICE_TABLE, buckets)
+
+
 def write_device_table(devices: DataFrame, store: Store) -> DataFrame:
-    """Write the valid devices to the store and return them. The catalog is left alone."""
-    return store.replace("device_table", valid_devices(devices))
+    """Write the valid devices to the store and return them. No table of the user's is changed."""
+    store_device_table(valid_devices(devices), store)
+    return open_device_table(store)
 
 
 def load_device_table(
-    devices: DataFrame, store: Store, name: str = TYPED_TABLE, *, strict: bool = False
+    devices: DataFrame,
+    store: Store,
+    name: str = TYPED_TABLE,
+    *,
+    strict: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace the catalog's typed device table by the valid devices, and return it by name.
 
@@ -73,11 +100,12 @@ def load_device_table(
     """
     if strict and (count := refused_devices(devices).count()):
         raise RegisterError(f"{count} device documents break the constraints of {name}")
-    with store.commit(replace=True) as commit:
-        commit.write_together(
-            device_table=valid_devices(devices), device_quarantine=refused_devices(devices)
-        )
-    return replace_table(store.spark, name, commit.folder("device_table"), DEVICE_TABLE)
+    writes = (
+        lambda: store_device_table(valid_devices(devices), store, buckets),
+        lambda: store.replace("device_quarantine", refused_devices(devices)),
+    )
+    side_by_side(store.spark, lambda write: write(), writes)
+    return open_device_table(store, name)
 
 
 def last_services(devices: DataFrame) -> DataFrame:
@@ -87,7 +115,15 @@ def last_services(devices: DataFrame) -> DataFrame:
 
 
 def locate(readings: DataFrame, device_table: DataFrame) -> DataFrame:
-    """Add ``lon`` and ``lat`` from typed devices; null for a machine that is not among them."""
+    """Add ``lon`` and ``lat`` from typed devices; null for a machine that is not among them.
+
+    This is for about one reading per machine. A bucketed table is read in place, however large.
+    """
+    return readings.join(device_table.select("id_machine", "lon", "lat"), "id_machine", "left")
+
+
+def locate_skewed(readings: DataFrame, device_table: DataFrame) -> DataFrame:
+    """The same for readings of which one machine may have most, at the price of a shuffle."""
     return lookup(readings, device_table.select("id_machine", "lon", "lat"), "id_machine")
 
 
@@ -121,7 +157,7 @@ def locate_and_report(
     counted = F.count_if(is_ambiguous).alias("readings")
     located = materialize(locate_in_documents(readings, devices).observe(seen, counted))
     count, table = seen.get["readings"], "ambiguous_machines"
-    if count or store.last(table):
+    if count or store.last(table) >= 0:
         store.replace(
             table, located.where(is_ambiguous).select("id_machine", "documents").distinct()
         )

@@ -1,17 +1,13 @@
 """The incoming feed, in which a reading may be delivered more than once."""
 
 from datetime import timedelta
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import finite
 from fleetspark.functions.clock import micros, micros_between
-from fleetspark.operators.keyed import without_keys
 from fleetspark.schemas import SENSORS
-from fleetspark.sources.store import Store
 
 # A sample time further than this from the arrival points to a wrong clock or a stale reading.
 CLOCK_TOLERANCE = timedelta(seconds=60)
@@ -35,39 +31,6 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-class Extent(NamedTuple):
-    """The reading numbers that a batch spans, and its last arrival in microseconds."""
-
-    low: int
-    high: int
-    last_arrival: int
-
-
-def extent_of(feed: DataFrame) -> Extent | None:
-    """The extent of a batch, or nothing if it is empty."""
-    arrival = F.unix_micros("received_at")
-    row = feed.agg(F.min("reading_no"), F.max("reading_no"), F.max(arrival)).first()
-    return None if row[0] is None else Extent(*row)
-
-
-def new_deliveries(feed: DataFrame, extent: Extent | None, store: Store, *tables: str) -> DataFrame:
-    """The first deliveries that the store's tables do not hold yet; without an extent, all.
-
-    Each commit of those tables notes the range of its ``reading_no``, and only commits with an
-    overlapping range are read. A redelivery is thus caught however late it comes, while a steady
-    feed checks just its last few batches.
-    """
-    if extent is None:
-        return first_deliveries(feed)
-    numbers = extent.low, extent.high
-    held = (
-        store.read(table, "reading_no bigint", store.commits(table, reading_no=numbers))
-        for table in tables
-    )
-    in_range = reduce(DataFrame.union, held).where(F.col("reading_no").between(*numbers))
-    return without_keys(first_deliveries(feed), in_range, "reading_no")
-
-
 def is_placed() -> Column:
     """Whether a reading says which machine took it, and when."""
     return F.col("id_machine").isNotNull() & F.col("sampleperiod").isNotNull()

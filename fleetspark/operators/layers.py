@@ -90,8 +90,9 @@ def publish_geojson(layers: DataFrame, store: Store) -> None:
         properties=F.struct("id", "layer", "style", "infotip", "markersize"),
     )
     lines = layers.select("layer", feature.alias("feature_text"))
-    with store.commit(replace=True) as commit:
-        folder = commit.write_lines("features", lines, "layer")
+    with store.new_version("features") as staged:
+        lines.write.partitionBy("layer").text(staged)
+    folder = store.latest_folder("features")
     relative = folder.removeprefix(store.root)
     listed = {
         layer: [

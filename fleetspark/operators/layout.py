@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import record
-from fleetspark.functions.clock import ONE_DAY, ONE_MINUTE, lookback_start, parse_day, span_number
+from fleetspark.functions.clock import (
+    ONE_DAY,
+    ONE_MINUTE,
+    instant,
+    lookback_start,
+    parse_day,
+    span_number,
+)
 from fleetspark.operators.readings import with_machine
 from fleetspark.schemas import BODY, MINUTE
 from fleetspark.sources.catalog import require_external
@@ -21,18 +28,35 @@ _MAX_FILES_PER_TASK = 32
 _PARTITIONS_PER_STATEMENT = 100
 
 
+def _minute_of(time: Column | str, floor: str) -> Column:
+    floor_day = F.coalesce(
+        parse_day(F.lit(floor)), F.raise_error(f"{floor!r} is not a day such as {PARTITION_FLOOR}")
+    )
+    floor_minute = F.unix_date(floor_day).cast("bigint") * (ONE_DAY // ONE_MINUTE)
+    return F.greatest(span_number(time, ONE_MINUTE), floor_minute - 1)
+
+
 def with_minute(rows: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:
     """Add the partition column: the minute of ``created_on``, counted from the epoch.
 
     Rows before the floor take the minute just before it. The column therefore never falls as
     time rises, and one lower bound on it prunes correctly.
     """
-    floor_day = F.coalesce(
-        parse_day(F.lit(floor)), F.raise_error(f"{floor!r} is not a day such as {PARTITION_FLOOR}")
-    )
-    floor_minute = F.unix_date(floor_day).cast("bigint") * (ONE_DAY // ONE_MINUTE)
-    minute = F.greatest(span_number("created_on", ONE_MINUTE), floor_minute - 1)
-    return rows.withColumn(MINUTE, minute)
+    return rows.withColumn(MINUTE, _minute_of("created_on", floor))
+
+
+def created_between(
+    partitioned: DataFrame, start: datetime | None, end: datetime | None, floor: str = PARTITION_FLOOR
+) -> DataFrame:
+    """The rows from ``start`` until before ``end``, read from only the partitions that they touch."""
+    time, minute = F.col("created_on"), F.col(MINUTE)
+    if start:
+        first = span_number(instant(start), ONE_MINUTE)
+        partitioned = partitioned.where((time >= instant(start)) & (minute >= first))
+    if end:
+        last = _minute_of(instant(end - timedelta.resolution), floor)
+        partitioned = partitioned.where((time < instant(end)) & (minute <= last))
+    return partitioned
 
 
 def partition_end() -> Column:
@@ -62,6 +86,7 @@ def arrange_by_recency(collection: DataFrame, floor: str = PARTITION_FLOOR) -> D
     """Add partition column and machine, and order each minute newest first, then by machine.
 
     Each task gets its own range of time, so a lookup can skip whole files by their statistics.
+    The machines of a file have no order; a collection finds them by Bloom filters.
     """
     newest_first = F.desc("created_on")
     ranges = collection.repartitionByRange(newest_first, "id")
@@ -109,7 +134,7 @@ def archive_expired(
 ) -> list[int]:
     """Move the partitions that ended at least ``retention`` ago to the store's ``archive`` table.
 
-    The archive is committed first, and takes only rows that it does not hold yet, so a rerun
+    The archive is published first, and takes only rows that it does not hold yet, so a rerun
     after a stop loses and doubles nothing. The partitions are then dropped from the live table,
     which must be external. Returns their minutes: those folders are now free to be reclaimed.
     """

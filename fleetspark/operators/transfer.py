@@ -24,12 +24,12 @@ from fleetspark.functions.json_text import (
 )
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.layout import with_minute
-from fleetspark.schemas import BODY, COLLECTION, MINUTE
+from fleetspark.schemas import BODY, MINUTE
 from fleetspark.sources import files
-from fleetspark.sources.collection import write_documents
+from fleetspark.sources.collection import Collection
 from fleetspark.sources.json_lines import with_line_numbers
 from fleetspark.sources.scratch import materialize
-from fleetspark.sources.store import DOCUMENTS, Store
+from fleetspark.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -38,9 +38,10 @@ QUARANTINE = "quarantine"
 # The fields of each collection that hold a date.
 DATE_FIELDS = {"devices": ("serviced",), "device_metrics": ("sampleperiod",)}
 
-# A line may open with a member of this name: its document's arrival, in microseconds.
-_ARRIVAL = "$created_on"
-_OPENS_WITH_ARRIVAL = rf'^\{{"\{_ARRIVAL}":(-?\d+),'
+# A line may open with a member of this name: its document's arrival in microseconds and, if it has
+# one, its reading number.
+_ARRIVAL, _NUMBER = "$created_on", "$reading_no"
+_OPENS_WITH_ARRIVAL = rf'^\{{"\{_ARRIVAL}":(-?\d+),(?:"\{_NUMBER}":(-?\d+),)?'
 
 
 def export_collection(
@@ -50,13 +51,17 @@ def export_collection(
 
     Bodies that are not JSON objects go, with their keys, to ``outcome=quarantined`` beside that
     folder, in the same pass. Lines are in the order of the keys, so that an import settles a
-    repeated ``_id`` the same way every time. With ``arrivals``, lines also carry ``created_on``.
+    repeated ``_id`` the same way every time. With ``arrivals``, lines also carry ``created_on``
+    and any ``reading_no``.
     """
     body = F.col(BODY)
     wrappers = {"_id": ID_WRAPPER} | dict.fromkeys(date_fields, DATE_WRAPPER)
     text = wrap_fields(single_line(body), wrappers)
     if arrivals:
         opening = F.format_string(rf'{{"\{_ARRIVAL}":%d,', F.unix_micros("created_on"))
+        if "reading_no" in collection.columns:
+            number = F.format_string(rf'"\{_NUMBER}":%d,', "reading_no")
+            opening = F.concat_ws("", opening, F.when(F.isnotnull("reading_no"), number))
         text = F.regexp_replace(text, F.lit(r'^\s*\{(?=\s*")'), opening)
     line = F.when(F.col("outcome") == "exported", text)
     refusal = json_object(id="id", reason=F.lit("not_object"), json_document=body)
@@ -66,10 +71,17 @@ def export_collection(
         .sortWithinPartitions("outcome", "id")
         .select("outcome", line.otherwise(refusal).alias("line_text"))
     )
-    with store.commit(replace=True) as commit:
-        folder = commit.write_lines("export", lines, "outcome") + "/outcome=exported"
-        files.make_folder(store.spark, folder)
-    return folder
+    with store.new_version("export") as staged:
+        lines.write.partitionBy("outcome").text(staged)
+        for outcome in ("exported", "quarantined"):
+            files.make_folder(store.spark, f"{staged}/outcome={outcome}")
+    return f"{store.latest_folder('export')}/outcome=exported"
+
+
+def not_exported(store: Store) -> DataFrame:
+    """``id``, ``reason`` and body of the documents that the store's last export left out."""
+    reader = store.spark.read.schema(f"id string, reason string, {BODY} string")
+    return reader.json(f"{store.latest_folder('export')}/outcome=quarantined")
 
 
 def identify_lines(lines: DataFrame) -> DataFrame:
@@ -85,7 +97,8 @@ def identify_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, "id", reason.alias("reason"))
 
 
-def _rejected(judged: DataFrame, identified: DataFrame) -> DataFrame:
+def rejected_lines(judged: DataFrame, identified: DataFrame) -> DataFrame:
+    """Of the stored, identified lines, those that were judged to have a ``reason`` and some text."""
     refused = judged.where(F.col("reason") != "blank").select(
         "line_no", "line_text", "id", "reason"
     )
@@ -103,22 +116,30 @@ class Imported:
 
 def _dated(lines: DataFrame, imported_at: datetime | None, arrivals: bool) -> DataFrame:
     if not arrivals:
-        return lines.withColumn("created_on", instant(imported_at))
-    arrival = F.regexp_extract("line_text", _OPENS_WITH_ARRIVAL, 1).try_cast("bigint")
+        unnumbered = F.lit(None).cast("bigint")
+        return lines.withColumns({"created_on": instant(imported_at), "reading_no": unnumbered})
+    arrival, number = (
+        F.regexp_extract("line_text", _OPENS_WITH_ARRIVAL, group).try_cast("bigint")
+        for group in (1, 2)
+    )
     return lines.select(
         "line_no",
         F.coalesce(F.timestamp_micros(arrival), instant(imported_at)).alias("created_on"),
+        number.alias("reading_no"),
         once(F.regexp_replace("line_text", _OPENS_WITH_ARRIVAL, "{")).alias("line_text"),
     )
 
 
-def import_collection(
-    lines: DataFrame, store: Store, imported_at: datetime | None = None, arrivals: bool = False
-) -> Imported:
-    """Make the store's collection from ``line_no`` and ``line_text``.
+def judge_lines(
+    lines: DataFrame,
+    imported_at: datetime | None = None,
+    arrivals: bool = False,
+    taken: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The documents to store from ``line_no`` and ``line_text``, and the lines to reject.
 
-    The first line of each ``_id`` is stored. Later ones and unusable lines go to the store's
-    ``quarantine`` with file, line number and reason; blank lines are skipped. Only ids and line
+    The first line of each ``_id`` is stored, unless that ``id`` is already ``taken``. Other lines
+    are rejected with file, line number and reason; blank ones are skipped. Only ids and line
     numbers are grouped to find the repeats. Documents arrive at the time of the import or, with
     ``arrivals``, at the time that the export gave their line.
     """
@@ -129,19 +150,31 @@ def import_collection(
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
-    is_repeat = F.col("line_no") > F.col("first_line")
-    judged = lookup(identified, repeats, "id").withColumn(
-        "reason", F.when(is_repeat, "repeated_id").otherwise(F.col("reason"))
-    )
+    judged, is_repeat = lookup(identified, repeats, "id"), F.col("line_no") > F.col("first_line")
+    if taken is not None:
+        judged = lookup(judged, taken.select("id", F.lit(True).alias("is_taken")), "id")
+        is_repeat |= F.col("is_taken")
+    judged = judged.withColumn("reason", F.when(is_repeat, "repeated_id").otherwise(judged.reason))
     body = unwrap_fields(F.col("line_text")).alias(BODY)
-    documents = with_minute(judged.where(F.col("reason").isNull()).select("id", "created_on", body))
+    accepted = judged.where(F.isnull("reason")).select("id", "created_on", body, "reading_no")
+    documents = with_minute(accepted)
     if arrivals:
         documents = documents.hint("rebalance", MINUTE)
-    stored, rejected, count = Observation(), Observation(), F.count("*").alias("lines")
-    with store.commit(replace=True) as commit:
-        documents = write_documents(commit, documents.observe(stored, count)).drop(MINUTE)
-        commit.write(QUARANTINE, _rejected(judged, identified).observe(rejected, count))
-    result = Imported(documents, stored.get["lines"], rejected.get["lines"])
+    return documents, rejected_lines(judged, identified)
+
+
+def import_collection(
+    lines: DataFrame, store: Store, imported_at: datetime | None = None, arrivals: bool = False
+) -> Imported:
+    """Make the store's collection from lines. Those that :func:`judge_lines` rejects are kept too.
+
+    They go to the store's ``quarantine``, before the documents become visible.
+    """
+    documents, refused = judge_lines(lines, imported_at, arrivals)
+    seen = Observation()
+    store.replace(QUARANTINE, refused.observe(seen, F.count("*").alias("lines")))
+    documents = Collection(store).replace(documents).select("id", "created_on", BODY)
+    result = Imported(documents, documents.count(), seen.get["lines"])
     logger.info("%s: stored %d lines, rejected %d", store.root, result.stored, result.rejected)
     return result
 
@@ -159,7 +192,7 @@ def last_versions(identified: DataFrame) -> DataFrame:
 def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = None) -> DataFrame:
     """Upsert the last version of each exported document into the store's collection.
 
-    The merged collection replaces the old one in a single commit. It is returned with each
+    The merged collection replaces the old one in one step. It is returned with each
     document's ``action``: ``inserted``, ``updated``, ``unchanged`` or ``kept``.
     """
     identified = materialize(identify_lines(lines))
@@ -172,7 +205,8 @@ def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = No
         .otherwise("updated")
     )
     merged = (
-        store.read(DOCUMENTS, COLLECTION)
+        Collection(store)
+        .read()
         .join(incoming, "id", "full")
         .select(
             "id",
@@ -181,9 +215,10 @@ def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = No
             action.alias("action"),
         )
     )
-    with store.commit(replace=True) as commit:
-        commit.write(QUARANTINE, _rejected(identified, identified))
-        return commit.write(DOCUMENTS, merged)
+    merged = materialize(merged)
+    store.replace(QUARANTINE, rejected_lines(identified, identified))
+    Collection(store).replace(with_minute(merged.drop("action")).hint("rebalance", MINUTE))
+    return merged
 
 
 def compare_collections(source: DataFrame, target: DataFrame) -> DataFrame:

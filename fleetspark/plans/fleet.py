@@ -10,6 +10,7 @@ from fleetspark.operators.devices import TYPED_TABLE, load_device_table, refused
 from fleetspark.operators.quality import check_ids
 from fleetspark.plans.inputs import Inputs
 from fleetspark.schemas import BODY
+from fleetspark.sources.catalog import mark_origin
 from fleetspark.sources.store import Store
 
 
@@ -106,7 +107,15 @@ def materialize_devices(
     *,
     name: str = TYPED_TABLE,
     strict: bool = False,
+    buckets: int | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Rebuild the typed device table, quarantining the documents that it refuses."""
-    return load_device_table(_devices(spark, data_dir), Store(spark, target), name, strict=strict)
+    """Rebuild the typed device table, quarantining the documents that it refuses.
+
+    It is bucketed and sorted by machine. With the data folder as the target, the map and SQL use it
+    from then on, also in other sessions.
+    """
+    store = Store(spark, target)
+    table = load_device_table(_devices(spark, data_dir), store, name, strict=strict, buckets=buckets)
+    mark_origin(spark, name, str(data_dir))
+    return table

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import throughput
 from fleetspark.operators.loader import Loader
+from fleetspark.plans.inputs import Inputs
 from fleetspark.sources.store import Store
-from fleetspark.sources.tables import read_files, read_table, table_location
-
-
-def _feed(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
-    return read_files(spark, source or table_location(data_dir, "sensor_feed"), "sensor_feed")
+from fleetspark.sources.tables import read_table
 
 
 def ingest_metrics(
@@ -22,8 +19,7 @@ def ingest_metrics(
     whole or not at all, and a retry stores no reading twice.
     """
     loader = Loader(Store(spark, target))
-    with loader.store.commit() as commit:
-        loader.append(_feed(spark, data_dir, source), commit)
+    loader.append(Inputs(spark, data_dir).feed(source))
     return loader.readings()
 
 
@@ -33,8 +29,7 @@ def ingest_statistics_log(
     """Load the feed tick by tick and log each tick's measured rates, continuing the log's total."""
     loader = Loader(Store(spark, target))
     loader.start_from(log=read_table(spark, data_dir, "load_statistics"))
-    with loader.store.commit() as commit:
-        loader.append_by_tick(_feed(spark, data_dir, source), commit)
+    loader.append_by_tick(Inputs(spark, data_dir).feed(source))
     added = loader.log().where(F.col("docs").isNotNull())
     return added.select("logged_at", "origin", "docs", "total")
 
@@ -43,12 +38,9 @@ def statistics_required_fields(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Write the valid log rows, quarantine the others, and list the fields that they lack."""
-    submitted = read_table(spark, data_dir, "load_statistics")
-    with Store(spark, target).commit(replace=True) as commit:
-        _, refused = commit.write_together(
-            accepted_log=throughput.valid_entries(submitted),
-            log_quarantine=throughput.invalid_entries(submitted),
-        )
+    submitted, store = read_table(spark, data_dir, "load_statistics"), Store(spark, target)
+    refused = store.replace("log_quarantine", throughput.invalid_entries(submitted))
+    store.replace("accepted_log", throughput.valid_entries(submitted))
     return refused.select("id", F.inline("missing_fields"))
 
 

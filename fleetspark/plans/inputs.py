@@ -5,11 +5,15 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.functions.clock import moment
 from fleetspark.models.base import Model
 from fleetspark.models.evaluation import labelled
 from fleetspark.models.registry import Registry
-from fleetspark.operators.devices import valid_devices
+from fleetspark.operators.devices import (
+    STORED_TABLE,
+    open_device_table,
+    valid_devices,
+    write_device_table,
+)
 from fleetspark.operators.layout import arrange_by_minute
 from fleetspark.operators.ranges import Ranges, load_ranges
 from fleetspark.operators.readings import current_readings, flatten
@@ -44,18 +48,18 @@ class Inputs:
         """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
-    def readings(
-        self, as_of: datetime | None = None, lookback: timedelta | None = None
-    ) -> DataFrame:
-        """The readings collection, with whatever is stored beside the documents.
-
-        With a lookback, what is known to be older may be left out, and is then not even listed.
-        """
+    def readings(self) -> DataFrame:
+        """The readings collection, with whatever is stored beside the documents."""
         if collection := stored_collection(self.spark, self.data_dir, "device_metrics"):
-            return collection.read(None if lookback is None else moment(as_of) - lookback)
+            return collection.read()
         location = table_location(self.data_dir, "device_metrics")
         return read_files(self.spark, location, "device_metrics")
 
+    def feed(self, source: str | None = None) -> DataFrame:
+        """The deliveries in the Parquet files at ``source``, by default the folder's own."""
+        location = source or table_location(self.data_dir, "sensor_feed")
+        return read_files(self.spark, location, "sensor_feed")
+
     def history(self) -> DataFrame:
         """The readings collection, for a job that parses all of it."""
         return spread(self.table("device_metrics"))
@@ -76,6 +80,17 @@ class Inputs:
         """The typed rows of the valid devices."""
         return valid_devices(self.devices())
 
+    def device_table(self, name: str | None = None, target: str | None = None) -> DataFrame:
+        """The keyed, typed devices: the catalog's table of that name, or else the folder's own.
+
+        The folder has one if it was the target of ``materialize_devices``. Otherwise one is written.
+        """
+        if name:
+            return self.spark.table(name)
+        if (own := Store(self.spark, str(self.data_dir))).last(STORED_TABLE) >= 0:
+            return open_device_table(own)
+        return write_device_table(self.devices(), Store(self.spark, target))
+
     def ranges(self) -> Ranges:
         """The sensors' normal ranges."""
         return load_ranges(self.table("sensor_ranges"))
@@ -95,7 +110,7 @@ class Inputs:
 
     def current(self, as_of: datetime | None, lookback: timedelta) -> DataFrame:
         """Each machine's newest recent readings."""
-        return current_readings(self.readings(as_of, lookback), as_of, lookback)
+        return current_readings(self.readings(), as_of, lookback)
 
     def scored_current(
         self, as_of: datetime | None, lookback: timedelta, model_name: str

@@ -12,9 +12,9 @@ from itertools import chain, product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.clock import TICK
+from fleetspark.functions.clock import TICK, instant
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert, predicted_class
-from fleetspark.models import evaluation, selection, unsupervised
+from fleetspark.models import early_warning, evaluation, selection, unsupervised
 from fleetspark.models.base import Model
 from fleetspark.models.training import (
     TRAINING_PARTITIONS,
@@ -27,9 +27,10 @@ from fleetspark.models.training import (
 from fleetspark.operators import reliability
 from fleetspark.operators.devices import locate
 from fleetspark.operators.layers import with_prediction
+from fleetspark.operators.ranges import drifting
 from fleetspark.operators.readings import flatten
 from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
-from fleetspark.schemas import FEATURES
+from fleetspark.schemas import FEATURES, VIEW_NAMES
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import small_table
 
@@ -224,14 +225,13 @@ def promote_failure_model(
     """Train a candidate and serve it if it beats the served model on the later inspections.
 
     The name ``served_as`` stands for ``first_model`` until a candidate wins. The decision goes to
-    the table ``releases`` in the same commit that moves the name, and both models keep their own
+    the table ``releases`` before one rename moves the name, and both models keep their own
     names. Returns each held-out case with its old, new and served failure probability.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
     models = inputs.models(store)
     if not models.is_saved(served_as):
-        with store.commit() as commit:
-            models.point(commit, served_as, first_model)
+        models.point(served_as, first_model)
     training, held_out = split_by_date(inputs.labelled_cases(), held_out_from)
     fit(training, partitions=partitions).save(store, candidate)
 
@@ -244,10 +244,9 @@ def promote_failure_model(
         [(models.stands_for(served_as), old_auc, candidate, new_auc, promoted)],
         "old_model string, old_auc double, new_model string, new_auc double, promoted boolean",
     )
-    with store.commit() as commit:
-        commit.write("releases", decision.withColumn("decided_at", F.current_timestamp()))
-        if promoted:
-            models.point(commit, served_as, candidate)
+    store.append("releases", decision.withColumn("decided_at", F.current_timestamp()))
+    if promoted:
+        models.point(served_as, candidate)
     return held_out.select(
         "case_id",
         "failure",
@@ -260,6 +259,42 @@ def promote_failure_model(
     )
 
 
+def train_early_warning_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    held_out_from: datetime = datetime(2021, 9, 1, 0, 22, tzinfo=UTC),
+    horizon: int = early_warning.HORIZON,
+    threshold: float = ALERT_THRESHOLD,
+    failure_model: str = PRODUCTION_MODEL,
+    model_name: str = "early_warning",
+    partitions: int = TRAINING_PARTITIONS,
+    target: str | None = None,
+) -> DataFrame:
+    """Learn from the feed which green machines turn red within ``horizon`` ticks, and test that.
+
+    The examples go to the table ``warning_examples``. Training ends a horizon before
+    ``held_out_from``, so that not even a label sees a held-out reading. Without any training
+    example, the warning is the failure probability itself. Returns the held-out examples.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
+    present, models = inputs.model(failure_model), inputs.models(store)
+    trending = [VIEW_NAMES[sensor] for sensor in drifting(inputs.ranges())]
+    scored = present.score(early_warning.closing_readings(inputs.feed()))
+    examples = early_warning.warning_examples(scored, trending, horizon, threshold)
+    cases = early_warning.as_cases(store.replace("warning_examples", examples))
+    training = cases.where(F.col("received_at") < instant(held_out_from - horizon * TICK))
+    held_out = cases.where(F.col("received_at") >= instant(held_out_from))
+    if training.isEmpty():
+        models.point(model_name, failure_model)
+    else:
+        fit(training, early_warning.warning_candidate(trending), partitions).save(store, model_name)
+    warning = models.load(model_name)
+    _report_quality(store, _areas(held_out, warning, present))
+    shown = "reading_no", "id_machine", "tick_start", "failure_probability", "turns_red"
+    return held_out.select(*shown, warning.probability().alias("warning_probability"))
+
+
 def time_to_failure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many days machines stay sound, counting those that have not failed yet."""
     spells = reliability.sound_spells(Inputs(spark, data_dir).labelled_cases())

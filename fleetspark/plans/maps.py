@@ -1,5 +1,6 @@
 """The failure map, and other views of the machines' present state."""
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,28 +30,41 @@ from fleetspark.sources.store import Store
 
 
 class FailureMap:
-    """A dashboard's map. The model and the typed device table are fetched once.
+    """A dashboard's map. The model is fetched once, and the plan is kept between refreshes.
 
-    Every refresh looks for the current readings anew, so nothing that it shows is cached.
+    No rows are kept: every refresh lists, reads and scores the current readings anew. If the
+    ``device_table`` is given by name, a refresh also follows it to its present location.
     """
 
     def __init__(
         self,
         inputs: Inputs,
-        device_table: DataFrame,
+        device_table: DataFrame | str,
         model_name: str = PRODUCTION_MODEL,
         threshold: float = ALERT_THRESHOLD,
     ):
-        self._inputs, self._devices, self._threshold = inputs, device_table, threshold
+        self._inputs, self._device_table, self._threshold = inputs, device_table, threshold
         self._model = inputs.model(model_name)
+        self._view, self._period, self._tables = f"failure_map_{uuid.uuid4().hex}", None, ()
+
+    def _devices(self) -> DataFrame:
+        table = self._device_table
+        return self._inputs.spark.table(table) if isinstance(table, str) else table
 
     def draw(self, readings: DataFrame) -> DataFrame:
         """Both layers for these flattened readings."""
-        return map_layers(self._model.score(locate(readings, self._devices)), self._threshold)
+        return map_layers(self._model.score(locate(readings, self._devices())), self._threshold)
 
     def refresh(self, as_of: datetime | None = None, lookback: timedelta = TICK) -> DataFrame:
         """Both layers at that moment, by default now."""
-        return self.draw(self._inputs.current(as_of, lookback))
+        spark, tables = self._inputs.spark, (self._inputs.readings(), self._devices())
+        unchanged = all(map(DataFrame.sameSemantics, tables, self._tables))
+        if unchanged and self._period == (as_of, lookback):
+            spark.catalog.refreshTable(self._view)
+        else:
+            self.draw(current_readings(tables[0], as_of, lookback)).createOrReplaceTempView(self._view)
+            self._period, self._tables = (as_of, lookback), tables
+        return spark.table(self._view)
 
 
 def device_metrics_view(
@@ -62,7 +76,7 @@ def device_metrics_view(
     name: str = CURRENT_VIEW,
 ) -> DataFrame:
     """Register and return the view of what each machine reads right now."""
-    collection = Inputs(spark, data_dir).readings(as_of, lookback)
+    collection = Inputs(spark, data_dir).readings()
     return register_current_view(collection, as_of, lookback, name)
 
 
@@ -79,15 +93,12 @@ def failure_map_on_write(
 ) -> DataFrame:
     """Draw both layers of the failure map, with locations from the typed device table.
 
-    The table is first written to the target, unless ``device_table`` names one in the catalog.
-    No table of the catalog is changed. A dashboard keeps a :class:`FailureMap` and refreshes it.
+    ``device_table`` names one in the catalog. Otherwise it is the data folder's own, or is first
+    written to the target. A dashboard keeps a :class:`FailureMap` and refreshes it.
     """
     inputs = Inputs(spark, data_dir)
-    if device_table is None:
-        devices = write_device_table(inputs.devices(), Store(spark, target))
-    else:
-        devices = spark.table(device_table)
-    view = register_current_view(inputs.readings(as_of, lookback), as_of, lookback)
+    devices = inputs.device_table(device_table, target)
+    view = register_current_view(inputs.readings(), as_of, lookback)
     return FailureMap(inputs, devices, model_name, threshold).draw(view)
 
 
@@ -158,8 +169,7 @@ def load_and_map(
     model = inputs.model(model_name)
     loader = Loader(store)
     loader.start_from(collection=inputs.readings())
-    with store.commit() as commit:
-        loader.append(inputs.table("sensor_feed"), commit)
+    loader.append(inputs.feed())
     devices = write_device_table(inputs.devices(), store)
     current = current_readings(loader.collection(), as_of, lookback)
     return map_layers(model.score(locate(current, devices)), threshold)

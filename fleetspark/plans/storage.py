@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import TICK, instant, micros_between, moment
+from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert
 from fleetspark.operators import layout, quality
+from fleetspark.operators.history import history_of
 from fleetspark.operators.loader import Loader
 from fleetspark.operators.readings import (
     READING_FIELDS,
@@ -17,12 +19,12 @@ from fleetspark.operators.readings import (
     recent,
     with_machine,
 )
-from fleetspark.plans.inputs import AFTER_FEED, REPORT_TIME, Inputs
-from fleetspark.schemas import MINUTE
+from fleetspark.plans.inputs import AFTER_FEED, PRODUCTION_MODEL, REPORT_TIME, Inputs
+from fleetspark.schemas import BODY, MINUTE
 from fleetspark.sources import files
-from fleetspark.sources.collection import Collection, write_documents
+from fleetspark.sources.collection import Collection
 from fleetspark.sources.store import Store
-from fleetspark.sources.tables import spread
+from fleetspark.sources.tables import small_table, spread, stored_collection
 
 
 def _rearrange(
@@ -36,8 +38,7 @@ def _rearrange(
     collection = Collection(Store(spark, target))
     if collection.exists() and files.full_name(spark, target) == files.full_name(spark, own):
         return collection.reorganize(arrange, only_new)
-    with collection.store.commit(replace=True) as commit:
-        return write_documents(commit, arrange(inputs.readings()))
+    return collection.replace(arrange(inputs.readings()))
 
 
 def partition_by_minute(
@@ -87,15 +88,13 @@ def reorganize_live_collection(
     The target starts as a copy of the stored readings. Running again stores no reading twice.
     """
     inputs, loader = Inputs(spark, data_dir), Loader(Store(spark, target))
-    feed, collection = inputs.table("sensor_feed"), Collection(loader.store)
+    feed, collection = inputs.feed(), Collection(loader.store)
     loader.start_from(collection=inputs.readings())
-    with loader.store.commit() as commit:
-        loader.append(feed.where(F.col("received_at") < instant(reorganize_at)), commit)
+    loader.append(feed.where(F.col("received_at") < instant(reorganize_at)))
     collection.reorganize(layout.arrange_by_recency)
-    with loader.store.commit() as commit:
-        loader.append(feed, commit)
+    loader.append(feed)
 
-    view = current_readings(collection.read(moment(as_of) - lookback), as_of, lookback)
+    view = current_readings(collection.read(), as_of, lookback)
     current = view.groupBy(layout.partition_end()).agg(F.count("*").alias("current_readings"))
     minutes = collection.read().groupBy(layout.partition_end())
     sizes = minutes.agg(
@@ -114,11 +113,44 @@ def recent_readings(
     lookback: timedelta = TICK,
 ) -> DataFrame:
     """Fetch the readings of the lookback. Of a partitioned collection, no other minute is read."""
-    fresh = recent(Inputs(spark, data_dir).readings(as_of, lookback), as_of, lookback)
+    fresh = recent(Inputs(spark, data_dir).readings(), as_of, lookback)
     age = micros_between("created_on", instant(as_of))
     return with_machine(fresh).select("id", "created_on", "id_machine", age.alias("age_us"))
 
 
+def machine_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    machines: list[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    as_of: datetime | None = REPORT_TIME,
+    lookback: timedelta = TICK,
+    threshold: float = ALERT_THRESHOLD,
+    model_name: str = PRODUCTION_MODEL,
+    floor: str = layout.PARTITION_FLOOR,
+    target: str | None = None,
+) -> DataFrame:
+    """Fetch the stored readings of some machines; by default, of those that are red on the map.
+
+    Only the minutes from ``start`` until before ``end`` are opened, and of those only the row groups
+    that have one of the machines. A data folder without a stored collection is first stored in the
+    target.
+    """
+    inputs = Inputs(spark, data_dir)
+    collection = stored_collection(spark, data_dir, "device_metrics")
+    collection = collection or Collection(Store(spark, target))
+    if not collection.exists():
+        collection.append(layout.arrange_by_minute(inputs.readings(), floor))
+    if machines is None:
+        scored = inputs.model(model_name).score(current_readings(collection.read(), as_of, lookback))
+        wanted = scored.where(is_alert(F.col("failure_probability"), threshold))
+    else:
+        wanted = small_table(spark, ([machine] for machine in machines), "id_machine string")
+    return history_of(collection.read(), wanted, start, end, floor)
+
+
 def expire_old_minutes(
     spark: SparkSession,
     data_dir: str,
@@ -131,7 +163,8 @@ def expire_old_minutes(
     """Archive the minutes that are past their retention, and describe both tiers.
 
     The live tier is the target's collection, which starts as a copy of the readings, unless
-    ``live_table`` names a minute-partitioned external table of the catalog.
+    ``live_table`` names a minute-partitioned external table of the catalog. A loader may go on
+    appending meanwhile.
     """
     store = Store(spark, target)
     collection = Collection(store)
@@ -178,10 +211,17 @@ def validate_metrics(spark: SparkSession, data_dir: str, *, target: str | None =
 def deduplicate_metrics(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Write the collection without the copies that retries stored, and list those copies."""
-    inputs = Inputs(spark, data_dir)
-    with Store(spark, target).commit(replace=True) as commit:
-        removed = commit.write("removed", quality.redundant_copies(inputs.history()))
-        kept = layout.with_minute(inputs.readings().join(removed, "id", "left_anti"))
-        write_documents(commit, kept.hint("rebalance", MINUTE))
-    return removed
+    """Write the collection without the copies that retries stored, and list those copies.
+
+    With ``<data_dir>/device_metrics`` as the target, that is a new layout: the loader may go on,
+    and the streams that follow it see nothing new.
+    """
+    store = Store(spark, target)
+
+    def clean(readings: DataFrame) -> DataFrame:
+        documents = spread(readings.select("id", "created_on", BODY))
+        removed = store.replace("removed", quality.redundant_copies(documents))
+        return layout.with_minute(readings.join(removed, "id", "left_anti")).hint("rebalance", MINUTE)
+
+    _rearrange(Inputs(spark, data_dir), store.root, clean)
+    return store.read("removed", "id string, id_machine string, sampleperiod timestamp, kept_id string")

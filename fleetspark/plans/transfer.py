@@ -1,19 +1,34 @@
 """Export, import and migration of collections."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.functions.clock import TICK, instant
 from fleetspark.functions.json_fields import TEXT, parse_object, with_fields
 from fleetspark.functions.json_text import DATE_WRAPPER, ID_WRAPPER, field_count, wrapped_string
+from fleetspark.functions.markers import ALERT_THRESHOLD, marker_style
 from fleetspark.operators import transfer
-from fleetspark.plans.inputs import REPORT_TIME
+from fleetspark.operators.cutover import Copy
+from fleetspark.operators.devices import (
+    STORED_TABLE,
+    locate,
+    open_device_table,
+    store_device_table,
+    write_device_table,
+)
+from fleetspark.operators.loader import Loader
+from fleetspark.operators.readings import with_machine
+from fleetspark.operators.register import sync_table
+from fleetspark.plans.inputs import AFTER_FEED, PRODUCTION_MODEL, REPORT_TIME, Inputs
 from fleetspark.schemas import BODY
 from fleetspark.session import side_by_side
+from fleetspark.sources.catalog import own_name
 from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import scratch_folder
-from fleetspark.sources.store import DOCUMENTS, Store
+from fleetspark.sources.store import Store
 from fleetspark.sources.tables import read_table, spread
 
 
@@ -73,8 +88,7 @@ def import_upsert_devices(
 ) -> DataFrame:
     """Merge a newer export into the target, which starts as a copy of the devices."""
     store = Store(spark, target)
-    if not store.last(DOCUMENTS):
-        store.replace(DOCUMENTS, read_table(spark, data_dir, "devices"))
+    Loader(store).start_from(collection=read_table(spark, data_dir, "devices"))
     merged = transfer.merge_export(_export_lines(spark, data_dir, export), store, as_of)
     shown = ("id_machine", "state", "city", "serviced")
     return with_fields(merged, dict.fromkeys(shown, TEXT)).select(
@@ -88,6 +102,38 @@ def reconcile_export(spark: SparkSession, data_dir: str, *, export: str | None =
     return transfer.field_differences(read_table(spark, data_dir, "devices"), newer)
 
 
+def sync_device_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    export: str | None = None,
+    name: str | None = None,
+    as_of: datetime | None = REPORT_TIME,
+    lookback: timedelta = TICK,
+    target: str | None = None,
+) -> DataFrame:
+    """Bring the typed device table to a newer export, and list what became of each machine.
+
+    ``name`` is the table's name in the catalog, by which SQL and the map go on reading it. If the
+    catalog has no such table, it starts as the target's, or else as the valid devices.
+    ``located_readings`` counts the machine's current readings that now find a location.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
+    name = name or own_name(spark, f"{store.root}/{STORED_TABLE}")
+    if not spark.catalog.tableExists(name):
+        if store.last(STORED_TABLE) < 0:
+            store_device_table(inputs.valid_devices(), store)
+        open_device_table(store, name)
+    changes = sync_table(_export_lines(spark, data_dir, export), store, name)
+    located = locate(inputs.current(as_of, lookback), spark.table(name))
+    counts = located.groupBy("id_machine").agg(F.count("lon").alias("located_readings"))
+    return (
+        changes.join(spark.table(name), "id_machine", "left")
+        .join(counts, "id_machine", "left")
+        .fillna(0, ["located_readings"])
+    )
+
+
 def migrate_collections(
     spark: SparkSession,
     data_dir: str,
@@ -115,3 +161,69 @@ def migrate_collections(
 
     devices, readings = side_by_side(spark, migrate, ["devices", "device_metrics"])
     return devices.union(readings)
+
+
+def _readings_by_fate(copy: Copy) -> DataFrame:
+    """How many readings of each machine were ``moved``, ``rejected``, or ``loaded`` afterwards."""
+    fates = {"old": copy.old.read(), "rejected": copy.rejected(), "loaded": copy.loaded_since()}
+    old, rejected, loaded = (
+        with_machine(rows).select("id_machine", F.lit(fate).alias("fate"))
+        for fate, rows in fates.items()
+    )
+    counts = (F.count_if(F.col("fate") == fate).alias(fate) for fate in fates)
+    moved = (F.col("old") - F.col("rejected")).alias("moved")
+    totals = old.union(rejected).union(loaded).groupBy("id_machine").agg(*counts)
+    return totals.select("id_machine", moved, "rejected", "loaded")
+
+
+def cut_over_to_new_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    old: str | None = None,
+    transfer_folder: str | None = None,
+    target: str | None = None,
+    switch_at: datetime = datetime(2021, 9, 1, 0, 20, tzinfo=UTC),
+    copy_for: timedelta = timedelta(minutes=5),
+    as_of: datetime | None = AFTER_FEED,
+    lookback: timedelta = TICK,
+    threshold: float = ALERT_THRESHOLD,
+    model_name: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Move the running system from the ``old`` store to the target, and draw the map there.
+
+    The old store starts as a copy of the data folder's collections. They are copied while the
+    loader stores the last ``copy_for`` of the feed before ``switch_at``. Then only that rest is
+    copied, the stores are compared, and the loader goes on in the target. Each machine's row tells
+    what became of its readings, and how it now shows on the map. Running again changes nothing.
+    """
+    inputs = Inputs(spark, data_dir)
+    feed, model = inputs.feed(source), inputs.model(model_name)
+    roots = [Store(spark, root).root for root in (old, transfer_folder, target)]
+    names = ["devices", "device_metrics"]
+    devices, readings = copies = [
+        Copy(name, *(Store(spark, f"{root}/{name}") for root in roots)) for name in names
+    ]
+    arrival, loader = F.col("received_at"), Loader(readings.old.store)
+    if not readings.is_verified():
+        for name, copy in zip(names, copies, strict=True):
+            if not copy.old.exists():
+                Loader(copy.old.store).start_from(collection=inputs.table(name))
+        loader.append(feed.where(arrival < instant(switch_at - copy_for)))
+        rest = partial(loader.append, feed.where(arrival < instant(switch_at)))
+        side_by_side(spark, lambda work: work(), [readings.catch_up, devices.catch_up, rest])
+        readings.catch_up()
+        for copy in copies:
+            copy.verify()
+    Loader(readings.new.store).append(feed.where(arrival >= instant(switch_at)))
+
+    moved = Inputs(spark, roots[2])
+    riskiest = F.max("failure_probability")
+    styles = (
+        model.score(moved.current(as_of, lookback))
+        .groupBy("id_machine")
+        .agg(marker_style(riskiest, threshold).alias("style"))
+    )
+    device_table = write_device_table(moved.devices(), Store(spark, moved.data_dir))
+    return locate(_readings_by_fate(readings).join(styles, "id_machine", "left"), device_table)

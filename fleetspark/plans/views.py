@@ -13,11 +13,12 @@ from fleetspark.operators.feed import first_deliveries
 from fleetspark.operators.readings import CURRENT_VIEW, flatten
 from fleetspark.plans.inputs import REPORT_TIME, Inputs
 from fleetspark.schemas import FEATURES
+from fleetspark.sources.catalog import may_describe
 from fleetspark.sources.tables import table_names
 
 FAILURE_MAP_STATEMENT = """
 WITH scored AS (
-  SELECT id_machine AS id, lon, lat, failure_forest(struct(*)) AS probability
+  SELECT id_machine AS id, lon, lat, once(failure_forest(struct(*))) AS probability
   FROM device_metrics_view LEFT JOIN devices_relational USING (id_machine)
 ), judged AS (
   SELECT id, lon, lat, predicted_class(probability) = 1 AND confidence(probability) >= 0.8 AS red,
@@ -32,8 +33,13 @@ SELECT id, lon, lat, concat('Device ', id, ' (confidence:', lpad(string(percent)
 FROM judged
 """
 
-# Functions of a failure probability p.
-_FUNCTIONS = {"predicted_class": "int(p > 0.5)", "confidence": "greatest(p, 1 - p)"}
+# Functions of a failure probability p. Catalyst copies a named result into each of its readers,
+# unless it takes it for nondeterministic: then it is computed once, and its exchange is reused.
+_FUNCTIONS = {
+    "predicted_class": "int(p > 0.5)",
+    "confidence": "greatest(p, 1 - p)",
+    "once": "if(spark_partition_id() >= 0, p, NULL)",
+}
 
 _DEVICE_FIELDS = dict.fromkeys((*MAX_LENGTHS, "installed"), TEXT) | {
     "serviced": TIME,
@@ -46,7 +52,7 @@ def _views(inputs: Inputs, as_of: datetime | None, lookback: timedelta) -> dict[
     views = {name: inputs.table(name) for name in present}
     if "devices" in present:
         views["device_fields"] = with_fields(inputs.devices(), _DEVICE_FIELDS)
-        views["valid_devices"] = views[TYPED_TABLE] = inputs.valid_devices()
+        views["valid_devices"] = inputs.valid_devices()
     if "device_metrics" in present:
         views["readings"] = flatten(inputs.history())
         views[CURRENT_VIEW] = inputs.current(as_of, lookback).select("id_machine", *FEATURES)
@@ -88,15 +94,24 @@ def named_subquery(
     statement: str = FAILURE_MAP_STATEMENT,
     as_of: datetime | None = REPORT_TIME,
     lookback: timedelta = TICK,
+    device_table: str | None = None,
 ) -> DataFrame:
     """Run a Spark SQL statement over the tables and models; by default, draw the failure map.
 
-    It can read the data folder's tables and the typed views ``device_fields``, ``valid_devices``
-    (also as ``devices_relational``), ``readings``, ``device_metrics_view`` and
-    ``first_deliveries``. ``<model>(struct(*))`` is a row's failure probability under a given or
-    trained model. The session's own tables and views stay as they are.
+    It can read the data folder's tables and the typed views ``device_fields``, ``valid_devices``,
+    ``readings``, ``device_metrics_view`` and ``first_deliveries``. ``devices_relational`` is the
+    stored typed table: the catalog's ``device_table``, the catalog's table of that very name unless
+    it was made from another folder, or else the one that the map would use.
+
+    ``<model>(struct(*))`` is a row's failure probability under a given or trained model. A named
+    result with ``once(<probability>)`` in it is scored once, however often it is read. The
+    session's own tables and views stay as they are.
     """
     inputs = Inputs(spark, data_dir)
     register_functions(inputs)
-    with _named(spark, _views(inputs, as_of, lookback)):
+    views = _views(inputs, as_of, lookback)
+    is_served = not device_table and may_describe(spark, TYPED_TABLE, str(data_dir))
+    if TYPED_TABLE in statement.lower() and not is_served:
+        views[TYPED_TABLE] = inputs.device_table(device_table)
+    with _named(spark, views):
         return spark.sql(statement)

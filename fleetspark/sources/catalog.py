@@ -1,10 +1,54 @@
-"""Names for written folders, so that SQL can query them.
+"""Catalog tables over written folders, so that Spark knows their partitions and buckets.
 
 Only external tables are touched. Dropping one, or a partition of one, changes the catalog and
-leaves every file in place.
+leaves every file in place. The library's own tables are in the database ``fleetspark``. A session
+declares them from the folders when it needs them, so the catalog need not outlive it.
 """
 
+import hashlib
+import re
+from collections.abc import Sequence
+from threading import RLock
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fleetspark.session import using_settings
+from fleetspark.sources import files
+from fleetspark.sources.parquet import PARQUET_OPTIONS
+from fleetspark.sources.store import BATCH, Store
+
+DATABASE = "fleetspark"
+
+_MADE_FROM = "Made from "
+# With more new batches than this, Spark's own parallel search for partitions is quicker.
+_BATCHES_ONE_BY_ONE = 32
+_PARTITIONS_IN_ONE_STEP = {"spark.sql.addPartitionInBatch.size": str(2**31 - 1)}
+
+# What each application has told its catalog so far. Streams and jobs beside them share it.
+_declared: dict[tuple[str, str], object] = {}
+_lock = RLock()
+
+
+class Buckets(NamedTuple):
+    """A table's rows lie in ``count`` files by the hash of their ``key``, each sorted by it."""
+
+    key: str
+    count: int
+
+    def __str__(self) -> str:
+        return f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS"
+
+
+def own_name(spark: SparkSession, folder: str) -> str:
+    """The name that stands for a folder in the library's database."""
+    with _lock:
+        if (key := (spark.sparkContext.applicationId, DATABASE)) not in _declared:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+            _declared[key] = True
+    digest = hashlib.sha256(files.full_name(spark, folder).encode()).hexdigest()
+    return f"{DATABASE}.{re.sub('[^a-z0-9]', '_', folder.rpartition('/')[2])}_{digest[:16]}"
 
 
 def require_external(spark: SparkSession, name: str) -> None:
@@ -14,18 +58,124 @@ def require_external(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name} must be an external table, but it is {kind.lower()}")
 
 
+def details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about a table, such as its ``Location``; nothing if there is none."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    rows = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return {row.col_name: row.data_type for row in rows}
+
+
+def mark_origin(spark: SparkSession, name: str, folder: str) -> None:
+    """Say in a table's comment from which data folder it was made."""
+    comment = {"name": name, "text": _MADE_FROM + files.full_name(spark, folder)}
+    spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS :text", comment)
+
+
+def may_describe(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether there is such a table, and it is not marked as made from another data folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    comment = spark.catalog.getTable(name).description or ""
+    return not comment.startswith(_MADE_FROM) or comment == _MADE_FROM + files.full_name(spark, folder)
+
+
+def _create(spark: SparkSession, name: str, folder: str, schema: str, layout: object) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) "
+        f"USING parquet {layout or ''} LOCATION :folder",
+        {"name": name, "folder": files.full_name(spark, folder)},
+    )
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    require_external(spark, name)
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+
+
 def replace_table(
     spark: SparkSession, name: str, folder: str, schema: str, partition_by: str | None = None
 ) -> DataFrame:
     """Make ``name`` a table of fixed schema over a Parquet folder, and return it."""
     if spark.catalog.tableExists(name):
-        require_external(spark, name)
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema}) USING parquet {layout} LOCATION :folder",
-        {"name": name, "folder": folder},
-    )
+        _drop(spark, name)
+    _create(spark, name, folder, schema, partition_by and f"PARTITIONED BY ({partition_by})")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+def save_bucketed(rows: DataFrame, folder: str, buckets: Buckets) -> None:
+    """Write rows to a new folder, one sorted file for each bucket."""
+    spark, name = rows.sparkSession, own_name(rows.sparkSession, folder)
+    writer = rows.repartition(buckets.count, buckets.key).write.options(**PARQUET_OPTIONS)
+    writer = writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key)
+    writer.saveAsTable(name, "parquet", path=files.full_name(spark, folder))
+    _drop(spark, name)
+
+
+def serve_bucketed(
+    spark: SparkSession, name: str, folder: str, schema: str, buckets: Buckets
+) -> DataFrame:
+    """Let ``name`` stand for a bucketed folder, and return the table.
+
+    A table of the same shape only gets the new location, so its name never stops working.
+    """
+    shape = {"Num Buckets": str(buckets.count), "Bucket Columns": f"[`{buckets.key}`]"}
+    if known := details(spark, name):
+        require_external(spark, name)
+        if shape.items() <= known.items() and spark.table(name).schema == StructType.fromDDL(schema):
+            location = {"name": name, "folder": files.full_name(spark, folder)}
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", location)
+        else:
+            _drop(spark, name)
+    _create(spark, name, folder, schema, buckets)
+    return spark.table(name)
+
+
+def _add_partitions(store: Store, table: str, name: str, numbers: list[int], depth: int) -> None:
+    folders = (f"{BATCH}={number}" for number in numbers)
+    found = files.partitions(store.spark, f"{store.root}/{table}", folders, depth)
+    if listed := " ".join(f"PARTITION ({path.replace('/', ', ')})" for path in found):
+        with using_settings(store.spark, _PARTITIONS_IN_ONE_STEP):
+            store.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
+
+
+def batch_table(store: Store, table: str, schema: str, partition_by: Sequence[str]) -> str:
+    """The name of a catalog table over a store's batches, with all that are published by now.
+
+    It is partitioned by ``batch`` and then by the given whole-number columns of the schema. Spark
+    prunes those partitions in the catalog, so a query lists only the folders that it reads.
+    """
+    spark, folder = store.spark, f"{store.root}/{table}"
+    name = own_name(spark, folder)
+
+    def content(number: int) -> list[str]:
+        if number < 0:
+            return []
+        return files.partitions(spark, folder, [f"{BATCH}={number}"], len(partition_by))
+
+    with _lock:
+        key, numbers = (spark.sparkContext.applicationId, name), store.numbers(table, BATCH)
+        known, seen = _declared.get(key, (-1, None))
+        new = [number for number in numbers if number > known]
+        if seen is None:
+            layout = f"PARTITIONED BY ({', '.join([BATCH, *partition_by])})"
+            _create(spark, name, folder, f"{schema}, {BATCH} bigint", layout)
+        if len(new) > _BATCHES_ONE_BY_ONE or (seen and seen != content(known)):
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        else:
+            _add_partitions(store, table, name, new, len(partition_by))
+        newest = max(numbers, default=-1)
+        _declared[key] = newest, content(newest)
+    return name
+
+
+def swap_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let a view of the library's database stand for a query, in one step."""
+    with _lock:
+        key = spark.sparkContext.applicationId, name
+        if _declared.get(key) != query:
+            change = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
+            spark.sql(f"{change} {name} AS {query}")
+            _declared[key] = query

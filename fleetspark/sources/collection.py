@@ -1,103 +1,277 @@
-"""A collection of documents in a store, partitioned by minute of arrival.
+"""A collection of documents: catalog tables partitioned by minute of arrival, behind one view.
 
-The loader appends to it, the layout jobs rearrange it, and retention moves its old minutes to an
-archive. Each commit notes the range of its arrival times and reading numbers, so a look at recent
-documents, or for a redelivery, opens only the few commits that matter.
+Each kind of job adds whole folders to a table of its own and changes nothing else, so the loader,
+a layout job, expiry and any number of readers can run side by side:
+
+* ``documents`` has the batches as they arrived. Streams follow this folder.
+* ``layouts`` has the same rows rewritten: compacted, ordered or cleaned.
+* ``archive`` has the minutes that have expired.
+
+The view joins the current layout to the batches that came after it, and hides what is archived. A
+new layout goes live by swapping that view.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetspark.functions.clock import ONE_MINUTE, epoch_micros, micros
-from fleetspark.schemas import MINUTE, PARTITIONED_COLLECTION
-from fleetspark.sources.commit_log import HIGHEST, LOWEST, parse_range, range_note
-from fleetspark.sources.store import DOCUMENTS, Commit, Store
+from fleetspark.functions.json_fields import TEXT, with_fields
+from fleetspark.schemas import BODY, COLLECTION, MINUTE
+from fleetspark.sources import catalog, files
+from fleetspark.sources.parquet import read_parquet, save_parquet, searchable_by
+from fleetspark.sources.store import BATCH, Store
+
+DOCUMENTS, LAYOUTS, ARCHIVE = "documents", "layouts", "archive"
+
+# What a file holds. Only loaded documents have a reading number.
+STORED = f"{COLLECTION}, reading_no bigint, id_machine string"
+
+_PARTITIONED = f"{STORED}, {MINUTE} bigint"
+_COLUMNS = ("id", "created_on", BODY, "reading_no", "id_machine", MINUTE)
+# A batch's rows for other tables travel in this hidden folder, so that one rename covers them.
+_ATTACHED = "_attached"
+
+_view_lock = Lock()
+
+
+def _complete(documents: DataFrame) -> DataFrame:
+    if "id_machine" not in documents.columns:
+        documents = with_fields(documents, {"id_machine": TEXT})
+    if "reading_no" not in documents.columns:
+        documents = documents.withColumn("reading_no", F.lit(None).cast("bigint"))
+    return documents
+
+
+def _save(documents: DataFrame, folder: str) -> None:
+    save_parquet(documents, folder, [MINUTE], searchable_by("id_machine"))
 
-ARCHIVE = "archive"
 
+@dataclass(frozen=True)
+class StagedBatch:
+    """Documents that are written to ``folder`` but not visible yet, with their number and size."""
 
-def note_documents(
-    commit: Commit, documents: DataFrame, write: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Let ``write`` write the documents, and note in the commit what passed by."""
-    number = F.col("reading_no") if "reading_no" in documents.columns else F.lit(None).cast("long")
-    values = {"created_on": F.unix_micros("created_on"), "reading_no": number}
-    ends = (F.array(F.min(value), F.max(value)).alias(name) for name, value in values.items())
-    seen = Observation()
-    written = write(documents.observe(seen, *ends))
-    commit.notes.update({name: range_note(*seen.get[name]) for name in values})
-    if "id_machine" in documents.columns:
-        commit.notes["machine"] = "stored"
-    return written
+    number: int
+    root: str
+    folder: str
+    docs: int
+    body_bytes: int
 
+    def attach(self, table: str, rows: DataFrame) -> None:
+        """Have rows appended to another table of the store if, and only if, this is published."""
+        save_parquet(rows, f"{self.root}/{_ATTACHED}/{table}")
 
-def write_documents(commit: Commit, documents: DataFrame, table: str = DOCUMENTS) -> DataFrame:
-    """Write documents that have their partition column, and return them, read back."""
-    return note_documents(commit, documents, lambda rows: commit.write(table, rows, [MINUTE]))
+
+@dataclass(frozen=True)
+class _Extent:
+    """The last folder of each table, with the notes of the last layout and the last expiry.
+
+    Layouts from ``base`` on hold the batches up to ``through``. An expiry has archived the minutes
+    ``before`` a bound, of the batches up to its own ``through``, when ``layout`` was the last one.
+    """
+
+    batch: int
+    layout: int
+    archive: int
+    laid_out: dict
+    expired: dict
 
 
 class Collection:
     """The documents of a store."""
 
     def __init__(self, store: Store):
-        self.store = store
+        self.store, self._spark = store, store.spark
+
+    @property
+    def arrivals(self) -> str:
+        """The append-only folder in which every stored batch appears once, and whole."""
+        return f"{self.store.root}/{DOCUMENTS}"
+
+    def last_batch(self) -> int:
+        """The number of the newest batch, or -1."""
+        return self.store.last(DOCUMENTS, BATCH)
 
     def exists(self) -> bool:
         """Whether any job has written the collection."""
-        return self.store.last(DOCUMENTS) is not None
-
-    def _read(self, commits: Sequence[Commit], expiry: Commit | None) -> DataFrame:
-        schema = f"{PARTITIONED_COLLECTION}, reading_no bigint"
-        if all("machine" in commit.notes for commit in commits):
-            schema += ", id_machine string"
-        if expiry is None:
-            return self.store.read(DOCUMENTS, schema, commits)
-        earlier = [commit for commit in commits if commit.place < expiry.number]
-        retained = self.store.read(DOCUMENTS, schema, earlier)
-        later = self.store.read(DOCUMENTS, schema, commits[len(earlier) :])
-        return retained.where(F.col(MINUTE) >= _first_retained(expiry)).union(later)
-
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The live documents with ``reading_no``, and with ``id_machine`` if all have it stored.
-
-        With ``since``, commits that hold only older documents are left out.
-        """
-        ranges = {"created_on": (epoch_micros(since), HIGHEST)} if since else {}
-        commits = self.store.commits(DOCUMENTS, **ranges)
-        return self._read(commits, self.store.last(ARCHIVE, **ranges))
+        return self.last_batch() >= 0
+
+    def note(self) -> dict:
+        """What the batches have noted so far; of each name, the newest value."""
+        return self.store.note(DOCUMENTS, BATCH, self.last_batch())
+
+    def _batches(self) -> str:
+        schema = f"{_PARTITIONED}, last_reading bigint"
+        return catalog.batch_table(self.store, DOCUMENTS, schema, ["last_reading", MINUTE])
+
+    def _extent(self) -> _Extent:
+        # In this order, no note speaks of a folder that a later listing lacks.
+        archive, layout, batch = (self.store.last(t, BATCH) for t in (ARCHIVE, LAYOUTS, DOCUMENTS))
+        notes = self.store.note(LAYOUTS, BATCH, layout), self.store.note(ARCHIVE, BATCH, archive)
+        return _Extent(batch, layout, archive, *notes)
+
+    def _query(self, extent: _Extent) -> str:
+        """SQL for the live documents, each with the batch that it was ``loaded_in``."""
+        columns, expired = ", ".join(_COLUMNS), extent.expired
+
+        def retained(column: str, bound: str) -> str:
+            if not expired:
+                return "true"
+            return f"({MINUTE} >= {expired['before']} OR {column} > {expired[bound]})"
+
+        query = (
+            f"SELECT {columns}, batch AS loaded_in FROM {self._batches()} "
+            f"WHERE batch > {extent.laid_out.get('through', -1)} AND {retained('batch', 'through')}"
+        )
+        if not extent.laid_out:
+            return query
+        schema = f"{_PARTITIONED}, loaded_in bigint"
+        return (
+            f"{query} UNION ALL SELECT {columns}, loaded_in "
+            f"FROM {catalog.batch_table(self.store, LAYOUTS, schema, [MINUTE])} "
+            f"WHERE batch BETWEEN {extent.laid_out['base']} AND {extent.layout} "
+            f"AND {retained('batch', 'layout')} AND {retained('loaded_in', 'through')}"
+        )
+
+    def view(self) -> str:
+        """Bring the catalog up to date with the folders, and return the name of the live view."""
+        name = catalog.own_name(self._spark, f"{self.store.root}/live")
+        with _view_lock:
+            query = f"SELECT {', '.join(_COLUMNS)} FROM ({self._query(self._extent())})"
+            catalog.swap_view(self._spark, name, query)
+        return name
+
+    def read(self) -> DataFrame:
+        """The live documents, with ``reading_no``, ``id_machine`` and their minute."""
+        return self._spark.table(self.view())
+
+    def register(self, name: str) -> None:
+        """Let SQL read the live documents by a name of its own, through all later layouts."""
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {self.view()}")
+
+    def batches(self) -> DataFrame:
+        """The documents as they arrived, expired ones too, with the number of their ``batch``."""
+        return self._spark.table(self._batches())
+
+    def reading_numbers(self, low: int, high: int) -> DataFrame:
+        """The stored ``reading_no`` of a range. Batches that end below it are pruned."""
+        batches = self.batches().where(F.col("last_reading") >= low)
+        return batches.where(F.col("reading_no").between(low, high)).select("reading_no")
 
     def archived(self) -> DataFrame:
         """The documents that have expired."""
-        return self.store.read(ARCHIVE, f"{PARTITIONED_COLLECTION}, reading_no bigint")
+        name = catalog.batch_table(self.store, ARCHIVE, _PARTITIONED, [MINUTE])
+        return self._spark.table(name).where("batch >= 0").select(*_COLUMNS)
+
+    def deliver_attachments(self) -> None:
+        """Hand the newest batch's attached rows to their tables, if a stop has left any."""
+        attached = f"{self.store.folder(DOCUMENTS, BATCH, self.last_batch())}/{_ATTACHED}"
+        for table in files.list_names(self._spark, attached):
+            folder = self.store.folder(table, BATCH, self.store.last(table, BATCH) + 1)
+            files.put_in_place(self._spark, f"{attached}/{table}", folder)
+
+    def stage(self, documents: DataFrame) -> StagedBatch:
+        """Write documents, which have their partition column, as the next batch to publish."""
+        self.deliver_attachments()
+        number, root, seen = self.last_batch() + 1, self.store.staging_folder(), Observation()
+        measures = F.count("*"), F.sum(F.octet_length(BODY)), F.max("reading_no")
+        observed = _complete(documents).observe(seen, F.array(*measures).alias("measures"))
+        _save(observed, f"{root}/rows")
+        docs, body_bytes, last_reading = (value or 0 for value in seen.get["measures"])
+        folder = f"{root}/last_reading={last_reading}"
+        files.put_in_place(self._spark, f"{root}/rows", folder)
+        return StagedBatch(number, root, folder, docs, body_bytes)
+
+    def _announce(self) -> None:
+        """Show a change to those who read the view by name."""
+        if self._spark.catalog.tableExists(catalog.own_name(self._spark, f"{self.store.root}/live")):
+            self.view()
+
+    def publish(self, batch: StagedBatch, **note: object) -> str:
+        """Make a staged batch visible, and return its folder. It fails if another came first."""
+        folder = self.store.publish(batch.root, DOCUMENTS, BATCH, batch.number, **self.note() | note)
+        self.deliver_attachments()
+        self._announce()
+        return folder
+
+    def append(self, documents: DataFrame) -> DataFrame:
+        """Add documents, which have their partition column, and return them, read back."""
+        return read_parquet(self._spark, self.publish(self.stage(documents)), _PARTITIONED)
+
+    def _as_of(self, extent: _Extent) -> DataFrame:
+        return self._spark.sql(self._query(extent)).where(F.col("loaded_in") <= extent.batch)
+
+    def loaded_between(self, first: int, last: int) -> DataFrame:
+        """The live documents that came with the batches of these numbers, both included."""
+        live = self._as_of(self._extent())
+        return live.where(F.col("loaded_in").between(first, last)).drop("loaded_in")
 
     def reorganize(
         self, arrange: Callable[[DataFrame], DataFrame], only_new: bool = False
     ) -> DataFrame:
-        """Merge the commits into one, laid out by ``arrange``, and return its documents.
+        """Rewrite the live documents as ``arrange`` lays them out, and return them, read back.
 
-        With ``only_new``, earlier reorganizations are left alone. The loader and readers can go on
-        meanwhile: they see the old layout until the new one is complete.
+        With ``only_new``, just the batches since the last layout are rewritten. Readers see the old
+        layout until the new one is complete, and batches that arrive meanwhile stay as they are.
         """
-        with self.store.rewrite(DOCUMENTS, only_new) as (old, commit):
-            return write_documents(commit, arrange(self._read(old, self.store.last(ARCHIVE))))
+        extent, staged = self._extent(), self.store.staging_folder()
+        rows, number = self._as_of(extent), extent.layout + 1
+        note = {"base": number, "through": extent.batch}
+        if only_new and extent.laid_out:
+            rows = rows.where(F.col("loaded_in") > extent.laid_out["through"])
+            note["base"] = extent.laid_out["base"]
+        _save(arrange(rows), staged)
+        folder = self.store.publish(staged, LAYOUTS, BATCH, number, **note)
+        self._announce()
+        return read_parquet(self._spark, folder, _PARTITIONED)
+
+    def replace(self, documents: DataFrame) -> DataFrame:
+        """Make these the live documents, and return them, read back.
+
+        Only in an empty collection do they count as arrivals, which streams would take for new.
+        """
+        if not self.exists():
+            return self.append(documents)
+        # An empty batch gives them a number that no earlier expiry covers.
+        empty = self.stage(documents.limit(0))
+        self.publish(empty)
+        numbered = _complete(documents).withColumn("loaded_in", F.lit(empty.number).cast("bigint"))
+        return self.reorganize(
+            lambda live: numbered.unionByName(live.where(F.col("loaded_in") > empty.number))
+        )
 
     def expire(self, cutoff: datetime) -> None:
         """Move the partitions that end at or before the cutoff to the archive.
 
-        One commit adds the rows to the archive and notes the bound that hides them from every
-        later read of the live documents, so a row is never in both places or in neither. Retained
-        files are not touched. An earlier cutoff than before brings nothing back.
+        The rename that adds them to the archive also takes them out of the view, so a row is never
+        in both places or in neither. No other file is touched. A straggler for an expired minute
+        stays live until the next run, and an earlier cutoff than before brings nothing back.
         """
-        with self.store.commit() as commit:
-            bound = epoch_micros(cutoff) // micros(ONE_MINUTE)
-            if earlier := self.store.last(ARCHIVE):
-                bound = max(bound, _first_retained(earlier))
-            write_documents(commit, self.read().where(F.col(MINUTE) < bound), ARCHIVE)
-            commit.notes["created_on"] = range_note(LOWEST, bound * micros(ONE_MINUTE) - 1)
+        extent, staged = self._extent(), self.store.staging_folder()
+        bound = epoch_micros(cutoff) // micros(ONE_MINUTE)
+        bound = max(bound, extent.expired.get("before", bound))
+        _save(self._as_of(extent).where(F.col(MINUTE) < bound).drop("loaded_in"), staged)
+        note = {"before": bound, "through": extent.batch, "layout": extent.layout}
+        self.store.publish(staged, ARCHIVE, BATCH, extent.archive + 1, **note)
+        self._announce()
 
+    def dead_folders(self) -> Iterator[str]:
+        """The partitions that the view no longer reads, being rewritten or archived.
 
-def _first_retained(expiry: Commit) -> int:
-    return (parse_range(expiry.notes["created_on"])[1] + 1) // micros(ONE_MINUTE)
+        Keep those of ``documents`` until streams have passed them and redeliveries have ceased.
+        """
+        extent = self._extent()
+        for table, depth, first_live, covered in (
+            (DOCUMENTS, 2, extent.laid_out.get("through", -1) + 1, extent.expired.get("through", -1)),
+            (LAYOUTS, 1, extent.laid_out.get("base", 0), extent.expired.get("layout", -1)),
+        ):
+            folder = f"{self.store.root}/{table}"
+            for number in self.store.numbers(table, BATCH):
+                for path in files.partitions(self._spark, folder, [f"{BATCH}={number}"], depth):
+                    minute = int(path.rpartition("=")[2])
+                    if number < first_live or (number <= covered and minute < extent.expired["before"]):
+                        yield f"{folder}/{path}"

@@ -1,5 +1,6 @@
 """File system calls, through Hadoop so that they reach every path Spark can read."""
 
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{file_system.makeQualified(path)}/")[1:])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file and not a folder."""
     file_system, path = _resolve(spark, location)
@@ -33,12 +40,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def create_empty(spark: SparkSession, location: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
-    file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
-
-
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Give a small file this content."""
     file_system, path = _resolve(spark, location)
@@ -59,21 +60,16 @@ def full_name(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def parquet_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The bytes of each Parquet file beneath a folder, in the order of their locations."""
-    file_system, path = _resolve(spark, folder)
-    sizes = {}
-    for status in file_system.listStatus(path):
-        location = status.getPath().toString()
-        if status.isDirectory():
-            sizes |= parquet_sizes(spark, location)
-        elif location.endswith(".parquet"):
-            sizes[location] = status.getLen()
-    return dict(sorted(sizes.items()))
+def partitions(spark: SparkSession, folder: str, paths: Iterable[str], depth: int) -> list[str]:
+    """The ``column=value`` folders that lie ``depth`` levels beneath some paths within a folder."""
+    for _ in range(depth):
+        listed = ((path, name) for path in paths for name in list_names(spark, f"{folder}/{path}"))
+        paths = [f"{path}/{name}" for path, name in listed if "=" in name]
+    return list(paths)
 
 
 def put_in_place(spark: SparkSession, staged: str, location: str) -> None:
-    """Give a file or folder that this job has staged its final name, which must be free."""
+    """Give a file or folder that was staged its final name, which must be free."""
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path.getParent())
     if file_system.exists(path) or not file_system.rename(_resolve(spark, staged)[1], path):

@@ -1,8 +1,9 @@
 """How this library writes Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetspark.session import SKIPPABLE_TIMESTAMPS, using_settings
 
@@ -12,12 +13,39 @@ from fleetspark.session import SKIPPABLE_TIMESTAMPS, using_settings
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "65536"}
 
 
-def write_parquet(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), append: bool = False
-) -> DataFrame:
-    """Write rows to a new folder, or add them to one, and return the folder's rows."""
-    spark = rows.sparkSession
-    writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
-    with using_settings(spark, SKIPPABLE_TIMESTAMPS):
-        writer.parquet(folder, mode="append" if append else "error")
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+def searchable_by(column: str) -> dict[str, str]:
+    """Options that give each row group a Bloom filter of a column, sized by its distinct values.
+
+    Parquet would leave the filter out beside a dictionary, which takes far longer to search.
+    """
+    return {
+        f"parquet.enable.dictionary#{column}": "false",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "7",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(128 * 1024),
+    }
+
+
+def save_parquet(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write rows to a new folder."""
+    writer = rows.write.options(**PARQUET_OPTIONS, **(options or {})).partitionBy(*partition_by)
+    with using_settings(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
+        writer.parquet(folder)
+
+
+def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """These columns of a folder, in this order, whether they partition it or not."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(columns).parquet(folder).select(*columns.names)
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows to a new folder, and return them, read back."""
+    save_parquet(rows, folder, partition_by)
+    return read_parquet(rows.sparkSession, folder, rows.schema)

@@ -1,94 +1,36 @@
 """Output folders whose writes appear whole or not at all.
 
-Every write goes to a new folder, ``<root>/<table>/commit=<name>``, and counts only once its
-commit has a marker in ``<root>/_commits``. Creating one empty file is atomic on object stores too.
-One marker can cover several tables, a stopped job leaves nothing visible, and a reader is never
-disturbed by a rerun. Nothing is ever deleted: :meth:`Store.dead_folders` tells what may go.
+Spark writes to a staging folder, and one rename then makes that ``<table>/version=<n>``, which
+takes the place of the table's earlier versions, or ``<table>/batch=<n>``, which adds to its earlier
+batches. A stopped job thus leaves nothing visible, and no reader is disturbed by a writer. The
+results are plain Parquet folders. As for Spark's checkpoints, renaming must be atomic.
 
-A store takes one writer at a time, and beside it one job that only rearranges rows.
+Nothing is ever deleted: :meth:`Store.dead_folders` tells what may go.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from itertools import islice, takewhile
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetspark.session import SKIPPABLE_TIMESTAMPS, side_by_side, using_settings
-from fleetspark.sources.commit_log import (
-    HIGHEST,
-    LOWEST,
-    CommitLog,
-    Notes,
-    joined_ranges,
-    may_overlap,
-    parse_range,
-    range_note,
-)
-from fleetspark.sources.parquet import write_parquet
+from fleetspark.sources import files
+from fleetspark.sources.parquet import read_parquet, save_parquet
 from fleetspark.sources.scratch import scratch_folder
 
-# The table in which a store keeps a document collection.
-DOCUMENTS = "documents"
+VERSION, BATCH = "version", "batch"
 
+_NOTE = "_note.json"
 
-@dataclass(frozen=True)
-class Commit:
-    """Writes that become visible together.
 
-    ``notes`` are short words and numbers about the commit. They are kept in the marker's name,
-    so a listing tells which commits are worth reading. ``tables`` says of each written table
-    whether the commit ``adds`` to its rows or ``sets`` them.
-    """
-
-    root: str
-    number: int
-    name: str
-    notes: Notes
-    tables: dict[str, str] = field(default_factory=dict)
-    replaces: bool = False
-
-    @property
-    def rewritten(self) -> range:
-        """The places of the commits whose rows this one holds in a new arrangement."""
-        low, high = parse_range(self.notes.get("rewrites", ".."))
-        return range(low, high + 1)
-
-    @property
-    def place(self) -> int:
-        """Where its rows stand in the store's history, which a rewrite does not change."""
-        return self.rewritten[-1] if self.rewritten else self.number
-
-    def folder(self, table: str) -> str:
-        """Where this commit keeps its part of a table."""
-        return f"{self.root}/{table}/commit={self.name}"
-
-    def claim(self, table: str, replace: bool = False) -> str:
-        """Make a table part of this commit, and return the folder to write it to."""
-        self.tables[table] = "sets" if replace or self.replaces else "adds"
-        return self.folder(table)
-
-    def write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replace: bool = False
-    ) -> DataFrame:
-        """Write this commit's part of a table, or with ``replace`` all of it, and read it back."""
-        return write_parquet(rows, self.claim(table, replace), partition_by)
-
-    def write_together(self, **tables: DataFrame) -> list[DataFrame]:
-        """Write several tables at the same time, and return them, read back."""
-        spark = next(iter(tables.values())).sparkSession
-        with using_settings(spark, SKIPPABLE_TIMESTAMPS):
-            return side_by_side(spark, lambda name: self.write(name, tables[name]), tables)
-
-    def write_lines(self, table: str, lines: DataFrame, partition_by: str) -> str:
-        """Write one column as UTF-8 text, split by the other column, and return the folder."""
-        lines.write.partitionBy(partition_by).text(self.claim(table))
-        return self.folder(table)
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which Catalyst knows to be empty."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+    return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
 class Store:
@@ -97,132 +39,75 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "store")).rstrip("/")
-        self._log = CommitLog(spark, f"{self.root}/_commits")
-
-    def history(self, **ranges: tuple[int, int]) -> Iterator[Commit]:
-        """Finished commits, newest first. Some that lie outside the ``ranges`` are left out."""
-        for number, notes in self._log.newest_first(ranges):
-            listed = ((kind, notes.pop(kind, "").split("+")) for kind in ("adds", "sets"))
-            tables = {unquote(table): kind for kind, names in listed for table in names if table}
-            yield Commit(self.root, number, notes.pop("name"), notes, tables)
-
-    def _live(self, table: str, **ranges: tuple[int, int]) -> Iterator[Commit]:
-        rewritten: list[range] = []
-        for commit in self.history(**ranges):
-            if any(places.start == 0 and commit.number in places for places in rewritten):
-                return
-            if table not in commit.tables:
-                continue
-            is_superseded = any(commit.place in places for places in rewritten)
-            if not is_superseded and may_overlap(commit.notes, ranges):
-                yield commit
-            if commit.tables[table] == "sets":
-                return
-            if commit.rewritten:
-                rewritten.append(commit.rewritten)
-
-    def commits(self, table: str | None = None, **ranges: tuple[int, int]) -> list[Commit]:
-        """Finished commits, oldest first; with a table, only those that make up its rows.
-
-        Each of the ``ranges`` leaves out the commits whose note of that name lies outside it.
-        """
-        found = self.history() if table is None else self._live(table, **ranges)
-        return sorted(found, key=lambda commit: (commit.place, commit.name))
-
-    def last(self, table: str, **ranges: tuple[int, int]) -> Commit | None:
-        """The last of a table's commits to be finished, without a look at the older ones."""
-        return next(self._live(table, **ranges), None)
 
-    @contextmanager
-    def _committing(
-        self, notes: Notes, replace: bool, tolerates: Callable[[Commit], bool]
-    ) -> Iterator[Commit]:
-        number = next((commit.number + 1 for commit in self.history()), 0)
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        commit = Commit(self.root, number, name, notes, replaces=replace)
-        yield commit
-        meanwhile = list(takewhile(lambda other: other.number >= number, self.history()))
-        if not all(map(tolerates, meanwhile)):
-            raise RuntimeError(f"another job wrote to {self.root} meanwhile; run this one again")
-        marker = {"name": name}
-        for table, kind in commit.tables.items():
-            marker[kind] = "+".join(filter(None, (marker.get(kind), quote(table, safe=""))))
-        self._log.add(meanwhile[0].number + 1 if meanwhile else number, marker | commit.notes)
+    def numbers(self, table: str, kind: str) -> list[int]:
+        """The numbers of a table's versions or batches, in rising order."""
+        names = files.list_names(self.spark, f"{self.root}/{table}")
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{kind}="))
 
-    @contextmanager
-    def commit(self, replace: bool = False, **notes: str) -> Iterator[Commit]:
-        """Open a commit. It is finished only if the block ends without an error.
+    def last(self, table: str, kind: str = VERSION) -> int:
+        """The number of a table's newest version or batch, or -1 if it has none."""
+        return max(self.numbers(table, kind), default=-1)
 
-        With ``replace``, the tables that it writes lose their earlier rows.
-        """
-        with self._committing(notes, replace, lambda other: "rewrites" in other.notes) as commit:
-            yield commit
+    def folder(self, table: str, kind: str, number: int) -> str:
+        """Where a version or batch lies."""
+        return f"{self.root}/{table}/{kind}={number}"
+
+    def latest_folder(self, table: str) -> str:
+        """The folder of a table's newest version."""
+        if (number := self.last(table)) < 0:
+            raise LookupError(f"nothing named {table!r} is stored in {self.root}")
+        return self.folder(table, VERSION, number)
+
+    def staging_folder(self) -> str:
+        """A new location for something that is to be published."""
+        return f"{self.root}/staging/{uuid.uuid4().hex}"
+
+    def publish(self, staged: str, table: str, kind: str, number: int, **note: object) -> str:
+        """Put a staged folder in place with a small note. Of two with one number, one fails."""
+        folder = self.folder(table, kind, number)
+        files.write_text(self.spark, f"{staged}/{_NOTE}", json.dumps(note))
+        files.put_in_place(self.spark, staged, folder)
+        return folder
+
+    def note(self, table: str, kind: str, number: int) -> dict:
+        """What was noted when a version or batch was published; nothing for the number -1."""
+        if number < 0:
+            return {}
+        return json.loads(files.read_text(self.spark, f"{self.folder(table, kind, number)}/{_NOTE}"))
 
     @contextmanager
-    def rewrite(self, table: str, only_new: bool = False) -> Iterator[tuple[list[Commit], Commit]]:
-        """Yield a table's commits, and a new one that takes their place with the same rows.
-
-        With ``only_new``, those are just the commits since the last rewrite. Another job may add
-        to the table meanwhile, and its commits stay as they are.
-        """
-
-        def only_adds(other: Commit) -> bool:
-            return not other.rewritten and other.tables.get(table) != "sets"
-
-        with self._committing({}, False, only_adds) as commit:
-            old = self.commits(table)
-            start = max((one.place + 1 for one in old if only_new and one.rewritten), default=0)
-            old = [one for one in old if one.place >= start]
-            yield old, commit
-            # A search that skips this commit for its ranges must also skip those that it replaces.
-            spanning = joined_ranges([commit.notes, *(one.notes for one in old)])
-            for name, note in commit.notes.items():
-                if ".." in note:
-                    commit.notes[name] = spanning.get(name, range_note(LOWEST, HIGHEST))
-            commit.notes["rewrites"] = range_note(start, old[-1].place if old else -1)
+    def new_version(self, table: str, **note: object) -> Iterator[str]:
+        """Yield a location to write to, which is published if the block ends without an error."""
+        number, staged = self.last(table) + 1, self.staging_folder()
+        yield staged
+        self.publish(staged, table, VERSION, number, **note)
+
+    def _write(
+        self, table: str, kind: str, rows: DataFrame, partition_by: Sequence[str]
+    ) -> DataFrame:
+        number, staged = self.last(table, kind) + 1, self.staging_folder()
+        save_parquet(rows, staged, partition_by)
+        return read_parquet(self.spark, self.publish(staged, table, kind, number), rows.schema)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table in a commit of their own, and return them, read back."""
-        with self.commit() as commit:
-            return commit.write(table, rows, partition_by)
+        """Add rows to a table as a batch, and return them, read back."""
+        return self._write(table, BATCH, rows, partition_by)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Put rows in place of a table's earlier ones, and return them, read back."""
-        with self.commit(replace=True) as commit:
-            return commit.write(table, rows, partition_by)
-
-    def read(
-        self, table: str, schema: StructType | str, commits: Sequence[Commit] | None = None
-    ) -> DataFrame:
-        """The given columns of a table, or of some of its commits. An unwritten table is empty."""
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        commits = self.commits(table) if commits is None else commits
-        if not commits:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
-            return self.spark.range(0).where(F.lit(False)).select(*nulls)
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(commit.folder(table) for commit in commits)).select(*columns.names)
-
-    def read_last(self, table: str, schema: StructType | str) -> DataFrame:
-        """Only the rows of a table's last commit, such as the state that a stream's batch left."""
-        return self.read(table, schema, list(islice(self._live(table), 1)))
+        """Make rows the new version of a table, and return them, read back."""
+        return self._write(table, VERSION, rows, partition_by)
 
-    def latest_folder(self, table: str) -> str:
-        """The folder of a table's last commit. For a replaced table, that is all of it."""
-        if (commit := self.last(table)) is None:
-            raise LookupError(f"nothing named {table!r} is stored in {self.root}")
-        return commit.folder(table)
+    def read(self, table: str, schema: StructType | str) -> DataFrame:
+        """Columns of a table's newest version, or of all its batches. An unwritten one is empty."""
+        if self.last(table) >= 0:
+            return read_parquet(self.spark, self.latest_folder(table), schema)
+        if self.last(table, BATCH) >= 0:
+            return read_parquet(self.spark, f"{self.root}/{table}", schema)
+        return no_rows(self.spark, schema)
 
     def dead_folders(self) -> Iterator[str]:
-        """The folders of superseded commits, which no job that starts now will read.
-
-        They may be removed once the jobs that are running, and the streams that follow the store,
-        have got past them.
-        """
-        live: dict[str, set[str]] = {}
-        for commit in self.history():
-            for table in commit.tables:
-                if table not in live:
-                    live[table] = {one.name for one in self._live(table)}
-                if commit.name not in live[table]:
-                    yield commit.folder(table)
+        """Superseded versions. They may be removed once the jobs that run now have ended."""
+        for table in files.list_names(self.spark, self.root):
+            for number in self.numbers(table, VERSION)[:-1]:
+                yield self.folder(table, VERSION, number)

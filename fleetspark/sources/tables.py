@@ -1,6 +1,7 @@
 """The input tables of a data folder, each read with its declared schema."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,21 +54,31 @@ def read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(location)
 
 
-def stream_files(
-    spark: SparkSession, location: str, name: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """A stream of a location's present and future Parquet files, which hold the named table."""
-    if files.is_file(spark, location):
-        # The file source refuses the path of a file, but takes a pattern that matches only it.
-        location = f"{location[:-1]}[{location[-1]}]"
-    schema = StructType.fromDDL(INPUT_TABLES[name])
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(location).select(*schema.names)
+@dataclass(frozen=True)
+class FileSource:
+    """The Parquet files at a location, at any depth."""
+
+    spark: SparkSession
+    location: str
+    schema: str
+
+    def present(self) -> DataFrame:
+        """The rows that are there now."""
+        return self.spark.read.schema(self.schema).parquet(self.location, recursiveFileLookup=True)
+
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Spark's stream of the present and future files."""
+        location = self.location
+        if files.is_file(self.spark, location):
+            # The file source refuses the path of a file, but takes a pattern that matches only it.
+            location = f"{location[:-1]}[{location[-1]}]"
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(location, recursiveFileLookup=True)
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table, as Spark listed them. No job is run."""
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    """The size of the files behind a table, as Spark listed them. No row is read."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def spread(rows: DataFrame) -> DataFrame:

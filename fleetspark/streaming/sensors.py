@@ -1,207 +1,204 @@
 """Watching the live feed by sample time: range alerts and drift.
 
-Readings are used only if they were sampled within a tolerance of their arrival, and the feed
-arrives in the order of ``received_at``, give or take a tick. So once a batch is in, everything
-sampled that long before its last arrival is *settled*: no later batch adds to it. A reading that
-comes later still is set aside, like one with a wrong clock.
-
-Both jobs write their findings in two partitions. Rows with ``final=true`` never change. Rows
-with ``final=false`` are the current state of what is still open, and only those of the last
-commit count; the next batch starts from them. Keeping that state in tables lets each batch use
-the batch operators, which split a flooding machine over many tasks.
+Both follow the timely first deliveries of :mod:`fleetspark.streaming.deliveries`. What was sampled
+before their watermark is *settled*: no later batch adds to it, and its state is freed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
-from fleetspark.functions.clock import ONE_MINUTE, TICK, micros, shifted, span_start
+from fleetspark.functions.basics import record
+from fleetspark.functions.clock import micros, span_start
 from fleetspark.operators import drift
-from fleetspark.operators.feed import (
-    CLOCK_TOLERANCE,
-    SAMPLE_ORDER,
-    extent_of,
-    is_timely,
-    new_deliveries,
-)
+from fleetspark.operators.feed import SAMPLE_ORDER
 from fleetspark.operators.ordering import Blocks
 from fleetspark.operators.ranges import Ranges, at_cutoff
 from fleetspark.operators.reshape import summarize_per_sensor
-from fleetspark.schemas import FEED
-from fleetspark.sources.commit_log import range_note
-from fleetspark.sources.store import Commit, Store
-from fleetspark.streaming.runner import commit_each_batch, findings, open_rows
+from fleetspark.sources.scratch import materialize
+from fleetspark.sources.store import Store
+from fleetspark.streaming.deliveries import SETTLING_TIME, follow_timely
+from fleetspark.streaming.runner import Output, Streams
+from fleetspark.streaming.state import Update, findings, with_state
+
+# A flooding machine's readings are searched for drift in slices of this much sample time.
+SLICE = timedelta(seconds=2)
 
+_UNSLICED = 2**63 - 1
 _MINUTES = (
     "id_machine string, minute_start timestamp, sensor string, breaches bigint, "
-    "value_count bigint, min_value double, max_value double"
+    "value_count bigint, min_value double, max_value double, batch bigint"
 )
-_POINT = "struct<sampleperiod: timestamp, reading_no: bigint, value: double>"
 _RUNS = (
-    f"id_machine string, sensor string, first {_POINT}, last {_POINT}, "
-    "step_count bigint, settled_steps bigint"
+    "id_machine string, slice_end bigint, sensor string, "
+    "first_time bigint, first_number bigint, first_value double, "
+    "last_time bigint, last_number bigint, last_value double, "
+    "step_count bigint, at_edge boolean, final boolean"
+)
+_POINT = "struct<time: bigint, number: bigint, value: double>"
+_DRIFT_STATE = (
+    "unsettled array<struct<time: bigint, number: bigint, values: array<double>>>, "
+    f"open_runs array<array<struct<first: {_POINT}, last: {_POINT}, steps: bigint>>>"
 )
-_ANCHORS = f"id_machine string, sensor string, anchor {_POINT}"
-
-
-@dataclass(frozen=True)
-class _Intake:
-    """A batch's new, timely readings, and the sample time before which all is settled."""
-
-    readings: DataFrame
-    settled_before: Column
-
-
-def _take_in(batch: DataFrame, store: Store, commit: Commit) -> _Intake | None:
-    """Record a batch's first deliveries, timely or not. Returns nothing for an empty batch."""
-    if (extent := extent_of(batch)) is None:
-        return None
-    settled = extent.last_arrival - micros(CLOCK_TOLERANCE + TICK)
-    timely = is_timely()
-    if earlier := store.last("deliveries"):
-        already_settled = int(earlier.notes["settled"])
-        settled = max(settled, already_settled)
-        timely &= F.unix_micros("sampleperiod") >= already_settled
-    commit.notes.update(settled=str(settled), reading_no=range_note(extent.low, extent.high))
-    fresh = new_deliveries(batch, extent, store, "deliveries")
-    recorded = commit.write("deliveries", fresh.withColumn("timely", timely), ["timely"])
-    return _Intake(recorded.where("timely"), F.timestamp_micros(F.lit(settled)))
-
 
-def set_aside(store: Store) -> DataFrame:
-    """The first deliveries that were not used: without machine or sample time, or too late."""
-    return store.read("deliveries", f"{FEED}, timely boolean").where("NOT timely").drop("timely")
 
+def start_range_alerts(feed: DataFrame, ranges: Ranges, output: Output) -> Streams:
+    """Count each sensor's breaches of its range, per machine and minute of sampling.
 
-def _as_minutes(readings: DataFrame, ranges: Ranges) -> DataFrame:
-    """The readings summed up per machine, minute and sensor that has values."""
+    A minute is written as soon as it has a breach, and again whenever it gets more values.
+    """
 
     def breaches(sensor: str) -> Column:
         value, normal = F.col(sensor), ranges[sensor]
         return F.count_if((value < normal.low) | (value >= normal.high))
 
-    return summarize_per_sensor(
-        readings.withColumn("minute_start", span_start("sampleperiod", ONE_MINUTE)),
-        ranges,
-        ["id_machine", "minute_start"],
-        breaches=breaches,
-        value_count=F.count,
-        min_value=F.min,
-        max_value=F.max,
-    ).where(F.col("value_count") > 0)
-
-
-def start_range_alerts(
-    feed: DataFrame, ranges: Ranges, store: Store, checkpoint: str, every: timedelta | None = TICK
-) -> StreamingQuery:
-    """Count each sensor's breaches of its range, per machine and minute of sampling."""
-
-    def advance(batch: DataFrame, commit: Commit) -> None:
-        if (intake := _take_in(batch, store, commit)) is None:
-            return
-        minutes = (
-            _as_minutes(intake.readings, ranges)
-            .unionByName(open_rows(store, "range_alerts", _MINUTES))
-            .groupBy("id_machine", "minute_start", "sensor")
-            .agg(
-                F.sum("breaches").alias("breaches"),
-                F.sum("value_count").alias("value_count"),
-                F.min("min_value").alias("min_value"),
-                F.max("max_value").alias("max_value"),
-            )
-            .withColumn("final", shifted("minute_start", ONE_MINUTE) <= intake.settled_before)
+    def start(readings: DataFrame, own: Output) -> StreamingQuery:
+        watched = readings.withWatermark("sampleperiod", f"{SETTLING_TIME.seconds} seconds")
+        measures = {"value_count": F.count, "min_value": F.min, "max_value": F.max}
+        minutes = summarize_per_sensor(
+            watched.withColumn("minute", F.window("sampleperiod", "1 minute")),
+            ranges,
+            ["id_machine", "minute"],
+            breaches=breaches,
+            **measures,
         )
-        commit.write("range_alerts", minutes.where("breaches > 0 OR NOT final"), ["final"])
-
-    return commit_each_batch(feed, advance, store, checkpoint, every)
-
+        alerts = minutes.where("breaches > 0").withColumn("minute_start", F.col("minute.start"))
+        return own.append_batches(alerts.drop("minute"), "range_alerts", mode="update")
 
-def range_alerts(store: Store, include_open: bool = True) -> DataFrame:
-    """The machine minutes in which a sensor left its range."""
-    minutes = findings(store, "range_alerts", _MINUTES, include_open)
-    return minutes.where(F.col("breaches") > 0).select("*", at_cutoff("max_value"))
+    return follow_timely(feed, output, start)
 
 
-def _as_readings(rows: DataFrame, point: str, sensors: Sequence[str]) -> DataFrame:
-    """Points of single sensors as readings in which the other sensors are null."""
-    values = (
-        F.when(F.col("sensor") == sensor, F.col(point)["value"]).alias(sensor) for sensor in sensors
+def range_alerts(store: Store) -> DataFrame:
+    """The machine minutes in which a sensor left its range, each as it was last written."""
+    keys = "id_machine", "minute_start", "sensor"
+    figures = F.struct("breaches", "value_count", "min_value", "max_value")
+    return (
+        store.read("range_alerts", _MINUTES)
+        .groupBy(*keys)
+        .agg(F.max_by(figures, "batch").alias("figures"))
+        .select(*keys, "figures.*")
+        .select("*", at_cutoff("max_value"))
     )
-    return rows.select("id_machine", *(f"{point}.{name}" for name in SAMPLE_ORDER), *values)
 
 
-def start_drift(
-    feed: DataFrame,
-    sensors: Sequence[str],
-    store: Store,
-    checkpoint: str,
-    every: timedelta | None = TICK,
-) -> StreamingQuery:
-    """Find rising and falling runs in sample order, although readings arrive out of that order.
-
-    The next batch needs only the unsettled readings and, per machine and sensor, two settled
-    points: the last one, its *anchor*, and the first of the run that is still open. That run's
-    settled steps then count as one, and the rest are added back. State thus stays small however
-    long a run lasts.
+def _run_tracker(sensors: Sequence[str]) -> Update:
+    """Cuts a key's values into runs that rise, fall or stay level.
+
+    The state is the unsettled readings and, per sensor, the two ends of the last settled run, so it
+    stays small however long a run lasts. A slice is settled all at once. Its first and last run may
+    go on in its neighbours, and are reported ``at_edge``, with the stretch between as no steps.
     """
+    columns = StructType.fromDDL(_RUNS).names
+
+    def way(first: tuple, last: tuple) -> int:
+        return (last[2] > first[2]) - (last[2] < first[2])
+
+    def extended(runs: list, readings: list, slot: int) -> list:
+        runs = list(runs)
+        for time, number, values in readings:
+            if not pd.isna(values[slot]):
+                point = time, number, values[slot]
+                first, last, steps = runs.pop() if runs else (point, point, -1)
+                if steps > 0 and way(first, last) != way(last, point):
+                    runs += [(first, last, steps), (last, point, 1)]
+                else:
+                    runs.append((first, point, steps + 1))
+        return runs
+
+    def reports(runs: list, finished: int, is_slice: bool) -> Iterator[tuple]:
+        for place, (first, last, steps) in enumerate(runs):
+            at_edge = is_slice and place in (0, len(runs) - 1)
+            if at_edge or way(first, last):
+                yield *first, *last, steps, at_edge, place < finished
+        if is_slice and len(runs) > 2:
+            yield *runs[0][1], *runs[-1][0], 0, True, finished > 0
+
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
+        readings, open_runs = map(list, state.get) if state.exists else ([], [[]] * len(sensors))
+        for part in parts:
+            values = part[list(sensors)].to_numpy().tolist()
+            readings += zip(part["time"].tolist(), part["reading_no"].tolist(), values, strict=True)
+        readings.sort(key=lambda reading: reading[:2])
+        slice_end, watermark = int(key[1]), state.getCurrentWatermarkMs() * 1000
+        is_slice, closes = slice_end != _UNSLICED, slice_end <= watermark
+        settled = 0 if is_slice and not closes else bisect_left(readings, (watermark,))
+        rows = []
+        for slot, sensor in enumerate(sensors):
+            runs = extended(open_runs[slot], readings[:settled], slot)
+            open_runs[slot], finished = runs[-1:], len(runs) if closes else len(runs) - 1
+            found = reports(extended(runs, readings[settled:], slot), finished, is_slice)
+            rows += ((*key, sensor, *run) for run in found)
+        if closes:
+            state.remove()
+        else:
+            state.update((readings[settled:], open_runs))
+            if settled < len(readings):
+                state.setTimeoutTimestamp((slice_end if is_slice else readings[settled][0]) // 1000 + 1)
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    return update
 
-    def advance(batch: DataFrame, commit: Commit) -> None:
-        if (intake := _take_in(batch, store, commit)) is None:
-            return
-        arrived = intake.readings.select("id_machine", *SAMPLE_ORDER, *sensors)
-        resumed = open_rows(store, "runs", _RUNS).where(F.col("settled_steps") > 0)
-        readings = (
-            arrived.union(store.read_last("unsettled", arrived.schema))
-            .union(_as_readings(store.read_last("anchors", _ANCHORS), "anchor", sensors))
-            .union(_as_readings(resumed, "first", sensors))
-        )
-        is_settled = F.col("sampleperiod") < intake.settled_before
-        commit.write("unsettled", readings.where(~is_settled), replace=True)
-        anchors = commit.write(
-            "anchors",
-            readings.where(is_settled)
-            .groupBy("id_machine")
-            .agg(*(F.max(drift.point(sensor)).alias(sensor) for sensor in sensors))
-            .unpivot("id_machine", list(sensors), "sensor", "anchor")
-            .dropna(),
-            replace=True,
-        )
 
-        blocks = Blocks.of(readings, "id_machine", SAMPLE_ORDER)
-        steps = drift.steps(readings, sensors, blocks).withColumn(
-            "settled_steps", (F.col("last.sampleperiod") < intake.settled_before).cast("int")
+def start_drift(
+    feed: DataFrame, sensors: Sequence[str], output: Output, flooding: Sequence[str] = ()
+) -> Streams:
+    """Find rising and falling runs in sample order, although readings arrive out of that order."""
+
+    def start(readings: DataFrame, own: Output) -> StreamingQuery:
+        slice_end = F.unix_micros(span_start("sampleperiod", SLICE)) + micros(SLICE)
+        slice_end = F.when(F.col("id_machine").isin(*flooding), slice_end).otherwise(_UNSLICED)
+        time = F.unix_micros("sampleperiod").alias("time")
+        runs = with_state(
+            readings.select("id_machine", slice_end.alias("slice_end"), time, "reading_no", *sensors),
+            ["id_machine", "slice_end"],
+            _run_tracker(sensors),
+            _RUNS,
+            _DRIFT_STATE,
+            watermark=(F.timestamp_micros("time"), SETTLING_TIME),
         )
-        runs = _restore_steps(drift.join_steps(steps, also_sum=["settled_steps"]), resumed)
-        commit.write("runs", _mark_final(runs, anchors), ["final"])
+        return replace(own, when_idle=True).append_batches(runs, "runs")
 
-    return commit_each_batch(feed, advance, store, checkpoint, every)
+    return follow_timely(feed, output, start)
 
 
-def _restore_steps(runs: DataFrame, resumed: DataFrame) -> DataFrame:
-    """Give resumed runs back the steps between their first point and the old anchor."""
-    skipped = resumed.select("sensor", "first", (F.col("settled_steps") - 1).alias("skipped"))
-    extra = F.coalesce("skipped", F.lit(0))
-    return (
-        runs.join(skipped, ["sensor", "first"], "left")
-        .withColumns({name: F.col(name) + extra for name in ("step_count", "settled_steps")})
-        .drop("skipped")
+def _stitched(edges: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """Join the runs at the edges of slices by the batch operator, to which each is one step."""
+    ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("point")
+    values = (F.when(F.col("sensor") == name, F.col("point.value")).alias(name) for name in sensors)
+    points = edges.select("id_machine", "sensor", ends).select(
+        "id_machine", *(f"point.{name}" for name in SAMPLE_ORDER), *values
     )
-
-
-def _mark_final(runs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """A run is final once a settled point follows it: it is settled and misses the anchor."""
-    ends = anchors.select("sensor", F.col("anchor").alias("last"), F.lit(True).alias("at_anchor"))
-    final = (F.col("settled_steps") == F.col("step_count")) & F.col("at_anchor").isNull()
-    return runs.join(ends, ["sensor", "last"], "left").withColumn("final", final).drop("at_anchor")
+    steps = drift.steps(points, sensors, Blocks.of(points, "id_machine", SAMPLE_ORDER))
+    known = edges.select("sensor", "first", "last", F.col("step_count").alias("stands_for"))
+    weighted = steps.join(known, ["sensor", "first", "last"], "left")
+    return drift.join_steps(weighted.withColumn("step_count", F.coalesce("stands_for", "step_count")))
 
 
 def drift_episodes(
     store: Store, min_steps: int = drift.SUSTAINED_STEPS, include_open: bool = True
 ) -> DataFrame:
-    """The episodes of at least ``min_steps`` steps that the stream has found."""
-    runs = findings(store, "runs", _RUNS, include_open)
-    return drift.describe(runs.where(F.col("step_count") >= min_steps))
+    """The episodes of at least ``min_steps`` steps that the stream has found.
+
+    Without ``include_open``, only settled readings count.
+    """
+
+    def point(end: str) -> Column:
+        time = F.timestamp_micros(f"{end}_time")
+        return record(sampleperiod=time, reading_no=f"{end}_number", value=f"{end}_value").alias(end)
+
+    found = findings(store, "runs", _RUNS, ["id_machine", "slice_end"], include_open)
+    columns = "id_machine", "sensor", point("first"), point("last"), "step_count"
+    runs = found.where("NOT at_edge").select(*columns)
+    edges = materialize(found.where("at_edge").select(*columns))
+    if sensors := sorted(row.sensor for row in edges.select("sensor").distinct().collect()):
+        runs = runs.unionByName(_stitched(edges, sensors))
+    return drift.describe(runs.where(F.col("step_count") >= max(min_steps, 1)))

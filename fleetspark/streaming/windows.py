@@ -1,137 +1,132 @@
 """Event-time aggregations over arriving documents: tick statistics and reporting sessions.
 
-A window becomes final once a document has arrived that is ``lateness`` past its end. Spark's own
-watermark would drop what comes after that, without a trace. Here the open windows are rows of a
-table, and a document that comes too late for them goes to the table ``late``, from where the
-reports add it to its tick or session. So every document counts, in whatever order they come.
+Both keep their state in Spark's state store, and in both every document counts, however late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from fleetspark.functions.clock import TICK, micros, micros_between, shifted, span_start
+from fleetspark.functions.clock import TICK, micros
 from fleetspark.operators.readings import with_machine
 from fleetspark.operators.throughput import batch_size
-from fleetspark.schemas import COLLECTION
-from fleetspark.sources.commit_log import LOWEST
-from fleetspark.sources.store import Commit, Store
-from fleetspark.streaming.runner import Arrivals, commit_each_batch, findings, open_rows
+from fleetspark.sources.store import Store
+from fleetspark.streaming.runner import Output
+from fleetspark.streaming.state import Update, findings, with_state
 
 # A machine that is silent for longer than this has ended its session.
 SESSION_GAP = timedelta(seconds=30)
 
-_TICKS = "tick_start timestamp, tick_end timestamp, docs bigint, body_bytes bigint"
-_SESSIONS = "id_machine string, started_at timestamp, ended_at timestamp, readings bigint"
-
-
-def late_documents(store: Store) -> DataFrame:
-    """The documents that came after their window could have become final."""
-    return store.read("late", COLLECTION)
-
-
-def _advance(
-    store: Store,
-    table: str,
-    lateness: timedelta,
-    windows_of: Callable[[DataFrame, Column], DataFrame],
-) -> Callable[[DataFrame, Commit], None]:
-    """A step that sets late documents aside, moves the watermark and writes the windows."""
-
-    def advance(batch: DataFrame, commit: Commit) -> None:
-        arrival = F.unix_micros("created_on")
-        oldest, newest = batch.agg(F.min(arrival), F.max(arrival)).first()
-        if newest is None:
-            return
-        earlier = store.last(table)
-        watermark = int(earlier.notes["watermark"]) if earlier else LOWEST
-        if oldest < watermark:
-            commit.write("late", batch.where(arrival < watermark))
-        advanced = max(watermark, newest - micros(lateness))
-        commit.notes["watermark"] = str(advanced)
-        windows = windows_of(batch.where(arrival >= watermark), F.timestamp_micros(F.lit(advanced)))
-        commit.write(table, windows, ["final"])
-
-    return advance
-
-
-def _ticks_with(ticks: DataFrame, documents: DataFrame) -> DataFrame:
-    start = span_start("created_on", TICK)
-    added = documents.groupBy(start, shifted(start, TICK)).agg(*batch_size())
-    sums = (F.sum(name).alias(name) for name in ("docs", "body_bytes"))
-    return ticks.union(added).groupBy("tick_start", "tick_end").agg(*sums)
-
-
-def start_tick_statistics(
-    documents: Arrivals,
-    store: Store,
-    checkpoint: str,
-    every: timedelta | None = TICK,
-    lateness: timedelta = TICK,
-) -> StreamingQuery:
-    """Write the number and size of each tick's documents."""
+_TICKS = "tick_start timestamp, tick_end timestamp, docs bigint, body_bytes bigint, batch bigint"
+
+# Sessions and their pieces have their times in microseconds.
+_PIECES = "id_machine string, started bigint, ended bigint, readings bigint"
+_SESSIONS = f"{_PIECES}, final boolean"
+_OPEN_SESSIONS = "sessions array<array<bigint>>"
+
+
+def start_tick_statistics(documents: DataFrame, output: Output) -> StreamingQuery:
+    """Write the number and size of each tick's documents, again whenever they grow.
+
+    The state is one row per tick whatever the size of the fleet, so it needs no watermark.
+    """
+    ticks = documents.groupBy(F.window("created_on", f"{TICK.seconds} seconds")).agg(*batch_size())
+    bounds = (F.col("window")[side].alias(f"tick_{side}") for side in ("start", "end"))
+    return output.append_batches(ticks.select(*bounds, "docs", "body_bytes"), "ticks", mode="update")
+
+
+def tick_statistics(store: Store) -> DataFrame:
+    """One row per tick, as it was last written."""
+    newest = (F.max_by(name, "batch").alias(name) for name in ("docs", "body_bytes"))
+    return store.read("ticks", _TICKS).groupBy("tick_start", "tick_end").agg(*newest)
+
 
-    def ticks_of(batch: DataFrame, watermark: Column) -> DataFrame:
-        ticks = _ticks_with(open_rows(store, "ticks", _TICKS), batch)
-        return ticks.withColumn("final", F.col("tick_end") <= watermark)
+def _piece_maker(gap: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Merges a task's readings into pieces of sessions, which tames a flooding machine."""
 
-    advance = _advance(store, "ticks", lateness, ticks_of)
-    return commit_each_batch(documents, advance, store, checkpoint, every)
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            machines = batch["id_machine"].dictionary_encode().indices.to_numpy()
+            order = np.lexsort((batch["time"].to_numpy(), machines))
+            times = batch["time"].to_numpy()[order]
+            breaks = np.flatnonzero((np.diff(machines[order]) != 0) | (np.diff(times) > gap)) + 1
+            starts, ends = np.append(0, breaks), np.append(breaks, len(times))
+            piece = {"started": times[starts], "ended": times[ends - 1], "readings": ends - starts}
+            yield pa.record_batch({"id_machine": batch["id_machine"].take(order[starts])} | piece)
 
+    return combine
 
-def tick_statistics(store: Store, include_open: bool = True) -> DataFrame:
-    """One row per tick. Without ``include_open``, only the final rows, as they were written."""
-    ticks = findings(store, "ticks", _TICKS, include_open)
-    return _ticks_with(ticks, late_documents(store)) if include_open else ticks
 
+def _session_tracker(gap: int) -> Update:
+    """Joins pieces to a machine's open sessions, and closes those that the watermark has left."""
+    names = ["started", "ended", "readings"]
 
-def _sessions_with(sessions: DataFrame, documents: DataFrame, gap: timedelta) -> DataFrame:
-    """Readings within one span of the gap's length are merged first, which tames a hot machine."""
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
+        pieces = list(state.get[0]) if state.exists else []
+        for part in parts:
+            pieces += map(list, zip(*(part[name].tolist() for name in names), strict=True))
+        sessions = []
+        for started, ended, readings in sorted(pieces):
+            if sessions and started - sessions[-1][1] <= gap:
+                started, earlier_end, earlier_readings = sessions.pop()
+                ended, readings = max(ended, earlier_end), readings + earlier_readings
+            sessions.append([started, ended, readings])
+        quiet_before = state.getCurrentWatermarkMs() * 1000 - gap
+        if still_open := [session for session in sessions if session[1] >= quiet_before]:
+            state.update((still_open,))
+            state.setTimeoutTimestamp((still_open[0][1] + gap) // 1000 + 1)
+        else:
+            state.remove()
+        rows = [(key[0], *session, session[1] < quiet_before) for session in sessions]
+        yield pd.DataFrame(rows, columns=["id_machine", *names, "final"])
+
+    return update
+
+
+def start_sessions(
+    documents: DataFrame, output: Output, lateness: timedelta = TICK, gap: timedelta = SESSION_GAP
+) -> StreamingQuery:
+    """Write each machine's stretches of readings that are at most ``gap`` apart.
+
+    A timer closes a session, and frees its state, once any document is ``lateness`` past its gap.
+    """
     pieces = (
         with_machine(documents)
-        .dropna(subset="id_machine")
-        .groupBy("id_machine", span_start("created_on", gap).alias("span"))
-        .agg(F.min("created_on"), F.max("created_on"), F.count("*"))
-        .drop("span")
+        .where(F.isnotnull("id_machine"))
+        .select("id_machine", F.unix_micros("created_on").alias("time"))
+        .mapInArrow(_piece_maker(micros(gap)), _PIECES)
     )
-    reach = (micros_between("started_at", "ended_at") + micros(gap)).cast("decimal(18, 0)")
+    tracker, watermark = _session_tracker(micros(gap)), (F.timestamp_micros("ended"), lateness)
+    sessions = with_state(pieces, ["id_machine"], tracker, _SESSIONS, _OPEN_SESSIONS, watermark)
+    return replace(output, when_idle=True).append_batches(sessions, "sessions")
+
+
+def reporting_sessions(
+    store: Store, gap: timedelta = SESSION_GAP, include_open: bool = True
+) -> DataFrame:
+    """One row per session; without ``include_open``, only of the closed ones.
+
+    A document that came after its session had closed was written as one of its own. Here it joins
+    the sessions that it touches.
+    """
+    sessions = findings(store, "sessions", _SESSIONS, ["id_machine"], include_open)
+    reach = (F.col("ended") - F.col("started") + micros(gap)).cast("decimal(18, 0)")
     window = F.session_window("started_at", F.make_interval(secs=reach / 1_000_000))
     return (
-        sessions.union(pieces)
+        sessions.withColumn("started_at", F.timestamp_micros("started"))
         .groupBy("id_machine", window)
         .agg(
             F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
+            F.timestamp_micros(F.max("ended")).alias("ended_at"),
             F.sum("readings").alias("readings"),
         )
-        .select(*sessions.columns)
+        .drop("session_window")
     )
-
-
-def start_sessions(
-    documents: Arrivals,
-    store: Store,
-    checkpoint: str,
-    every: timedelta | None = TICK,
-    lateness: timedelta = TICK,
-    gap: timedelta = SESSION_GAP,
-) -> StreamingQuery:
-    """Write each machine's stretches of readings that are at most ``gap`` apart."""
-
-    def sessions_of(batch: DataFrame, watermark: Column) -> DataFrame:
-        sessions = _sessions_with(open_rows(store, "sessions", _SESSIONS), batch, gap)
-        return sessions.withColumn("final", shifted("ended_at", gap) < watermark)
-
-    advance = _advance(store, "sessions", lateness, sessions_of)
-    return commit_each_batch(documents, advance, store, checkpoint, every)
-
-
-def reporting_sessions(
-    store: Store, gap: timedelta = SESSION_GAP, include_open: bool = True
-) -> DataFrame:
-    """One row per session. Without ``include_open``, only the final rows, as they were written."""
-    sessions = findings(store, "sessions", _SESSIONS, include_open)
-    return _sessions_with(sessions, late_documents(store), gap) if include_open else sessions

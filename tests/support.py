@@ -2,12 +2,14 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,3 +102,25 @@ def final_plan(result):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def scanned_rows(result):
+    """How many rows the scans of a query without shuffles get from their files."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+@contextmanager
+def stopping_at(owner, name, when=lambda *_: True):
+    """Let the block end as if its job were stopped just before a call of that function."""
+    original = getattr(owner, name)
+
+    def stop(*arguments, **options):
+        if when(*arguments):
+            raise InterruptedError("stopped by the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stop)
+        yield

@@ -1,20 +1,20 @@
 import json
 import math
 import re
-import time
 from datetime import datetime
 
 import pytest
 
 from fleetspark.operators import throughput
-from fleetspark.operators.loader import Loader
+from fleetspark.operators.loader import Loader, to_documents
 from fleetspark.plans.ingest import ingest_metrics, ingest_statistics_log
 from fleetspark.plans.maps import load_and_map
 from fleetspark.plans.streams import stream_ingest
 from fleetspark.schemas import FEED, LOG, SENSORS
-from fleetspark.sources import files
+from fleetspark.sources.collection import Collection
+from fleetspark.sources.store import Store
 from fleetspark.sources.tables import read_table
-from tests.support import assert_rows, at, frame, query, write_tables
+from tests.support import assert_rows, at, frame, query, stopping_at, write_tables
 
 
 @pytest.mark.parametrize("job", [ingest_metrics, stream_ingest])
@@ -50,9 +50,8 @@ def test_odd_readings_become_documents_of_the_declared_fields(spark, tmp_path, s
 
 def test_a_retry_stores_nothing_twice_and_ids_repeat(spark, tiny_dir, store):
     expected = ingest_metrics(spark, tiny_dir).collect()
-    with pytest.raises(InterruptedError), store.commit() as commit:
-        Loader(store).append(read_table(spark, tiny_dir, "sensor_feed"), commit)
-        raise InterruptedError
+    with stopping_at(Collection, "publish"):
+        Loader(store).append(read_table(spark, tiny_dir, "sensor_feed"))
     assert Loader(store).collection().count() == 0
     for _ in range(2):
         assert_rows(ingest_metrics(spark, tiny_dir, target=store.root), expected)
@@ -61,10 +60,10 @@ def test_a_retry_stores_nothing_twice_and_ids_repeat(spark, tiny_dir, store):
 def test_a_redelivery_is_caught_many_batches_later(spark, store):
     loader = Loader(store)
     for day, numbers in enumerate([[1, 3], [], [10, 11], [20], [2, 3, 21]]):
-        with store.commit() as commit:
-            loader.append(frame(spark, FEED, [(n, at(day * 86400)) for n in numbers]), commit)
+        loader.append(frame(spark, FEED, [(n, at(day * 86400)) for n in numbers]))
     stored = loader.collection().collect()
     assert sorted(row.reading_no for row in stored) == [1, 2, 3, 10, 11, 20, 21]
+    assert len(Collection(store).reading_numbers(21, 30).inputFiles()) == 1
 
 
 def test_the_log_keeps_earlier_rows_and_gets_measured_rates(spark, tiny_dir, store):
@@ -79,20 +78,31 @@ def test_the_log_keeps_earlier_rows_and_gets_measured_rates(spark, tiny_dir, sto
     assert Loader(store).total() == max(row.total for row in added)
 
 
-def test_a_slow_write_shows_in_the_rate_of_its_own_tick(spark, store, monkeypatch):
-    put_in_place, slow_minute = files.put_in_place, int(at(60).timestamp()) // 60
+def test_a_slow_tick_shows_in_its_own_rate(spark, store, monkeypatch):
+    def delayed(readings):
+        nap = "reflect('java.lang.Thread', 'sleep', if(reading_no = 3, 2500L, 0L))"
+        return to_documents(readings.where(f"{nap} <> 'never'"))
 
-    def delayed(session, staged, location):
-        time.sleep(5 * (f"={slow_minute}/" in location))
-        put_in_place(session, staged, location)
-
-    monkeypatch.setattr(files, "put_in_place", delayed)
+    monkeypatch.setattr("fleetspark.operators.loader.to_documents", delayed)
     loader = Loader(store)
-    with store.commit() as commit:
-        loader.append_by_tick(frame(spark, FEED, [(1, at(0)), (2, at(9)), (3, at(60))]), commit)
-    quick, slow = loader.log().orderBy("logged_at").collect()
-    assert (quick.docs, slow.docs, slow.total, loader.collection().count()) == (2, 1, 3, 3)
-    assert slow.docs / slow.docs_per_second > quick.docs / quick.docs_per_second + 2
+    loader.append_by_tick(frame(spark, FEED, [(1, at(0)), (2, at(9)), (3, at(10)), (4, at(20))]))
+    log = loader.log().orderBy("logged_at").collect()
+    assert [(row.docs, row.total) for row in log] == [(2, 2), (1, 3), (1, 4)]
+    assert [row.docs / row.docs_per_second > 2 for row in log] == [False, True, False]
+
+
+def test_a_thousand_ticks_take_no_more_jobs_than_ten(spark):
+    def jobs_for(ticks):
+        loader, group = Loader(Store(spark)), f"load of {ticks} ticks"
+        feed = frame(spark, FEED, [(n, at(10 * (n % ticks))) for n in range(1000)])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        loader.append_by_tick(feed)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (loader.log().count(), loader.total()) == (ticks, 1000)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # Spark itself lists more than 32 folders in a job.
+    assert 0 < jobs_for(1000) <= jobs_for(10) + 1 < 15
 
 
 def test_the_whole_system_can_be_run_again(spark, tiny_dir, store):
@@ -120,4 +130,4 @@ def test_an_invalid_log_row_stops_the_write(spark, store):
     log = frame(spark, LOG, [("1", at(0), "", 5, 1.0, 1.0)]).repartition(2)
     with pytest.raises(Exception, match="Origin is required"):
         store.replace("log", throughput.require_valid(log))
-    assert store.commits() == []
+    assert store.last("log") == -1

@@ -14,8 +14,9 @@ from fleetspark.plans import maps, views
 from fleetspark.plans.fleet import device_constraint_violations, materialize_devices
 from fleetspark.plans.inputs import PRODUCTION_MODEL, REPORT_TIME, Inputs
 from fleetspark.schemas import COLLECTION, FEED
+from fleetspark.session import using_settings
 from fleetspark.sources.store import Store
-from tests.support import NOW, assert_rows, at, final_plan, frame, write_tables
+from tests.support import NOW, assert_rows, at, final_plan, frame, write_file, write_tables
 
 # One tree: over 200 volts is a failure at exactly the alert threshold. Null counts as 100.
 STUMP = [
@@ -117,7 +118,7 @@ def test_strict_load_leaves_the_earlier_table(spark, fleet, store):
     materialize_devices(spark, fleet, name="kept", target=store.root)
     with pytest.raises(RegisterError):
         materialize_devices(spark, fleet, name="kept", target=store.root, strict=True)
-    assert len(store.commits()) == 1
+    assert store.last("device_table") == store.last("device_quarantine") == 0
     assert spark.table("kept").count() == 2
 
 
@@ -159,11 +160,43 @@ def test_neither_the_map_nor_sql_touches_the_users_tables(spark, fleet, tiny_dir
 def test_a_kept_map_shows_what_was_loaded_since(spark, fleet):
     inputs, store = Inputs(spark, fleet), Store(spark, f"{fleet}/device_metrics")
     dashboard = maps.FailureMap(inputs, inputs.valid_devices())
-    for number, seconds in enumerate((-60, 0, 1)):
-        with store.commit() as commit:
-            Loader(store).append(frame(spark, FEED, [(number, at(seconds), str(number))]), commit)
+    for number, seconds in enumerate((-70, 0, 1)):
+        Loader(store).append(frame(spark, FEED, [(number, at(seconds), str(number))]))
         drawn = dashboard.refresh(REPORT_TIME)
-        assert drawn.count() == sum("commit=" in path for path in drawn.inputFiles()) == number
+        assert drawn.count() == sum("batch=" in path for path in drawn.inputFiles()) == number
+
+
+def test_a_kept_map_also_finds_new_files_of_a_plain_table(spark, tmp_path):
+    folder = write_tables(tmp_path, forest_nodes=STUMP, devices=[])
+    dashboard = maps.FailureMap(Inputs(spark, folder), Inputs(spark, folder).device_table())
+    for count, machine in enumerate("AB", 1):
+        rows = [reading(machine, 0, machine, 100)]
+        write_file(f"{folder}/device_metrics.parquet/{machine}.parquet", COLLECTION, rows)
+        assert len(dashboard.refresh(REPORT_TIME).collect()) == count
+
+
+def test_a_fleet_too_large_to_broadcast_is_not_shuffled(spark, data_dir):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = maps.failure_map_on_write(spark, data_dir)
+        plan = final_plan(result)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert_rows(result, maps.failure_map_on_write(spark, data_dir).collect())
+
+
+def test_sql_scores_a_named_result_once_and_reads_the_stored_devices(spark, fleet):
+    stored = materialize_devices(spark, fleet).inputFiles()
+    result = views.named_subquery(spark, fleet)
+    plan = final_plan(result)
+    assert plan.count("ArrowEvalPython") == plan.count("ReusedExchange") == 1
+    assert {path for path in result.inputFiles() if "device_metrics" not in path} == set(stored)
+    assert_rows(result, expected_map((None, None)))
+
+
+def test_a_folder_that_has_a_device_table_needs_no_documents(spark, fleet, tiny_dir):
+    materialize_devices(spark, tiny_dir, name="elsewhere", target=fleet)
+    for job in (maps.failure_map_on_write, views.named_subquery):
+        read = job(spark, fleet).inputFiles()
+        assert all(f"{fleet}/device_table/" in path or "device_metrics" in path for path in read)
 
 
 def test_the_map_pushes_its_time_filter_down_and_scans_and_scores_once(spark, data_dir):
@@ -193,7 +226,7 @@ def test_geojson_holds_the_map_and_a_refresh_replaces_it(spark, fleet, store):
         for layer, names in json.loads(manifest.read_text())["layers"].items()
         for name in names
         for line in (manifest.parent / name).read_text().splitlines()
-        if f"/layer={layer}/" in name and store.last("features").name in name
+        if f"/layer={layer}/" in name and "/version=1/" in name
     }
     assert published == {(row.layer, row.feature_text) for row in rows}
 

@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from fleetspark.operators import layout
 from fleetspark.operators.loader import Loader
 from fleetspark.operators.quality import redundant_copies
+from fleetspark.operators.readings import recent
 from fleetspark.plans import maps, storage
 from fleetspark.plans.ingest import ingest_metrics
 from fleetspark.plans.inputs import AFTER_FEED, REPORT_TIME
@@ -15,7 +17,7 @@ from fleetspark.plans.scoring import score_history
 from fleetspark.schemas import COLLECTION, FEED, MINUTE, PARTITIONED_COLLECTION
 from fleetspark.sources.catalog import replace_table
 from fleetspark.sources.collection import Collection
-from fleetspark.sources.store import DOCUMENTS, Store
+from fleetspark.sources.store import Store
 from fleetspark.sources.tables import read_table
 from tests.support import assert_rows, at, final_plan, frame, read_rows, write_tables
 
@@ -45,7 +47,7 @@ def test_scattered_minutes_are_gathered_before_writing(spark, store):
 
 def test_every_clustered_file_is_in_recency_order(spark, data_dir, store):
     storage.cluster_by_recency(spark, data_dir, target=store.root)
-    files = list(Path(store.latest_folder(DOCUMENTS)).glob("*/*.parquet"))
+    files = list(Path(Collection(store).arrivals).rglob("*.parquet"))
     assert files
     for path in files:
         keys = [
@@ -83,14 +85,13 @@ def test_loader_view_and_map_go_on_with_a_rearranged_collection(spark, tiny_dir,
 
     before = [answer.collect() for answer in answers()]
     job(spark, folder, target=store.root)
-    (rewritten,) = store.commits(DOCUMENTS)
     after = answers()
     for answer, expected in zip(after, before):
         assert expected
         assert_rows(answer, expected)
-    assert all(rewritten.name in path for path in after[1].inputFiles())
+    assert all("/layouts/batch=0/" in path for path in after[1].inputFiles())
     plan = final_plan(after[1])
-    assert f"PartitionFilters: [isnotnull({MINUTE}" in plan and "json_document" not in plan
+    assert re.search(rf"PartitionFilters: \[[^]]*{MINUTE}", plan) and "json_document" not in plan
 
 
 def test_expired_rows_stay_in_one_place_whatever_runs_next(spark, tmp_path, store):
@@ -103,15 +104,13 @@ def test_expired_rows_stay_in_one_place_whatever_runs_next(spark, tmp_path, stor
         return dict(result.groupBy("tier").sum("readings").collect())
 
     assert tiers(5) == tiers(8) == {"live": 6, "archive": 4}
-    assert collection.read(REPORT_TIME - timedelta(minutes=7)).count() == 6
+    assert recent(collection.read(), REPORT_TIME, timedelta(minutes=7)).count() == 6
     straggler = frame(spark, FEED, [(1, at(-500))])
-    with store.commit() as commit:
-        Loader(store).append(straggler, commit)
+    Loader(store).append(straggler)
     collection.reorganize(layout.arrange_by_recency)
     assert collection.read().count() == 7
     assert tiers(3) == {"live": 4, "archive": 7}
-    with store.commit() as commit:
-        assert Loader(store).append(straggler, commit).documents.count() == 0
+    assert Loader(store).append(straggler) == 0
 
 
 def test_expiry_resumes_after_a_stop_between_archiving_and_dropping(spark, tiny_dir, store):
@@ -153,7 +152,7 @@ def test_copies_are_found_whatever_their_spelling(spark, tmp_path, store):
     folder = write_tables(tmp_path, device_metrics=rows)
     removed = storage.deduplicate_metrics(spark, folder, target=store.root)
     assert_rows(removed, [("a", "M", at(0), "b"), ("c", "M", at(0), "b")])
-    cleaned = store.read(DOCUMENTS, COLLECTION)
+    cleaned = Collection(store).read().select("id", "created_on", "json_document")
     assert_rows(cleaned, [row for row in rows if row[0] not in "ac"])
     assert redundant_copies(cleaned).count() == 0
 

@@ -3,108 +3,60 @@ from pathlib import Path
 import pytest
 
 from fleetspark.session import using_settings
-from fleetspark.sources import files
-from fleetspark.sources.catalog import replace_table
-from fleetspark.sources.commit_log import HIGHEST, CommitLog, range_note
+from fleetspark.sources.catalog import batch_table, replace_table
 from fleetspark.sources.files import list_names
 from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import materialize
-from fleetspark.sources.store import Store
-from tests.support import assert_rows
+from fleetspark.sources.store import BATCH
+from tests.support import assert_rows, write_file
 
 
-def test_commits_append_or_replace(spark, store):
-    assert store.read("t", "id bigint").count() == 0
-    first = store.append("t", spark.range(2))
-    store.replace("other", spark.range(9))
-    store.append("t", spark.range(5, 6))
-    assert_rows(store.read("t", "id bigint"), [(0,), (1,), (5,)])
-    assert_rows(store.read_last("t", "id bigint"), [(5,)])
+def test_batches_add_up_and_versions_replace_each_other(spark, store):
+    assert store.read("log", "id bigint").count() == 0
+    store.append("log", spark.range(2))
+    store.append("log", spark.range(5, 6))
+    assert_rows(store.read("log", "id bigint, batch bigint"), [(0, 0), (1, 0), (5, 1)])
+    first = store.replace("t", spark.range(2))
     store.replace("t", spark.range(7, 8))
-    store.append("t", spark.range(8, 9))
-    assert_rows(store.read("t", "id bigint"), [(7,), (8,)])
+    assert_rows(store.read("t", "id bigint"), [(7,)])
     assert_rows(first, [(0,), (1,)])
+    assert list(store.dead_folders()) == [f"{store.root}/t/version=0"]
 
 
-def test_a_stopped_commit_shows_none_of_its_writes(spark, store):
-    store.append("t", spark.range(1))
-    with pytest.raises(InterruptedError), store.commit(replace=True) as commit:
-        commit.write("t", spark.range(7, 9))
-        commit.write("u", spark.range(3))
-        assert_rows(store.read("t", "id bigint"), [(0,)])
-        raise InterruptedError
-    store.append("t", spark.range(4, 5))
-    assert_rows(store.read("t", "id bigint"), [(0,), (4,)])
+def test_a_stopped_write_shows_nothing(spark, store):
+    store.replace("t", spark.range(1))
+    for table in ("t", "u"):
+        with pytest.raises(InterruptedError), store.new_version(table) as folder:
+            spark.range(7, 9).write.parquet(folder)
+            raise InterruptedError
+    assert_rows(store.read("t", "id bigint"), [(0,)])
     with pytest.raises(LookupError):
         store.latest_folder("u")
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(RuntimeError, match="another job"), store.commit() as commit:
-        commit.write("t", spark.range(5))
-        store.append("t", spark.range(1))
+    with pytest.raises(OSError, match="cannot put"), store.new_version("t") as folder:
+        spark.range(5).write.parquet(folder)
+        store.replace("t", spark.range(1))
     assert store.read("t", "id bigint").count() == 1
 
 
-def test_a_rewrite_and_an_append_may_overlap_either_way(spark, store):
-    def rewrite(only_new=False, meanwhile=lambda: None):
-        with store.rewrite("t", only_new) as (old, commit):
-            commit.write("t", store.read("t", "id bigint", old))
-            meanwhile()
-        return len(old)
-
-    for number in (0, 1):
-        store.append("t", spark.range(number, number + 1))
-    assert rewrite(meanwhile=lambda: store.append("t", spark.range(2, 3))) == 2
-    with store.commit() as commit:
-        commit.write("t", spark.range(3, 4))
-        assert rewrite(only_new=True) == 1
-    assert len(store.commits("t")) == 3
-    assert_rows(store.read("t", "id bigint"), spark.range(4).collect())
-    with pytest.raises(RuntimeError, match="another job"):
-        rewrite(meanwhile=rewrite)
-    assert_rows(store.read("t", "id bigint"), spark.range(4).collect())
-    (live,) = store.commits("t")
-    others = {commit.folder("t") for commit in store.commits() if commit != live}
-    assert set(store.dead_folders()) == others and len(others) == 6
-
-
-def test_recent_commits_are_found_without_listing_the_history(monkeypatch):
-    folders, listed = {}, []
-
-    def create(_, location, *__):
-        while "/" in location:
-            location, name = location.rsplit("/", 1)
-            folders.setdefault(location, set()).add(name)
-
-    def names_in(_, folder):
-        listed.extend(folders.get(folder, ()))
-        return sorted(folders.get(folder, ()))
-
-    for name, stand_in in {
-        "create_empty": create, "write_text": create, "list_names": names_in
-    }.items():
-        monkeypatch.setattr(files, name, stand_in)
-    store, log = Store(None, "root"), CommitLog(None, "root/_commits")
-    for number in range(25_000):
-        kind = "sets" if number == 150 else "adds"
-        high = 10**9 if number in (7, 777) else number
-        log.add(number, {"name": str(number), kind: "t", "created_on": range_note(number, high)})
-
-    listed.clear()
-    assert store.last("t").number == 24_999 and len(listed) < 300
-    listed.clear()
-    found = store.commits("t", created_on=(24_998, HIGHEST))
-    assert [commit.number for commit in found] == [777, 24_998, 24_999] and len(listed) < 700
-    assert len(store.commits("t")) == 25_000 - 150
-
-
-def test_partitioned_commits_may_be_empty(spark, store):
+def test_the_catalog_learns_of_many_old_batches_and_of_each_new_one(spark, store):
+    for number in range(50):
+        write_file(f"{store.folder('t', BATCH, number)}/part=-{number}/f.parquet", "id long", [(1,)])
+    table = spark.table(batch_table(store, "t", "id bigint, part bigint", ["part"]))
+    assert table.count() == 50
+    store.append("t", spark.range(2).selectExpr("id", "id + 1 AS part"), ["part"])
+    batch_table(store, "t", "id bigint, part bigint", ["part"])
+    assert_rows(table.where("part = 2"), [(1, 50, 2)])
+    assert len(table.where("part = 2").inputFiles()) == 1
+
+
+def test_partitioned_batches_may_be_empty(spark, store):
     rows = spark.range(2).selectExpr("id", "id AS part")
     for batch in (rows.limit(0), rows, rows.limit(0)):
         store.append("t", batch, ["part"])
     assert_rows(store.read("t", rows.schema), [(0, 0), (1, 1)])
-    assert store.read_last("t", rows.schema).count() == 0
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

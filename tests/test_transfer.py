@@ -6,8 +6,9 @@ import pytest
 from fleetspark.operators.transfer import compare_collections, import_collection
 from fleetspark.plans import transfer
 from fleetspark.plans.maps import device_metrics_view
-from fleetspark.schemas import BODY, COLLECTION
+from fleetspark.schemas import BODY
 from fleetspark.session import using_settings
+from fleetspark.sources.collection import Collection
 from fleetspark.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import as_text, load
@@ -162,10 +163,10 @@ def test_merging_again_changes_no_document(spark, odd_dir, store):
             ("gone", "kept", None, None),
         ],
     )
-    documents = store.read("documents", COLLECTION).collect()
+    documents = Collection(store).read().collect()
     second = transfer.import_upsert_devices(spark, odd_dir, target=store.root)
     assert {row.action for row in second.collect()} == {"unchanged", "kept"}
-    assert_rows(store.read("documents", COLLECTION), documents)
+    assert_rows(Collection(store).read(), documents)
     assert store.read("quarantine", "line_no bigint").count() == 4
 
 
