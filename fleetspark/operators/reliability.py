@@ -1,9 +1,11 @@
 """Looking back on failures: how long machines stay sound, and whether alerts came in time."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.functions.clock import ONE_DAY, micros, micros_between
+from fleetspark.functions.clock import ONE_DAY, TICK, epoch_micros, micros, micros_between
 from fleetspark.functions.markers import ALERT_THRESHOLD, is_alert
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.ordering import Blocks, collapse_runs, previous
@@ -95,3 +97,58 @@ def backtest_alerts(
         outcome.alias("outcome"),
         F.when(outcome == "warned", lead).alias("lead_us"),
     )
+
+
+def time_by_colour(
+    scored: DataFrame,
+    machines: DataFrame,
+    start: datetime,
+    end: datetime,
+    hold: timedelta = TICK,
+    threshold: float = ALERT_THRESHOLD,
+) -> DataFrame:
+    """How long each machine was green, red or silent in a period, and how often it turned red.
+
+    A machine's readings of one instant are one report, which is red if any of them is. It stands
+    for ``hold`` or until the next. So each report adds a whole ``hold`` to its own colour, and takes
+    what was left of the one before from that one's. ``machines`` adds those that never reported.
+    """
+    if (length := micros(end - start)) <= 0:
+        raise ValueError(f"the period from {start} to {end} is empty")
+    time, red, was_red = F.col("time"), F.col("red"), F.col("was_red")
+    opens, closes = F.lit(epoch_micros(start)), F.lit(epoch_micros(end))
+    reports = materialize(
+        scored.where(F.isnotnull("id_machine"))
+        .groupBy("id_machine", F.unix_micros("created_on").alias("time"))
+        .agg(F.bool_or(is_alert(F.col("failure_probability"), threshold)).alias("red"))
+    )
+
+    def left_of(made: Column, counts: Column) -> Column:
+        """The part of the period from this report on in which one made then would stand."""
+        overlap = F.least(made + micros(hold), closes) - F.greatest(time, opens)
+        return F.when(counts & (overlap > 0), overlap).otherwise(0)
+
+    totals = (
+        Blocks.of(reports, "id_machine", ["time"])
+        .look_back(reports, {"earlier": previous("time"), "was_red": previous("red")})
+        .groupBy("id_machine")
+        .agg(
+            F.sum(left_of(time, ~red) - left_of(F.col("earlier"), ~was_red)).alias("green_us"),
+            F.sum(left_of(time, red) - left_of(F.col("earlier"), was_red)).alias("red_us"),
+            F.count_if(red & ~was_red & (time >= opens) & (time < closes)).alias("onsets"),
+        )
+    )
+    registered, green = machines.select("id_machine").dropna().distinct(), F.col("green_us")
+    return (
+        totals.join(registered, "id_machine", "full")
+        .fillna(0)
+        .select(
+            "id_machine",
+            green,
+            "red_us",
+            (length - green - F.col("red_us")).alias("silent_us"),
+            "onsets",
+            (green / length).alias("availability"),
+            F.try_divide(green / 1e6, "onsets").alias("green_seconds_per_onset"),
+        )
+    )

@@ -1,18 +1,18 @@
 """Given or trained models applied to the whole history, and measured."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.functions.clock import ONE_MINUTE
+from fleetspark.functions.clock import ONE_MINUTE, TICK
 from fleetspark.functions.markers import ALERT_THRESHOLD
 from fleetspark.models import evaluation
 from fleetspark.operators import alerts, reliability
 from fleetspark.operators.feed import first_deliveries
 from fleetspark.operators.layers import with_prediction
 from fleetspark.operators.ranges import drifting
-from fleetspark.operators.readings import flatten
-from fleetspark.plans.inputs import NEXT_MODEL, PRODUCTION_MODEL, Inputs
+from fleetspark.operators.readings import flatten, with_machine
+from fleetspark.plans.inputs import NEXT_MODEL, PRODUCTION_MODEL, REPORT_TIME, Inputs
 from fleetspark.schemas import MINUTE, VIEW_NAMES
 from fleetspark.sources.store import Store
 
@@ -120,3 +120,19 @@ def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, per sensor, whether readings still look like the cases that models learn from."""
     inputs = Inputs(spark, data_dir)
     return evaluation.feature_shift(inputs.labelled_cases(), flatten(inputs.history()))
+
+
+def machine_reliability_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = REPORT_TIME - timedelta(minutes=10),
+    end: datetime = REPORT_TIME,
+    lookback: timedelta = TICK,
+    threshold: float = ALERT_THRESHOLD,
+    model_name: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Report how long each machine was green, red or off the map from ``start`` until ``end``."""
+    inputs = Inputs(spark, data_dir)
+    scored, registered = inputs.scored_history(model_name), with_machine(inputs.devices())
+    return reliability.time_by_colour(scored, registered, start, end, lookback, threshold)
