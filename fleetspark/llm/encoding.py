@@ -14,7 +14,7 @@ from fleetspark.llm.words import Ragged, bounds_of, lists, portions
 # For each byte, whether a white space character can begin with it in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_REMEMBERED_BYTES = 32 * 1024 * 1024
+_REMEMBERED_BYTES = 64 * 1024 * 1024
 _BYTES_PER_CALL = 4096
 
 
@@ -62,22 +62,26 @@ class Encoder:
     """Encodes texts without special tokens, whose names count as ordinary text.
 
     Where the vocabulary allows it, the library is asked only once for each different word, and
-    a bounded table remembers its answers. The ids are the same either way.
+    a bounded table remembers its answers. The ids are the same either way. An encoder loads at its
+    first use, so it can be broadcast, and then serves one task after another in each Python worker.
     """
 
     def __init__(self, vocabulary: bytes):
+        self._vocabulary, self._tokenizer = vocabulary, None
+
+    def _load(self) -> None:
         from tokenizers import Tokenizer
 
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary)
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(self._vocabulary)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(name or "") for name in names])
         has_every_byte = np.count_nonzero(self._token_bytes == 1) >= 256
-        self._by_word = has_every_byte and _never_merges_words(json.loads(vocabulary))
+        self._by_word = has_every_byte and _never_merges_words(json.loads(self._vocabulary))
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _directly(self, texts: list[str]) -> Ragged:
@@ -106,6 +110,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids, as unsigned 32-bit numbers. A null text has none."""
+        if self._tokenizer is None:
+            self._load()
         texts = texts.cast(pa.string()).fill_null("")
         if not self._by_word:
             return self._directly(texts.to_pylist())

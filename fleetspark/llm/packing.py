@@ -31,7 +31,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACED = f"{_PIECES}, sequence_id long, offset long, is_full boolean"
-_TEXT_BYTES = 4 * 1024 * 1024
+_TEXT_BYTES = 16 * 1024 * 1024
 
 # A sequence's id holds its round, its task, and its number within that task.
 _ROUND_SHIFT, _TASK_SHIFT = 56, 32
@@ -153,11 +153,11 @@ def pack_documents(
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     path, layout = vocabulary_path(vocabulary, DEFAULT_VOCABULARY), arrow_schema(_PIECES)
-    content = documents.sparkSession.sparkContext.broadcast(path.read_bytes())
+    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(path.read_bytes()))
 
     def encode_and_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, parts = Encoder(content.value), slices(batches, _TEXT_BYTES)
-        columns = (_cut(part, encoder, end_id, bins.longest_piece) for part in parts)
+        parts = slices(batches, _TEXT_BYTES)
+        columns = (_cut(part, encoder.value, end_id, bins.longest_piece) for part in parts)
         return _place((as_batch(pieces, layout) for pieces in columns), bins, window, 0)
 
     placed, settled = stored(texts_of(documents).mapInArrow(encode_and_place, _PLACED)), []
