@@ -43,13 +43,16 @@ class Copy:
         """The ``reason`` and body of every document that could not be copied."""
         return self.new.store.read(_REJECTED, f"reason string, {BODY} string")
 
+    def _last_copy(self) -> int:
+        return self.new.note().get("last_copy", -1)
+
     def copied(self) -> DataFrame:
         """The documents of the new collection that came from the old one."""
-        return self.new.loaded_between(0, self.new.note().get("last_copy", -1))
+        return self.new.loaded_between(0, self._last_copy())
 
     def loaded_since(self) -> DataFrame:
         """The documents that went straight to the new collection."""
-        return self.new.loaded_between(self.new.note().get("last_copy", -1) + 1, self.new.last_batch())
+        return self.new.loaded_between(self._last_copy() + 1, self.new.last_batch())
 
     def verify(self) -> DataFrame:
         """Compare the collections by id, and return the new store's table of ``differences``.

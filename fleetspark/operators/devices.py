@@ -75,7 +75,8 @@ def open_device_table(store: Store, name: str | None = None) -> DataFrame:
     """The store's newest device table, which the catalog from now on serves under that name."""
     folder = store.latest_folder(STORED_TABLE)
     count = store.note(STORED_TABLE, VERSION, int(folder.rpartition("=")[2]))["buckets"]
-    name, buckets = name or catalog.own_name(store.spark, folder), catalog.Buckets("id_machine", count)
+    name = name or catalog.own_name(store.spark, folder)
+    buckets = catalog.Buckets("id_machine", count)
     return catalog.serve_bucketed(store.spark, name, folder, DEVICE_TABLE, buckets)
 
 

@@ -46,9 +46,12 @@ def with_minute(rows: DataFrame, floor: str = PARTITION_FLOOR) -> DataFrame:
 
 
 def created_between(
-    partitioned: DataFrame, start: datetime | None, end: datetime | None, floor: str = PARTITION_FLOOR
+    partitioned: DataFrame,
+    start: datetime | None,
+    end: datetime | None,
+    floor: str = PARTITION_FLOOR,
 ) -> DataFrame:
-    """The rows from ``start`` until before ``end``, read from only the partitions that they touch."""
+    """The rows from ``start`` until before ``end``, read from their partitions alone."""
     time, minute = F.col("created_on"), F.col(MINUTE)
     if start:
         first = span_number(instant(start), ONE_MINUTE)

@@ -110,8 +110,8 @@ def time_by_colour(
     """How long each machine was green, red or silent in a period, and how often it turned red.
 
     A machine's readings of one instant are one report, which is red if any of them is. It stands
-    for ``hold`` or until the next. So each report adds a whole ``hold`` to its own colour, and takes
-    what was left of the one before from that one's. ``machines`` adds those that never reported.
+    for ``hold`` or until the next. So each report adds a whole ``hold`` to its own colour, and
+    cuts short the one before. ``machines`` adds those that never reported.
     """
     if (length := micros(end - start)) <= 0:
         raise ValueError(f"the period from {start} to {end} is empty")

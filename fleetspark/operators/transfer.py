@@ -98,7 +98,7 @@ def identify_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame, identified: DataFrame) -> DataFrame:
-    """Of the stored, identified lines, those that were judged to have a ``reason`` and some text."""
+    """Of the stored, identified lines, those with a ``reason`` other than being blank."""
     refused = judged.where(F.col("reason") != "blank").select(
         "line_no", "line_text", "id", "reason"
     )
@@ -152,7 +152,8 @@ def judge_lines(
     )
     judged, is_repeat = lookup(identified, repeats, "id"), F.col("line_no") > F.col("first_line")
     if taken is not None:
-        judged = lookup(judged, taken.select("id", F.lit(True).alias("is_taken")), "id")
+        clashes = taken.join(identified.select("id"), "id", "left_semi")
+        judged = lookup(judged, clashes.select("id", F.lit(True).alias("is_taken")), "id")
         is_repeat |= F.col("is_taken")
     judged = judged.withColumn("reason", F.when(is_repeat, "repeated_id").otherwise(judged.reason))
     body = unwrap_fields(F.col("line_text")).alias(BODY)

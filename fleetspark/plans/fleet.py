@@ -115,7 +115,7 @@ def materialize_devices(
     It is bucketed and sorted by machine. With the data folder as the target, the map and SQL use it
     from then on, also in other sessions.
     """
-    store = Store(spark, target)
-    table = load_device_table(_devices(spark, data_dir), store, name, strict=strict, buckets=buckets)
+    devices, store = _devices(spark, data_dir), Store(spark, target)
+    table = load_device_table(devices, store, name, strict=strict, buckets=buckets)
     mark_origin(spark, name, str(data_dir))
     return table

@@ -83,7 +83,7 @@ class Inputs:
     def device_table(self, name: str | None = None, target: str | None = None) -> DataFrame:
         """The keyed, typed devices: the catalog's table of that name, or else the folder's own.
 
-        The folder has one if it was the target of ``materialize_devices``. Otherwise one is written.
+        The folder has one if it was the target of ``materialize_devices``. If not, one is written.
         """
         if name:
             return self.spark.table(name)

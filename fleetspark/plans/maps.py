@@ -62,7 +62,8 @@ class FailureMap:
         if unchanged and self._period == (as_of, lookback):
             spark.catalog.refreshTable(self._view)
         else:
-            self.draw(current_readings(tables[0], as_of, lookback)).createOrReplaceTempView(self._view)
+            current = current_readings(tables[0], as_of, lookback)
+            self.draw(current).createOrReplaceTempView(self._view)
             self._period, self._tables = (as_of, lookback), tables
         return spark.table(self._view)
 

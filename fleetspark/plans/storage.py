@@ -134,9 +134,9 @@ def machine_history(
 ) -> DataFrame:
     """Fetch the stored readings of some machines; by default, of those that are red on the map.
 
-    Only the minutes from ``start`` until before ``end`` are opened, and of those only the row groups
-    that have one of the machines. A data folder without a stored collection is first stored in the
-    target.
+    Only the minutes from ``start`` until before ``end`` are opened, and of those only the row
+    groups that have one of the machines. A data folder without a stored collection is first stored
+    in the target.
     """
     inputs = Inputs(spark, data_dir)
     collection = stored_collection(spark, data_dir, "device_metrics")
@@ -144,7 +144,8 @@ def machine_history(
     if not collection.exists():
         collection.append(layout.arrange_by_minute(inputs.readings(), floor))
     if machines is None:
-        scored = inputs.model(model_name).score(current_readings(collection.read(), as_of, lookback))
+        current = current_readings(collection.read(), as_of, lookback)
+        scored = inputs.model(model_name).score(current)
         wanted = scored.where(is_alert(F.col("failure_probability"), threshold))
     else:
         wanted = small_table(spark, ([machine] for machine in machines), "id_machine string")
@@ -221,7 +222,9 @@ def deduplicate_metrics(
     def clean(readings: DataFrame) -> DataFrame:
         documents = spread(readings.select("id", "created_on", BODY))
         removed = store.replace("removed", quality.redundant_copies(documents))
-        return layout.with_minute(readings.join(removed, "id", "left_anti")).hint("rebalance", MINUTE)
+        kept = readings.join(removed, "id", "left_anti")
+        return layout.with_minute(kept).hint("rebalance", MINUTE)
 
     _rearrange(Inputs(spark, data_dir), store.root, clean)
-    return store.read("removed", "id string, id_machine string, sampleperiod timestamp, kept_id string")
+    columns = "id string, id_machine string, sampleperiod timestamp, kept_id string"
+    return store.read("removed", columns)

@@ -77,7 +77,8 @@ def may_describe(spark: SparkSession, name: str, folder: str) -> bool:
     if not spark.catalog.tableExists(name):
         return False
     comment = spark.catalog.getTable(name).description or ""
-    return not comment.startswith(_MADE_FROM) or comment == _MADE_FROM + files.full_name(spark, folder)
+    origin = comment.removeprefix(_MADE_FROM)
+    return origin in (comment, files.full_name(spark, folder))
 
 
 def _create(spark: SparkSession, name: str, folder: str, schema: str, layout: object) -> None:
@@ -124,7 +125,8 @@ def serve_bucketed(
     shape = {"Num Buckets": str(buckets.count), "Bucket Columns": f"[`{buckets.key}`]"}
     if known := details(spark, name):
         require_external(spark, name)
-        if shape.items() <= known.items() and spark.table(name).schema == StructType.fromDDL(schema):
+        same_columns = spark.table(name).schema == StructType.fromDDL(schema)
+        if same_columns and shape.items() <= known.items():
             location = {"name": name, "folder": files.full_name(spark, folder)}
             spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", location)
         else:
@@ -176,6 +178,7 @@ def swap_view(spark: SparkSession, name: str, query: str) -> None:
     with _lock:
         key = spark.sparkContext.applicationId, name
         if _declared.get(key) != query:
-            change = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
+            exists = spark.catalog.tableExists(name)
+            change = "ALTER VIEW" if exists else "CREATE VIEW IF NOT EXISTS"
             spark.sql(f"{change} {name} AS {query}")
             _declared[key] = query

@@ -11,9 +11,11 @@ The view joins the current layout to the batches that came after it, and hides w
 new layout goes live by swapping that view.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import takewhile
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation
@@ -137,9 +139,12 @@ class Collection:
             f"AND {retained('batch', 'layout')} AND {retained('loaded_in', 'through')}"
         )
 
+    def _view_name(self) -> str:
+        return catalog.own_name(self._spark, f"{self.store.root}/live")
+
     def view(self) -> str:
         """Bring the catalog up to date with the folders, and return the name of the live view."""
-        name = catalog.own_name(self._spark, f"{self.store.root}/live")
+        name = self._view_name()
         with _view_lock:
             query = f"SELECT {', '.join(_COLUMNS)} FROM ({self._query(self._extent())})"
             catalog.swap_view(self._spark, name, query)
@@ -188,12 +193,13 @@ class Collection:
 
     def _announce(self) -> None:
         """Show a change to those who read the view by name."""
-        if self._spark.catalog.tableExists(catalog.own_name(self._spark, f"{self.store.root}/live")):
+        if self._spark.catalog.tableExists(self._view_name()):
             self.view()
 
     def publish(self, batch: StagedBatch, **note: object) -> str:
         """Make a staged batch visible, and return its folder. It fails if another came first."""
-        folder = self.store.publish(batch.root, DOCUMENTS, BATCH, batch.number, **self.note() | note)
+        note = self.note() | note
+        folder = self.store.publish(batch.root, DOCUMENTS, BATCH, batch.number, **note)
         self.deliver_attachments()
         self._announce()
         return folder
@@ -259,19 +265,24 @@ class Collection:
         self.store.publish(staged, ARCHIVE, BATCH, extent.archive + 1, **note)
         self._announce()
 
+    def _dead(self, table: str, first_live: int, last_expired: int, bound: int) -> Iterator[str]:
+        root, depth = f"{self.store.root}/{table}", 2 if table == DOCUMENTS else 1
+        numbers = self.store.numbers(table, BATCH)
+        for number in takewhile(lambda one: one < first_live or one <= last_expired, numbers):
+            paths = files.partitions(self._spark, root, [f"{BATCH}={number}"], depth)
+            dead = [one for one in paths if number < first_live or int(one.split("=")[-1]) < bound]
+            # The newest folder stays, as it has the table's number and note.
+            if dead == paths and number < numbers[-1]:
+                dead = [f"{BATCH}={number}"]
+            yield from (f"{root}/{path}" for path in dead)
+
     def dead_folders(self) -> Iterator[str]:
-        """The partitions that the view no longer reads, being rewritten or archived.
+        """The folders that the view no longer reads, their rows being rewritten or archived.
 
         Keep those of ``documents`` until streams have passed them and redeliveries have ceased.
         """
         extent = self._extent()
-        for table, depth, first_live, covered in (
-            (DOCUMENTS, 2, extent.laid_out.get("through", -1) + 1, extent.expired.get("through", -1)),
-            (LAYOUTS, 1, extent.laid_out.get("base", 0), extent.expired.get("layout", -1)),
-        ):
-            folder = f"{self.store.root}/{table}"
-            for number in self.store.numbers(table, BATCH):
-                for path in files.partitions(self._spark, folder, [f"{BATCH}={number}"], depth):
-                    minute = int(path.rpartition("=")[2])
-                    if number < first_live or (number <= covered and minute < extent.expired["before"]):
-                        yield f"{folder}/{path}"
+        laid_out, expired = (defaultdict(lambda: -1, n) for n in (extent.laid_out, extent.expired))
+        bound = expired["before"]
+        yield from self._dead(DOCUMENTS, laid_out["through"] + 1, expired["through"], bound)
+        yield from self._dead(LAYOUTS, laid_out["base"], expired["layout"], bound)

@@ -36,7 +36,8 @@ class ProgressRecorder(StreamingQueryListener):
         """Save a batch's report under its label."""
         if (report := event.progress).runId == self._run_id:
             spark, staged = self._store.spark, self._store.staging_folder()
-            location = f"{self._store.root}/{PROGRESS}/{batch_label(report.id, report.batchId)}.json"
+            label = batch_label(report.id, report.batchId)
+            location = f"{self._store.root}/{PROGRESS}/{label}.json"
             if not files.exists(spark, location):
                 files.write_text(spark, staged, report.json)
                 files.put_in_place(spark, staged, location)

@@ -74,7 +74,8 @@ class Store:
         """What was noted when a version or batch was published; nothing for the number -1."""
         if number < 0:
             return {}
-        return json.loads(files.read_text(self.spark, f"{self.folder(table, kind, number)}/{_NOTE}"))
+        location = f"{self.folder(table, kind, number)}/{_NOTE}"
+        return json.loads(files.read_text(self.spark, location))
 
     @contextmanager
     def new_version(self, table: str, **note: object) -> Iterator[str]:

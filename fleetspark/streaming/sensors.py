@@ -141,7 +141,8 @@ def _run_tracker(sensors: Sequence[str]) -> Update:
         else:
             state.update((readings[settled:], open_runs))
             if settled < len(readings):
-                state.setTimeoutTimestamp((slice_end if is_slice else readings[settled][0]) // 1000 + 1)
+                settles_at = slice_end if is_slice else readings[settled][0]
+                state.setTimeoutTimestamp(settles_at // 1000 + 1)
         if rows:
             yield pd.DataFrame(rows, columns=columns)
 
@@ -155,10 +156,10 @@ def start_drift(
 
     def start(readings: DataFrame, own: Output) -> StreamingQuery:
         slice_end = F.unix_micros(span_start("sampleperiod", SLICE)) + micros(SLICE)
-        slice_end = F.when(F.col("id_machine").isin(*flooding), slice_end).otherwise(_UNSLICED)
+        sliced = F.when(F.col("id_machine").isin(*flooding), slice_end).otherwise(_UNSLICED)
         time = F.unix_micros("sampleperiod").alias("time")
         runs = with_state(
-            readings.select("id_machine", slice_end.alias("slice_end"), time, "reading_no", *sensors),
+            readings.select("id_machine", sliced.alias("slice_end"), time, "reading_no", *sensors),
             ["id_machine", "slice_end"],
             _run_tracker(sensors),
             _RUNS,
@@ -180,7 +181,8 @@ def _stitched(edges: DataFrame, sensors: Sequence[str]) -> DataFrame:
     steps = drift.steps(points, sensors, Blocks.of(points, "id_machine", SAMPLE_ORDER))
     known = edges.select("sensor", "first", "last", F.col("step_count").alias("stands_for"))
     weighted = steps.join(known, ["sensor", "first", "last"], "left")
-    return drift.join_steps(weighted.withColumn("step_count", F.coalesce("stands_for", "step_count")))
+    weighted = weighted.withColumn("step_count", F.coalesce("stands_for", "step_count"))
+    return drift.join_steps(weighted)
 
 
 def drift_episodes(
@@ -192,8 +194,8 @@ def drift_episodes(
     """
 
     def point(end: str) -> Column:
-        time = F.timestamp_micros(f"{end}_time")
-        return record(sampleperiod=time, reading_no=f"{end}_number", value=f"{end}_value").alias(end)
+        time, number = F.timestamp_micros(f"{end}_time"), f"{end}_number"
+        return record(sampleperiod=time, reading_no=number, value=f"{end}_value").alias(end)
 
     found = findings(store, "runs", _RUNS, ["id_machine", "slice_end"], include_open)
     columns = "id_machine", "sensor", point("first"), point("last"), "step_count"

@@ -40,7 +40,8 @@ def start_tick_statistics(documents: DataFrame, output: Output) -> StreamingQuer
     """
     ticks = documents.groupBy(F.window("created_on", f"{TICK.seconds} seconds")).agg(*batch_size())
     bounds = (F.col("window")[side].alias(f"tick_{side}") for side in ("start", "end"))
-    return output.append_batches(ticks.select(*bounds, "docs", "body_bytes"), "ticks", mode="update")
+    updates = ticks.select(*bounds, "docs", "body_bytes")
+    return output.append_batches(updates, "ticks", mode="update")
 
 
 def tick_statistics(store: Store) -> DataFrame:

@@ -121,6 +121,6 @@ def stopping_at(owner, name, when=lambda *_: True):
             raise InterruptedError("stopped by the test")
         return original(*arguments, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(owner, name, stop)
         yield

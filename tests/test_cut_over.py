@@ -8,6 +8,7 @@ from fleetspark.operators.cutover import Copy
 from fleetspark.plans.inputs import AFTER_FEED
 from fleetspark.plans.maps import failure_map_on_write
 from fleetspark.plans.transfer import cut_over_to_new_store
+from fleetspark.schemas import VOLTAGE
 from fleetspark.sources import files
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import read_table
@@ -20,7 +21,7 @@ def stored(key, own_id, machine):
 
 
 def fed(number, seconds, machine, volts=100.0):
-    return dict(reading_no=number, received_at=at(seconds), id_machine=machine, cathode_voltage=volts)
+    return {"reading_no": number, "received_at": at(seconds), "id_machine": machine, VOLTAGE: volts}
 
 
 @pytest.fixture
@@ -29,7 +30,11 @@ def folder(tmp_path):
         tmp_path / "data",
         forest_nodes=STUMP,
         # B is valid only in the new store, which refuses its second document.
-        devices=[device("1", "A", _id="1"), device("2", "B", 5.0, _id="2"), device("3", "B", _id="2")],
+        devices=[
+            device("1", "A", _id="1"),
+            device("2", "B", 5.0, _id="2"),
+            device("3", "B", _id="2"),
+        ],
         # The damaged body is made up for the test.
         device_metrics=[stored("a", "a", "A"), stored("b", "a", "B"), ("c", at(0), "{cut")],
         sensor_feed=[
@@ -56,7 +61,8 @@ def test_stops_and_reruns_lose_and_double_nothing(spark, folder, tmp_path):
         )
     assert read_table(spark, roots["old"], "device_metrics").count() == 5
     report = Store(spark, f"{roots['target']}/device_metrics")
-    assert_rows(report.read("differences", "id string, status string"), [("b", "missing"), ("c", "missing")])
+    differences = report.read("differences", "id string, status string")
+    assert_rows(differences, [("b", "missing"), ("c", "missing")])
 
     new = write_tables(roots["target"], forest_nodes=STUMP)
     drawn = failure_map_on_write(spark, new, as_of=AFTER_FEED)

@@ -29,7 +29,7 @@ def folder(spark, tmp_path, store):
         forest_nodes=STUMP,
         devices=[device(str(n), name) for n, name in enumerate(["twice", "same", "moved", "gone"])],
         device_export=enumerate(lines),
-        device_metrics=[reading(f"{n}", 0, m, 100) for n, m in enumerate(["moved", "moved", "gone"])],
+        device_metrics=[reading(key, 0, key[:-1], 100) for key in ("moved1", "moved2", "gone1")],
     )
     materialize_devices(spark, folder, name=NAME, buckets=3, target=store.root)
     return folder
@@ -52,7 +52,8 @@ def test_sql_and_a_kept_map_see_the_changes_under_the_same_name(spark, folder, s
             ("twice", "removed", None, 0),
         ],
     )
-    for drawn in (dashboard.refresh(REPORT_TIME), views.named_subquery(spark, folder, device_table=NAME)):
+    by_sql = views.named_subquery(spark, folder, device_table=NAME)
+    for drawn in (dashboard.refresh(REPORT_TIME), by_sql):
         assert_rows(drawn.select("id", "lon"), [("moved", 7.0), ("moved", 7.0), ("gone", None)])
     assert catalog.details(spark, NAME)["Num Buckets"] == "3"
     assert_rows(store.read("line_quarantine", "line_no long, reason string"), [(6, "not_object")])

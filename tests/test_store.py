@@ -43,7 +43,8 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 def test_the_catalog_learns_of_many_old_batches_and_of_each_new_one(spark, store):
     for number in range(50):
-        write_file(f"{store.folder('t', BATCH, number)}/part=-{number}/f.parquet", "id long", [(1,)])
+        folder = store.folder("t", BATCH, number)
+        write_file(f"{folder}/part=-{number}/f.parquet", "id long", [(1,)])
     table = spark.table(batch_table(store, "t", "id bigint, part bigint", ["part"]))
     assert table.count() == 50
     store.append("t", spark.range(2).selectExpr("id", "id + 1 AS part"), ["part"])
