@@ -11,7 +11,8 @@ min-hash to an interval of spans, so the search works on intervals and never lis
    agree are verified by their true Jaccard similarity.
 4. Variants and fragments in still earlier documents can lead the windows of a span astray. Each
    undecided span therefore names anchors, rare tokens of which any source must hold one. It meets
-   their earlier holders in growing waves, until one resembles it or all have been tried.
+   their earlier holders in growing waves, until one resembles it or all have been tried. Of
+   equal undecided spans, only the earliest needs to search.
 """
 
 from collections.abc import Iterator
@@ -41,7 +42,6 @@ from fleetspark.llm.words import (
     Ragged,
     Words,
     bounds_of,
-    combine,
     grams,
     lists,
     ranges,
@@ -52,8 +52,8 @@ from fleetspark.llm.words import (
 from fleetspark.operators.keyed import lookup
 
 _STRETCHES = (
-    "doc_id long, text_hash long, origin int, size int, tokens array<int>, counts array<int>, "
-    "windows array<struct<signature: long, first: int, last: int, centre: int>>"
+    "doc_id long, text_hash long, origin int, sizes array<int>, tokens array<int>, "
+    "counts array<int>, windows array<struct<signature: long, first: int, last: int, centre: int>>"
 )
 _PIECES = (
     "stretch long, doc_id long, low int, ours array<int>, "
@@ -66,7 +66,7 @@ _RESULT = (
 
 # The undecided spans of a piece of a stretch are the bits of one long.
 _PIECE_SPANS = 62
-_FIRST_WAVE, _WAVE_GROWTH = 4, 16
+_FIRST_WAVE, _WAVE_GROWTH = 2, 8
 _TILE = 512
 
 
@@ -125,10 +125,20 @@ def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.ListArr
     return lists(bounds_of([len(row[0]) for row in rows]), structs(**fields))
 
 
+def _nearby_minima(values: np.ndarray, before: int, after: int) -> np.ndarray:
+    """For each position, the least value from ``before`` places back to ``after`` places on."""
+    highest = np.iinfo(np.int32).max
+    minima, covered = np.pad(values.astype(np.int32), (before, after), constant_values=highest), 1
+    while step := min(covered, before + after + 1 - covered):
+        minima, covered = np.minimum(minima[step:], minima[:-step]), covered + step
+    return minima
+
+
 def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) -> list:
     """Runs of spans with enough shared tokens and min-hashes, with tokens and shared windows.
 
-    ``counts`` are the tokens' frequencies, and ``size`` is the fewest different tokens of a span.
+    ``counts`` are the tokens' frequencies. Of the spans that have a token, or miss it only by the
+    leeway, ``sizes`` gives the fewest different tokens.
     Tokens are only ever compared between two stretches, for which 32 bits of their hashes suffice.
     """
     tokens, windows = rule.tokens(part["text"]), []
@@ -165,10 +175,12 @@ def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) ->
     )
     lengths = ends - starts + rule.width - 1
     used = ranges(starts, lengths)
+    spans = np.where(used < np.repeat(ends, lengths), sizes[used], rule.width)
+    smallest = _nearby_minima(spans, rule.width - 1 + rule.leeway, rule.leeway)
     return [
         *(part[name].take(owners) for name in ROW_KEY),
         starts - tokens.bounds[owners],
-        np.minimum.reduceat(sizes, np.column_stack((starts, ends)).ravel())[::2],
+        lists(bounds_of(lengths), smallest),
         lists(bounds_of(lengths), tokens.values[used].astype(np.int32)),
         lists(bounds_of(lengths), counts[used]),
         lists(bounds_of(np.bincount(stretch, minlength=len(starts))), listed),
@@ -377,6 +389,22 @@ def _open_pieces(
     )
 
 
+def _copies_and_firsts(pieces: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]:
+    """The intervals of the pieces that equal one of an earlier document, and the other pieces."""
+    keyed = pieces.withColumn("content", F.xxhash64("ours"))
+    earliest = keyed.groupBy("content").agg(F.min("doc_id").alias("source_id"))
+    classed, is_copy = stored(lookup(keyed, earliest, "content")), F.expr("source_id < doc_id")
+    whole = F.lit(0).alias("first"), (F.size("ours") - rule.width).alias("last")
+    copies = classed.where(is_copy).select("stretch", "low", "source_id", *whole)
+    return _within_stretch(copies), classed.where(~is_copy).select(*pieces.columns)
+
+
+def _within_stretch(intervals: DataFrame) -> DataFrame:
+    """Count ``first`` and ``last`` from the start of the stretch, and no longer from ``low``."""
+    moved = {end: F.col(end) + F.col("low") for end in ("first", "last")}
+    return intervals.withColumns(moved).drop("low")
+
+
 def _around(first: Column, last: Column, rule: Resemblance) -> Column:
     """The ``tokens`` that a comparison can need, given anchors from ``first`` to ``last``."""
     reach = rule.width - 1 + 2 * rule.leeway
@@ -397,14 +425,13 @@ def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> Data
     )
     source = F.col("doc_id").alias("source_id"), F.col("stretch").alias("source")
     likely, _ = split_by_ids(
-        stretches.select(*source, "size", "tokens", F.posexplode("tokens").alias("at", "doc_id")),
+        stretches.select(*source, "sizes", "tokens", F.posexplode("tokens").alias("at", "doc_id")),
         wanted.select(F.col("token").alias("doc_id")),
     )
     content = F.xxhash64(_around(F.col("at"), F.col("at"), rule))
     places = (
         likely.withColumns({"token": F.col("doc_id"), "content": content})
-        .drop("tokens")
-        .groupBy("token", "size", "content")
+        .groupBy("token", F.get("sizes", "at").alias("size"), "content")
         .agg(F.min(F.struct("source_id", "source", "at")).alias("place"))
         .select("token", "size", "content", "place.*")
     )
@@ -449,7 +476,8 @@ def _repeats_of_any(
 ) -> Iterator[DataFrame]:
     """Wave by wave, the intervals of open spans that repeat an earlier holder of their anchors.
 
-    A span leaves only when it has a source, or when its anchors have no more holders.
+    An anchor's holders of all sizes form one queue, in which the commonest size, that of the hub of
+    a family, is ``ahead``. A span leaves only when it has a source, or when its queues are used up.
     """
 
     def intervals(bits: int, ours: list, theirs: list) -> tuple[np.ndarray, np.ndarray]:
@@ -471,21 +499,27 @@ def _repeats_of_any(
             F.min("source_id").alias("earliest"), F.max("turn").alias("last_turn")
         )
     )
-    piece = ["stretch", "low"]
+    piece, holder_count = ["stretch", "low"], F.col("last_turn") + 1
+    commonest_first = Window.partitionBy(*piece, "token").orderBy(F.desc("last_turn"), "size")
     waiting = (
         pieces.select(*piece, "doc_id", F.inline("anchors"))
         .join(groups, "token")
         .where((F.col("size") <= F.col("room")) & (F.col("earliest") < F.col("doc_id")))
+        .groupBy(*piece, "doc_id", "token", "size", "last_turn")
+        .agg(F.bit_or("spans").alias("spans"))
+        .withColumn("ahead", F.sum(holder_count).over(commonest_first) - holder_count)
     )
     sources = stretches.select(F.col("stretch").alias("source"), "tokens")
     start, end = 0, _FIRST_WAVE
     while not (waiting := stored(waiting)).isEmpty():
-        wave = holders.where(F.col("turn").between(start, end - 1))
-        last_tile = F.floor(F.least("last_turn", F.lit(end - 1)) / _TILE)
+        wave = holders.where(F.col("turn") < end)
+        low = F.greatest(start - F.col("ahead"), F.lit(0))
+        high = F.least(end - 1 - F.col("ahead"), "last_turn")
         pairs = stored(
-            waiting.withColumn("tile", F.explode(F.sequence(F.lit(start // _TILE), last_tile)))
+            waiting.where(low <= high)
+            .withColumn("tile", F.explode(F.sequence(F.floor(low / _TILE), F.floor(high / _TILE))))
             .join(wave.withColumn("tile", F.floor(wave["turn"] / _TILE)), ["token", "size", "tile"])
-            .where(F.col("source_id") < F.col("doc_id"))
+            .where(F.col("turn").between(low, high) & (F.col("source_id") < F.col("doc_id")))
             # Anchors far apart in a long source make pairs of their own, which keeps each small.
             .withColumn("section", F.floor(F.col("at") / (8 * rule.width)))
             .groupBy(*piece, "source", "source_id", "section")
@@ -497,9 +531,7 @@ def _repeats_of_any(
             .join(sources, "source")
             .select(*piece, "source_id", F.inline(similar))
         )
-        yield found.withColumns(
-            {name: F.col(name) + F.col("low") for name in ("first", "last")}
-        ).drop("low")
+        yield _within_stretch(found)
 
         bits = F.bit_or(bit(F.col("last") + 1) - bit(F.col("first")))
         waiting = (
@@ -567,8 +599,9 @@ def repeated_passages(
     pairs, is_own = stored(_matched_windows(stretches, rule)), F.col("stretch") == F.col("source")
     intervals = stored(_repeats_of_earliest(stretches, pairs.where(~is_own), rule))
     pieces = stored(_open_pieces(stretches, pairs.where(is_own), intervals, rule))
-    for wave in _repeats_of_any(stretches, pieces, rule):
-        intervals = intervals.unionByName(wave)
+    copies, pieces = _copies_and_firsts(pieces, rule)
+    for found in (copies, *_repeats_of_any(stretches, pieces, rule)):
+        intervals = intervals.unionByName(found)
     words = F.struct(
         (F.col("origin") + F.col("first")).alias("start"),
         (F.col("origin") + F.col("last") + rule.min_words).alias("end"),

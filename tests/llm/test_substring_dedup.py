@@ -6,6 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetspark.llm import substring_dedup
 from fleetspark.llm.substring_dedup import _similarities, repeated_passages
 from fleetspark.llm.words import Words, grams, mix
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, numbered, words_of
@@ -150,6 +151,24 @@ def test_late_sources_are_found_in_a_crowd_of_variants(spark):
     assert_whole_recall(spark, texts + chain, repeats=100)
 
 
+def test_twice_the_near_copies_cost_about_twice_the_comparisons(spark, monkeypatch):
+    prose, written, store = Prose(14), [], substring_dedup.stored
+    template = prose.words(100) + ["ho", "hum"] * 30
+    texts = [" ".join(prose.edited(template, 3)) for _ in range(1200)]
+
+    def record(rows):
+        written.append(store(rows))
+        return written[-1]
+
+    def comparisons(count):
+        written.clear()
+        repeated_passages(numbered(spark, texts[:count]))
+        return sum(table.count() for table in written if "section" in table.columns)
+
+    monkeypatch.setattr(substring_dedup, "stored", record)
+    assert 0 < comparisons(1200) < 2.5 * comparisons(600)
+
+
 def test_odd_rows(spark):
     prose = Prose(6)
     passage, long_text, echo = prose.text(60), prose.text(40_000), "la " * 3000
