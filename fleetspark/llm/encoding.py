@@ -2,20 +2,24 @@
 
 import json
 import os
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetspark.llm.words import Ragged, bounds_of, lists, portions
+from fleetspark.llm.words import Ragged, bounds_of, lists
 
 # For each byte, whether a white space character can begin with it in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek or Cyrillic letters, perhaps after a space: byte-level BPE never splits these.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# How byte-level vocabularies spell the zero byte.
+_ZERO_BYTE = "\u0100"
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
-_BYTES_PER_CALL = 4096
+_REMEMBERED_BYTES = 16 * 1024 * 1024
+_TEXTS_PER_CALL = 128
 
 
 def vocabulary_path(vocabulary: str | None, default_name: str) -> Path:
@@ -27,50 +31,69 @@ def vocabulary_path(vocabulary: str | None, default_name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
-def _never_merges_words(settings: dict) -> bool:
-    """Whether this is plain byte-level BPE, which starts afresh at the space before each word."""
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether this is byte-level BPE with its usual split pattern, and no merge has a zero byte."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    extras = "continuing_subword_prefix", "end_of_word_suffix", "dropout", "ignore_merges"
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+        and "merges" in model
+        and not any(map(model.get, extras))
+        and [name for name in model["vocab"] if _ZERO_BYTE in name] == [_ZERO_BYTE]
         and all(token["special"] for token in settings.get("added_tokens", ()))
     )
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' chunks and each text's bounds in them. A text's first chunk may be empty.
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where the split pattern surely cuts too, and each text's bounds in the chunks.
 
-    Every other chunk begins with one space and a character that is no white space.
+    That is before the space that opens a word, between an ASCII letter and another ASCII sign, and
+    after a line break that has no white space beside it.
     """
     origins = bounds_of(pc.binary_length(texts).to_numpy())
     content = pc.binary_join(lists([0, len(texts)], texts), "")[0].as_buffer()
-    data = np.frombuffer(content, np.uint8)
-    is_space = data == ord(" ")
-    is_space[origins[origins > 0] - 1] = False
-    cuts = np.flatnonzero(is_space)
-    cuts = cuts[~_MAY_BEGIN_SPACE[data[cuts + 1]]]
-    places = np.searchsorted(cuts, origins)
-    offsets = np.insert(cuts, places, origins).astype(np.int32)
+    data = np.pad(np.frombuffer(content, np.uint8), (0, 1))
+    is_cut = np.zeros(len(data), dtype=bool)
+    is_cut[origins] = True
+    spaces, breaks = (np.flatnonzero(data == ord(sign)) for sign in " \n")
+    is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    follows_a_sign = (data[breaks - 1] > 0x20) & (data[breaks - 1] < 0x80)
+    is_cut[breaks[follows_a_sign & ~_MAY_BEGIN_SPACE[data[breaks + 1]]] + 1] = True
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    offsets = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), content)
-    return chunks, places + np.arange(len(origins))
+    return chunks, np.searchsorted(offsets, origins)
+
+
+def _ids(tokenizer, texts: pa.Array) -> Ragged:
+    rows = [
+        encoded.ids
+        for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
+        for encoded in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    ]
+    bounds = bounds_of(list(map(len, rows)))
+    return Ragged(np.fromiter(chain.from_iterable(rows), np.uint32, bounds[-1]), bounds)
 
 
 class Encoder:
     """Encodes texts without special tokens, whose names count as ordinary text.
 
-    Where the vocabulary allows it, the library is asked only once for each different word, and
-    a bounded table remembers its answers. The ids are the same either way. An encoder loads at its
+    Where the vocabulary allows it, the library is asked only once for each different word, and a
+    bounded table remembers its answers. The ids are the same either way. An encoder loads at its
     first use, so it can be broadcast, and then serves one task after another in each Python worker.
     """
 
     def __init__(self, vocabulary: bytes):
-        self._vocabulary, self._tokenizer = vocabulary, None
+        self._vocabulary, self._tokenizer, self._merger = vocabulary, None, None
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _load(self) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,48 +101,37 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(name or "") for name in names])
-        has_every_byte = np.count_nonzero(self._token_bytes == 1) >= 256
-        self._by_word = has_every_byte and _never_merges_words(json.loads(self._vocabulary))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def _directly(self, texts: list[str]) -> Ragged:
-        encode = self._tokenizer.encode_batch_fast
-        rows = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        bounds = bounds_of(list(map(len, rows)))
-        return Ragged(np.fromiter(chain.from_iterable(rows), np.uint32, bounds[-1]), bounds)
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words many at a time. Their lengths in bytes tell which ids are whose."""
-        sizes = pc.binary_length(words).to_numpy()
-        starts = [portion.start for portion in portions(sizes, _BYTES_PER_CALL)]
-        joined = pc.binary_join(lists([*starts, len(words)], words), "")
-        ids = self._directly(joined.to_pylist()).values
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(sizes))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, lists(bounds, ids)])
-
-    def _of_words(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._learn(numbered.dictionary[known:])
-        return self._ids.take(numbered.indices[known:])
+        if _is_plain_byte_level(json.loads(self._vocabulary)):
+            self._merger = Tokenizer(tokenizer.model)
+            self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _of_plain_words(self, words: pa.Array) -> pa.ListArray:
+        """These need no splitting, so many are merged in one go, with a zero byte after each."""
+        ended = pc.binary_join_element_wise(words, "", "\0")
+        groups = lists([*range(0, len(words), _TEXTS_PER_CALL), len(words)], ended)
+        ids = _ids(self._merger, pc.binary_join(groups, "")).values
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_ZERO_BYTE))
+        return lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _of_new(self, chunks: pa.Array) -> pa.ListArray:
+        is_plain = np.array(pc.match_substring_regex(chunks, _PLAIN_WORD), dtype=bool)
+        others = _ids(self._tokenizer, chunks.filter(~is_plain))
+        both = [lists(others.bounds, others.values), self._of_plain_words(chunks.filter(is_plain))]
+        places = np.where(is_plain, len(both[0]) + np.cumsum(is_plain), np.cumsum(~is_plain))
+        return pa.concat_arrays(both).take(places - 1)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids, as unsigned 32-bit numbers. A null text has none."""
         if self._tokenizer is None:
             self._load()
         texts = texts.cast(pa.string()).fill_null("")
-        if not self._by_word:
-            return self._directly(texts.to_pylist())
-        chunks, bounds = _cut_before_words(texts)
-        is_word = np.ones(len(chunks), dtype=bool)
-        is_word[bounds[:-1]] = False
-        heads = self._directly(chunks.take(bounds[:-1]).to_pylist())
-        words = self._of_words(chunks.filter(is_word))
-        places = words.offsets.to_numpy()[bounds - np.arange(len(bounds))]
-        ids = np.insert(words.values.to_numpy(), np.repeat(places[:-1], heads.counts), heads.values)
-        return Ragged(ids, places + heads.bounds)
+        if self._merger is None:
+            return _ids(self._tokenizer, texts)
+        (chunks, bounds), known = _chunks(texts), len(self._known)
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        table = pa.concat_arrays([self._ids, self._of_new(numbered.dictionary[known:])])
+        # Frequent words come early, so a table that is full loses little by staying as it is.
+        if numbered.dictionary.nbytes + table.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._ids = numbered.dictionary, table
+        ids = table.take(numbered.indices[known:])
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])

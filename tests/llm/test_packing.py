@@ -16,7 +16,7 @@ from fleetspark.llm.queries import packing
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, numbered
 from tests.support import assert_rows, read_rows
 
-SIGNS = [*"    ab'sé1.,-\n\t\x00\x1c\x85\xa0 　語я😀", "'ll", "<|endoftext|>"]
+SIGNS = [*"    aZ'sé×1.@{-\n\n\t\x00\x1c\x85\xa0 　語я😀", "'ll", "<|endoftext|>"]
 
 
 def load(name):
@@ -64,7 +64,7 @@ def test_ids_are_those_of_the_library(encoders, texts):
     assert_same_ids(*encoders, texts)
 
 
-def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
+def test_a_full_table_of_words_changes_no_ids(encoders, monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 100)
     for _ in range(3):
         assert_same_ids(*encoders, [Prose(1).text(2000)])
