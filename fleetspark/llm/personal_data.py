@@ -4,6 +4,7 @@ A regular expression proposes a span, a validator such as a checksum confirms it
 around it raise or lower its score. Every search takes time in proportion to the text.
 """
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -72,6 +73,20 @@ def _social_security_number(match: str) -> int:
     return len(match) * (0 < area < 900 and area != 666 and group > 0 and serial > 0)
 
 
+def _ipv6_address(match: str) -> int:
+    """With fewer than three groups it is more likely to be program text, such as ``a::b``."""
+    try:
+        ipaddress.IPv6Address(match)
+    except ValueError:
+        return 0
+    return len(match) * (len(match.replace(":", " ").split()) >= 3)
+
+
+def _unlike_a_word(match: str) -> int:
+    """A secret's value has more than letters in it."""
+    return len(match) * (not re.split("[:=]", match, maxsplit=1)[1].strip(" \"'.").isalpha())
+
+
 class Span(NamedTuple):
     """Personal data at code points ``start`` to ``end``, exclusive, with a score from 0 to 1."""
 
@@ -124,6 +139,14 @@ class Recognizer(NamedTuple):
 
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard payment tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile móvil phone tel telefon telephone teléfono téléphone"
+_ADDRESS_WORDS = "address adresse client dirección host ip login server"
+_SECRET_WORDS = "access api auth bearer credentials key login secret token"
+
+# The published prefixes of access keys: AWS, GitHub, Google, Slack, and the "sk" of many services.
+_KEY_FORMS = (
+    r"\b(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{30,}+|AIza[\w-]{35}|xox[abprs]-[\w-]{10,}+"
+    r"|sk[_-][\w-]{20,}+)"
+)
 
 # Forms so distinctive that no context takes them below the default score limit.
 BASE_RECOGNIZERS = (
@@ -141,7 +164,7 @@ BASE_RECOGNIZERS = (
         r"[0-9]+(?:\.[0-9]+){3}",
         _ip_address,
         score=0.7,
-        context="address adresse client dirección host ip login server",
+        context=_ADDRESS_WORDS,
         opening="[0-9]",
     ),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _digits(16, 19, passes_luhn), 0.7, _CARD_WORDS),
@@ -176,6 +199,23 @@ FURTHER_RECOGNIZERS = (
         score=0.35,
         context=_PHONE_WORDS,
     ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{0,4}+(?![\w:])",
+        _ipv6_address,
+        score=0.6,
+        context=_ADDRESS_WORDS,
+        clues=":",
+    ),
+    Recognizer("api_key", _KEY_FORMS, _whole, score=0.7, context=_SECRET_WORDS),
+    Recognizer(
+        "secret",
+        r"(?i:passw(?:or)?d|secret|api[_-]?key|token)[\"']? ?[:=] ?[\"']?[^\s\"',;]{6,}+",
+        _unlike_a_word,
+        score=0.6,
+        context=_SECRET_WORDS,
+        clues=":=",
+    ),
 )
 
 RECOGNIZERS = BASE_RECOGNIZERS + FURTHER_RECOGNIZERS

@@ -195,6 +195,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.array_join(F.col("spans.score").cast("array<string>"), ",").alias("scores"),
     )
 
 
