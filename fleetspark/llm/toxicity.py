@@ -44,6 +44,8 @@ _SCORES = (
     "doc_id long, score double, n_sentences long, "
     "offending array<struct<start: int, end: int, score: double>>"
 )
+_MARKS = "toxic", "sampled"
+_COUNTS = "cue long, docs long, toxic long, sampled long"
 _BAGS = "draw long, toxic boolean, cues array<struct<sentence: int, cue: int>>"
 
 
@@ -95,22 +97,27 @@ def _probability(hazard: np.ndarray) -> np.ndarray:
 
 
 def _count_features(part: pa.RecordBatch) -> list:
-    """How many of these documents hold each word or stem, and how many of those are toxic."""
+    """How many of these documents hold each word or stem: in all, if toxic, and if sampled."""
     words = _words(part["text"])
     kinds = _features(words)
     features = Ragged(np.column_stack(kinds).ravel(), len(kinds) * words.bounds).distinct()
     order = np.argsort(features.values)
-    hashes = features.values[order]
-    toxic = part["toxic"].to_numpy(zero_copy_only=False)[features.owners[order]]
+    hashes, owners = features.values[order], features.owners[order]
     starts = run_starts(hashes)
-    holders = np.diff(starts, append=len(hashes))
-    return [hashes[starts].view(np.int64), holders, np.add.reduceat(toxic.astype(int), starts)]
+    marked = (np.add.reduceat(np.array(part[name], int)[owners], starts) for name in _MARKS)
+    return [hashes[starts].view(np.int64), np.diff(starts, append=len(hashes)), *marked]
 
 
-def _candidate_cues(
-    examples: DataFrame, rate: float, min_evidence: float, limit: int
-) -> np.ndarray:
-    """The features whose documents are toxic most clearly more often than at the usual rate."""
+def _with_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """Mark the examples as ``sampled`` in the order of their draws, up to that much text."""
+    sizes = examples.select("draw", F.octet_length("text").cast("long").alias("size"))
+    drawn = preceding_sums(sizes, ["draw"], {"taken": F.col("size")})
+    last = drawn.where(F.col("taken") < max_bytes).agg(F.max("draw")).first()[0]
+    return examples.withColumn("sampled", F.col("draw") <= F.lit(last))
+
+
+def _candidate_cues(examples: DataFrame, rate: float, min_evidence: float) -> np.ndarray:
+    """All features of the sample whose documents are toxic clearly more often than is usual."""
     docs, toxic = F.col("docs"), F.col("toxic")
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -118,14 +125,12 @@ def _candidate_cues(
 
     evidence = surprise(toxic, docs * rate) + surprise(docs - toxic, docs * (1 - rate))
     chosen = (
-        map_texts(
-            examples.select("text", "toxic"), _count_features, "cue long, docs long, toxic long"
-        )
+        map_texts(examples.select("text", *_MARKS), _count_features, _COUNTS)
         .groupBy("cue")
-        .agg(F.sum(docs).alias("docs"), F.sum(toxic).alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("docs", *_MARKS)))
         .where((toxic > docs * (1 + rate) / 2) & (evidence >= min_evidence))
-        .orderBy(evidence.desc(), "cue")
-        .limit(limit)
+        .where(F.col("sampled") > 0)
+        .select("cue")
     )
     return np.sort(chosen.toArrow()["cue"].to_numpy().view(np.uint64))
 
@@ -181,17 +186,18 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    max_cues: int = 20_000,
     min_evidence: float = 4.0,
+    max_sample_bytes: int = 64 * 1024 * 1024,
     max_entries: int = 1_000_000,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the documents whose ``labels`` (``doc_id``, ``toxic``) are 0 or 1.
 
-    Spark counts words and stems over all examples. Up to ``max_cues`` of them, whose link with the
-    label has a log likelihood ratio of at least ``min_evidence``, become candidates. The fit takes
-    a sample of the examples, drawn by hash, of at most ``max_entries`` documents plus occurrences
-    of candidates. Its ``penalty`` on weights clears words that merely accompany offensive ones.
+    The fit takes a sample of the examples, drawn by hash: as many as reach ``max_sample_bytes`` of
+    text, but at most ``max_entries`` documents plus occurrences of candidates. Spark counts words
+    and stems over all examples. Every one in the sample whose link with the label has a log
+    likelihood ratio of at least ``min_evidence`` is a candidate. The fit's ``penalty`` on weights
+    clears words that merely accompany offensive ones.
 
     Examples with equal texts count once, and a document with both labels counts as toxic. Rows
     without id or label teach nothing. Without any example, every text scores 0.5.
@@ -207,8 +213,10 @@ def train_toxicity(
         .distinct()
     )
     rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    cues = _candidate_cues(examples, rate, min_evidence, max_cues)
-    weights, background = _fit(_training_bags(examples, cues, max_entries), len(cues), penalty)
+    examples = _with_sample(examples, max_sample_bytes)
+    cues = _candidate_cues(examples, rate, min_evidence)
+    bags = _training_bags(examples.where("sampled"), cues, max_entries)
+    weights, background = _fit(bags, len(cues), penalty)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], background)
 
 
@@ -228,7 +236,8 @@ def score_toxicity(
 
     Those are the sentences that score at least ``sentence_threshold``, with their code points
     ``start`` to ``end``. A null or empty text gets the model's background score. Nothing but the
-    text enters a score.
+    text enters a score, so repeated rows get equal ones, and a row without id gets one too.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def locate(part: pa.RecordBatch) -> list:
@@ -246,7 +255,11 @@ def score_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The documents that score under the threshold, in one pass without a shuffle."""
+    """The documents that score under the threshold, in one pass without a shuffle.
+
+    One that scores exactly the threshold goes. Rows are judged as in :func:`score_toxicity`, so
+    repeated ones stay or go together. Other columns pass unchanged, and an empty table stays empty.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -1,10 +1,21 @@
 import math
+import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetspark.llm.queries import toxicity
-from fleetspark.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from fleetspark.llm.toxicity import (
+    ToxicityModel,
+    _candidate_cues,
+    _fit,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+)
+from fleetspark.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, numbered
 from tests.support import assert_rows, frame, write_file
 
@@ -53,6 +64,55 @@ def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     assert row.score == pytest.approx(1 - harmless)
 
 
+def chance_of_harm(background, evidence):
+    """The noisy-or of sentences with these sums of weights, in plain Python."""
+    harmless = ((1 + math.exp(-4)) / (1 + math.exp(weight - 4)) for weight in evidence)
+    return 1 - (1 - background) * math.prod(harmless)
+
+
+def test_sentences_and_scores_equal_plain_python(spark):
+    weights, prose = {"zor": 3.0, "qux": 1.5, "wyx": 0.25}, Prose(5)
+    cues = Words(pa.array([" ".join(weights)])).hashes().values
+    known = ToxicityModel(np.sort(cues), np.array([*weights.values()])[np.argsort(cues)], 0.02)
+    signs = [*weights, "ZOR", "é", *"   .!?,\n"]
+    texts, expected = ["".join(prose.choices(signs, k=n)) for n in range(200)], []
+    for doc_id, text in enumerate(texts):
+        parts = re.split(r"\n|(?<=[.!?]) ", text.lower())
+        sentences = [words for part in parts if (words := set(re.findall(r"\w+", part)))]
+        evidence = [sum(weights.get(word, 0) for word in words) for words in sentences]
+        expected.append((doc_id, chance_of_harm(0.02, evidence), len(sentences)))
+    assert_rows(score_toxicity(numbered(spark, texts), known).drop("offending"), expected)
+
+
+def test_no_small_change_improves_the_fitted_likelihood():
+    prose = Prose(6)
+    bags = [[prose.sample(range(4), 2) for _ in range(prose.randint(0, 2))] for _ in range(300)]
+    labels = [prose.random() < 0.1 + 0.6 * any(0 in cues for cues in bag) for bag in bags]
+    listed = [[(n, cue) for n, cues in enumerate(bag) for cue in cues] for bag in bags]
+    entries = pa.list_(pa.struct({"sentence": pa.int32(), "cue": pa.int32()}))
+    examples = pa.table({"toxic": labels, "cues": pa.array(listed, entries)})
+    weights, background = _fit(examples, cue_count=4, penalty=0.1)
+
+    def loss(tried):
+        chances = (chance_of_harm(background, [tried[cues].sum() for cues in bag]) for bag in bags)
+        return 0.1 * tried.sum() - sum(math.log(p if y else 1 - p) for p, y in zip(chances, labels))
+
+    changes = np.vstack((np.eye(4), -np.eye(4))) / 10
+    assert all(loss(np.maximum(weights + change, 0)) >= loss(weights) for change in changes)
+
+
+def test_any_number_of_words_can_be_candidates(spark):
+    insults = " ".join(f"{number:04x}" for number in range(25_000))
+    rows = [(insults, True, True)] * 5 + [("fine", False, True)] * 45
+    examples = frame(spark, "text string, toxic boolean, sampled boolean", rows)
+    assert len(_candidate_cues(examples, rate=0.1, min_evidence=4.0)) == 25_000
+
+
+def test_a_score_of_exactly_the_threshold_is_rejected(spark, model):
+    table, wary = numbered(spark, ["fine"]), model._replace(background=0.7)
+    assert score_toxicity(table, wary).first().score == 0.7 and drop_toxic(table, wary).count() == 0
+
+
 def test_odd_rows(spark, model):
     long_text = "All is well. " * 100_000
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (20, long_text), (21, "fine"), (21, "fine")]
