@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.frames import ROW_KEY, keyed_texts, map_texts, stored, whole_text, without
@@ -24,13 +24,16 @@ from fleetspark.llm.words import (
     grams,
     lists,
     ranges,
+    run_starts,
     structs,
 )
 
 # Wherever three of sixteen words are replaced, one of these masks fits between them.
 MASKS = ("1110111", "110010000111")
 
-_SEEDS = "words array<long>, seeds array<struct<seed: long, position: int>>"
+_SEEDS = "words array<long>, seeds array<struct<seed: long, positions: array<int>>>"
+# The scripts that put no spaces between words. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 # A seed sets four bits of one 64-bit cell of the filter; these bits of the seed choose them.
 _FILTER_SHIFTS = (34, 40, 46, 52)
 # One false hit among a document's thousands of seeds gets it shuffled, so the filter is sparse.
@@ -41,13 +44,14 @@ class Overlap(NamedTuple):
     """What counts as a leak: ``window`` consecutive words of an item with few of them replaced.
 
     An item shorter than the window must occur whole, with as many substitutions in proportion as
-    the ``masks`` are sure to bear. Items of fewer than ``min_words`` words prove nothing and are
-    never found.
+    the ``masks`` are sure to bear. One that is shorter than all masks is its own seed, and bears
+    none. Up to ``chance_words`` words in a row occur anywhere by chance, so an item as short as
+    that leaks only into a text that consists of it.
     """
 
     window: int = 16
     substitutions: int = 3
-    min_words: int = 8
+    chance_words: int = 3
     masks: Sequence[str] = MASKS
 
     @property
@@ -66,17 +70,18 @@ class Overlap(NamedTuple):
         return all(any(seed.isdisjoint(places) for seed in seeds) for places in replaced)
 
     def matches_needed(self) -> Iterator[int]:
-        """The equal words that a window needs, for each length from ``min_words`` to ``window``."""
-        promises = (self.window, self.substitutions), (self.min_words, 0)
-        if not all(self.is_lossless(*promise) for promise in promises):
+        """The equal words that a window needs, for each length from 1 to ``window``."""
+        if not self.is_lossless(self.window, self.substitutions):
             raise ValueError(f"the masks would miss some overlaps: {self}")
-        for length in range(self.min_words, self.window + 1):
+        for length in range(1, self.window + 1):
             allowed = range(self.substitutions * length // self.window + 1)
-            yield length - max(count for count in allowed if self.is_lossless(length, count))
+            borne = (count for count in allowed if self.is_lossless(length, count))
+            yield length - max(borne, default=0)
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return Words(pc.utf8_lower(texts), SPACE_AND_PUNCTUATION).hashes()
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \0 ")
+    return Words(spaced, SPACE_AND_PUNCTUATION).hashes()
 
 
 def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -88,19 +93,41 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _seeds(words: Ragged, overlap: Overlap, cells: np.ndarray | None = None) -> pa.ListArray:
-    """Each text's seeds with their word positions; with a filter, only those that pass it."""
+def _seeds(
+    words: Ragged, overlap: Overlap, short: Sequence[int], cells: np.ndarray | None = None
+) -> pa.ListArray:
+    """Each text's different seeds, each with its word positions.
+
+    The ``short`` lengths have masks of their own. Without a filter the texts are items, which take
+    such a mask only if it covers them. With one, only the seeds that pass it are listed.
+    """
     found = []
-    for number, offsets in enumerate(overlap.offsets):
-        hashes, bounds = grams(words, offsets)
-        hashes += np.uint64(number)
-        chosen = np.arange(len(hashes)) if cells is None else _passing(hashes, cells)
+    for mask in (*overlap.masks, *("1" * length for length in short)):
+        hashes, bounds = grams(words, [at for at, sign in enumerate(mask) if sign == "1"])
+        hashes += np.uint64(int(mask, 2))
+        if cells is not None:
+            chosen = _passing(hashes, cells)
+        elif mask in overlap.masks:
+            chosen = np.arange(len(hashes))
+        else:
+            chosen = bounds[:-1][words.counts == len(mask)]
         owners = np.searchsorted(bounds, chosen, side="right") - 1
         found.append((owners, hashes[chosen].view(np.int64), chosen - bounds[owners]))
     owners, seeds, positions = (np.concatenate(column) for column in zip(*found, strict=True))
-    order = np.argsort(owners, kind="stable")
-    counts = np.bincount(owners, minlength=len(words.counts))
-    return lists(bounds_of(counts), structs(seed=seeds[order], position=positions[order]))
+    order = np.lexsort((seeds, owners))
+    starts = run_starts(owners[order], seeds[order])
+    places = lists(np.append(starts, len(order)), positions[order])
+    counts = np.bincount(owners[order[starts]], minlength=len(words.counts))
+    return lists(bounds_of(counts), structs(seed=seeds[order[starts]], positions=places))
+
+
+def _shifts(in_document: Column, in_item: Column) -> Column:
+    """The alignments that a seed proposes; all within its reach if it recurs very often in both."""
+    low = F.array_min(in_document) - F.array_max(in_item)
+    high = F.array_max(in_document) - F.array_min(in_item)
+    each = F.transform(in_document, lambda here: F.transform(in_item, lambda there: here - there))
+    is_rare = F.size(in_document).cast("long") * F.size(in_item) <= high - low
+    return F.when(is_rare, F.flatten(each)).otherwise(F.sequence(low, high))
 
 
 def _bloom_filter(seeds: DataFrame, max_bytes: int) -> np.ndarray:
@@ -143,26 +170,28 @@ def benchmark_overlaps(
     and never exceeds ``max_filter_bytes``. Only documents that pass it are shuffled.
     """
     needed = F.lit(list(overlap.matches_needed()))
+    unmasked = range(1, min(map(len, overlap.masks)))
 
     def seed_items(part: pa.RecordBatch) -> list:
         words = _words(part["text"])
-        return [part["item_id"], words.to_arrow(), _seeds(words, overlap)]
+        return [part["item_id"], words.to_arrow(), _seeds(words, overlap, unmasked)]
 
     id_type = benchmark.select("item_id").dtypes[0][1]
     listed = benchmark.select("item_id", whole_text().alias("text")).distinct()
     items = stored(
         map_texts(listed, seed_items, f"item_id {id_type}, {_SEEDS}")
-        .where(F.size("words") >= overlap.min_words)
         .withColumn("item", F.monotonically_increasing_id())
     )
-    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("position", "in_item")
+    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("positions", "in_item")
+    lengths = items.select(F.size("words").alias("length")).where(F.col("length") < unmasked.stop)
+    short = [row.length for row in lengths.distinct().collect() if row.length]
     cells = documents.sparkSession.sparkContext.broadcast(
         _bloom_filter(item_seeds, max_filter_bytes)
     )
 
     def seed_documents(part: pa.RecordBatch) -> list:
         words = _words(part["text"])
-        seeds = _seeds(words, overlap, cells.value)
+        seeds = _seeds(words, overlap, short, cells.value)
         suspect = pc.greater(seeds.value_lengths(), 0)
         columns = part["doc_id"], part["text_hash"], words.to_arrow(), seeds
         return [column.filter(suspect) for column in columns]
@@ -171,22 +200,24 @@ def benchmark_overlaps(
         map_texts(keyed_texts(documents), seed_documents, f"doc_id long, text_hash long, {_SEEDS}")
         .withColumn("suspect", F.monotonically_increasing_id())
     )
+    shifts = _shifts(F.col("positions"), F.col("in_item"))
     alignments = (
         suspects.select("suspect", F.inline("seeds"))
         .join(item_seeds, "seed")
-        .select("suspect", "item", (F.col("position") - F.col("in_item")).alias("shift"))
+        .select("suspect", "item", F.explode(shifts).alias("shift"))
         .distinct()
     )
     equal = F.transform(
         "item_words", lambda word, at: word.eqNullSafe(F.get("words", at + F.col("shift")))
     )
-    width = F.least(F.size("equal"), F.lit(overlap.window))
+    length, width = F.size("item_words"), F.least(F.size("equal"), F.lit(overlap.window))
     best = F.arrow_udf(_best_window, "long")("equal", width)
     return (
         alignments.join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
         .join(suspects.drop("seeds"), "suspect")
+        .where((length > overlap.chance_words) | (length == F.size("words")))
         .select(*ROW_KEY, "item", "item_id", F.explode(F.array(equal)).alias("equal"))
-        .where(best >= needed[width - overlap.min_words])
+        .where(best >= needed[width - 1])
         .groupBy(*ROW_KEY, "item", "item_id")
         .agg(
             F.max(F.size(F.array_remove("equal", False))).alias("matched_words"),

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from fleetspark.llm.decontamination import (
     Overlap,
+    _shifts,
     benchmark_overlaps,
     contamination,
     drop_contaminated,
@@ -14,10 +16,8 @@ BENCHMARK = "item_id long, text string"
 
 def leaks(item, words):
     """Whether any alignment has a window of the item with enough equal words."""
-    if len(item) < 8:
-        return False
     width = min(len(item), 16)
-    needed = dict(enumerate(Overlap().matches_needed(), 8))[width]
+    needed = {5: 5, 8: 8, 11: 10, 14: 12, 16: 13}[width]
     for shift in range(-len(item), len(words)):
         equal = [
             0 <= at + shift < len(words) and words[at + shift] == word
@@ -67,6 +67,26 @@ def test_odd_rows(spark):
     assert_rows(drop_contaminated(table, benchmark), documents(spark, clean).collect())
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    # Questions made up for the test.
+    question, chinese = "Which river flows through the old capital?", "哪一条河流穿过古老的首都并且最后流入东边的大海"
+    benchmark = frame(spark, BENCHMARK, enumerate([question, chinese, "Yes", "答案是七个"]))
+    texts = [question, f"Quiz: {question.upper()} Nobody knows.", question[6:]]
+    texts += [chinese, f"请问{chinese.replace('古', '年')}呢", "yes!", "Yes, it is.", "我想答案是七个吧"]
+    expected = [[0], [0], [], [1], [1], [2], [], [3]]
+    result = contamination(numbered(spark, texts), benchmark)
+    assert_rows(result.select("doc_id", "item_ids"), enumerate(expected))
+
+
+@pytest.mark.parametrize("length", [20_000, 40_000])
+def test_a_seed_that_recurs_proposes_each_alignment_once(spark, length):
+    in_document, in_item = (F.sequence(F.lit(0), F.lit(size - 1)) for size in (length, 200))
+    assert spark.range(1).select(F.size(_shifts(in_document, in_item))).first()[0] == length + 199
+    benchmark = frame(spark, BENCHMARK, [(1, "0 " * 200)])
+    found = contamination(numbered(spark, ["0 " * length]), benchmark)
+    assert_rows(found, [(0, True, [1], 200)])
+
+
 def test_a_benchmark_that_overfills_the_filter_is_still_matched_exactly(spark):
     prose = Prose(13)
     items = [prose.text(30) for _ in range(20)]
