@@ -7,11 +7,14 @@ Similarity Joins", 2012).
 
 A large family of near copies has quadratically many links, but few of them already connect it.
 So each group is first compared with the hub of each of its prefix shingles. The join that follows
-takes every remaining pair, except those that are connected already and so can change nothing.
+takes every remaining pair, except those that are connected already and so can change nothing. Where
+texts are variants of one template, nearly all pairs share a prefix shingle. The join therefore
+also bounds each pair's overlap by bitmaps of the whole sets (Sandes et al., "Bitmap Filter", 2020).
 """
 
 import hashlib
 from fractions import Fraction
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,10 @@ from fleetspark.operators.components import component_roots
 from fleetspark.operators.keyed import lookup
 
 _SETS = (
-    "doc_id long, size long, shared array<long>, prefix_length int, "
+    "doc_id long, size long, shared array<long>, prefix_length int, bitmap array<long>, "
     "set_key binary, group_key binary"
 )
+_BITMAP_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -44,6 +48,14 @@ def _digest(*arrays: np.ndarray) -> bytes:
     return hashlib.blake2b(b"".join(map(np.ndarray.tobytes, arrays)), digest_size=16).digest()
 
 
+def _bitmaps(sets: Ragged) -> pa.ListArray:
+    """For each set that has any shingles, a row of bits in which each shingle sets one."""
+    bits = np.zeros((len(sets.counts), 64 * _BITMAP_WORDS), dtype=bool)
+    bits[sets.owners, sets.values % np.uint64(bits.shape[1])] = True
+    words = np.packbits(bits[sets.counts > 0]).view(np.uint64)
+    return Ragged(words, bounds_of(_BITMAP_WORDS * (sets.counts > 0))).to_arrow()
+
+
 def _ordered_sets(sets: Ragged, frequency: Frequency, threshold: Fraction) -> list:
     """Each set's size, its shared shingles from rare to frequent, and how many are its prefix.
 
@@ -63,16 +75,22 @@ def _ordered_sets(sets: Ragged, frequency: Frequency, threshold: Fraction) -> li
         prefix = shared.values[bounds[row] : bounds[row] + prefix_lengths[row]]
         set_keys[row] = _digest(sets.values[sets.bounds[row] : sets.bounds[row + 1]])
         group_keys[row] = _digest(sizes[row : row + 1], prefix)
-    return [sizes, shared.to_arrow(), prefix_lengths, set_keys, group_keys]
+    return [sizes, shared.to_arrow(), prefix_lengths, _bitmaps(shared), set_keys, group_keys]
 
 
 def _groups(members: DataFrame, *keys: str) -> DataFrame:
-    """One row per group, named by the ``member`` with the smallest id."""
+    """One row per group, named by the ``member`` with the smallest id.
+
+    It has the bits that ``all`` members have in their bitmaps, and those that ``any`` has.
+    """
+    words = [F.col("bitmap")[word] for word in range(_BITMAP_WORDS)]
     return members.groupBy("group_key", *keys).agg(
         F.min_by("member", "doc_id").alias("leader"),
         F.first("size").alias("size"),
         F.first(F.size("shared")).alias("n_shared"),
         F.first(F.slice("shared", 1, F.col("prefix_length"))).alias("prefix"),
+        F.array(*map(F.bit_and, words)).alias("all"),
+        F.array(*map(F.bit_or, words)).alias("any"),
     )
 
 
@@ -94,6 +112,16 @@ def _fit_each_other(one: Column, other: Column) -> Column:
     return (one["size"] <= other["room"]) & (other["size"] <= one["room"])
 
 
+def _may_overlap_enough(one: Column, other: Column, threshold: Fraction) -> Column:
+    """The bitmap filter: a bit that the other group lacks stands for a shingle that it lacks."""
+    lacking = sum(
+        F.bit_count(one["all"][word].bitwiseAND(F.bitwise_not(other["any"][word])))
+        for word in range(_BITMAP_WORDS)
+    )
+    part, whole = threshold.as_integer_ratio()
+    return (one["n_shared"] - lacking) * (part + whole) >= (one["size"] + other["size"]) * part
+
+
 def _pair(one: Column | str, other: Column | str) -> list[Column]:
     return [F.least(one, other).alias("one"), F.greatest(one, other).alias("other")]
 
@@ -145,12 +173,12 @@ def _unconnected_pairs(
         )
         .where(F.col("rows") > 0)
     )
-    entry = F.struct("leader", "root", "size", "room")
     entries = stored(
-        lookup(postings, contested, "shingle", how="inner").where(
-            _fit_each_other(entry, F.col("easiest"))
-        )
+        lookup(postings, contested, "shingle", how="inner")
+        .where(_fit_each_other(F.struct("size", "room"), F.col("easiest")))
+        .join(groups.select("leader", F.col("n_shared").cast("long"), "all", "any"), "leader")
     )
+    entry = F.struct("leader", "root", "size", "room", "n_shared", "all", "any")
 
     def tiled(rows: DataFrame, name: str, own: str, every: str) -> DataFrame:
         return rows.select(
@@ -160,10 +188,12 @@ def _unconnected_pairs(
             F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(f"of_{every}"),
         )
 
+    a, b = F.col("a"), F.col("b")
     outsiders = tiled(entries.where(F.col("root") != F.col("largest")), "a", "rows", "columns")
     group_pairs = (
         outsiders.join(tiled(entries, "b", "columns", "rows"), ["shingle", "of_rows", "of_columns"])
-        .where((F.col("a.root") != F.col("b.root")) & _fit_each_other(F.col("a"), F.col("b")))
+        .where((a["root"] != b["root"]) & _fit_each_other(a, b))
+        .where(_may_overlap_enough(a, b, threshold) & _may_overlap_enough(b, a, threshold))
         .select(*_pair("a.leader", "b.leader"))
         .distinct()
     )
@@ -231,7 +261,7 @@ def jaccard_components(
         )
     )
     linkable = sets.where(F.isnotnull("doc_id") & F.isnotnull("set_key"))
-    alike = (F.first(name).alias(name) for name in ("size", "shared", "prefix_length", "group_key"))
+    alike = (F.first(name).alias(name) for name in sets.drop("doc_id", "set_key").columns)
     members = stored(
         linkable.groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), *alike)
@@ -254,12 +284,17 @@ def jaccard_components(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5
+    documents: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    keep: Literal["smallest", "largest"] = "smallest",
 ) -> DataFrame:
-    """Of each of the :func:`jaccard_components`, the document with the smallest id.
+    """Of each of the :func:`jaccard_components`, the document with the smallest or largest id.
 
     Rows without id or without words all stay. Rows that share an id stay or go together.
     """
-    components = jaccard_components(documents, threshold, shingle_words)
-    others = components.where(F.col("doc_id") != F.col("component_id"))
-    return without(documents, others.select("doc_id"))
+    # The complement of the ids reverses their order, and is its own inverse.
+    ranking = {"smallest": F.col, "largest": F.bitwise_not}[keep]("doc_id").alias("doc_id")
+    texts = texts_of(documents).select(ranking, "text")
+    others = jaccard_components(texts, threshold, shingle_words).where("doc_id <> component_id")
+    return without(documents, others.select(ranking))

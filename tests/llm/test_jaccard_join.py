@@ -44,6 +44,23 @@ def test_no_link_depends_on_the_hubs(spark, monkeypatch):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("count", [400, 800])
+def test_few_pairs_among_variants_of_a_template_are_verified(spark, monkeypatch, count):
+    prose, verify, verified = Prose(4), join._verified, []
+    template = [prose.words(2 if at % 6 == 3 else 1) for at in range(150)]
+    rows = [(n, " ".join(map(prose.choice, template))) for n in range(count)]
+
+    def counting(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(join, "_verified", counting)
+    expected = brute_force(rows, 75, 5)
+    assert len({row[2] for row in expected}) < count
+    assert_rows(join.jaccard_components(documents(spark, rows)), expected)
+    assert verified[-1] < count
+
+
 def test_an_empty_table(spark):
     assert_rows(join.jaccard_components(documents(spark, [])), [])
 
