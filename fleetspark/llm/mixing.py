@@ -29,8 +29,11 @@ _PIECES_PER_SEGMENT = 16
 
 # Rounding changes a share of this size or more by at most one percent.
 _LEAST_SHARE = 50
-# Ranges of up to 2 ** _LOCAL_LEVELS slots are scheduled without another shuffle.
-_LOCAL_LEVELS = 14
+# Given weights are rounded to this many slots if they need more, so that slots fit 64 bits.
+_FINEST_PERIOD = 10**8
+# Ranges of up to 2 ** _LOCAL_LEVELS slots are scheduled without another shuffle, and those of over
+# 2 ** _TASK_LEVELS are ranked by many tasks.
+_LOCAL_LEVELS, _TASK_LEVELS = 14, 20
 
 
 def _floor_ratio(numerator: Column, denominator: Column | int) -> Column:
@@ -54,9 +57,10 @@ def _given_shares(sizes: DataFrame, weights: Mapping[str | None, float]) -> Data
     if min(weights.values(), default=0) < 0:
         raise ValueError("weights cannot be negative")
     exact = {name: Fraction(weight).limit_denominator(10**9) for name, weight in weights.items()}
-    scale = math.lcm(*(weight.denominator for weight in exact.values()))
-    unit = math.gcd(*(int(weight * scale) for weight in exact.values()))
-    shares = ((name, int(weight * scale) // unit) for name, weight in exact.items() if weight)
+    common = math.lcm(*(weight.denominator for weight in exact.values()))
+    unit = Fraction(math.gcd(*(int(weight * common) for weight in exact.values())), common)
+    unit = max(unit, sum(exact.values()) / _FINEST_PERIOD)
+    shares = ((name, math.ceil(weight / unit)) for name, weight in exact.items() if weight)
     given = small_table(sizes.sparkSession, shares, "name string, share long")
     return sizes.join(given, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
@@ -85,6 +89,11 @@ def _turns(sources: DataFrame, period: int, horizon: int) -> DataFrame:
     def ranked(blocks: DataFrame, slot: Column, level: int, competes: Column) -> DataFrame:
         """Rank the competing blocks of each range of that level by urgency."""
         keys = F.shiftright(slot, max(level, _LOCAL_LEVELS)), F.shiftright(slot, level), competes
+        if level > _TASK_LEVELS:
+            blocks = blocks.drop("part", "rank").withColumns({"range": keys[1], "rival": competes})
+            ahead = {"rank": F.col("rival").cast("long")}
+            blocks = preceding_sums(blocks, ["deadline", "source_no"], ahead, within=["range"])
+            return blocks.withColumn("rank", F.when(F.col("rival"), F.col("rank") + 1))
         if level >= _LOCAL_LEVELS or "part" not in blocks.columns:
             blocks = blocks.withColumn("part", keys[0]).repartition("part")
         rivals = Window.partitionBy("part", *keys[1:]).orderBy("deadline", "source_no")
@@ -120,15 +129,34 @@ def _turns(sources: DataFrame, period: int, horizon: int) -> DataFrame:
     return blocks.where(turn < horizon).select("source_no", "nth", "turn")
 
 
+def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    block, share = F.col("block"), F.col("share")
+    placed = blocks.withColumn("nth", block % share).join(turns, ["source_no", "nth"])
+    return placed.withColumn("slot", _floor_ratio(block, share) * period + F.col("turn"))
+
+
+def _run_out(sources: DataFrame, period: int, block_size: int, until: str) -> tuple[int, DataFrame]:
+    """The slots until all sources, or the first one, have run out, and the turns up to then."""
+    source_size = F.col("source_size")
+    final_block, deciding, length = {
+        "all": (_ceil_ratio(source_size, block_size) - 1, F.max, F.max("slot") + 1),
+        "first": (_floor_ratio(source_size, block_size), F.min, F.min("slot")),
+    }[until]
+    # The stream ends by that deadline, so a longer period is not scheduled in full.
+    due = sources.agg(deciding(_deadline(final_block, F.col("share"), period))).first()[0] or 1
+    turns = stored(_turns(sources, period, min(due, period)))
+    final = _with_slots(sources.withColumn("block", final_block), turns, period)
+    return final.agg(length).first()[0] or 0, turns
+
+
 def mix_sources(
     documents: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     *,
     block_size: int = 8192,
-    until: Literal["all", "first"] = "all",
+    until: Literal["all", "first"] | int = "all",
     temperature: float = 2.0,
     resolution: int = 1000,
-    max_period: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
     """Lay the documents out as one stream in which every ``source`` has its target weight.
@@ -136,12 +164,12 @@ def mix_sources(
     ``weights`` are relative; sources without a positive weight are left out, as are weights
     without documents. By default a source weighs its size to the power ``1 / temperature``,
     rounded to one in ``resolution``, or as much finer as keeps every share within one percent,
-    however many sources there are. Given ``weights`` are exact. As least whole numbers they must
-    add up to at most ``max_period``; more is an error, never a cut.
+    however many sources there are. Given ``weights`` are exact to eight digits.
 
     Sizes are characters, and each document has one more, which marks its end. The stream goes on
-    ``until`` ``"all"`` documents have been used, repeating the smaller sources, or until the
-    ``"first"`` source runs out. Within a source, documents are shuffled by ``seed``.
+    ``until`` ``"all"`` documents have been used, repeating the smaller sources, until the
+    ``"first"`` source runs out, or for a given number of blocks. :func:`source_usage` tells what
+    that means for each source. Within a source, documents are shuffled by ``seed``.
 
     Returns a row for each piece of a document in a block: the ``slot`` of the block in the stream
     and the piece's ``offset`` in it; ``doc_id``, ``text_hash`` and characters ``start`` to ``end``;
@@ -165,24 +193,13 @@ def mix_sources(
     else:
         sources = stored(_given_shares(sizes, weights))
     period = sources.agg(F.sum("share")).first()[0] or 1
-    if weights is not None and period > max_period:
-        raise ValueError(f"the weights repeat after {period} blocks, over max_period={max_period}")
     sources = stored(preceding_sums(sources, ["source"], {"source_no": F.lit(1)}))
 
     block, share, source_size = F.col("block"), F.col("share"), F.col("source_size")
-    final_block, deciding, length = {
-        "all": (_ceil_ratio(source_size, block_size) - 1, F.max, F.max("slot") + 1),
-        "first": (_floor_ratio(source_size, block_size), F.min, F.min("slot")),
-    }[until]
-    # The stream ends by that deadline, so a longer period is not scheduled in full.
-    due = sources.agg(deciding(_deadline(final_block, share, period))).first()[0] or 1
-    turns = stored(_turns(sources, period, min(due, period)))
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        placed = blocks.withColumn("nth", block % share).join(turns, ["source_no", "nth"])
-        return placed.withColumn("slot", _floor_ratio(block, share) * period + F.col("turn"))
-
-    slots = with_slots(sources.withColumn("block", final_block)).agg(length).first()[0] or 0
+    if isinstance(until, int):
+        slots, turns = until, stored(_turns(sources, period, min(max(until, 1), period)))
+    else:
+        slots, turns = _run_out(sources, period, block_size, until)
 
     named = sources.withColumnRenamed("source", "name")
     laid_out = preceding_sums(
@@ -208,7 +225,7 @@ def mix_sources(
     )
     into_block = begin - block * block_size
     return (
-        with_slots(pieces)
+        _with_slots(pieces, turns, period)
         .where(F.col("slot") < slots)
         .select(
             "slot",
@@ -226,6 +243,17 @@ def mix_sources(
     )
 
 
+def source_usage(pieces: DataFrame, documents: DataFrame) -> DataFrame:
+    """For each ``source``: its ``size``, its ``epochs`` in a mixture, and what stays ``unused``."""
+    size = F.length(whole_text()).cast("long") + 1
+    offered = documents.select(F.col("source").cast("string"), size.alias("size"))
+    taken = pieces.select("source", (F.col("end") - F.col("start")).alias("used"))
+    total, used = F.sum("size"), F.coalesce(F.sum("used"), F.lit(0))
+    unused = F.greatest(total - used, F.lit(0)).alias("unused")
+    both = offered.unionByName(taken, allowMissingColumns=True)
+    return both.groupBy("source").agg(total.alias("size"), (used / total).alias("epochs"), unused)
+
+
 def _segments(text: Column, length: int, overlap: int) -> Column:
     """A text cut every ``length`` characters, each part followed by the next ``overlap`` ones."""
 

@@ -5,7 +5,8 @@ from itertools import groupby
 
 import pytest
 
-from fleetspark.llm.mixing import mix_sources, with_piece_texts
+from fleetspark.llm import mixing
+from fleetspark.llm.mixing import mix_sources, source_usage, with_piece_texts
 from tests.llm.corpus import ODD_TEXTS, Prose, documents
 from tests.support import assert_rows, final_plan
 
@@ -111,6 +112,19 @@ def test_an_empty_table(spark):
     assert_rows(with_piece_texts(pieces, empty), [])
 
 
-def test_too_fine_weights_are_refused(spark, rows):
-    with pytest.raises(ValueError, match="max_period"):
-        mix_sources(documents(spark, rows), {"a": 1, "b": 10**6})
+def test_fine_weights_are_scheduled_for_a_given_length(spark, rows):
+    weights, table = {"a": 0.33333, "b": 0.66667}, documents(spark, rows)
+    pieces = mix_sources(table, weights, block_size=100, until=30)
+    assert blocks_of(pieces.collect(), 100) == list(earliest_deadline_first(weights, 30))
+    sizes, used = Counter(), Counter(a=1000, b=2000)
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+    expected = [(name, size, used[name] / size, size - used[name]) for name, size in sizes.items()]
+    assert_rows(source_usage(pieces, table), expected)
+
+
+def test_ranges_too_wide_for_a_task_get_the_same_schedule(spark, rows, monkeypatch):
+    monkeypatch.setattr(mixing, "_LOCAL_LEVELS", 1)
+    monkeypatch.setattr(mixing, "_TASK_LEVELS", 3)
+    pieces = mix_sources(documents(spark, rows), WEIGHTS, block_size=100, until=45).collect()
+    assert blocks_of(pieces, 100) == list(earliest_deadline_first(WEIGHTS, 45))
