@@ -16,7 +16,8 @@ from fleetspark.llm.words import Ragged, mix, ranges, run_starts
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -53,7 +54,7 @@ class CartesianTrees(NamedTuple):
         keys = tokens.values * multiplier & ~_POSITION_BITS
         keys |= np.arange(len(keys), dtype=np.uint64)
         spans = ranges(tokens.bounds[:-1], np.maximum(tokens.counts - width + 1, 0))
-        minima = _sliding_minimum(keys, width)[spans]
+        minima = sliding_minimum(keys, width)[spans]
         keys = minima[run_starts(minima)]
         bounds = np.searchsorted((keys & _POSITION_BITS).view(np.int64), tokens.bounds)
         return cls(tokens, multiplier, Ragged(keys, bounds))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.encoding import Encoder, vocabulary_path
 from fleetspark.llm.frames import arrow_schema, as_batch, stored, texts_of
-from fleetspark.llm.words import bounds_of, ranges, rebatched, slices
+from fleetspark.llm.words import bounds_of, packed, ranges, rebatched, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -105,9 +105,8 @@ def _cut(part: pa.RecordBatch, encoder: Encoder, end_id: int, longest: int) -> l
     owners, piece = np.repeat(np.arange(len(part)), counts), ranges(np.zeros_like(counts), counts)
     ends = sizes[owners] - (counts[owners] - 1 - piece) * longest
     starts = np.maximum(ends - longest, 0)
-    buffers = (4 * bounds_of(ends - starts)).astype(np.int32), ids.astype("<u4")
-    packed = pa.Array.from_buffers(pa.binary(), len(piece), [None, *map(pa.py_buffer, buffers)])
-    return [part["doc_id"].take(owners), piece, starts, ends - starts, packed]
+    ids = packed(bounds_of(ends - starts), ids.astype("<u4"))
+    return [part["doc_id"].take(owners), piece, starts, ends - starts, ids]
 
 
 def _place(

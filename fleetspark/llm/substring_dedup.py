@@ -25,7 +25,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.llm.compact_windows import CartesianTrees
+from fleetspark.functions.basics import once, record
+from fleetspark.llm.compact_windows import CartesianTrees, sliding_minimum
 from fleetspark.llm.frames import (
     ROW_KEY,
     arrow_schema,
@@ -44,6 +45,7 @@ from fleetspark.llm.words import (
     bounds_of,
     grams,
     lists,
+    packed,
     ranges,
     run_starts,
     structs,
@@ -52,8 +54,8 @@ from fleetspark.llm.words import (
 from fleetspark.operators.keyed import lookup
 
 _STRETCHES = (
-    "doc_id long, text_hash long, origin int, sizes array<int>, tokens array<int>, "
-    "counts array<int>, windows array<struct<signature: long, first: int, last: int, centre: int>>"
+    "doc_id long, text_hash long, origin int, tokens array<int>, sizes binary, counts binary, "
+    "windows array<struct<signature: long, first: int, last: int, centre: int>>"
 )
 _PIECES = (
     "stretch long, doc_id long, low int, ours array<int>, "
@@ -64,6 +66,10 @@ _RESULT = (
     "passages array<struct<start: int, end: int, source_id: long>>, text string"
 )
 
+# Sizes and counts are stored as bytes, which Spark moves far faster than arrays.
+_PACKED = ">i4"
+# A token's key has its hash, above that its count, and from this bit on what overrides their order.
+_ORDER_SHIFT = 56
 # The undecided spans of a piece of a stretch are the bits of one long.
 _PIECE_SPANS = 62
 _FIRST_WAVE, _WAVE_GROWTH = 2, 8
@@ -125,24 +131,15 @@ def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.ListArr
     return lists(bounds_of([len(row[0]) for row in rows]), structs(**fields))
 
 
-def _nearby_minima(values: np.ndarray, before: int, after: int) -> np.ndarray:
-    """For each position, the least value from ``before`` places back to ``after`` places on."""
-    highest = np.iinfo(np.int32).max
-    minima, covered = np.pad(values.astype(np.int32), (before, after), constant_values=highest), 1
-    while step := min(covered, before + after + 1 - covered):
-        minima, covered = np.minimum(minima[step:], minima[:-step]), covered + step
-    return minima
-
-
 def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) -> list:
     """Runs of spans with enough shared tokens and min-hashes, with tokens and shared windows.
 
-    ``counts`` are the tokens' frequencies. Of the spans that have a token, or miss it only by the
-    leeway, ``sizes`` gives the fewest different tokens.
-    Tokens are only ever compared between two stretches, for which 32 bits of their hashes suffice.
+    ``counts`` are the tokens' frequencies. ``sizes`` gives the fewest different tokens of any span
+    that has the token. Tokens are only ever compared between two stretches, for which 32 bits of
+    their hashes suffice.
     """
     tokens, windows = rule.tokens(part["text"]), []
-    counts = np.minimum(frequency(tokens.values), np.iinfo(np.int32).max)
+    counts = np.minimum(frequency(tokens.values), 2 ** (_ORDER_SHIFT - 32) - 1)
     for function in range(rule.hashes):
         trees = CartesianTrees.of(tokens, rule.width, function)
         (left, right), centre, signature = trees.extents(), trees.centres, trees.signatures.values
@@ -175,14 +172,16 @@ def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) ->
     )
     lengths = ends - starts + rule.width - 1
     used = ranges(starts, lengths)
-    spans = np.where(used < np.repeat(ends, lengths), sizes[used], rule.width)
-    smallest = _nearby_minima(spans, rule.width - 1 + rule.leeway, rule.leeway)
+    valid = ranges(tokens.bounds[:-1], np.maximum(tokens.counts - rule.width + 1, 0))
+    by_last_token = np.full(len(counts) + rule.width - 1, rule.width, dtype=np.int32)
+    by_last_token[valid + rule.width - 1] = sizes[valid]
+    smallest = sliding_minimum(by_last_token, rule.width)[used]
     return [
         *(part[name].take(owners) for name in ROW_KEY),
         starts - tokens.bounds[owners],
-        lists(bounds_of(lengths), smallest),
         lists(bounds_of(lengths), tokens.values[used].astype(np.int32)),
-        lists(bounds_of(lengths), counts[used]),
+        packed(bounds_of(lengths), smallest.astype(_PACKED)),
+        packed(bounds_of(lengths), counts[used].astype(_PACKED)),
         lists(bounds_of(np.bincount(stretch, minlength=len(starts))), listed),
     ]
 
@@ -256,13 +255,16 @@ def _matched_windows(stretches: DataFrame, rule: Resemblance) -> DataFrame:
     source = F.when(F.col("earliest.doc_id") < F.col("doc_id"), F.col("earliest.stretch"))
     return (
         windows.join(earliest, "signature")
-        .groupBy("stretch", F.coalesce(source, "stretch").alias("source"))
+        .withColumns({"source": F.coalesce(source, "stretch"), "shift": shift})
+        # A task holds few windows of any one pair, so collecting them there first would not pay.
+        .repartition("stretch", "source")
+        .groupBy("stretch", "source")
         .agg(
-            F.collect_list(F.struct("first", "last", shift.alias("shift"))).alias("matches"),
+            F.collect_list(F.struct("first", "last", "shift")).alias("matches"),
             F.min("first").alias("low"),
             F.max("last").alias("high"),
-            F.min(F.col("first") + shift).alias("source_low"),
-            F.max(F.col("last") + shift).alias("source_high"),
+            F.min(F.expr("first + shift")).alias("source_low"),
+            F.max(F.expr("last + shift")).alias("source_high"),
         )
         .where((F.size("matches") >= rule.min_votes) | (F.col("stretch") == F.col("source")))
     )
@@ -322,27 +324,40 @@ def _undecided(
     return spans[kept[spans + gaps] > kept[spans]]
 
 
+def _delays(sizes: np.ndarray, rule: Resemblance) -> np.ndarray:
+    """How poor an anchor each token is for lying in small spans, which fit any room.
+
+    Its neighbours count too, as an edit can make a span larger here than in other holders.
+    """
+    nearby = sliding_minimum(np.pad(sizes, rule.leeway, "edge"), 2 * rule.leeway + 1)
+    return np.minimum(2 * rule.width - sizes - nearby, 127).astype(np.int64)
+
+
 def _anchors(
-    tokens: np.ndarray, counts: np.ndarray, spans: np.ndarray, rule: Resemblance
+    tokens: np.ndarray, counts: np.ndarray, delays: np.ndarray, spans: np.ndarray, rule: Resemblance
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of which a span's source must hold one, each with its room and its spans as bits.
 
     They are the span's rarest tokens, one more than a source can lack, or its rarer end if that
-    has fewer holders. A source that lacks all rarer tokens is similar enough only if it has at
-    most ``room`` different ones.
+    has no more holders. A source that lacks all rarer tokens is similar enough only if it has at
+    most ``room`` different ones. Any order would be right, so common tokens go by their ``delays``.
     """
     keys = counts.astype(np.int64) << 32 | tokens.astype(np.uint32)
-    keys = sliding_window_view(keys, rule.width)[spans]
-    end = np.minimum(keys[:, 0], keys[:, -1])
-    keys.sort(axis=1)
+    end = np.minimum(keys[spans], keys[spans + rule.width - 1])
+    if delays.any():
+        delays = np.where(tokens[:, None] == tokens, delays, 0).max(axis=1)
+        keys |= np.where(counts > max(np.median(counts) / 4, 1), delays << _ORDER_SHIFT, 0)
+    keys = np.sort(sliding_window_view(keys, rule.width)[spans], axis=1) & (2**_ORDER_SHIFT - 1)
     is_new = np.diff(keys, axis=1, prepend=-1) != 0
     rarer = np.cumsum(is_new, axis=1) - 1
     size = rarer[:, -1:] + 1
     room = np.minimum((size - rarer) / rule.similarity - rarer + 1e-9, rule.width).astype(np.int64)
     chosen = is_new & (keys >> 32 > 1) & ((size - rarer) / size >= rule.similarity)
 
-    by_end = end >> 32 < ((keys >> 32) * (chosen & (room >= size))).max(axis=1)
-    keys[by_end, 0], room[by_end, 0] = end[by_end], (room * chosen).max(axis=1)[by_end]
+    # An end may lie outside the source, which is then no more than the leeway from a span with it.
+    end_room = np.minimum((room * chosen).max(axis=1) + rule.leeway, rule.width)
+    by_end = end >> 32 <= ((keys >> 32) * (chosen & (room >= size))).max(axis=1)
+    keys[by_end, 0], room[by_end, 0] = end[by_end], end_room[by_end]
     chosen[by_end] = np.arange(rule.width) == 0
     names, which = np.unique(keys[chosen] << 32 | room[chosen], return_inverse=True)
     bits = np.zeros(len(names), dtype=np.int64)
@@ -357,13 +372,18 @@ def _open_pieces(
     layout = arrow_schema(_PIECES)
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        rows = (_rows(batch[name]) for name in ("tokens", "counts", "windows", "fresh", "done"))
-        for row, ((tokens,), (counts,), *intervals) in enumerate(zip(*rows, strict=True)):
+        rows = (_rows(batch[name]) for name in ("tokens", "windows", "fresh", "done"))
+        for row, ((tokens,), *intervals) in enumerate(zip(*rows, strict=True)):
+            counts, sizes = (
+                np.frombuffer(batch[name][row].as_py(), _PACKED) for name in ("counts", "sizes")
+            )
             spans = _undecided(counts, *intervals, rule)
+            delays = _delays(sizes, rule) if len(spans) else None
             while len(spans):
                 low, count = spans[0], np.searchsorted(spans, spans[0] + _PIECE_SPANS)
                 used = slice(low, spans[count - 1] + rule.width)
-                anchors = _anchors(tokens[used], counts[used], spans[:count] - low, rule)
+                described = (values[used] for values in (tokens, counts, delays))
+                anchors = _anchors(*described, spans[:count] - low, rule)
                 if len(anchors[0]):
                     yield row, low, tokens[used], anchors
                 spans = spans[count:]
@@ -381,7 +401,7 @@ def _open_pieces(
 
     done = found.groupBy("stretch").agg(F.collect_list(F.struct("first", "last")).alias("done"))
     return (
-        stretches.select("stretch", "doc_id", "tokens", "counts", "windows")
+        stretches.select("stretch", "doc_id", "tokens", "sizes", "counts", "windows")
         .withColumn("windows", intervals("windows"))
         .join(own.select("stretch", intervals("matches").alias("fresh")), "stretch", "left")
         .join(done, "stretch", "left")
@@ -428,10 +448,11 @@ def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> Data
         stretches.select(*source, "sizes", "tokens", F.posexplode("tokens").alias("at", "doc_id")),
         wanted.select(F.col("token").alias("doc_id")),
     )
+    size = F.conv(F.hex(F.substring("sizes", 4 * F.col("at") + 1, 4)), 16, 10).cast("int")
     content = F.xxhash64(_around(F.col("at"), F.col("at"), rule))
     places = (
         likely.withColumns({"token": F.col("doc_id"), "content": content})
-        .groupBy("token", F.get("sizes", "at").alias("size"), "content")
+        .groupBy("token", size.alias("size"), "content")
         .agg(F.min(F.struct("source_id", "source", "at")).alias("place"))
         .select("token", "size", "content", "place.*")
     )
@@ -441,7 +462,7 @@ def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> Data
         )
     )
     tiles = places.groupBy("token", "size").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
-    tile = F.pmod("content", "tiles")
+    tile = F.pmod(F.xxhash64("source"), "tiles")
     earlier = Window.partitionBy("token", "size", tile).orderBy("source_id", "content")
     turn = (F.row_number().over(earlier) - 1) * F.col("tiles") + tile
     return lookup(places, tiles, "token", "size", how="inner").select(
@@ -449,6 +470,46 @@ def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> Data
     )
 
 
+def _with_queues(pieces: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each anchor with the ``queue`` of the holders that could be a source, size by size.
+
+    The smallest size comes first. Edits add tokens, so that is the size of a family's hub.
+    """
+    turns = (F.max("turn") + 1).alias("turns")
+    kind = F.struct("size", turns, F.min("source_id").alias("earliest"))
+    kinds = (
+        holders.groupBy("token", "size")
+        .agg(kind.alias("kind"))
+        .groupBy("token")
+        .agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
+    )
+
+    def enqueue(queue: Column, kind: Column) -> Column:
+        start = F.coalesce(F.array_max(queue["end"]), F.lit(0))
+        part = record(size=kind["size"], start=start, end=start + kind["turns"])
+        fits = (kind["size"] <= F.col("room")) & (kind["earliest"] < F.col("doc_id"))
+        return F.when(fits, F.array_append(queue, part)).otherwise(queue)
+
+    empty = F.array().cast("array<struct<size: int, start: long, end: long>>")
+    anchors = pieces.select("stretch", "low", "doc_id", F.inline("anchors"))
+    return (
+        lookup(anchors, kinds, "token", how="inner")
+        .select(*anchors.columns, once(F.aggregate("kinds", empty, enqueue)).alias("queue"))
+        .where(F.size("queue") > 0)
+    )
+
+
+def _turns_between(waiting: DataFrame, start: int, end: int) -> DataFrame:
+    """Each ``size`` at those places of an anchor's queue, with its first and last turn there."""
+    reached = F.filter("queue", lambda part: (part["start"] < end) & (part["end"] > start))
+    first, after = F.greatest("start", F.lit(start)), F.least("end", F.lit(end))
+    return (
+        waiting.select(*waiting.drop("queue").columns, F.inline(reached))
+        .withColumn("first_turn", first - F.col("start"))
+        .withColumn("last_turn", after - 1 - F.col("start"))
+    )
+
+
 def _resembling(ours: np.ndarray, theirs: np.ndarray, rule: Resemblance) -> np.ndarray:
     """For each of our spans, whether it resembles any span of theirs."""
     width = rule.width
@@ -476,8 +537,7 @@ def _repeats_of_any(
 ) -> Iterator[DataFrame]:
     """Wave by wave, the intervals of open spans that repeat an earlier holder of their anchors.
 
-    An anchor's holders of all sizes form one queue, in which the commonest size, that of the hub of
-    a family, is ``ahead``. A span leaves only when it has a source, or when its queues are used up.
+    A span leaves only when it has a source, or when its anchors have no more holders.
     """
 
     def intervals(bits: int, ours: list, theirs: list) -> tuple[np.ndarray, np.ndarray]:
@@ -493,33 +553,20 @@ def _repeats_of_any(
     def bit(span: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), span.cast("int"))
 
+    def tile(turn: str) -> Column:
+        return F.floor(F.col(turn) / _TILE)
+
     holders = stored(_holders(stretches, pieces, rule))
-    groups = stored(
-        holders.groupBy("token", "size").agg(
-            F.min("source_id").alias("earliest"), F.max("turn").alias("last_turn")
-        )
-    )
-    piece, holder_count = ["stretch", "low"], F.col("last_turn") + 1
-    commonest_first = Window.partitionBy(*piece, "token").orderBy(F.desc("last_turn"), "size")
-    waiting = (
-        pieces.select(*piece, "doc_id", F.inline("anchors"))
-        .join(groups, "token")
-        .where((F.col("size") <= F.col("room")) & (F.col("earliest") < F.col("doc_id")))
-        .groupBy(*piece, "doc_id", "token", "size", "last_turn")
-        .agg(F.bit_or("spans").alias("spans"))
-        .withColumn("ahead", F.sum(holder_count).over(commonest_first) - holder_count)
-    )
+    piece, waiting = ["stretch", "low"], _with_queues(pieces, holders)
     sources = stretches.select(F.col("stretch").alias("source"), "tokens")
     start, end = 0, _FIRST_WAVE
     while not (waiting := stored(waiting)).isEmpty():
         wave = holders.where(F.col("turn") < end)
-        low = F.greatest(start - F.col("ahead"), F.lit(0))
-        high = F.least(end - 1 - F.col("ahead"), "last_turn")
         pairs = stored(
-            waiting.where(low <= high)
-            .withColumn("tile", F.explode(F.sequence(F.floor(low / _TILE), F.floor(high / _TILE))))
-            .join(wave.withColumn("tile", F.floor(wave["turn"] / _TILE)), ["token", "size", "tile"])
-            .where(F.col("turn").between(low, high) & (F.col("source_id") < F.col("doc_id")))
+            _turns_between(waiting, start, end)
+            .withColumn("tile", F.explode(F.sequence(tile("first_turn"), tile("last_turn"))))
+            .join(wave.withColumn("tile", tile("turn")), ["token", "size", "tile"])
+            .where("turn BETWEEN first_turn AND last_turn AND source_id < doc_id")
             # Anchors far apart in a long source make pairs of their own, which keeps each small.
             .withColumn("section", F.floor(F.col("at") / (8 * rule.width)))
             .groupBy(*piece, "source", "source_id", "section")
@@ -535,7 +582,7 @@ def _repeats_of_any(
 
         bits = F.bit_or(bit(F.col("last") + 1) - bit(F.col("first")))
         waiting = (
-            waiting.where(F.col("last_turn") >= end)
+            waiting.where(F.array_max("queue.end") > end)
             .join(found.groupBy(*piece).agg(F.bitwise_not(bits).alias("open")), piece, "left")
             .withColumn("spans", F.col("spans").bitwiseAND(F.coalesce("open", "spans")))
             .where(F.col("spans") != 0)

@@ -123,6 +123,12 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def packed(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """An Arrow binary column whose rows are the bytes of the values between consecutive bounds."""
+    buffers = map(pa.py_buffer, ((values.itemsize * bounds).astype(np.int32), values))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
 def structs(**fields: np.ndarray) -> pa.StructArray:
     """An Arrow struct column with the given fields, in order."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -137,7 +138,9 @@ def test_earlier_fragments_do_not_hide_a_near_repeat(spark):
     assert_whole_recall(spark, texts, repeats=28)
 
 
-def test_late_sources_are_found_in_a_crowd_of_variants(spark):
+@pytest.mark.parametrize("tile", [512, 8])
+def test_late_sources_are_found_in_a_crowd_of_variants(spark, monkeypatch, tile):
+    monkeypatch.setattr(substring_dedup, "_TILE", tile)
     prose = Prose(13)
     passage, others = prose.words(52), prose.words(52)
     # Every shingle has many holders, and few of them are close enough.
