@@ -1 +1 @@
-"""Reading and writing: input tables, committed outputs, JSON lines and the catalog."""
+"""Reading and writing: input tables, outputs, collections, JSON lines and the catalog."""

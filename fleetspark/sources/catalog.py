@@ -160,16 +160,18 @@ def batch_table(store: Store, table: str, schema: str, partition_by: Sequence[st
     with _lock:
         key, numbers = (spark.sparkContext.applicationId, name), store.numbers(table, BATCH)
         known, seen = _declared.get(key, (-1, None))
-        new = [number for number in numbers if number > known]
+        new, newest = [number for number in numbers if number > known], max(numbers, default=-1)
+        if (known, seen) == (state := (newest, content(newest))):
+            return name
         if seen is None:
             layout = f"PARTITIONED BY ({', '.join([BATCH, *partition_by])})"
             _create(spark, name, folder, f"{schema}, {BATCH} bigint", layout)
+        # If the last known batch has changed, the folder was cleared or cleaned up meanwhile.
         if len(new) > _BATCHES_ONE_BY_ONE or (seen and seen != content(known)):
             spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         else:
             _add_partitions(store, table, name, new, len(partition_by))
-        newest = max(numbers, default=-1)
-        _declared[key] = newest, content(newest)
+        _declared[key] = state
     return name
 
 

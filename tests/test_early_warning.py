@@ -42,7 +42,6 @@ def test_the_held_out_examples_equal_a_self_join(spark, data_dir):
 def test_the_warning_ranks_better_than_the_present_score(spark, data_root, store):
     train_early_warning_model(spark, str(data_root / "sf0.1"), target=store.root)
     areas = dict(store.read("quality", "model string, auc double").collect())
-    print(areas)
     assert areas["early_warning"] > max(areas["failure_forest"], 0.87)
 
 
