@@ -3,8 +3,8 @@
 Tokens are word shingles, and a span is a passage of the least length. A compact window gives one
 min-hash to an interval of spans, so the search works on intervals and never lists spans:
 
-1. Where other documents have enough of a span's tokens and min-hashes too, a document has a
-   stretch worth looking at. The rest of the corpus is done with.
+1. Where other documents have enough of a span's tokens too, a document has a stretch worth looking
+   at. The rest of the corpus is done with, and so is a stretch that equals an earlier one.
 2. Each window of a stretch is joined with the earliest stretch that has its min-hash. A passage
    in a million documents thus makes a million pairs, not their square.
 3. For each pair, the intervals are joined across hash functions, and spans on which enough of them
@@ -16,6 +16,7 @@ min-hash to an interval of spans, so the search works on intervals and never lis
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -46,15 +47,18 @@ from fleetspark.llm.words import (
     grams,
     lists,
     packed,
+    portions,
     ranges,
     run_starts,
     structs,
     true_runs,
+    unpacked,
 )
 from fleetspark.operators.keyed import lookup
 
-_STRETCHES = (
-    "doc_id long, text_hash long, origin int, tokens array<int>, sizes binary, counts binary, "
+_STRETCHES = "doc_id long, text_hash long, origin int, hashes binary, sizes binary, counts binary"
+_WINDOWED = (
+    "stretch long, doc_id long, sizes binary, counts binary, tokens array<int>, "
     "windows array<struct<signature: long, first: int, last: int, centre: int>>"
 )
 _PIECES = (
@@ -66,8 +70,9 @@ _RESULT = (
     "passages array<struct<start: int, end: int, source_id: long>>, text string"
 )
 
-# Sizes and counts are stored as bytes, which Spark moves far faster than arrays.
-_PACKED = ">i4"
+# Sizes, counts and whole hashes are stored as bytes, which Spark moves far faster than arrays.
+_PACKED, _PACKED_HASH = ">i4", "<u8"
+_HASH_BYTES = 256 * 1024
 # A token's key has its hash, above that its count, and from this bit on what overrides their order.
 _ORDER_SHIFT = 56
 # The undecided spans of a piece of a stretch are the bits of one long.
@@ -132,60 +137,87 @@ def _struct_lists(rows: list[tuple[np.ndarray, ...]], *names: str) -> pa.ListArr
 
 
 def _stretches(part: pa.RecordBatch, frequency: Frequency, rule: Resemblance) -> list:
-    """Runs of spans with enough shared tokens and min-hashes, with tokens and shared windows.
+    """Runs of spans with enough shared tokens, with those tokens' ``hashes``.
 
     ``counts`` are the tokens' frequencies. ``sizes`` gives the fewest different tokens of any span
-    that has the token. Tokens are only ever compared between two stretches, for which 32 bits of
-    their hashes suffice.
+    that has the token.
     """
-    tokens, windows = rule.tokens(part["text"]), []
+    tokens = rule.tokens(part["text"])
     counts = np.minimum(frequency(tokens.values), 2 ** (_ORDER_SHIFT - 32) - 1)
-    for function in range(rule.hashes):
-        trees = CartesianTrees.of(tokens, rule.width, function)
-        (left, right), centre, signature = trees.extents(), trees.centres, trees.signatures.values
-        first = np.maximum(left, centre - rule.width + 1)
-        last = np.minimum(centre, right - rule.width + 1)
-        shared = counts[centre] > 1
-        windows.append(np.stack((signature.view(np.int64), first, last, centre))[:, shared])
-    windows = np.concatenate(windows, axis=1)
-    signature, first, last, centre = windows[:, np.argsort(windows[1], kind="stable")]
-
     sizes = _distinct_tokens(np.pad(tokens.values.astype(np.int32), (0, rule.width)), rule.width)
+    is_span = np.zeros(len(sizes), dtype=bool)
+    is_span[ranges(tokens.bounds[:-1], np.maximum(tokens.counts - rule.width + 1, 0))] = True
     held = bounds_of(np.pad(counts > 1, (0, rule.width)))
-    possible = ((held[rule.width :] - held[: -rule.width]) / sizes >= rule.similarity)[:-1]
-    starts, ends = true_runs(possible & (_overlaps(first, last, len(possible)) >= rule.min_votes))
+    shares = (held[rule.width :] - held[: -rule.width]) / sizes
+    starts, ends = true_runs(is_span & (shares >= rule.similarity))
     owners = np.searchsorted(tokens.bounds, starts, side="right") - 1
     # Runs so close that one window could reach both are one stretch.
     opens = np.ones(len(starts), dtype=bool)
     opens[1:] = (starts[1:] - ends[:-1] >= rule.width) | (owners[1:] != owners[:-1])
     starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
 
-    stretch = np.searchsorted(ends, first, side="right")
-    inside = np.append(starts, len(tokens.values))[stretch] <= last
-    stretch = stretch[inside]
-    origin = starts[stretch]
-    listed = structs(
-        signature=signature[inside],
-        first=np.maximum(first[inside] - origin, 0),
-        last=np.minimum(last[inside], ends[stretch] - 1) - origin,
-        centre=centre[inside] - origin,
-    )
     lengths = ends - starts + rule.width - 1
-    used = ranges(starts, lengths)
-    valid = ranges(tokens.bounds[:-1], np.maximum(tokens.counts - rule.width + 1, 0))
-    by_last_token = np.full(len(counts) + rule.width - 1, rule.width, dtype=np.int32)
-    by_last_token[valid + rule.width - 1] = sizes[valid]
-    smallest = sliding_minimum(by_last_token, rule.width)[used]
+    used, bounds = ranges(starts, lengths), bounds_of(lengths)
+    sizes = np.where(is_span, sizes, rule.width).astype(np.int32)
+    by_last_token = np.pad(sizes, (rule.width - 1, 0), constant_values=rule.width)
     return [
         *(part[name].take(owners) for name in ROW_KEY),
         starts - tokens.bounds[owners],
-        lists(bounds_of(lengths), tokens.values[used].astype(np.int32)),
-        packed(bounds_of(lengths), smallest.astype(_PACKED)),
-        packed(bounds_of(lengths), counts[used].astype(_PACKED)),
-        lists(bounds_of(np.bincount(stretch, minlength=len(starts))), listed),
+        packed(bounds, tokens.values[used].astype(_PACKED_HASH)),
+        packed(bounds, sliding_minimum(by_last_token, rule.width)[used].astype(_PACKED)),
+        packed(bounds, counts[used].astype(_PACKED)),
     ]
 
 
+def _with_windows(stretches: DataFrame, rule: Resemblance) -> DataFrame:
+    """Turn each stretch's ``hashes`` into the ``windows`` of its shared min-hashes, and ``tokens``.
+
+    Tokens are only ever compared between two stretches, for which 32 bits of their hashes suffice.
+    """
+    layout = arrow_schema(_WINDOWED)
+
+    def columns_of(part: pa.RecordBatch) -> list:
+        tokens, counts = unpacked(part["hashes"], _PACKED_HASH), unpacked(part["counts"], _PACKED)
+        windows = []
+        for function in range(rule.hashes):
+            trees = CartesianTrees.of(tokens, rule.width, function)
+            (left, right), centre = trees.extents(), trees.centres
+            first = np.maximum(left, centre - rule.width + 1)
+            last = np.minimum(centre, right - rule.width + 1)
+            found = np.stack((trees.signatures.values.view(np.int64), first, last, centre))
+            windows.append(found[:, counts.values[centre] > 1])
+        windows = np.concatenate(windows, axis=1)
+        signature, *places = windows[:, np.argsort(windows[1], kind="stable")]
+        bounds = np.searchsorted(places[0], tokens.bounds)
+        first, last, centre = places - np.repeat(tokens.bounds[:-1], np.diff(bounds))
+        return [
+            *(part[name] for name in ("stretch", "doc_id", "sizes", "counts")),
+            lists(tokens.bounds, tokens.values.astype(np.int32)),
+            lists(bounds, structs(signature=signature, first=first, last=last, centre=centre)),
+        ]
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(pc.binary_length(batch["hashes"]).to_numpy(), _HASH_BYTES):
+                yield as_batch(columns_of(batch[rows]), layout)
+
+    return stretches.mapInArrow(convert, _WINDOWED)
+
+
+def _without_copies(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``content`` that no earlier document has, and the intervals of the others.
+
+    Such a copy repeats its source from span 0 to its ``last``, and needs no search.
+    """
+    earliest = rows.groupBy("content").agg(F.min("doc_id").alias("source_id"))
+    copies = stored(
+        lookup(rows, earliest, "content")
+        .where("source_id < doc_id")
+        .select(*keys, "source_id", F.lit(0).alias("first"), "last")
+    )
+    return rows.join(copies.select(*keys), list(keys), "left_anti").drop("content", "last"), copies
+
+
 def _distinct_tokens(tokens: np.ndarray, width: int) -> np.ndarray:
     """How many different tokens each span has: its width, less the recurrences that it holds."""
     keys = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens)))
@@ -409,16 +441,6 @@ def _open_pieces(
     )
 
 
-def _copies_and_firsts(pieces: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]:
-    """The intervals of the pieces that equal one of an earlier document, and the other pieces."""
-    keyed = pieces.withColumn("content", F.xxhash64("ours"))
-    earliest = keyed.groupBy("content").agg(F.min("doc_id").alias("source_id"))
-    classed, is_copy = stored(lookup(keyed, earliest, "content")), F.expr("source_id < doc_id")
-    whole = F.lit(0).alias("first"), (F.size("ours") - rule.width).alias("last")
-    copies = classed.where(is_copy).select("stretch", "low", "source_id", *whole)
-    return _within_stretch(copies), classed.where(~is_copy).select(*pieces.columns)
-
-
 def _within_stretch(intervals: DataFrame) -> DataFrame:
     """Count ``first`` and ``last`` from the start of the stretch, and no longer from ``low``."""
     moved = {end: F.col(end) + F.col("low") for end in ("first", "last")}
@@ -433,7 +455,7 @@ def _around(first: Column, last: Column, rule: Resemblance) -> Column:
 
 
 def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> DataFrame:
-    """Every place ``at`` which a ``source`` holds an anchor; of equal surroundings, the earliest.
+    """Where, ``at`` to ``to``, a ``source`` holds an anchor; of equal surroundings, the earliest.
 
     The holders of one ``token`` and ``size`` each get a ``turn``, early documents mostly first.
     They are ranked in tiles, so that no task gets all holders of a hot token.
@@ -457,16 +479,19 @@ def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> Data
         .select("token", "size", "content", "place.*")
     )
     places = stored(
-        lookup(places, wanted, "token", how="inner").where(
-            (F.col("size") <= F.col("room")) & (F.col("source_id") < F.col("latest"))
-        )
+        lookup(places, wanted, "token", how="inner")
+        .where((F.col("size") <= F.col("room")) & (F.col("source_id") < F.col("latest")))
+        # Places far apart in a long source are compared separately, which keeps each pair small.
+        .withColumn("section", F.floor(F.col("at") / (8 * rule.width)))
+        .groupBy("token", "size", "source_id", "source", "section")
+        .agg(F.min("at").alias("at"), F.max("at").alias("to"))
     )
     tiles = places.groupBy("token", "size").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
     tile = F.pmod(F.xxhash64("source"), "tiles")
-    earlier = Window.partitionBy("token", "size", tile).orderBy("source_id", "content")
+    earlier = Window.partitionBy("token", "size", tile).orderBy("source_id", "source", "section")
     turn = (F.row_number().over(earlier) - 1) * F.col("tiles") + tile
     return lookup(places, tiles, "token", "size", how="inner").select(
-        "token", "size", "source_id", "source", "at", turn.alias("turn")
+        "token", "size", "source_id", "source", "section", "at", "to", turn.alias("turn")
     )
 
 
@@ -567,10 +592,8 @@ def _repeats_of_any(
             .withColumn("tile", F.explode(F.sequence(tile("first_turn"), tile("last_turn"))))
             .join(wave.withColumn("tile", tile("turn")), ["token", "size", "tile"])
             .where("turn BETWEEN first_turn AND last_turn AND source_id < doc_id")
-            # Anchors far apart in a long source make pairs of their own, which keeps each small.
-            .withColumn("section", F.floor(F.col("at") / (8 * rule.width)))
             .groupBy(*piece, "source", "source_id", "section")
-            .agg(F.bit_or("spans").alias("spans"), F.min("at").alias("at"), F.max("at").alias("to"))
+            .agg(F.bit_or("spans").alias("spans"), F.min("at").alias("at"), F.max("to").alias("to"))
         )
         similar = verify("spans", "ours", _around(F.col("at"), F.col("to"), rule))
         found = stored(
@@ -591,6 +614,23 @@ def _repeats_of_any(
         start, end = end, end * _WAVE_GROWTH
 
 
+def _repeated_intervals(found: DataFrame, rule: Resemblance) -> Iterator[DataFrame]:
+    """Step by step, spans ``first`` to ``last`` of a ``stretch`` that repeat a ``source_id``."""
+    originals, copies = _without_copies(found, "stretch")
+    yield copies
+
+    stretches = stored(_with_windows(originals, rule))
+    pairs, is_own = stored(_matched_windows(stretches, rule)), F.col("stretch") == F.col("source")
+    intervals = stored(_repeats_of_earliest(stretches, pairs.where(~is_own), rule))
+    yield intervals
+
+    pieces = _open_pieces(stretches, pairs.where(is_own), intervals, rule)
+    described = {"content": F.xxhash64("ours"), "last": F.size("ours") - rule.width}
+    pieces, copies = _without_copies(stored(pieces.withColumns(described)), "stretch", "low")
+    yield _within_stretch(copies)
+    yield from _repeats_of_any(stretches, pieces, rule)
+
+
 def _cut_out(part: pa.RecordBatch) -> list:
     """Merge each text's overlapping ranges of repeated words and take them out."""
     words, texts = Words(part["text"]), part["text"].to_pylist()
@@ -634,21 +674,20 @@ def repeated_passages(
     if rule.width < 2 or not 0 < rule.min_votes <= rule.hashes:
         raise ValueError(f"spans need two shingles or more, and from one vote to all: {rule}")
 
-    stretches = stored(
-        map_with_frequencies(
-            keyed_texts(documents).where(F.isnotnull("doc_id")),
-            lambda part: rule.tokens(part["text"]).distinct().values,
-            lambda part, frequency: _stretches(part, frequency, rule),
-            _STRETCHES,
-            shard_bytes,
-        ).withColumn("stretch", F.monotonically_increasing_id())
+    found = map_with_frequencies(
+        keyed_texts(documents).where(F.isnotnull("doc_id")),
+        lambda part: rule.tokens(part["text"]).distinct().values,
+        lambda part, frequency: _stretches(part, frequency, rule),
+        _STRETCHES,
+        shard_bytes,
     )
-    pairs, is_own = stored(_matched_windows(stretches, rule)), F.col("stretch") == F.col("source")
-    intervals = stored(_repeats_of_earliest(stretches, pairs.where(~is_own), rule))
-    pieces = stored(_open_pieces(stretches, pairs.where(is_own), intervals, rule))
-    copies, pieces = _copies_and_firsts(pieces, rule)
-    for found in (copies, *_repeats_of_any(stretches, pieces, rule)):
-        intervals = intervals.unionByName(found)
+    described = {
+        "stretch": F.monotonically_increasing_id(),
+        "content": F.xxhash64("hashes"),
+        "last": F.expr("octet_length(hashes) div 8") - rule.width,
+    }
+    stretches = stored(found.withColumns(described))
+    intervals = reduce(DataFrame.unionByName, _repeated_intervals(stretches, rule))
     words = F.struct(
         (F.col("origin") + F.col("first")).alias("start"),
         (F.col("origin") + F.col("last") + rule.min_words).alias("end"),

@@ -129,6 +129,12 @@ def packed(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
 
 
+def unpacked(column: pa.Array, kind: str) -> Ragged:
+    """The reverse of :func:`packed`, for values of that NumPy type."""
+    values = np.frombuffer(b"".join(column.to_pylist()), kind)
+    return Ragged(values, bounds_of(pc.binary_length(column).to_numpy() // values.itemsize))
+
+
 def structs(**fields: np.ndarray) -> pa.StructArray:
     """An Arrow struct column with the given fields, in order."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
