@@ -53,7 +53,11 @@ def partition_by_minute(
     With ``<data_dir>/device_metrics`` as the target, all jobs use the result from then on, and a
     loader may go on appending meanwhile.
     """
-    arrange = partial(layout.arrange_by_minute, floor=floor)
+
+    def arrange(readings: DataFrame) -> DataFrame:
+        is_parsed = "id_machine" in readings.columns
+        return layout.arrange_by_minute(readings if is_parsed else spread(readings), floor)
+
     return layout.partition_sizes(_rearrange(Inputs(spark, data_dir), target, arrange))
 
 
