@@ -91,7 +91,9 @@ class DocumentTree:
     ``counts`` has a row for each document, and a column for each term, most frequent first.
     """
 
-    def __init__(self, counts: np.ndarray, norms: np.ndarray, ids: np.ndarray, nameless: np.ndarray):
+    def __init__(
+        self, counts: np.ndarray, norms: np.ndarray, ids: np.ndarray, nameless: np.ndarray
+    ):
         forks = _forks(*_path_order(counts))
         self.documents, self.root = len(counts), len(counts) + len(forks) - 1
         self.children = Ragged(np.concatenate(forks), bounds_of(list(map(len, forks))))

@@ -210,9 +210,7 @@ def ranked_search(
         numbered.where(F.col("item").between(start, start + block_terms - 1)).toArrow()
         for start in range(0, last + 1, block_terms)
     )
-    found = (
-        _candidates(documents, block.sort_by("item"), scoring, top) for block in blocks if len(block)
-    )
+    found = (_candidates(documents, one.sort_by("item"), scoring, top) for one in blocks if one)
     hits = reduce(DataFrame.union, found, small_table(documents.sparkSession, [], _HITS))
     best_first = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)

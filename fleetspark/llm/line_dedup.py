@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basics import ascii_lower, let
+from fleetspark.functions.basics import ascii_lower, let, once
 from fleetspark.llm.frames import ROW_KEY, keyed_texts, stored, texts_of, whole_text, with_findings
 from fleetspark.llm.words import WHITE_SPACE
 from fleetspark.operators.keyed import lookup
@@ -70,9 +70,13 @@ def repeated_lines(documents: DataFrame, min_length: int = 20, min_documents: in
 def drop_repeated_lines(
     documents: DataFrame, min_length: int = 20, min_documents: int = 3
 ) -> DataFrame:
-    """The documents with the text that :func:`repeated_lines` leaves. A null text stays null."""
-    return with_findings(
-        documents,
-        _dropped_lines(documents, min_length, min_documents),
-        lambda rows, found: rows.withColumn("text", _text_without(found["positions"])),
-    )
+    """The documents with the text that :func:`repeated_lines` leaves.
+
+    One that is left with nothing but white space goes. One that came null or blank stays so.
+    """
+
+    def clean(rows: DataFrame, found: Column) -> DataFrame:
+        cleaned = rows.withColumn("text", once(_text_without(found["positions"])))
+        return cleaned.where(found.isNull() | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
+
+    return with_findings(documents, _dropped_lines(documents, min_length, min_documents), clean)

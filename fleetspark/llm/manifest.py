@@ -23,6 +23,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # A group's tree is named by "+" and its value, or "" for null, so names sort as the groups do.
 _TOP_TREE = "top"
+_LABEL = "tree", "first", "last"
 _SETTINGS = "fields array<string>, arity int, height int, top_height int"
 _NO_STEPS = "array<struct<before: string, after: string>>"
 
@@ -145,7 +146,7 @@ class Manifest:
         """
         parents = above.where(F.col("level") == height)
         for level in range(height, 0, -1):
-            nodes = forest.where(F.col("level") == level).select("tree", "first", "last", "children")
+            nodes = forest.where(F.col("level") == level).select(*_LABEL, "children")
             parents = _attach(nodes, parents, self.arity ** (level + 1)).unionByName(
                 above.where(F.col("level") == level - 1).drop("level")
             )
@@ -163,7 +164,7 @@ class Manifest:
 
         summit = roots(top).withColumn("proof", F.array().cast(_NO_STEPS))
         groups = _attach(
-            top.where("level = 0").select("tree", "first", "last", "subtree"),
+            top.where("level = 0").select(*_LABEL, "subtree"),
             self._descend(top, self.top_height, summit),
             self.arity,
         )
@@ -172,7 +173,7 @@ class Manifest:
 
     def _rows(self) -> DataFrame:
         leaves = self.nodes.where((F.col("tree") != _TOP_TREE) & (F.col("level") == 0))
-        return leaves.select("doc_id", "tree", "first", "last", F.col("digest").alias("leaf"))
+        return leaves.select("doc_id", *_LABEL, F.col("digest").alias("leaf"))
 
     def proofs(self) -> DataFrame:
         """A row per leaf: ``doc_id``, ``leaf``, ``subroot`` and the ``proof`` for :func:`fold`."""
@@ -187,8 +188,9 @@ class Manifest:
         the first. A row whose id the manifest lacks has no leaf or proof, and is not verified.
         """
         leaves, key = self._rows(), F.struct("doc_id").alias("key")
-        label = F.min(F.struct("tree", "first", "last", "leaf"))
-        shown = documents.select(F.col("doc_id").cast("long"), leaf_digest(self.fields).alias("now"))
+        label = F.min(F.struct(*_LABEL, "leaf"))
+        now = leaf_digest(self.fields).alias("now")
+        shown = documents.select(F.col("doc_id").cast("long"), now)
         equal = leaves.groupBy(F.col("leaf").alias("now")).agg(label.alias("equal"))
         named = leaves.groupBy(key).agg(label.alias("named"))
         placed = stored(

@@ -73,7 +73,8 @@ def test_a_node_holds_the_documents_of_a_prefix_and_their_extremes(counts):
 def test_the_bounds_spare_most_of_the_tree_also_among_ties():
     counts = np.random.default_rng(1).random((2000, 40)) < np.linspace(0.9, 0.01, 40)
     tree, leaders = tree_of(counts, [800] * 2000), Leaders(1, 3)
-    bounded = tree.search(Items(Ragged(np.array([39]), np.array([0, 1])), np.ones(40, int)), leaders)
+    rarest_term = Ragged(np.array([39]), np.array([0, 1]))
+    bounded = tree.search(Items(rarest_term, np.ones(40, int)), leaders)
     assert leaders.ids[0].tolist() == np.flatnonzero(counts[:, 39])[:3].tolist()
     assert bounded < tree.root / 5
 
@@ -98,8 +99,8 @@ def test_many_blocks_and_trees_give_the_ranking_of_all_pairs(spark, monkeypatch,
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "One"), (4, "one"), (2**63 - 1, "ONE!"), (9, "ÄÖ_x2-é")]
     rows.append((10, "long " * 70_000 + "tail"))
-    items = [(1, "one ONE"), (2, None), (3, "?!"), (4, "absent"), (None, "äö x"), (5, "x" * 300_000)]
-    items += [(6, "long"), (6, "tail x2"), (6, "long")]
+    items = [(1, "one ONE"), (2, None), (3, "?!"), (4, "absent"), (None, "äö x")]
+    items += [(5, "x" * 300_000), (6, "long"), (6, "tail x2"), (6, "long")]
     found = ranked_search(documents(spark, rows).coalesce(1), frame(spark, ITEMS, items))
     expected = list(scoring_every_pair(rows, items))
     assert [hit[2] for hit in expected if hit[0] == 1] == [4, 4, 2**63 - 1, None]

@@ -1,6 +1,8 @@
+from collections import defaultdict
+
 from fleetspark.llm.line_dedup import drop_repeated_lines, repeated_lines
 from fleetspark.llm.queries import REPEATED_LINES_SQL, line_dedup
-from tests.llm.corpus import ODD_TEXTS, documents, numbered
+from tests.llm.corpus import ODD_TEXTS, Prose, documents, lower, numbered
 from tests.support import assert_matches_statement, assert_rows
 
 FOOTER = "twenty 😀 code points"
@@ -34,6 +36,31 @@ def test_frequent_lines_stay_only_in_the_largest_id(spark):
     )
 
 
+def test_random_texts_equal_plain_python(spark):
+    prose, holders = Prose(8), defaultdict(set)
+    pool = [prose.text(prose.randint(0, 5)) for _ in range(300)]
+    spellings = [str, str.upper, "\t{} \r".format, "\xa0{}".format]
+    texts = [
+        [prose.choice(spellings)(line) for line in prose.choices(pool, k=9)] for _ in range(150)
+    ]
+
+    def key(line):
+        return lower(line.strip(" \t\r"))
+
+    for doc_id, lines in enumerate(texts):
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    kept = [
+        [line for line in lines if keepers.get(key(line), n) == n] for n, lines in enumerate(texts)
+    ]
+    assert len(keepers) > 30
+    assert_rows(
+        repeated_lines(numbered(spark, map("\n".join, texts))),
+        [(n, 9, 9 - len(lines), "\n".join(lines)) for n, lines in enumerate(kept)],
+    )
+
+
 def test_odd_texts_and_other_columns_pass_unchanged(spark):
     table = numbered(spark, ODD_TEXTS)
     assert_rows(drop_repeated_lines(table), table.collect())
