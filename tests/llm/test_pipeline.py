@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, ODD_TEXTS, Prose
 from tests.llm.test_toxicity import LABELS, labelled_texts
-from tests.support import frame, write_file
+from tests.support import assert_rows, frame, write_file
 
 SCHEMA = "doc_id long, text string, source string, n_chars long" + "".join(
     f", {name} string" for name in CLASHING
@@ -40,7 +40,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, monkey
     assert all(table.dtypes == tables[0].dtypes for table in tables)
     ids = [{row.doc_id for row in table.collect()} for table in tables]
     removed = [before - after for before, after in zip(ids, ids[1:])]
-    assert removed == [set(range(0, 120, 4)), set(), {301}, {400}]
+    assert removed == [set(range(0, 120, 4)), set(), {300}, {400}]
 
     kept = written[-1].collect()
     assert [row.doc_id for row in kept if FOOTER in (row.text or "")] == [202]
@@ -49,6 +49,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, monkey
     assert {piece.doc_id for piece in mixture} == ids[-1]
 
 
+def test_copies_leave_one_whole_document(spark, folder):
+    prose = Prose(15)
+    paragraph, page = prose.text(80), "\n".join([prose.text(4), *prose.words(100)])
+    rows = [(n, paragraph) for n in range(10)] + [(n, page) for n in range(10, 13)]
+    docs = frame(spark, SCHEMA, [*rows, (20, ""), (21, None)])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, folder)
+    assert_rows(docs.select("doc_id", "text"), [(9, paragraph), (12, page), (20, ""), (21, None)])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, frame(spark, SCHEMA, []), folder).collect() == []
