@@ -83,25 +83,22 @@ class Encoder:
     """Encodes texts without special tokens, whose names count as ordinary text.
 
     Where the vocabulary allows it, the library is asked only once for each different word, and a
-    bounded table remembers its answers. The ids are the same either way. An encoder loads at its
-    first use, so it can be broadcast, and then serves one task after another in each Python worker.
+    bounded table remembers its answers. The ids are the same either way.
     """
 
     def __init__(self, vocabulary: bytes):
-        self._vocabulary, self._tokenizer, self._merger = vocabulary, None, None
-        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def _load(self) -> None:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_buffer(self._vocabulary)
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _is_plain_byte_level(json.loads(self._vocabulary)):
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._merger = None
+        if _is_plain_byte_level(json.loads(vocabulary)):
             self._merger = Tokenizer(tokenizer.model)
             self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
@@ -122,8 +119,6 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids, as unsigned 32-bit numbers. A null text has none."""
-        if self._tokenizer is None:
-            self._load()
         texts = texts.cast(pa.string()).fill_null("")
         if self._merger is None:
             return _ids(self._tokenizer, texts)
