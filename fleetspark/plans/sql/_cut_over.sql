@@ -5,7 +5,8 @@ WITH copied AS (
     GROUP BY source, as_text
 ),
 fates AS (
-    SELECT 'stored ' || id AS id, created_on, id_machine, if(source IS NULL, 'rejected', 'moved') AS fate
+    SELECT 'stored ' || id AS id, created_on, id_machine,
+        if(source IS NULL, 'rejected', 'moved') AS fate
     FROM readings LEFT JOIN (FROM copied WHERE source = 'device_metrics') USING (id)
     UNION ALL
     SELECT 'fed ' || reading_no, received_at, id_machine,

@@ -13,7 +13,9 @@ afterwards AS (
         TRY_CAST(shape ->> '$.coordinates[1]' AS DOUBLE) AS lat
     FROM (FROM incoming QUALIFY count(*) OVER (PARTITION BY id_machine) = 1)
     WHERE (shape ->> '$.type') = 'Point' AND length(id_machine) <= 50
-        AND regexp_full_match((shape -> '$.coordinates')::VARCHAR, '\[[\d.eE+-]+(,[\d.eE+-]+){1,2}\]')
+        AND regexp_full_match(
+            (shape -> '$.coordinates')::VARCHAR, '\[[\d.eE+-]+(,[\d.eE+-]+){1,2}\]'
+        )
         AND length(country) <= 100 AND length(state) <= 100 AND length(city) <= 100
 )
 SELECT id_machine,

@@ -33,8 +33,8 @@ class ProgressRecorder(StreamingQueryListener):
             self._run_id = event.runId
 
     def onQueryProgress(self, event) -> None:
-        """Save a batch's report under its label."""
-        if (report := event.progress).runId == self._run_id:
+        """Save a batch's report under its label. A trigger that found no input ran no batch."""
+        if (report := event.progress).runId == self._run_id and "addBatch" in report.durationMs:
             spark, staged = self._store.spark, self._store.staging_folder()
             label = batch_label(report.id, report.batchId)
             location = f"{self._store.root}/{PROGRESS}/{label}.json"

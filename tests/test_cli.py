@@ -2,7 +2,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from fleetspark.cli import build_parser, commands, main
+from fleetspark.cli import build_parser, commands, main, stream_progress
 from fleetspark.plans.maps import AFTER_FEED, failure_map_on_write, load_and_map, scored_devices
 from tests.support import assert_rows, read_rows, write_tables
 
@@ -46,3 +46,13 @@ def test_a_migrated_folder_can_be_loaded_into_and_mapped(spark, tiny_dir, tmp_pa
     expected = load_and_map(spark, tiny_dir).drop("lon", "lat").collect()
     assert_rows(drawn.drop("lon", "lat"), expected)
     assert drawn.dropna().count() > 0
+
+
+def test_a_service_leaves_reports_and_superseded_folders(spark, tiny_dir, tmp_path, capsys):
+    for _ in range(2):
+        main(["stream_failure_map", tiny_dir, "--target", str(tmp_path), "--show", "0"], spark)
+    capsys.readouterr()
+    main(["dead_folders", str(tmp_path)], spark)
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/device_table/version=0"]
+    (report,) = stream_progress(spark, str(tmp_path)).where("input_rows > 0").collect()
+    assert report.input_rows == len(read_rows(tiny_dir, "device_metrics")) and report.seconds > 0
