@@ -40,6 +40,7 @@ from fleetspark.llm.frames import (
     with_findings,
 )
 from fleetspark.llm.frequencies import SHARD_BYTES, Frequency, map_with_frequencies
+from fleetspark.llm.window_join import MATCH, WINDOW, match_earliest
 from fleetspark.llm.words import (
     Ragged,
     Words,
@@ -57,12 +58,10 @@ from fleetspark.llm.words import (
 from fleetspark.operators.keyed import lookup
 
 _STRETCHES = "doc_id long, text_hash long, origin int, hashes binary, sizes binary, counts binary"
-_WINDOWED = (
-    "stretch long, doc_id long, sizes binary, counts binary, tokens array<int>, "
-    "windows array<struct<signature: long, first: int, last: int, centre: int>>"
-)
+_WINDOWED = "stretch long, doc_id long, sizes binary, counts binary, tokens binary, windows binary"
+_LISTED = "source_id long, source long, sizes array<int>, tokens array<int>"
 _PIECES = (
-    "stretch long, doc_id long, low int, ours array<int>, "
+    "stretch long, doc_id long, low int, ours binary, "
     "anchors array<struct<token: int, room: int, spans: long>>"
 )
 _RESULT = (
@@ -70,8 +69,8 @@ _RESULT = (
     "passages array<struct<start: int, end: int, source_id: long>>, text string"
 )
 
-# Sizes, counts and whole hashes are stored as bytes, which Spark moves far faster than arrays.
-_PACKED, _PACKED_HASH = ">i4", "<u8"
+# Tokens, sizes, counts and hashes are stored as bytes, which Spark moves far faster than arrays.
+_PACKED, _PACKED_HASH = "<i4", "<u8"
 _HASH_BYTES = 256 * 1024
 # A token's key has its hash, above that its count, and from this bit on what overrides their order.
 _ORDER_SHIFT = 56
@@ -117,11 +116,24 @@ def _overlaps(first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(changes)[:length]
 
 
+def _length(column: str) -> Column:
+    """How many numbers a packed column holds."""
+    return F.shiftright(F.octet_length(column), 2)
+
+
+def _tokens(start: Column, count: Column) -> Column:
+    """That many of the packed ``tokens``, or as many as there are, from a position on."""
+    return F.substring("tokens", 4 * start + 1, 4 * count)
+
+
+def _arrays(column: pa.BinaryArray, kind: np.dtype | str = _PACKED) -> Iterator[np.ndarray]:
+    """Each row of a packed column as a NumPy array."""
+    return (np.frombuffer(row.as_py(), kind) for row in column)
+
+
 def _rows(column: pa.ListArray) -> Iterator[list[np.ndarray]]:
-    """Each row of a list column as one NumPy array, or as one for each field of its structs."""
-    values = column.flatten()
-    fields = values.flatten() if pa.types.is_struct(values.type) else [values]
-    arrays = [field.to_numpy() for field in fields]
+    """Each row of a list column as one NumPy array for each field of its structs."""
+    arrays = [field.to_numpy() for field in column.flatten().flatten()]
     bounds = bounds_of(column.value_lengths().fill_null(0).to_numpy()).tolist()
     for row in range(len(column)):
         yield [array[bounds[row] : bounds[row + 1]] for array in arrays]
@@ -189,11 +201,11 @@ def _with_windows(stretches: DataFrame, rule: Resemblance) -> DataFrame:
         windows = np.concatenate(windows, axis=1)
         signature, *places = windows[:, np.argsort(windows[1], kind="stable")]
         bounds = np.searchsorted(places[0], tokens.bounds)
-        first, last, centre = places - np.repeat(tokens.bounds[:-1], np.diff(bounds))
+        places = places - np.repeat(tokens.bounds[:-1], np.diff(bounds))
         return [
             *(part[name] for name in ("stretch", "doc_id", "sizes", "counts")),
-            lists(tokens.bounds, tokens.values.astype(np.int32)),
-            lists(bounds, structs(signature=signature, first=first, last=last, centre=centre)),
+            packed(tokens.bounds, tokens.values.astype(_PACKED)),
+            packed(bounds, np.rec.fromarrays([signature.view(np.uint64), *places], WINDOW)),
         ]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +267,7 @@ def _similar_spans(
 
 
 def _verify(
-    matches: list[np.ndarray], ours: np.ndarray, theirs: np.ndarray, rule: Resemblance
+    matches: tuple[np.ndarray, ...], ours: np.ndarray, theirs: np.ndarray, rule: Resemblance
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first and last spans of the intervals in which a stretch repeats another.
 
@@ -275,80 +287,49 @@ def _verify(
     return starts, ends - 1
 
 
-def _matched_windows(stretches: DataFrame, rule: Resemblance) -> DataFrame:
-    """For each ``stretch`` and earliest ``source`` of its min-hashes, the windows that they share.
-
-    A stretch is its own source for the windows whose min-hash no earlier document has.
-    """
-    windows = stretches.select("stretch", "doc_id", F.inline("windows"))
-    place = F.struct("doc_id", "stretch", "centre")
-    earliest = stored(windows.groupBy("signature").agg(F.min(place).alias("earliest")))
-    shift = F.col("earliest.centre") - F.col("centre")
-    source = F.when(F.col("earliest.doc_id") < F.col("doc_id"), F.col("earliest.stretch"))
-    return (
-        windows.join(earliest, "signature")
-        .withColumns({"source": F.coalesce(source, "stretch"), "shift": shift})
-        # A task holds few windows of any one pair, so collecting them there first would not pay.
-        .repartition("stretch", "source")
-        .groupBy("stretch", "source")
-        .agg(
-            F.collect_list(F.struct("first", "last", "shift")).alias("matches"),
-            F.min("first").alias("low"),
-            F.max("last").alias("high"),
-            F.min(F.expr("first + shift")).alias("source_low"),
-            F.max(F.expr("last + shift")).alias("source_high"),
-        )
-        .where((F.size("matches") >= rule.min_votes) | (F.col("stretch") == F.col("source")))
-    )
-
-
 def _repeats_of_earliest(stretches: DataFrame, pairs: DataFrame, rule: Resemblance) -> DataFrame:
     """Intervals of spans of a ``stretch`` that repeat the ``source_id`` it is paired with."""
 
-    @F.arrow_udf("array<struct<first: long, last: long>>")
-    def verify(matches: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = zip(_rows(matches), _rows(ours), _rows(theirs), strict=True)
-        return _struct_lists([_verify(one, *a, *b, rule) for one, a, b in pairs], "first", "last")
+    def intervals(
+        matches: np.ndarray, low: int, ours: np.ndarray, source_low: int, theirs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        moved = matches["first"] - low, matches["last"] - low, matches["shift"] + (low - source_low)
+        return _verify(moved, ours, theirs, rule)
 
-    def tokens_of(low: Column, high: Column) -> Column:
-        return F.slice("tokens", low + 1, high - low + rule.width)
+    @F.arrow_udf("array<struct<first: long, last: long>>")
+    def verify(
+        matches: pa.Array, low: pa.Array, ours: pa.Array, source_low: pa.Array, theirs: pa.Array
+    ) -> pa.Array:
+        sides = low.to_pylist(), _arrays(ours), source_low.to_pylist(), _arrays(theirs)
+        return _struct_lists(list(map(intervals, _arrays(matches, MATCH), *sides)), "first", "last")
 
     def within_source(span: Column) -> Column:
-        return F.least(F.greatest(span, F.lit(0)), F.size("tokens") - rule.width)
+        return F.least(F.greatest(span, F.lit(0)), _length("tokens") - rule.width)
 
     # Only the tokens that the windows reach are sent to Python, with leeway for inserted words.
     low, source_low = F.col("low"), within_source(F.col("source_low") - rule.leeway)
     source_high = within_source(F.col("source_high") + rule.leeway)
-    matches = F.transform(
-        "matches",
-        lambda match: F.struct(
-            (match["first"] - low).alias("first"),
-            (match["last"] - low).alias("last"),
-            (match["shift"] + low - source_low).alias("shift"),
-        ),
-    )
-    return (
+    theirs = _tokens(source_low, source_high - source_low + rule.width)
+    return _within_stretch(
         pairs.join(stretches.select("stretch", "tokens"), "stretch")
-        .withColumn("ours", tokens_of(low, F.col("high")))
+        .withColumn("ours", _tokens(low, F.col("high") - low + rule.width))
         .drop("tokens")
         .join(stretches.select(F.col("stretch").alias("source"), "doc_id", "tokens"), "source")
         .select(
             "stretch",
             F.col("doc_id").alias("source_id"),
             low,
-            F.inline(verify(matches, "ours", tokens_of(source_low, source_high))),
+            F.inline(verify("matches", low, "ours", source_low, theirs)),
         )
-        .withColumns({end: F.col(end) + low for end in ("first", "last")})
-        .drop("low")
     )
 
 
 def _undecided(
-    counts: np.ndarray, windows: list, fresh: list, done: list, rule: Resemblance
+    counts: np.ndarray, matches: np.ndarray, done: list, rule: Resemblance
 ) -> np.ndarray:
     """The spans that an earlier document may have, and that no passage found so far contains."""
     length = len(counts) - rule.width + 1
-    votes = _overlaps(*windows, length) - _overlaps(*fresh, length)
+    votes = _overlaps(matches["first"], matches["last"], length)
     ends_shared = (counts[:length] > 1) & (counts[rule.width - 1 :] > 1)
     spans = np.flatnonzero(ends_shared & (votes >= rule.min_votes))
     gaps = rule.min_words - 1
@@ -398,18 +379,16 @@ def _anchors(
 
 
 def _open_pieces(
-    stretches: DataFrame, own: DataFrame, found: DataFrame, rule: Resemblance
+    stretches: DataFrame, matched: DataFrame, found: DataFrame, rule: Resemblance
 ) -> DataFrame:
     """Pieces of stretches from span ``low`` on, with tokens and the anchors of undecided spans."""
     layout = arrow_schema(_PIECES)
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        rows = (_rows(batch[name]) for name in ("tokens", "windows", "fresh", "done"))
-        for row, ((tokens,), *intervals) in enumerate(zip(*rows, strict=True)):
-            counts, sizes = (
-                np.frombuffer(batch[name][row].as_py(), _PACKED) for name in ("counts", "sizes")
-            )
-            spans = _undecided(counts, *intervals, rule)
+        columns = [_arrays(batch[name]) for name in ("tokens", "counts", "sizes")]
+        rows = zip(*columns, _arrays(batch["matches"], MATCH), _rows(batch["done"]), strict=True)
+        for row, (tokens, counts, sizes, matches, done) in enumerate(rows):
+            spans = _undecided(counts, matches, done, rule)
             delays = _delays(sizes, rule) if len(spans) else None
             while len(spans):
                 low, count = spans[0], np.searchsorted(spans, spans[0] + _PIECE_SPANS)
@@ -417,7 +396,7 @@ def _open_pieces(
                 described = (values[used] for values in (tokens, counts, delays))
                 anchors = _anchors(*described, spans[:count] - low, rule)
                 if len(anchors[0]):
-                    yield row, low, tokens[used], anchors
+                    yield row, low, tokens[used].tobytes(), anchors
                 spans = spans[count:]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -428,14 +407,10 @@ def _open_pieces(
                 anchors = _struct_lists(anchors, "token", "room", "spans")
                 yield as_batch([*keys, *columns, anchors], layout)
 
-    def intervals(name: str) -> Column:
-        return F.arrays_zip(F.col(name)["first"], F.col(name)["last"])
-
     done = found.groupBy("stretch").agg(F.collect_list(F.struct("first", "last")).alias("done"))
     return (
-        stretches.select("stretch", "doc_id", "tokens", "sizes", "counts", "windows")
-        .withColumn("windows", intervals("windows"))
-        .join(own.select("stretch", intervals("matches").alias("fresh")), "stretch", "left")
+        stretches.select("stretch", "doc_id", "tokens", "sizes", "counts")
+        .join(matched.select("stretch", "matches"), "stretch")
         .join(done, "stretch", "left")
         .mapInArrow(cut, _PIECES)
     )
@@ -447,11 +422,24 @@ def _within_stretch(intervals: DataFrame) -> DataFrame:
     return intervals.withColumns(moved).drop("low")
 
 
-def _around(first: Column, last: Column, rule: Resemblance) -> Column:
-    """The ``tokens`` that a comparison can need, given anchors from ``first`` to ``last``."""
+def _around(first: Column, last: Column, rule: Resemblance) -> tuple[Column, Column]:
+    """Start and number of the tokens that a comparison can need, given its outermost anchors."""
     reach = rule.width - 1 + 2 * rule.leeway
     low = F.greatest(first - reach, F.lit(0))
-    return F.slice("tokens", low + 1, last + reach - low + 1)
+    return low, last + reach - low + 1
+
+
+def _as_sources(stretches: DataFrame) -> DataFrame:
+    """Each stretch as a ``source``, with its ``sizes`` and ``tokens`` unpacked into arrays."""
+    layout = arrow_schema(_LISTED)
+
+    def unpack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = (unpacked(batch[name], _PACKED) for name in ("sizes", "tokens"))
+        listed = (lists(bounds, values) for values, bounds in columns)
+        return as_batch([batch["doc_id"], batch["stretch"], *listed], layout)
+
+    needed = stretches.select("doc_id", "stretch", "sizes", "tokens")
+    return needed.mapInArrow(lambda batches: map(unpack, batches), _LISTED)
 
 
 def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> DataFrame:
@@ -465,13 +453,12 @@ def _holders(stretches: DataFrame, pieces: DataFrame, rule: Resemblance) -> Data
         .groupBy("token")
         .agg(F.max("room").alias("room"), F.max("doc_id").alias("latest"))
     )
-    source = F.col("doc_id").alias("source_id"), F.col("stretch").alias("source")
     likely, _ = split_by_ids(
-        stretches.select(*source, "sizes", "tokens", F.posexplode("tokens").alias("at", "doc_id")),
+        _as_sources(stretches).select("*", F.posexplode("tokens").alias("at", "doc_id")),
         wanted.select(F.col("token").alias("doc_id")),
     )
-    size = F.conv(F.hex(F.substring("sizes", 4 * F.col("at") + 1, 4)), 16, 10).cast("int")
-    content = F.xxhash64(_around(F.col("at"), F.col("at"), rule))
+    size, (low, count) = F.get("sizes", "at"), _around(F.col("at"), F.col("at"), rule)
+    content = F.xxhash64(F.slice("tokens", low + 1, count))
     places = (
         likely.withColumns({"token": F.col("doc_id"), "content": content})
         .groupBy("token", size.alias("size"), "content")
@@ -565,14 +552,14 @@ def _repeats_of_any(
     A span leaves only when it has a source, or when its anchors have no more holders.
     """
 
-    def intervals(bits: int, ours: list, theirs: list) -> tuple[np.ndarray, np.ndarray]:
-        similar = _resembling(*ours, *theirs, rule)
+    def intervals(bits: int, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        similar = _resembling(ours, theirs, rule)
         starts, ends = true_runs(similar & (bits >> np.arange(len(similar)) & 1 == 1))
         return starts, ends - 1
 
     @F.arrow_udf("array<struct<first: long, last: long>>")
     def verify(bits: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        rows = list(map(intervals, bits.to_pylist(), _rows(ours), _rows(theirs)))
+        rows = list(map(intervals, bits.to_pylist(), _arrays(ours), _arrays(theirs)))
         return _struct_lists(rows, "first", "last")
 
     def bit(span: Column) -> Column:
@@ -595,7 +582,7 @@ def _repeats_of_any(
             .groupBy(*piece, "source", "source_id", "section")
             .agg(F.bit_or("spans").alias("spans"), F.min("at").alias("at"), F.max("to").alias("to"))
         )
-        similar = verify("spans", "ours", _around(F.col("at"), F.col("to"), rule))
+        similar = verify("spans", "ours", _tokens(*_around(F.col("at"), F.col("to"), rule)))
         found = stored(
             pairs.join(pieces.select(*piece, "ours"), piece)
             .join(sources, "source")
@@ -614,18 +601,20 @@ def _repeats_of_any(
         start, end = end, end * _WAVE_GROWTH
 
 
-def _repeated_intervals(found: DataFrame, rule: Resemblance) -> Iterator[DataFrame]:
+def _repeated_intervals(
+    found: DataFrame, rule: Resemblance, shard_bytes: int
+) -> Iterator[DataFrame]:
     """Step by step, spans ``first`` to ``last`` of a ``stretch`` that repeat a ``source_id``."""
     originals, copies = _without_copies(found, "stretch")
     yield copies
 
     stretches = stored(_with_windows(originals, rule))
-    pairs, is_own = stored(_matched_windows(stretches, rule)), F.col("stretch") == F.col("source")
-    intervals = stored(_repeats_of_earliest(stretches, pairs.where(~is_own), rule))
+    pairs = stored(match_earliest(stretches, rule.min_votes, shard_bytes))
+    intervals = stored(_repeats_of_earliest(stretches, pairs.where("source != stretch"), rule))
     yield intervals
 
-    pieces = _open_pieces(stretches, pairs.where(is_own), intervals, rule)
-    described = {"content": F.xxhash64("ours"), "last": F.size("ours") - rule.width}
+    pieces = _open_pieces(stretches, pairs.where("source = stretch"), intervals, rule)
+    described = {"content": F.xxhash64("ours"), "last": _length("ours") - rule.width}
     pieces, copies = _without_copies(stored(pieces.withColumns(described)), "stretch", "low")
     yield _within_stretch(copies)
     yield from _repeats_of_any(stretches, pieces, rule)
@@ -687,7 +676,7 @@ def repeated_passages(
         "last": F.expr("octet_length(hashes) div 8") - rule.width,
     }
     stretches = stored(found.withColumns(described))
-    intervals = reduce(DataFrame.unionByName, _repeated_intervals(stretches, rule))
+    intervals = reduce(DataFrame.unionByName, _repeated_intervals(stretches, rule, shard_bytes))
     words = F.struct(
         (F.col("origin") + F.col("first")).alias("start"),
         (F.col("origin") + F.col("last") + rule.min_words).alias("end"),
