@@ -33,6 +33,7 @@ from fleetspark.session import build_session
 from fleetspark.sources.collection import Collection
 from fleetspark.sources.progress import read_progress
 from fleetspark.sources.store import Store
+from fleetspark.streaming.renewal import Renewing
 from fleetspark.streaming.runner import Streams
 
 _PLANS = (
@@ -68,7 +69,7 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_progress(Store(spark, data_dir)).orderBy("started_at", ascending=False)
 
 
-def commands() -> dict[str, Callable[..., DataFrame | StreamingQuery | Streams | None]]:
+def commands() -> dict[str, Callable[..., DataFrame | StreamingQuery | Streams | Renewing | None]]:
     """The jobs, the streams that run until they are stopped, and upkeep."""
     upkeep = {"dead_folders": dead_folders, "stream_progress": stream_progress}
     return jobs() | _functions(live) | {"run_sql": views.named_subquery} | upkeep
@@ -127,7 +128,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fleetspark").setLevel(logging.INFO)
     outcome = commands()[name](spark or build_session(), **options)
-    if isinstance(outcome, StreamingQuery | Streams):
+    if isinstance(outcome, StreamingQuery | Streams | Renewing):
         outcome.awaitTermination()
     elif save:
         outcome.write.parquet(save)

@@ -72,6 +72,10 @@ class Registry:
         """Whether the store has a model of that name, or lets the name stand for one."""
         return self._description(name) is not None
 
+    def version(self, name: str) -> int:
+        """A number that grows whenever the name is given another model; -1 for a given forest."""
+        return self.store.last(name)
+
     def stands_for(self, name: str) -> str:
         """The name under which the model behind this name was made."""
         return (self._description(name) or {}).get("stands_for", name)

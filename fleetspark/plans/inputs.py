@@ -17,6 +17,7 @@ from fleetspark.operators.devices import (
 from fleetspark.operators.layout import arrange_by_minute
 from fleetspark.operators.ranges import Ranges, load_ranges
 from fleetspark.operators.readings import current_readings, flatten
+from fleetspark.sources import catalog
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import (
     read_files,
@@ -39,10 +40,18 @@ NEXT_MODEL = "failure_forest_next"
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of one data folder."""
+    """The tables of one data folder.
+
+    Its typed device table and its ``models`` lie in the folder ``releases``, by default the same.
+    """
 
     spark: SparkSession
     data_dir: str
+    releases: str | None = None
+
+    @property
+    def _released(self) -> Store:
+        return Store(self.spark, self.releases or str(self.data_dir))
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -87,22 +96,28 @@ class Inputs:
         """
         if name:
             return self.spark.table(name)
-        if (own := Store(self.spark, str(self.data_dir))).last(STORED_TABLE) >= 0:
-            return open_device_table(own)
+        if self._released.last(STORED_TABLE) >= 0:
+            return open_device_table(self._released)
         return write_device_table(self.devices(), Store(self.spark, target))
 
+    def device_version(self, name: str | None = None) -> str | int | None:
+        """Something that changes whenever that device table is rebuilt or synchronised."""
+        if name:
+            return catalog.details(self.spark, name).get("Location")
+        return self._released.last(STORED_TABLE)
+
     def ranges(self) -> Ranges:
         """The sensors' normal ranges."""
         return load_ranges(self.table("sensor_ranges"))
 
     def models(self, store: Store | None = None) -> Registry:
-        """The folder's forests and the models in a store, by default ``<data_dir>/models``."""
+        """The folder's forests and the models in a store, by default the released ones."""
 
         def nodes() -> DataFrame | None:
             present = "forest_nodes" in table_names(self.spark, self.data_dir)
             return self.table("forest_nodes") if present else None
 
-        return Registry(store or Store(self.spark, f"{self.data_dir}/models"), nodes)
+        return Registry(store or Store(self.spark, f"{self._released.root}/models"), nodes)
 
     def model(self, name: str) -> Model:
         """The trained model or the given forest of that name."""

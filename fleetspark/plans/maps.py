@@ -44,7 +44,7 @@ class FailureMap:
         threshold: float = ALERT_THRESHOLD,
     ):
         self._inputs, self._device_table, self._threshold = inputs, device_table, threshold
-        self._model = inputs.model(model_name)
+        self._version, self._model = inputs.models().version(model_name), inputs.model(model_name)
         self._view, self._period, self._tables = f"failure_map_{uuid.uuid4().hex}", None, ()
 
     def _devices(self) -> DataFrame:
@@ -56,7 +56,10 @@ class FailureMap:
         return map_layers(self._model.score(locate(readings, self._devices())), self._threshold)
 
     def refresh(self, as_of: datetime | None = None, lookback: timedelta = TICK) -> DataFrame:
-        """Both layers at that moment, by default now."""
+        """Both layers at that moment, by default now, from the model that has the name by then."""
+        models, name = self._inputs.models(), self._model.name
+        if (version := models.version(name)) != self._version:
+            self._version, self._model, self._period = version, models.load(name), None
         spark, tables = self._inputs.spark, (self._inputs.readings(), self._devices())
         unchanged = all(map(DataFrame.sameSemantics, tables, self._tables))
         if unchanged and self._period == (as_of, lookback):

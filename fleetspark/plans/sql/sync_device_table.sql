@@ -1,23 +1,4 @@
-WITH incoming AS (
-    SELECT max(as_text) FILTER (field_name = 'id_machine') AS id_machine,
-        max(as_text) FILTER (field_name = 'country') AS country,
-        max(as_text) FILTER (field_name = 'state') AS state,
-        max(as_text) FILTER (field_name = 'city') AS city,
-        any_value(plain) FILTER (field_name = 'geometry') AS shape
-    FROM newest_export
-    GROUP BY id
-),
-afterwards AS (
-    SELECT id_machine, country, state, city,
-        TRY_CAST(shape ->> '$.coordinates[0]' AS DOUBLE) AS lon,
-        TRY_CAST(shape ->> '$.coordinates[1]' AS DOUBLE) AS lat
-    FROM (FROM incoming QUALIFY count(*) OVER (PARTITION BY id_machine) = 1)
-    WHERE (shape ->> '$.type') = 'Point' AND length(id_machine) <= 50
-        AND regexp_full_match(
-            (shape -> '$.coordinates')::VARCHAR, '\[[\d.eE+-]+(,[\d.eE+-]+){1,2}\]'
-        )
-        AND length(country) <= 100 AND length(state) <= 100 AND length(city) <= 100
-)
+-- uses: synced
 SELECT id_machine,
     CASE
         WHEN earlier.lon IS NULL THEN 'inserted'
@@ -29,5 +10,5 @@ SELECT id_machine,
     later.country, later.state, later.city, later.lon, later.lat,
     if(later.lon IS NULL, 0, coalesce(n, 0)) AS located_readings
 FROM valid_devices AS earlier
-FULL JOIN afterwards AS later USING (id_machine)
+FULL JOIN synced_devices AS later USING (id_machine)
 LEFT JOIN (SELECT id_machine, count(*) AS n FROM current_readings GROUP BY 1) USING (id_machine)
