@@ -1,6 +1,8 @@
 """Spark's own measurements of a stream's batches, kept as a table beside the stream's output."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
@@ -21,6 +23,10 @@ def batch_label(query_id: object, batch_id: int) -> str:
     return f"{query_id}.{batch_id}"
 
 
+def _location(store: Store, query_id: object, batch_id: int) -> str:
+    return f"{store.root}/{PROGRESS}/{batch_label(query_id, batch_id)}.json"
+
+
 class ProgressRecorder(StreamingQueryListener):
     """Saves the report of every batch of the named query, until that query ends."""
 
@@ -36,8 +42,7 @@ class ProgressRecorder(StreamingQueryListener):
         """Save a batch's report under its label. A trigger that found no input ran no batch."""
         if (report := event.progress).runId == self._run_id and "addBatch" in report.durationMs:
             spark, staged = self._store.spark, self._store.staging_folder()
-            label = batch_label(report.id, report.batchId)
-            location = f"{self._store.root}/{PROGRESS}/{label}.json"
+            location = _location(self._store, report.id, report.batchId)
             if not files.exists(spark, location):
                 files.write_text(spark, staged, report.json)
                 files.put_in_place(spark, staged, location)
@@ -48,6 +53,21 @@ class ProgressRecorder(StreamingQueryListener):
             self._store.spark.streams.removeListener(self)
 
 
+def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
+    """The finished batches that a checkpoint still lists, in rising order."""
+    return sorted(map(int, filter(str.isdigit, files.list_names(spark, f"{checkpoint}/commits"))))
+
+
+def last_report(store: Store, checkpoint: str) -> dict:
+    """The newest saved report of the query with that checkpoint; nothing if there is none."""
+    if batches := committed_batches(store.spark, checkpoint):
+        query_id = json.loads(files.read_text(store.spark, f"{checkpoint}/metadata"))["id"]
+        for batch_id in reversed(batches):
+            if files.exists(store.spark, location := _location(store, query_id, batch_id)):
+                return json.loads(files.read_text(store.spark, location))
+    return {}
+
+
 def read_progress(store: Store) -> DataFrame:
     """A row for each reported batch: its time, its input, and what it did to Spark's state store.
 

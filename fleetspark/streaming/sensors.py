@@ -8,6 +8,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
-from fleetspark.functions.basics import record
+from fleetspark.functions.basics import constant, record
 from fleetspark.functions.clock import micros, span_start
 from fleetspark.operators import drift
 from fleetspark.operators.feed import SAMPLE_ORDER
@@ -26,6 +27,8 @@ from fleetspark.operators.reshape import summarize_per_sensor
 from fleetspark.sources.scratch import materialize
 from fleetspark.sources.store import Store
 from fleetspark.streaming.deliveries import SETTLING_TIME, follow_timely
+from fleetspark.streaming.floods import splitting_floods
+from fleetspark.streaming.renewal import Renewing
 from fleetspark.streaming.runner import Output, Streams
 from fleetspark.streaming.state import Update, findings, with_state
 
@@ -95,6 +98,7 @@ def _run_tracker(sensors: Sequence[str]) -> Update:
     The state is the unsettled readings and, per sensor, the two ends of the last settled run, so it
     stays small however long a run lasts. A slice is settled all at once. Its first and last run may
     go on in its neighbours, and are reported ``at_edge``, with the stretch between as no steps.
+    So is the open run of an unsliced machine, which goes on in a slice if that comes to flood.
     """
     columns = StructType.fromDDL(_RUNS).names
 
@@ -115,7 +119,7 @@ def _run_tracker(sensors: Sequence[str]) -> Update:
 
     def reports(runs: list, finished: int, is_slice: bool) -> Iterator[tuple]:
         for place, (first, last, steps) in enumerate(runs):
-            at_edge = is_slice and place in (0, len(runs) - 1)
+            at_edge = place == len(runs) - 1 or (is_slice and place == 0)
             if at_edge or way(first, last):
                 yield *first, *last, steps, at_edge, place < finished
         if is_slice and len(runs) > 2:
@@ -149,15 +153,26 @@ def _run_tracker(sensors: Sequence[str]) -> Update:
     return update
 
 
+def _sliced_from(store: Store, machines: Sequence[str]) -> dict[str, int]:
+    """For each machine, a sample time after all its published values, in microseconds.
+
+    A batch that is replayed thus keeps the keys under which it was published.
+    """
+    since = dict.fromkeys(machines, -_UNSLICED)
+    own = store.read("runs", _RUNS).where(F.col("id_machine").isin(*machines))
+    return since | dict(own.groupBy("id_machine").agg(F.max("last_time") + 1).collect())
+
+
 def start_drift(
     feed: DataFrame, sensors: Sequence[str], output: Output, flooding: Sequence[str] = ()
 ) -> Streams:
     """Find rising and falling runs in sample order, although readings arrive out of that order."""
 
-    def start(readings: DataFrame, own: Output) -> StreamingQuery:
-        slice_end = F.unix_micros(span_start("sampleperiod", SLICE)) + micros(SLICE)
-        sliced = F.when(F.col("id_machine").isin(*flooding), slice_end).otherwise(_UNSLICED)
+    def track(readings: DataFrame, split: dict[str, int]) -> StreamingQuery:
         time = F.unix_micros("sampleperiod").alias("time")
+        since = F.try_element_at(constant(split, "map<string, bigint>"), F.col("id_machine"))
+        slice_end = F.unix_micros(span_start("sampleperiod", SLICE)) + micros(SLICE)
+        sliced = F.when(time >= since, slice_end).otherwise(_UNSLICED)
         runs = with_state(
             readings.select("id_machine", sliced.alias("slice_end"), time, "reading_no", *sensors),
             ["id_machine", "slice_end"],
@@ -166,7 +181,10 @@ def start_drift(
             _DRIFT_STATE,
             watermark=(F.timestamp_micros("time"), SETTLING_TIME),
         )
-        return replace(own, when_idle=True).append_batches(runs, "runs")
+        return replace(output, when_idle=True).append_batches(runs, "runs")
+
+    def start(readings: DataFrame, own: Output) -> Renewing:
+        return splitting_floods(readings, own, flooding, partial(_sliced_from, own.store), track)
 
     return follow_timely(feed, output, start)
 
@@ -197,7 +215,12 @@ def drift_episodes(
         time, number = F.timestamp_micros(f"{end}_time"), f"{end}_number"
         return record(sampleperiod=time, reading_no=number, value=f"{end}_value").alias(end)
 
-    found = findings(store, "runs", _RUNS, ["id_machine", "slice_end"], include_open)
+    reported = partial(findings, store, "runs", _RUNS, ["id_machine", "slice_end"])
+    found, is_slice = reported(include_open), F.col("slice_end") != _UNSLICED
+    if not include_open:
+        # A settled slice also settles the run that was open when the slicing began.
+        cut_off = reported().where(F.col("at_edge") & ~is_slice)
+        found = found.unionByName(cut_off.join(found.where(is_slice), "id_machine", "left_semi"))
     columns = "id_machine", "sensor", point("first"), point("last"), "step_count"
     runs = found.where("NOT at_edge").select(*columns)
     edges = materialize(found.where("at_edge").select(*columns))
