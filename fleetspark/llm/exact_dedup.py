@@ -5,13 +5,10 @@ neighbours, and each row is compared in full with the row before it. No hash eve
 two texts are equal.
 """
 
-import hashlib
-from array import array
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
-from typing import Literal, NamedTuple
+from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -19,10 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.frames import arrow_schema, as_batch, stored, texts_of
+from fleetspark.llm.words import bounds_of, lists, slices
 
 # Splitters hold only this much of a text, so that their sample is small whatever the texts are.
 _SPLITTER_BYTES = 32
-_ROWS_AT_ONCE = 1024
+_TEXT_BYTES = 4 * 1024 * 1024
+_ROWS_AT_ONCE = 8192
 
 _MEMBERS = (
     "doc_id long, part int, run long, leads boolean, keep_id long, group_size long, "
@@ -30,51 +29,61 @@ _MEMBERS = (
 )
 
 
-class _Run(NamedTuple):
-    """Neighbouring rows with one text. ``place`` is their range key without the id."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each run of neighbours with one text, with the ``ids`` of all its rows.
 
-    number: int
-    place: tuple[bytes, int]
-    text: bytes
-    ids: array
-    without_id: int
-
-    def rows(self, part: int, at_edge: bool) -> Iterator[tuple]:
-        size, digest = len(self.ids) + self.without_id, hashlib.sha256(self.text).hexdigest()
-        keep_id = self.ids[0] if self.ids else None
-        for rank in range(size):
-            doc_id = self.ids[rank] if rank < len(self.ids) else None
-            edge_text = self.text if at_edge and rank == 0 else None
-            yield doc_id, part, self.number, rank == 0, keep_id, size, digest, edge_text
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[_Run]:
-    rows = (
-        row
-        for batch in batches
-        for start in range(0, len(batch), _ROWS_AT_ONCE)
-        for row in zip(*batch.slice(start, _ROWS_AT_ONCE).to_pydict().values(), strict=True)
-    )
-    for number, ((text, tie), equals) in enumerate(groupby(rows, key=itemgetter(1, 2))):
-        ids, without_id = array("q"), 0
-        for doc_id, _, _ in equals:
-            if doc_id is None:
-                without_id += 1
-            else:
-                ids.append(doc_id)
-        yield _Run(number, (text[:_SPLITTER_BYTES], tie), text, ids, without_id)
-
-
-def _with_edges(runs: Iterable[_Run]) -> Iterator[tuple[_Run, bool]]:
-    """Mark the runs at either end of the partition's range: only those can go on in another."""
-    held: list[_Run] = []
-    for run in runs:
-        held.append(run)
-        places = [other.place for other in held]
-        ends = min(places), max(places)
-        yield from ((other, False) for other in held if other.place not in ends)
-        held = [other for other in held if other.place in ends]
-    yield from ((run, True) for run in held)
+    Of a run that goes on into the next batch, only that row and a copy of the ids are held.
+    """
+    leader, held = [], []
+    for batch in filter(len, batches):
+        texts, ids = batch["text"], pa.concat_arrays([batch["doc_id"]])
+        goes_on = bool(leader) and leader[0]["text"].equals(texts[:1])
+        starts = np.flatnonzero(np.append(not goes_on, pc.not_equal(texts[1:], texts[:-1])))
+        if len(starts):
+            bounds = np.union1d(0, starts + sum(map(len, held)))
+            members = lists(bounds, pa.concat_arrays([*held, ids[: starts[-1]]]))
+            closed = pa.concat_batches([*leader, batch.take(starts[:-1])])
+            yield closed.append_column("ids", members)
+            leader, held, ids = [batch.take(starts[-1:])], [], ids[starts[-1] :]
+        held.append(ids)
+    if leader:
+        ids = pa.concat_arrays(held)
+        yield leader[0].append_column("ids", lists([0, len(ids)], ids))
+
+
+def _with_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Set apart the runs at either end of the partition's range: only those can go on elsewhere."""
+    held = []
+    for batch in filter(len, batches):
+        runs = pa.concat_batches([*held, batch])
+        heads, ties = pc.binary_slice(runs["text"], 0, _SPLITTER_BYTES), runs["tie"].to_numpy()
+        at_end = np.zeros(len(runs), dtype=bool)
+        for head, extreme in ((pc.min(heads), np.min), (pc.max(heads), np.max)):
+            has_head = np.array(pc.equal(heads, head))
+            at_end |= has_head & (ties == extreme(ties[has_head]))
+        yield runs.filter(~at_end), False
+        held = [runs.filter(at_end)]
+    yield from ((runs, True) for runs in held)
+
+
+def _members(runs: pa.RecordBatch, part: int, at_edge: bool) -> Iterator[list]:
+    """A row for each id of the runs. Those at an edge are numbered, and hand on their text once."""
+    ids, sizes = runs["ids"].flatten(), runs["ids"].value_lengths().to_numpy()
+    bounds = bounds_of(sizes)
+    for start in range(0, len(ids), _ROWS_AT_ONCE):
+        rows = np.arange(start, min(start + _ROWS_AT_ONCE, len(ids)))
+        run = np.searchsorted(bounds, rows, side="right") - 1
+        leads = rows == bounds[run]
+        yield [
+            ids.take(rows),
+            np.full(len(rows), part),
+            np.where(at_edge, run, -1),
+            leads,
+            ids.take(bounds[run]),
+            sizes[run],
+            runs["text_sha256"].take(run),
+            runs["text"].take(pa.array(run, mask=~(leads & at_edge))),
+        ]
 
 
 def exact_duplicates(
@@ -99,9 +108,8 @@ def exact_duplicates(
 
     def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        rows = (row for run, edge in _with_edges(_runs(batches)) for row in run.rows(part, edge))
-        for chunk in batched(rows, 8 * _ROWS_AT_ONCE):
-            yield as_batch(list(zip(*chunk, strict=True)), layout)
+        for runs, at_edge in _with_edges(_runs(slices(batches, _TEXT_BYTES))):
+            yield from (as_batch(columns, layout) for columns in _members(runs, part, at_edge))
 
     members = stored(
         texts_of(documents)
@@ -109,6 +117,7 @@ def exact_duplicates(
         .withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(F.substring("text", 1, _SPLITTER_BYTES), "tie", "doc_id")
         .sortWithinPartitions("text", order("doc_id"))
+        .withColumn("text_sha256", F.sha2("text", 256))
         .mapInArrow(compare_neighbours, _MEMBERS)
     )
     same_text = Window.partitionBy("edge_text")

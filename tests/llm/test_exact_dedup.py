@@ -1,9 +1,12 @@
 import hashlib
-from array import array
+from itertools import groupby
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from fleetspark.llm.exact_dedup import _Run, _with_edges, exact_duplicates
+from fleetspark.llm.exact_dedup import _runs, _with_edges, exact_duplicates
 from fleetspark.llm.queries import EXACT_DUPLICATES_SQL, exact_dedup
 from fleetspark.session import using_settings
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, lower
@@ -35,10 +38,19 @@ def test_groups_that_span_partitions_and_odd_rows(spark, keep, best):
         assert_rows(exact_duplicates(documents(spark, rows), keep), brute_force(rows, best))
 
 
-def test_texts_whose_hashes_collide_at_the_end_of_a_range_are_all_edges():
-    places = [(b"a", 5), (b"a", 1), (b"a", 9), (b"a", 1), (b"a", 7)]
-    runs = [_Run(number, place, b"", array("q"), 0) for number, place in enumerate(places)]
-    marks = {run.number: edge for run, edge in _with_edges(runs)}
+@given(st.lists(st.sampled_from([b"", b"a", b"a\0", b"b"])), st.integers(1, 5))
+@settings(deadline=None)
+def test_runs_do_not_depend_on_where_batches_end(texts, batch_rows):
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    found = [ids for runs in _runs(table.to_batches(batch_rows)) for ids in runs["ids"].to_pylist()]
+    assert found == [list(ids) for _, ids in groupby(range(len(texts)), texts.__getitem__)]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 5])
+def test_texts_whose_hashes_collide_at_the_end_of_a_range_are_all_edges(batch_rows):
+    table = pa.table({"number": range(5), "text": 5 * [b"a"], "tie": [5, 1, 9, 1, 7]})
+    marked = _with_edges(table.to_batches(batch_rows))
+    marks = {number: edge for runs, edge in marked for number in runs["number"].to_pylist()}
     assert marks == {0: False, 1: True, 2: True, 3: True, 4: False}
 
 
