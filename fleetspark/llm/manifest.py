@@ -207,6 +207,30 @@ class Manifest:
             .withColumn("verified", F.coalesce(folded == root, F.lit(False)))
         )
 
+    def differences(self, documents: DataFrame) -> DataFrame:
+        """The ids under which a dataset differs from the recorded one; none if it is the same.
+
+        A proof shows that a row belongs, but not that no row was lost or doubled. This returns
+        ``doc_id``, how many of its recorded rows are ``missing``, and how many of its present rows
+        are ``unrecorded``. A changed row is one of each. Equal rows count as often as they occur,
+        and all rows without id count under null.
+        """
+        now = documents.select(F.col("doc_id").cast("long"), leaf_digest(self.fields), F.lit(1))
+        surplus = F.col("surplus")
+        return (
+            self._rows()
+            .select("doc_id", "leaf", F.lit(-1).alias("surplus"))
+            .union(now)
+            .groupBy("doc_id", "leaf")
+            .agg(F.sum(surplus).alias("surplus"))
+            .where(surplus != 0)
+            .groupBy("doc_id")
+            .agg(
+                F.sum(F.greatest(-surplus, F.lit(0))).alias("missing"),
+                F.sum(F.greatest(surplus, F.lit(0))).alias("unrecorded"),
+            )
+        )
+
 
 def build_manifest(
     documents: DataFrame, group_by: str = "lang", fields: Sequence[str] = FIELDS, arity: int = 8
