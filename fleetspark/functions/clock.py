@@ -11,6 +11,7 @@ from fleetspark.functions.basics import ascii_lower
 TICK = timedelta(seconds=10)
 ONE_MINUTE = timedelta(minutes=1)
 ONE_DAY = timedelta(days=1)
+TICKS_PER_DAY = ONE_DAY // TICK
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _DAY_MONTH_YEAR = r"^\d\d-[A-Za-z]{3}-(?!0000)\d{4}\z"

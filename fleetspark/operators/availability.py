@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.clock import (
     ONE_MINUTE,
     TICK,
+    TICKS_PER_DAY,
     instant,
     lookback_start,
     micros,
@@ -65,21 +66,26 @@ def unregistered_machines(devices: DataFrame, collection: DataFrame) -> DataFram
     return without_keys(reporting, _registered(devices), "id_machine")
 
 
-def reporting_gaps(collection: DataFrame) -> DataFrame:
+def reporting_gaps(collection: DataFrame, block_ticks: int = TICKS_PER_DAY) -> DataFrame:
     """Each run of ticks that a machine missed between two of its readings.
 
-    Readings are first reduced to one row per machine and tick, so a machine that floods the
-    collection weighs no more in the window than any other.
+    Readings are first reduced to one row per machine and tick, and a window takes ``block_ticks``
+    of those at most. Only the first and last tick of a block meet the machine's other blocks.
     """
-    tick = span_number("created_on", TICK).alias("tick")
-    first_missed = F.lag("tick").over(Window.partitionBy("id_machine").orderBy("tick")) + 1
+    tick, block, first_missed = F.col("tick"), F.col("block"), F.col("first_missed")
+    within = Window.partitionBy("id_machine", block).orderBy(tick)
+    across = Window.partitionBy("id_machine", F.when(~F.col("at_edge"), block)).orderBy(tick)
+    before, after = F.lag(tick).over(within), F.lead(tick).over(within)
     return (
         with_machine(collection)
-        .select("id_machine", tick)
+        .select("id_machine", span_number("created_on", TICK).alias("tick"))
         .dropna()
         .distinct()
-        .withColumn("first_missed", first_missed)
-        .where(F.col("first_missed") < F.col("tick"))
+        .withColumn("block", F.floor(tick / block_ticks))
+        .withColumns({"first_missed": before + 1, "at_edge": before.isNull() | after.isNull()})
+        .where(F.col("at_edge") | (first_missed < tick))
+        .withColumn("first_missed", F.coalesce(first_missed, F.lag(tick).over(across) + 1))
+        .where(first_missed < tick)
         .select(
             "id_machine",
             F.timestamp_seconds(F.col("first_missed") * TICK.seconds).alias("gap_start"),

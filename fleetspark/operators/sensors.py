@@ -11,6 +11,7 @@ from fleetspark.functions.basics import record
 from fleetspark.functions.clock import (
     ONE_MINUTE,
     TICK,
+    TICKS_PER_DAY,
     micros,
     micros_between,
     span_number,
@@ -20,6 +21,7 @@ from fleetspark.operators.feed import first_deliveries, is_placed, is_timely
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.reshape import per_pair, summarize_per_sensor
 from fleetspark.schemas import SENSORS, VIEW_NAMES, VOLTAGE, VOLTAGE_CUTOFF
+from fleetspark.sources.scratch import materialize
 from fleetspark.sources.tables import small_table
 
 # A quantile sketch of this size is off by about 0.14% in rank at most.
@@ -57,32 +59,38 @@ def minute_rollup(feed: DataFrame) -> DataFrame:
     ).where(F.col("value_count") > 0)
 
 
-def tick_grid(feed: DataFrame, carry_ticks: int = 5) -> DataFrame:
+def tick_grid(feed: DataFrame, carry_ticks: int = 5, block_ticks: int = TICKS_PER_DAY) -> DataFrame:
     """One row per machine and tick of sampling, with each sensor's newest value.
 
     A value is carried over at most ``carry_ticks`` later ticks, and so is a machine that is silent
     for a while, but not past its last reading. ``carried`` counts the values from earlier ticks.
-    Readings are summed up by tick first, so the windows see one row per tick even of a hot machine.
+    Readings are summed up by tick first. A window then takes ``block_ticks`` of a machine's ticks,
+    with a copy of those just before them whose values reach into the block.
     """
-    tick, in_order = F.col("tick"), Window.partitionBy("id_machine").orderBy("tick")
-    reported = (
+    tick, block = F.col("tick"), F.floor(F.col("tick") / block_ticks)
+    in_order = Window.partitionBy("id_machine", "block").orderBy(tick)
+    reported = materialize(
         first_deliveries(feed)
         .where(is_placed())
         .withColumn("position", _sample_position())
         .groupBy("id_machine", span_number("sampleperiod", TICK).alias("tick"))
         .agg(F.count("*").alias("readings"), *(_closing(name).alias(name) for name in SENSORS))
     )
-    silent = F.coalesce(F.lead(tick).over(in_order) - tick - 1, F.lit(0))
+    ends = reported.groupBy("id_machine").agg(F.max(tick).alias("last_tick"))
+    reach = F.least(tick + carry_ticks, "last_tick")
     own = {name: F.when(F.col("age") == 0, F.col(name)) for name in ("readings", *SENSORS)}
     filled = (
-        reported.withColumn("bridged", F.least(silent, F.lit(carry_ticks)))
+        lookup(reported, ends, "id_machine")
+        .withColumn("block", F.explode(F.sequence(block, F.floor(reach / block_ticks))))
+        .withColumn("bridged", F.least(F.lead(tick).over(in_order) - 1, reach) - tick)
         .withColumn("age", F.explode(F.sequence(F.lit(0), "bridged")))
         .withColumns({"tick": tick + F.col("age"), **own})
     )
     lookback = in_order.rangeBetween(-carry_ticks, 0)
     newest = {name: F.last(name, ignorenulls=True).over(lookback) for name in SENSORS}
     carried = sum((F.isnull(name) & F.isnotnull(f"newest.{name}")).cast("int") for name in SENSORS)
-    return filled.withColumn("newest", record(**newest)).select(
+    grid = filled.withColumn("newest", record(**newest)).where(F.col("block") == block)
+    return grid.select(
         "id_machine",
         F.timestamp_seconds(tick * TICK.seconds).alias("tick_start"),
         F.coalesce("readings", F.lit(0)).alias("readings"),
