@@ -77,7 +77,7 @@ def describe(runs: DataFrame) -> DataFrame:
 
 def episodes(feed: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Every maximal strictly rising or falling run in the feed. Null values are skipped."""
-    blocks = Blocks.of(feed, "id_machine", SAMPLE_ORDER)
+    blocks = Blocks.of(feed, "id_machine", SAMPLE_ORDER, fan_out=len(sensors))
     readings = first_deliveries(feed).where(is_placed())
     return describe(join_steps(steps(readings, sensors, blocks)))
 
@@ -110,7 +110,7 @@ def overlaps(
         .where(F.col("ended_at") > F.col("started_at"))
         .select("id_machine", "started_at", "sensor", "first_reading_no", "ended_at")
     )
-    blocks = Blocks.of(lasting, "id_machine", ["started_at", "sensor"])
+    blocks = Blocks.of(lasting, "id_machine", ["started_at", "sensor"], fan_out=len(sensors))
     own = record(sensor="sensor", first_reading_no="first_reading_no", ended_at="ended_at")
     wide = lasting.withColumns({name: F.when(F.col("sensor") == name, own) for name in sensors})
     latest = {f"latest_{name}": previous(name) for name in sensors}

@@ -23,7 +23,8 @@ BLOCK = "block"
 LEAD_IN = "lead_in"
 _POSITION = "position_among_cuts"
 
-ROWS_PER_BLOCK = 2_000_000
+# A task holds its block once for every sort, and a chain of windows has several.
+ROWS_PER_BLOCK = 500_000
 MAX_BLOCKS = 32_768
 _PROBES_PER_BLOCK = 20
 
@@ -43,11 +44,11 @@ def previous(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _quantiles(positions: DataFrame) -> list[dict]:
+def _quantiles(positions: DataFrame, fan_out: int) -> list[dict]:
     """Evenly spaced rows in sort order, one per block, estimated from a probe of bounded size."""
     row_count = max(positions.count(), 1)
     slots = positions.sparkSession.sparkContext.defaultParallelism
-    blocks = min(MAX_BLOCKS, max(2 * slots, row_count // ROWS_PER_BLOCK))
+    blocks = min(MAX_BLOCKS, max(2 * slots, row_count * fan_out // ROWS_PER_BLOCK))
     share = min(1.0, blocks * _PROBES_PER_BLOCK / row_count)
     probes = positions.sample(share, seed=0).limit(2 * blocks * _PROBES_PER_BLOCK)
     stride = max(1, min(_PROBES_PER_BLOCK, row_count // blocks))
@@ -74,11 +75,14 @@ class Blocks:
     block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> "Blocks":
+    def of(
+        cls, rows: DataFrame, key: str | None, order: Sequence[str], fan_out: int = 1
+    ) -> "Blocks":
         """Find the hot keys and their cuts. Without a key, all rows form one sequence.
 
         This scans ``rows`` twice, so pass a stored table. Any table with about the same spread
-        of keys will do. ``order`` is ascending and must tell apart the rows of a key.
+        of keys will do. ``order`` is ascending and must tell apart the rows of a key. Where a task
+        turns each row into up to ``fan_out`` rows, blocks are smaller by that factor.
         """
         types = dict(rows.dtypes)
 
@@ -88,7 +92,7 @@ class Blocks:
         keys = (key,) if key else ()
         parts = [sortable(name).alias(name) for name in (*keys, *order)]
         positions = rows.select(*parts)
-        quantiles = _quantiles(positions)
+        quantiles = _quantiles(positions, fan_out)
         cuts, is_hot = quantiles, F.lit(True)
         if key:
             spans = Counter(quantile[key] for quantile in quantiles)
