@@ -33,7 +33,9 @@ SETTLING_TIME = 2 * CLOCK_TOLERANCE + TICK
 REMEMBER_FOR = timedelta(days=7)
 
 _BLOCK_BITS = 12
-_DELIVERIES = "reading_no bigint, arrival bigint, packed string"
+_DELIVERIES = "reading_no bigint, arrival bigint, packed string, " + ", ".join(
+    f"{sensor} double" for sensor in SENSORS
+)
 
 
 def _combiner() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -50,6 +52,7 @@ def _combiner() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]
 def _first_only() -> Update:
     """Passes on the deliveries whose bit in their block of reading numbers is not set yet."""
     size, memory = 2**_BLOCK_BITS, REMEMBER_FOR // timedelta(milliseconds=1)
+    columns = ["reading_no", "arrival", "packed", *SENSORS]
 
     def update(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState):
         if state.hasTimedOut:
@@ -64,16 +67,17 @@ def _first_only() -> Update:
         newest = max(newest, watermark, int(first["arrival"].max()) // 1000)
         state.update((np.packbits(seen).tobytes(), newest))
         state.setTimeoutTimestamp(newest + memory)
-        yield fresh[["reading_no", "arrival", "packed"]].assign(watermark=watermark * 1000)
+        yield fresh[columns].assign(watermark=watermark * 1000)
 
     return update
 
 
 def _start_intake(feed: DataFrame, output: Output) -> StreamingQuery:
-    carried = feed.drop("reading_no", "received_at").schema
+    carried = feed.drop("reading_no", "received_at", *SENSORS).schema
     deliveries = (
         feed.withColumns({sensor: finite(F.col(sensor)) for sensor in SENSORS})
-        .select("reading_no", F.unix_micros("received_at").alias("arrival"), pack(carried))
+        .withColumn("arrival", F.unix_micros("received_at"))
+        .select("reading_no", "arrival", pack(carried), *SENSORS)
         .mapInArrow(_combiner(), _DELIVERIES)
         .withColumn("block", F.shiftright("reading_no", _BLOCK_BITS))
     )
