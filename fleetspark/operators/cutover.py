@@ -30,7 +30,9 @@ class Copy:
         if done >= last:
             return
         arrived = self.old.loaded_between(done + 1, last)
-        folder = transfer.export_collection(arrived, self._way, self._dates, arrivals=True)
+        folder = transfer.export_collection(
+            arrived, self._way, self._dates, arrivals=True, gzip=True
+        )
         documents, refused = transfer.judge_lines(
             read_lines(self._way.spark, folder), arrivals=True, taken=self.new.read().select("id")
         )

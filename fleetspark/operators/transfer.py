@@ -23,7 +23,7 @@ from fleetspark.functions.json_text import (
     wrap_fields,
 )
 from fleetspark.operators.keyed import lookup
-from fleetspark.operators.layout import with_minute
+from fleetspark.operators.layout import arrange_by_minute, with_minute
 from fleetspark.schemas import BODY, MINUTE
 from fleetspark.sources import files
 from fleetspark.sources.collection import Collection
@@ -38,21 +38,37 @@ QUARANTINE = "quarantine"
 # The fields of each collection that hold a date.
 DATE_FIELDS = {"devices": ("serviced",), "device_metrics": ("sampleperiod",)}
 
-# A line may open with a member of this name: its document's arrival in microseconds and, if it has
-# one, its reading number.
-_ARRIVAL, _NUMBER = "$created_on", "$reading_no"
-_OPENS_WITH_ARRIVAL = rf'^\{{"\{_ARRIVAL}":(-?\d+),(?:"\{_NUMBER}":(-?\d+),)?'
+# A line may open with members of these names: its document's arrival in microseconds, its reading
+# number if it has one, and its key in the source, URL-encoded.
+_ARRIVAL, _NUMBER, _KEY = "$created_on", "$reading_no", "$source_key"
+_OPENS_WITH_ARRIVAL = (
+    rf'^\{{"\{_ARRIVAL}":(-?\d+),(?:"\{_NUMBER}":(-?\d+),)?(?:"\{_KEY}":"([^"]*)",)?'
+)
+
+# A gzip file cannot be split between tasks, so each gets a bounded number of lines.
+_GZIPPED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 200_000,
+}
+
+# Up to this many contested ids are sent to every task, so that no line has to move to meet them.
+_BROADCAST_IDS = 500_000
 
 
 def export_collection(
-    collection: DataFrame, store: Store, date_fields: Sequence[str] = (), arrivals: bool = False
+    collection: DataFrame,
+    store: Store,
+    date_fields: Sequence[str] = (),
+    arrivals: bool = False,
+    gzip: bool = False,
 ) -> str:
     """Write each document on its own line, with wrapped id and dates, and return the folder.
 
     Bodies that are not JSON objects go, with their keys, to ``outcome=quarantined`` beside that
     folder, in the same pass. Lines are in the order of the keys, so that an import settles a
-    repeated ``_id`` the same way every time. With ``arrivals``, lines also carry ``created_on``
-    and any ``reading_no``.
+    repeated ``_id`` the same way every time. With ``arrivals``, lines carry ``created_on``, any
+    ``reading_no`` and the key itself instead, and stay in the order in which they are stored.
     """
     body = F.col(BODY)
     wrappers = {"_id": ID_WRAPPER} | dict.fromkeys(date_fields, DATE_WRAPPER)
@@ -62,17 +78,19 @@ def export_collection(
         if "reading_no" in collection.columns:
             number = F.format_string(rf'"\{_NUMBER}":%d,', "reading_no")
             opening = F.concat_ws("", opening, F.when(F.isnotnull("reading_no"), number))
-        text = F.regexp_replace(text, F.lit(r'^\s*\{(?=\s*")'), opening)
+        key = F.concat(F.lit(rf'"\{_KEY}":"'), F.url_encode("id"), F.lit('",'))
+        text = F.regexp_replace(text, F.lit(r'^\s*\{(?=\s*")'), F.concat_ws("", opening, key))
     line = F.when(F.col("outcome") == "exported", text)
     refusal = json_object(id="id", reason=F.lit("not_object"), json_document=body)
-    lines = (
-        collection.repartitionByRange("id")
-        .withColumn("outcome", F.when(is_object(body), "exported").otherwise("quarantined"))
-        .sortWithinPartitions("outcome", "id")
-        .select("outcome", line.otherwise(refusal).alias("line_text"))
-    )
+    fate = F.when(is_object(body), "exported").otherwise("quarantined")
+    if arrivals:
+        judged = collection.withColumn("outcome", once(fate))
+    else:
+        ranges = collection.repartitionByRange("id")
+        judged = ranges.withColumn("outcome", fate).sortWithinPartitions("outcome", "id")
+    lines = judged.select("outcome", line.otherwise(refusal).alias("line_text"))
     with store.new_version("export") as staged:
-        lines.write.partitionBy("outcome").text(staged)
+        lines.write.options(**(_GZIPPED if gzip else {})).partitionBy("outcome").text(staged)
         for outcome in ("exported", "quarantined"):
             files.make_folder(store.spark, f"{staged}/outcome={outcome}")
     return f"{store.latest_folder('export')}/outcome=exported"
@@ -117,19 +135,44 @@ class Imported:
 def _dated(lines: DataFrame, imported_at: datetime | None, arrivals: bool) -> DataFrame:
     if not arrivals:
         unnumbered = F.lit(None).cast("bigint")
-        return lines.withColumns({"created_on": instant(imported_at), "reading_no": unnumbered})
+        return lines.withColumns(
+            {"source_key": F.lit(""), "created_on": instant(imported_at), "reading_no": unnumbered}
+        )
     arrival, number = (
         F.regexp_extract("line_text", _OPENS_WITH_ARRIVAL, group).try_cast("bigint")
         for group in (1, 2)
     )
     return lines.select(
         "line_no",
+        F.try_url_decode(F.regexp_extract("line_text", _OPENS_WITH_ARRIVAL, 3)).alias("source_key"),
         F.coalesce(F.timestamp_micros(arrival), instant(imported_at)).alias("created_on"),
         number.alias("reading_no"),
         once(F.regexp_replace("line_text", _OPENS_WITH_ARRIVAL, "{")).alias("line_text"),
     )
 
 
+def _precedence() -> Column:
+    return F.struct("source_key", "line_no")
+
+
+def _contested(identified: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The ids that several lines have or that are taken, with ``first_line`` and ``is_taken``."""
+    claims = identified.select("id", F.lit(False).alias("is_taken"))
+    if taken is not None:
+        claims = claims.union(taken.select("id", F.lit(True)))
+    ids = materialize(
+        claims.where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(F.count_if(~F.col("is_taken")).alias("lines"), F.max("is_taken").alias("is_taken"))
+        .where(F.col("lines") + F.col("is_taken").cast("int") > 1)
+        .drop("lines")
+    )
+    sized = F.broadcast if ids.count() <= _BROADCAST_IDS else lambda table: table
+    rivals = lookup(identified, sized(ids), "id", how="inner")
+    firsts = rivals.groupBy("id", "is_taken").agg(F.min(_precedence()).alias("first_line"))
+    return sized(materialize(firsts))
+
+
 def judge_lines(
     lines: DataFrame,
     imported_at: datetime | None = None,
@@ -139,28 +182,17 @@ def judge_lines(
     """The documents to store from ``line_no`` and ``line_text``, and the lines to reject.
 
     The first line of each ``_id`` is stored, unless that ``id`` is already ``taken``. Other lines
-    are rejected with file, line number and reason; blank ones are skipped. Only ids and line
-    numbers are grouped to find the repeats. Documents arrive at the time of the import or, with
-    ``arrivals``, at the time that the export gave their line.
+    are rejected with file, line number and reason; blank ones are skipped. Only ids are grouped to
+    find the repeats. Documents arrive at the time of the import or, with ``arrivals``, at the time
+    that the export gave their line; the first line is then the one with the smallest source key.
     """
     identified = materialize(identify_lines(_dated(lines, imported_at, arrivals)))
-    repeats = materialize(
-        identified.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-    )
-    judged, is_repeat = lookup(identified, repeats, "id"), F.col("line_no") > F.col("first_line")
-    if taken is not None:
-        clashes = taken.join(identified.select("id"), "id", "left_semi")
-        judged = lookup(judged, clashes.select("id", F.lit(True).alias("is_taken")), "id")
-        is_repeat |= F.col("is_taken")
+    judged = lookup(identified, _contested(identified, taken), "id")
+    is_repeat = F.col("is_taken") | (_precedence() > F.col("first_line"))
     judged = judged.withColumn("reason", F.when(is_repeat, "repeated_id").otherwise(judged.reason))
     body = unwrap_fields(F.col("line_text")).alias(BODY)
     accepted = judged.where(F.isnull("reason")).select("id", "created_on", body, "reading_no")
-    documents = with_minute(accepted)
-    if arrivals:
-        documents = documents.hint("rebalance", MINUTE)
+    documents = arrange_by_minute(accepted) if arrivals else with_minute(accepted)
     return documents, rejected_lines(judged, identified)
 
 

@@ -24,7 +24,7 @@ from fleetspark.operators.readings import with_machine
 from fleetspark.operators.register import sync_table
 from fleetspark.plans.inputs import AFTER_FEED, PRODUCTION_MODEL, REPORT_TIME, Inputs
 from fleetspark.schemas import BODY
-from fleetspark.session import side_by_side
+from fleetspark.session import UNSORTED_WRITES, side_by_side, using_settings
 from fleetspark.sources.catalog import own_name
 from fleetspark.sources.json_lines import read_lines
 from fleetspark.sources.scratch import scratch_folder
@@ -154,12 +154,14 @@ def migrate_collections(
     def migrate(name: str) -> DataFrame:
         source = read_table(spark, data_dir, name)
         way, goal = (Store(spark, f"{root}/{name}") for root in (transfer_folder, target))
-        folder = transfer.export_collection(source, way, transfer.DATE_FIELDS[name], keep_arrivals)
+        dates = transfer.DATE_FIELDS[name]
+        folder = transfer.export_collection(spread(source), way, dates, keep_arrivals, gzip=True)
         imported = transfer.import_collection(read_lines(spark, folder), goal, as_of, keep_arrivals)
         differences = transfer.compare_collections(source, imported.collection)
         return differences.select(F.lit(name).alias("collection_name"), "*")
 
-    devices, readings = side_by_side(spark, migrate, ["devices", "device_metrics"])
+    with using_settings(spark, UNSORTED_WRITES):
+        devices, readings = side_by_side(spark, migrate, ["devices", "device_metrics"])
     return devices.union(readings)
 
 
@@ -206,17 +208,18 @@ def cut_over_to_new_store(
         Copy(name, *(Store(spark, f"{root}/{name}") for root in roots)) for name in names
     ]
     arrival, loader = F.col("received_at"), Loader(readings.old.store)
-    if not readings.is_verified():
-        for name, copy in zip(names, copies, strict=True):
-            if not copy.old.exists():
-                Loader(copy.old.store).start_from(collection=inputs.table(name))
-        loader.append(feed.where(arrival < instant(switch_at - copy_for)))
-        rest = partial(loader.append, feed.where(arrival < instant(switch_at)))
-        side_by_side(spark, lambda work: work(), [readings.catch_up, devices.catch_up, rest])
-        readings.catch_up()
-        for copy in copies:
-            copy.verify()
-    Loader(readings.new.store).append(feed.where(arrival >= instant(switch_at)))
+    with using_settings(spark, UNSORTED_WRITES):
+        if not readings.is_verified():
+            for name, copy in zip(names, copies, strict=True):
+                if not copy.old.exists():
+                    Loader(copy.old.store).start_from(collection=inputs.table(name))
+            loader.append(feed.where(arrival < instant(switch_at - copy_for)))
+            rest = partial(loader.append, feed.where(arrival < instant(switch_at)))
+            side_by_side(spark, lambda work: work(), [readings.catch_up, devices.catch_up, rest])
+            readings.catch_up()
+            for copy in copies:
+                copy.verify()
+        Loader(readings.new.store).append(feed.where(arrival >= instant(switch_at)))
 
     moved = Inputs(spark, roots[2])
     riskiest = F.max("failure_probability")

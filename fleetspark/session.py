@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 # so that time filters can skip row groups.
 SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# A task keeps a file open for each of this many partitions, instead of sorting all its rows by
+# partition first, which spills them. Not for writes whose files must keep an order.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
