@@ -1,6 +1,7 @@
 """Fitting failure models with MLlib, and storing them by name."""
 
 import json
+import math
 import statistics
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -42,8 +43,9 @@ DEFAULT_FOREST = {
     "featureSubsetStrategy": "0.5",
 }
 
-# Like the seed, this is part of a model's recipe. Allow a partition for each million cases.
+# Like the seed, these are part of a model's recipe: the fewest partitions, and their most cases.
 TRAINING_PARTITIONS = 4
+CASES_PER_PARTITION = 250_000
 
 # Declaring both classes keeps a probability for failure even if no training case failed.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -114,11 +116,13 @@ def split_by_date(cases: DataFrame, held_out_from: datetime) -> tuple[DataFrame,
 def cached_for_training(
     cases: DataFrame, partitions: int = TRAINING_PARTITIONS
 ) -> Iterator[DataFrame]:
-    """Cache the cases in a layout that depends only on them and on the number of partitions.
+    """Cache the cases in a layout that depends only on them and on the fewest ``partitions``.
 
     MLlib draws its random numbers per partition and row. With this layout the same cases give
     the same model on any cluster and from any files, and a lost partition is rebuilt as it was.
+    More cases get more partitions, so that a task's share of them does not grow.
     """
+    partitions = max(partitions, math.ceil(cases.count() / CASES_PER_PARTITION))
     with cached(cases.repartition(partitions, "case_id").sortWithinPartitions("case_id")) as kept:
         if kept.count() == 0:
             raise ValueError("there are no labelled cases to learn from")

@@ -1,6 +1,7 @@
 """Jobs that learn from inspections or from the feed. Models are saved by name in the target.
 
 A model depends on its cases, its settings and the number of ``partitions``, and not on the cluster.
+That number is a minimum: a large table of cases gets more.
 """
 
 import json
