@@ -49,6 +49,23 @@ class Forest(Model):
         """The number of inner nodes that test each feature."""
         return Counter(node.feature for node in self._nodes if not node.is_leaf)
 
+    def cut(self, name: str, depth: int) -> "Forest":
+        """The classifier that MLlib gives if it stops growing these trees at that depth.
+
+        Like MLlib, this merges two leaves that predict the same class into their parent.
+        """
+
+        def subtree(index: int, levels: int) -> list[Node]:
+            node = self._nodes[index]
+            if levels and not node.is_leaf:
+                left, right = (subtree(child, levels - 1) for child in self._children[index])
+                differ = (left[0].failure_share > 0.5) != (right[0].failure_share > 0.5)
+                if differ or len(left) + len(right) > 2:
+                    return [node, *left, *right]
+            return [node._replace(is_leaf=True, left_id=node.node_id, right_id=node.node_id)]
+
+        return Forest(name, [node for root in self._roots for node in subtree(root, depth)])
+
     def _inner_levels(self) -> list[list[int]]:
         """The inner nodes of all trees, by depth."""
         levels, reached = [], self._roots

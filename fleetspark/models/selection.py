@@ -1,9 +1,11 @@
 """Choosing among failure models: cross-validation, sensor ranking and an automatic search."""
 
+import math
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count, product
 from statistics import fmean
@@ -13,9 +15,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.models.evaluation import evaluate
+from fleetspark.models.registry import Registry
 from fleetspark.models.training import Candidate, TrainedModel, TrainingSet
 from fleetspark.schemas import FEATURES
 from fleetspark.session import side_by_side
+from fleetspark.sources.store import Store
 
 # The settings that the search tries, cheapest family first. The first ones represent a family.
 SEARCH_SPACE = {
@@ -90,13 +95,47 @@ def machine_splits(cases: DataFrame, folds: int, wanted: int | None = None) -> l
     return side_by_side(cases.sparkSession, leave_out, range(wanted or folds))
 
 
+def _alike_but_for_depth(candidates: Sequence[Candidate]) -> list[dict[int, Candidate]]:
+    """The numbered candidates in groups. Only random forests of unlike depths share one."""
+    groups = defaultdict(dict)
+    for number, one in enumerate(candidates):
+        shares = one.family == "random_forest" and "maxDepth" in one.settings
+        recipe = repr(replace(one, settings={**one.settings, "maxDepth": None}))
+        groups[recipe if shares else number][number] = one
+    return list(groups.values())
+
+
+def _areas(split: Split, group: Mapping[int, Candidate]) -> dict[int, float]:
+    """The area under the ROC curve of each candidate of a group.
+
+    MLlib grows a forest level by level, so with one seed a shallow forest is the top of a deeper
+    one. Those levels are grown once, and all depths are tested in one pass over the cases.
+    """
+    if len(group) == 1:
+        return {number: split.attempt(one).auc for number, one in group.items()}
+    depths = {number: one.settings["maxDepth"] for number, one in group.items()}
+    store = Store(split.test.sparkSession)
+    split.training.fit(group[max(depths, key=depths.get)]).save(store, "deepest")
+    deepest = Registry(store, lambda: None).load("deepest")
+    forests = [deepest.cut(str(number), depth) for number, depth in depths.items()]
+    # As in MLlib, cases of one class have an area of 1 if they failed, and else of 0.
+    any_failed = F.col("true_positives") + F.col("false_negatives") > 0
+    area = F.coalesce("auc", any_failed.cast("double"))
+    measured = evaluate(split.test, forests)
+    return dict(measured.select(F.col("model_name").cast("int"), area).collect())
+
+
 def cross_validate(cases: DataFrame, candidates: Sequence[Candidate], folds: int) -> list[float]:
-    """Each candidate's mean area under the ROC curve, over the same folds."""
-    splits = machine_splits(cases, folds)
-    areas = side_by_side(
-        cases.sparkSession, lambda task: task[0].attempt(task[1]).auc, product(splits, candidates)
-    )
-    return [fmean(areas[index :: len(candidates)]) for index in range(len(candidates))]
+    """Each candidate's mean area under the ROC curve, over the same folds.
+
+    Every fit keeps its own copy of the cases, so only as many run together as keep the cores busy.
+    """
+    spark, splits = cases.sparkSession, machine_splits(cases, folds)
+    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / cases.rdd.getNumPartitions())
+    tasks = product(splits, _alike_but_for_depth(candidates))
+    found = side_by_side(spark, lambda task: _areas(*task), tasks, at_once)
+    numbers = range(len(candidates))
+    return [fmean(areas[number] for areas in found if number in areas) for number in numbers]
 
 
 def rank_sensors(model: TrainedModel) -> dict[str, float]:
