@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import record
 from fleetspark.operators.feed import SAMPLE_ORDER, first_deliveries, is_placed
-from fleetspark.operators.ordering import BLOCK, Blocks, collapse_runs, previous
+from fleetspark.operators.ordering import BLOCK, RUN, Blocks, merge_runs, previous, run_number
 from fleetspark.operators.reshape import per_sensor
 from fleetspark.sources.scratch import materialize
 
@@ -22,34 +22,39 @@ def point(sensor: str) -> Column:
 
 
 def steps(readings: DataFrame, sensors: Sequence[str], blocks: Blocks) -> DataFrame:
-    """Each change of a sensor, ``first`` point to ``last`` point, and whether it ``turns``.
+    """Each change of a sensor, ``first`` point to ``last`` point, with its ``run`` in the block.
 
-    A step turns unless the step before it went the same way. All sensors share one sort of the
-    readings, and only their changes become rows.
+    A step begins a run unless the step before it went the same way. All sensors share one sort of
+    the readings, in which their runs are numbered too, and only their changes become rows.
     """
+
+    def run_of(sensor: str) -> Column:
+        before, first, last = map(F.col, (f"{sensor}_before", f"{sensor}_from.value", sensor))
+        carries_on = F.when(first < last, before < first).otherwise(before > first)
+        return run_number(blocks.keys, blocks.order, (first != last) & ~carries_on.eqNullSafe(True))
+
     one_back = {f"{sensor}_from": previous(point(sensor)) for sensor in sensors}
     two_back = {
         f"{sensor}_before": previous(F.when(F.isnotnull(sensor), F.col(f"{sensor}_from.value")))
         for sensor in sensors
     }
+    runs = {f"{sensor}_run": run_of(sensor) for sensor in sensors}
     wide = readings.select("id_machine", *SAMPLE_ORDER, *sensors)
     values = per_sensor(
-        blocks.look_back(wide, one_back, two_back, sparse=sensors),
+        blocks.look_back(wide, one_back, two_back, sparse=sensors).withColumns(runs),
         sensors,
         keep=["id_machine", BLOCK, *SAMPLE_ORDER],
         value=F.col,
         first="{}_from".format,
-        before="{}_before".format,
+        run="{}_run".format,
     )
-    before, first, last = F.col("before"), F.col("first.value"), F.col("value")
-    carries_on = F.when(first < last, before < first).otherwise(before > first)
-    return values.where(first != last).select(
+    return values.where(F.col("first.value") != F.col("value")).select(
         "id_machine",
         "sensor",
         BLOCK,
+        RUN,
         "first",
         F.struct(*SAMPLE_ORDER, "value").alias("last"),
-        (~carries_on.eqNullSafe(True)).alias("turns"),
         F.lit(1).alias("step_count"),
     )
 
@@ -57,7 +62,7 @@ def steps(readings: DataFrame, sensors: Sequence[str], blocks: Blocks) -> DataFr
 def join_steps(changes: DataFrame, also_sum: Sequence[str] = ()) -> DataFrame:
     """Merge consecutive steps in one direction into runs."""
     measures = {"first": F.min, "last": F.max} | dict.fromkeys(("step_count", *also_sum), F.sum)
-    return collapse_runs(changes, ["id_machine", "sensor"], ["last"], F.col("turns"), measures)
+    return merge_runs(changes, ["id_machine", "sensor"], measures)
 
 
 def describe(runs: DataFrame) -> DataFrame:

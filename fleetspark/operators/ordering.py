@@ -21,6 +21,7 @@ from fleetspark.sources.scratch import materialize
 
 BLOCK = "block"
 LEAD_IN = "lead_in"
+RUN = "run"
 _POSITION = "position_among_cuts"
 
 # A task holds its block once for every sort, and a chain of windows has several.
@@ -241,6 +242,37 @@ def number_rows(stored: DataFrame, order: Sequence[Column], name: str) -> DataFr
     return numbered.drop(*sort_keys).orderBy(name)
 
 
+def run_number(keys: Sequence[str], order: Sequence[str], starts: Column) -> Column:
+    """How many runs of a row's key have begun in its block so far; 0 continues an earlier block."""
+    return F.count_if(starts).over(_so_far(Window.partitionBy(*keys, BLOCK).orderBy(*order)))
+
+
+def merge_runs(
+    numbered: DataFrame, keys: Sequence[str], measures: Mapping[str, Aggregate]
+) -> DataFrame:
+    """One row per run, from rows that have their ``block`` and, as ``run``, a :func:`run_number`.
+
+    Runs are first merged within blocks, and stored. Only a key's first and last piece in a block
+    can belong to a longer run, so only those are shuffled and sorted again. Each measure must be
+    able to take its own output as input.
+    """
+    merged = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    run, last_run = F.col(RUN), F.max(RUN).over(Window.partitionBy(*keys, BLOCK))
+    pieces = materialize(
+        numbered.groupBy(*keys, BLOCK, RUN)
+        .agg(*merged)
+        .withColumn("is_whole", (run > 0) & (run < last_run))
+    )
+    across_blocks = _so_far(Window.partitionBy(*keys).orderBy(BLOCK, RUN))
+    joined = (
+        pieces.where("NOT is_whole")
+        .withColumn(RUN, F.count_if(run > 0).over(across_blocks))
+        .groupBy(*keys, RUN)
+        .agg(*merged)
+    )
+    return pieces.where("is_whole").select(*keys, *measures).unionByName(joined.drop(RUN))
+
+
 def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
@@ -250,22 +282,7 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per run of a key's rows, where a run begins at each row for which ``starts`` holds.
 
-    The rows need the ``block`` column of :meth:`Blocks.look_back`. Runs are first collapsed
-    within blocks. Only the first and last piece of a block can belong to a longer run, so only
-    those meet in one task. Each measure must be able to take its own output as input.
+    The rows need the ``block`` column of :meth:`Blocks.look_back`. ``measures`` are those of
+    :func:`merge_runs`.
     """
-
-    def collapse(pieces: DataFrame, lane: str, along: Sequence[str]) -> DataFrame:
-        running = _so_far(Window.partitionBy(*keys, lane).orderBy(*along))
-        merged = {"starts": F.max, **measures}
-        return (
-            pieces.withColumn("run", F.count_if("starts").over(running))
-            .groupBy(*keys, lane, "run")
-            .agg(*(aggregate(name).alias(name) for name, aggregate in merged.items()))
-        )
-
-    pieces = collapse(rows.withColumn("starts", starts), BLOCK, order)
-    last_run = F.max("run").over(Window.partitionBy(*keys, BLOCK))
-    is_whole = F.col("starts") & (F.col("run") < last_run)
-    laned = pieces.withColumn("lane", F.when(is_whole, F.col(BLOCK)))
-    return collapse(laned, "lane", [BLOCK, "run"]).select(*keys, *measures)
+    return merge_runs(rows.withColumn(RUN, run_number(keys, order, starts)), keys, measures)
