@@ -58,3 +58,9 @@ def test_steps_arrive_with_the_number_of_their_run(sawtooth):
         for sensor in WATCHED
         for n in range(4 * TEETH)
     }
+
+
+def test_a_profile_sums_episodes_before_it_shuffles_them(sawtooth):
+    summary = drift.profile(drift.episodes(sawtooth, WATCHED))
+    assert_rows(summary, [(sensor, "up", TEETH, 1, 3.0, 3, 1.0) for sensor in WATCHED])
+    assert 0 < largest_shuffle(summary) < 2 * TEETH * len(WATCHED) / 10
