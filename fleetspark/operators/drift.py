@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.basics import record
 from fleetspark.operators.feed import SAMPLE_ORDER, first_deliveries, is_placed
-from fleetspark.operators.ordering import BLOCK, RUN, Blocks, merge_runs, previous, run_number
+from fleetspark.operators.ordering import (
+    BLOCK,
+    RUN,
+    Blocks,
+    block_sized_tasks,
+    merge_runs,
+    previous,
+    run_number,
+)
 from fleetspark.operators.reshape import per_sensor
 from fleetspark.sources.scratch import materialize
 
@@ -84,7 +92,9 @@ def episodes(feed: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Every maximal strictly rising or falling run in the feed. Null values are skipped."""
     blocks = Blocks.of(feed, "id_machine", SAMPLE_ORDER, fan_out=len(sensors))
     readings = first_deliveries(feed).where(is_placed())
-    return describe(join_steps(steps(readings, sensors, blocks)))
+    with block_sized_tasks(feed):
+        stored_runs = join_steps(steps(readings, sensors, blocks))
+    return describe(stored_runs)
 
 
 def profile(found: DataFrame, min_steps: int = SUSTAINED_STEPS) -> DataFrame:

@@ -7,8 +7,10 @@ cross the cuts. Where the cuts fall affects the balance of the work, never the r
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.basics import any_of, constant, once
 from fleetspark.functions.clock import ONE_DAY, span_number
 from fleetspark.functions.json_text import serialize
+from fleetspark.session import using_settings
 from fleetspark.sources.scratch import materialize
 
 BLOCK = "block"
@@ -45,13 +48,31 @@ def previous(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def block_sized_tasks(stored: DataFrame) -> AbstractContextManager[None]:
+    """Settings under which a task that scans or shuffles this table gets about a block's rows.
+
+    Spark's own shuffles have a fixed number of tasks, which grow with the table. Unlike
+    ``repartition``, settings still let each task reduce its rows before it shuffles them. They
+    reach only the jobs that run inside the ``with`` statement.
+    """
+    spark, needed = stored.sparkSession, math.ceil(stored.count() / ROWS_PER_BLOCK)
+    tasks = str(min(MAX_BLOCKS, max(spark.sparkContext.defaultParallelism, needed)))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return using_settings(spark, settings)
+
+
 def _quantiles(positions: DataFrame, fan_out: int) -> list[dict]:
     """Evenly spaced rows in sort order, one per block, estimated from a probe of bounded size."""
     row_count = max(positions.count(), 1)
     slots = positions.sparkSession.sparkContext.defaultParallelism
     blocks = min(MAX_BLOCKS, max(2 * slots, row_count * fan_out // ROWS_PER_BLOCK))
     share = min(1.0, blocks * _PROBES_PER_BLOCK / row_count)
-    probes = positions.sample(share, seed=0).limit(2 * blocks * _PROBES_PER_BLOCK)
+    # PySpark ignores a named seed unless the fraction is named too.
+    probes = positions.sample(fraction=share, seed=0).limit(2 * blocks * _PROBES_PER_BLOCK)
     stride = max(1, min(_PROBES_PER_BLOCK, row_count // blocks))
     in_order = F.sort_array(F.collect_list(F.struct("*")))
     chosen = F.filter(in_order, lambda _, index: index % stride == 0)

@@ -40,7 +40,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then give the caller's own back."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     changed = [name for name in settings if before[name] != settings[name]]
     for name in changed:
         spark.conf.set(name, settings[name])
@@ -48,7 +48,10 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
         yield
     finally:
         for name in changed:
-            spark.conf.set(name, before[name])
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 @contextmanager
