cut_over_to_new_store: stop rereading all documents to find a few

Symptom: A cut-over of 1.5 million readings read 30.2 million rows, most of them in repeated passes over the copy.
Evidence: Each round read all its lines twice to list the rejected ones, and all stored ids to find repeats; verifying read both stores three times, to count, to hash and to fetch reformatted bodies.
Fix: Keep faulty and contested lines apart from the rest, look up only the round's range of ids, count while comparing, and fetch bodies only if more than line breaks differs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2521 -> 2366 s, shuffle 3.03 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 6.73 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 13043 -> 12255 s, shuffle 18.49 -> 17.77 GB, spill 0.00 -> 0.00 GB, read 58.32 -> 40.53 GB, longest task 82 -> 73 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 2468 -> 2290 s, shuffle 3.02 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 6.71 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,6 +1,6 @@
 """Copying a collection that is still growing to another store, through JSON lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetspark.operators import transfer
@@ -12,6 +12,11 @@ from fleetspark.sources.store import Store
 _REJECTED, _DIFFERENCES = "rejected", "differences"
 
 
+def _observed_rows(seen: Observation) -> int:
+    """The observed count. Spark drops an empty input from its plan, and then reports nothing."""
+    return seen.get["rows"] if seen._jo.getRow().size() else 0
+
+
 class Copy:
     """The move of the collection ``name`` from an old store to a new one, by ``way`` of a third.
 
@@ -59,12 +64,19 @@ class Copy:
     def verify(self) -> DataFrame:
         """Compare the collections by id, and return the new store's table of ``differences``.
 
-        It is an error if a document was neither copied nor rejected.
+        It is an error if a document was neither copied nor rejected. The documents are counted
+        while they are compared.
         """
-        source, copied = self.old.read(), self.copied()
-        if lost := source.count() - copied.count() - self.rejected().count():
+        source, copied, rejected = self.old.read(), self.copied(), self.rejected().count()
+        in_old, in_new, rows = Observation(), Observation(), F.count("*").alias("rows")
+        differences = transfer.compare_collections(
+            source.observe(in_old, rows), copied.observe(in_new, rows)
+        )
+        # A task that had to run twice is observed twice, so a doubtful balance is counted again.
+        is_doubtful = _observed_rows(in_old) != _observed_rows(in_new) + rejected
+        if is_doubtful and (lost := source.count() - copied.count() - rejected):
             raise RuntimeError(f"the copy of {self.old.store.root} is off by {lost} documents")
-        return self.new.store.replace(_DIFFERENCES, transfer.compare_collections(source, copied))
+        return self.new.store.replace(_DIFFERENCES, differences)
 
     def is_verified(self) -> bool:
         """Whether the copy has been compared, after which the loader belongs to the new store."""

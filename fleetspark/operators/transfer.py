@@ -25,10 +25,12 @@ from fleetspark.functions.json_text import (
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.layout import arrange_by_minute, with_minute
 from fleetspark.schemas import BODY, MINUTE
+from fleetspark.session import UNSORTED_WRITES, using_settings
 from fleetspark.sources import files
 from fleetspark.sources.collection import Collection
 from fleetspark.sources.json_lines import with_line_numbers
-from fleetspark.sources.scratch import materialize
+from fleetspark.sources.parquet import write_parquet
+from fleetspark.sources.scratch import materialize, scratch_folder
 from fleetspark.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -155,22 +157,45 @@ def _precedence() -> Column:
     return F.struct("source_key", "line_no")
 
 
-def _contested(identified: DataFrame, taken: DataFrame | None) -> DataFrame:
-    """The ids that several lines have or that are taken, with ``first_line`` and ``is_taken``."""
-    claims = identified.select("id", F.lit(False).alias("is_taken"))
+def _store_by_reason(identified: DataFrame) -> tuple[DataFrame, Column]:
+    """Write identified lines so that the few with a ``reason`` can be read without the others.
+
+    They are returned, read back, with a condition that holds between their least and greatest id.
+    """
+    spark, seen = identified.sparkSession, Observation()
+    observed = identified.observe(seen, F.min("id").alias("low"), F.max("id").alias("high"))
+    with using_settings(spark, UNSORTED_WRITES):
+        stored = write_parquet(observed, scratch_folder(spark, "lines"), ["reason"])
+    return stored, F.col("id").between(seen.get["low"], seen.get["high"])
+
+
+def _contested(usable: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The ids that several lines have or that are taken, with ``is_taken``."""
+    claims = usable.select("id", F.lit(False).alias("is_taken"))
     if taken is not None:
         claims = claims.union(taken.select("id", F.lit(True)))
-    ids = materialize(
-        claims.where(F.isnotnull("id"))
-        .groupBy("id")
+    return (
+        claims.groupBy("id")
         .agg(F.count_if(~F.col("is_taken")).alias("lines"), F.max("is_taken").alias("is_taken"))
         .where(F.col("lines") + F.col("is_taken").cast("int") > 1)
         .drop("lines")
     )
-    sized = F.broadcast if ids.count() <= _BROADCAST_IDS else lambda table: table
-    rivals = lookup(identified, sized(ids), "id", how="inner")
+
+
+def _split_off_repeats(usable: DataFrame, taken: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The first lines of the ids that are not taken, and all other lines."""
+    seen = Observation()
+    ids = materialize(_contested(usable, taken).observe(seen, F.count("*").alias("ids")))
+    if not seen.get["ids"]:
+        return usable, usable.limit(0)
+    sized = F.broadcast if seen.get["ids"] <= _BROADCAST_IDS else lambda table: table
+    rivals = materialize(lookup(usable, sized(ids), "id", how="inner"))
     firsts = rivals.groupBy("id", "is_taken").agg(F.min(_precedence()).alias("first_line"))
-    return sized(materialize(firsts))
+    firsts = sized(materialize(firsts))
+    is_repeat = (F.col("is_taken") | (_precedence() > F.col("first_line"))).eqNullSafe(True)
+    accepted = lookup(usable, firsts, "id").where(~is_repeat)
+    repeats = lookup(rivals.drop("is_taken"), firsts, "id").where(is_repeat)
+    return accepted.select(*usable.columns), repeats.select(*usable.columns)
 
 
 def judge_lines(
@@ -186,14 +211,17 @@ def judge_lines(
     find the repeats. Documents arrive at the time of the import or, with ``arrivals``, at the time
     that the export gave their line; the first line is then the one with the smallest source key.
     """
-    identified = materialize(identify_lines(_dated(lines, imported_at, arrivals)))
-    judged = lookup(identified, _contested(identified, taken), "id")
-    is_repeat = F.col("is_taken") | (_precedence() > F.col("first_line"))
-    judged = judged.withColumn("reason", F.when(is_repeat, "repeated_id").otherwise(judged.reason))
+    identified, within_ids = _store_by_reason(identify_lines(_dated(lines, imported_at, arrivals)))
+    if taken is not None:
+        # Ids begin with their time, so this skips most of what a growing collection holds.
+        taken = taken.where(within_ids)
+    accepted, repeats = _split_off_repeats(identified.where(F.isnull("reason")), taken)
+    faulty = identified.where(F.isnotnull("reason"))
+    refused = faulty.unionByName(repeats.withColumn("reason", F.lit("repeated_id")))
     body = unwrap_fields(F.col("line_text")).alias(BODY)
-    accepted = judged.where(F.isnull("reason")).select("id", "created_on", body, "reading_no")
+    accepted = accepted.select("id", "created_on", body, "reading_no")
     documents = arrange_by_minute(accepted) if arrivals else with_minute(accepted)
-    return documents, rejected_lines(judged, identified)
+    return documents, rejected_lines(refused, identified)
 
 
 def import_collection(
@@ -254,25 +282,35 @@ def merge_export(lines: DataFrame, store: Store, merged_at: datetime | None = No
     return merged
 
 
+def _as_one_line(body: Column) -> Column:
+    """The body without its line breaks, as an export writes it, if that keeps its value."""
+    has_breaks, line = body.contains("\n") | body.contains("\r"), single_line(body)
+    return F.when(has_breaks & same_document(body, line), line).otherwise(body)
+
+
 def compare_collections(source: DataFrame, target: DataFrame) -> DataFrame:
     """``id`` and ``status`` of each document that is ``missing``, ``extra`` or ``changed``.
 
     Only keys and hashes are joined in full. Bodies are fetched just where the hashes differ, to
-    tell a real change from another spelling of the same value.
+    tell a real change from another spelling of the same value. The line breaks that an export
+    drops do not count, so after a faithful move each collection is normally read just once.
     """
 
-    def hashed(collection: DataFrame, name: str) -> DataFrame:
-        return collection.select("id", F.xxhash64(BODY).alias(name))
+    def hashed(collection: DataFrame, body: Column, name: str) -> DataFrame:
+        return collection.select("id", F.xxhash64(body).alias(name))
 
-    old, new = F.col("old"), F.col("new")
+    old, new, seen = F.col("old"), F.col("new"), Observation()
     status = F.when(new.isNull(), "missing").when(old.isNull(), "extra").otherwise("changed")
+    in_both = F.col("status") == "changed"
     suspects = materialize(
-        hashed(source, "old")
-        .join(hashed(target, "new"), "id", "full")
+        hashed(source, _as_one_line(F.col(BODY)), "old")
+        .join(hashed(target, F.col(BODY), "new"), "id", "full")
         .where(~old.eqNullSafe(new))
         .select("id", status.alias("status"))
+        .observe(seen, F.count_if(in_both).alias("in_both"))
     )
-    in_both = F.col("status") == "changed"
+    if not seen.get["in_both"]:
+        return suspects
     changed = (
         suspects.where(in_both)
         .join(source.select("id", F.col(BODY).alias("old")), "id")

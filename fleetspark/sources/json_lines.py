@@ -40,9 +40,10 @@ def with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("line_no.sequence").alias("last"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last")).alias("offset"))
     )
+    # Every line finds its split. As a left join, Spark drops it if nobody reads the numbers.
     return (
         some.withColumns(split)
-        .join(offsets, list(split))
+        .join(offsets, list(split), "left")
         .withColumn("line_no", F.col("line_no.sequence") + F.col("offset"))
         .select(*some.columns, "file")
     )
