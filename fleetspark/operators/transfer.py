@@ -104,6 +104,10 @@ def not_exported(store: Store) -> DataFrame:
     return reader.json(f"{store.latest_folder('export')}/outcome=quarantined")
 
 
+def _has_content(text: Column) -> Column:
+    return text.rlike(r"(?U)\S")
+
+
 def identify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``id``, or the ``reason`` why it has none, which may be ``blank``."""
     text = F.col("line_text")
@@ -111,7 +115,7 @@ def identify_lines(lines: DataFrame) -> DataFrame:
         parse_object(text, "_id variant"),
         lambda parsed: record(id=unwrapped_string(parsed["_id"]), is_object=parsed.isNotNull()),
     )
-    fault = F.when(text.rlike(r"(?U)\S"), "not_object").otherwise("blank")
+    fault = F.when(_has_content(text), "not_object").otherwise("blank")
     reason = F.when(~F.col("is_object"), fault).when(F.col("id").isNull(), "no_string_id")
     parsed = lines.select("*", F.inline(F.array(found)))
     return parsed.select(*lines.columns, "id", reason.alias("reason"))
@@ -229,13 +233,16 @@ def import_collection(
 ) -> Imported:
     """Make the store's collection from lines. Those that :func:`judge_lines` rejects are kept too.
 
-    They go to the store's ``quarantine``, before the documents become visible.
+    They go to the store's ``quarantine``, before the documents become visible. Every other line
+    that is not blank is stored, so both numbers are known without reading the collection back.
     """
+    offered, rejected = Observation(), Observation()
+    lines = lines.observe(offered, F.count_if(_has_content(F.col("line_text"))).alias("lines"))
     documents, refused = judge_lines(lines, imported_at, arrivals)
-    seen = Observation()
-    store.replace(QUARANTINE, refused.observe(seen, F.count("*").alias("lines")))
+    store.replace(QUARANTINE, refused.observe(rejected, F.count("*").alias("lines")))
     documents = Collection(store).replace(documents).select("id", "created_on", BODY)
-    result = Imported(documents, documents.count(), seen.get["lines"])
+    stored = offered.get["lines"] - rejected.get["lines"]
+    result = Imported(documents, stored, rejected.get["lines"])
     logger.info("%s: stored %d lines, rejected %d", store.root, result.stored, result.rejected)
     return result
 
