@@ -94,9 +94,9 @@ def reorganize_live_collection(
     inputs, loader = Inputs(spark, data_dir), Loader(Store(spark, target))
     feed, collection = inputs.feed(), Collection(loader.store)
     loader.start_from(collection=inputs.readings())
-    loader.append(feed.where(F.col("received_at") < instant(reorganize_at)))
+    loader.append(feed.where(F.col("received_at") < instant(reorganize_at)), backfill=True)
     collection.reorganize(layout.arrange_by_recency)
-    loader.append(feed)
+    loader.append(feed, backfill=True)
 
     view = current_readings(collection.read(), as_of, lookback)
     current = view.groupBy(layout.partition_end()).agg(F.count("*").alias("current_readings"))
